@@ -47,7 +47,7 @@ def _parts(text: Column, forms: dict[str, tuple[str, str]]) -> Column:
 
 
 def tidy(text: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(text, r"[\s ]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(text, r"[\s\xa0]+", " ")))
 
 
 def date_parts(tidy_heading: Column) -> Column:
@@ -67,12 +67,13 @@ def parts_to_date(parts: Column, scraped_on: Column) -> Column:
     year = F.when(written_year < 100, written_year + 2000).otherwise(written_year)
     month = F.coalesce(parts[2].try_cast("int"), name_number(parts[2], MONTHS))
 
-    def reading(month: Column, day: Column) -> Column:
-        return F.when(year.isNull(), nearest_date(month, day, scraped_on)).otherwise(date_or_null(year, month, day))
-
     def distance(option: Column) -> Column:
         return F.abs(F.datediff(option, scraped_on))
 
+    def reading(month: Column, day: Column) -> Column:
+        nearest = nearest_date(month, day, scraped_on)
+        return F.when(year.isNotNull(), date_or_null(year, month, day)).when(distance(nearest) < 365, nearest)
+
     plain, swapped = reading(month, day), reading(day, month)
     offsets = F.create_map(*(F.lit(value) for pair in RELATIVE_DAYS.items() for value in pair))
     return (

@@ -1,8 +1,10 @@
 """Reading one guide page. Real pages aren't well-formed XML, so Spark's ``xpath`` functions can't do this."""
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,10 +15,15 @@ from pyspark.sql.types import DataType
 
 SEPARATOR_CLASS = "dateSeparator"
 
+# An item with fewer tokens is a studio show or page furniture, not a listing.
+MIN_TOKENS = 4
+
 # HTML elements that have no end tag, and those whose text isn't shown.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = frozenset({"script", "style"})
 
+_START_TIME = re.compile(r"\s*\d\d?[:.]\d\d ?([ap]m)?\s*", re.IGNORECASE)
+
 
 class Element:
     """An element, with the range of the page's text nodes that lie inside it."""
@@ -89,11 +96,35 @@ def read_items(html: str) -> Iterator[tuple[str | None, list[str]]]:
                 item = item.next_sibling
 
 
+def read_records(html: str) -> Iterator[tuple[str, list[str | None]]]:
+    """Tag and cells of each smallest element with one start time and enough tokens for a listing.
+
+    The first cell is the last text that came before it outside any record, which may be its heading.
+    """
+    page = Page(html)
+    times_before = [0, *accumulate(bool(_START_TIME.fullmatch(text)) for text in page.texts)]
+    records = {}
+    for element in page.elements:
+        end = len(page.texts) if element.end is None else element.end
+        if times_before[end] - times_before[element.start] == 1 and len(page.tokens(element)) >= MIN_TOKENS:
+            records[times_before[end]] = element
+    heading, position = None, 0
+    for element in records.values():
+        heading = next(filter(None, map(str.strip, reversed(page.texts[position : element.start]))), heading)
+        yield element.tag, [heading, *page.tokens(element)]
+        position = element.end
+
+
 def page_items(html: Column) -> Column:
     """The page's items in document order; none for a null page."""
     return _per_page(read_items, "array<struct<date_text: string, tokens: array<string>>>", html)
 
 
+def page_records(html: Column) -> Column:
+    """The records of a page of unknown layout, in document order."""
+    return _per_page(read_records, "array<struct<tag: string, cells: array<string>>>", html)
+
+
 def _per_page(read: Callable[[str], Iterable], result_ddl: str, html: Column) -> Column:
     # Sending this module's code along with the function spares the executors an installed package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])

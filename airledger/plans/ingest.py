@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 
 from airledger.functions.dates import each_day
 from airledger.functions.keys import GUIDE_URL, guide_url
-from airledger.functions.markup import page_items
+from airledger.functions.markup import MIN_TOKENS, page_items
 from airledger.functions.names import split_comp_prefix
 from airledger.operators.joins import join_on
 from airledger.sources.inputs import Inputs, scrape_days
 from airledger.sources.store import Store, TableSpec
 
-# An item with fewer tokens is a studio show or page furniture.
-MIN_TOKENS = 4
-
 LISTING_FIELDS = ("date_text", "time_text", "sport", "teams", "comp")
 LISTING_SCHEMA = ", ".join(f"{name} string" for name in LISTING_FIELDS)
 

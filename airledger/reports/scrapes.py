@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import calendar_span, each_day, snapshot_label
-from airledger.functions.markup import page_items
+from airledger.functions.markup import MIN_TOKENS, page_items
 from airledger.operators.joins import join_on
 from airledger.plans.delta import WINDOW_DAYS
-from airledger.plans.ingest import MIN_TOKENS
 from airledger.sources.archive import accepted_files, archived_broadcasts
 from airledger.sources.inputs import Inputs, latest_day, scrape_days
 from airledger.sources.scratch import materialize

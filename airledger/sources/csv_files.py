@@ -18,7 +18,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {"escape": '"', "multiLine": True}
+# Left unset, the character that escapes an escape is NUL, which would then vanish from quoted values.
+_READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
 # What a path or a glob can't hold, and the first characters that hide a folder from Spark.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"[\x00-\x1f%/:\\*?\[\]{}=]|\A[._]")

@@ -19,7 +19,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder that lasts as long as the application."""
-    return Files(spark).temporary_folder(_shared_folder(spark), "airledger")
+    parent = _shared_folder(spark)
+    return Files(spark).temporary_folder(parent, "airledger")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
