@@ -26,22 +26,22 @@ _HEADING = rf"(?i)\A(?:{name_pattern(WEEKDAYS)},? )?(?:\d\d? {_MONTH}|{_MONTH} \
 _CLOCK = r"(?i)\A(?:(?:0?[1-9]|1[0-2]):[0-5]\d[ap]m|(?:[01]?\d|2[0-3]):[0-5]\d)\z"
 
 
-def name_number(text: Column, names: tuple[str, ...]) -> Column:
-    """The 1-based number of the first of these month or weekday names in the text; 0 if there is none."""
-    short = [name[:3] for name in names]
-    return F.find_in_set(F.lower(F.regexp_extract(text, "(?i)" + "|".join(short), 0)), F.lit(",".join(short)))
+def name_number(name: Column, names: tuple[str, ...]) -> Column:
+    """The 1-based place of a month or weekday among these names, going by its first three letters; else 0."""
+    return F.find_in_set(F.lower(F.substring(name, 1, 3)), F.lit(",".join(known[:3] for known in names)))
 
 
 def date_or_null(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts, or null if the calendar has no such day."""
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
 
 def heading_date(heading: Column, year: int = DEFAULT_YEAR) -> Column:
     """The date of a heading such as ``15 December`` or ``Mon, Dec 15``, or null. The weekday isn't checked."""
-    day = F.regexp_extract(heading, r"\d+", 0).try_cast("int")
-    return F.when(heading.rlike(_HEADING), date_or_null(F.lit(year), name_number(heading, MONTHS), day))
+    words = F.substring_index(F.substring_index(heading, " ", -2), " ", 1), F.substring_index(heading, " ", -1)
+    # Of the last two words, the day is the one that sorts first: digits come before letters.
+    day, month = F.least(*words), name_number(F.greatest(*words), MONTHS)
+    return F.when(heading.rlike(_HEADING), date_or_null(F.lit(year), month, day))
 
 
 def clock_minutes(time_text: Column) -> Column:

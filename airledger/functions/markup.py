@@ -3,7 +3,7 @@
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 
 import pyarrow as pa
@@ -18,10 +18,22 @@ SEPARATOR_CLASS = "dateSeparator"
 # An item with fewer tokens is a studio show or page furniture, not a listing.
 MIN_TOKENS = 4
 
-# HTML elements that have no end tag, and those whose text isn't shown.
+# The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = frozenset({"script", "style"})
 
+# One match per piece of markup. A quoted attribute may hold ">", and the page may be cut off anywhere.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        (script|style)(?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?: </\1(?=[\s/>]) [^>]*>? | \Z )
+        | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) (>?)
+        | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+        | (?: [!?] | /(?!\Z) ) [^>]*>?
+    )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_SELF_CLOSING = re.compile(r"""(?:\A|["'\s])[^\s=]*/\Z""")
 _START_TIME = re.compile(r"\s*\d\d?[:.]\d\d ?([ap]m)?\s*", re.IGNORECASE)
 
 
@@ -35,53 +47,61 @@ class Element:
         self.end = self.first_span = self.last_child = self.next_sibling = None
 
 
-class Page(HTMLParser):
-    """A page's elements and text nodes in document order. An unclosed element ends with its parent."""
+class Page:
+    """A page's elements and text nodes in document order. An unclosed element ends with its parent.
+
+    Scripts, styles and comments have no text. One pattern cuts the page up, over twice as fast as ``html.parser``.
+    """
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements: list[Element] = []
         self.texts: list[str] = []
         self._open = Element("", None, False, 0)
-        self._in_text = False
-        self.feed(html)
-        self.close()
+        pieces = iter(_MARKUP.split(html)[1:])
+        in_text = False
+        for hidden_tag, tag, attributes, is_whole, text in zip(*[pieces] * 5):
+            if is_whole and tag[0] == "/":
+                in_text &= not self._close(tag[1:].lower())
+            else:
+                in_text = False
+                if is_whole or hidden_tag:
+                    self._start((tag or hidden_tag).lower(), attributes or "", is_empty=not tag)
+            if text:
+                self.texts.append((self.texts.pop() if in_text else "") + unescape(text))
+                in_text = True
 
     def tokens(self, element: Element) -> list[str]:
         return [token for text in self.texts[element.start : element.end] if (token := text.strip())]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        parent, self._in_text = self._open, False
-        classes = next((value for name, value in attrs if name == "class"), None) if attrs else None
-        element = Element(tag, parent, bool(classes) and SEPARATOR_CLASS in classes.split(), len(self.texts))
+    def _start(self, tag: str, attributes: str, is_empty: bool) -> None:
+        parent = self._open
+        is_separator = SEPARATOR_CLASS in attributes and SEPARATOR_CLASS in _classes(attributes)
+        element = Element(tag, parent, is_separator, len(self.texts))
         self.elements.append(element)
         if parent.last_child:
             parent.last_child.next_sibling = element
         parent.last_child = element
         while tag == "span" and parent and not parent.first_span:
             parent.first_span, parent = element, parent.parent
-        if tag in VOID_TAGS:
+        if is_empty or tag in VOID_TAGS or (attributes[-1:] == "/" and _SELF_CLOSING.search(attributes)):
             element.end = element.start
         else:
             self._open = element
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> bool:
+        """End the innermost such element and all that is open inside it. A stray end tag does nothing."""
         closed = self._open
         while closed and closed.tag != tag:
             closed = closed.parent
         while closed and self._open is not closed.parent:
-            self._open.end, self._in_text = len(self.texts), False
+            self._open.end = len(self.texts)
             self._open = self._open.parent
+        return closed is not None
 
-    def handle_comment(self, data: str) -> None:
-        self._in_text = False
 
-    def handle_data(self, data: str) -> None:
-        if self._in_text:
-            self.texts[-1] += data
-        elif self._open.tag not in HIDDEN_TAGS:
-            self.texts.append(data)
-            self._in_text = True
+def _classes(attributes: str) -> list[str]:
+    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
+    return unescape(next(values, "")).split()
 
 
 def read_items(html: str) -> Iterator[tuple[str | None, list[str]]]:

@@ -20,8 +20,8 @@ def normalize_separator(teams: Column) -> Column:
 
 def split_teams(teams: Column) -> tuple[Column, Column]:
     """The text before the first separator and all the rest, untrimmed; without one the away side is null."""
-    parts = F.split(teams, SEPARATOR, 2)
-    return F.get(parts, 0), F.get(parts, 1)
+    home = F.substring_index(teams, SEPARATOR, 1)
+    return home, F.when(home != teams, F.substr(teams, F.length(home) + (len(SEPARATOR) + 1)))
 
 
 def sides(teams: Column) -> dict[str, Column]:

@@ -55,7 +55,9 @@ def recommend_channels(past: DataFrame, fixtures: DataFrame, choices: int = CHOI
         .groupBy(*FIXTURE, "channel")
         .agg(F.max("score").alias("score"))
     )
-    return top_rows(options, FIXTURE, [F.desc("score"), "channel"], choices, "choice").select(*FIXTURE, "choice", "channel")
+    return top_rows(options, FIXTURE, [F.desc("score"), "channel"], choices, "choice").select(
+        *FIXTURE, "choice", "channel"
+    )
 
 
 def check_recommendations(snapshots: DataFrame, today: date) -> DataFrame:
@@ -63,14 +65,18 @@ def check_recommendations(snapshots: DataFrame, today: date) -> DataFrame:
     broadcasts = materialize(snapshots.where("air_date >= snapshot_date").select(*FIXTURE, "channel").distinct())
     past, upcoming = broadcasts.where(F.col("air_date") < today), broadcasts.where(F.col("air_date") >= today)
     chosen = recommend_channels(past, upcoming.select(*FIXTURE).distinct())
-    return join_on(chosen, upcoming.withColumn("listed", F.lit(True)), [*FIXTURE, "channel"], "left").fillna({"listed": False})
+    return join_on(
+        chosen, upcoming.withColumn("listed", F.lit(True)), [*FIXTURE, "channel"], "left"
+    ).fillna({"listed": False})
 
 
 def segment_profiles(listings: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each channel's ``share`` of each of its sports, with its ``listings`` and its k-means ``segment``."""
     counts = listings.where("sport IS NOT NULL").groupBy("channel", F.lower("sport").alias("sport")).count()
     totals = counts.groupBy("channel").agg(F.sum("count").alias("listings"))
-    shares = materialize(join_on(counts, totals, ["channel"]).selectExpr("channel", "listings", "sport", "count / listings AS share"))
+    shares = materialize(
+        join_on(counts, totals, ["channel"]).selectExpr("channel", "listings", "sport", "count / listings AS share")
+    )
 
     common = shares.groupBy("sport").count().orderBy(F.desc("count"), "sport").limit(_VECTOR_SPORTS).collect()
     if not common:
@@ -83,8 +89,12 @@ def segment_profiles(listings: DataFrame, segments: int = SEGMENTS) -> DataFrame
     profiles = shares.groupBy("channel").agg(by_sport.alias("by_sport")).select("channel", vector.alias("features"))
     profiles = profiles.repartition(tasks, "channel").sortWithinPartitions("channel").persist()
     try:
-        restarts = [lambda seed=seed: KMeans(k=segments, seed=seed, maxIter=50).fit(profiles) for seed in range(_RESTARTS)]
-        best = min(run_together(listings.sparkSession, *restarts), key=lambda model: round(model.summary.trainingCost, 6))
+        restarts = [
+            lambda seed=seed: KMeans(k=segments, seed=seed, maxIter=50).fit(profiles) for seed in range(_RESTARTS)
+        ]
+        best = min(
+            run_together(listings.sparkSession, *restarts), key=lambda model: round(model.summary.trainingCost, 6)
+        )
         assigned = best.transform(profiles).selectExpr("channel", "prediction AS segment")
         return materialize(shares.join(assigned, "channel"))
     finally:
@@ -96,7 +106,9 @@ def segment_means(profiles: DataFrame) -> DataFrame:
     sizes = profiles.groupBy("segment").agg(F.count_distinct("channel").alias("channels"))
     # Decimals add up to the same sum in any order.
     sums = profiles.groupBy("segment", "sport").agg(F.expr("double(sum(CAST(share AS decimal(19, 18)))) AS total"))
-    return join_on(sums, sizes, ["segment"]).selectExpr("segment", "channels", "sport", "total / channels AS mean_share")
+    return join_on(sums, sizes, ["segment"]).selectExpr(
+        "segment", "channels", "sport", "total / channels AS mean_share"
+    )
 
 
 def segment_distances(profiles: DataFrame, means: DataFrame) -> DataFrame:
@@ -130,5 +142,7 @@ def cluster_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     # At most a hundred sports per segment reach one per cent.
     main_sports = means.where("mean_share >= 0.01").orderBy("segment", F.desc("mean_share"), "sport").collect()
     for (segment, channels), rows in groupby(main_sports, key=lambda row: (row.segment, row.channels)):
-        log.info("Segment %d, %d channels: %s", segment, channels, ", ".join(f"{r.sport} {r.mean_share:.0%}" for r in rows))
+        log.info(
+            "Segment %d, %d channels: %s", segment, channels, ", ".join(f"{r.sport} {r.mean_share:.0%}" for r in rows)
+        )
     return segment_distances(profiles, means)

@@ -47,24 +47,37 @@ def name_columns(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
     def rank_within(*key: str) -> Column:
-        return F.row_number().over(Window.partitionBy("page_id", "shape", *key).orderBy(F.desc("resemblance"), "position", "field"))
+        return F.row_number().over(
+            Window.partitionBy("page_id", "shape", *key).orderBy(F.desc("resemblance"), "position", "field")
+        )
 
     ranked = scored.withColumns({"for_column": rank_within("position"), "for_field": rank_within("field")})
-    return ranked.where(f"for_column = 1 AND for_field = 1 AND resemblance >= {MIN_RESEMBLANCE}").select(*column, "field", "resemblance")
+    return ranked.where(f"for_column = 1 AND for_field = 1 AND resemblance >= {MIN_RESEMBLANCE}").select(
+        *column, "field", "resemblance"
+    )
 
 
 def salvage(pages: DataFrame) -> DataFrame:
     """The listings of the pages that have no items, each with the ``confidence`` in its least certain field."""
     page = ["page_id", "snapshot_date", "channel"]
     parsed = pages.withColumn("items", page_items(F.col("html")))
-    parsed = materialize(parsed.select(*page, "items", page_records(F.expr("IF(size(items) = 0, html, NULL)")).alias("records")))
+    parsed = materialize(
+        parsed.select(*page, "items", page_records(F.expr("IF(size(items) = 0, html, NULL)")).alias("records"))
+    )
     cells = parsed.selectExpr(*page, "posexplode(records) AS (item_no, record)").selectExpr(
-        *page, "item_no", "concat(record.tag, ' ', size(record.cells)) AS shape", "posexplode(record.cells) AS (position, text)"
+        *page,
+        "item_no",
+        "concat(record.tag, ' ', size(record.cells)) AS shape",
+        "posexplode(record.cells) AS (position, text)",
     )
     columns = name_columns(cells, field_vocabulary(parsed.selectExpr("inline(items)")))
     fields = [F.expr(f"max(text) FILTER (WHERE field = '{field}') AS {field}") for field in LISTING_FIELDS]
-    listings = cells.join(columns, ["page_id", "shape", "position"]).groupBy("page_id", "item_no", "snapshot_date", "channel")
-    return listings.agg(*fields, F.min("resemblance").alias("confidence")).where("time_text IS NOT NULL AND teams IS NOT NULL")
+    listings = cells.join(columns, ["page_id", "shape", "position"]).groupBy(
+        "page_id", "item_no", "snapshot_date", "channel"
+    )
+    return listings.agg(*fields, F.min("resemblance").alias("confidence")).where(
+        "time_text IS NOT NULL AND teams IS NOT NULL"
+    )
 
 
 def salvage_changed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,14 @@ def score_fixtures(snapshots: DataFrame, responses: DataFrame, today: date) -> D
         .transform(look_up, found_keys(responses), "left")
         .fillna({"found": False})
     )
-    fixtures = materialize(fixtures.withColumn("label", F.when(F.col("air_date") < today, F.col("found"))).drop("lookup_key"))
+    fixtures = materialize(
+        fixtures.withColumn("label", F.when(F.col("air_date") < today, F.col("found"))).drop("lookup_key")
+    )
 
     rate = base_rate(fixtures)
-    team_odds = history_odds(fixtures.withColumn("team", F.explode(F.array("home", "away"))), ["team"], "air_date", rate)
+    team_odds = history_odds(
+        fixtures.withColumn("team", F.explode(F.array("home", "away"))), ["team"], "air_date", rate
+    )
     rows = with_odds(fixtures, history_odds(fixtures, ["comp"], "air_date", rate), "comp_odds")
     for side in ("home", "away"):
         rows = with_odds(rows, team_odds.withColumnRenamed("team", side), f"{side}_odds")

@@ -72,7 +72,9 @@ def _questions(names: DataFrame, aliases: DataFrame) -> DataFrame:
     exercises = f"stack(2, 'hidden', name, 'mistyped', concat(left(name, {cut}), substr(name, {cut} + 2)))"
     listed = aliases.selectExpr("grp", "source_name AS name").distinct().selectExpr("*", exercises)
     questions = names.selectExpr("grp", "name", "'unknown' AS task", "name AS text").union(listed)
-    return questions.select("grp", "name", "task", _words("text").alias("words"), F.xxhash64("grp", "name", "task").alias("id"))
+    return questions.select(
+        "grp", "name", "task", _words("text").alias("words"), F.xxhash64("grp", "name", "task").alias("id")
+    )
 
 
 def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
@@ -81,7 +83,9 @@ def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
     spellings, questions = run_together(
         names.sparkSession, lambda: materialize(_spellings(aliases)), lambda: materialize(_questions(names, aliases))
     )
-    asked = questions.where("size(words) > 0").selectExpr("id", _signatures("array_append(words, concat_ws('', words))"))
+    asked = questions.where("size(words) > 0").selectExpr(
+        "id", _signatures("array_append(words, concat_ws('', words))")
+    )
     offered = spellings.selectExpr("spelling_id", _signatures("array(anchor, concat_ws('', spelling_words))"))
     pairs = asked.join(offered.hint("merge"), "signature").select("id", "spelling_id").distinct()
     compared = materialize(
@@ -90,21 +94,33 @@ def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
         .where("NOT (task = 'hidden' AND source_name <=> name)")
         .groupBy("grp", "name", "task", "target_name")
         .agg(*(F.expr(f"max({formula}) AS {feature}") for feature, formula in _FEATURES.items()))
-        .join(aliases.selectExpr("grp", "source_name AS name", "target_name", "true AS listed"), ["grp", "name", "target_name"], "left")
+        .join(
+            aliases.selectExpr("grp", "source_name AS name", "target_name", "true AS listed"),
+            ["grp", "name", "target_name"],
+            "left",
+        )
         .withColumn("label", F.expr("IF(task = 'unknown', NULL, listed IS NOT NULL)"))
     )
-    scored = compared.where("task = 'unknown'").select("grp", "name", "target_name", fit_score(compared, list(_FEATURES)).alias("score"))
+    scored = compared.where("task = 'unknown'").select(
+        "grp", "name", "target_name", fit_score(compared, list(_FEATURES)).alias("score")
+    )
     plausible = scored.where(F.col("score") >= MIN_SCORE).withColumn("doubt", -F.col("score"))
     best = keep_first(plausible, ["grp", "name"], ["doubt", "target_name"]).drop("doubt")
     return questions.where("task = 'unknown'").select("grp", "name").join(best, ["grp", "name"], "left")
 
 
 def agreement_with_edits(matches: DataFrame, team_aliases: DataFrame, edits: DataFrame) -> tuple[float | None, int]:
-    """Of the names that people went on to give one of the group's teams: the share matched likewise, and their number."""
-    chosen = edits.where("alias_kind = 'team' AND edit_op = 'add'").select("grp", "source_name", "target_name").distinct()
+    """Of the names that edits give one of the group's teams: the share matched likewise, and their number."""
+    chosen = (
+        edits.where("alias_kind = 'team' AND edit_op = 'add'").select("grp", "source_name", "target_name").distinct()
+    )
     chosen = chosen.join(team_aliases.select("grp", "target_name").distinct(), ["grp", "target_name"])
-    labelled = matches.join(chosen.withColumnsRenamed({"source_name": "name", "target_name": "chosen"}), ["grp", "name"])
-    return share_true(labelled.groupBy("grp", "name").agg(F.expr("bool_or(target_name <=> chosen) AS agrees")), "agrees")
+    labelled = matches.join(
+        chosen.withColumnsRenamed({"source_name": "name", "target_name": "chosen"}), ["grp", "name"]
+    )
+    return share_true(
+        labelled.groupBy("grp", "name").agg(F.expr("bool_or(target_name <=> chosen) AS agrees")), "agrees"
+    )
 
 
 def learn_team_matcher(spark: SparkSession, data_dir: str) -> DataFrame:

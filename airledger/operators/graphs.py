@@ -91,7 +91,11 @@ def _first_paths(edges: DataFrame) -> DataFrame:
         join_on(edges, exits, ["other"], "left")
         .withColumn("ahead", F.expr("array_remove(array_distinct(outermost), node)"))
         .selectExpr(
-            "node", "other AS step", "other AS end", "1L AS length", "IF(exits <= 2 AND size(ahead) = 1, ahead[0], NULL) AS onward"
+            "node",
+            "other AS step",
+            "other AS end",
+            "1L AS length",
+            "IF(exits <= 2 AND size(ahead) = 1, ahead[0], NULL) AS onward",
         )
     )
 

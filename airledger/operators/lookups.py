@@ -24,47 +24,34 @@ BAD_JSON = "J"
 _WRAPPED = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
 _DOCUMENT = "IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(body), variant_get(wrapped, '$[0]'), NULL)"
 
-# An integer too long for a bigint is parsed as a decimal.
-_ID_TYPES = r"^(STRING|BIGINT|DECIMAL[(](19|[23][0-9]),0[)])$"
-
-_ENTRIES = f"""
-    transform(
-        transform(try_variant_get(document, '$.event', 'array<variant>'), entry -> struct(
-            entry,
-            variant_get(entry, '$.strPostponed') AS flag,
-            variant_get(entry, '$.idEvent') AS id,
-            schema_of_variant(variant_get(entry, '$.idEvent')) RLIKE '{_ID_TYPES}' AS id_is_valid)),
-        (e, pos) -> struct(
-            pos,
-            try_cast(e.flag AS string) <=> 'yes' AS postponed,
-            IF(e.id_is_valid, CAST(e.id AS string), NULL) AS entry_id,
-            CASE
-                WHEN e.flag IS NULL
-                    THEN IF(schema_of_variant(e.entry) LIKE 'OBJECT%', '{MISSING_KEY}', '{NOT_FOUND}')
-                WHEN try_cast(e.flag AS string) = 'yes' THEN NULL
-                WHEN e.id IS NULL THEN '{MISSING_KEY}'
-                WHEN NOT e.id_is_valid THEN '{NOT_FOUND}'
-            END AS error_code))
-"""
+# An entry that isn't an object comes out null. So does an absent key, whereas a JSON null stays a variant.
+_ENTRIES = "try_variant_get(document, '$.event', 'array<struct<idEvent: variant, strPostponed: variant>>')"
+_IS_POSTPONED = "try_cast(entry.strPostponed AS string) = 'yes'"
+
+# A string or an integer. One that is too long for a bigint is parsed as a decimal.
+_HAS_ID = "schema_of_variant(entry.idEvent) RLIKE '^(STRING|BIGINT|DECIMAL[(](19|[23][0-9]),0[)])$'"
 
-_BODY_ERROR = f"""
+_ERROR_CODES = f"""
     CASE
-        WHEN document IS NULL THEN '{BAD_JSON}'
+        WHEN entries IS NOT NULL THEN transform(entries, entry -> CASE
+            WHEN entry IS NULL THEN '{NOT_FOUND}'
+            WHEN entry.strPostponed IS NULL THEN '{MISSING_KEY}'
+            WHEN {_HAS_ID} OR {_IS_POSTPONED} THEN NULL
+            WHEN entry.idEvent IS NULL THEN '{MISSING_KEY}'
+            ELSE '{NOT_FOUND}'
+        END)
+        WHEN document IS NULL THEN array('{BAD_JSON}')
         WHEN variant_get(document, '$.event') IS NULL AND schema_of_variant(document) LIKE 'OBJECT%'
-            THEN '{MISSING_KEY}'
-        ELSE '{NOT_FOUND}'
+            THEN array('{MISSING_KEY}')
+        ELSE array('{NOT_FOUND}')
     END
 """
 
-_ROWS_UP_TO_FIRST_ERROR = f"""
-    coalesce(
-        slice(entries, 1, coalesce(get(filter(entries, e -> e.error_code IS NOT NULL), 0).pos + 1, size(entries))),
-        array(struct(NULL AS pos, NULL AS postponed, NULL AS entry_id, {_BODY_ERROR} AS error_code)))
-"""
+_UP_TO_FIRST_ERROR = "slice(codes, 1, coalesce(int(array_position(codes, get(array_compact(codes), 0))), size(codes)))"
 
-_STATUS = """
-    CASE WHEN error_code IS NOT NULL THEN 'error' WHEN pos IS NULL THEN 'empty'
-         WHEN postponed THEN 'postponed' ELSE 'live' END
+_STATUS = f"""
+    CASE WHEN error_code IS NOT NULL THEN 'error' WHEN entry IS NULL THEN 'empty'
+         WHEN {_IS_POSTPONED} THEN 'postponed' ELSE 'live' END
 """
 
 
@@ -77,16 +64,19 @@ def parse_responses(responses: DataFrame, keep_empty: bool = False) -> DataFrame
     """
     # JSON allows a key to repeat, the last one winning, but Spark accepts that only with this setting.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    unnest = "posexplode_outer" if keep_empty else "posexplode"
     return (
         responses.selectExpr("*", f"{_WRAPPED} AS wrapped")
         .selectExpr("*", f"{_DOCUMENT} AS document")
         .selectExpr("*", f"{_ENTRIES} AS entries")
-        .selectExpr("*", f"{'inline_outer' if keep_empty else 'inline'}({_ROWS_UP_TO_FIRST_ERROR})")
+        .selectExpr("*", f"{_ERROR_CODES} AS codes")
+        .selectExpr("*", f"{unnest}({_UP_TO_FIRST_ERROR}) AS (place, error_code)")
+        .selectExpr("*", "entries[place] AS entry")
         .selectExpr(
             *responses.columns,
-            "pos",
+            "nvl2(entries, place, NULL) AS pos",
             f"{_STATUS} AS status",
-            "IF(error_code IS NULL, entry_id, NULL) AS fixture_id",
+            f"IF(error_code IS NULL AND {_HAS_ID}, CAST(entry.idEvent AS string), NULL) AS fixture_id",
             "error_code",
         )
     )
@@ -125,5 +115,8 @@ def look_up_outcomes(fixtures: DataFrame, responses: DataFrame) -> DataFrame:
     """Each row with every entry of its current answer. A key that was never answered counts as not found."""
     answered = look_up(fixtures, current_answers(responses, keep_empty=True), "left")
     return answered.where("status IS DISTINCT FROM 'empty'").withColumns(
-        {"status": F.expr("coalesce(status, 'error')"), "error_code": F.expr(f"nvl2(status, error_code, '{NOT_FOUND}')")}
+        {
+            "status": F.expr("coalesce(status, 'error')"),
+            "error_code": F.expr(f"nvl2(status, error_code, '{NOT_FOUND}')"),
+        }
     )

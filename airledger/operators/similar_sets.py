@@ -31,8 +31,12 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     # ``ahead`` counts a set's items from this one to its most popular.
     ranked = with_position(sharable, ["owner"], [F.desc("owners"), "item"], "ahead", start=1)
 
-    smaller = ranked.where(f"ahead * {p + q} >= size * {2 * p}").selectExpr("item", "struct(size, owner) AS a", "ahead AS ahead_a")
-    larger = ranked.where(f"ahead * {q} >= size * {p}").selectExpr("item", "struct(size, owner) AS b", "ahead AS ahead_b")
+    smaller = ranked.where(f"ahead * {p + q} >= size * {2 * p}").selectExpr(
+        "item", "struct(size, owner) AS a", "ahead AS ahead_a"
+    )
+    larger = ranked.where(f"ahead * {q} >= size * {p}").selectExpr(
+        "item", "struct(size, owner) AS b", "ahead AS ahead_b"
+    )
     candidates = (
         smaller.join(larger, "item")
         .where(f"a < b AND least(ahead_a, ahead_b) * {p + q} >= (a.size + b.size) * {p}")

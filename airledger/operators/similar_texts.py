@@ -22,7 +22,9 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     sides = left.selectExpr("scope", "text", "true AS is_left").union(right.selectExpr("scope", "text", "false"))
     # Rows multiply a hundredfold from here, so they are dealt out over all cores however few they are.
     tasks = 4 * left.sparkSession.sparkContext.defaultParallelism
-    texts = materialize(sides.distinct().selectExpr("*", f"{_TEXT_ID} AS id", "length(text) AS n").repartition(tasks, "id"))
+    texts = materialize(
+        sides.distinct().selectExpr("*", f"{_TEXT_ID} AS id", "length(text) AS n").repartition(tasks, "id")
+    )
     left, right = texts.where("is_left"), texts.where("NOT is_left")
 
     left_signatures = _deletions(left.where(f"n <= {_SHORT_TEXT + MAX_EDITS}")).union(_thirds(left, MAX_EDITS))
@@ -60,5 +62,7 @@ def _thirds(texts: DataFrame, slack: int) -> DataFrame:
         .where(f"size > {_SHORT_TEXT}")
         .selectExpr("*", "explode(array(0, 1, 2)) AS third")
         .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS moved")
-        .selectExpr("id", f"xxhash64(scope, size, third, substr(text, {start} + moved + 1, {end} - {start})) AS signature")
+        .selectExpr(
+            "id", f"xxhash64(scope, size, third, substr(text, {start} + moved + 1, {end} - {start})) AS signature"
+        )
     )

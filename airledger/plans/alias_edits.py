@@ -44,14 +44,18 @@ _EDIT_ORDER = ("edited_at", "edit_id")
 def valid_edits(edits: DataFrame) -> DataFrame:
     """The usable edits in the shape of the alias state. Channels have no group, whatever an edit says."""
     return edits.where(_IS_VALID).selectExpr(
-        "alias_kind AS kind", "IF(alias_kind = 'channel', NULL, grp) AS grp", *ALIAS[2:], "edit_id", "edited_at", "edit_op"
+        "alias_kind AS kind", "IF(alias_kind = 'channel', NULL, grp) AS grp", *ALIAS[
+            2:
+        ], "edit_id", "edited_at", "edit_op"
     )
 
 
 def _as_additions(aliases: Aliases) -> DataFrame:
     """The lists as additions without a time, which any edit overrides."""
     rows = aliases.rows().where("source_name IS NOT NULL")
-    return rows.selectExpr("*", "bigint(NULL) AS edit_id", "CAST(NULL AS timestamp_ntz) AS edited_at", "'add' AS edit_op")
+    return rows.selectExpr(
+        "*", "bigint(NULL) AS edit_id", "CAST(NULL AS timestamp_ntz) AS edited_at", "'add' AS edit_op"
+    )
 
 
 def _deciding(changes: DataFrame) -> DataFrame:
@@ -90,13 +94,17 @@ def stored_aliases(store: Store) -> DataFrame:
 
 def aliases_over_time(aliases: Aliases, edits: DataFrame) -> Aliases:
     """The aliases with the days on which each is in force. An edit takes effect on the day after it is made."""
-    changes = _as_additions(aliases).unionByName(valid_edits(edits)).withColumn("valid_from", F.to_date("edited_at") + 1)
+    changes = (
+        _as_additions(aliases).unionByName(valid_edits(edits)).withColumn("valid_from", F.to_date("edited_at") + 1)
+    )
     daily = keep_last(changes, ["valid_from", *ALIAS], _EDIT_ORDER)
     next_change = F.lead("valid_from").over(Window.partitionBy(*ALIAS).orderBy("valid_from"))
     return Aliases.from_rows(materialize(_existing(daily.withColumn("valid_until", next_change))))
 
 
-def rerun_days(store: Store, listings: DataFrame, aliases: Aliases, days: Sequence[date], year: int = DEFAULT_YEAR) -> None:
+def rerun_days(
+    store: Store, listings: DataFrame, aliases: Aliases, days: Sequence[date], year: int = DEFAULT_YEAR
+) -> None:
     """Resolve these days again for every group. A stored group that no longer resolves anything is emptied."""
     groups = {*group_names(aliases), *(grp for day, grp in store[SNAPSHOTS].partitions() if day in days)}
     replace_snapshots(store, listings, aliases, list(product(require_days(listings, days), sorted(groups))), year)

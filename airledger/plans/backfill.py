@@ -41,7 +41,9 @@ def merge_submissions(store: Store, groups: Sequence[str]) -> None:
     if pending := links.missing((day, _BACKFILL, grp) for day in store[SUBMISSIONS].partitions() for grp in groups):
         firsts = keep_first(store[SUBMISSIONS].read({day for day, _, _ in pending}), LINK, ["run_date", "grp"])
         new = absent_links(firsts, links.read())
-        links.replace(new.selectExpr(*LINK, "run_date AS added_on", f"'{_BACKFILL}' AS job", "grp AS added_by"), pending)
+        links.replace(
+            new.selectExpr(*LINK, "run_date AS added_on", f"'{_BACKFILL}' AS job", "grp AS added_by"), pending
+        )
 
 
 def links_with_submissions(store: Store) -> DataFrame:

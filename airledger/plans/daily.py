@@ -25,7 +25,7 @@ from airledger.plans.publish import (
     unlinked_runs,
     unlogged_runs,
 )
-from airledger.plans.resolve import SNAPSHOTS, replace_snapshots
+from airledger.plans.resolve import replace_snapshots, resolved_partitions
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS
 from airledger.sources.inputs import Inputs, group_names, scrape_days
@@ -77,7 +77,7 @@ def daily_run(
 
     def compute_deltas() -> None:
         ingest_days(store, inputs.spread("guide_pages"), aliases.channels, [day for day in days if day not in scraped])
-        if unresolved := store[SNAPSHOTS].missing(product(days, groups)):
+        if unresolved := sorted(set(product(days, groups)) - resolved_partitions(store)):
             ingested = store[RAW_SNAPSHOTS].read({day for day, _ in unresolved} - scraped)
             replace_snapshots(store, _all_listings(inputs.listings(), ingested), aliases, unresolved, year, strict)
         if uncompared := store[DELTAS].missing(runs):
@@ -102,7 +102,7 @@ def completed_stages(store: Store) -> dict[str, set[Partition]]:
     unlogged = chain.from_iterable(runs for status in HEADERS for runs in unlogged_runs(store, status).values())
     return {
         "ingested": set(store[RAW_SNAPSHOTS].partitions()),
-        "resolved": set(store[SNAPSHOTS].partitions()),
+        "resolved": resolved_partitions(store),
         "compared": set(store[DELTAS].partitions()),
         "published": published,
         "linked": published.difference(unlinked_runs(store)),

@@ -101,7 +101,9 @@ def latest_runs(inputs: Inputs) -> list[DayAndGroup]:
 
 
 def rebuild_deltas(
-    store: Store, listings: DataFrame, aliases: Aliases, run_dates: Sequence[date] | None = None, year: int = DEFAULT_YEAR
+    store: Store, listings: DataFrame, aliases: Aliases, run_dates: Sequence[
+        date
+    ] | None = None, year: int = DEFAULT_YEAR
 ) -> None:
     """Compute these days' deltas from the raw history, by default all, and replace only them in the store."""
     run_dates = require_days(listings, run_dates)

@@ -19,7 +19,9 @@ LISTING_SCHEMA = ", ".join(f"{name} string" for name in LISTING_FIELDS)
 
 # The scrape order is page_id, then item_no.
 RAW_SNAPSHOTS = TableSpec(
-    "raw_snapshots", f"page_id bigint, item_no int, snapshot_date date, {LISTING_SCHEMA}, channel string", ("snapshot_date",)
+    "raw_snapshots", f"page_id bigint, item_no int, snapshot_date date, {LISTING_SCHEMA}, channel string", (
+        "snapshot_date",
+    )
 )
 
 

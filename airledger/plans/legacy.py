@@ -40,7 +40,9 @@ ALIAS_GROUP = "Rugby Union"
 _ROW = ("snapshot_date", "seq", *CANONICAL)
 
 # A day holds its snapshot until it is replayed, and its delta from then on; the label tells which.
-LEGACY_DAYS = TableSpec("legacy_days", f"run_date date, snapshot_date date, seq bigint, {CANONICAL_SCHEMA}", ("run_date",))
+LEGACY_DAYS = TableSpec(
+    "legacy_days", f"run_date date, snapshot_date date, seq bigint, {CANONICAL_SCHEMA}", ("run_date",)
+)
 LEGACY_SUBMISSIONS = TableSpec("legacy_submissions", "run_date date, fixture_id string, channel string", ("run_date",))
 _SNAPSHOT, _DELTA = "snapshot", "delta"
 

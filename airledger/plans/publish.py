@@ -38,7 +38,11 @@ OUTCOMES = TableSpec(
 
 # Links are only ever inserted: each job adds a partition per run date and group.
 LINKS = TableSpec(
-    "links", "fixture_id string, channel string, added_on date, job string, added_by string", ("added_on", "job", "added_by")
+    "links", "fixture_id string, channel string, added_on date, job string, added_by string", (
+        "added_on",
+        "job",
+        "added_by",
+    )
 )
 UNUSABLE_LINKS = TableSpec("unusable_links", "fixture_id string, job string", ("job",))
 _INITIAL, _DAILY = "initial", "daily"
@@ -123,7 +127,9 @@ def _record_outcomes(store: Store, run_time: time) -> None:
         for version, runs in unlogged_runs(store, status).items():
             entries = with_audit_messages(store[OUTCOMES].read(runs).where(F.col("status") == status), run_time)
             batch = F.format_string(_batch_name("%s", version), F.col("run_date").cast("string"))
-            AuditLog(store, status).append(entries.withColumn("batch", batch), {_batch_name(day, version) for day, _ in runs})
+            AuditLog(store, status).append(
+                entries.withColumn("batch", batch), {_batch_name(day, version) for day, _ in runs}
+            )
 
     run_together(store.spark, insert_links, *(lambda status=status: append_messages(status) for status in HEADERS))
 
@@ -138,7 +144,13 @@ def run_counts(delta: DataFrame, outcomes: DataFrame, runs: Sequence[DayAndGroup
         .union(delta.selectExpr("run_date", "grp", "'delta'"))
         .union(outcomes.select("run_date", "grp", "status"))
     )
-    counted = {"delta": "delta_rows", "added": "added", "present": "present", "postponed": "postponed", "error": "errors"}
+    counted = {
+        "delta": "delta_rows",
+        "added": "added",
+        "present": "present",
+        "postponed": "postponed",
+        "error": "errors",
+    }
     counts = [F.expr(f"count_if(status = '{status}') AS {name}") for status, name in counted.items()]
     return events.groupBy("run_date", "grp").agg(*counts).withColumn("no_events", F.expr("delta_rows = 0"))
 

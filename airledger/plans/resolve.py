@@ -18,7 +18,8 @@ from airledger.operators.projection import compute_once
 from airledger.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, group_names, scrape_days
-from airledger.sources.snapshot_csv import write_resolved_csv
+from airledger.sources.scratch import scratch_folder
+from airledger.sources.snapshot_csv import read_resolved_csv, write_resolved_csv
 from airledger.sources.store import Store, TableSpec, in_partitions
 
 DayAndGroup = tuple[date, str]
@@ -56,9 +57,9 @@ def candidates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR)
     """
     teams = usable(aliases.teams)
     rows = route_to_targets(listings, aliases.comps).drop("comp").withColumnRenamed("target_name", "comp")
-    rows = translate(rows, teams, "home_name", into="home")
+    rows = translate(dated(rows, year), teams, "home_name", into="home")
     rows = translate(rows, teams, "away_name", into="away")
-    rows = translate(dated(rows, year), usable(aliases.channels), "channel", into="channel")
+    rows = translate(rows, usable(aliases.channels), "channel", into="channel")
     return rows.drop("date_text", "teams", "home_name", "away_name")
 
 
@@ -160,8 +161,16 @@ def replace_snapshots(
     unreadable = bad_dates(listings, aliases, year)
     if strict and (found := unreadable.where(in_partitions(BAD_DATES.partition_by, partitions)).first()):
         raise BadDateError(f"Listing {found.seq} of {found.grp} airs {found.date_text!r} {found.time_text!r}")
-    store[BAD_DATES].replace(unreadable, partitions)
-    store[SNAPSHOTS].replace(resolve(listings, aliases, year), partitions)
+    run_together(
+        store.spark,
+        lambda: store[SNAPSHOTS].replace(resolve(listings, aliases, year), partitions),
+        lambda: store[BAD_DATES].replace(unreadable, partitions),
+    )
+
+
+def resolved_partitions(store: Store) -> set[DayAndGroup]:
+    """The days and groups whose snapshot and quarantine are both stored."""
+    return store[SNAPSHOTS].partitions().keys() & store[BAD_DATES].partitions().keys()
 
 
 def export_snapshots(store: Store, folder: str, partitions: Sequence[DayAndGroup] | None = None) -> None:
@@ -182,7 +191,9 @@ def store_rejects(
 
 def parse_air_times(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, strict: bool = False) -> DataFrame:
     """When each raw listing airs, or why that can't be told."""
-    return with_air_times(Inputs(spark, data_dir).listings(), year, strict).select("seq", "status", "air_at", "air_date")
+    return with_air_times(Inputs(spark, data_dir).listings(), year, strict).select(
+        "seq", "status", "air_at", "air_date"
+    )
 
 
 def route_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +210,14 @@ def resolve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[SNAPSHOTS].read()
 
 
+def resolved_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every group's snapshots as dated CSV files and return what a reader of those files gets."""
+    inputs, root = Inputs(spark, data_dir), scratch_folder(spark)
+    partitions = list(product(scrape_days(inputs["raw_listings"]), group_names(inputs.aliases())))
+    write_resolved_csv(resolve(inputs.listings(), inputs.aliases()), root, partitions, schedule_order())
+    return read_resolved_csv(spark, root, partitions, strict=True)
+
+
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the tracked listings that resolving loses, each with the first reason that applies."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)

@@ -42,7 +42,9 @@ def merge_into_schedule(store: Store, snapshots: DataFrame, days: Sequence[date]
     changing = seen.unionByName(table.read().where("state = 'listed'").drop("state"))
     # The latest day's own week is always among them, so that the label is recorded even if nothing changes.
     weeks = {*distinct_values(changing, "air_week"), latest - timedelta(latest.weekday())}
-    state = f"CASE WHEN last.day = DATE'{latest}' THEN 'listed' WHEN last.day < air_date THEN 'dropped' ELSE 'aired' END"
+    state = (
+        f"CASE WHEN last.day = DATE'{latest}' THEN 'listed' WHEN last.day < air_date THEN 'dropped' ELSE 'aired' END"
+    )
     merged = (
         seen.unionByName(table.read(weeks).drop("state"))
         .groupBy(*reversed(BROADCAST), "air_week")

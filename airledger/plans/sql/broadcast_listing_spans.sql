@@ -6,7 +6,8 @@ WITH islands AS (
     FROM resolve_snapshots
 )
 SELECT grp, air_date, channel, comp, home, away,
-    row_number() OVER (PARTITION BY grp, air_date, channel, comp, home, away ORDER BY min(snapshot_date))::INTEGER AS span_no,
+    row_number() OVER (PARTITION BY grp, air_date, channel, comp, home, away
+        ORDER BY min(snapshot_date))::INTEGER AS span_no,
     time_text, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to,
     max(snapshot_date) = (SELECT max(snapshot_date) FROM raw_listings) AS is_open
 FROM islands

@@ -29,4 +29,5 @@ WITH cutoffs AS (
 )
 SELECT * FROM named
 WHERE channel IS NOT NULL AND home IS NOT NULL AND away IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY version, grp, snapshot_date, channel, comp, home, away ORDER BY air_date, seq) = 1
+QUALIFY row_number() OVER (PARTITION BY version, grp, snapshot_date, channel, comp, home, away
+    ORDER BY air_date, seq) = 1

@@ -1,6 +1,7 @@
 -- uses: legacy_delta_replay, backfill_deltas
 WITH sides AS (
-    SELECT air_date, channel, comp, home, away, run_date AS legacy_day, NULL::DATE AS current_day FROM legacy_delta_replay
+    SELECT air_date, channel, comp, home, away, run_date AS legacy_day, NULL::DATE AS current_day
+    FROM legacy_delta_replay
     UNION ALL
     SELECT air_date, channel, comp, home, away, NULL, run_date FROM backfill_deltas
     WHERE grp IN ('Rugby Union', 'Rugby League')

@@ -19,6 +19,7 @@ WITH parts AS (
     FROM parts
 )
 SELECT seq,
-    CASE WHEN date_text IS NULL OR time_text IS NULL THEN 'missing' WHEN air_at IS NULL THEN 'bad' ELSE 'ok' END AS status,
+    CASE WHEN date_text IS NULL OR time_text IS NULL THEN 'missing'
+        WHEN air_at IS NULL THEN 'bad' ELSE 'ok' END AS status,
     air_at, air_at::DATE AS air_date
 FROM timed

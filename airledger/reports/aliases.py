@@ -102,8 +102,12 @@ def target_hit_rates(snapshots: DataFrame, team_aliases: DataFrame, responses: D
     )
     targets = materialize(join_on(usable(team_aliases), searches, ["grp", "target_name"], "left").fillna(0))
     ambiguous = targets.groupBy(*source).agg(F.count("*").alias("targets"), F.max("keys_found").alias("best"))
-    verdict = "CASE WHEN keys_found > 0 THEN 'confirmed' WHEN keys_tried > 0 AND best > 0 THEN 'dead' ELSE 'unknown' END"
-    return join_on(targets, ambiguous.where("targets > 1"), source).selectExpr(*targets.columns, f"{verdict} AS verdict")
+    verdict = (
+        "CASE WHEN keys_found > 0 THEN 'confirmed' WHEN keys_tried > 0 AND best > 0 THEN 'dead' ELSE 'unknown' END"
+    )
+    return join_on(targets, ambiguous.where("targets > 1"), source).selectExpr(
+        *targets.columns, f"{verdict} AS verdict"
+    )
 
 
 def reconcile_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

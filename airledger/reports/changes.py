@@ -37,7 +37,9 @@ def schedule_changes(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
         F.when(~F.lag(day).over(history).eqNullSafe(previous_day), day).alias("new_on"),
     )
     pairs = (
-        compared.selectExpr(*_PAIRING, "stack(2, new_on, NULL, slot, next_day, slot, next_slot) AS (snapshot_date, old, new)")
+        compared.selectExpr(
+            *_PAIRING, "stack(2, new_on, NULL, slot, next_day, slot, next_slot) AS (snapshot_date, old, new)"
+        )
         .where("snapshot_date IS NOT NULL AND NOT old <=> new")
         .selectExpr(
             *SNAPSHOT_KEY,
@@ -67,7 +69,9 @@ def hidden_games(candidate_rows: DataFrame, responses: DataFrame) -> DataFrame:
     return look_up(hidden, fixtures).select("grp", "snapshot_date", *BROADCAST[1:], "seq", "kept_date", "fixtures")
 
 
-def lateness_effects(candidate_rows: DataFrame, run_dates: Sequence[date], run_time: time = DEFAULT_RUN_TIME) -> DataFrame:
+def lateness_effects(
+    candidate_rows: DataFrame, run_dates: Sequence[date], run_time: time = DEFAULT_RUN_TIME
+) -> DataFrame:
     """The broadcasts that each run ``missed``, or emitted though ``spurious``, because listings landed after it.
 
     A snapshot row serves three runs, each of which saw more of its candidates. One aggregate finds the date that

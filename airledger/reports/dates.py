@@ -47,7 +47,7 @@ def read_any_dates(listings: DataFrame) -> DataFrame:
         parts_to_date(F.col("parts"), F.col("snapshot_date")).alias("air_date"),
     )
     rows = join_on(listings, headings, ["snapshot_date", "date_text"]).withColumn("text", tidy(F.col("time_text")))
-    status = "CASE WHEN date_text IS NULL THEN 'missing' WHEN air_date IS NULL THEN 'bad' ELSE nvl2(parts, 'ok', 'date_only') END"
+    status = "IF(air_date IS NULL, nvl2(date_text, 'bad', 'missing'), nvl2(parts, 'ok', 'date_only'))"
     added = {
         "time_form": F.expr("parts[0]"),
         "air_at": at_minutes(F.col("air_date"), parts_to_minutes(F.col("parts"))),

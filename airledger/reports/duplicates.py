@@ -32,7 +32,7 @@ def simulcast_pairs(timed_listings: DataFrame, threshold: Fraction = SIMULCAST_S
 
 
 def networks(timed_listings: DataFrame, threshold: Fraction = SIMULCAST_SIMILARITY) -> DataFrame:
-    """Each simulcast channel with its network's lead, the one with most entries, and what it has that the lead lacks."""
+    """Each simulcast channel with its network's lead, the one with most entries, and what the lead lacks of it."""
     schedules = _schedules(timed_listings)
     feeds = materialize(similar_groups(schedules, threshold, MIN_SCHEDULE_ENTRIES))
     leads = feeds.groupBy("component").agg(

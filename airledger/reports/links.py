@@ -41,8 +41,14 @@ def links_never_retried(
         .groupBy(*BROADCAST)
         .agg((F.count("*") == 1).alias("in_delta"), (F.max("snapshot_date") == today).alias("is_listed"))
     )
-    details = [F.expr(f"min({column}) FILTER (WHERE is_listed) AS {column}") for column in ("air_date", "grp", "lookup_key")]
-    pairs = look_up(broadcasts, live_answers(responses)).groupBy(*LINK).agg(*details, F.bool_or("in_delta").alias("in_delta"))
+    details = [
+        F.expr(f"min({column}) FILTER (WHERE is_listed) AS {column}") for column in ("air_date", "grp", "lookup_key")
+    ]
+    pairs = (
+        look_up(broadcasts, live_answers(responses))
+        .groupBy(*LINK)
+        .agg(*details, F.bool_or("in_delta").alias("in_delta"))
+    )
     standing = pairs.where("grp IS NOT NULL AND NOT in_delta").drop("in_delta")
     return absent_links(standing, links).withColumn("edit_url", edit_url(F.col("fixture_id"), base_url))
 
@@ -67,7 +73,9 @@ def repair_searches(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
         .where("status = 'live' OR (status = 'postponed' AND repair = 'exact')")
     )
     first_hits = keep_first(hits, FIXTURE, ["turn", "pos"]).where("repair != 'exact'")
-    return first_hits.selectExpr("comp", "air_date", "home", "away", "repair", "lookup_key AS matched_key", "fixture_id")
+    return first_hits.selectExpr(
+        "comp", "air_date", "home", "away", "repair", "lookup_key AS matched_key", "fixture_id"
+    )
 
 
 def coverage(snapshots: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
@@ -92,7 +100,9 @@ def coverage(snapshots: DataFrame, responses: DataFrame, links: DataFrame) -> Da
 
 def recurring_errors(entries: DataFrame) -> DataFrame:
     """The teams with failed searches on two or more days of the audit logs. Unreadable entries are skipped."""
-    parsed = compute_once(entries.distinct(), logged_at=parse_stamp(F.col("stamp_text")), **message_fields(F.col("message")))
+    parsed = compute_once(
+        entries.distinct(), logged_at=parse_stamp(F.col("stamp_text")), **message_fields(F.col("message"))
+    )
     mentions = materialize(
         parsed.where("logged_at IS NOT NULL AND away IS NOT NULL").selectExpr(
             "explode(array_distinct(array(home, away))) AS team", "channel", "logged_at", "error_code"

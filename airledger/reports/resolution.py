@@ -36,7 +36,7 @@ def funnel(listings: DataFrame, aliases: Aliases, days: Sequence[date], year: in
 
 
 def recover_folded_names(diagnosed: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """The teams of listings rejected for a team name, where both sides match once spaces, case and accents are folded."""
+    """The teams of listings rejected for a team name, if both sides match with spaces, case and accents folded."""
     folded_aliases = materialize(usable(team_aliases.withColumn("source_name", fold_name(F.col("source_name")))))
     rows = diagnosed.where("reason IN ('unknown_home', 'unknown_away')").select(
         *("grp", "seq", "snapshot_date", "home_name", "away_name"),
@@ -51,8 +51,12 @@ def suggest_groups(listings: DataFrame, aliases: Aliases) -> DataFrame:
     key = ["sport", "comp"]
     matches = untracked(listings.where("sport IS NOT NULL AND comp IS NOT NULL"), aliases.comps)
     matches = compute_once(matches, **sides(F.col("teams"))).where("away_name IS NOT NULL")
-    matches = materialize(matches.groupBy(*key, "channel", "home_name", "away_name").agg(F.count("*").alias("listings")))
-    totals = matches.groupBy(*key).agg(F.sum("listings").alias("listings"), F.count_distinct("channel").alias("channels"))
+    matches = materialize(
+        matches.groupBy(*key, "channel", "home_name", "away_name").agg(F.count("*").alias("listings"))
+    )
+    totals = matches.groupBy(*key).agg(
+        F.sum("listings").alias("listings"), F.count_distinct("channel").alias("channels")
+    )
 
     names = usable(aliases.teams).select("grp", "source_name").distinct()
     known = (

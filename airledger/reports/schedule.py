@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from airledger.functions.dates import start_time, whole_minutes
 from airledger.operators.joins import join_on
-from airledger.operators.projection import compute_once
 from airledger.operators.ranking import top_rows
 from airledger.operators.set_cover import greedy_cover
 from airledger.plans.resolve import resolve, resolve_dates
@@ -30,7 +29,9 @@ def fixture_guide(snapshot: DataFrame) -> DataFrame:
             F.min("air_at").alias("first_start"),
             F.max("air_at").alias("last_start"),
         )
-        .selectExpr(*FIXTURE, "channels", "bigint(size(channels)) AS channel_count", "grps", "first_start", "last_start")
+        .selectExpr(
+            *FIXTURE, "channels", "bigint(size(channels)) AS channel_count", "grps", "first_start", "last_start"
+        )
     )
 
 
@@ -55,34 +56,34 @@ def slot_clashes(snapshots: DataFrame, within_minutes: int = CLASH_MINUTES) -> D
     feed = ["snapshot_date", "channel"]
     air_at = start_time(F.col("air_date"), F.col("time_text"))
     slots = snapshots.select(*feed, "home", "away", air_at.alias("air_at")).distinct()
-    slots = materialize(slots.withColumn("minute", whole_minutes(F.col("snapshot_date").cast("timestamp_ntz"), F.col("air_at"))))
+    slots = materialize(
+        slots.withColumn("minute", whole_minutes(F.col("snapshot_date").cast("timestamp_ntz"), F.col("air_at")))
+    )
 
     def with_neighbours(counts: DataFrame, sides: list[str], name: str) -> DataFrame:
         # The window has one row per minute, however many slots there are.
-        nearby = Window.partitionBy(*sides, *feed).orderBy("minute").rangeBetween(1 - within_minutes, within_minutes - 1)
+        nearby = (
+            Window.partitionBy(*sides, *feed).orderBy("minute").rangeBetween(1 - within_minutes, within_minutes - 1)
+        )
+        total = F.sum("slots").over(nearby)
         by_minute = F.map_from_entries(F.collect_list(F.struct("minute", "slots")).over(nearby))
-        return counts.withColumn(name, by_minute).drop("slots")
+        summary = F.struct(total.alias("total"), "slots", F.when(total > F.col("slots"), by_minute).alias("by_minute"))
+        return counts.withColumn(name, summary).drop("slots")
 
     rows = with_neighbours(slots.withColumn("slots", F.lit(1)), ["home", "away"], "same_both")
     for name, sides in {"same_home": ["home"], "same_away": ["away"], "everything": []}.items():
-        key = [*feed, *sides, "minute"]
+        key = [*sides, *feed, "minute"]
         rows = join_on(rows, with_neighbours(slots.groupBy(*key).agg(F.count("*").alias("slots")), sides, name), key)
 
-    rivals = """
-        map_filter(
-            transform_values(everything, (at, slots) ->
-                slots - nvl(same_home[at], 0) - nvl(same_away[at], 0) + nvl(same_both[at], 0)),
-            (at, slots) -> slots > 0)
-    """
-    return (
-        compute_once(rows, rivals=F.expr(rivals))
-        .where("size(rivals) > 0")
-        .selectExpr(
-            *(*feed, "home", "away", "air_at"),
-            "aggregate(map_values(rivals), 0L, (total, slots) -> total + slots) AS clashes",
-            "int(array_min(transform(map_keys(rivals), at -> abs(at - minute)))) AS nearest_minutes",
-        )
+    def rivals(count: str) -> str:
+        return f"everything.{count} - nvl(same_home.{count}, 0) - nvl(same_away.{count}, 0) + nvl(same_both.{count}, 0)"
+
+    other_minutes = f"filter(map_keys(everything.by_minute), at -> at != minute AND {rivals('by_minute[at]')} > 0)"
+    nearest = f"IF({rivals('slots')} > 0, 0, array_min(transform({other_minutes}, at -> abs(at - minute))))"
+    clashes = rows.selectExpr(
+        *feed, "home", "away", "air_at", f"{rivals('total')} AS clashes", f"int({nearest}) AS nearest_minutes"
     )
+    return clashes.where("clashes > 0")
 
 
 def channel_cover(snapshots: DataFrame) -> DataFrame:

@@ -47,7 +47,11 @@ def page_health(pages: DataFrame) -> DataFrame:
             ELSE 'ok'
         END
     """
-    return join_on(facts, originals, ["digest", "channel"]).withColumn("health", F.expr(health)).drop("damage", "digest", "original")
+    return (
+        join_on(facts, originals, ["digest", "channel"])
+        .withColumn("health", F.expr(health))
+        .drop("damage", "digest", "original")
+    )
 
 
 def volume_drops(listings: DataFrame, last_day: date) -> DataFrame:

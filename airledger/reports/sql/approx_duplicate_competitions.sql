@@ -1,7 +1,8 @@
 -- uses: listing_sides
 WITH rosters AS (
     SELECT sport, comp, name, count(*) OVER (PARTITION BY sport, comp) AS size
-    FROM (SELECT *, lower(trim(unnest([home_name, away_name]), ' ')) AS name FROM listing_sides WHERE away_name IS NOT NULL)
+    FROM (SELECT *, lower(trim(unnest([home_name, away_name]), ' ')) AS name
+          FROM listing_sides WHERE away_name IS NOT NULL)
     GROUP BY sport, comp, name
 )
 SELECT a.sport, a.comp AS comp_a, b.comp AS comp_b, count(*) / (a.size + b.size - count(*)) AS similarity

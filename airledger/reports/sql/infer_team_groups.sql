@@ -1,6 +1,7 @@
 -- uses: listing_sides
 WITH RECURSIVE opponents AS (
-    SELECT DISTINCT sport, trim(unnest([home_name, away_name]), ' ') AS name, trim(unnest([away_name, home_name]), ' ') AS other
+    SELECT DISTINCT sport, trim(unnest([home_name, away_name]), ' ') AS name,
+        trim(unnest([away_name, home_name]), ' ') AS other
     FROM listing_sides WHERE sport IS NOT NULL AND away_name IS NOT NULL
 ), reached (sport, name, grp, hops) USING KEY (sport, name) AS (
     SELECT o.sport, o.name, min(a.grp), 0

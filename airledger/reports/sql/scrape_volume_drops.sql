@@ -6,7 +6,8 @@ WITH counts AS (
     )::DATE AS snapshot_date
     FROM counts GROUP BY channel
 ), compared AS (
-    SELECT d.channel, d.snapshot_date, coalesce(c.n, 0) AS listings, median(b.n) AS baseline, count(*)::INTEGER AS base_days
+    SELECT d.channel, d.snapshot_date, coalesce(c.n, 0) AS listings, median(b.n) AS baseline,
+        count(*)::INTEGER AS base_days
     FROM days d
     JOIN counts b ON b.channel = d.channel AND b.snapshot_date BETWEEN d.snapshot_date - 7 AND d.snapshot_date - 1
     LEFT JOIN counts c ON c.channel = d.channel AND c.snapshot_date = d.snapshot_date

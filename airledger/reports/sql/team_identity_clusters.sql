@@ -4,7 +4,8 @@ WITH RECURSIVE edges AS (
 ), reach AS (
     SELECT grp, name, name AS other FROM edges WHERE name IS NOT NULL
     UNION
-    SELECT r.grp, r.name, e.other FROM reach r JOIN edges e ON e.grp = r.grp AND e.name = r.other AND e.other IS NOT NULL
+    SELECT r.grp, r.name, e.other
+    FROM reach r JOIN edges e ON e.grp = r.grp AND e.name = r.other AND e.other IS NOT NULL
 )
 SELECT r.grp, r.name, min(r.other) AS cluster_name, count(*) AS cluster_size, count(t.target_name) AS cluster_targets
 FROM reach r

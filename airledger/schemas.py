@@ -26,7 +26,9 @@ INPUT_TABLES = {
 
 # The seven canonical fields of a broadcast, in the order in which snapshot files hold them.
 CANONICAL = ("air_date", "time_text", "sport", "channel", "comp", "home", "away")
-CANONICAL_SCHEMA = "air_date date, time_text string, sport string, channel string, comp string, home string, away string"
+CANONICAL_SCHEMA = (
+    "air_date date, time_text string, sport string, channel string, comp string, home string, away string"
+)
 
 SNAPSHOT_COLUMNS = ("grp", "snapshot_date", "seq", *CANONICAL)
 SNAPSHOT_SCHEMA = f"grp string, snapshot_date date, seq bigint, {CANONICAL_SCHEMA}"

@@ -54,7 +54,9 @@ def read_alias_folders(spark: SparkSession, root: str, header: tuple[str, str] =
 
 def report_groups_without_teams(aliases: Aliases) -> list[str]:
     """Log and return the groups that have competitions but no teams, and so can never resolve a listing."""
-    groups = distinct_values(aliases.comps.select("grp").distinct().subtract(aliases.teams.select("grp").distinct()), "grp")
+    groups = distinct_values(
+        aliases.comps.select("grp").distinct().subtract(aliases.teams.select("grp").distinct()), "grp"
+    )
     if groups:
         log.warning("Groups with competitions but no teams: %s", ", ".join(groups))
     return groups

@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 _LINE_ID = "file_path string, line_no int, grp string, snapshot_date date"
 ARCHIVED_ROWS = TableSpec("archived_rows", f"{_LINE_ID}, {CANONICAL_SCHEMA}", ("snapshot_date", "grp"))
 DAMAGED_LINES = TableSpec("damaged_lines", f"{_LINE_ID}, status string, line string", ("snapshot_date", "grp"))
-IMPORTED_FILES = TableSpec("imported_files", "file_path string, grp string, snapshot_date date", ("snapshot_date", "grp"))
+IMPORTED_FILES = TableSpec(
+    "imported_files", "file_path string, grp string, snapshot_date date", ("snapshot_date", "grp")
+)
 
 _PATH = r"\A([^/]+)/([^/]+)/logs/scraped_(\d{4}_\d\d_\d\d)_df\.csv\z"
 

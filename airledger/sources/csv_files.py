@@ -21,6 +21,9 @@ _WRITE_OPTIONS = {
 # Left unset, the character that escapes an escape is NUL, which would then vanish from quoted values.
 _READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
+# Values may span lines, so a reader can't split a file. Parts of this size keep a large day parallel.
+_RECORDS_PER_PART = 500_000
+
 # What a path or a glob can't hold, and the first characters that hide a folder from Spark.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"[\x00-\x1f%/:\\*?\[\]{}=]|\A[._]")
 
@@ -36,7 +39,7 @@ def write_csv_files(
     """Write each row to ``root/paths[file_key]``, under the header that ``fields`` maps to columns.
 
     Every path appears whole or not at all, with only a header if it has no rows, and must not exist yet. What
-    is too much for one task becomes a folder of numbered parts under that path, which reads the same.
+    is too much for one file becomes a folder of numbered parts under that path, which reads the same.
     """
     files = Files(rows.sparkSession)
     if taken := [path for path in paths.values() if files.exists(f"{root}/{path}")]:
@@ -47,7 +50,8 @@ def write_csv_files(
     rows = rows.orderBy("file", *order) if order else rows.hint("rebalance", "file")
     staging = files.temporary_folder(root, "_staging")
     named = rows.selectExpr("file", *(f"{column} AS `{name}`" for name, column in fields.items()))
-    named.write.mode("append").partitionBy("file").options(**_WRITE_OPTIONS).csv(staging)
+    writer = named.write.mode("append").partitionBy("file").option("maxRecordsPerFile", _RECORDS_PER_PART)
+    writer.options(**_WRITE_OPTIONS).csv(staging)
 
     for key, path in paths.items():
         folder = f"{staging}/file={int(hashlib.sha1(key.encode()).hexdigest()[:15], 16)}"
@@ -62,7 +66,9 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], fields: Mapping[st
     """Read files whose header must be the keys of ``fields``, as text columns plus the encoded ``file_url``."""
     reader = spark.read.schema(", ".join(f"`{name}` string" for name in fields))
     rows = reader.options(header=True, enforceSchema=False, **_READ_OPTIONS).csv(list(paths))
-    return rows.selectExpr(*(f"`{name}` AS {column}" for name, column in fields.items()), "_metadata.file_path AS file_url")
+    return rows.selectExpr(
+        *(f"`{name}` AS {column}" for name, column in fields.items()), "_metadata.file_path AS file_url"
+    )
 
 
 def read_csv_by_position(

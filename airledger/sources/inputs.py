@@ -53,7 +53,9 @@ class Inputs:
             for field in StructType.fromDDL(INPUT_TABLES[name]):
                 expected = field.dataType.simpleString()
                 if found.get(field.name) != expected:
-                    problems.append(f"{name}.{field.name} should be {expected} but is {found.get(field.name, 'missing')}")
+                    problems.append(
+                        f"{name}.{field.name} should be {expected} but is {found.get(field.name, 'missing')}"
+                    )
         if problems:
             raise SchemaError("; ".join(problems))
 

@@ -1,5 +1,6 @@
 """Daily snapshots as CSV files that carry their day in the name: ``scraped_2025_12_22.csv``."""
 
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
@@ -10,14 +11,21 @@ from pyspark.sql import functions as F
 from airledger.errors import MissingSnapshotError
 from airledger.operators.ranking import number_runs
 from airledger.schemas import CANONICAL
-from airledger.sources.csv_files import group_folder, read_csv_files, write_csv_files
+from airledger.sources.csv_files import folder_group, group_folder, percent_decode, read_csv_files, write_csv_files
 from airledger.sources.files import Files
 from airledger.sources.inputs import Inputs, scrape_days
 from airledger.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # The headers of raw and of resolved snapshot files, with the columns that they hold.
 RAW_FIELDS = {
-    "date": "date_text", "time": "time_text", "sport": "sport", "teams": "teams", "comp": "comp", "channel": "channel",
+    "date": "date_text",
+    "time": "time_text",
+    "sport": "sport",
+    "teams": "teams",
+    "comp": "comp",
+    "channel": "channel",
 }
 RESOLVED_FIELDS = dict(zip(("date", "time", "sport", "channel", "comp", "ht", "at"), CANONICAL))
 RESOLVED_SUFFIX = "_df"
@@ -28,7 +36,7 @@ def file_name(day: date, suffix: str = "") -> str:
 
 
 def day_in_name(path: Column) -> Column:
-    return F.translate(F.regexp_extract(path, r".*/scraped_(\d{4}_\d\d_\d\d)", 1), "_", "-").cast("date")
+    return F.translate(F.substring(F.substring_index(path, "/scraped_", -1), 1, 10), "_", "-").cast("date")
 
 
 class DatedFiles:
@@ -83,20 +91,43 @@ def read_raw_csv(spark: SparkSession, root: str, days: Sequence[date] | None = N
     """
     rows = read_csv_files(spark, DatedFiles(spark, root).paths(days), RAW_FIELDS)
     # One task reads each file from start to end, so a file is a run of consecutive records.
-    part_number = F.regexp_extract("file_url", r"/part-(\d+)[^/]*$", 1).try_cast("int")
-    run = F.struct(part_number.alias("part"), F.substring_index("file_url", "/", -1).alias("name"))
+    name = F.substring_index("file_url", "/", -1)
+    part_number = F.substring_index(F.substring_index(name, "part-", -1), "-", 1)
+    run = F.struct(F.length(part_number).alias("digits"), name.alias("name"))
     rows = rows.select(day_in_name(F.col("file_url")).alias("snapshot_date"), run.alias("run"), *RAW_FIELDS.values())
     return number_runs(rows, ["snapshot_date"], "row_no").select("snapshot_date", "row_no", *RAW_FIELDS.values())
 
 
+def _resolved_path(day: date, grp: str) -> str:
+    return f"{group_folder(grp)}/logs/{file_name(day, RESOLVED_SUFFIX)}"
+
+
 def write_resolved_csv(
     snapshots: DataFrame, root: str, partitions: Iterable[tuple[date, str]], order: Sequence[Column | str]
 ) -> None:
     """Write each (day, group) to ``<root>/<group>/logs/scraped_YYYY_MM_DD_df.csv``, the empty ones too."""
-    paths = {f"{day}/{grp}": f"{group_folder(grp)}/logs/{file_name(day, RESOLVED_SUFFIX)}" for day, grp in partitions}
+    paths = {f"{day}/{grp}": _resolved_path(day, grp) for day, grp in partitions}
     write_csv_files(snapshots, root, F.concat_ws("/", "snapshot_date", "grp"), paths, RESOLVED_FIELDS, order)
 
 
+def read_resolved_csv(
+    spark: SparkSession, root: str, partitions: Iterable[tuple[date, str]], strict: bool = False
+) -> DataFrame:
+    """Read the files of these days and groups as one table. A missing one is skipped, or fails a ``strict`` read."""
+    files, paths = Files(spark), [f"{root}/{_resolved_path(day, grp)}" for day, grp in partitions]
+    if missing := [path for path in paths if not files.exists(path)]:
+        if strict:
+            raise MissingSnapshotError(f"There is no {', '.join(missing)}")
+        log.warning("Skipping missing snapshots: %s", ", ".join(missing))
+    rows = read_csv_files(spark, sorted(set(paths) - set(missing)), RESOLVED_FIELDS)
+    folder = F.substring_index(F.substring_index("file_url", "/logs/scraped_", 1), "/", -1)
+    return rows.withColumn("air_date", F.col("air_date").cast("date")).select(
+        folder_group(percent_decode(folder)).alias("grp"),
+        day_in_name(F.col("file_url")).alias("snapshot_date"),
+        *CANONICAL,
+    )
+
+
 def raw_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw listings as dated CSV snapshots and return what reads back, with each record's position."""
     root = scratch_folder(spark)

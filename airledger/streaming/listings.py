@@ -21,7 +21,9 @@ SILENT_HOURS = 36
 LIVE_DELTAS = TableSpec("live_deltas", f"run_date date, {SNAPSHOT_SCHEMA}", ("run_date",))
 ANNOUNCEMENTS = TableSpec("announcements", f"batch_id bigint, {BROADCAST_SCHEMA}, seq bigint", ("batch_id",))
 ACTIVITY = TableSpec("channel_activity", "channel string, first_at timestamp_ntz, last_at timestamp_ntz")
-SILENCES = TableSpec("silences", "channel string, silent_from timestamp_ntz, resumed_at timestamp_ntz, silent_minutes bigint")
+SILENCES = TableSpec(
+    "silences", "channel string, silent_from timestamp_ntz, resumed_at timestamp_ntz, silent_minutes bigint"
+)
 
 
 def keep_deltas_current(
@@ -95,7 +97,9 @@ def watch_silent_channels(
         now = F.lit(periods.agg(F.max("last_at").cast("string")).collect()[0][0]).cast("timestamp_ntz")
         resumed_at = F.lead("first_at").over(Window.partitionBy("channel").orderBy("first_at"))
         silent_from, silent_until = F.col("last_at"), F.coalesce("resumed_at", now)
-        gaps = periods.withColumn("resumed_at", resumed_at).where(silent_until - silent_from > timedelta(hours=silent_hours))
+        gaps = periods.withColumn("resumed_at", resumed_at).where(
+            silent_until - silent_from > timedelta(hours=silent_hours)
+        )
         store[SILENCES].replace(
             gaps.withColumns({"silent_from": silent_from, "silent_minutes": whole_minutes(silent_from, silent_until)})
         )

@@ -13,14 +13,17 @@ from airledger.streaming.runner import BatchLog, start
 
 STREAMED_LISTINGS = TableSpec(
     "streamed_listings",
-    f"snapshot_date date, channel string, item_no int, {LISTING_SCHEMA}, page_id bigint, digest string, batch_id bigint",
+    f"snapshot_date date, channel string, item_no int, {LISTING_SCHEMA},"
+    " page_id bigint, digest string, batch_id bigint",
     ("snapshot_date", "batch_id"),
 )
 
 _PAGE = ("snapshot_date", "channel", "digest")
 
 
-def ingest_arriving_pages(store: Store, pages: DataFrame, channel_aliases: DataFrame, every: str | None = None) -> StreamingQuery:
+def ingest_arriving_pages(
+    store: Store, pages: DataFrame, channel_aliases: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Append the listings of each distinct page to the raw store, however often and however late it is delivered.
 
     The stored rows carry their page's SHA-256, so the memory of what was seen is the store itself. It needs no

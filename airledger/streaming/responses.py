@@ -24,7 +24,9 @@ from airledger.sources.store import Store, TableSpec, bucket_of
 from airledger.streaming.runner import BatchLog, first_arrivals, start
 
 OFFERED_LINKS = TableSpec(
-    "offered_links", "bucket int, fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz", ("bucket",)
+    "offered_links", "bucket int, fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz", (
+        "bucket",
+    )
 )
 
 _REQUEST = ("seq", "lookup_key", "landed_at")
@@ -32,10 +34,16 @@ _RESPONSE = ("response_id", "lookup_key", "fetched_at")
 _REQUEST_SCHEMA = "day date, seq bigint, lookup_key string, landed_at timestamp_ntz"
 SEEN_REQUESTS = TableSpec("seen_requests", f"batch_id bigint, {_REQUEST_SCHEMA}", ("day", "batch_id"))
 SEEN_RESPONSES = TableSpec(
-    "seen_responses", "batch_id bigint, day date, response_id bigint, lookup_key string, fetched_at timestamp_ntz", ("day", "batch_id")
+    "seen_responses", "batch_id bigint, day date, response_id bigint, lookup_key string, fetched_at timestamp_ntz", (
+        "day",
+        "batch_id",
+    )
 )
 MATCHES = TableSpec(
-    "lookup_matches", f"batch_id bigint, {_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz", ("day", "batch_id")
+    "lookup_matches", f"batch_id bigint, {_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz", (
+        "day",
+        "batch_id",
+    )
 )
 UNANSWERED = TableSpec("unanswered_requests", _REQUEST_SCHEMA, ("day",))
 
@@ -82,14 +90,21 @@ def _with_neighbours(days: list[date]) -> set[date]:
 
 
 def match_requests(
-    store: Store, listings: DataFrame, responses: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR, every: str | None = None
+    store: Store,
+    listings: DataFrame,
+    responses: DataFrame,
+    aliases: Aliases,
+    year: int = DEFAULT_YEAR,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Join the searches that upcoming listings need with the responses to them, and keep the unanswered ones apart.
 
     Spark's outer join of two streams needs watermarks, which drop late rows and hold back the last ones. Here both
     sides are logged by day instead, and a batch joins its rows with the other side's neighbouring days.
     """
-    needed = candidates(listings, aliases, year).where("air_date >= snapshot_date").withColumn("lookup_key", lookup_key())
+    needed = (
+        candidates(listings, aliases, year).where("air_date >= snapshot_date").withColumn("lookup_key", lookup_key())
+    )
     events = needed.select(*_REQUEST).unionByName(responses.select(*_RESPONSE), allowMissingColumns=True)
     request_log, response_log, match_log = (BatchLog(store[spec]) for spec in (SEEN_REQUESTS, SEEN_RESPONSES, MATCHES))
 
@@ -135,7 +150,9 @@ def count_errors(store: Store, responses: DataFrame, every: str | None = None) -
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         period = F.window("fetched_at", "1 hour", "15 minutes")
-        counts = materialize(add_up(batch.select("*", period["start"].alias("period_start"), F.lit(1).alias("responses"))))
+        counts = materialize(
+            add_up(batch.select("*", period["start"].alias("period_start"), F.lit(1).alias("responses")))
+        )
         label = f"batch {batch_id}"
         if all(written.label != label for written in table.partitions().values()):
             table.upsert(counts, add_up, label)

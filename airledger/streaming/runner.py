@@ -47,7 +47,9 @@ class BatchLog:
         self._table = table
 
     def append(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
-        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), [(day, batch_id) for day in days])
+        self._table.replace(
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), [(day, batch_id) for day in days]
+        )
 
     def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
         """What earlier batches appended for these days."""
@@ -55,4 +57,6 @@ class BatchLog:
         return self._table.read(earlier).drop("batch_id")
 
     def of(self, batch_id: int) -> DataFrame:
-        return self._table.read((day, other) for day, other in self._table.partitions() if other == batch_id).drop("batch_id")
+        return self._table.read(
+            (day, other) for day, other in self._table.partitions() if other == batch_id
+        ).drop("batch_id")

@@ -1,6 +1,7 @@
 -- uses: parse_lookup_responses
 WITH periods AS (
-    SELECT response_id, time_bucket(INTERVAL 15 MINUTE, fetched_at) - to_minutes(unnest([0, 15, 30, 45])) AS period_start
+    SELECT response_id,
+        time_bucket(INTERVAL 15 MINUTE, fetched_at) - to_minutes(unnest([0, 15, 30, 45])) AS period_start
     FROM (SELECT DISTINCT * FROM lookup_responses)
 )
 SELECT period_start, count(*) AS responses, count(*) FILTER (error_code = 'J') AS bad_json,

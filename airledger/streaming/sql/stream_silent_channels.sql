@@ -1,5 +1,6 @@
 WITH landings AS (
-    SELECT channel, landed_at AS silent_from, lead(landed_at) OVER (PARTITION BY channel ORDER BY landed_at) AS resumed_at,
+    SELECT channel, landed_at AS silent_from,
+        lead(landed_at) OVER (PARTITION BY channel ORDER BY landed_at) AS resumed_at,
         max(landed_at) OVER () AS latest
     FROM (SELECT DISTINCT channel, landed_at FROM raw_listings)
 )

@@ -12,10 +12,14 @@ from html import escape
 from tests.support import answer, december, guide_html
 
 GROUPS = ["Football North", "Am. Football", "Rugby Union", "Rugby League", "_Hand/ball: 100% é+", "007", ""]
-SPORTS = ["Football", "Football", "Am. Football", "Rugby Union", "Rugby Union", "Rugby League", "_Hand/ball: 100% é+ 007"]
+SPORTS = [
+    "Football", "Football", "Am. Football", "Rugby Union", "Rugby Union", "Rugby League", "_Hand/ball: 100% é+ 007"
+]
 TEAMS = ["Otters", "Herons", "Kites", "Rooks & Co", "Old - Town", "Émus", 'The "A", B', "NA", "", "Two\nLines"]
 TYPOS = [" Otters", "otters", "Oters", "Hreons", "Emus", "Kites\xa0", "Strangers", "Nomads"]
-TARGETS = ["A", "1A", "B", "Bay_Otters", "Ｚ wide", "😀 wide", "", " x  y", "Вороны", "Ã©mus", 'q"u,o\\te', "a on b vs c", "~*"]
+TARGETS = [
+    "A", "1A", "B", "Bay_Otters", "Ｚ wide", "😀 wide", "", " x  y", "Вороны", "Ã©mus", 'q"u,o\\te', "a on b vs c", "~*"
+]
 COMPS = ["Cup", "League", "Cup: Final", "", "null"]
 CHANNELS = ["one", "two", "three", "one-hd", "", "unlisted"]
 DAYS = [december(day) for day in (14, 15, 16, 18, 19, 20)]
@@ -23,7 +27,8 @@ BAD_HEADINGS = [None, "", "TBA", "29 February", " 20 December", "20 December\n",
 CLOCKS = ["7:30PM", "19:30", "8:00pm", "8:29PM", "11:45PM", "12:15AM", "0:15", "12:00PM"]
 BAD_CLOCKS = [None, "", "24:00", "0:30AM", "7:30 PM", "13:00PM", "7:60"]
 BAD_BODIES = [
-    None, "", "<html>", "null", "[]", "{}", '{"event":null}', '{"event":[]}', '{"event":"none"}', '{"event":[{"idEvent":',
+    None, "", "<html>", "null", "[]", "{}", '{"event":null}', '{"event":[]}', '{"event":"none"}',
+    '{"event":[{"idEvent":',
     '{"event":[{"idEvent":"1"}]}', '{"event":[{"strPostponed":"yes"}]}', '{"event":[{"idEvent":1.5,"strPostponed":0}]}',
     '{"event":[{"idEvent":"2","strPostponed":"no"},null,{"idEvent":"3","strPostponed":"no"}]}',
 ]
@@ -36,7 +41,9 @@ def awkward_tables(seed=7):
         return usual if rng.random() < 0.9 else rng.choice(odd)
 
     def moment(day, hours):
-        return datetime.combine(day, time()) + timedelta(hours=rng.choice(hours), microseconds=rng.choice([0, 0, -1, 1]))
+        return datetime.combine(day, time()) + timedelta(
+            hours=rng.choice(hours), microseconds=rng.choice([0, 0, -1, 1])
+        )
 
     def with_repeats(rows):
         return rows + rng.sample(rows, len(rows) // 6)
@@ -47,7 +54,9 @@ def awkward_tables(seed=7):
             mostly(f"{day.day + rng.randint(-3, 4)} December", BAD_HEADINGS),
             mostly(rng.choice(CLOCKS), BAD_CLOCKS),
             mostly(rng.choice(SPORTS), [None, "football", "Golf", ""]),
-            mostly(home + mostly(" - ", [" vs. ", " v "]) + away, [None, "", "Day 1", "Strangers - Nomads", "Nomads - Far"]),
+            mostly(
+                home + mostly(" - ", [" vs. ", " v "]) + away, [None, "", "Day 1", "Strangers - Nomads", "Nomads - Far"]
+            ),
             mostly(rng.choice(COMPS), [None, "Friendly"]),
         )
 
@@ -66,56 +75,96 @@ def awkward_tables(seed=7):
 
     channel_aliases = [("one", "TV"), ("one-hd", "TV"), ("two", "TV1"), ("two", "Two"), ("three", ""), ("", "Blank")]
     channel_aliases += [("three", None), (None, "TV"), (None, None), ("unused", "Unused")]
-    comp_aliases = [(grp, comp, mostly(rng.choice(["C", "D"]), [None, "nan"])) for grp in GROUPS for comp in [*COMPS, "Cup", None]]
+    comp_aliases = [
+        (grp, comp, mostly(rng.choice(["C", "D"]), [None, "nan"])) for grp in GROUPS for comp in [*COMPS, "Cup", None]
+    ]
     comp_aliases.append(("Football", "Cup", "C"))
     team_aliases = [
-        (grp, name, mostly(rng.choice(TARGETS), [None])) for grp in GROUPS for name in [*TEAMS, *TARGETS[:9], "Otters", None]
+        (grp, name, mostly(rng.choice(TARGETS), [None])) for grp in GROUPS for name in [
+            *TEAMS,
+            *TARGETS[:9],
+            "Otters",
+            None,
+        ]
     ]
 
     responses = []
     for _ in range(4000):
-        key = f"{rng.choice(['C', 'D', 'nan'])}_{december(rng.randint(16, 24))}_{rng.choice(TARGETS)}_vs_{rng.choice(TARGETS)}"
-        fixtures = [(rng.choice([str, int])(rng.randint(1, 90)), mostly("no", ["yes", "Yes", None])) for _ in range(mostly(1, [3]))]
+        comp, home, away = rng.choice(["C", "D", "nan"]), rng.choice(TARGETS), rng.choice(TARGETS)
+        key = f"{comp}_{december(rng.randint(16, 24))}_{home}_vs_{away}"
+        fixtures = [
+            (rng.choice([str, int])(rng.randint(1, 90)), mostly("no", ["yes", "Yes", None]))
+            for _ in range(mostly(1, [3]))
+        ]
         body = answer(*fixtures) if rng.random() < 0.75 else rng.choice(BAD_BODIES)
         responses.append((len(responses) - 5, key, moment(rng.choice(DAYS), [3, 6, 6.25, 24]), body))
 
     edits = []
     for edit_id in range(120):
         kind, (*grp, source, target) = rng.choice(
-            [("channel", rng.choice(channel_aliases)), ("comp", rng.choice(comp_aliases))] + [("team", rng.choice(team_aliases))] * 3
+            [("channel", rng.choice(channel_aliases)), ("comp", rng.choice(comp_aliases))] + [
+                ("team", rng.choice(team_aliases))
+            ] * 3
         )
         grp = mostly(grp[0] if grp else None, [None, "Golf"])
         operation = mostly(rng.choice(["add", "remove"]), ["Add"])
-        edits.append((edit_id, moment(rng.choice(DAYS), [0, 9]), mostly(kind, ["venue"]), grp, operation, source, mostly(target, TARGETS)))
+        edits.append(
+            (
+                edit_id,
+                moment(rng.choice(DAYS), [0, 9]),
+                mostly(kind, ["venue"]),
+                grp,
+                operation,
+                source,
+                mostly(target, TARGETS),
+            )
+        )
 
     pages = []
     for day in (december(20), december(21), december(22), december(25)):
         for channel in rng.choices(CHANNELS, k=9):
             rows = [[escape(text or "") for text in fields(day)] for _ in range(8)]
-            html = guide_html(*((row[0], [*row[1:3], "Live", *mostly(row[3:], [[f"{row[4]}:{row[3]}"]])]) for row in rows))
+            html = guide_html(
+                *((row[0], [*row[1:3], "Live", *mostly(row[3:], [[f"{row[4]}:{row[3]}"]])]) for row in rows)
+            )
             html = rng.choice([html] * 6 + [None, "", html[:300], "<HTML></HTML>"])
-            pages += [(on, channel, moment(on, [2]), html) for on in [day] + rng.choice([[], [], [day], [december(22)]])]
+            pages += [
+                (on, channel, moment(on, [2]), html) for on in [day] + rng.choice([[], [], [day], [december(22)]])
+            ]
     rng.shuffle(pages)
 
     def csv_line(day):
         text = io.StringIO()
         cells = [mostly(str(day + timedelta(rng.randint(0, 2))), ["2025-02-30", "2025-1-1", ""]), "7:30PM", "Football"]
-        csv.writer(text, lineterminator="").writerow([*cells, mostly("TV", ["Gone"]), mostly("C", [""]), "A", rng.choice(TARGETS)])
+        csv.writer(text, lineterminator="").writerow(
+            [*cells, mostly("TV", ["Gone"]), mostly("C", [""]), "A", rng.choice(TARGETS)]
+        )
         line = text.getvalue()
         return mostly(line, ["", line[:20], f"{line},extra", f'{line[:-1]},"open', line.replace("Foot", 'Fo"ot')])
 
     files = [(f"north/x/logs/scraped_{label}_df.csv", "a,b\n") for label in ("2025_13_01", "copy")]
-    for desk, grp, number in ((desk, grp, number) for desk in ("north", "south") for grp in GROUPS for number in (12, 13, 14, 17)):
-        lines = [mostly("date,time,sport,channel,comp,ht,at", [""]), *(csv_line(december(number)) for _ in range(mostly(9, [0])))]
+    for desk, grp, number in (
+        (desk, grp, number) for desk in ("north", "south") for grp in GROUPS for number in (12, 13, 14, 17)
+    ):
+        lines = [
+            mostly("date,time,sport,channel,comp,ht,at", [""]),
+            *(csv_line(december(number)) for _ in range(mostly(9, [0]))),
+        ]
         if rng.random() < 0.85:
             files.append((f"{desk}/{grp}/logs/scraped_2025_12_{number}_df.csv", rng.choice(["\n", "\r\n"]).join(lines)))
 
     entries = []
     for _ in range(200):
         body = f"{rng.choice(TARGETS)} vs {rng.choice(TARGETS)} on {rng.choice(['TV', 'on TV', 'x vs y', ''])}"
-        message = f"*** {body} " + rng.choice(["added.", *(f"cannot be found. Error Code: {code} ***" for code in "TKJt")])
-        stamp = mostly(f"{date(2025, 12, rng.randint(1, 4))} 06:00:00", [None, "2025-12-01 24:00:00", "2025-12-1 6:00:00"])
-        entries.append((rng.choice(["added", "error"]), stamp, mostly(message, [None, f"{message}\n", "*** A on B added."])))
+        message = f"*** {body} " + rng.choice(
+            ["added.", *(f"cannot be found. Error Code: {code} ***" for code in "TKJt")]
+        )
+        stamp = mostly(
+            f"{date(2025, 12, rng.randint(1, 4))} 06:00:00", [None, "2025-12-01 24:00:00", "2025-12-1 6:00:00"]
+        )
+        entries.append(
+            (rng.choice(["added", "error"]), stamp, mostly(message, [None, f"{message}\n", "*** A on B added."]))
+        )
 
     return {
         "raw_listings": [(3 * seq - 20, *row) for seq, row in enumerate(listings)],
@@ -126,7 +175,9 @@ def awkward_tables(seed=7):
         "alias_edits": with_repeats(edits),
         "legacy_watchlist": [("Cup",), ("Cup",), ("League",), ("",), ("null",), ("Friendly",)],
         "lookup_responses": with_repeats(responses),
-        "broadcast_links": with_repeats([(str(rng.randint(1, 99)), rng.choice(["TV", "tv", "Two", "", None])) for _ in range(200)]),
+        "broadcast_links": with_repeats(
+            [(str(rng.randint(1, 99)), rng.choice(["TV", "tv", "Two", "", None])) for _ in range(200)]
+        ),
         "snapshot_files": files,
         "audit_entries": with_repeats(entries),
     }

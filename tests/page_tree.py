@@ -27,6 +27,8 @@ class Tree(HTMLParser):
     def handle_comment(self, data):
         self.path[-1]["children"].append(None)
 
+    handle_decl = handle_pi = handle_comment
+
     def handle_data(self, data):
         children = self.path[-1]["children"]
         children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
@@ -35,7 +37,11 @@ class Tree(HTMLParser):
 def texts(node):
     if isinstance(node, str):
         return [node]
-    return [text for child in node["children"] for text in texts(child)] if node and node["tag"] not in ("script", "style") else []
+    return (
+        [text for child in node["children"] for text in texts(child)]
+        if node and node["tag"] not in ("script", "style")
+        else []
+    )
 
 
 def descendants(node):

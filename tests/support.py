@@ -84,7 +84,14 @@ def sql_bag(connection, name):
 
 
 def listing(
-    seq, day=15, heading="20 December", clock="7:30PM", sport="Football", teams="Otters - Herons", comp="Cup", channel="one"
+    seq,
+    day=15,
+    heading="20 December",
+    clock="7:30PM",
+    sport="Football",
+    teams="Otters - Herons",
+    comp="Cup",
+    channel="one",
 ):
     return seq, december(day), heading, clock, sport, teams, comp, channel, datetime.combine(december(day), time(3))
 

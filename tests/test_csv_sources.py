@@ -19,7 +19,7 @@ from airledger.sources.archive import (
 )
 from airledger.sources.csv_files import read_csv_by_position
 from airledger.sources.inputs import Inputs
-from airledger.sources.snapshot_csv import read_raw_csv, write_raw_csv
+from airledger.sources.snapshot_csv import read_raw_csv, read_resolved_csv, write_raw_csv
 from tests.support import NORTH, Stopped, aliases, bag, december, frame, listing, many_tasks, stop_before, tuples
 
 HEADER = "date,time,sport,channel,comp,ht,at"
@@ -34,7 +34,10 @@ def awkward_texts(count):
 
 def test_raw_snapshots_keep_any_text_and_their_order_across_files(spark, tmp_path):
     texts = awkward_texts(4000)
-    rows = [(seq * 7 % len(texts) * 10_000 + seq, december(15 + seq % 2), *[text] * 6, None) for seq, text in enumerate(texts)]
+    rows = [
+        (seq * 7 % len(texts) * 10_000 + seq, december(15 + seq % 2), *[text] * 6, None)
+        for seq, text in enumerate(texts)
+    ]
     rows.append((-1, december(15), "date", "time", "sport", "teams", "comp", "channel", None))
     with many_tasks(spark):
         write_raw_csv(frame(spark, "raw_listings", rows), str(tmp_path))
@@ -52,7 +55,10 @@ def test_rewriting_a_raw_day_replaces_only_that_day(spark, tmp_path):
     root = str(tmp_path)
     write_raw_csv(frame(spark, "raw_listings", [listing(seq, day=14 + seq) for seq in range(3)]), root)
     write_raw_csv(frame(spark, "raw_listings", [listing(9, channel="two")]), root, [december(15), december(16)])
-    assert sorted(tuples(read_raw_csv(spark, root), "snapshot_date", "channel")) == [(december(14), "one"), (december(15), "two")]
+    assert sorted(tuples(read_raw_csv(spark, root), "snapshot_date", "channel")) == [
+        (december(14), "one"),
+        (december(15), "two"),
+    ]
     assert read_raw_csv(spark, root, [december(16)]).isEmpty()
     with pytest.raises(MissingSnapshotError, match="2025-12-17"):
         read_raw_csv(spark, root, [december(17)])
@@ -67,6 +73,16 @@ def test_a_wrong_header_fails_unless_columns_are_read_by_position(spark, tmp_pat
     assert tuples(read_csv_by_position(spark, [str(path)], "abcdef", keep_header=True), "a") == [("time",), ("1",)]
 
 
+def test_a_missing_resolved_file_is_skipped_unless_the_read_is_strict(spark, tmp_path):
+    (tmp_path / NORTH / "logs").mkdir(parents=True)
+    (tmp_path / NORTH / "logs/scraped_2025_12_15_df.csv").write_text(f"{HEADER}\n2025-12-20,t,s,c,,h,a\n")
+    window = [(december(14), NORTH), (december(15), NORTH)]
+    rows = tuples(read_resolved_csv(spark, str(tmp_path), window))
+    assert rows == [(NORTH, december(15), december(20), "t", "s", "c", None, "h", "a")]
+    with pytest.raises(MissingSnapshotError, match="2025_12_14"):
+        read_resolved_csv(spark, str(tmp_path), window, strict=True)
+
+
 def test_alias_folders_keep_any_name(spark, tmp_path):
     texts = awkward_texts(500)
     names = aliases(spark, grp="Am. Football [A+B] 50%", teams=[(None, None), *zip(texts, reversed(texts))])
@@ -77,7 +93,9 @@ def test_alias_folders_keep_any_name(spark, tmp_path):
 
 def test_alias_folders_can_be_edited_by_hand_and_are_not_overwritten(spark, tmp_path):
     write_alias_folders(aliases(spark), str(tmp_path))
-    (tmp_path / NORTH / "teams.csv").write_bytes("\ufeffsource_name,target_name\r\nKites,Red Kites\r\nRooks,\r\n".encode())
+    (tmp_path / NORTH / "teams.csv").write_bytes(
+        "\ufeffsource_name,target_name\r\nKites,Red Kites\r\nRooks,\r\n".encode()
+    )
     (tmp_path / NORTH / "comps2.csv").write_text("unrelated\n")
     (tmp_path / "100% Golf").mkdir()
     (tmp_path / "100% Golf" / "comps.csv").write_text("source_name,target_name\nOpen,The Open\n")

@@ -23,14 +23,18 @@ from tests.support import NORTH, Stopped, arrow_table, bag, december, duck, sql_
 def one_day_at_a_time(folder):
     """The counts and the final links, from publishing each pending day by itself in plain SQL."""
     connection, listings, counts = duck(folder), sorted(pending_listings(folder), key=lambda row: row[:2]), Counter()
-    pending = connection.sql("SELECT snapshot_date FROM guide_pages EXCEPT SELECT snapshot_date FROM raw_listings").fetchall()
+    pending = connection.sql(
+        "SELECT snapshot_date FROM guide_pages EXCEPT SELECT snapshot_date FROM raw_listings"
+    ).fetchall()
     for (day,) in sorted(pending):
         rows = [(seq, *row[2:], None) for seq, row in enumerate(listings, start=2**62) if row[2] == day]
         connection.executemany("INSERT INTO raw_listings VALUES (?, ?, ?, ?, ?, ?, ?, ?, ?)", rows)
         counts += sql_bag(connection, "publish_counts")
         added = f"SELECT fixture_id, channel FROM ({plain_sql('publish_links')}) WHERE status = 'added'"
         connection.sql(f"INSERT INTO broadcast_links {added}")
-    return counts, Counter(connection.sql("SELECT DISTINCT * FROM broadcast_links WHERE channel IS NOT NULL").fetchall())
+    return counts, Counter(
+        connection.sql("SELECT DISTINCT * FROM broadcast_links WHERE channel IS NOT NULL").fetchall()
+    )
 
 
 def contents(store):
@@ -56,7 +60,7 @@ def test_the_sample_tables(spark, small_dir):
 def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, store, awkward_dir, unbroken, monkeypatch):
     stops = {
         "ingested": "/raw_snapshots/index",
-        "resolved": "/bad_dates/index",
+        "resolved": "/snapshots/index",
         "compared": "/deltas/index",
         "published": "/outcomes/index",
         "logged": "/audit/error/2025-12-22",
@@ -78,7 +82,9 @@ def test_nothing_is_written_if_an_input_is_wrong(spark, tmp_path):
     with pytest.raises(MissingSnapshotError, match="2025-12-01"):
         daily_run(spark, folder, str(tmp_path / "out"), run_dates=[december(1)])
     pq.write_table(arrow_table("fixture_id bigint", []), tmp_path / "in/broadcast_links.parquet/0.parquet")
-    with pytest.raises(SchemaError, match="fixture_id should be string but is bigint.*channel should be string but is missing"):
+    with pytest.raises(
+        SchemaError, match="fixture_id should be string but is bigint.*channel should be string but is missing"
+    ):
         daily_run(spark, folder, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

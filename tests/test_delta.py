@@ -55,4 +55,7 @@ def test_rebuilding_a_range_replaces_only_that_range(spark, store):
     rows = frame(spark, "raw_listings", [listing(1, day=10), listing(2, day=15)])
     rebuild_deltas(store, rows, aliases(spark))
     rebuild_deltas(store, rows, aliases(spark, grp="Football South"), [december(15)])
-    assert set(tuples(store[DELTAS].read(), "run_date", "grp")) == {(december(10), NORTH), (december(15), "Football South")}
+    assert set(tuples(store[DELTAS].read(), "run_date", "grp")) == {
+        (december(10), NORTH),
+        (december(15), "Football South"),
+    }

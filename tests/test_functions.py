@@ -33,8 +33,14 @@ def test_air_time(spark):
         ("Sunday, Mar 2", "12:00AM"): datetime(2025, 3, 2),
         ("2 January", "12:59PM"): datetime(2025, 1, 2, 12, 59),
         ("2 January", "0:05"): datetime(2025, 1, 2, 0, 5),
-        **{(heading, "19:30"): None for heading in (None, "", "29 February", "0 May", "1 Sept", "1  May", "1 May\n", "١ May")},
-        **{("1 May", clock): None for clock in (None, "24:00", "0:30AM", "13:00PM", "7:5", "7:30 PM", " 7:30", "7:30\n")},
+        **{
+            (heading, "19:30"): None
+            for heading in (None, "", "29 February", "0 May", "1 Sept", "1  May", "1 May\n", "١ May")
+        },
+        **{
+            ("1 May", clock): None
+            for clock in (None, "24:00", "0:30AM", "13:00PM", "7:5", "7:30 PM", " 7:30", "7:30\n")
+        },
     }
     assert evaluate(spark, "heading string, clock string", cases, air_time) == cases
 
@@ -64,7 +70,10 @@ def test_nearest_date(spark):
 
 
 def test_whole_minutes_round_down(spark):
-    cases = {(datetime(2025, 1, 1, 0, 0, 0, 1), datetime(2025, 1, 2)): 1439, (datetime(2025, 1, 1), datetime(2025, 1, 1)): 0}
+    cases = {
+        (datetime(2025, 1, 1, 0, 0, 0, 1), datetime(2025, 1, 2)): 1439,
+        (datetime(2025, 1, 1), datetime(2025, 1, 1)): 0,
+    }
     assert evaluate(spark, "a timestamp_ntz, b timestamp_ntz", cases, whole_minutes) == cases
 
 
@@ -90,7 +99,9 @@ def test_sides(spark):
 def test_comp_prefix_keeps_its_space_unless_trimmed(spark):
     cases = {"Cup: Final: A - B": ("Cup", " A - B"), "A - B": ("A - B", "A - B"), ":": ("", "")}
     assert evaluate(spark, "title string", cases, split_comp_prefix) == cases
-    assert evaluate(spark, "title string", ["Cup: A"], lambda title: split_comp_prefix(title, True)) == {"Cup: A": ("Cup", "A")}
+    assert evaluate(
+        spark, "title string", ["Cup: A"], lambda title: split_comp_prefix(title, True)
+    ) == {"Cup: A": ("Cup", "A")}
 
 
 def test_accepts_sport(spark):
@@ -111,7 +122,10 @@ def test_fold_name(spark):
 
 
 def test_lookup_keys_and_their_addresses(spark):
-    cases = {("Cup", december(5), "A & B", " é~*"): "Cup_2025-12-05_A & B_vs_ é~*", (None, december(5), "", "B"): "nan_2025-12-05__vs_B"}
+    cases = {
+        ("Cup", december(5), "A & B", " é~*"): "Cup_2025-12-05_A & B_vs_ é~*",
+        (None, december(5), "", "B"): "nan_2025-12-05__vs_B",
+    }
     assert evaluate(spark, "comp string, day date, home string, away string", cases, lookup_key) == cases
     urls = evaluate(spark, "key string", list(cases.values()), search_url)
     assert SEARCH_URL + "Cup_2025-12-05_A+%26+B_vs_+%C3%A9%7E*" in urls.values()
@@ -132,7 +146,9 @@ def test_stamps_must_be_exact(spark):
 
 
 def read_free_forms(spark, pairs, *columns):
-    rows = frame(spark, "snapshot_date date, date_text string, time_text string", [(december(10), *pair) for pair in pairs])
+    rows = frame(
+        spark, "snapshot_date date, date_text string, time_text string", [(december(10), *pair) for pair in pairs]
+    )
     return {text: tuple(rest) for text, *rest in tuples(read_any_dates(rows), *columns)}
 
 
@@ -158,7 +174,14 @@ def test_free_form_dates(spark):
 
 
 def test_free_form_times(spark):
-    clocks = {"7 pm": (19, 0), "12.05 a.m.": (0, 5), "19h30": (19, 30), "20h": (20, 0), "08:15:59": (8, 15), "Noon": (12, 0)}
+    clocks = {
+        "7 pm": (19, 0),
+        "12.05 a.m.": (0, 5),
+        "19h30": (19, 30),
+        "20h": (20, 0),
+        "08:15:59": (8, 15),
+        "Noon": (12, 0),
+    }
     cases = {text: ("ok", datetime(2025, 12, 10, *clock)) for text, clock in clocks.items()}
     cases |= dict.fromkeys(["25:10", "TBC", "7", None], ("date_only", None))
     assert read_free_forms(spark, [("Today", text) for text in cases], "time_text", "status", "air_at") == cases

@@ -17,8 +17,10 @@ PAGE = """
 <script>var blank = '<div class="dateSeparator"><span>1 May</span></div><a>x</a>';</script>
 <div class="dateSeparatorHint"><span>Times are local</span></div><p>Pick a day</p>
 <section>
-  <div class="wide dateSeparator"><img src="day.png"><p><span> 15 <em>January</em>&nbsp;</span></p><span>all day</span></div>
-  <a title="a > b"><div>6:25PM</div><div>Football</div><i>Live</i><b>Otters - Herons</b><br><b>Coast Cup</b><b>HD</b></a>
+  <div class="wide dateSeparator"><img src="day.png"><p><span> 15 <em>January</em>&nbsp;</span></p>
+    <span>all day</span></div>
+  <a title="a > b"><div>6:25PM</div><div>Football</div><i>Live</i><b>Otters - Herons</b><br>
+    <b>Coast Cup</b><b>HD</b></a>
   <a>19:00<!-- icon -->Football<script>seen(1<2)</script><i>Live</i><b>Coast Cup: Final: Kites vs. Rooks &amp; Co</a>
   <hr>
   <a><b>9:00PM</b><b>Football</b><b>1 < 2</b></a>
@@ -30,6 +32,8 @@ PAGE = """
 FRAGMENTS = [
     *('<div class="dateSeparator">', "<h3 class='x dateSeparator'>", "<br class=dateSeparator>", "<span class>"),
     *("<div>", "</div>", "</h3>", "<span>", "</span>", "<a>", "</a>", "<br>", "<i/>", "<!--c-->", "<style>s</style>"),
+    *("<A HREF=/x/>", "</A >", "<a title='<b>' CLASS = dateSeparator>", '<a title=" class=dateSeparator ">', "<?x?>"),
+    *("<SCRIPT a='>'>1<2</b></script >", "<!DOCTYPE html>", "<b x />", "<3"),
     *("text", " ", "&nbsp;", "&amp;", "< "),
 ]
 
@@ -50,6 +54,12 @@ def test_items_of_any_markup_agree_with_a_tree(html):
     assert [(heading, tuple(tokens)) for heading, tokens in read_items(html)] == items_of(html)
 
 
+@pytest.mark.parametrize("markup", ['<b title="a > b">', "</a>", "<!-- <b>x</b> -->", "<!-->", "<script>1<2</script>"])
+def test_markup_that_is_cut_off_never_becomes_text(markup):
+    for length in range(3, len(markup) + 1):
+        assert list(read_items(f"<hr class=dateSeparator><a>text{markup[:length]}")) == [(None, ["text"])]
+
+
 def test_tokens_become_listings(spark):
     pages = frame(spark, "channel string, html string", [("one", PAGE), ("unlisted", PAGE), ("one", None)])
     listings = page_listings(pages, aliases(spark, channels=[("one", "One HD")]).channels)
@@ -71,7 +81,9 @@ def test_extraction_and_ingestion_agree_with_a_tree(request, spark, tables):
 
 def test_a_day_is_ingested_once_and_only_when_fully_written(spark, store, monkeypatch):
     html = guide_html(("24 December", ["19:30", "Football", "Live", "A - B", "Cup"]))
-    pages = frame(spark, "guide_pages", [(1, december(23), "one", FETCHED, html), (2, december(24), "one", FETCHED, None)])
+    pages = frame(
+        spark, "guide_pages", [(1, december(23), "one", FETCHED, html), (2, december(24), "one", FETCHED, None)]
+    )
     days, channels = [december(23), december(24)], aliases(spark).channels
 
     with stop_before(monkeypatch, "/index/"), pytest.raises(Stopped):
@@ -80,7 +92,9 @@ def test_a_day_is_ingested_once_and_only_when_fully_written(spark, store, monkey
 
     for _ in range(2):
         ingest_days(store, pages, channels, days)
-    assert {day: written.version for day, written in store[RAW_SNAPSHOTS].partitions().items()} == dict.fromkeys(days, 1)
+    assert {
+        day: written.version for day, written in store[RAW_SNAPSHOTS].partitions().items()
+    } == dict.fromkeys(days, 1)
     assert tuples(store[RAW_SNAPSHOTS].read(), "page_id", "item_no") == [(1, 0)]
 
 

@@ -18,7 +18,10 @@ from tests.support import aliases, bag, december, duck, frame, listing, sql_bag,
 
 
 def resolved(spark, *rows):
-    rows = [(december(day), day, december(airs), "19:30", "Rugby Union", channel, "Cup", home, "B") for day, airs, channel, home in rows]
+    rows = [
+        (december(day), day, december(airs), "19:30", "Rugby Union", channel, "Cup", home, "B")
+        for day, airs, channel, home in rows
+    ]
     return frame(spark, f"snapshot_date date, seq bigint, {CANONICAL_SCHEMA}", rows)
 
 
@@ -37,18 +40,24 @@ def test_legacy_resolution_is_stricter_and_keeps_repeats(spark):
 
 
 def test_a_standing_listing_returns_every_third_day(spark):
-    delta = replay(resolved(spark, *((day, 30, "TV", "A") for day in range(1, 9))), calendar_span([december(1), december(8)]))
+    delta = replay(
+        resolved(spark, *((day, 30, "TV", "A") for day in range(1, 9))), calendar_span([december(1), december(8)])
+    )
     assert sorted(day.day for (day,) in tuples(delta, "run_date")) == [1, 4, 7]
 
 
 def test_keys_that_read_the_same_cancel_and_only_the_last_two_dates_are_dropped(spark):
-    rows = resolved(spark, (15, 20, "TV", "1A"), (15, 21, "TV1", "A"), *((15, airs, "TV", str(airs)) for airs in (12, 13, 14, 15)))
+    rows = resolved(
+        spark, (15, 20, "TV", "1A"), (15, 21, "TV1", "A"), *((15, airs, "TV", str(airs)) for airs in (12, 13, 14, 15))
+    )
     assert sorted(tuples(replay(rows, [december(15)]), "home")) == [("12",), ("15",)]
 
 
 def test_a_replay_overwrites_the_snapshots_and_resumes_from_its_deltas(spark, store, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    rows, days = resolve_legacy(inputs.listings(), inputs.aliases(), inputs["legacy_watchlist"]), scrape_days(inputs.listings())
+    rows, days = resolve_legacy(
+        inputs.listings(), inputs.aliases(), inputs["legacy_watchlist"]
+    ), scrape_days(inputs.listings())
     store_legacy_snapshots(store, rows, days)
     for known_days in (days[:1], days[:3], days, days):
         delta = replay_days(store, rows, known_days)

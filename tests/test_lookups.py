@@ -13,8 +13,29 @@ NOON = datetime(2025, 12, 15, 12)
 
 # Made up for the test, most of them malformed on purpose.
 BODIES = [
-    *(None, "", " ", "<html>", "null", "[]", "7", '"event"', "{}", "1,2", "{'event':[]}", '{"event":[],}', '{"event":NaN}'),
-    *('{"event":[]} trailing', '{"event":[]}]', '{"event":[]}{}', '\ufeff{"event":[]}', ' {"event":[]}\n', '{"event":[01]}'),
+    *(
+        None,
+        "",
+        " ",
+        "<html>",
+        "null",
+        "[]",
+        "7",
+        '"event"',
+        "{}",
+        "1,2",
+        "{'event':[]}",
+        '{"event":[],}',
+        '{"event":NaN}',
+    ),
+    *(
+        '{"event":[]} trailing',
+        '{"event":[]}]',
+        '{"event":[]}{}',
+        '\ufeff{"event":[]}',
+        ' {"event":[]}\n',
+        '{"event":[01]}',
+    ),
     *('{"event":null}', '{"event":"[]"}', '{"event":{}}', '{"Event":[]}', '{"a":{"event":[]}}', '[{"event":[]}]'),
     *('{"event":[],"event":null}', '{"ev\\u0065nt":[{"idEvent":"1","strPostponed":"y\\u0065s"}]}', '{"event":["\t"]}'),
 ]
@@ -59,7 +80,10 @@ def parse_in_python(body):
 def test_parsing_agrees_with_python(spark):
     bodies = [
         *BODIES,
-        *(f'{{"event":[{{"idEvent":{fixture_id},"strPostponed":{flag}}}]}}' for fixture_id, flag in product(IDS, FLAGS)),
+        *(
+            f'{{"event":[{{"idEvent":{fixture_id},"strPostponed":{flag}}}]}}'
+            for fixture_id, flag in product(IDS, FLAGS)
+        ),
         *(f'{{"event":[{first},{second}]}}' for first, second in product(ENTRIES, repeat=2)),
     ]
     parsed = parse_responses(frame(spark, "body string", [(body,) for body in bodies]))
@@ -77,7 +101,9 @@ def test_the_latest_response_is_current_even_if_it_is_empty(spark):
 
 
 def test_dead_letters_keep_their_body_and_are_stored_once(spark, store):
-    responses = frame(spark, "lookup_responses", [(1, "a", NOON, "<html>"), (1, "a", NOON, "<html>"), (2, "b", NOON, answer())])
+    responses = frame(
+        spark, "lookup_responses", [(1, "a", NOON, "<html>"), (1, "a", NOON, "<html>"), (2, "b", NOON, answer())]
+    )
     for _ in range(2):
         parse_and_quarantine(store, responses)
     assert tuples(store[DEAD_LETTERS].read(), "response_id", "error_code", "body") == [(1, "J", "<html>")]

@@ -42,17 +42,23 @@ def components(rows):
 
 
 def test_first_and_last_rows_treat_null_keys_as_equal(spark):
-    rows = frame(spark, "n int, key string, note string", [(2, None, "b"), (1, None, "a"), (None, "k", "c"), (5, "k", None)])
+    rows = frame(
+        spark, "n int, key string, note string", [(2, None, "b"), (1, None, "a"), (None, "k", "c"), (5, "k", None)]
+    )
     assert set(tuples(keep_first(rows, ["key"], ["n"]))) == {(1, None, "a"), (None, "k", "c")}
     assert set(tuples(keep_last(rows, ["key"], ["n"]))) == {(2, None, "b"), (5, "k", None)}
 
 
 def test_positions_equal_a_window_when_groups_span_tasks(spark):
-    rows = spark.range(20_000).selectExpr("id", "IF(id % 2 = 0, NULL, id % 301) AS grp", "nullif(xxhash64(id) % 9, 0) AS n")
+    rows = spark.range(20_000).selectExpr(
+        "id", "IF(id % 2 = 0, NULL, id % 301) AS grp", "nullif(xxhash64(id) % 9, 0) AS n"
+    )
     order = [F.desc_nulls_first("n"), "id"]
     with many_tasks(spark):
         numbered = with_position(rows, ["grp"], order, "place", start=1)
-    assert bag(numbered) == bag(rows.withColumn("place", F.row_number().over(Window.partitionBy("grp").orderBy(*order))))
+    assert bag(numbered) == bag(
+        rows.withColumn("place", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_noise_take_few_passes(spark, rng, graph_writes):
@@ -74,7 +80,9 @@ def test_distances_over_long_chains_cycles_and_forks(spark, rng, graph_writes, n
         for node, hops in hops_from(seed, [edge[::-1] for edge in edges]).items():
             key = node if nearest_only else (node, label)
             best[key] = min(best.get(key, (hops, label, node)), (hops, label, node))
-    reached = graphs.distances_to_seeds(frame(spark, EDGES, edges), frame(spark, "node bigint, label string", seeds), nearest_only)
+    reached = graphs.distances_to_seeds(
+        frame(spark, EDGES, edges), frame(spark, "node bigint, label string", seeds), nearest_only
+    )
     assert bag(reached, "hops", "label", "node") == Counter(best.values())
     assert len(graph_writes) < 30
 
@@ -97,7 +105,9 @@ def close_pairs(sets, threshold, min_size):
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
 def test_similar_pairs_miss_nothing(spark, sets, threshold):
-    expected = Counter((a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in close_pairs(sets, threshold, 5))
+    expected = Counter(
+        (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in close_pairs(sets, threshold, 5)
+    )
     assert bag(similar_pairs(members(spark, sets), threshold, min_size=5).drop("similarity")) == expected
 
 

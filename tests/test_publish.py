@@ -4,7 +4,15 @@ import pytest
 
 from airledger.plans.backfill import all_deltas, links_with_submissions, merge_submissions, store_submissions
 from airledger.plans.delta import DELTAS
-from airledger.plans.publish import LINKS, UNUSABLE_LINKS, publish, publish_runs, report_counts, run_counts, start_link_table
+from airledger.plans.publish import (
+    LINKS,
+    UNUSABLE_LINKS,
+    publish,
+    publish_runs,
+    report_counts,
+    run_counts,
+    start_link_table,
+)
 from airledger.sources.audit_log import AuditLog
 from airledger.sources.inputs import Inputs, group_names, scrape_days
 from tests.support import NORTH, Stopped, answer, bag, december, duck, frame, sql_bag, stop_before, tuples
@@ -12,14 +20,30 @@ from tests.support import NORTH, Stopped, answer, bag, december, duck, frame, sq
 
 def delta(spark, *homes, day=15):
     rows = [
-        (december(day), NORTH, row_no, december(day), row_no, december(20), "19:30", "Football", "One", "Cup", home, "B")
+        (
+            december(day),
+            NORTH,
+            row_no,
+            december(day),
+            row_no,
+            december(20),
+            "19:30",
+            "Football",
+            "One",
+            "Cup",
+            home,
+            "B",
+        )
         for row_no, home in enumerate(homes)
     ]
     return frame(spark, DELTAS.schema, rows)
 
 
 def responses(spark, bodies):
-    rows = [(n, f"Cup_2025-12-20_{home}_vs_B", datetime(2025, 12, 15), body) for n, (home, body) in enumerate(bodies.items())]
+    rows = [
+        (n, f"Cup_2025-12-20_{home}_vs_B", datetime(2025, 12, 15), body)
+        for n, (home, body) in enumerate(bodies.items())
+    ]
     return frame(spark, "lookup_responses", rows)
 
 
@@ -57,7 +81,9 @@ def test_a_retry_after_a_stop_records_nothing_twice(spark, store, monkeypatch, t
 
     assert tuples(store[LINKS].read(), "fixture_id", "channel", "added_on") == [("1", "One", december(15))]
     assert tuples(AuditLog(store, "added").read()) == [("2025-12-15 07:05:00", f"*** {quoted} vs B on One added.")]
-    assert tuples(AuditLog(store, "error").read(), "message") == [("*** lost vs B on One cannot be found. Error Code: T ***",)]
+    assert tuples(AuditLog(store, "error").read(), "message") == [
+        ("*** lost vs B on One cannot be found. Error Code: T ***",)
+    ]
     headers = {path.read_text().splitlines()[0] for path in tmp_path.glob("store/audit/*/*.csv")}
     assert headers == {"Timestamp,AddedMessage", "Timestamp,ErrorMessage"}
 

@@ -3,7 +3,6 @@
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import timedelta
 from itertools import product
 
 import pytest
@@ -41,12 +40,16 @@ def test_lenient_recovery(spark, folder):
         "SELECT grp, seq, snapshot_date, home_name, away_name FROM {route_listings}"
         " JOIN {rejected_listings} USING (grp, seq, snapshot_date) WHERE reason IN ('unknown_home', 'unknown_away')",
     )
-    expected = Counter((*row, *pair) for row in rejected for pair in product(*(targets[row[0], fold(side)] for side in row[3:])))
+    expected = Counter(
+        (*row, *pair) for row in rejected for pair in product(*(targets[row[0], fold(side)] for side in row[3:]))
+    )
     assert bag(lenient_name_recovery(spark, folder)) == expected != Counter()
 
 
 def test_channel_cover(spark, folder):
-    rows = select(folder, "SELECT grp, comp, channel, air_date, home, away FROM {resolve_snapshots} WHERE comp IS NOT NULL")
+    rows = select(
+        folder, "SELECT grp, comp, channel, air_date, home, away FROM {resolve_snapshots} WHERE comp IS NOT NULL"
+    )
     picks = greedy_picks((row[:2], row[2], row[3:]) for row in rows)
     assert bag(competition_channel_cover(spark, folder)) == Counter((*problem, *rest) for problem, *rest in picks)
 
@@ -97,7 +100,9 @@ def test_lead_time_quantiles(spark, folder):
         )
     )
     rows = tuples(approx_lead_time_quantiles(spark, folder))
-    assert sorted((row[0], row[1], row[-1]) for row in rows) == sorted((sport, len(all_), max(all_)) for sport, all_ in leads.items())
+    assert sorted((row[0], row[1], row[-1]) for row in rows) == sorted(
+        (sport, len(all_), max(all_)) for sport, all_ in leads.items()
+    )
     for sport, airings, *estimates, _ in rows:
         for share, estimate in zip(LEAD_QUANTILES.values(), estimates):
             assert estimate in leads[sport]

@@ -4,7 +4,15 @@ import pytest
 
 from airledger.errors import BadDateError, MissingSnapshotError
 from airledger.operators.aliases import translate
-from airledger.plans.resolve import BAD_DATES, REJECTS, SNAPSHOTS, export_snapshots, resolve, store_rejects, store_snapshots
+from airledger.plans.resolve import (
+    BAD_DATES,
+    REJECTS,
+    SNAPSHOTS,
+    export_snapshots,
+    resolve,
+    store_rejects,
+    store_snapshots,
+)
 from tests.support import NORTH, aliases, bag, december, frame, listing, tuples
 
 
@@ -71,7 +79,11 @@ def test_a_rerun_replaces_only_the_requested_days_and_groups(spark, store):
     store_snapshots(store, rows, aliases(spark))
     store_snapshots(store, rows, aliases(spark, grp="Football South"))
     store_snapshots(store, raw(spark, listing(3, comp="Untracked")), aliases(spark), [december(15)], [NORTH])
-    assert set(tuples(store[SNAPSHOTS].read(), "grp", "seq")) == {(NORTH, 2), ("Football South", 1), ("Football South", 2)}
+    assert set(tuples(store[SNAPSHOTS].read(), "grp", "seq")) == {
+        (NORTH, 2),
+        ("Football South", 1),
+        ("Football South", 2),
+    }
     assert len(store[SNAPSHOTS].partitions()) == 4
 
 

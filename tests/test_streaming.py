@@ -33,7 +33,9 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
             write_inputs(tmp_path / "landing", **{name: table[part::3] for name, table in rows.items()})
 
         def process():
-            start(*(Inputs(spark, tmp_path / "landing").stream(name, files_per_batch=1) for name in tables)).awaitTermination()
+            start(
+                *(Inputs(spark, tmp_path / "landing").stream(name, files_per_batch=1) for name in tables)
+            ).awaitTermination()
 
         land(0)
         process()
@@ -50,25 +52,39 @@ def deliver(spark, awkward_dir, tmp_path, monkeypatch):
 
 
 def test_pages(store, static, deliver, awkward_dir):
-    deliver(lambda stream: pages.ingest_arriving_pages(store, stream, static["channel_aliases"]), ["guide_pages"], "/index/")
+    deliver(
+        lambda stream: pages.ingest_arriving_pages(store, stream, static["channel_aliases"]), ["guide_pages"], "/index/"
+    )
     listed = {source for source, _ in read_table(awkward_dir, "channel_aliases")}
-    distinct = {(day, channel, html) for _, day, channel, _, html in read_table(awkward_dir, "guide_pages") if channel in listed}
+    distinct = {
+        (day, channel, html) for _, day, channel, _, html in read_table(awkward_dir, "guide_pages") if channel in listed
+    }
     expected = Counter((day, channel, *row) for day, channel, html in distinct for row in listings_of(html))
     assert bag(store[pages.STREAMED_LISTINGS].read().drop("page_id", "digest", "batch_id")) == expected
     assert bag(pages.stream_ingest_pages(store.spark, awkward_dir)) == expected
 
 
 def test_deltas(store, static, deliver, awkward_dir):
-    deliver(lambda stream: listings.keep_deltas_current(store, stream, static.aliases()), ["raw_listings"], "/live_deltas/")
+    deliver(
+        lambda stream: listings.keep_deltas_current(store, stream, static.aliases()), ["raw_listings"], "/live_deltas/"
+    )
     assert bag(store[listings.LIVE_DELTAS].read()) == sql_bag(duck(awkward_dir), "stream_daily_delta")
     assert bag(store[SNAPSHOTS].read()) == sql_bag(duck(awkward_dir), "resolve_snapshots")
 
 
 def test_first_sightings(store, static, deliver, awkward_dir):
-    deliver(lambda stream: listings.announce_first_sightings(store, stream, static.aliases()), ["raw_listings"], "/index/")
+    deliver(
+        lambda stream: listings.announce_first_sightings(store, stream, static.aliases()), ["raw_listings"], "/index/"
+    )
     feed, connection = tuples(store[listings.ANNOUNCEMENTS].read().drop("batch_id")), duck(awkward_dir)
-    assert Counter(row[:-1] for row in feed) == Counter(row[:-1] for row in sql_bag(connection, "stream_first_sightings"))
-    sightings = {(grp, airs, *row[-4:], seq) for grp, day, seq, airs, *row in sql_bag(connection, "listing_candidates") if airs >= day}
+    assert Counter(row[:-1] for row in feed) == Counter(
+        row[:-1] for row in sql_bag(connection, "stream_first_sightings")
+    )
+    sightings = {
+        (grp, airs, *row[-4:], seq)
+        for grp, day, seq, airs, *row in sql_bag(connection, "listing_candidates")
+        if airs >= day
+    }
     assert set(feed) <= sightings
 
 
@@ -79,19 +95,29 @@ def test_silences(store, deliver, awkward_dir):
 
 def test_links(store, static, deliver, awkward_dir):
     waiting, links = all_deltas(static), static["broadcast_links"]
-    deliver(lambda stream: responses.link_arriving_responses(store, stream, waiting, links), ["lookup_responses"], "/offered_links/")
-    assert bag(store[responses.OFFERED_LINKS].read().drop("bucket")) == sql_bag(duck(awkward_dir), "stream_publish_links")
+    deliver(
+        lambda stream: responses.link_arriving_responses(store, stream, waiting, links),
+        ["lookup_responses"],
+        "/offered_links/",
+    )
+    assert bag(store[responses.OFFERED_LINKS].read().drop("bucket")) == sql_bag(
+        duck(awkward_dir), "stream_publish_links"
+    )
 
 
 def test_matches(store, static, deliver, awkward_dir):
     tables = ["raw_listings", "lookup_responses"]
-    deliver(lambda *streams: responses.match_requests(store, *streams, static.aliases()), tables, "/unanswered_requests/")
+    deliver(
+        lambda *streams: responses.match_requests(store, *streams, static.aliases()), tables, "/unanswered_requests/"
+    )
     assert bag(responses.stored_matches(store)) == sql_bag(duck(awkward_dir), "stream_lookup_matches")
 
 
 def test_error_rates(store, deliver, awkward_dir):
     deliver(lambda stream: responses.count_errors(store, stream), ["lookup_responses"], "/index/")
-    assert bag(store[responses.ERROR_RATES].read().drop("day")) == sql_bag(duck(awkward_dir), "stream_lookup_error_rates")
+    assert bag(store[responses.ERROR_RATES].read().drop("day")) == sql_bag(
+        duck(awkward_dir), "stream_lookup_error_rates"
+    )
 
 
 def test_a_late_row_empties_a_stored_delta(spark, store, tmp_path):

@@ -2,12 +2,32 @@
 
 import pytest
 
-from airledger.plans.alias_edits import INVALID_EDITS, merge_edits, rerun_days, start_alias_tables, stored_aliases, valid_edits
+from airledger.plans.alias_edits import (
+    INVALID_EDITS,
+    merge_edits,
+    rerun_days,
+    start_alias_tables,
+    stored_aliases,
+    valid_edits,
+)
 from airledger.plans.resolve import SNAPSHOTS, resolve, store_snapshots
 from airledger.plans.schedule import merge_into_schedule, stored_schedule
 from airledger.sources.inputs import Inputs, scrape_days
 from airledger.sources.scratch import materialize
-from tests.support import NORTH, Stopped, aliases, bag, december, duck, frame, listing, read_table, sql_bag, stop_before, tuples
+from tests.support import (
+    NORTH,
+    Stopped,
+    aliases,
+    bag,
+    december,
+    duck,
+    frame,
+    listing,
+    read_table,
+    sql_bag,
+    stop_before,
+    tuples,
+)
 
 
 def test_alias_edits_in_late_repeated_and_stopped_batches(spark, store, awkward_dir, monkeypatch):
