@@ -5,9 +5,9 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _PACKAGES = ("plans", "sources", "streaming", "reports", "models")
 

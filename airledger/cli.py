@@ -7,10 +7,14 @@ from collections import Counter
 from collections.abc import Sequence
 from datetime import date, time
 
+from pyspark.sql import DataFrame, SparkSession
+
 from airledger.catalog import all_queries
 from airledger.errors import AirledgerError
 from airledger.functions.dates import DEFAULT_YEAR
+from airledger.operators.aliases import Aliases
 from airledger.plans.daily import completed_stages, daily_run
+from airledger.plans.folders import delta_from_folders
 from airledger.plans.publish import DEFAULT_RUN_TIME, report_counts
 from airledger.plans.resolve import export_snapshots
 from airledger.session import build_session
@@ -18,11 +22,21 @@ from airledger.sources.alias_folders import NAMES, read_alias_folders, report_gr
 from airledger.sources.store import Store
 
 
+def _aliases(spark: SparkSession, root: str, header: Sequence[str]) -> Aliases:
+    aliases = read_alias_folders(spark, root, tuple(header))
+    report_groups_without_teams(aliases)
+    return aliases
+
+
+def _emit(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _run(args: argparse.Namespace) -> None:
-    spark, aliases = build_session(), None
-    if args.alias_folders:
-        aliases = read_alias_folders(spark, args.alias_folders, tuple(args.alias_header))
-        report_groups_without_teams(aliases)
+    spark = build_session()
     counts = daily_run(
         spark,
         args.input,
@@ -32,11 +46,18 @@ def _run(args: argparse.Namespace) -> None:
         groups=args.group,
         run_time=args.run_time,
         strict=args.strict,
-        aliases=aliases,
+        aliases=_aliases(spark, args.alias_folders, args.alias_header) if args.alias_folders else None,
     )
     report_counts(counts)
 
 
+def _delta(args: argparse.Namespace) -> None:
+    spark = build_session()
+    aliases = _aliases(spark, args.desk, args.alias_header)
+    delta = delta_from_folders(Store(spark, args.store), args.desk, aliases, args.date, args.group, args.year)
+    _emit(delta.orderBy("grp", "row_no"), args)
+
+
 def _status(args: argparse.Namespace) -> None:
     for stage, partitions in completed_stages(Store(build_session(), args.store)).items():
         if stage == "ingested":
@@ -56,29 +77,40 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](build_session(), args.input)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=False)
+    query = all_queries()[args.name]
+    if args.store and "output_dir" not in inspect.signature(query).parameters:
+        raise AirledgerError(f"{args.name} stores nothing, so --store doesn't apply; --save keeps its result")
+    _emit(query(build_session(), args.input, *([args.store] if args.store else [])), args)
 
 
 def _parser() -> argparse.ArgumentParser:
+    resolving = argparse.ArgumentParser(add_help=False)
+    resolving.add_argument("--group", action="append", help="a group to run (default: all)")
+    resolving.add_argument("--year", type=int, default=DEFAULT_YEAR, help="the year of the guide's headings")
+    resolving.add_argument("--alias-header", nargs=2, default=NAMES, metavar="NAME", help="columns of the alias files")
+
+    showing = argparse.ArgumentParser(add_help=False)
+    showing.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
+    showing.add_argument("--save", help="write the whole result to this new Parquet folder instead")
+
     parser = argparse.ArgumentParser(prog="airledger", description="Attach television channels to sports fixtures.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", help="take the pending days from guide pages to published links")
+    run = commands.add_parser("run", parents=[resolving], help="take the pending days from pages to published links")
     run.add_argument("input", help="folder of input tables")
     run.add_argument("store", help="output folder; running again resumes it")
     run.add_argument("--date", action="append", type=date.fromisoformat, help="a run date (default: all pending)")
-    run.add_argument("--group", action="append", help="a group to run (default: all)")
-    run.add_argument("--year", type=int, default=DEFAULT_YEAR, help="the year of the guide's headings")
     run.add_argument("--run-time", type=time.fromisoformat, default=DEFAULT_RUN_TIME, help="time in the audit logs")
     run.add_argument("--strict", action="store_true", help="fail on a tracked listing with an unreadable date")
     run.add_argument("--alias-folders", help="read the aliases from this tree of CSV files")
-    run.add_argument("--alias-header", nargs=2, default=NAMES, metavar=("SOURCE", "TARGET"), help="its column names")
     run.set_defaults(handle=_run)
 
+    delta = commands.add_parser("delta", parents=[resolving, showing], help="one day's delta from a tree of CSV files")
+    delta.add_argument("desk", help="folder with the aliases, raw snapshots and earlier resolved snapshots")
+    delta.add_argument("store", help="output folder, which keeps the snapshots from now on")
+    delta.add_argument("date", type=date.fromisoformat)
+    delta.set_defaults(handle=_delta)
+
     status = commands.add_parser("status", help="show which stages of which days are complete")
     status.add_argument("store")
     status.set_defaults(handle=_status)
@@ -90,10 +122,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the queries").set_defaults(handle=_list)
 
-    query = commands.add_parser("query", help="run one query")
+    query = commands.add_parser("query", parents=[showing], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("input", help="folder of input tables")
-    query.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
+    query.add_argument("--store", help="keep what the job stores in this folder, and resume from it")
     query.set_defaults(handle=_query)
     return parser
 

@@ -55,8 +55,9 @@ def recommend_channels(past: DataFrame, fixtures: DataFrame, choices: int = CHOI
         .groupBy(*FIXTURE, "channel")
         .agg(F.max("score").alias("score"))
     )
-    return top_rows(options, FIXTURE, [F.desc("score"), "channel"], choices, "choice").select(
-        *FIXTURE, "choice", "channel"
+    return (
+        top_rows(options, FIXTURE, [F.desc("score"), "channel"], choices, "choice")
+        .select(*FIXTURE, "choice", "channel")
     )
 
 
@@ -65,9 +66,10 @@ def check_recommendations(snapshots: DataFrame, today: date) -> DataFrame:
     broadcasts = materialize(snapshots.where("air_date >= snapshot_date").select(*FIXTURE, "channel").distinct())
     past, upcoming = broadcasts.where(F.col("air_date") < today), broadcasts.where(F.col("air_date") >= today)
     chosen = recommend_channels(past, upcoming.select(*FIXTURE).distinct())
-    return join_on(
-        chosen, upcoming.withColumn("listed", F.lit(True)), [*FIXTURE, "channel"], "left"
-    ).fillna({"listed": False})
+    return (
+        join_on(chosen, upcoming.withColumn("listed", F.lit(True)), [*FIXTURE, "channel"], "left")
+        .fillna({"listed": False})
+    )
 
 
 def segment_profiles(listings: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -75,7 +77,8 @@ def segment_profiles(listings: DataFrame, segments: int = SEGMENTS) -> DataFrame
     counts = listings.where("sport IS NOT NULL").groupBy("channel", F.lower("sport").alias("sport")).count()
     totals = counts.groupBy("channel").agg(F.sum("count").alias("listings"))
     shares = materialize(
-        join_on(counts, totals, ["channel"]).selectExpr("channel", "listings", "sport", "count / listings AS share")
+        join_on(counts, totals, ["channel"])
+        .selectExpr("channel", "listings", "sport", "count / listings AS share")
     )
 
     common = shares.groupBy("sport").count().orderBy(F.desc("count"), "sport").limit(_VECTOR_SPORTS).collect()
@@ -106,8 +109,9 @@ def segment_means(profiles: DataFrame) -> DataFrame:
     sizes = profiles.groupBy("segment").agg(F.count_distinct("channel").alias("channels"))
     # Decimals add up to the same sum in any order.
     sums = profiles.groupBy("segment", "sport").agg(F.expr("double(sum(CAST(share AS decimal(19, 18)))) AS total"))
-    return join_on(sums, sizes, ["segment"]).selectExpr(
-        "segment", "channels", "sport", "total / channels AS mean_share"
+    return (
+        join_on(sums, sizes, ["segment"])
+        .selectExpr("segment", "channels", "sport", "total / channels AS mean_share")
     )
 
 
@@ -118,8 +122,10 @@ def segment_distances(profiles: DataFrame, means: DataFrame) -> DataFrame:
         return f"CAST(pow({value}, 2) AS decimal(26, 25))"
 
     lengths = means.groupBy("segment").agg(F.expr(f"sum({square('mean_share')}) AS mean_squared"))
-    gaps = join_on(profiles, means, ["segment", "sport"]).groupBy("channel", "listings", "segment").agg(
-        F.expr(f"sum({square('share - mean_share')} - {square('mean_share')}) AS correction")
+    gaps = (
+        join_on(profiles, means, ["segment", "sport"])
+        .groupBy("channel", "listings", "segment")
+        .agg(F.expr(f"sum({square('share - mean_share')} - {square('mean_share')}) AS correction"))
     )
     distance = "sqrt(greatest(mean_squared + correction, 0)) AS distance"
     return join_on(gaps, lengths, ["segment"]).selectExpr("channel", "listings", "segment", distance)

@@ -38,7 +38,7 @@ def name_columns(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
     column = ["page_id", "shape", "position"]
     words = cells.selectExpr(*column, _WORDS)
     lengths = words.groupBy(*column).agg(F.count("*").alias("words"))
-    matched = words.join(vocabulary, "word").groupBy(*column, "field").agg(F.sum("share").alias("matched"))
+    matched = join_on(words, vocabulary, ["word"]).groupBy(*column, "field").agg(F.sum("share").alias("matched"))
     own = matched.join(lengths, column).withColumn("own", F.expr("matched / words"))
     pooled = own.groupBy("shape", "position", "field").agg(F.sum("own").alias("total"))
     pages = lengths.groupBy("shape", "position").agg(F.count("*").alias("pages"))
@@ -52,8 +52,9 @@ def name_columns(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
         )
 
     ranked = scored.withColumns({"for_column": rank_within("position"), "for_field": rank_within("field")})
-    return ranked.where(f"for_column = 1 AND for_field = 1 AND resemblance >= {MIN_RESEMBLANCE}").select(
-        *column, "field", "resemblance"
+    return (
+        ranked.where(f"for_column = 1 AND for_field = 1 AND resemblance >= {MIN_RESEMBLANCE}")
+        .select(*column, "field", "resemblance")
     )
 
 
@@ -72,11 +73,13 @@ def salvage(pages: DataFrame) -> DataFrame:
     )
     columns = name_columns(cells, field_vocabulary(parsed.selectExpr("inline(items)")))
     fields = [F.expr(f"max(text) FILTER (WHERE field = '{field}') AS {field}") for field in LISTING_FIELDS]
-    listings = cells.join(columns, ["page_id", "shape", "position"]).groupBy(
-        "page_id", "item_no", "snapshot_date", "channel"
+    listings = (
+        cells.join(columns, ["page_id", "shape", "position"])
+        .groupBy("page_id", "item_no", "snapshot_date", "channel")
     )
-    return listings.agg(*fields, F.min("resemblance").alias("confidence")).where(
-        "time_text IS NOT NULL AND teams IS NOT NULL"
+    return (
+        listings.agg(*fields, F.min("resemblance").alias("confidence"))
+        .where("time_text IS NOT NULL AND teams IS NOT NULL")
     )
 
 

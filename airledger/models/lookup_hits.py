@@ -36,7 +36,8 @@ def score_fixtures(snapshots: DataFrame, responses: DataFrame, today: date) -> D
         .fillna({"found": False})
     )
     fixtures = materialize(
-        fixtures.withColumn("label", F.when(F.col("air_date") < today, F.col("found"))).drop("lookup_key")
+        fixtures.withColumn("label", F.when(F.col("air_date") < today, F.col("found")))
+        .drop("lookup_key")
     )
 
     rate = base_rate(fixtures)

@@ -32,7 +32,7 @@ def history_odds(rows: DataFrame, key: Sequence[str], fold: str, base_rate: floa
 
 def with_odds(rows: DataFrame, odds: DataFrame, name: str) -> DataFrame:
     """Add the result of ``history_odds`` to the rows as the feature ``name``."""
-    return join_on(rows, odds.withColumnRenamed("log_odds", name), odds.columns[:-1])
+    return join_on(rows, odds.withColumnRenamed("log_odds", name), odds.columns[:-1], "left")
 
 
 def base_rate(rows: DataFrame) -> float:

@@ -36,7 +36,9 @@ def predict_sports(labelled: DataFrame, listings: DataFrame) -> DataFrame:
     A listing recurs every day until it airs, so both learning and predicting work on distinct inputs.
     """
     examples = materialize(
-        labelled.where("sport IS NOT NULL").select(*_INPUTS, F.lower("sport").alias("label")).distinct()
+        labelled.where("sport IS NOT NULL")
+        .select(*_INPUTS, F.lower("sport").alias("label"))
+        .distinct()
     )
     labels = examples.groupBy("label").agg(F.count("*").alias("examples"))
     total, commonest = labels.selectExpr("sum(examples)", "max(struct(examples, label))").collect()[0]

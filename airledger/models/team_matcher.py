@@ -83,10 +83,12 @@ def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
     spellings, questions = run_together(
         names.sparkSession, lambda: materialize(_spellings(aliases)), lambda: materialize(_questions(names, aliases))
     )
-    asked = questions.where("size(words) > 0").selectExpr(
-        "id", _signatures("array_append(words, concat_ws('', words))")
+    asked = (
+        questions.where("size(words) > 0")
+        .selectExpr("id", _signatures("array_append(words, concat_ws('', words))"))
     )
     offered = spellings.selectExpr("spelling_id", _signatures("array(anchor, concat_ws('', spelling_words))"))
+    # The planner doesn't see that signatures outnumber spellings, and would broadcast them without the hint.
     pairs = asked.join(offered.hint("merge"), "signature").select("id", "spelling_id").distinct()
     compared = materialize(
         pairs.join(questions, "id")
@@ -101,8 +103,9 @@ def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
         )
         .withColumn("label", F.expr("IF(task = 'unknown', NULL, listed IS NOT NULL)"))
     )
-    scored = compared.where("task = 'unknown'").select(
-        "grp", "name", "target_name", fit_score(compared, list(_FEATURES)).alias("score")
+    scored = (
+        compared.where("task = 'unknown'")
+        .select("grp", "name", "target_name", fit_score(compared, list(_FEATURES)).alias("score"))
     )
     plausible = scored.where(F.col("score") >= MIN_SCORE).withColumn("doubt", -F.col("score"))
     best = keep_first(plausible, ["grp", "name"], ["doubt", "target_name"]).drop("doubt")
@@ -112,7 +115,9 @@ def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
 def agreement_with_edits(matches: DataFrame, team_aliases: DataFrame, edits: DataFrame) -> tuple[float | None, int]:
     """Of the names that edits give one of the group's teams: the share matched likewise, and their number."""
     chosen = (
-        edits.where("alias_kind = 'team' AND edit_op = 'add'").select("grp", "source_name", "target_name").distinct()
+        edits.where("alias_kind = 'team' AND edit_op = 'add'")
+        .select("grp", "source_name", "target_name")
+        .distinct()
     )
     chosen = chosen.join(team_aliases.select("grp", "target_name").distinct(), ["grp", "target_name"])
     labelled = matches.join(

@@ -45,8 +45,9 @@ def score_broadcasts(snapshots: DataFrame, day: date) -> DataFrame:
 
     rate, scrape = base_rate(examples), ["channel", "snapshot_date"]
     losses = examples.groupBy(*scrape).agg(F.expr("avg(int(label)) AS lost"))
-    ordinary = join_on(examples, losses, scrape).withColumn(
-        "label", F.expr(f"IF(lost <= {_OUTAGE_SHARE}, label, NULL)")
+    ordinary = (
+        join_on(examples, losses, scrape)
+        .withColumn("label", F.expr(f"IF(lost <= {_OUTAGE_SHARE}, label, NULL)"))
     )
     rows = with_odds(examples, history_odds(examples, ["channel"], "snapshot_date", rate), "channel_odds")
     rows = with_odds(rows, history_odds(ordinary, ["channel"], "snapshot_date", rate), "ordinary_odds")

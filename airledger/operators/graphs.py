@@ -61,8 +61,9 @@ def distances_to_seeds(edges: DataFrame, seeds: DataFrame, nearest_only: bool =
     can_double = True
     while True:
         learned = paths.join(reached.withColumnRenamed("node", "end"), "end")
-        offers = reached.selectExpr("node", "label", "hops", "false AS is_new").union(
-            learned.selectExpr("node", "label", "length + hops", "true")
+        offers = (
+            reached.selectExpr("node", "label", "hops", "false AS is_new")
+            .union(learned.selectExpr("node", "label", "length + hops", "true"))
         )
         learn = partial(_write_and_test, keep_first(offers, key, [*order, "is_new"]), "is_new")
         if can_double:
@@ -84,8 +85,9 @@ def _first_paths(edges: DataFrame) -> DataFrame:
 
     ``onward`` is the step that leaves a path's ``end``, if there is exactly one apart from going back.
     """
-    exits = edges.groupBy(F.col("node").alias("other")).agg(
-        F.count("*").alias("exits"), F.array(F.min("other"), F.max("other")).alias("outermost")
+    exits = (
+        edges.groupBy(F.col("node").alias("other"))
+        .agg(F.count("*").alias("exits"), F.array(F.min("other"), F.max("other")).alias("outermost"))
     )
     return (
         join_on(edges, exits, ["other"], "left")

@@ -89,10 +89,15 @@ def mark_current(parsed: DataFrame, responses: DataFrame) -> DataFrame:
     return marked.withColumn("is_current", F.expr("response_id = latest.response_id")).drop("latest")
 
 
+def current_responses(responses: DataFrame) -> DataFrame:
+    """Each key's latest response; the highest id breaks a tie."""
+    return keep_last(responses, ["lookup_key"], ["fetched_at", "response_id"])
+
+
 def current_answers(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
     """The parsed rows of each key's latest response; superseded ones aren't parsed at all."""
-    latest = keep_last(responses, ["lookup_key"], ["fetched_at", "response_id"])
-    return parse_responses(latest, keep_empty).select("lookup_key", "pos", "status", "fixture_id", "error_code")
+    parsed = parse_responses(current_responses(responses), keep_empty)
+    return parsed.select("lookup_key", "pos", "status", "fixture_id", "error_code")
 
 
 def live_answers(responses: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def number_runs(rows: DataFrame, within: Sequence[str], name: str, start: int =
     runs = rows.groupBy(*within, "run").agg(F.count("*").alias("length"), F.min("serial").alias("first_serial"))
     shift = F.coalesce(F.sum("length").over(earlier), F.lit(0)) - F.col("first_serial")
     shifts = materialize(runs.select(*within, "run", shift.alias("shift")))
-    numbered = join_on(rows, shifts, [*within, "run"]).withColumn(name, F.expr(f"serial + shift + {start}"))
+    numbered = join_on(rows, shifts, [*within, "run"], "left").withColumn(name, F.expr(f"serial + shift + {start}"))
     return numbered.drop("run", "serial", "shift")
 
 

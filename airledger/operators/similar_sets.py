@@ -31,11 +31,13 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     # ``ahead`` counts a set's items from this one to its most popular.
     ranked = with_position(sharable, ["owner"], [F.desc("owners"), "item"], "ahead", start=1)
 
-    smaller = ranked.where(f"ahead * {p + q} >= size * {2 * p}").selectExpr(
-        "item", "struct(size, owner) AS a", "ahead AS ahead_a"
+    smaller = (
+        ranked.where(f"ahead * {p + q} >= size * {2 * p}")
+        .selectExpr("item", "struct(size, owner) AS a", "ahead AS ahead_a")
     )
-    larger = ranked.where(f"ahead * {q} >= size * {p}").selectExpr(
-        "item", "struct(size, owner) AS b", "ahead AS ahead_b"
+    larger = (
+        ranked.where(f"ahead * {q} >= size * {p}")
+        .selectExpr("item", "struct(size, owner) AS b", "ahead AS ahead_b")
     )
     candidates = (
         smaller.join(larger, "item")
@@ -65,7 +67,8 @@ def similar_groups(members: DataFrame, threshold: Fraction, min_size: int = 1) -
     sets = materialize(join_on(sets, originals, ["checksum", "size"]).drop("checksum"))
 
     distinct_sets = members.join(sets.where("owner = original").select("owner"), "owner", "left_semi")
-    edges = sets.selectExpr("owner AS node", "original AS other").union(
-        similar_pairs(distinct_sets, threshold).select("owner_a", "owner_b")
+    edges = (
+        sets.selectExpr("owner AS node", "original AS other")
+        .union(similar_pairs(distinct_sets, threshold).select("owner_a", "owner_b"))
     )
     return connected_components(edges).withColumnRenamed("node", "owner").join(sets.drop("original"), "owner")

@@ -23,12 +23,15 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     # Rows multiply a hundredfold from here, so they are dealt out over all cores however few they are.
     tasks = 4 * left.sparkSession.sparkContext.defaultParallelism
     texts = materialize(
-        sides.distinct().selectExpr("*", f"{_TEXT_ID} AS id", "length(text) AS n").repartition(tasks, "id")
+        sides.distinct()
+        .selectExpr("*", f"{_TEXT_ID} AS id", "length(text) AS n")
+        .repartition(tasks, "id")
     )
     left, right = texts.where("is_left"), texts.where("NOT is_left")
 
     left_signatures = _deletions(left.where(f"n <= {_SHORT_TEXT + MAX_EDITS}")).union(_thirds(left, MAX_EDITS))
     right_signatures = _deletions(right.where(f"n <= {_SHORT_TEXT}")).union(_thirds(right, 0))
+    # The planner doesn't see that signatures outnumber texts, and would broadcast them without the hint.
     pairs = left_signatures.join(right_signatures.withColumnRenamed("id", "near_id").hint("merge"), "signature")
     return (
         pairs.select("id", "near_id")

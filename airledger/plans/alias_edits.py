@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import KINDS, Aliases
 from airledger.operators.dedup import keep_last
-from airledger.plans.resolve import SNAPSHOTS, replace_snapshots, require_days, resolve, resolve_dates, store_snapshots
+from airledger.plans.resolve import SNAPSHOTS, replace_snapshots, require_days, resolve, resolve_dates
 from airledger.schemas import ALIAS, BROADCAST
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, group_names, scrape_days
@@ -44,9 +44,12 @@ _EDIT_ORDER = ("edited_at", "edit_id")
 def valid_edits(edits: DataFrame) -> DataFrame:
     """The usable edits in the shape of the alias state. Channels have no group, whatever an edit says."""
     return edits.where(_IS_VALID).selectExpr(
-        "alias_kind AS kind", "IF(alias_kind = 'channel', NULL, grp) AS grp", *ALIAS[
-            2:
-        ], "edit_id", "edited_at", "edit_op"
+        "alias_kind AS kind",
+        "IF(alias_kind = 'channel', NULL, grp) AS grp",
+        *ALIAS[2:],
+        "edit_id",
+        "edited_at",
+        "edit_op",
     )
 
 
@@ -95,7 +98,9 @@ def stored_aliases(store: Store) -> DataFrame:
 def aliases_over_time(aliases: Aliases, edits: DataFrame) -> Aliases:
     """The aliases with the days on which each is in force. An edit takes effect on the day after it is made."""
     changes = (
-        _as_additions(aliases).unionByName(valid_edits(edits)).withColumn("valid_from", F.to_date("edited_at") + 1)
+        _as_additions(aliases)
+        .unionByName(valid_edits(edits))
+        .withColumn("valid_from", F.to_date("edited_at") + 1)
     )
     daily = keep_last(changes, ["valid_from", *ALIAS], _EDIT_ORDER)
     next_change = F.lead("valid_from").over(Window.partitionBy(*ALIAS).orderBy("valid_from"))
@@ -123,22 +128,23 @@ def edit_impact(listings: DataFrame, before: Aliases, after: Aliases, year: int
     )
 
 
-def apply_alias_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_alias_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed of edits into stored alias tables and return the aliases that exist afterwards."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     start_alias_tables(store, inputs.aliases())
     merge_edits(store, inputs["alias_edits"])
     return stored_aliases(store)
 
 
-def rerun_day_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_day_after_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all snapshots, redo only the latest day with the edited aliases, and return the whole store."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    _, edited, days = run_together(
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    aliases, days = inputs.aliases(), scrape_days(inputs["raw_listings"])
+    unstored = store[SNAPSHOTS].missing(product(days, group_names(aliases)))
+    edited, _ = run_together(
         spark,
-        lambda: store_snapshots(store, inputs.listings(), inputs.aliases()),
-        lambda: edited_aliases(inputs.aliases(), inputs["alias_edits"]),
-        lambda: scrape_days(inputs["raw_listings"]),
+        lambda: edited_aliases(aliases, inputs["alias_edits"]),
+        lambda: replace_snapshots(store, inputs.listings(), aliases, unstored),
     )
     rerun_days(store, inputs.listings(), edited, days[-1:])
     return store[SNAPSHOTS].read()

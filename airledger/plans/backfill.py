@@ -53,8 +53,9 @@ def links_with_submissions(store: Store) -> DataFrame:
 
 def lookup_requests(delta: DataFrame, responses: DataFrame, base_url: str = SEARCH_URL) -> DataFrame:
     """One search per run date and key instead of one per delta row, as the key doesn't name the channel."""
-    requests = delta.groupBy("run_date", lookup_key().alias("lookup_key")).agg(
-        F.count("*").alias("delta_rows"), F.count_distinct("channel").alias("channels")
+    requests = (
+        delta.groupBy("run_date", lookup_key().alias("lookup_key"))
+        .agg(F.count("*").alias("delta_rows"), F.count_distinct("channel").alias("channels"))
     )
     answered = responses.select("lookup_key").distinct().withColumn("answered", F.lit(True))
     return (
@@ -64,9 +65,9 @@ def lookup_requests(delta: DataFrame, responses: DataFrame, base_url: str = SEAR
     )
 
 
-def backfill_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every day's delta, oldest first, and return the link table with who added each link and when."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days = scrape_days(inputs["raw_listings"])
     delta = deltas(resolve_dates(inputs.listings(), inputs.aliases()), days)
     groups, _, _ = run_together(

@@ -65,18 +65,19 @@ def stored_catalogue(store: Store) -> DataFrame:
     return store[CATALOGUE].read().drop("bucket", "pos")
 
 
-def parse_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_lookup_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every entry of every search response as a live or postponed fixture or a coded error."""
     inputs = Inputs(spark, data_dir)
-    parsed = parse_and_quarantine(Store.scratch(spark), inputs.spread("lookup_responses"))
-    return mark_current(parsed, inputs["lookup_responses"]).select(
-        "response_id", "pos", "lookup_key", "fetched_at", "is_current", "status", "fixture_id", "error_code"
+    parsed = parse_and_quarantine(Store(spark, output_dir), inputs.spread("lookup_responses"))
+    return (
+        mark_current(parsed, inputs["lookup_responses"])
+        .select("response_id", "pos", "lookup_key", "fetched_at", "is_current", "status", "fixture_id", "error_code")
     )
 
 
-def upsert_fixture_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_fixture_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the stored catalogue from the earlier responses, upsert the last day's into it, and return it."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     fetched_on = F.to_date("fetched_at")
     last_day = F.lit(inputs["lookup_responses"].agg(F.max(fetched_on)).collect()[0][0])
     for batch in (fetched_on < last_day, fetched_on == last_day):

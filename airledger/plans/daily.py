@@ -67,7 +67,7 @@ def daily_run(
         lambda: set(scrape_days(inputs["raw_listings"])),
         lambda: group_names(aliases) if groups is None else sorted(set(groups)),
     )
-    store = Store(spark, output_dir) if output_dir else Store.scratch(spark)
+    store = Store(spark, output_dir)
     known = landed | scraped | set(store[RAW_SNAPSHOTS].partitions())
     run_dates = sorted(landed - scraped if run_dates is None else set(run_dates))
     if unknown := [str(day) for day in run_dates if day not in known]:

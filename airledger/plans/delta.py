@@ -16,8 +16,8 @@ from airledger.errors import MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
 from airledger.operators.ranking import with_position
-from airledger.plans.resolve import SNAPSHOTS, DayAndGroup, replace_snapshots, require_days, resolve, schedule_order
-from airledger.schemas import BROADCAST, CANONICAL, CANONICAL_SCHEMA
+from airledger.plans.resolve import SNAPSHOTS, replace_snapshots, require_days, resolve, schedule_order
+from airledger.schemas import BROADCAST, CANONICAL, CANONICAL_SCHEMA, DayAndGroup
 from airledger.sources.archive import archived_broadcasts
 from airledger.sources.inputs import Inputs, group_names, scrape_days
 from airledger.sources.scratch import materialize
@@ -95,15 +95,18 @@ def run_delta(
     return stored_deltas(store, runs)
 
 
-def latest_runs(inputs: Inputs) -> list[DayAndGroup]:
-    """Every group's run on the latest scraped day."""
-    return list(product(scrape_days(inputs["raw_listings"])[-1:], group_names(inputs.aliases())))
+def runs_of_day(inputs: Inputs, run_date: date | None = None) -> list[DayAndGroup]:
+    """Every group's run on that day, by default the latest scraped."""
+    days = [run_date] if run_date else scrape_days(inputs["raw_listings"])[-1:]
+    return list(product(days, group_names(inputs.aliases())))
 
 
 def rebuild_deltas(
-    store: Store, listings: DataFrame, aliases: Aliases, run_dates: Sequence[
-        date
-    ] | None = None, year: int = DEFAULT_YEAR
+    store: Store,
+    listings: DataFrame,
+    aliases: Aliases,
+    run_dates: Sequence[date] | None = None,
+    year: int = DEFAULT_YEAR,
 ) -> None:
     """Compute these days' deltas from the raw history, by default all, and replace only them in the store."""
     run_dates = require_days(listings, run_dates)
@@ -128,16 +131,28 @@ def deltas_across_archive(snapshots: DataFrame, days: Sequence[date], archived:
     return delta.select("run_date", "grp", "snapshot_date", *CANONICAL)
 
 
-def daily_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delta of the latest scraped day, numbered in schedule order within each group."""
-    inputs = Inputs(spark, data_dir)
-    return run_delta(Store.scratch(spark), inputs.listings(), inputs.aliases(), latest_runs(inputs)).drop("run_date")
+def daily_delta(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """The delta of one day, by default the latest scraped, numbered in schedule order within each group."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    return run_delta(store, inputs.listings(), inputs.aliases(), runs_of_day(inputs, run_date), year).drop("run_date")
 
 
-def backfill_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild, store and return the delta of every scraped day."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    rebuild_deltas(store, inputs.listings(), inputs.aliases())
+def backfill_deltas(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_dates: Sequence[date] | None = None,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Rebuild the deltas of a range of days, by default all scraped ones, and return the stored deltas."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    rebuild_deltas(store, inputs.listings(), inputs.aliases(), run_dates, year)
     return store[DELTAS].read()
 
 

@@ -19,9 +19,9 @@ LISTING_SCHEMA = ", ".join(f"{name} string" for name in LISTING_FIELDS)
 
 # The scrape order is page_id, then item_no.
 RAW_SNAPSHOTS = TableSpec(
-    "raw_snapshots", f"page_id bigint, item_no int, snapshot_date date, {LISTING_SCHEMA}, channel string", (
-        "snapshot_date",
-    )
+    "raw_snapshots",
+    f"page_id bigint, item_no int, snapshot_date date, {LISTING_SCHEMA}, channel string",
+    ("snapshot_date",),
 )
 
 
@@ -78,11 +78,13 @@ def page_manifest(
     channel_aliases: DataFrame, pages: DataFrame, days: Sequence[date], base_url: str = GUIDE_URL
 ) -> DataFrame:
     """The address of every listed channel on each of these days, with the pages that landed for it, if any."""
-    landed = pages.groupBy("snapshot_date", "channel").agg(
-        F.count("*").alias("pages"), F.expr("max(struct(fetched_at, page_id)).page_id AS last_page_id")
+    landed = (
+        pages.groupBy("snapshot_date", "channel")
+        .agg(F.count("*").alias("pages"), F.expr("max(struct(fetched_at, page_id)).page_id AS last_page_id"))
     )
-    wanted = listed_channels(channel_aliases).select(
-        each_day(days).alias("snapshot_date"), "channel", guide_url(F.col("channel"), base_url).alias("url")
+    wanted = (
+        listed_channels(channel_aliases)
+        .select(each_day(days).alias("snapshot_date"), "channel", guide_url(F.col("channel"), base_url).alias("url"))
     )
     return wanted.join(landed, ["snapshot_date", "channel"], "left").fillna({"pages": 0})
 
@@ -100,9 +102,9 @@ def extract_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_items(Inputs(spark, data_dir).spread("guide_pages").select("page_id", "html"))
 
 
-def ingest_guide_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_guide_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the pending days' pages and return the stored raw listings."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days = pending_days(inputs["guide_pages"], inputs["raw_listings"])
     ingest_days(store, inputs.spread("guide_pages"), inputs["channel_aliases"], days)
     return store[RAW_SNAPSHOTS].read()

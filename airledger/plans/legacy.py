@@ -104,7 +104,7 @@ def replay(resolved: DataFrame, days: Sequence[date], history: DataFrame | None
 def replay_days(store: Store, resolved: DataFrame, scraped: Sequence[date]) -> DataFrame:
     """Replay every calendar day in the span of ``scraped``, resuming after the last one replayed; return the deltas.
 
-    Each day's delta takes the place of its stored snapshot, even if it is empty.
+    A day's snapshot is stored first, unless it is there already. Its delta then takes its place, even if empty.
     """
     table, days = store[LEGACY_DAYS], calendar_span(scraped)
     replayed = [day for day, written in table.partitions().items() if written.label == _DELTA]
@@ -113,7 +113,8 @@ def replay_days(store: Store, resolved: DataFrame, scraped: Sequence[date]) -> D
         raise MissingSnapshotError(f"The stored legacy history lacks the delta of {', '.join(gaps)}")
     if pending:
         history = _stored_history(table, [pending[0] - timedelta(2), pending[0] - timedelta(1)])
-        table.replace(materialize(replay(resolved, pending, history)), pending, label=_DELTA, order=schedule_order())
+        store_legacy_snapshots(store, resolved, table.missing(pending))
+        table.replace(replay(table.read(pending), pending, history), pending, label=_DELTA, order=schedule_order())
     return _stored_history(table, days)
 
 
@@ -185,22 +186,24 @@ def _resolved(inputs: Inputs) -> DataFrame:
     return resolve_legacy(inputs.listings(), inputs.aliases(), inputs["legacy_watchlist"])
 
 
-def legacy_resolve(spark: SparkSession, data_dir: str, days: Sequence[date] | None = None) -> DataFrame:
+def legacy_resolve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[date] | None = None
+) -> DataFrame:
     """Resolve the watched rugby listings by the legacy rules, store them by day and return them."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     store_legacy_snapshots(store, _resolved(inputs), require_days(inputs["raw_listings"], days))
     return store[LEGACY_DAYS].read().drop("run_date")
 
 
-def legacy_delta_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_delta_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delta that the legacy rules give on each calendar day of the raw history."""
     inputs = Inputs(spark, data_dir)
-    return replay_days(Store.scratch(spark), _resolved(inputs), scrape_days(inputs["raw_listings"]))
+    return replay_days(Store(spark, output_dir), _resolved(inputs), scrape_days(inputs["raw_listings"]))
 
 
-def legacy_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_publish_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay and publish the legacy deltas, and return each day's submissions, failures and net score."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days = calendar_span(scrape_days(inputs["raw_listings"]))
     return publish_legacy(store, replay_days(store, _resolved(inputs), days), inputs["lookup_responses"], days)
 

@@ -16,9 +16,8 @@ from airledger.functions.messages import audit_message, format_stamp
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.operators.lookups import look_up_outcomes
-from airledger.plans.delta import latest_runs, run_delta
-from airledger.plans.resolve import DayAndGroup
-from airledger.schemas import LINK
+from airledger.plans.delta import run_delta, runs_of_day
+from airledger.schemas import LINK, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS, AuditLog
 from airledger.sources.inputs import Inputs
@@ -38,11 +37,9 @@ OUTCOMES = TableSpec(
 
 # Links are only ever inserted: each job adds a partition per run date and group.
 LINKS = TableSpec(
-    "links", "fixture_id string, channel string, added_on date, job string, added_by string", (
-        "added_on",
-        "job",
-        "added_by",
-    )
+    "links",
+    "fixture_id string, channel string, added_on date, job string, added_by string",
+    ("added_on", "job", "added_by"),
 )
 UNUSABLE_LINKS = TableSpec("unusable_links", "fixture_id string, job string", ("job",))
 _INITIAL, _DAILY = "initial", "daily"
@@ -70,8 +67,9 @@ def absent_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_audit_messages(outcomes: DataFrame, run_time: time = DEFAULT_RUN_TIME) -> DataFrame:
     """The outcomes that have something to say, with their ``message`` and the run's ``stamp_text``."""
-    return outcomes.where("status != 'present'").withColumns(
-        {"stamp_text": format_stamp(F.col("run_date"), run_time), "message": audit_message()}
+    return (
+        outcomes.where("status != 'present'")
+        .withColumns({"stamp_text": format_stamp(F.col("run_date"), run_time), "message": audit_message()})
     )
 
 
@@ -164,7 +162,7 @@ def report_counts(counts: DataFrame) -> None:
 
 def publish_latest_day(store: Store, inputs: Inputs, run_time: time = DEFAULT_RUN_TIME) -> DataFrame:
     """Take the latest scraped day through delta and publishing for every group, and return its counts."""
-    runs = latest_runs(inputs)
+    runs = runs_of_day(inputs)
     delta, _ = run_together(
         store.spark,
         lambda: run_delta(store, inputs.listings(), inputs.aliases(), runs),
@@ -174,21 +172,23 @@ def publish_latest_day(store: Store, inputs: Inputs, run_time: time = DEFAULT_RU
     return run_counts(delta, store[OUTCOMES].read(runs), runs)
 
 
-def publish_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the latest day's delta, log each group's counts, and return every outcome."""
-    store = Store.scratch(spark)
+    store = Store(spark, output_dir)
     report_counts(publish_latest_day(store, Inputs(spark, data_dir)))
     return store[OUTCOMES].read().drop("run_date")
 
 
-def publish_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the latest day's delta and return how many links each group added or found present."""
-    return publish_latest_day(Store.scratch(spark), Inputs(spark, data_dir))
+    return publish_latest_day(Store(spark, output_dir), Inputs(spark, data_dir))
 
 
-def write_audit_logs(spark: SparkSession, data_dir: str, run_time: time = DEFAULT_RUN_TIME) -> DataFrame:
+def write_audit_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: time = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Publish the latest day's delta and return its messages. Those of postponed fixtures go to neither log."""
-    store = Store.scratch(spark)
+    store = Store(spark, output_dir)
     publish_latest_day(store, Inputs(spark, data_dir), run_time)
     messages = with_audit_messages(store[OUTCOMES].read(), run_time)
     return messages.select("grp", "row_no", "pos", "status", "stamp_text", "message")

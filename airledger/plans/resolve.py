@@ -14,16 +14,15 @@ from airledger.errors import BadDateError, MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR, air_date, air_time, date_status
 from airledger.operators.aliases import Aliases, route, route_to_targets, translate, usable
 from airledger.operators.dedup import keep_first
+from airledger.operators.joins import join_on
 from airledger.operators.projection import compute_once
-from airledger.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
+from airledger.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, group_names, scrape_days
 from airledger.sources.scratch import scratch_folder
 from airledger.sources.snapshot_csv import read_resolved_csv, write_resolved_csv
 from airledger.sources.store import Store, TableSpec, in_partitions
 
-DayAndGroup = tuple[date, str]
-
 REJECT_REASONS = ("missing_date", "bad_date", "no_separator", "unknown_channel", "unknown_home", "unknown_away")
 
 _LISTING_ID = "grp string, seq bigint, snapshot_date date"
@@ -95,14 +94,14 @@ def bad_dates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -
 def diagnose(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each routed listing with the ``reason`` why it has no candidate, or else their number in ``fan_out``."""
 
-    def target_counts(table: DataFrame) -> DataFrame:
-        return table.groupBy(*table.drop("target_name").columns).agg(F.count("*").alias("target_name"))
+    def count_targets(rows: DataFrame, alias_table: DataFrame, column: str, into: str) -> DataFrame:
+        names = alias_table.withColumnRenamed("source_name", column).drop("target_name")
+        return join_on(rows, names.groupBy(*names.columns).agg(F.count("*").alias(into)), names.columns, "left")
 
-    teams = target_counts(usable(aliases.teams))
-    rows = route_to_targets(listings, target_counts(aliases.comps.distinct())).withColumnRenamed("target_name", "comps")
-    rows = translate(rows, teams, "home_name", into="homes", how="left")
-    rows = translate(rows, teams, "away_name", into="aways", how="left")
-    rows = translate(rows, target_counts(usable(aliases.channels)), "channel", into="channels", how="left")
+    rows = count_targets(route(listings, aliases.comps), aliases.comps.distinct(), "comp", into="comps")
+    rows = count_targets(rows, usable(aliases.teams), "home_name", into="homes")
+    rows = count_targets(rows, usable(aliases.teams), "away_name", into="aways")
+    rows = count_targets(rows, usable(aliases.channels), "channel", into="channels")
     reason = """
         CASE
             WHEN status != 'ok' THEN concat(status, '_date')
@@ -186,13 +185,15 @@ def store_rejects(
     store: Store, listings: DataFrame, aliases: Aliases, days: Sequence[date] | None = None, year: int = DEFAULT_YEAR
 ) -> None:
     """Replace these days' stored rejects: the tracked listings that resolving loses, by reason."""
-    store[REJECTS].replace(diagnose(listings, aliases, year), product(require_days(listings, days), REJECT_REASONS))
+    rejects = diagnose(listings, aliases, year).where("reason IS NOT NULL")
+    store[REJECTS].replace(rejects, product(require_days(listings, days), REJECT_REASONS))
 
 
 def parse_air_times(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, strict: bool = False) -> DataFrame:
     """When each raw listing airs, or why that can't be told."""
-    return with_air_times(Inputs(spark, data_dir).listings(), year, strict).select(
-        "seq", "status", "air_at", "air_date"
+    return (
+        with_air_times(Inputs(spark, data_dir).listings(), year, strict)
+        .select("seq", "status", "air_at", "air_date")
     )
 
 
@@ -203,23 +204,31 @@ def route_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("grp", "seq", "snapshot_date", "sport", "channel", "comp", "home_name", "away_name")
 
 
-def resolve_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve and store every group's snapshot of every day, and return them."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    store_snapshots(store, inputs.listings(), inputs.aliases())
+def resolve_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date] | None = None,
+    groups: Sequence[str] | None = None,
+    year: int = DEFAULT_YEAR,
+    strict: bool = False,
+) -> DataFrame:
+    """Resolve and store one deduplicated snapshot per group and day, and return the stored snapshots."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    store_snapshots(store, inputs.listings(), inputs.aliases(), days, groups, year, strict)
     return store[SNAPSHOTS].read()
 
 
-def resolved_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolved_snapshot_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every group's snapshots as dated CSV files and return what a reader of those files gets."""
-    inputs, root = Inputs(spark, data_dir), scratch_folder(spark)
+    inputs, root = Inputs(spark, data_dir), output_dir or scratch_folder(spark)
     partitions = list(product(scrape_days(inputs["raw_listings"]), group_names(inputs.aliases())))
     write_resolved_csv(resolve(inputs.listings(), inputs.aliases()), root, partitions, schedule_order())
     return read_resolved_csv(spark, root, partitions, strict=True)
 
 
-def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the tracked listings that resolving loses, each with the first reason that applies."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     store_rejects(store, inputs.listings(), inputs.aliases())
     return store[REJECTS].read()

@@ -90,9 +90,9 @@ def store_listing_spans(store: Store, snapshots: DataFrame, as_of: date) -> Data
     return store[LISTING_SPANS].read([as_of]).drop("as_of")
 
 
-def upsert_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_broadcast_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the stored schedule from the earlier days, upsert the latest day into it, and return it."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days = scrape_days(inputs["raw_listings"])
     snapshots = materialize(resolve(inputs.listings(), inputs.aliases()))
     merge_into_schedule(store, snapshots, days[:-1])
@@ -100,8 +100,8 @@ def upsert_broadcast_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_schedule(store)
 
 
-def broadcast_listing_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def broadcast_listing_spans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact all daily snapshots into stored periods of validity per broadcast and start time."""
     inputs = Inputs(spark, data_dir)
     snapshots = resolve(inputs.listings(), inputs.aliases())
-    return store_listing_spans(Store.scratch(spark), snapshots, latest_day(inputs["raw_listings"]))
+    return store_listing_spans(Store(spark, output_dir), snapshots, latest_day(inputs["raw_listings"]))

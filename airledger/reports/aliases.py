@@ -105,8 +105,9 @@ def target_hit_rates(snapshots: DataFrame, team_aliases: DataFrame, responses: D
     verdict = (
         "CASE WHEN keys_found > 0 THEN 'confirmed' WHEN keys_tried > 0 AND best > 0 THEN 'dead' ELSE 'unknown' END"
     )
-    return join_on(targets, ambiguous.where("targets > 1"), source).selectExpr(
-        *targets.columns, f"{verdict} AS verdict"
+    return (
+        join_on(targets, ambiguous.where("targets > 1"), source)
+        .selectExpr(*targets.columns, f"{verdict} AS verdict")
     )
 
 

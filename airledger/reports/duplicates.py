@@ -35,8 +35,9 @@ def networks(timed_listings: DataFrame, threshold: Fraction = SIMULCAST_SIMILARI
     """Each simulcast channel with its network's lead, the one with most entries, and what the lead lacks of it."""
     schedules = _schedules(timed_listings)
     feeds = materialize(similar_groups(schedules, threshold, MIN_SCHEDULE_ENTRIES))
-    leads = feeds.groupBy("component").agg(
-        F.expr("min(struct(-size, owner)).owner AS lead_channel"), F.count("*").alias("network_size")
+    leads = (
+        feeds.groupBy("component")
+        .agg(F.expr("min(struct(-size, owner)).owner AS lead_channel"), F.count("*").alias("network_size"))
     )
     lead_entries = schedules.selectExpr("owner AS lead_channel", "item", "true AS on_lead")
     return (

@@ -5,11 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.keys import EDIT_URL, edit_url, lookup_key
+from airledger.functions.keys import EDIT_URL, SEARCH_URL, edit_url, lookup_key, search_url
 from airledger.functions.messages import message_fields, parse_stamp
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
-from airledger.operators.lookups import current_answers, live_answers, look_up
+from airledger.operators.lookups import (
+    NOT_FOUND,
+    current_answers,
+    current_responses,
+    live_answers,
+    look_up,
+    parse_responses,
+)
 from airledger.operators.projection import compute_once
 from airledger.plans.delta import window_of
 from airledger.plans.publish import absent_links
@@ -78,6 +85,30 @@ def repair_searches(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def searches_to_retry(snapshots: DataFrame, responses: DataFrame, today: date, base_url: str = SEARCH_URL) -> DataFrame:
+    """The keys of today's upcoming fixtures that are worth another request, with the channels waiting on each.
+
+    The ``reason`` is ``never_asked``, ``bad_answer`` (an outage or a used-up quota), or ``not_found`` if that was
+    before today, since the database may have gained the fixture by now.
+    """
+    waiting = (
+        snapshots.where((F.col("snapshot_date") == today) & (F.col("air_date") >= today))
+        .groupBy(lookup_key().alias("lookup_key"))
+        .agg(F.min("air_date").alias("air_date"), F.count_distinct("channel").alias("channels"))
+    )
+    reason = (
+        F.when(F.isnull("fetched_at"), "never_asked")
+        .when(F.col("error_code") != NOT_FOUND, "bad_answer")
+        .when(F.isnotnull("error_code") & (F.to_date("fetched_at") < today), "not_found")
+    )
+    return (
+        waiting.join(parse_responses(current_responses(responses), keep_empty=True), "lookup_key", "left")
+        .select(*waiting.columns, reason.alias("reason"), "fetched_at")
+        .where("reason IS NOT NULL")
+        .withColumn("url", search_url(F.col("lookup_key"), base_url))
+    )
+
+
 def coverage(snapshots: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
     """How many distinct broadcasts are found and linked, per competition, per group and overall."""
     found = current_answers(responses).where("status != 'error'").select("lookup_key", "status", "fixture_id")
@@ -104,9 +135,8 @@ def recurring_errors(entries: DataFrame) -> DataFrame:
         entries.distinct(), logged_at=parse_stamp(F.col("stamp_text")), **message_fields(F.col("message"))
     )
     mentions = materialize(
-        parsed.where("logged_at IS NOT NULL AND away IS NOT NULL").selectExpr(
-            "explode(array_distinct(array(home, away))) AS team", "channel", "logged_at", "error_code"
-        )
+        parsed.where("logged_at IS NOT NULL AND away IS NOT NULL")
+        .selectExpr("explode(array_distinct(array(home, away))) AS team", "channel", "logged_at", "error_code")
     )
     of_errors = "FILTER (WHERE error_code IS NOT NULL)"
     teams = mentions.groupBy("team").agg(
@@ -145,6 +175,12 @@ def recover_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_searches(_snapshots(inputs), inputs["lookup_responses"])
 
 
+def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixture searches to make again, because the delta asks only once and some answers fail or go stale."""
+    inputs = Inputs(spark, data_dir)
+    return searches_to_retry(_snapshots(inputs), inputs["lookup_responses"], latest_day(inputs["raw_listings"]))
+
+
 def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of broadcasts found and linked in the fixture database, by competition, by group and overall."""
     inputs = Inputs(spark, data_dir)

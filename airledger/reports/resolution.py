@@ -27,8 +27,10 @@ def funnel(listings: DataFrame, aliases: Aliases, days: Sequence[date], year: in
         F.max("fan_out").alias("max_fan_out"),
         F.expr("count_if(reason = 'bad_date') = 0 AS strict_ok"),
     )
-    kept = resolve_dates(listings, aliases, year).groupBy(*key).agg(
-        F.count("*").alias("kept"), F.expr("count_if(comp IS NULL) AS null_comp")
+    kept = (
+        resolve_dates(listings, aliases, year)
+        .groupBy(*key)
+        .agg(F.count("*").alias("kept"), F.expr("count_if(comp IS NULL) AS null_comp"))
     )
     grid = aliases.comps.select("grp").distinct().withColumn("snapshot_date", each_day(days))
     counts = grid.join(incoming, key, "left").join(kept, key, "left").fillna(0).fillna(True)
@@ -52,10 +54,12 @@ def suggest_groups(listings: DataFrame, aliases: Aliases) -> DataFrame:
     matches = untracked(listings.where("sport IS NOT NULL AND comp IS NOT NULL"), aliases.comps)
     matches = compute_once(matches, **sides(F.col("teams"))).where("away_name IS NOT NULL")
     matches = materialize(
-        matches.groupBy(*key, "channel", "home_name", "away_name").agg(F.count("*").alias("listings"))
+        matches.groupBy(*key, "channel", "home_name", "away_name")
+        .agg(F.count("*").alias("listings"))
     )
-    totals = matches.groupBy(*key).agg(
-        F.sum("listings").alias("listings"), F.count_distinct("channel").alias("channels")
+    totals = (
+        matches.groupBy(*key)
+        .agg(F.sum("listings").alias("listings"), F.count_distinct("channel").alias("channels"))
     )
 
     names = usable(aliases.teams).select("grp", "source_name").distinct()

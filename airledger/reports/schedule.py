@@ -42,8 +42,9 @@ def widest_reach(snapshots: DataFrame, limit: int = TOP_FIXTURES) -> DataFrame:
     fixtures = broadcasts.groupBy("grp", *FIXTURE).agg(F.count("*").alias("channels"))
     totals = broadcasts.groupBy(*day).agg(F.count_distinct("channel").alias("all_channels"))
     top = top_rows(fixtures, day, [F.desc("channels"), F.asc_nulls_last("comp"), "home", "away"], limit, "place")
-    return join_on(top, totals, day).selectExpr(
-        *day, "place", "comp", "home", "away", "channels", "channels / all_channels AS reach_share"
+    return (
+        join_on(top, totals, day)
+        .selectExpr(*day, "place", "comp", "home", "away", "channels", "channels / all_channels AS reach_share")
     )
 
 
@@ -63,7 +64,9 @@ def slot_clashes(snapshots: DataFrame, within_minutes: int = CLASH_MINUTES) -> D
     def with_neighbours(counts: DataFrame, sides: list[str], name: str) -> DataFrame:
         # The window has one row per minute, however many slots there are.
         nearby = (
-            Window.partitionBy(*sides, *feed).orderBy("minute").rangeBetween(1 - within_minutes, within_minutes - 1)
+            Window.partitionBy(*sides, *feed)
+            .orderBy("minute")
+            .rangeBetween(1 - within_minutes, within_minutes - 1)
         )
         total = F.sum("slots").over(nearby)
         by_minute = F.map_from_entries(F.collect_list(F.struct("minute", "slots")).over(nearby))
@@ -88,8 +91,9 @@ def slot_clashes(snapshots: DataFrame, within_minutes: int = CLASH_MINUTES) -> D
 
 def channel_cover(snapshots: DataFrame) -> DataFrame:
     """For each group's competition, the channels that a greedy choice needs to show all of its fixtures."""
-    members = snapshots.where("comp IS NOT NULL").selectExpr(
-        "struct(grp, comp) AS problem", "channel AS owner", "struct(air_date, home, away) AS item"
+    members = (
+        snapshots.where("comp IS NOT NULL")
+        .selectExpr("struct(grp, comp) AS problem", "channel AS owner", "struct(air_date, home, away) AS item")
     )
     return greedy_cover(members).selectExpr("problem.*", "pick_no", "owner AS channel", "gained", "remaining")
 

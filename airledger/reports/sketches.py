@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.plans.delta import WINDOW_DAYS, window_of
-from airledger.plans.resolve import DayAndGroup, resolve_dates
-from airledger.schemas import FIXTURE
+from airledger.plans.resolve import resolve_dates
+from airledger.schemas import FIXTURE, DayAndGroup
 from airledger.sources.inputs import Inputs, group_names, scrape_days
 from airledger.sources.store import Store, TableSpec
 
@@ -55,9 +55,9 @@ def window_estimates(store: Store, run_dates: Sequence[date], window_days: int =
     )
 
 
-def approx_window_broadcasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_window_broadcasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct broadcasts, fixtures and channels per group in every three-day window."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days, aliases = scrape_days(inputs["raw_listings"]), inputs.aliases()
     store_summaries(store, resolve_dates(inputs.listings(), aliases), list(product(days, group_names(aliases))))
     return window_estimates(store, days)

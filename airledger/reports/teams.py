@@ -18,8 +18,9 @@ SUGGESTIONS_PER_NAME = 3
 
 def unmatched_names(routed: DataFrame, team_aliases: DataFrame) -> DataFrame:
     """Each group's side names that have no alias with a target, with the listings and channels that use them."""
-    defined = team_aliases.groupBy("grp", F.col("source_name").alias("name")).agg(
-        F.count("target_name").alias("targets")
+    defined = (
+        team_aliases.groupBy("grp", F.col("source_name").alias("name"))
+        .agg(F.count("target_name").alias("targets"))
     )
     return (
         routed.where("away_name IS NOT NULL")
@@ -52,14 +53,16 @@ def suggest_targets(names: DataFrame, team_aliases: DataFrame, limit: int = SUGG
         .agg(F.min("distance").alias("distance"))
     )
     best = top_rows(distances, ["scope", "text"], ["distance", "target_name"], limit, "choice")
-    return join_on(names, best, ["scope", "text"]).selectExpr(
-        "scope AS grp", "name", "choice", "target_name", "distance"
+    return (
+        join_on(names, best, ["scope", "text"])
+        .selectExpr("scope AS grp", "name", "choice", "target_name", "distance")
     )
 
 
 def _alias_edges(team_aliases: DataFrame) -> DataFrame:
-    return usable(team_aliases).selectExpr(
-        "struct(grp, source_name AS name) AS node", "struct(grp, target_name AS name) AS other"
+    return (
+        usable(team_aliases)
+        .selectExpr("struct(grp, source_name AS name) AS node", "struct(grp, target_name AS name) AS other")
     )
 
 
@@ -74,9 +77,9 @@ def identity_clusters(team_aliases: DataFrame) -> DataFrame:
     members = names.join(connected_components(_alias_edges(team_aliases)), "node", "left")
     members = materialize(members.selectExpr("node.*", "is_target", "coalesce(component, node).name AS component"))
     clusters = members.groupBy("component", "grp").agg(
-        F.min("name").alias("cluster_name"), F.count("*").alias("cluster_size"), F.count_if("is_target").alias(
-            "cluster_targets"
-        )
+        F.min("name").alias("cluster_name"),
+        F.count("*").alias("cluster_size"),
+        F.count_if("is_target").alias("cluster_targets"),
     )
     return join_on(members, clusters, ["grp", "component"]).drop("component", "is_target")
 
@@ -96,14 +99,15 @@ def groups_by_opponents(listings: DataFrame, team_aliases: DataFrame) -> DataFra
         listings.where("sport IS NOT NULL").select("sport", "teams").distinct(), **sides(F.col("teams"))
     )
     opponents = materialize(
-        matches.where("away_name IS NOT NULL").selectExpr(
-            "struct(trim(home_name) AS name, sport) AS node", "struct(trim(away_name) AS name, sport) AS other"
-        )
+        matches.where("away_name IS NOT NULL")
+        .selectExpr("struct(trim(home_name) AS name, sport) AS node", "struct(trim(away_name) AS name, sport) AS other")
     )
     teams = opponents.selectExpr("explode(array(node, other)) AS node").distinct()
     knows = F.expr("node.name = source_name") & accepts_sport(F.col("grp"), F.col("node.sport"))
     teams = materialize(
-        teams.join(usable(team_aliases), knows, "left").groupBy("node").agg(F.min("grp").alias("label"))
+        teams.join(usable(team_aliases), knows, "left")
+        .groupBy("node")
+        .agg(F.min("grp").alias("label"))
     )
     unknown = teams.where("label IS NULL").select("node")
 

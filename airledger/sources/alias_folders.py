@@ -62,9 +62,9 @@ def report_groups_without_teams(aliases: Aliases) -> list[str]:
     return groups
 
 
-def alias_folder_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_folder_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the alias tables as editable folders and return what loads back from them."""
-    root = scratch_folder(spark)
+    root = output_dir or scratch_folder(spark)
     write_alias_folders(Inputs(spark, data_dir).aliases(), root)
     loaded = read_alias_folders(spark, root)
     report_groups_without_teams(loaded)

@@ -27,6 +27,7 @@ DAMAGED_LINES = TableSpec("damaged_lines", f"{_LINE_ID}, status string, line str
 IMPORTED_FILES = TableSpec(
     "imported_files", "file_path string, grp string, snapshot_date date", ("snapshot_date", "grp")
 )
+IGNORED_FILES = TableSpec("ignored_files", "file_path string")
 
 _PATH = r"\A([^/]+)/([^/]+)/logs/scraped_(\d{4}_\d\d_\d\d)_df\.csv\z"
 
@@ -97,6 +98,12 @@ def archived_broadcasts(files: DataFrame) -> DataFrame:
     return parse_lines(accepted_files(files)).where("status = 'ok'").drop("status", "line")
 
 
+def _record_ignored(store: Store, files: DataFrame) -> int:
+    table = store[IGNORED_FILES]
+    table.replace(table.read().union(ignored_files(files)).distinct())
+    return table.read().count()
+
+
 def import_archive(store: Store, files: DataFrame) -> None:
     """Add the files that the store hasn't seen: good rows to one table and damaged lines to another.
 
@@ -106,12 +113,12 @@ def import_archive(store: Store, files: DataFrame) -> None:
     new = accepted.join(store[IMPORTED_FILES].read().select("file_path"), "file_path", "left_anti")
     ignored, snapshots, lines = run_together(
         store.spark,
-        ignored_files(files).count,
+        lambda: _record_ignored(store, files),
         new.select("snapshot_date", "grp").distinct().collect,
         lambda: materialize(parse_lines(new).withColumn("line", F.expr("IF(status = 'ok', NULL, line)"))),
     )
     if ignored:
-        log.warning("Ignored %d files that aren't named like snapshots; ignored_files() lists them", ignored)
+        log.warning("Ignored %d files that aren't named like snapshots; see the table %s", ignored, IGNORED_FILES.name)
     partitions = [tuple(row) for row in snapshots]
     imported = store[IMPORTED_FILES].read(partitions).select("file_path")
 
@@ -128,9 +135,9 @@ def import_archive(store: Store, files: DataFrame) -> None:
     add(IMPORTED_FILES, new)
 
 
-def import_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_snapshot_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the archived snapshot files and return every stored line, good or damaged."""
-    store = Store.scratch(spark)
+    store = Store(spark, output_dir)
     import_archive(store, Inputs(spark, data_dir).spread("snapshot_files"))
     good = store[ARCHIVED_ROWS].read().withColumn("status", F.lit("ok"))
     lines = good.unionByName(store[DAMAGED_LINES].read(), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import WriteConflictError
-from airledger.sources.files import Files
+from airledger.sources.files import Files, TemporaryFolder
 
 # Spark's defaults trim values and escape quotes with a backslash; these give plain RFC 4180 files.
 _WRITE_OPTIONS = {
@@ -48,18 +48,19 @@ def write_csv_files(
     # A key may hold any text, so its staging folder is named by a digest.
     rows = rows.withColumn("file", F.conv(F.substring(F.sha1(file_key), 1, 15), 16, 10).cast("bigint"))
     rows = rows.orderBy("file", *order) if order else rows.hint("rebalance", "file")
-    staging = files.temporary_folder(root, "_staging")
+    staging = TemporaryFolder(rows.sparkSession, root, "_staging")
     named = rows.selectExpr("file", *(f"{column} AS `{name}`" for name, column in fields.items()))
     writer = named.write.mode("append").partitionBy("file").option("maxRecordsPerFile", _RECORDS_PER_PART)
-    writer.options(**_WRITE_OPTIONS).csv(staging)
+    writer.options(**_WRITE_OPTIONS).csv(staging.path)
 
     for key, path in paths.items():
-        folder = f"{staging}/file={int(hashlib.sha1(key.encode()).hexdigest()[:15], 16)}"
+        folder = f"{staging.path}/file={int(hashlib.sha1(key.encode()).hexdigest()[:15], 16)}"
         parts = files.names(folder)
         if not parts:
             files.write_text(f"{root}/{path}", ",".join(fields) + "\n")
         else:
             files.move(f"{folder}/{parts[0]}" if len(parts) == 1 else folder, f"{root}/{path}")
+    staging.remove()
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], fields: Mapping[str, str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from airledger.errors import WriteConflictError
@@ -14,26 +15,36 @@ class Files:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects."""
         location = self._path(path)
-        system = location.getFileSystem(self._conf)
+        return location.getFileSystem(self._conf), location
+
+    def _locate_plain(self, path: str) -> tuple[JavaObject, JavaObject]:
         # A local checksum file would make a CSV unreadable as soon as someone edits it by hand.
+        system, location = self.locate(path)
         return (system.getRaw() if system.getScheme() == "file" else system), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last path, in sorted order, that matches a glob."""
+        system, location = self.locate(pattern)
+        matches = system.globStatus(location)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -44,7 +55,7 @@ class Files:
         """Create a small file that appears whole or not at all."""
         folder, _ = path.rsplit("/", 1)
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        system, location = self._locate(draft)
+        system, location = self._locate_plain(draft)
         stream = system.create(location, False)
         try:
             stream.write(text.encode())
@@ -53,17 +64,22 @@ class Files:
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
-        system, location = self._locate(target)
+        system, location = self._locate_plain(target)
         if not system.exists(location.getParent()):
             system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(source), location):
             raise WriteConflictError(f"Can't create {target}: it exists already")
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a new, uniquely named folder inside ``parent``; it is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        location = self._path(folder)
-        system = location.getFileSystem(self._conf)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
-        return folder
+
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = Files(spark).locate(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,11 +1,16 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.errors import AirledgerError
-from airledger.sources.files import Files
+from airledger.sources.files import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -18,9 +23,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder that lasts as long as the application."""
-    parent = _shared_folder(spark)
-    return Files(spark).temporary_folder(parent, "airledger")
+    """A new empty folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), "airledger")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block at its end, so that a long-lived job doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.errors import MissingSnapshotError
 from airledger.operators.ranking import number_runs
-from airledger.schemas import CANONICAL
+from airledger.schemas import CANONICAL, DayAndGroup
 from airledger.sources.csv_files import folder_group, group_folder, percent_decode, read_csv_files, write_csv_files
 from airledger.sources.files import Files
 from airledger.sources.inputs import Inputs, scrape_days
@@ -90,12 +90,16 @@ def read_raw_csv(spark: SparkSession, root: str, days: Sequence[date] | None = N
     Renamed to ``seq``, that position is the scrape order that resolving needs.
     """
     rows = read_csv_files(spark, DatedFiles(spark, root).paths(days), RAW_FIELDS)
-    # One task reads each file from start to end, so a file is a run of consecutive records.
+    return _number_records(rows).select("snapshot_date", "row_no", *RAW_FIELDS.values())
+
+
+def _number_records(rows: DataFrame, *within: str) -> DataFrame:
+    """Turn ``file_url`` into ``snapshot_date`` and ``row_no``. One task reads each file from start to end."""
     name = F.substring_index("file_url", "/", -1)
     part_number = F.substring_index(F.substring_index(name, "part-", -1), "-", 1)
     run = F.struct(F.length(part_number).alias("digits"), name.alias("name"))
-    rows = rows.select(day_in_name(F.col("file_url")).alias("snapshot_date"), run.alias("run"), *RAW_FIELDS.values())
-    return number_runs(rows, ["snapshot_date"], "row_no").select("snapshot_date", "row_no", *RAW_FIELDS.values())
+    rows = rows.withColumns({"snapshot_date": day_in_name(F.col("file_url")), "run": run}).drop("file_url")
+    return number_runs(rows, ["snapshot_date", *within], "row_no")
 
 
 def _resolved_path(day: date, grp: str) -> str:
@@ -103,33 +107,39 @@ def _resolved_path(day: date, grp: str) -> str:
 
 
 def write_resolved_csv(
-    snapshots: DataFrame, root: str, partitions: Iterable[tuple[date, str]], order: Sequence[Column | str]
+    snapshots: DataFrame, root: str, partitions: Iterable[DayAndGroup], order: Sequence[Column | str]
 ) -> None:
     """Write each (day, group) to ``<root>/<group>/logs/scraped_YYYY_MM_DD_df.csv``, the empty ones too."""
     paths = {f"{day}/{grp}": _resolved_path(day, grp) for day, grp in partitions}
     write_csv_files(snapshots, root, F.concat_ws("/", "snapshot_date", "grp"), paths, RESOLVED_FIELDS, order)
 
 
+def with_resolved_file(spark: SparkSession, root: str, partitions: Iterable[DayAndGroup]) -> list[DayAndGroup]:
+    """Those of these days and groups that have a file."""
+    files = Files(spark)
+    return [partition for partition in partitions if files.exists(f"{root}/{_resolved_path(*partition)}")]
+
+
 def read_resolved_csv(
-    spark: SparkSession, root: str, partitions: Iterable[tuple[date, str]], strict: bool = False
+    spark: SparkSession, root: str, partitions: Sequence[DayAndGroup], strict: bool = False
 ) -> DataFrame:
-    """Read the files of these days and groups as one table. A missing one is skipped, or fails a ``strict`` read."""
-    files, paths = Files(spark), [f"{root}/{_resolved_path(day, grp)}" for day, grp in partitions]
-    if missing := [path for path in paths if not files.exists(path)]:
+    """Read the files of these days and groups as one table, with each record's ``row_no`` in its file.
+
+    A missing file is logged and skipped, or fails a ``strict`` read.
+    """
+    found = with_resolved_file(spark, root, set(partitions))
+    if missing := ", ".join(_resolved_path(*partition) for partition in sorted(set(partitions) - set(found))):
         if strict:
-            raise MissingSnapshotError(f"There is no {', '.join(missing)}")
-        log.warning("Skipping missing snapshots: %s", ", ".join(missing))
-    rows = read_csv_files(spark, sorted(set(paths) - set(missing)), RESOLVED_FIELDS)
+            raise MissingSnapshotError(f"{root} has no {missing}")
+        log.warning("Skipping missing snapshots: %s", missing)
+    rows = read_csv_files(spark, [f"{root}/{_resolved_path(*partition)}" for partition in found], RESOLVED_FIELDS)
     folder = F.substring_index(F.substring_index("file_url", "/logs/scraped_", 1), "/", -1)
-    return rows.withColumn("air_date", F.col("air_date").cast("date")).select(
-        folder_group(percent_decode(folder)).alias("grp"),
-        day_in_name(F.col("file_url")).alias("snapshot_date"),
-        *CANONICAL,
-    )
+    rows = rows.withColumns({"grp": folder_group(percent_decode(folder)), "air_date": F.col("air_date").cast("date")})
+    return _number_records(rows, "grp").select("grp", "snapshot_date", "row_no", *CANONICAL)
 
 
-def raw_snapshot_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_snapshot_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw listings as dated CSV snapshots and return what reads back, with each record's position."""
-    root = scratch_folder(spark)
+    root = output_dir or scratch_folder(spark)
     write_raw_csv(Inputs(spark, data_dir)["raw_listings"], root)
     return read_raw_csv(spark, root)

@@ -4,8 +4,8 @@ Spark's own partition overwrite leaves the old rows in place when a partition co
 empty day from a missing one, and loses data if it stops halfway. So each write goes to a new folder, and a
 small index file, created last, says which folder holds each partition:
 
-    <table>/data/write=000002-<id>/snapshot_date=2025-12-22/part-*.parquet
-    <table>/index/000002.json
+    <table>/data/write=000000002-<id>/snapshot_date=2025-12-22/part-*.parquet
+    <table>/index/000000002.json
 
 A partition is complete exactly if the newest index lists it. Files are laid out by the first partition
 column and sorted by the others, which avoids a tiny file per group and task. Nothing is ever deleted;
@@ -82,6 +82,8 @@ def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Co
 
 
 class Table:
+    """One stored table. It holds no state of its own; every call reads the newest index."""
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
@@ -91,10 +93,9 @@ class Table:
 
     def partitions(self) -> dict[Partition, Written]:
         """Every complete partition, the empty ones included."""
-        names = self._files.names(f"{self.path}/index")
-        if not names:
+        newest = self._files.last_match(f"{self.path}/index/*.json")
+        if not newest:
             return {}
-        newest = max(names, key=lambda name: int(name.removesuffix(".json")))
         entries = json.loads(self._files.read_text(f"{self.path}/index/{newest}"))
         return {self._partition(entry.pop("values")): Written(**entry) for entry in entries}
 
@@ -112,7 +113,7 @@ class Table:
             if written.has_rows
         }
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         reader = self.spark.read.schema(StructType(list(self.schema)).add("write", "string"))
         rows = reader.option("basePath", f"{self.path}/data").parquet(*sorted(folders))
         if self._shares_folders(index, wanted):
@@ -136,7 +137,7 @@ class Table:
             return
         index = self.partitions()
         version = 1 + max((written.version for written in index.values()), default=0)
-        write = f"{version:06d}-{uuid.uuid4().hex[:8]}"
+        write = f"{version:09d}-{uuid.uuid4().hex[:8]}"
         rows = rows.where(in_partitions(self.partition_by, partitions)).select(*self.schema.names)
         if order:
             rows = rows.orderBy(*self.partition_by, *order)
@@ -151,7 +152,7 @@ class Table:
         for partition in partitions:
             index[partition] = Written(write, label, self._folder_name(partition) in filled)
         entries = [{"values": _values(partition), **written._asdict()} for partition, written in index.items()]
-        self._files.write_text(f"{self.path}/index/{version:06d}.json", json.dumps(entries, default=str))
+        self._files.write_text(f"{self.path}/index/{version:09d}.json", json.dumps(entries, default=str))
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
         """Merge ``rows`` into the partitions that they touch.
@@ -197,16 +198,14 @@ class Table:
 
 
 class Store:
-    """One installation's output folder; ``store[SPEC]`` is the table of that spec."""
+    """One installation's output folder; ``store[SPEC]`` is the table of that spec.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    Without a ``root`` it starts empty and lasts only as long as the application.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Store":
-        """An empty store that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"

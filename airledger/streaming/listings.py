@@ -87,8 +87,9 @@ def watch_silent_channels(
 
     def revise(batch: DataFrame, _: int) -> None:
         # No silence fits inside one of these slices, so its first and last landing say everything.
-        landings = batch.groupBy("channel", F.window("landed_at", f"{silent_hours} hours")).agg(
-            F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at")
+        landings = (
+            batch.groupBy("channel", F.window("landed_at", f"{silent_hours} hours"))
+            .agg(F.min("landed_at").alias("first_at"), F.max("landed_at").alias("last_at"))
         )
         periods = merge_activity(store[ACTIVITY].read().unionByName(landings.drop("window")), silent_hours)
         store[ACTIVITY].replace(periods)
@@ -97,8 +98,9 @@ def watch_silent_channels(
         now = F.lit(periods.agg(F.max("last_at").cast("string")).collect()[0][0]).cast("timestamp_ntz")
         resumed_at = F.lead("first_at").over(Window.partitionBy("channel").orderBy("first_at"))
         silent_from, silent_until = F.col("last_at"), F.coalesce("resumed_at", now)
-        gaps = periods.withColumn("resumed_at", resumed_at).where(
-            silent_until - silent_from > timedelta(hours=silent_hours)
+        gaps = (
+            periods.withColumn("resumed_at", resumed_at)
+            .where(silent_until - silent_from > timedelta(hours=silent_hours))
         )
         store[SILENCES].replace(
             gaps.withColumns({"silent_from": silent_from, "silent_minutes": whole_minutes(silent_from, silent_until)})
@@ -107,22 +109,22 @@ def watch_silent_channels(
     return start(listings.select("channel", "landed_at"), store, "silent_channels", revise, every)
 
 
-def stream_daily_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_delta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw listings and return every day's delta as it stands once all have landed."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     keep_deltas_current(store, inputs.stream("raw_listings"), inputs.aliases()).awaitTermination()
     return store[LIVE_DELTAS].read()
 
 
-def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_sightings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw listings and return the feed that announced each upcoming broadcast once."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     announce_first_sightings(store, inputs.stream("raw_listings"), inputs.aliases()).awaitTermination()
     return store[ANNOUNCEMENTS].read().drop("batch_id")
 
 
-def stream_silent_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw listings and return every silence of more than 36 hours, closed or still open."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     watch_silent_channels(store, inputs.stream("raw_listings")).awaitTermination()
     return store[SILENCES].read()

@@ -41,8 +41,8 @@ def ingest_arriving_pages(
     return start(pages, store, "ingest_pages", append_new, every)
 
 
-def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the guide pages of listed channels and return their listings, a page delivered twice counting once."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     ingest_arriving_pages(store, inputs.stream("guide_pages"), inputs["channel_aliases"]).awaitTermination()
     return store[STREAMED_LISTINGS].read().drop("page_id", "digest", "batch_id")

@@ -24,9 +24,9 @@ from airledger.sources.store import Store, TableSpec, bucket_of
 from airledger.streaming.runner import BatchLog, first_arrivals, start
 
 OFFERED_LINKS = TableSpec(
-    "offered_links", "bucket int, fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz", (
-        "bucket",
-    )
+    "offered_links",
+    "bucket int, fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz",
+    ("bucket",),
 )
 
 _REQUEST = ("seq", "lookup_key", "landed_at")
@@ -34,16 +34,14 @@ _RESPONSE = ("response_id", "lookup_key", "fetched_at")
 _REQUEST_SCHEMA = "day date, seq bigint, lookup_key string, landed_at timestamp_ntz"
 SEEN_REQUESTS = TableSpec("seen_requests", f"batch_id bigint, {_REQUEST_SCHEMA}", ("day", "batch_id"))
 SEEN_RESPONSES = TableSpec(
-    "seen_responses", "batch_id bigint, day date, response_id bigint, lookup_key string, fetched_at timestamp_ntz", (
-        "day",
-        "batch_id",
-    )
+    "seen_responses",
+    "batch_id bigint, day date, response_id bigint, lookup_key string, fetched_at timestamp_ntz",
+    ("day", "batch_id"),
 )
 MATCHES = TableSpec(
-    "lookup_matches", f"batch_id bigint, {_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz", (
-        "day",
-        "batch_id",
-    )
+    "lookup_matches",
+    f"batch_id bigint, {_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz",
+    ("day", "batch_id"),
 )
 UNANSWERED = TableSpec("unanswered_requests", _REQUEST_SCHEMA, ("day",))
 
@@ -103,7 +101,9 @@ def match_requests(
     sides are logged by day instead, and a batch joins its rows with the other side's neighbouring days.
     """
     needed = (
-        candidates(listings, aliases, year).where("air_date >= snapshot_date").withColumn("lookup_key", lookup_key())
+        candidates(listings, aliases, year)
+        .where("air_date >= snapshot_date")
+        .withColumn("lookup_key", lookup_key())
     )
     events = needed.select(*_REQUEST).unionByName(responses.select(*_RESPONSE), allowMissingColumns=True)
     request_log, response_log, match_log = (BatchLog(store[spec]) for spec in (SEEN_REQUESTS, SEEN_RESPONSES, MATCHES))
@@ -122,7 +122,7 @@ def match_requests(
             lambda: match_log.append(matches, batch_id, days),
         )
         still_open = store[UNANSWERED].read(days).unionByName(requests).distinct()
-        answered = match_log.of(batch_id).select("seq", "lookup_key").distinct()
+        answered = match_log.of(batch_id, days).select("seq", "lookup_key").distinct()
         store[UNANSWERED].replace(still_open.join(answered, ["seq", "lookup_key"], "left_anti"), days)
 
     return start(events, store, "lookup_matches", match, every)
@@ -160,24 +160,24 @@ def count_errors(store: Store, responses: DataFrame, every: str | None = None) -
     return start(new_responses, store, "lookup_error_rates", add_batch, every)
 
 
-def stream_publish_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the search responses against all deltas and return the new links, each with its first response."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     responses = inputs.stream("lookup_responses")
     link_arriving_responses(store, responses, all_deltas(inputs), inputs["broadcast_links"]).awaitTermination()
     return store[OFFERED_LINKS].read().drop("bucket")
 
 
-def stream_lookup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream listings and responses together and return each listing's fresh answers, or that it has none."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     listings, responses = inputs.stream("raw_listings"), inputs.stream("lookup_responses")
     match_requests(store, listings, responses, inputs.aliases()).awaitTermination()
     return stored_matches(store)
 
 
-def stream_lookup_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_error_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the search responses and return their error counts over sliding hours, with outages flagged."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     count_errors(store, inputs.stream("lookup_responses")).awaitTermination()
     return store[ERROR_RATES].read().drop("day")

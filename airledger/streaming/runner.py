@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airledger.sources.scratch import scratch_scope
 from airledger.sources.store import Store, Table
 
 
@@ -21,7 +22,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(scratch_scope()(apply_batch))
         .option("checkpointLocation", store.folder(f"progress/{name}"))
         .trigger(**trigger)
         .start()
@@ -47,16 +48,13 @@ class BatchLog:
         self._table = table
 
     def append(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
-        self._table.replace(
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), [(day, batch_id) for day in days]
-        )
+        partitions = [(day, batch_id) for day in days]
+        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), partitions)
 
     def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
         """What earlier batches appended for these days."""
         earlier = [(day, other) for day, other in self._table.partitions() if day in days and other < batch_id]
         return self._table.read(earlier).drop("batch_id")
 
-    def of(self, batch_id: int) -> DataFrame:
-        return self._table.read(
-            (day, other) for day, other in self._table.partitions() if other == batch_id
-        ).drop("batch_id")
+    def of(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        return self._table.read([(day, batch_id) for day in days]).drop("batch_id")

@@ -80,12 +80,9 @@ def awkward_tables(seed=7):
     ]
     comp_aliases.append(("Football", "Cup", "C"))
     team_aliases = [
-        (grp, name, mostly(rng.choice(TARGETS), [None])) for grp in GROUPS for name in [
-            *TEAMS,
-            *TARGETS[:9],
-            "Otters",
-            None,
-        ]
+        (grp, name, mostly(rng.choice(TARGETS), [None]))
+        for grp in GROUPS
+        for name in [*TEAMS, *TARGETS[:9], "Otters", None]
     ]
 
     responses = []

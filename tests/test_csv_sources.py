@@ -10,9 +10,9 @@ from airledger.sources.alias_folders import read_alias_folders, report_groups_wi
 from airledger.sources.archive import (
     ARCHIVED_ROWS,
     DAMAGED_LINES,
+    IGNORED_FILES,
     accepted_files,
     archived_broadcasts,
-    ignored_files,
     import_archive,
     parse_lines,
     read_archive_folder,
@@ -78,7 +78,7 @@ def test_a_missing_resolved_file_is_skipped_unless_the_read_is_strict(spark, tmp
     (tmp_path / NORTH / "logs/scraped_2025_12_15_df.csv").write_text(f"{HEADER}\n2025-12-20,t,s,c,,h,a\n")
     window = [(december(14), NORTH), (december(15), NORTH)]
     rows = tuples(read_resolved_csv(spark, str(tmp_path), window))
-    assert rows == [(NORTH, december(15), december(20), "t", "s", "c", None, "h", "a")]
+    assert rows == [(NORTH, december(15), 0, december(20), "t", "s", "c", None, "h", "a")]
     with pytest.raises(MissingSnapshotError, match="2025_12_14"):
         read_resolved_csv(spark, str(tmp_path), window, strict=True)
 
@@ -141,7 +141,7 @@ def test_importing_again_adds_only_new_files(spark, store, monkeypatch):
     assert sorted(path[:5] for (path,) in tuples(store[ARCHIVED_ROWS].read(), "file_path")) == ["north", "south"]
     assert tuples(store[DAMAGED_LINES].read(), "line_no", "line") == [(3, "cut")]
     assert set(store[ARCHIVED_ROWS].partitions()) == {(december(1), "Golf"), (december(2), "Golf")}
-    assert tuples(ignored_files(both)) == [(first[2][0],)]
+    assert tuples(store[IGNORED_FILES].read()) == [(first[2][0],)]
 
 
 def test_exported_snapshots_read_back_as_an_archive(spark, store, small_dir, tmp_path):

@@ -3,6 +3,7 @@ from itertools import product
 
 import pytest
 
+from airledger.cli import main
 from airledger.errors import MissingSnapshotError
 from airledger.plans.delta import DELTAS, deltas, rebuild_deltas, run_delta
 from airledger.plans.resolve import store_snapshots
@@ -59,3 +60,29 @@ def test_rebuilding_a_range_replaces_only_that_range(spark, store):
         (december(10), NORTH),
         (december(15), "Football South"),
     }
+
+
+def test_a_desk_of_csv_files_carries_its_history_into_the_store(spark, store, tmp_path):
+    raw_header, resolved_header = "date,time,sport,teams,comp,channel", "date,time,sport,channel,comp,ht,at"
+    scrape = [raw_header, "20 Dec,19:30,Golf,A - B,Open,two", "20 Dec,19:30,Golf,A - B,Open,one"]
+    files = {
+        "_config/channels.csv": ["source_name,target_name", "one,One", "two,Two"],
+        "Golf/comps.csv": ["source_name,target_name", "Open,The Open"],
+        "Golf/teams.csv": ["source_name,target_name", "A,Aces", "B,Birdies"],
+        "_logs/scraped_2025_12_15.csv": scrape,
+        "_logs/scraped_2025_12_16.csv": scrape,
+        "Golf/logs/scraped_2025_12_13_df.csv": [
+            resolved_header,
+            *(f"2025-12-20,7:30PM,Golf,{channel},The Open,Aces,Birdies" for channel in ("Zed", "One", "Old")),
+        ],
+    }
+    for name, lines in files.items():
+        (tmp_path / "desk" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "desk" / name).write_text("\n".join(lines))
+
+    def channels_in_delta(day):
+        main(["delta", str(tmp_path / "desk"), store.root, day, "--save", str(tmp_path / day)])
+        return [channel for (channel,) in tuples(spark.read.parquet(str(tmp_path / day)).orderBy("row_no"), "channel")]
+
+    assert channels_in_delta("2025-12-15") == ["Two", "Zed", "Old"]
+    assert channels_in_delta("2025-12-16") == []

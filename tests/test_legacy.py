@@ -75,12 +75,12 @@ def test_a_replay_fails_without_its_history(spark, store, tmp_path):
     with pytest.raises(MissingSnapshotError, match="2025-12-16"):
         replay_days(store, rows, [december(17)])
 
-    (folder,) = tmp_path.glob("store/legacy_days/data/*/run_date=2025-12-15")
-    folder.rename(tmp_path / "misplaced")
+    _, stored_delta = sorted(tmp_path.glob("store/legacy_days/data/*/run_date=2025-12-15"))
+    stored_delta.rename(tmp_path / "misplaced")
     with pytest.raises(MissingSnapshotError, match="2025-12-15"):
         replay_days(store, rows, [december(16)])
 
 
 def test_a_requested_day_must_have_been_scraped(spark, awkward_dir):
     with pytest.raises(MissingSnapshotError, match="2025-12-17"):
-        legacy_resolve(spark, awkward_dir, [december(17)])
+        legacy_resolve(spark, awkward_dir, days=[december(17)])

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from airledger.errors import AirledgerError, WriteConflictError
+from airledger.session import run_together
 from airledger.sources.files import Files
-from airledger.sources.scratch import materialize, scratch_folder
+from airledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from airledger.sources.store import TableSpec
 from tests.support import Stopped, december, frame, many_tasks, stop_before, tuples
 
@@ -71,6 +72,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *run_together(spark, lambda: scratch_folder(spark))]
+        assert all(map(Files(spark).exists, inside))
+    assert list(filter(Files(spark).exists, [outside, *inside])) == [outside]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
