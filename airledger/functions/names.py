@@ -1,8 +1,7 @@
 """The text of a listing: sides, competition prefixes, sports and loosely written names."""
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,14 +46,10 @@ def accepts_sport(grp: Column, sport: Column) -> Column:
 def fold_name(name: Column) -> Column:
     """A name without its accents, case and stray white space."""
 
-    def without_marks(text: str) -> str:
-        if text.isascii():
-            return text
-        return "".join(c for c in unicodedata.normalize("NFKD", text) if unicodedata.category(c) != "Mn")
-
     # Spark has no built-in Unicode normalization.
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.map(without_marks, na_action="ignore")
+    @F.arrow_udf("string")
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFKD")
 
-    return F.trim(F.regexp_replace(F.lower(decompose(name)), r"\s+", " "))
+    without_marks = F.regexp_replace(decompose(name), r"\p{Mn}", "")
+    return F.trim(F.regexp_replace(F.lower(without_marks), r"\s+", " "))

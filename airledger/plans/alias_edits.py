@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import KINDS, Aliases
 from airledger.operators.dedup import keep_last
-from airledger.plans.resolve import SNAPSHOTS, replace_snapshots, require_days, resolve, resolve_dates
+from airledger.plans.resolve import SNAPSHOTS, candidates, replace_snapshots, require_days, resolve
 from airledger.schemas import ALIAS, BROADCAST
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, group_names, scrape_days
@@ -116,13 +116,33 @@ def rerun_days(
 
 
 def edit_impact(listings: DataFrame, before: Aliases, after: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The broadcasts that are in a different number of snapshots under two sets of aliases."""
-    old, new = resolve_dates(listings, before, year), resolve_dates(listings, after, year)
+    """The broadcasts that are in a different number of snapshots under two sets of aliases.
+
+    The listings are resolved only once, against both sets together: each target carries which of them have it.
+    """
+    both = before.rows().selectExpr("*", "true AS is_old").union(after.rows().selectExpr("*", "false"))
+    tagged = materialize(
+        both.where("kind = 'comp' OR target_name IS NOT NULL")
+        .groupBy(*ALIAS)
+        .agg(F.expr("bool_or(is_old) AS old"), F.expr("bool_or(NOT is_old) AS new"))
+        .withColumn("target_name", F.expr("struct(target_name AS name, old, new)"))
+    )
+    targets = ("channel", "comp", "home", "away")
+
+    def kept_date(version: str) -> Column:
+        has_all_targets = " AND ".join(f"{target}.{version}" for target in targets)
+        return F.expr(f"min(air_date) FILTER (WHERE {has_all_targets}) AS {version}")
+
     return (
-        old.selectExpr("*", "true AS is_old")
-        .union(new.selectExpr("*", "false"))
+        candidates(listings, Aliases.from_rows(tagged), year)
+        .groupBy("grp", "snapshot_date", *(F.col(target)["name"].alias(target) for target in targets))
+        .agg(kept_date("old"), kept_date("new"))
+        .selectExpr(
+            "*", "stack(2, old, true, new <=> old, nullif(new, old), false, true) AS (air_date, is_old, is_new)"
+        )
+        .where("air_date IS NOT NULL")
         .groupBy(*BROADCAST)
-        .agg(F.expr("count_if(is_old) AS days_before"), F.expr("count_if(NOT is_old) AS days_after"))
+        .agg(F.count_if("is_old").alias("days_before"), F.count_if("is_new").alias("days_after"))
         .where("days_before != days_after")
         .withColumn("effect", F.expr("IF(days_before = 0, 'gained', IF(days_after = 0, 'lost', 'changed'))"))
     )

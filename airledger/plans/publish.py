@@ -8,6 +8,8 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, time
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +43,15 @@ LINKS = TableSpec(
     "fixture_id string, channel string, added_on date, job string, added_by string",
     ("added_on", "job", "added_by"),
 )
-UNUSABLE_LINKS = TableSpec("unusable_links", "fixture_id string, job string", ("job",))
+UNUSABLE_LINKS = TableSpec("unusable_links", "fixture_id string")
 _INITIAL, _DAILY = "initial", "daily"
 
 
+class Published(NamedTuple):
+    outcomes: DataFrame
+    counts: DataFrame
+
+
 def publish(delta: DataFrame, responses: DataFrame, links: DataFrame) -> DataFrame:
     """The outcome of each numbered delta row and fixture found: ``added``, ``present``, ``postponed`` or ``error``.
 
@@ -77,7 +84,7 @@ def start_link_table(store: Store, links: DataFrame) -> None:
     """Fill a new link table with the links that exist already, quarantining those without a channel."""
     if store[LINKS].missing([(None, _INITIAL, None)]):
         links = links.selectExpr(*LINK, "date(NULL) AS added_on", f"'{_INITIAL}' AS job", "string(NULL) AS added_by")
-        store[UNUSABLE_LINKS].replace(links.where("channel IS NULL"), [_INITIAL])
+        store[UNUSABLE_LINKS].replace(links.where("channel IS NULL"))
         store[LINKS].replace(links.where("channel IS NOT NULL").distinct(), [(None, _INITIAL, None)])
 
 
@@ -103,17 +110,15 @@ def unlinked_runs(store: Store) -> list[DayAndGroup]:
 
 def unlogged_runs(store: Store, status: str) -> dict[int, list[DayAndGroup]]:
     """The published runs that one audit log lacks, by the version of the outcomes table that added them."""
-    logged, runs = AuditLog(store, status).batches(), defaultdict(list)
-    for (day, grp), written in store[OUTCOMES].partitions().items():
-        if _batch_name(day, written.version) not in logged:
-            runs[written.version].append((day, grp))
+    versions = {run: written.version for run, written in store[OUTCOMES].partitions().items()}
+    missing = AuditLog(store, status).missing((day, version) for (day, _), version in versions.items())
+    runs = defaultdict(list)
+    for (day, grp), version in versions.items():
+        if (day, version) in missing:
+            runs[version].append((day, grp))
     return runs
 
 
-def _batch_name(day: date | str, version: int) -> str:
-    return f"{day}_{version:06d}"
-
-
 def _record_outcomes(store: Store, run_time: time) -> None:
     def insert_links() -> None:
         if runs := unlinked_runs(store):
@@ -124,12 +129,9 @@ def _record_outcomes(store: Store, run_time: time) -> None:
     def append_messages(status: str) -> None:
         for version, runs in unlogged_runs(store, status).items():
             entries = with_audit_messages(store[OUTCOMES].read(runs).where(F.col("status") == status), run_time)
-            batch = F.format_string(_batch_name("%s", version), F.col("run_date").cast("string"))
-            AuditLog(store, status).append(
-                entries.withColumn("batch", batch), {_batch_name(day, version) for day, _ in runs}
-            )
+            AuditLog(store, status).append(entries, {day for day, _ in runs}, version)
 
-    run_together(store.spark, insert_links, *(lambda status=status: append_messages(status) for status in HEADERS))
+    run_together(store.spark, insert_links, *(partial(append_messages, status) for status in HEADERS))
 
 
 def run_counts(delta: DataFrame, outcomes: DataFrame, runs: Sequence[DayAndGroup]) -> DataFrame:
@@ -142,15 +144,14 @@ def run_counts(delta: DataFrame, outcomes: DataFrame, runs: Sequence[DayAndGroup
         .union(delta.selectExpr("run_date", "grp", "'delta'"))
         .union(outcomes.select("run_date", "grp", "status"))
     )
-    counted = {
-        "delta": "delta_rows",
-        "added": "added",
-        "present": "present",
-        "postponed": "postponed",
-        "error": "errors",
-    }
-    counts = [F.expr(f"count_if(status = '{status}') AS {name}") for status, name in counted.items()]
-    return events.groupBy("run_date", "grp").agg(*counts).withColumn("no_events", F.expr("delta_rows = 0"))
+    counts = events.groupBy("run_date", "grp").agg(
+        F.expr("count_if(status = 'delta') AS delta_rows"),
+        F.expr("count_if(status = 'added') AS added"),
+        F.expr("count_if(status = 'present') AS present"),
+        F.expr("count_if(status = 'postponed') AS postponed"),
+        F.expr("count_if(status = 'error') AS errors"),
+    )
+    return counts.withColumn("no_events", F.expr("delta_rows = 0"))
 
 
 def report_counts(counts: DataFrame) -> None:
@@ -160,35 +161,45 @@ def report_counts(counts: DataFrame) -> None:
         log.info("%s %s: %s", run.run_date, run.grp, summary)
 
 
-def publish_latest_day(store: Store, inputs: Inputs, run_time: time = DEFAULT_RUN_TIME) -> DataFrame:
-    """Take the latest scraped day through delta and publishing for every group, and return its counts."""
-    runs = runs_of_day(inputs)
+def publish_day(
+    store: Store, inputs: Inputs, run_date: date | None = None, run_time: time = DEFAULT_RUN_TIME
+) -> Published:
+    """Take one scraped day, by default the latest, through delta and publishing for every group."""
+    runs = runs_of_day(inputs, run_date)
     delta, _ = run_together(
         store.spark,
         lambda: run_delta(store, inputs.listings(), inputs.aliases(), runs),
         lambda: start_link_table(store, inputs["broadcast_links"]),
     )
     publish_runs(store, delta, inputs["lookup_responses"], runs, run_time)
-    return run_counts(delta, store[OUTCOMES].read(runs), runs)
+    outcomes = store[OUTCOMES].read(runs)
+    return Published(outcomes, run_counts(delta, outcomes, runs))
 
 
-def publish_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the latest day's delta, log each group's counts, and return every outcome."""
-    store = Store(spark, output_dir)
-    report_counts(publish_latest_day(store, Inputs(spark, data_dir)))
-    return store[OUTCOMES].read().drop("run_date")
+def publish_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Publish a day's delta, log each group's counts, and return every outcome."""
+    published = publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date)
+    report_counts(published.counts)
+    return published.outcomes.drop("run_date")
 
 
-def publish_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the latest day's delta and return how many links each group added or found present."""
-    return publish_latest_day(Store(spark, output_dir), Inputs(spark, data_dir))
+def publish_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Publish a day's delta and return how many links each group added or found present."""
+    return publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date).counts
 
 
 def write_audit_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: time = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    run_time: time = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Publish the latest day's delta and return its messages. Those of postponed fixtures go to neither log."""
-    store = Store(spark, output_dir)
-    publish_latest_day(store, Inputs(spark, data_dir), run_time)
-    messages = with_audit_messages(store[OUTCOMES].read(), run_time)
+    """Publish a day's delta, append to both audit logs, and return the messages, postponements included."""
+    published = publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date, run_time)
+    messages = with_audit_messages(published.outcomes, run_time)
     return messages.select("grp", "row_no", "pos", "status", "stamp_text", "message")

@@ -46,7 +46,8 @@ def read_any_dates(listings: DataFrame) -> DataFrame:
         F.expr("parts[0] AS date_form"),
         parts_to_date(F.col("parts"), F.col("snapshot_date")).alias("air_date"),
     )
-    rows = join_on(listings, headings, ["snapshot_date", "date_text"]).withColumn("text", tidy(F.col("time_text")))
+    rows = join_on(listings, headings, ["snapshot_date", "date_text"], "left")
+    rows = rows.withColumn("text", tidy(F.col("time_text")))
     status = "IF(air_date IS NULL, nvl2(date_text, 'bad', 'missing'), nvl2(parts, 'ok', 'date_only'))"
     added = {
         "time_form": F.expr("parts[0]"),

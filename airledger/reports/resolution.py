@@ -39,13 +39,15 @@ def funnel(listings: DataFrame, aliases: Aliases, days: Sequence[date], year: in
 
 def recover_folded_names(diagnosed: DataFrame, team_aliases: DataFrame) -> DataFrame:
     """The teams of listings rejected for a team name, if both sides match with spaces, case and accents folded."""
-    folded_aliases = materialize(usable(team_aliases.withColumn("source_name", fold_name(F.col("source_name")))))
-    rows = diagnosed.where("reason IN ('unknown_home', 'unknown_away')").select(
-        *("grp", "seq", "snapshot_date", "home_name", "away_name"),
-        fold_name(F.col("home_name")).alias("home"),
-        fold_name(F.col("away_name")).alias("away"),
+    folded = compute_once(usable(team_aliases), folded=fold_name(F.col("source_name")))
+    folded = materialize(folded.selectExpr("grp", "folded AS source_name", "target_name").distinct())
+    rows = compute_once(
+        diagnosed.where("reason IN ('unknown_home', 'unknown_away')"),
+        home=fold_name(F.col("home_name")),
+        away=fold_name(F.col("away_name")),
     )
-    return translate(translate(rows, folded_aliases, "home", into="home"), folded_aliases, "away", into="away")
+    rows = translate(translate(rows, folded, "home", into="home"), folded, "away", into="away")
+    return rows.select("grp", "seq", "snapshot_date", "home_name", "away_name", "home", "away")
 
 
 def suggest_groups(listings: DataFrame, aliases: Aliases) -> DataFrame:

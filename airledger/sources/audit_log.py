@@ -1,6 +1,7 @@
 """The two CSV audit logs: links that were added, and searches that failed."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,25 +13,33 @@ from airledger.sources.store import Store
 # The header of each log, by the status of the outcomes that it records.
 HEADERS = {"added": ("Timestamp", "AddedMessage"), "error": ("Timestamp", "ErrorMessage")}
 
+# A run date and a number that tells its runs apart, since a day's groups may be published separately.
+Batch = tuple[date, int]
+
+
+def _file_name(run_date: date, run_no: int) -> str:
+    return f"{run_date}_{run_no:06d}.csv"
+
 
 class AuditLog:
-    """A folder of headed CSV files, one per named batch. A batch is appended once, however often it is offered."""
+    """A folder of headed CSV files, one per batch. A batch is appended once, however often it is offered."""
 
     def __init__(self, store: Store, status: str):
         self._spark = store.spark
         self._folder = store.folder(f"audit/{status}")
         self._fields = dict(zip(HEADERS[status], ("stamp_text", "message")))
 
-    def batches(self) -> set[str]:
-        return {name.removesuffix(".csv") for name in Files(self._spark).names(self._folder) if name.endswith(".csv")}
+    def missing(self, batches: Iterable[Batch]) -> set[Batch]:
+        names = set(Files(self._spark).names(self._folder))
+        return {batch for batch in batches if _file_name(*batch) not in names}
 
-    def append(self, entries: DataFrame, batches: Iterable[str]) -> None:
-        """Append those of these batches that the log lacks, from ``batch``, ``stamp_text`` and ``message``."""
-        if new := sorted(set(batches) - self.batches()):
-            batch = F.col("batch")
-            paths = {name: f"{name}.csv" for name in new}
-            write_csv_files(entries.where(batch.isin(new)), self._folder, batch, paths, self._fields)
+    def append(self, entries: DataFrame, run_dates: Iterable[date], run_no: int) -> None:
+        """Append one run's ``stamp_text`` and ``message`` for each ``run_date`` that the log doesn't have from it."""
+        if new := self.missing((run_date, run_no) for run_date in run_dates):
+            day = F.col("run_date").cast("string")
+            paths = {str(run_date): _file_name(run_date, run_no) for run_date, _ in sorted(new)}
+            write_csv_files(entries.where(day.isin(list(paths))), self._folder, day, paths, self._fields)
 
     def read(self) -> DataFrame:
-        paths = [f"{self._folder}/{batch}.csv" for batch in sorted(self.batches())]
+        paths = [f"{self._folder}/{name}" for name in Files(self._spark).names(self._folder) if name.endswith(".csv")]
         return read_csv_files(self._spark, paths, self._fields).drop("file_url")

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import join_on
 from airledger.operators.lookups import current_answers, look_up, parse_responses
-from airledger.operators.ranking import top_rows
+from airledger.operators.ranking import number_runs, top_rows
 from airledger.operators.similar_sets import similar_groups
 from airledger.plans.delta import deltas
 from airledger.plans.ingest import page_listings
@@ -15,7 +16,8 @@ from airledger.plans.resolve import resolve
 from airledger.reports.duplicates import SIMULCAST_SIMILARITY
 from airledger.reports.schedule import slot_clashes
 from airledger.sources.inputs import Inputs
-from tests.support import aliases, bag, december, settings
+from airledger.sources.store import TableSpec
+from tests.support import aliases, bag, december, settings, tuples
 
 # As if no table were small enough to broadcast, and a few kilobytes made a large partition.
 AS_IF_LARGE = {
@@ -103,3 +105,19 @@ def test_countless_equal_sets_and_a_universal_item_make_no_pairs(spark):
     items = "IF(owner % 3 = 0, sequence(0, 9), array_append(sequence(10 * owner, 10 * owner + 8), 0))"
     members = spark.range(90_000).selectExpr("id AS owner").withColumn("item", F.explode(F.expr(items)))
     assert list(bag(similar_groups(members, SIMULCAST_SIMILARITY), "component").values()) == [30_000]
+
+
+def test_tasks_that_die_halfway_through_a_write_leave_no_trace(spark, store):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost executor")
+
+    rows = spark.range(60_000, numPartitions=3).selectExpr("id", "spark_partition_id() AS run", "'all' AS grp")
+    rows = rows.mapInArrow(die_once, rows.schema)
+    assert bag(number_runs(rows, ["grp"], "place").selectExpr("place - id")) == {(0,): 60_000}
+
+    table = store[TableSpec("ids", "id bigint")]
+    table.replace(rows)
+    assert sorted(tuples(table.read())) == [(n,) for n in range(60_000)]
