@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# The class of the elements with which the guide heads each day.
 SEPARATOR_CLASS = "dateSeparator"
 
 # An item with fewer tokens is a studio show or page furniture, not a listing.
@@ -25,8 +26,11 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _MARKUP = re.compile(
     rf"""<(?:
+        # A script or style, with its content.
         (script|style)(?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?: </\1(?=[\s/>]) [^>]*>? | \Z )
+        # A start or end tag: its name, its attributes and its closing bracket.
         | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) (>?)
+        # A comment, and then anything that counts as one, such as the doctype.
         | !-- (?: -?> | .*? (?: --!?> | \Z ) )
         | (?: [!?] | /(?!\Z) ) [^>]*>?
     )""",
@@ -57,14 +61,16 @@ class Page:
         self.elements: list[Element] = []
         self.texts: list[str] = []
         self._open = Element("", None, False, 0)
-        pieces = iter(_MARKUP.split(html)[1:])
+        # Splitting gives the four groups of each piece of markup, followed by the text after it.
+        pieces = _MARKUP.split(html)
         in_text = False
-        for hidden_tag, tag, attributes, is_whole, text in zip(*[pieces] * 5):
-            if is_whole and tag[0] == "/":
-                in_text &= not self._close(tag[1:].lower())
+        for hidden_tag, tag, attributes, bracket, text in zip(*(pieces[group::5] for group in range(1, 6))):
+            if bracket and tag[0] == "/":
+                if self._close(tag[1:].lower()):
+                    in_text = False
             else:
                 in_text = False
-                if is_whole or hidden_tag:
+                if bracket or hidden_tag:
                     self._start((tag or hidden_tag).lower(), attributes or "", is_empty=not tag)
             if text:
                 self.texts.append((self.texts.pop() if in_text else "") + unescape(text))

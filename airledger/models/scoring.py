@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,14 +41,20 @@ def base_rate(rows: DataFrame) -> float:
     return rows.selectExpr("(count_if(label) + 1) / (count(label) + 2)").collect()[0][0]
 
 
-def fit_score(rows: DataFrame, features: Sequence[str]) -> Column:
-    """Fit a logistic regression on the rows that have a ``label``, and return its probability as a plain column."""
+def fit_score(rows: DataFrame, features: Sequence[str], rising: bool = False) -> Column:
+    """Fit a logistic regression on the rows that have a ``label``, and return its probability as a plain column.
+
+    With ``rising``, more of a feature never lowers the score.
+    """
     examples = rows.where("label IS NOT NULL").select(
         F.col("label").cast("double"), array_to_vector(F.array(*features).cast("array<double>")).alias("features")
     )
     if examples.select("label").distinct().count() < 2:
         return F.lit(round(base_rate(rows), DECIMALS))
-    model = LogisticRegression(regParam=_REGULARIZATION, tol=1e-9).fit(examples)
+    regression = LogisticRegression(regParam=_REGULARIZATION, tol=1e-9)
+    if rising:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), [0.0] * len(features)))
+    model = regression.fit(examples)
     terms = [f"{weight:.{DECIMALS}f}D * {feature}" for weight, feature in zip(model.coefficients, features)]
     return F.expr(f"round(1 / (1 + exp(-({model.intercept:.{DECIMALS}f}D + {' + '.join(terms)}))), {DECIMALS})")
 

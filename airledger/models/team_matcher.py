@@ -17,7 +17,7 @@ from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.reports.teams import all_unmatched_names
 from airledger.session import run_together
-from airledger.sources.inputs import Inputs
+from airledger.sources.inputs import Inputs, spread
 from airledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -77,38 +77,39 @@ def _questions(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
-    """For each distinct ``grp`` and ``name``, the group's likeliest ``target_name`` and its ``score``, or nulls."""
-    aliases = usable(team_aliases)
-    spellings, questions = run_together(
-        names.sparkSession, lambda: materialize(_spellings(aliases)), lambda: materialize(_questions(names, aliases))
-    )
-    asked = (
-        questions.where("size(words) > 0")
-        .selectExpr("id", _signatures("array_append(words, concat_ws('', words))"))
-    )
+def _compare(questions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The features of each question against each team that has a spelling with a signature in common."""
+    whole_and_words = _signatures("array_append(words, concat_ws('', words))")
+    asked = spread(questions.where("size(words) > 0").select("id", "grp", "words")).selectExpr("id", whole_and_words)
     offered = spellings.selectExpr("spelling_id", _signatures("array(anchor, concat_ws('', spelling_words))"))
     # The planner doesn't see that signatures outnumber spellings, and would broadcast them without the hint.
     pairs = asked.join(offered.hint("merge"), "signature").select("id", "spelling_id").distinct()
-    compared = materialize(
+    return (
         pairs.join(questions, "id")
         .join(spellings, ["spelling_id", "grp"])
         .where("NOT (task = 'hidden' AND source_name <=> name)")
         .groupBy("grp", "name", "task", "target_name")
         .agg(*(F.expr(f"max({formula}) AS {feature}") for feature, formula in _FEATURES.items()))
-        .join(
-            aliases.selectExpr("grp", "source_name AS name", "target_name", "true AS listed"),
-            ["grp", "name", "target_name"],
-            "left",
-        )
-        .withColumn("label", F.expr("IF(task = 'unknown', NULL, listed IS NOT NULL)"))
     )
-    scored = (
-        compared.where("task = 'unknown'")
-        .select("grp", "name", "target_name", fit_score(compared, list(_FEATURES)).alias("score"))
+
+
+def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
+    """For each distinct ``grp`` and ``name``, the group's likeliest ``target_name`` and its ``score``, or nulls."""
+    aliases = usable(team_aliases)
+    spellings, questions = run_together(
+        names.sparkSession, lambda: materialize(_spellings(aliases)), lambda: materialize(_questions(names, aliases))
+    )
+    answers = aliases.selectExpr("grp", "source_name AS name", "target_name", "true AS listed")
+    compared = materialize(
+        _compare(questions, spellings)
+        .join(answers, ["grp", "name", "target_name"], "left")
+        .withColumn("label", F.expr("IF(task = 'unknown', NULL, listed IS NOT NULL)"))
     )
-    plausible = scored.where(F.col("score") >= MIN_SCORE).withColumn("doubt", -F.col("score"))
-    best = keep_first(plausible, ["grp", "name"], ["doubt", "target_name"]).drop("doubt")
+    score = fit_score(compared, list(_FEATURES), rising=True)
+    plausible = compared.withColumn("score", score).where(f"task = 'unknown' AND score >= {MIN_SCORE}")
+    # Teams that share a spelling score alike; the one whose own name is closest wins.
+    ranked = plausible.withColumn("rank", F.expr("struct(-score, -sorted_likeness)"))
+    best = keep_first(ranked, ["grp", "name"], ["rank", "target_name"]).select("grp", "name", "target_name", "score")
     return questions.where("task = 'unknown'").select("grp", "name").join(best, ["grp", "name"], "left")
 
 

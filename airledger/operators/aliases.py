@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.names import accepts_sport, sides
+from airledger.operators.joins import join_on
 from airledger.operators.projection import compute_once
 
 KINDS = ("channel", "comp", "team")
@@ -84,7 +85,9 @@ def route_to_targets(listings: DataFrame, comp_aliases: DataFrame) -> DataFrame:
 
 def untracked(listings: DataFrame, comp_aliases: DataFrame) -> DataFrame:
     """The listings that ``route`` sends to no group."""
-    return _join_names(listings, comp_aliases.drop("target_name").distinct(), "comp", _tracks_sport(), "left_anti")
+    competitions, tracked = listings.select("sport", "comp").distinct(), comp_aliases.drop("target_name").distinct()
+    unrouted = _join_names(competitions, tracked, "comp", _tracks_sport(), "left_anti")
+    return join_on(listings, unrouted, competitions.columns, "left_semi")
 
 
 def _tracks_sport() -> Column:

@@ -10,9 +10,9 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     """An inner, left, semi or anti join on equally named columns, with nulls equal.
 
     No broadcast is forced: Spark broadcasts a side only after checking its size, and shuffles otherwise.
-    Adaptive execution then splits the hot keys of ``rows`` over several tasks. It can do so only if both
-    sides are shuffled for the join itself, which a plain join skips when ``lookup`` was just aggregated by
-    the same keys. Null-safe keys always get that shuffle, so use this for joining aggregates back.
+    Adaptive execution then splits the hot keys of ``rows`` over several tasks, but not if the join shares a
+    shuffle with an aggregate on the same keys just before or after it. Null-safe keys never do, so this is
+    the join to use next to such an aggregate.
     """
     renamed = {key: f"lookup_side_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -31,6 +31,7 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     # ``ahead`` counts a set's items from this one to its most popular.
     ranked = with_position(sharable, ["owner"], [F.desc("owners"), "item"], "ahead", start=1)
 
+    # For a threshold of p / q, two sets must share p / (p + q) of their summed sizes, and p / q of the larger one.
     smaller = (
         ranked.where(f"ahead * {p + q} >= size * {2 * p}")
         .selectExpr("item", "struct(size, owner) AS a", "ahead AS ahead_a")
@@ -66,7 +67,7 @@ def similar_groups(members: DataFrame, threshold: Fraction, min_size: int = 1) -
     originals = sets.groupBy("checksum", "size").agg(F.min("owner").alias("original"))
     sets = materialize(join_on(sets, originals, ["checksum", "size"]).drop("checksum"))
 
-    distinct_sets = members.join(sets.where("owner = original").select("owner"), "owner", "left_semi")
+    distinct_sets = join_on(members, sets.where("owner = original"), ["owner"], "left_semi")
     edges = (
         sets.selectExpr("owner AS node", "original AS other")
         .union(similar_pairs(distinct_sets, threshold).select("owner_a", "owner_b"))

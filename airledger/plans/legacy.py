@@ -60,7 +60,7 @@ def resolve_legacy(listings: DataFrame, aliases: Aliases, watchlist: DataFrame,
 
 
 def store_legacy_snapshots(store: Store, resolved: DataFrame, days: Sequence[date]) -> None:
-    """Store these days' rows in schedule order. A day that was replayed becomes due for replay again."""
+    """Store these days' rows in schedule order. A replay then starts over from the first of them."""
     rows = resolved.withColumn("run_date", F.col("snapshot_date"))
     store[LEGACY_DAYS].replace(rows, days, label=_SNAPSHOT, order=schedule_order())
 
@@ -107,13 +107,15 @@ def replay_days(store: Store, resolved: DataFrame, scraped: Sequence[date]) -> D
     A day's snapshot is stored first, unless it is there already. Its delta then takes its place, even if empty.
     """
     table, days = store[LEGACY_DAYS], calendar_span(scraped)
-    replayed = [day for day, written in table.partitions().items() if written.label == _DELTA]
-    pending = [day for day in days if not replayed or day > max(replayed)]
-    if gaps := [str(day) for day in calendar_span([*replayed, *days]) if day not in replayed and day not in pending]:
-        raise MissingSnapshotError(f"The stored legacy history lacks the delta of {', '.join(gaps)}")
+    stored = table.partitions()
+    due = {day for day, written in stored.items() if written.label == _SNAPSHOT}
+    replayed = {day for day in stored if day < min(due, default=date.max)}
+    pending = [day for day in days if day > max(replayed, default=date.min)]
+    if gaps := sorted(set(calendar_span([*replayed, *days])) - replayed - set(pending)):
+        raise MissingSnapshotError(f"The stored legacy history lacks the delta of {', '.join(map(str, gaps))}")
     if pending:
         history = _stored_history(table, [pending[0] - timedelta(2), pending[0] - timedelta(1)])
-        store_legacy_snapshots(store, resolved, table.missing(pending))
+        store_legacy_snapshots(store, resolved, [day for day in pending if day not in due])
         table.replace(replay(table.read(pending), pending, history), pending, label=_DELTA, order=schedule_order())
     return _stored_history(table, days)
 
@@ -191,8 +193,9 @@ def legacy_resolve(
 ) -> DataFrame:
     """Resolve the watched rugby listings by the legacy rules, store them by day and return them."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    store_legacy_snapshots(store, _resolved(inputs), require_days(inputs["raw_listings"], days))
-    return store[LEGACY_DAYS].read().drop("run_date")
+    days = require_days(inputs["raw_listings"], days)
+    store_legacy_snapshots(store, _resolved(inputs), days)
+    return store[LEGACY_DAYS].read(days).drop("run_date")
 
 
 def legacy_delta_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -51,11 +51,9 @@ class Inputs:
                 continue
             found = dict(self.spark.read.parquet(self._path(name)).dtypes)
             for field in StructType.fromDDL(INPUT_TABLES[name]):
-                expected = field.dataType.simpleString()
-                if found.get(field.name) != expected:
-                    problems.append(
-                        f"{name}.{field.name} should be {expected} but is {found.get(field.name, 'missing')}"
-                    )
+                expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+                if actual != expected:
+                    problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
         if problems:
             raise SchemaError("; ".join(problems))
 

@@ -9,17 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.dates import DEFAULT_YEAR, whole_minutes
 from airledger.operators.aliases import Aliases
+from airledger.operators.joins import join_on
 from airledger.plans.delta import WINDOW_DAYS, deltas, window_of
 from airledger.plans.resolve import SNAPSHOTS, candidates, deduplicate
 from airledger.schemas import BROADCAST, BROADCAST_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from airledger.sources.inputs import Inputs, group_names, scrape_days, spread
+from airledger.sources.inputs import Inputs, distinct_values, group_names, scrape_days, spread
+from airledger.sources.scratch import materialize
 from airledger.sources.store import Store, TableSpec
-from airledger.streaming.runner import first_arrivals, start
+from airledger.streaming.runner import BatchLog, start
 
 SILENT_HOURS = 36
 
 LIVE_DELTAS = TableSpec("live_deltas", f"run_date date, {SNAPSHOT_SCHEMA}", ("run_date",))
-ANNOUNCEMENTS = TableSpec("announcements", f"batch_id bigint, {BROADCAST_SCHEMA}, seq bigint", ("batch_id",))
+ANNOUNCEMENTS = TableSpec(
+    "announcements", f"air_week date, batch_id bigint, {BROADCAST_SCHEMA}, seq bigint", ("air_week", "batch_id")
+)
 ACTIVITY = TableSpec("channel_activity", "channel string, first_at timestamp_ntz, last_at timestamp_ntz")
 SILENCES = TableSpec(
     "silences", "channel string, silent_from timestamp_ntz, resumed_at timestamp_ntz, silent_minutes bigint"
@@ -52,14 +56,25 @@ def keep_deltas_current(
 def announce_first_sightings(
     store: Store, listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR, every: str | None = None
 ) -> StreamingQuery:
-    """Append each upcoming broadcast to the feed once, in the batch that first shows it."""
-    sightings = candidates(listings, aliases, year).where("air_date >= snapshot_date")
-    first_sightings = first_arrivals(sightings, BROADCAST, F.min("seq").alias("seq"))
+    """Append each upcoming broadcast to the feed once, in the batch that first shows it.
+
+    The feed is its own memory: a batch is checked against the weeks in which its broadcasts air, so nothing has
+    to expire. A stateful operator would also turn off adaptive execution, which splits hot names in the alias joins.
+    """
+    feed = BatchLog(store[ANNOUNCEMENTS])
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        store[ANNOUNCEMENTS].replace(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+        sighted = materialize(
+            candidates(spread(batch), aliases, year)
+            .where("air_date >= snapshot_date")
+            .groupBy(*BROADCAST)
+            .agg(F.min("seq").alias("seq"))
+            .withColumn("air_week", F.trunc("air_date", "week"))
+        )
+        weeks = distinct_values(sighted, "air_week")
+        feed.append(join_on(sighted, feed.before(batch_id, weeks), BROADCAST, "left_anti"), batch_id, weeks)
 
-    return start(first_sightings, store, "first_sightings", announce, every)
+    return start(listings, store, "first_sightings", announce, every)
 
 
 def merge_activity(periods: DataFrame, silent_hours: int) -> DataFrame:
@@ -120,7 +135,7 @@ def stream_first_sightings(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream the raw listings and return the feed that announced each upcoming broadcast once."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     announce_first_sightings(store, inputs.stream("raw_listings"), inputs.aliases()).awaitTermination()
-    return store[ANNOUNCEMENTS].read().drop("batch_id")
+    return store[ANNOUNCEMENTS].read().drop("air_week", "batch_id")
 
 
 def stream_silent_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -69,6 +69,14 @@ def test_a_replay_overwrites_the_snapshots_and_resumes_from_its_deltas(spark, st
     assert store[LEGACY_SUBMISSIONS].read().count() == sum(count for (count,) in tuples(score, "submitted"))
 
 
+def test_storing_a_day_again_replays_from_there(spark, store):
+    days = calendar_span([december(15), december(17)])
+    replay_days(store, resolved(spark, (17, 20, "TV", "A")), days)
+    corrected = resolved(spark, (16, 20, "TV", "A"), (17, 20, "TV", "A"))
+    store_legacy_snapshots(store, corrected, [december(16)])
+    assert tuples(replay_days(store, corrected, days), "run_date") == [(december(16),)]
+
+
 def test_a_replay_fails_without_its_history(spark, store, tmp_path):
     rows = resolved(spark, (15, 20, "TV", "A"))
     replay_days(store, rows, [december(15)])

@@ -135,7 +135,9 @@ def test_near_texts_of_any_length_miss_nothing(spark, rng):
     assert bag(near_texts(*(frame(spark, "scope string, text string", side) for side in (left, right)))) == expected
 
 
-def test_greedy_cover_equals_picking_one_by_one(spark, rng):
+@pytest.mark.parametrize("task_rows", [0, 15, 1000])
+def test_greedy_cover_equals_picking_one_by_one(spark, rng, task_rows):
     rows = [(problem, rng.randrange(12), rng.randrange(25)) for problem in range(20) for _ in range(rng.randint(1, 60))]
     rows += [(99, owner, owner + step) for owner in range(8) for step in (0, 1)]
-    assert bag(greedy_cover(frame(spark, "problem int, owner int, item int", rows))) == Counter(greedy_picks(rows))
+    picks = greedy_cover(frame(spark, "problem int, owner int, item int", rows), task_rows)
+    assert bag(picks) == Counter(greedy_picks(rows))

@@ -76,7 +76,7 @@ def test_first_sightings(store, static, deliver, awkward_dir):
     deliver(
         lambda stream: listings.announce_first_sightings(store, stream, static.aliases()), ["raw_listings"], "/index/"
     )
-    feed, connection = tuples(store[listings.ANNOUNCEMENTS].read().drop("batch_id")), duck(awkward_dir)
+    feed, connection = tuples(store[listings.ANNOUNCEMENTS].read().drop("air_week", "batch_id")), duck(awkward_dir)
     assert Counter(row[:-1] for row in feed) == Counter(
         row[:-1] for row in sql_bag(connection, "stream_first_sightings")
     )
