@@ -9,6 +9,10 @@ class MissingSnapshotError(AirledgerError):
     """A day that a job needs was never scraped or stored."""
 
 
+class UnknownGroupError(AirledgerError):
+    """A requested group has no competition aliases."""
+
+
 class BadDateError(AirledgerError):
     """A strict run met a tracked listing whose heading or time can't be read."""
 

@@ -117,8 +117,13 @@ def look_up(fixtures: DataFrame, answers: DataFrame, how: str = "inner") -> Data
 
 
 def look_up_outcomes(fixtures: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each row with every entry of its current answer. A key that was never answered counts as not found."""
-    answered = look_up(fixtures, current_answers(responses, keep_empty=True), "left")
+    """Each row with every entry of its current answer. A key that was never answered counts as not found.
+
+    A day asks for few of all the keys ever answered, so ``fixtures`` is read twice to parse only those.
+    """
+    keys = fixtures.select(lookup_key().alias("lookup_key")).distinct()
+    asked = join_on(responses, keys, ["lookup_key"], "left_semi")
+    answered = look_up(fixtures, current_answers(asked, keep_empty=True), "left")
     return answered.where("status IS DISTINCT FROM 'empty'").withColumns(
         {
             "status": F.expr("coalesce(status, 'error')"),

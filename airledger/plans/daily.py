@@ -65,7 +65,7 @@ def daily_run(
         spark,
         lambda: set(scrape_days(inputs["guide_pages"])),
         lambda: set(scrape_days(inputs["raw_listings"])),
-        lambda: group_names(aliases) if groups is None else sorted(set(groups)),
+        lambda: group_names(aliases, groups),
     )
     store = Store(spark, output_dir)
     known = landed | scraped | set(store[RAW_SNAPSHOTS].partitions())

@@ -40,6 +40,6 @@ def delta_from_folders(
 ) -> DataFrame:
     """Resolve the desk's raw file of that day into the store and compare it with the two days before."""
     listings = read_raw_csv(store.spark, f"{root}/{RAW_FOLDER}", [run_date]).withColumnRenamed("row_no", "seq")
-    groups = group_names(aliases) if groups is None else groups
+    groups = group_names(aliases, groups)
     adopt_snapshot_files(store, root, product(window_of([run_date])[:-1], groups))
     return run_delta(store, listings, aliases, list(product([run_date], groups)), year)

@@ -139,7 +139,7 @@ def store_snapshots(
     strict: bool = False,
 ) -> None:
     """Resolve and store these days and groups, by default all of them. Other stored snapshots stay as they are."""
-    partitions = list(product(require_days(listings, days), group_names(aliases) if groups is None else groups))
+    partitions = list(product(require_days(listings, days), group_names(aliases, groups)))
     replace_snapshots(store, listings, aliases, partitions, year, strict)
 
 

@@ -29,6 +29,10 @@ class Files:
         system, location = self.locate(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self.locate(path)
+        return system.exists(location) and system.getFileStatus(location).isFile()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
         system, location = self.locate(folder)

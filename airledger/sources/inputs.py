@@ -1,11 +1,12 @@
 """The input tables: ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airledger.errors import SchemaError
+from airledger.errors import SchemaError, UnknownGroupError
 from airledger.operators.aliases import Aliases
 from airledger.schemas import INPUT_TABLES
 from airledger.sources.files import Files
@@ -39,8 +40,9 @@ class Inputs:
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the plain path of a single file; a glob serves files and folders alike.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        # A stream refuses the plain path of a single file but takes a glob. A folder's partitions need the plain path.
+        is_file = Files(self.spark).is_file(self._path(name))
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}" if is_file else self._path(name))
 
     def check(self, *names: str) -> None:
         """Raise one error that lists every way in which these tables differ from their declared schemas."""
@@ -81,6 +83,10 @@ def latest_day(rows: DataFrame) -> date:
     return rows.selectExpr("max(snapshot_date)").collect()[0][0] or date(1970, 1, 1)
 
 
-def group_names(aliases: Aliases) -> list[str]:
-    """The groups that track at least one competition."""
-    return distinct_values(aliases.comps, "grp")
+def group_names(aliases: Aliases, requested: Iterable[str] | None = None) -> list[str]:
+    """The groups that track at least one competition, or the requested ones, which must be among them."""
+    groups = distinct_values(aliases.comps, "grp")
+    chosen = set(groups if requested is None else requested)
+    if unknown := sorted(chosen.difference(groups)):
+        raise UnknownGroupError(f"There are no competition aliases for {', '.join(unknown)}")
+    return sorted(chosen)

@@ -6,15 +6,15 @@ All of it is made up for the tests, the garbled and malformed text included.
 import csv
 import io
 import random
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, time, timedelta
 from html import escape
+from itertools import product
 
 from tests.support import answer, december, guide_html
 
-GROUPS = ["Football North", "Am. Football", "Rugby Union", "Rugby League", "_Hand/ball: 100% é+", "007", ""]
-SPORTS = [
-    "Football", "Football", "Am. Football", "Rugby Union", "Rugby Union", "Rugby League", "_Hand/ball: 100% é+ 007"
-]
+UNFIT_FOR_PATHS = "_Hand/ball: 100% é+"
+GROUPS = ["Football North", "Am. Football", "Rugby Union", "Rugby League", UNFIT_FOR_PATHS, "007", ""]
+SPORTS = [*["Football", "Rugby Union"] * 2, "Am. Football", "Rugby League", f"{UNFIT_FOR_PATHS} 007"]
 TEAMS = ["Otters", "Herons", "Kites", "Rooks & Co", "Old - Town", "Émus", 'The "A", B', "NA", "", "Two\nLines"]
 TYPOS = [" Otters", "otters", "Oters", "Hreons", "Emus", "Kites\xa0", "Strangers", "Nomads"]
 TARGETS = [
@@ -27,154 +27,148 @@ BAD_HEADINGS = [None, "", "TBA", "29 February", " 20 December", "20 December\n",
 CLOCKS = ["7:30PM", "19:30", "8:00pm", "8:29PM", "11:45PM", "12:15AM", "0:15", "12:00PM"]
 BAD_CLOCKS = [None, "", "24:00", "0:30AM", "7:30 PM", "13:00PM", "7:60"]
 BAD_BODIES = [
-    None, "", "<html>", "null", "[]", "{}", '{"event":null}', '{"event":[]}', '{"event":"none"}',
+    *(None, "", "<html>", "null", "[]", "{}", '{"event":null}', '{"event":[]}', '{"event":"none"}'),
     '{"event":[{"idEvent":',
-    '{"event":[{"idEvent":"1"}]}', '{"event":[{"strPostponed":"yes"}]}', '{"event":[{"idEvent":1.5,"strPostponed":0}]}',
+    '{"event":[{"idEvent":"1"}]}',
+    '{"event":[{"strPostponed":"yes"}]}',
+    '{"event":[{"idEvent":1.5,"strPostponed":0}]}',
     '{"event":[{"idEvent":"2","strPostponed":"no"},null,{"idEvent":"3","strPostponed":"no"}]}',
 ]
+CHANNEL_ALIASES = [
+    *(("one", "TV"), ("one-hd", "TV"), ("two", "TV1"), ("two", "Two"), ("three", ""), ("three", None)),
+    *(("", "Blank"), (None, "TV"), (None, None), ("unused", "Unused")),
+]
 
 
-def awkward_tables(seed=7):
-    rng = random.Random(seed)
+class World(random.Random):
+    """Draws the rows of one table per method."""
 
-    def mostly(usual, odd):
-        return usual if rng.random() < 0.9 else rng.choice(odd)
+    def mostly(self, usual, odd):
+        return usual if self.random() < 0.9 else self.choice(odd)
 
-    def moment(day, hours):
-        return datetime.combine(day, time()) + timedelta(
-            hours=rng.choice(hours), microseconds=rng.choice([0, 0, -1, 1])
-        )
+    def moment(self, day, hours):
+        """One of these hours after the day began, or a microsecond off."""
+        offset = timedelta(hours=self.choice(hours), microseconds=self.choice([0, 0, -1, 1]))
+        return datetime.combine(day, time()) + offset
 
-    def with_repeats(rows):
-        return rows + rng.sample(rows, len(rows) // 6)
+    def with_repeats(self, rows):
+        return rows + self.sample(rows, len(rows) // 6)
 
-    def fields(day):
-        home, away = (mostly(rng.choice(TEAMS), TYPOS) for _ in range(2))
+    def listing_fields(self, day):
+        home, away = (self.mostly(self.choice(TEAMS), TYPOS) for _ in range(2))
+        teams = home + self.mostly(" - ", [" vs. ", " v "]) + away
         return (
-            mostly(f"{day.day + rng.randint(-3, 4)} December", BAD_HEADINGS),
-            mostly(rng.choice(CLOCKS), BAD_CLOCKS),
-            mostly(rng.choice(SPORTS), [None, "football", "Golf", ""]),
-            mostly(
-                home + mostly(" - ", [" vs. ", " v "]) + away, [None, "", "Day 1", "Strangers - Nomads", "Nomads - Far"]
-            ),
-            mostly(rng.choice(COMPS), [None, "Friendly"]),
+            self.mostly(f"{day.day + self.randint(-3, 4)} December", BAD_HEADINGS),
+            self.mostly(self.choice(CLOCKS), BAD_CLOCKS),
+            self.mostly(self.choice(SPORTS), [None, "football", "Golf", ""]),
+            self.mostly(teams, [None, "", "Day 1", "Strangers - Nomads", "Nomads - Far"]),
+            self.mostly(self.choice(COMPS), [None, "Friendly"]),
         )
 
-    listings = []
-    for _ in range(260):
-        first = rng.randrange(len(DAYS))
-        heading, clock, *rest = fields(DAYS[first])
-        channel = rng.choice(CHANNELS)
-        for day in DAYS[first : first + rng.randint(1, 4)]:
-            if rng.random() < 0.85 and (channel, day) != ("two", DAYS[-2]):
-                row = (day, mostly(heading, ["21 Dec"]), mostly(clock, CLOCKS), *rest)
-                feeds = ["three", "three-east", "three-west"] if channel == "three" else [channel] * mostly(1, [2])
-                listings += [(*row, feed, moment(day, [3, 3, 3, 6, 30, 66])) for feed in feeds]
-    listings += [(day, *fields(day), "sporadic", moment(day, [3, 15])) for day in DAYS[::2]]
-    rng.shuffle(listings)
-
-    channel_aliases = [("one", "TV"), ("one-hd", "TV"), ("two", "TV1"), ("two", "Two"), ("three", ""), ("", "Blank")]
-    channel_aliases += [("three", None), (None, "TV"), (None, None), ("unused", "Unused")]
-    comp_aliases = [
-        (grp, comp, mostly(rng.choice(["C", "D"]), [None, "nan"])) for grp in GROUPS for comp in [*COMPS, "Cup", None]
-    ]
-    comp_aliases.append(("Football", "Cup", "C"))
-    team_aliases = [
-        (grp, name, mostly(rng.choice(TARGETS), [None]))
-        for grp in GROUPS
-        for name in [*TEAMS, *TARGETS[:9], "Otters", None]
-    ]
-
-    responses = []
-    for _ in range(4000):
-        comp, home, away = rng.choice(["C", "D", "nan"]), rng.choice(TARGETS), rng.choice(TARGETS)
-        key = f"{comp}_{december(rng.randint(16, 24))}_{home}_vs_{away}"
-        fixtures = [
-            (rng.choice([str, int])(rng.randint(1, 90)), mostly("no", ["yes", "Yes", None]))
-            for _ in range(mostly(1, [3]))
-        ]
-        body = answer(*fixtures) if rng.random() < 0.75 else rng.choice(BAD_BODIES)
-        responses.append((len(responses) - 5, key, moment(rng.choice(DAYS), [3, 6, 6.25, 24]), body))
-
-    edits = []
-    for edit_id in range(120):
-        kind, (*grp, source, target) = rng.choice(
-            [("channel", rng.choice(channel_aliases)), ("comp", rng.choice(comp_aliases))] + [
-                ("team", rng.choice(team_aliases))
-            ] * 3
-        )
-        grp = mostly(grp[0] if grp else None, [None, "Golf"])
-        operation = mostly(rng.choice(["add", "remove"]), ["Add"])
-        edits.append(
-            (
-                edit_id,
-                moment(rng.choice(DAYS), [0, 9]),
-                mostly(kind, ["venue"]),
-                grp,
-                operation,
-                source,
-                mostly(target, TARGETS),
-            )
+    def raw_listings(self):
+        rows = [(day, *self.listing_fields(day), "sporadic", self.moment(day, [3, 15])) for day in DAYS[::2]]
+        for _ in range(260):
+            first, channel = self.randrange(len(DAYS)), self.choice(CHANNELS)
+            heading, clock, *rest = self.listing_fields(DAYS[first])
+            for day in DAYS[first : first + self.randint(1, 4)]:
+                if self.random() < 0.85 and (channel, day) != ("two", DAYS[-2]):
+                    row = (day, self.mostly(heading, ["21 Dec"]), self.mostly(clock, CLOCKS), *rest)
+                    copies = ["three-east", "three-west"] if channel == "three" else self.mostly([], [[channel]])
+                    rows += [(*row, feed, self.moment(day, [3, 3, 3, 6, 30, 66])) for feed in [channel, *copies]]
+        self.shuffle(rows)
+        return [(3 * seq - 20, *row) for seq, row in enumerate(rows)]
+
+    def guide_pages(self):
+        pages = []
+        for day in map(december, (20, 21, 22, 25)):
+            for channel in self.choices(CHANNELS, k=9):
+                html = guide_html(*(self.section(day) for _ in range(8)))
+                html = self.choice([html] * 6 + [None, "", html[:300], "<HTML></HTML>"])
+                served_on = [day, *self.choice([[], [], [day], [december(22)]])]
+                pages += [(on, channel, self.moment(on, [2]), html) for on in served_on]
+        self.shuffle(pages)
+        return [((page_id - 20) * 2**57, *page) for page_id, page in enumerate(pages)]
+
+    def section(self, day):
+        heading, clock, sport, teams, comp = (escape(text or "") for text in self.listing_fields(day))
+        return heading, [clock, sport, "Live", *self.mostly([teams, comp], [[f"{comp}:{teams}"]])]
+
+    def comp_aliases(self):
+        sources = product(GROUPS, [*COMPS, "Cup", None])
+        rows = [(*source, self.mostly(self.choice(["C", "D"]), [None, "nan"])) for source in sources]
+        return [*rows, ("Football", "Cup", "C")]
+
+    def team_aliases(self):
+        sources = product(GROUPS, [*TEAMS, *TARGETS[:9], "Otters", None])
+        return [(*source, self.mostly(self.choice(TARGETS), [None])) for source in sources]
+
+    def alias_edit(self, edit_id, aliases_by_kind):
+        kind = self.choice(["channel", "comp", "team", "team", "team"])
+        *grp, source, target = self.choice(aliases_by_kind[kind])
+        return (
+            edit_id,
+            self.moment(self.choice(DAYS), [0, 9]),
+            self.mostly(kind, ["venue"]),
+            self.mostly(grp[0] if grp else None, [None, "Golf"]),
+            self.mostly(self.choice(["add", "remove"]), ["Add"]),
+            source,
+            self.mostly(target, TARGETS),
         )
 
-    pages = []
-    for day in (december(20), december(21), december(22), december(25)):
-        for channel in rng.choices(CHANNELS, k=9):
-            rows = [[escape(text or "") for text in fields(day)] for _ in range(8)]
-            html = guide_html(
-                *((row[0], [*row[1:3], "Live", *mostly(row[3:], [[f"{row[4]}:{row[3]}"]])]) for row in rows)
-            )
-            html = rng.choice([html] * 6 + [None, "", html[:300], "<HTML></HTML>"])
-            pages += [
-                (on, channel, moment(on, [2]), html) for on in [day] + rng.choice([[], [], [day], [december(22)]])
-            ]
-    rng.shuffle(pages)
-
-    def csv_line(day):
+    def lookup_response(self, response_id):
+        comp, home, away = self.choice(["C", "D", "nan"]), self.choice(TARGETS), self.choice(TARGETS)
+        key = f"{comp}_{december(self.randint(16, 24))}_{home}_vs_{away}"
+        ids = [self.choice([str, int])(self.randint(1, 90)) for _ in range(self.mostly(1, [3]))]
+        found = answer(*((fixture_id, self.mostly("no", ["yes", "Yes", None])) for fixture_id in ids))
+        body = found if self.random() < 0.75 else self.choice(BAD_BODIES)
+        return response_id, key, self.moment(self.choice(DAYS), [3, 6, 6.25, 24]), body
+
+    def broadcast_link(self):
+        return str(self.randint(1, 99)), self.choice(["TV", "tv", "Two", "", None])
+
+    def snapshot_files(self):
+        files = [(f"north/x/logs/scraped_{label}_df.csv", "a,b\n") for label in ("2025_13_01", "copy")]
+        for desk, grp, day in product(("north", "south"), GROUPS, map(december, (12, 13, 14, 17))):
+            header = self.mostly("date,time,sport,channel,comp,ht,at", [""])
+            lines = [header, *(self.csv_line(day) for _ in range(self.mostly(9, [0])))]
+            text = self.choice(["\n", "\r\n"]).join(lines)
+            if self.random() < 0.85:
+                files.append((f"{desk}/{grp}/logs/scraped_{day:%Y_%m_%d}_df.csv", text))
+        return files
+
+    def csv_line(self, day):
+        airs = self.mostly(str(day + timedelta(self.randint(0, 2))), ["2025-02-30", "2025-1-1", ""])
+        names = self.mostly("TV", ["Gone"]), self.mostly("C", [""]), "A", self.choice(TARGETS)
         text = io.StringIO()
-        cells = [mostly(str(day + timedelta(rng.randint(0, 2))), ["2025-02-30", "2025-1-1", ""]), "7:30PM", "Football"]
-        csv.writer(text, lineterminator="").writerow(
-            [*cells, mostly("TV", ["Gone"]), mostly("C", [""]), "A", rng.choice(TARGETS)]
-        )
+        csv.writer(text, lineterminator="").writerow([airs, "7:30PM", "Football", *names])
         line = text.getvalue()
-        return mostly(line, ["", line[:20], f"{line},extra", f'{line[:-1]},"open', line.replace("Foot", 'Fo"ot')])
-
-    files = [(f"north/x/logs/scraped_{label}_df.csv", "a,b\n") for label in ("2025_13_01", "copy")]
-    for desk, grp, number in (
-        (desk, grp, number) for desk in ("north", "south") for grp in GROUPS for number in (12, 13, 14, 17)
-    ):
-        lines = [
-            mostly("date,time,sport,channel,comp,ht,at", [""]),
-            *(csv_line(december(number)) for _ in range(mostly(9, [0]))),
-        ]
-        if rng.random() < 0.85:
-            files.append((f"{desk}/{grp}/logs/scraped_2025_12_{number}_df.csv", rng.choice(["\n", "\r\n"]).join(lines)))
-
-    entries = []
-    for _ in range(200):
-        body = f"{rng.choice(TARGETS)} vs {rng.choice(TARGETS)} on {rng.choice(['TV', 'on TV', 'x vs y', ''])}"
-        message = f"*** {body} " + rng.choice(
-            ["added.", *(f"cannot be found. Error Code: {code} ***" for code in "TKJt")]
-        )
-        stamp = mostly(
-            f"{date(2025, 12, rng.randint(1, 4))} 06:00:00", [None, "2025-12-01 24:00:00", "2025-12-1 6:00:00"]
-        )
-        entries.append(
-            (rng.choice(["added", "error"]), stamp, mostly(message, [None, f"{message}\n", "*** A on B added."]))
+        return self.mostly(line, ["", line[:20], f"{line},extra", f'{line[:-1]},"open', line.replace("Foot", 'Fo"ot')])
+
+    def audit_entry(self):
+        body = f"{self.choice(TARGETS)} vs {self.choice(TARGETS)} on {self.choice(['TV', 'on TV', 'x vs y', ''])}"
+        ending = self.choice(["added.", *(f"cannot be found. Error Code: {code} ***" for code in "TKJt")])
+        message, stamp = f"*** {body} {ending}", f"{december(self.randint(1, 4))} 06:00:00"
+        return (
+            self.choice(["added", "error"]),
+            self.mostly(stamp, [None, "2025-12-01 24:00:00", "2025-12-1 6:00:00"]),
+            self.mostly(message, [None, f"{message}\n", "*** A on B added."]),
         )
 
+
+def awkward_tables(seed=7):
+    world = World(seed)
+    aliases = {"channel": CHANNEL_ALIASES, "comp": world.comp_aliases(), "team": world.team_aliases()}
+    may_repeat = {
+        **{f"{kind}_aliases": rows for kind, rows in aliases.items()},
+        "alias_edits": [world.alias_edit(edit_id, aliases) for edit_id in range(120)],
+        "legacy_watchlist": [(comp,) for comp in ("Cup", "Cup", "League", "", "null", "Friendly")],
+        "lookup_responses": [world.lookup_response(response_id) for response_id in range(-5, 4000)],
+        "broadcast_links": [world.broadcast_link() for _ in range(200)],
+        "audit_entries": [world.audit_entry() for _ in range(200)],
+    }
     return {
-        "raw_listings": [(3 * seq - 20, *row) for seq, row in enumerate(listings)],
-        "guide_pages": [((page_id - 20) * 2**57, *page) for page_id, page in enumerate(pages)],
-        "channel_aliases": with_repeats(channel_aliases),
-        "comp_aliases": with_repeats(comp_aliases),
-        "team_aliases": with_repeats(team_aliases),
-        "alias_edits": with_repeats(edits),
-        "legacy_watchlist": [("Cup",), ("Cup",), ("League",), ("",), ("null",), ("Friendly",)],
-        "lookup_responses": with_repeats(responses),
-        "broadcast_links": with_repeats(
-            [(str(rng.randint(1, 99)), rng.choice(["TV", "tv", "Two", "", None])) for _ in range(200)]
-        ),
-        "snapshot_files": files,
-        "audit_entries": with_repeats(entries),
+        "raw_listings": world.raw_listings(),
+        "guide_pages": world.guide_pages(),
+        "snapshot_files": world.snapshot_files(),
+        **{name: world.with_repeats(rows) for name, rows in may_repeat.items()},
     }

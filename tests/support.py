@@ -96,6 +96,11 @@ def listing(
     return seq, december(day), heading, clock, sport, teams, comp, channel, datetime.combine(december(day), time(3))
 
 
+def sighting(day, home="A", airs=20, clock="19:30", grp=NORTH, comp=None, away="B"):
+    """A snapshot row."""
+    return grp, december(day), day, december(airs), clock, "Football", "One", comp, home, away
+
+
 def alias_tables(grp=NORTH, channels=(), comps=(), teams=()):
     """Aliases that resolve the default ``listing``, plus the given pairs."""
     return {

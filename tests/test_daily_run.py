@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from airledger.cli import main
-from airledger.errors import MissingSnapshotError, SchemaError
+from airledger.errors import MissingSnapshotError, SchemaError, UnknownGroupError
 from airledger.plain_sql import plain_sql
 from airledger.plans.daily import completed_stages, daily_run
 from airledger.plans.delta import DELTAS
@@ -77,10 +77,20 @@ def test_a_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, store, aw
         assert {written.version for written in store[spec].partitions().values()} == {1}
 
 
+def test_a_run_each_morning_ends_like_one_run_for_all_days(spark, store, awkward_dir, unbroken):
+    counts = Counter()
+    for day in sorted({row[0] for row in unbroken[0]}):
+        counts += bag(daily_run(spark, awkward_dir, store.root, run_dates=[day]))
+    assert counts == unbroken[0]
+    assert contents(store) == contents(unbroken[1])
+
+
 def test_nothing_is_written_if_an_input_is_wrong(spark, tmp_path):
     folder = write_inputs(tmp_path / "in")
     with pytest.raises(MissingSnapshotError, match="2025-12-01"):
         daily_run(spark, folder, str(tmp_path / "out"), run_dates=[december(1)])
+    with pytest.raises(UnknownGroupError, match="Rugby Onion"):
+        daily_run(spark, folder, str(tmp_path / "out"), groups=["Rugby Onion"])
     pq.write_table(arrow_table("fixture_id bigint", []), tmp_path / "in/broadcast_links.parquet/0.parquet")
     with pytest.raises(
         SchemaError, match="fixture_id should be string but is bigint.*channel should be string but is missing"

@@ -8,11 +8,7 @@ from airledger.errors import MissingSnapshotError
 from airledger.plans.delta import DELTAS, deltas, rebuild_deltas, run_delta
 from airledger.plans.resolve import store_snapshots
 from airledger.schemas import SNAPSHOT_SCHEMA
-from tests.support import NORTH, aliases, bag, december, frame, listing, tuples
-
-
-def sighting(day, home="A", airs=20, clock="19:30", grp=NORTH):
-    return grp, december(day), day, december(airs), clock, "Football", "One", None, home, "B"
+from tests.support import NORTH, aliases, bag, december, frame, listing, sighting, tuples
 
 
 @pytest.mark.parametrize("window_days", [2, 3])

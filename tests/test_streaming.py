@@ -4,15 +4,30 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.plans.backfill import all_deltas
+from airledger.plans.delta import backfill_deltas
 from airledger.plans.resolve import SNAPSHOTS
+from airledger.schemas import INPUT_TABLES
 from airledger.sources.inputs import Inputs
 from airledger.streaming import listings, pages, responses
 from tests.page_tree import listings_of
-from tests.support import aliases, bag, duck, listing, read_table, sql_bag, stop_before, tuples, write_inputs
+from tests.support import (
+    alias_tables,
+    aliases,
+    arrow_table,
+    bag,
+    duck,
+    listing,
+    read_table,
+    sql_bag,
+    stop_before,
+    tuples,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -120,6 +135,14 @@ def test_error_rates(store, deliver, awkward_dir):
     )
 
 
+def test_listings_may_land_in_folders_by_day(spark, static, awkward_dir, tmp_path):
+    static["raw_listings"].write.partitionBy("snapshot_date").parquet(str(tmp_path / "raw_listings.parquet"))
+    folder = write_inputs(tmp_path, **{name: read_table(awkward_dir, name) for name in alias_tables()})
+    expected = sql_bag(duck(awkward_dir), "stream_daily_delta")
+    assert bag(backfill_deltas(spark, folder).drop("row_no")) == expected
+    assert bag(listings.stream_daily_delta(spark, folder)) == expected
+
+
 def test_a_late_row_empties_a_stored_delta(spark, store, tmp_path):
     def delta_after(row):
         stream = Inputs(spark, write_inputs(tmp_path / "landing", raw_listings=[row])).stream("raw_listings")
@@ -142,3 +165,17 @@ def test_a_silence_opens_closes_and_is_cancelled_by_a_late_row(spark, store, tmp
     assert silences_after(("one", 0), ("two", 40)) == [("one", start, None, 40 * 60)]
     assert silences_after(("one", 72)) == [("one", start, start + timedelta(3), 72 * 60)]
     assert silences_after(("one", 36)) == []
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, store, tmp_path):
+    stream = Inputs(spark, write_inputs(tmp_path / "landing")).stream("raw_listings")
+    query = listings.announce_first_sightings(store, stream, aliases(spark), every="1 second")
+    try:
+        for rows in ([listing(2)], [listing(1, day=14), listing(3, heading="21 December")]):
+            draft = tmp_path / "draft.parquet"
+            pq.write_table(arrow_table(INPUT_TABLES["raw_listings"], rows), draft)
+            draft.rename(tmp_path / f"landing/raw_listings.parquet/from-{rows[0][0]}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(tuples(store[listings.ANNOUNCEMENTS].read(), "seq")) == [(2,), (3,)]
