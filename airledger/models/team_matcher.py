@@ -6,6 +6,7 @@ alias hidden, and once more with a letter dropped, since the lists hold few of t
 """
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,17 @@ from airledger.models.scoring import fit_score, share_true
 from airledger.operators.aliases import usable
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
+from airledger.operators.ranking import with_position
 from airledger.reports.teams import all_unmatched_names
 from airledger.session import run_together
-from airledger.sources.inputs import Inputs, spread
+from airledger.sources.inputs import Inputs, latest_day, spread
 from airledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Below this confidence no team is proposed.
+# The confidence from which a team is named at all, and from which it is worth drafting an alias for.
 MIN_SCORE = 0.2
+MIN_EDIT_SCORE = 0.5
 
 
 def _likeness(a: str, b: str) -> str:
@@ -129,6 +132,30 @@ def agreement_with_edits(matches: DataFrame, team_aliases: DataFrame, edits: Dat
     )
 
 
+def draft_edits(unmatched: DataFrame, team_aliases: DataFrame, edits: DataFrame, day: date) -> DataFrame:
+    """Confident matches as alias edits made on ``day``, numbered after ``edits`` with the costliest names first.
+
+    Names that someone has decided on already are left alone: those with a pending edit or a blank alias.
+    """
+    pending = edits.where("alias_kind = 'team'").selectExpr("grp", "source_name AS name").distinct()
+    undecided = materialize(unmatched.where("NOT blank_alias").join(pending, ["grp", "name"], "left_anti"))
+    confident = match_teams(undecided, team_aliases).where(F.col("score") >= MIN_EDIT_SCORE)
+    last_id = edits.selectExpr("coalesce(max(edit_id), 0)").collect()[0][0]
+    drafts = confident.join(undecided, ["grp", "name"]).withColumn("alias_kind", F.lit("team"))
+    numbered = with_position(drafts, ["alias_kind"], [F.desc("listings"), "grp", "name"], "edit_id", last_id + 1)
+    return numbered.selectExpr(
+        "edit_id",
+        f"TIMESTAMP_NTZ'{day}' AS edited_at",
+        "alias_kind",
+        "grp",
+        "'add' AS edit_op",
+        "name AS source_name",
+        "target_name",
+        "listings",
+        "score",
+    )
+
+
 def learn_team_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed canonical team for every unmatched name. The pending alias edits serve only to measure it."""
     inputs = Inputs(spark, data_dir)
@@ -136,3 +163,10 @@ def learn_team_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     quality = agreement_with_edits(matches, inputs["team_aliases"], inputs["alias_edits"])
     log.info("Team matcher: agreement %s with the edits on %d names", *quality)
     return matches
+
+
+def propose_alias_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New team aliases drafted from the confident matches, in the form of the edit feed, to check and then merge."""
+    inputs = Inputs(spark, data_dir)
+    day = latest_day(inputs["raw_listings"])
+    return draft_edits(all_unmatched_names(inputs), inputs["team_aliases"], inputs["alias_edits"], day)

@@ -60,7 +60,7 @@ def distances_to_seeds(edges: DataFrame, seeds: DataFrame, nearest_only: bool =
     paths = materialize(_first_paths(edges.where("node != other").distinct()))
     can_double = True
     while True:
-        learned = paths.join(reached.withColumnRenamed("node", "end"), "end")
+        learned = join_on(paths, reached.withColumnRenamed("node", "end"), ["end"])
         offers = (
             reached.selectExpr("node", "label", "hops", "false AS is_new")
             .union(learned.selectExpr("node", "label", "length + hops", "true"))
@@ -103,11 +103,13 @@ def _first_paths(edges: DataFrame) -> DataFrame:
 
 
 def _doubled(paths: DataFrame) -> DataFrame:
+    """Extend each path that has an ``onward`` step by the path that starts with it. The others skip the shuffle."""
     sequels = paths.selectExpr("node AS end", "step AS onward", "struct(end, length, onward) AS sequel")
-    return paths.join(sequels, ["end", "onward"], "left").selectExpr(
+    extended = paths.join(sequels, ["end", "onward"]).selectExpr(
         "node",
         "step",
-        "coalesce(sequel.end, end) AS end",
-        "length + coalesce(sequel.length, 0) AS length",
+        "sequel.end",
+        "length + sequel.length AS length",
         f"IF(length + sequel.length < {_LONGEST_PATH}, sequel.onward, NULL) AS onward",
     )
+    return extended.unionByName(paths.where("onward IS NULL"))

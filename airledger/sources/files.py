@@ -23,7 +23,8 @@ class Files:
     def _locate_plain(self, path: str) -> tuple[JavaObject, JavaObject]:
         # A local checksum file would make a CSV unreadable as soon as someone edits it by hand.
         system, location = self.locate(path)
-        return (system.getRaw() if system.getScheme() == "file" else system), location
+        wrapped = system.getChildFileSystems() if system.getUri().getScheme() == "file" else None
+        return (wrapped[0] if wrapped else system), location
 
     def exists(self, path: str) -> bool:
         system, location = self.locate(path)
