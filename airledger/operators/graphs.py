@@ -29,13 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass each node merges into the member of its neighbourhood that a fresh hash ranks first. That
     shrinks any graph by a constant factor, so even a long chain takes only logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). In every other pass a node may
+    not choose itself, which merges all the spokes of a hub at once.
     """
     edges = materialize(both_ways(edges).distinct())
     merges = []
     while not merges or not edges.isEmpty():
-        ranked = [f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS name)" for end in ("node", "other")]
-        leaders = edges.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).name AS leader"))
+        own, other = (f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS name)" for end in ("node", "other"))
+        choice = other if len(merges) % 2 else f"least({own}, {other})"
+        leaders = edges.groupBy("node").agg(F.expr(f"min({choice}).name AS leader"))
         merges.append(leaders)
         half_moved = join_on(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
         moved = join_on(half_moved, leaders, ["node"]).selectExpr("leader AS node", "other")

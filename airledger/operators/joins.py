@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TILE_ROWS = 1024
+
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, with nulls equal.
@@ -17,3 +19,37 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"lookup_side_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but costly. Adaptive execution, which goes by bytes, won't merge these tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner many-to-many join in which no task does a popular key's whole product.
+
+    Adaptive execution splits by input size, so it misses a key with few rows and many pairs. Here each key's
+    product is cut into tiles of about ``tile_rows`` rows a side, which are dealt out like keys of their own.
+    Rows with a null key match nothing, and each side is read twice.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    grid = (
+        sides.groupBy(*keys)
+        .agg(
+            F.expr(f"int(ceil(count_if(is_left) / {tile_rows})) AS left_tiles"),
+            F.expr(f"int(ceil(count_if(NOT is_left) / {tile_rows})) AS right_tiles"),
+        )
+        .where("left_tiles > 0 AND right_tiles > 0")
+    )
+    tile = [*keys, "left_tile", "right_tile"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = join_on(rows, grid, keys).select(
+            *rows.columns,
+            F.pmod(F.hash(*rows.columns), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
+            F.expr(f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile"),
+        )
+        return deal_out(placed, *tile)
+
+    return tiled(left, "left", "right").join(tiled(right, "right", "left"), tile).drop("left_tile", "right_tile")
