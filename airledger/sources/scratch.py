@@ -1,25 +1,23 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.errors import AirledgerError
 from airledger.sources.files import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.split("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise AirledgerError("Set spark.checkpoint.dir to a folder that all executors share")
+    """The session's checkpoint folder or, if it names none, its warehouse, which all executors share as well."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    )
 
 
 def scratch_folder(spark: SparkSession) -> str:
