@@ -3,11 +3,11 @@
 An n-gram is ``ORDER`` bytes of a word in one integer, padded with zeros before the word and closed by a zero after
 it. Byte n-grams need no tokenizer for each language, and they relate a rare or inflected word to its stem.
 
-    P(byte | context, class) = (max(count - D, 0) + D * kinds * P_shared(byte | shorter context)) / total
+    P(byte | context, class) = max(count - D, 0) / total + backoff * P_shared(byte | shorter context)
 
-The counts, their total and the kinds of byte after the context are the class's own. ``P_shared`` is interpolated
-Kneser-Ney on the continuation counts of both classes together. What is rare in both classes therefore gets nearly
-the same probability from both, and is no evidence for either.
+The counts are the class's own, and ``backoff`` is the share that the discount took from them. ``P_shared`` is
+interpolated Kneser-Ney on the continuation counts of both classes together. What is rare in both classes therefore
+gets much the same probability from both, and is little evidence for either.
 """
 
 from typing import NamedTuple
@@ -18,8 +18,11 @@ import pyarrow as pa
 
 from airledger.llm.batches import edges_of, owners_of, text_bytes
 
-ORDER = 6
-DISCOUNT = 0.9
+ORDER = 7
+
+# A class's discount is above 1, so that an n-gram met in a single text is left wholly to the shared model.
+_CLASS_DISCOUNT = 1.5
+_SHARED_DISCOUNT = 0.75
 
 
 def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +49,8 @@ def smooth(grams: np.ndarray, counts: np.ndarray) -> Smoothed:
     """Estimate both models from distinct n-grams and their counts, which have one row per class."""
     shared = shared_probabilities(grams, ORDER - 1)
     contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-    probabilities, backoffs = zip(*(_interpolate(own, context_of, shared) for own in counts), strict=True)
+    by_class = (_interpolate(own, _CLASS_DISCOUNT, context_of, shared) for own in counts)
+    probabilities, backoffs = zip(*by_class, strict=True)
     return Smoothed(np.array(probabilities), contexts, np.array(backoffs))
 
 
@@ -56,11 +60,14 @@ def shared_probabilities(grams: np.ndarray, order: int) -> np.ndarray:
         return np.full(len(grams), 1 / 256)
     endings, ending_of, continuations = np.unique(grams % 256**order, return_inverse=True, return_counts=True)
     context_of = np.unique(endings >> 8, return_inverse=True)[1]
-    return _interpolate(continuations, context_of, shared_probabilities(endings, order - 1))[0][ending_of]
+    lower = shared_probabilities(endings, order - 1)
+    return _interpolate(continuations, _SHARED_DISCOUNT, context_of, lower)[0][ending_of]
 
 
-def _interpolate(counts: np.ndarray, context_of: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    kept = np.maximum(counts - DISCOUNT, 0) / np.bincount(context_of, counts).clip(min=1)[context_of]
+def _interpolate(
+    counts: np.ndarray, discount: float, context_of: np.ndarray, lower: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    kept = np.maximum(counts - discount, 0) / np.bincount(context_of, counts).clip(min=1)[context_of]
     backoff = 1 - np.bincount(context_of, kept)
     return kept + backoff[context_of] * lower, backoff
 

@@ -15,15 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import (
-    AT_PUNCTUATION,
-    Words,
-    map_slices,
-    owners_of,
-    slices,
-    sorted_distinct,
-    split_words,
-)
+from airledger.llm.batches import AT_PUNCTUATION, map_slices, owners_of, slices, split_words
 from airledger.llm.frames import text_or_empty
 from airledger.llm.kneser_ney import LikelihoodRatios, word_grams
 from airledger.sources.scratch import materialize, scratch_scope
@@ -36,14 +28,33 @@ _FOLDS = 4
 _RATES = tuple(10.0 ** (-step / 2) for step in range(11))
 
 # Added to every length, so that one odd word doesn't decide a very short text.
-_PRIOR_WORDS = 30
+_PRIOR_WORDS = 50
+
+
+class Calibration(NamedTuple):
+    """A logistic curve over the evidence, which is compressed first because a few texts have far more than most."""
+
+    scale: float = 1.0
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    def probabilities(self, evidence: np.ndarray) -> np.ndarray:
+        return _sigmoid(self.slope * np.arcsinh(evidence / self.scale) + self.intercept)
 
 
 class ToxicityModel(NamedTuple):
     ratios: LikelihoodRatios
     rate: float
-    slope: float
-    intercept: float
+    calibration: Calibration
+
+
+class _Bags(NamedTuple):
+    """How many ``times`` each ``text`` has each ``word`` of the ``vocabulary``, for the pairs that occur."""
+
+    vocabulary: pa.Array
+    text: np.ndarray
+    word: np.ndarray
+    times: np.ndarray
 
 
 def fit_toxicity(
@@ -73,11 +84,10 @@ def fit_toxicity(
         total = counts.sum(axis=0)
         ratios = LikelihoodRatios.from_counts(grams, total)
         if not total.any(axis=1).all():
-            return ToxicityModel(ratios, 1.0, 0.0, 0.0)
+            return ToxicityModel(ratios, 1.0, Calibration())
         evidence, toxic = _cross_validate(examples, [LikelihoodRatios.from_counts(grams, total - c) for c in counts])
-    fits = [(*_fit_logistic(column, toxic), rate) for column, rate in zip(evidence, _RATES, strict=True)]
-    _, slope, intercept, rate = min(fits)
-    return ToxicityModel(ratios, rate, slope, intercept)
+    _, calibration, rate = min((*_calibrate(own, toxic), rate) for own, rate in zip(evidence, _RATES, strict=True))
+    return ToxicityModel(ratios, rate, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -87,11 +97,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     There is no shuffle: repeated rows stay repeated and an empty table stays empty.
     """
     tables = docs.sparkSession.sparkContext.broadcast(tuple(model.ratios))
-    _, rate, slope, intercept = model
+    _, rate, calibration = model
 
     def score_slice(texts: pa.Array) -> pa.Array:
         (evidence,) = _evidence(texts, LikelihoodRatios(*tables.value), [rate])
-        return pa.array(_sigmoid(slope * evidence + intercept))
+        return pa.array(calibration.probabilities(evidence))
 
     scored = docs.withColumn("score", map_slices(score_slice, "double", _readable_text()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -107,16 +117,22 @@ def _readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
+def _bags(texts: pa.Array) -> _Bags:
+    words = split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
+    pairs, times = np.unique(owners_of(words.edges) << 32 | words.codes, return_counts=True)
+    return _Bags(words.vocabulary, pairs >> 32, pairs & (2**32 - 1), times)
 
 
 def _evidence(texts: pa.Array, ratios: LikelihoodRatios, rates: Sequence[float]) -> list[np.ndarray]:
-    """For each rate, each text's toxic minus its ordinary log-likelihood, per word."""
-    words = _words(texts)
-    odds = np.exp(ratios.of_words(words.vocabulary).clip(-30, 30))
-    owners, lengths = owners_of(words.edges), np.diff(words.edges) + _PRIOR_WORDS
-    return [np.bincount(owners, np.log1p(rate * (odds - 1))[words.codes], len(texts)) / lengths for rate in rates]
+    """For each rate, each text's toxic minus its ordinary log-likelihood, per word.
+
+    Repeats of a word aren't independent draws, so n of them weigh as √n.
+    """
+    bags = _bags(texts)
+    odds, weights = np.exp(ratios.of_words(bags.vocabulary).clip(-30, 30)), np.sqrt(bags.times)
+    lengths = np.bincount(bags.text, bags.times, len(texts)) + _PRIOR_WORDS
+    by_word = (np.log1p(rate * (odds - 1)) for rate in rates)
+    return [np.bincount(bags.text, weights * own[bags.word], len(texts)) / lengths for own in by_word]
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Array]]:
@@ -133,12 +149,10 @@ def _count_grams(examples: DataFrame, max_grams: int) -> tuple[np.ndarray, np.nd
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, toxic, texts in _cells(batches):
-            words = _words(texts)
-            kinds = len(words.vocabulary)
-            texts_with = np.bincount(sorted_distinct(owners_of(words.edges) * kinds + words.codes) % max(kinds, 1))
-            grams, edges = word_grams(words.vocabulary)
+            bags = _bags(texts)
+            grams, edges = word_grams(bags.vocabulary)
             coded = pa.array(grams).dictionary_encode()
-            counts = np.bincount(coded.indices, np.repeat(texts_with, np.diff(edges))).astype(np.int64)
+            counts = np.bincount(coded.indices, np.repeat(np.bincount(bags.word), np.diff(edges))).astype(np.int64)
             cell = np.full(len(counts), 2 * fold + toxic, np.int32)
             yield pa.record_batch({"gram": coded.dictionary, "cell": cell, "count": counts})
 
@@ -175,11 +189,11 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """The loss, slope and intercept of Platt's calibration, by Newton steps that are halved until they help."""
+def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, Calibration]:
+    """The loss and the curve of Platt's calibration, by Newton steps that are halved until they help."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     scale = np.abs(evidence).mean() or 1.0
-    inputs = np.column_stack([evidence / scale, np.ones(len(evidence))])
+    inputs = np.column_stack([np.arcsinh(evidence / scale), np.ones(len(evidence))])
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
@@ -195,4 +209,4 @@ def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float
         if better is None:
             break
         weights = better
-    return loss(weights), float(weights[0] / scale), float(weights[1])
+    return loss(weights), Calibration(float(scale), *weights.tolist())
