@@ -91,7 +91,7 @@ class Nodes:
     def _sibling_features(self, element: np.ndarray, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
         size, parent = len(self.parent), self.parent
         siblings = np.bincount(parent, minlength=size)[parent]
-        alike = [np.bincount(parent, values, size)[parent] / siblings for values in (self._marked(Mark.PARAGRAPH), chars)]
+        alike = [np.bincount(parent, own, size)[parent] / siblings for own in (self._marked(Mark.PARAGRAPH), chars)]
         earlier = np.flatnonzero(self.end < self.end[parent])
         neighbours = np.full((4, size), -1.0)
         neighbours[:2, earlier] = chars[self.end[earlier]], link_density[self.end[earlier]]

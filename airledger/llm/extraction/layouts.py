@@ -34,13 +34,13 @@ class _Site:
             column = self._part("main", "main content main-content primary", column)
         columns = [column, *(self._sidebar() for _ in range(2) if self._chance(0.35))]
         self._random.shuffle(columns)
-        if not self._uses_tags and self._chance(0.25):
-            middle = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</tr></table>"
-        else:
-            middle = self._wrapped("".join(columns))
         top = self._some(0.7, self._header, self._menu) + self._some(0.35, self._notice, self._advert)
         bottom = self._some(0.2, self._links, self._form, self._advert) + self._some(0.95, self._footer)
-        body = self._wrapped(top + middle + bottom) + self._some(0.2, self._notice)
+        if not self._uses_tags and self._chance(0.3):
+            rows = ("<tr>" + "".join(map(self._cell, row)) for row in ([top], columns, [bottom]))
+            body = f"<table>{''.join(rows)}</table>"
+        else:
+            body = self._wrapped(top + self._wrapped("".join(columns)) + bottom) + self._some(0.2, self._notice)
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.05) else body}</body></html>"
 
     def _chance(self, probability: float) -> bool:
@@ -75,7 +75,7 @@ class _Site:
     def _part(self, tag: str, names: str, inner: str, label: str = "") -> str:
         """An element that says what it is by its tag, by one of its names, by both or by neither."""
         tag = tag if self._chance(self._uses_tags) else "div"
-        named = self._chance(max(self._uses_names, 0.9 * self._uses_tags) if tag in ("div", "section") else self._uses_names)
+        named = self._chance(0.97 if self._uses_names and tag in ("div", "section") else self._uses_names)
         return f'<{tag} class="{self._random.choice(names.split()) if named else ""}"{label}>{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
@@ -83,24 +83,34 @@ class _Site:
             inner = self._part("div", "wrapper container row page site-content with-sidebar has-ads nav-closed", inner)
         return inner
 
+    def _cell(self, inner: str) -> str:
+        """A table cell around the parts, or in place of their one element."""
+        if inner.startswith("<div") and inner.endswith("</div>") and inner.count("<div") == 1:
+            return f"<td{inner.removeprefix('<div').removesuffix('</div>')}</td>"
+        return f"<td>{inner}</td>"
+
     def _headline(self) -> str:
-        tag = self._random.choice(["h1"] * 8 + ["h2"])
+        tag = self._random.choice(["h1"] * 4 + ["h2"])
         return f"<{tag}>{self._link(7) if self._chance(0.06) else self._words(7)}</{tag}>" if self._chance(0.9) else ""
 
     def _article(self, headline: str) -> str:
         if self._chance(0.03):
             return ""
         opening, closing = self._random.choice([("<p>", "</p>")] * 7 + [("<div>", "</div>"), ("", "<br><br>")])
-        blocks = [f"{opening}{self._prose(self._paragraph_words)}{closing}"]
-        for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 9, 14, 24])):
-            blocks.append(f"{opening}{self._prose(self._paragraph_words)}{closing}" if self._chance(0.8) else self._extra())
+
+        def paragraph() -> str:
+            return f"{opening}{self._prose(self._paragraph_words)}{closing}"
+
+        length = self._random.choice([0, 1, 1, 2, 3, 4, 6, 9, 16])
+        blocks = [paragraph(), *(paragraph() if self._chance(0.8) else self._extra() for _ in range(length))]
+        if self._chance(0.25):
+            tag, step = self._random.choice(["section", "div"]), self._random.randint(1, 3)
+            sections = (self._title() + "".join(blocks[at : at + step]) for at in range(0, len(blocks), step))
+            blocks = [f"<{tag}>{section}</{tag}>" for section in sections]
         if self._chance(0.45):
             for part in (self._advert, self._advert, self._links, self._notice, self._form, self._sidebar):
                 if self._chance(0.25 if self._uses_names or part in (self._links, self._form) else 0):
                     blocks.insert(self._random.randint(0, len(blocks)), part())
-        if len(blocks) > 3 and self._chance(0.2):
-            tag, step = self._random.choice(["section", "div"]), self._random.randint(1, 4)
-            blocks = [f"<{tag}>{''.join(blocks[at : at + step])}</{tag}>" for at in range(0, len(blocks), step)]
         body = "".join(blocks)
         while self._chance(0.3):
             body = self._part("div", "entry-content article-body text inner", body)
@@ -108,7 +118,8 @@ class _Site:
             byline = f'<p class="byline"{_NOT_MAIN}>{self._prose(4)}</p>' if self._chance(self._uses_names / 2) else ""
             headline = self._part("header", "entry-header title", headline + byline)
         inner = headline + body + self._some(0.12 if self._uses_names else 0, self._footer, self._comments)
-        return self._part("article", "post article story entry content post-with-comments", inner, _MAIN)
+        tag = self._random.choice(["article"] * 4 + ["main"])
+        return self._part(tag, "post article story entry content main post-with-comments", inner, _MAIN)
 
     def _extra(self) -> str:
         def row() -> str:
@@ -152,7 +163,8 @@ class _Site:
         return f'<div class="{"ad" if self._uses_names else ""}"{_NOT_MAIN}>{inner}</div>'
 
     def _notice(self) -> str:
-        tag, inner = ("p", self._prose(25)) if self._chance(0.2) else ("div", self._lines(30) + self._some(0.5, self._link))
+        tag = "p" if self._chance(0.2) else "div"
+        inner = self._prose(25) if tag == "p" else self._lines(30) + self._some(0.5, self._link)
         return f'<{tag} class="{"notice" if self._uses_names else ""}"{_NOT_MAIN}>{inner}</{tag}>'
 
     def _form(self) -> str:
