@@ -233,7 +233,7 @@ def _end_to_end(docs: DataFrame) -> DataFrame:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     piles = docs.groupBy("source_no", "pile").agg(F.sum("size").alias("size"))
-    piles = piles.select("source_no", "pile", words_before(Window.partitionBy("source_no").orderBy("pile")).alias("base"))
+    piles = piles.withColumn("base", words_before(Window.partitionBy("source_no").orderBy("pile"))).drop("size")
     start = F.col("base") + words_before(Window.partitionBy("source_no", "pile").orderBy("draw", "row_key"))
     return docs.join(piles, ["source_no", "pile"]).withColumn("start", start).drop("draw", "piles", "pile", "base")
 
