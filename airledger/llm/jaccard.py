@@ -94,9 +94,14 @@ class JaccardJoin:
         )
         postings = materialize(join_on(postings, mixed.where("is_mixed").drop("is_mixed"), ["shingle"]))
         probes, answers = postings.where("one.family != main"), postings.selectExpr("shingle", "one AS other")
-        meetings = tiled_join(probes, answers, ["shingle"], self._tile_rows)
-        candidates = self._candidates(meetings.where("other.family = main OR one.family < other.family"))
-        return self._verified(candidates.select("set_id", "other_id", *carried))
+        meetings = (
+            tiled_join(probes, answers, ["shingle"], self._tile_rows)
+            .where("other.family = main OR one.family < other.family")
+            # Which of two sets probes differs from shingle to shingle, but their matches must be counted together.
+            .selectExpr("one.family < other.family AS in_order", "one", "other")
+            .selectExpr("IF(in_order, one, other) AS one", "IF(in_order, other, one) AS other")
+        )
+        return self._verified(self._candidates(meetings).select("set_id", "other_id", *carried))
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
         """The pairs that meet at as many early enough shingles as the less demanding of the two asks for."""
