@@ -14,13 +14,14 @@ from airledger.llm.batches import map_slices
 from airledger.llm.extraction.boosting import BoostedTrees, fit_trees
 from airledger.llm.extraction.features import Nodes
 from airledger.llm.extraction.layouts import layout_pages
+from airledger.llm.frames import hash_sample
 
 MAX_TRAINING_PAGES = 1500
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees:
     """Train on at most ``max_pages`` pages, chosen by hash, whose ``html`` has the labels that ``dom`` describes."""
-    sample = labelled.select("html").where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = hash_sample(labelled.select("html").where("html IS NOT NULL"), "html", max_pages)
     return _fit(sample.toArrow()["html"].to_pylist())
 
 

@@ -91,7 +91,8 @@ class _Site:
 
     def _headline(self) -> str:
         tag = self._random.choice(["h1"] * 4 + ["h2"])
-        return f"<{tag}>{self._link(7) if self._chance(0.06) else self._words(7)}</{tag}>" if self._chance(0.9) else ""
+        title = self._link(7) if self._chance(0.06) else self._words(7)
+        return f"<{tag}{_MAIN}>{title}</{tag}>" if self._chance(0.9) else ""
 
     def _article(self, headline: str) -> str:
         if self._chance(0.03):

@@ -32,3 +32,9 @@ def keyed(rows: DataFrame) -> DataFrame:
 def attach_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each decision the ``row`` that its ``row_key`` names. Repeated rows are combined before the shuffle."""
     return keyed(rows).dropDuplicates(["row_key"]).join(decisions, "row_key")
+
+
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """All rows, or at most ``size`` that a hash of ``key`` chooses. Only about twice as many are ever sorted."""
+    draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, *rows.columns).limit(size)

@@ -72,9 +72,10 @@ def scan_licenses(
     blocks = rows.selectExpr("serial", "inline(blocks)")
     frequencies = dict(blocks.selectExpr("explode(tokens) AS token").groupBy("token").count().collect())
     ranks, prefixes = catalogue.prefix_index(frequencies, Fraction(threshold).limit_denominator(10**6))
+    rank_of = F.expr(f"array({', '.join(map(str, ranks))})")
 
     notices = (
-        blocks.withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: F.lit(ranks)[token.cast("int")])))
+        blocks.withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: rank_of[token.cast("int")])))
         .selectExpr("serial", "first_word", "n_words", "ranks", "posexplode(ranks) AS (position, rank)")
         .join(F.broadcast(docs.sparkSession.createDataFrame(prefixes)), "rank")
         .where("size(ranks) >= needed AND size(ranks) - position >= needed")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.batches import list_array, map_slices
 from airledger.llm.cover_tree import LEAF_SIZE, NO_SCORE, SLACK, CoverTree, build_tree, cover, search_trees
+from airledger.llm.frames import hash_sample
 from airledger.operators.joins import deal_out, join_on
 from airledger.operators.ranking import top_rows
 from airledger.sources.scratch import materialize
@@ -89,9 +90,9 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _fit_centers(data: DataFrame, width: int, cells: int) -> np.ndarray:
-    if not cells:
+    sample = hash_sample(data, "vec_id", cells * SAMPLE_PER_CELL).toArrow()
+    if not sample.num_rows:
         return np.zeros((1, width))
-    sample = data.orderBy(F.xxhash64("vec_id"), "vector").limit(cells * SAMPLE_PER_CELL).toArrow()
     points = _matrix(sample["vector"].combine_chunks(), width).astype(np.float64)
     return points[cover(points, 0, 0.0, cells)[0]]
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.batches import AT_PUNCTUATION, map_slices, owners_of, slices, split_words
-from airledger.llm.frames import text_or_empty
+from airledger.llm.frames import hash_sample, text_or_empty
 from airledger.llm.kneser_ney import LikelihoodRatios, word_grams
 from airledger.sources.scratch import materialize, scratch_scope
 
@@ -73,8 +73,7 @@ def fit_toxicity(
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labels)
+        .transform(hash_sample, "doc_id", max_labels)
     )
     with scratch_scope():
         labelled = docs.select("doc_id", _readable_text().alias("text")).join(F.broadcast(labels), "doc_id")
