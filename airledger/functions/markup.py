@@ -2,6 +2,7 @@
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from html import unescape
 from itertools import accumulate
@@ -61,6 +62,7 @@ class Page:
         self.elements: list[Element] = []
         self.texts: list[str] = []
         self._open = Element("", None, False, 0)
+        self._open_tags: dict[str, int] = defaultdict(int)
         # Splitting gives the four groups of each piece of markup, followed by the text after it.
         pieces = _MARKUP.split(html)
         in_text = False
@@ -93,16 +95,18 @@ class Page:
             element.end = element.start
         else:
             self._open = element
+            self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> bool:
         """End the innermost such element and all that is open inside it. A stray end tag does nothing."""
-        closed = self._open
-        while closed and closed.tag != tag:
-            closed = closed.parent
-        while closed and self._open is not closed.parent:
-            self._open.end = len(self.texts)
-            self._open = self._open.parent
-        return closed is not None
+        if not self._open_tags[tag]:
+            return False
+        while True:
+            closed, self._open = self._open, self._open.parent
+            closed.end = len(self.texts)
+            self._open_tags[closed.tag] -= 1
+            if closed.tag == tag:
+                return True
 
 
 def _classes(attributes: str) -> list[str]:

@@ -71,7 +71,9 @@ def pending_days(pages: DataFrame, listings: DataFrame) -> list[date]:
 def ingest_days(store: Store, pages: DataFrame, channel_aliases: DataFrame, days: Sequence[date]) -> None:
     """Store a raw snapshot for each of these days that isn't complete yet, even if it has no listings."""
     table = store[RAW_SNAPSHOTS]
-    table.replace(page_listings(pages, channel_aliases), table.missing(days))
+    missing = table.missing(days)
+    # No filter can pass through the parser, so this one must come first to reach the scan.
+    table.replace(page_listings(pages.where(F.col("snapshot_date").isin(missing)), channel_aliases), missing)
 
 
 def page_manifest(

@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 from datetime import datetime
 
@@ -116,3 +117,11 @@ def test_page_health_agrees_with_comparing_all_pages(spark, awkward_dir):
         expected[page_id, day, channel, len(items), len(headings), headings.count(None), health] += 1
     assert {row[-1] for row in expected} == checks.keys()
     assert bag(page_health_report(spark, awkward_dir)) == expected
+
+
+def test_a_large_page_of_unclosed_and_stray_tags_is_read_in_linear_time():
+    # Made up for the test, and broken on purpose.
+    page = guide_html(("15 January", ["first"])).replace("</body>", "<i>" * 60_000 + "</u>" * 60_000 + "last")
+    started = time.process_time()
+    assert list(read_items(page)) == [("15 January", ["first"]), ("15 January", ["last"])]
+    assert time.process_time() - started < 5
