@@ -15,7 +15,7 @@ from airledger.functions.names import fold_name
 from airledger.models.scoring import fit_score, share_true
 from airledger.operators.aliases import usable
 from airledger.operators.dedup import keep_first
-from airledger.operators.joins import join_on
+from airledger.operators.joins import join_on, tiled_join
 from airledger.operators.ranking import with_position
 from airledger.reports.teams import all_unmatched_names
 from airledger.session import run_together
@@ -85,8 +85,7 @@ def _compare(questions: DataFrame, spellings: DataFrame) -> DataFrame:
     whole_and_words = _signatures("array_append(words, concat_ws('', words))")
     asked = spread(questions.where("size(words) > 0").select("id", "grp", "words")).selectExpr("id", whole_and_words)
     offered = spellings.selectExpr("spelling_id", _signatures("array(anchor, concat_ws('', spelling_words))"))
-    # The planner doesn't see that signatures outnumber spellings, and would broadcast them without the hint.
-    pairs = asked.join(offered.hint("merge"), "signature").select("id", "spelling_id").distinct()
+    pairs = tiled_join(asked, offered, ["signature"]).select("id", "spelling_id").distinct()
     return (
         pairs.join(questions, "id")
         .join(spellings, ["spelling_id", "grp"])

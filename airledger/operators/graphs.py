@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
+from airledger.operators.ranking import top_rows
 from airledger.session import run_together
 from airledger.sources.scratch import materialize
 
-# A path around a cycle would double for ever; none this long can be a shortest one.
-_LONGEST_PATH = 2**60
+# How many shortcuts of each length a node keeps. They only save passes: the edges themselves are always followed.
+_SHORTCUTS = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -54,64 +55,42 @@ def distances_to_seeds(edges: DataFrame, seeds: DataFrame, nearest_only: bool =
     """The fewest ``hops`` along directed edges from each ``node`` to a seed, for each ``label`` that it can reach.
 
     ``seeds`` has ``node`` and ``label``. With ``nearest_only`` a node keeps just its nearest label, the smallest
-    on a tie. Each pass lets the nodes learn from the ends of their paths, and doubles every path that has only
-    one way to go on, so the passes grow with the forks on a route but only logarithmically with its length.
+    on a tie. Each pass hands on and writes only what the last one improved. It also joins two shortcuts into one of
+    twice the length, across forks too, so chains and ladders take logarithmically many passes.
     """
     key, order = (["node"], ["hops", "label"]) if nearest_only else (["label", "node"], ["hops"])
-    reached = seeds.selectExpr("node", "label", "0L AS hops")
-    paths = materialize(_first_paths(edges.where("node != other").distinct()))
-    can_double = True
-    while True:
-        learned = join_on(paths, reached.withColumnRenamed("node", "end"), ["end"])
-        offers = (
-            reached.selectExpr("node", "label", "hops", "false AS is_new")
-            .union(learned.selectExpr("node", "label", "length + hops", "true"))
-        )
-        learn = partial(_write_and_test, keep_first(offers, key, [*order, "is_new"]), "is_new")
-        if can_double:
-            double = partial(_write_and_test, _doubled(paths), "onward IS NOT NULL")
-            (reached, has_news), (paths, can_double) = run_together(edges.sparkSession, learn, double)
+    steps = edges.where("node != other").selectExpr("node", "other AS end", "1L AS length").distinct()
+    newest, reached = _write_both(steps, seeds.selectExpr("node", "label", "0L AS hops"))
+    older, news = newest.limit(0), reached
+    # No shortest path has more steps than there are edges, whereas one around a cycle would double for ever.
+    doublings = newest.count().bit_length()
+    while not news.isEmpty():
+        offers = _handed_on(newest, reached).union(_handed_on(older, news)).withColumn("is_new", F.lit(True))
+        best = keep_first(offers.union(reached.withColumn("is_new", F.lit(False))), key, [*order, "is_new"])
+        older, doublings = older.union(newest), doublings - 1
+        if doublings > 0:
+            news, newest = _write_both(best.where("is_new").drop("is_new"), _doubled(newest))
         else:
-            reached, has_news = learn()
-        if not has_news:
-            return reached.selectExpr("node", "label", "int(hops) AS hops")
+            news, newest = materialize(best.where("is_new").drop("is_new")), newest.limit(0)
+        reached = reached.union(news)
+    return keep_first(reached, key, order).selectExpr("node", "label", "int(hops) AS hops")
 
 
-def _write_and_test(rows: DataFrame, condition: str) -> tuple[DataFrame, bool]:
-    rows = materialize(rows)
-    return rows, not rows.where(condition).isEmpty()
+def _write_both(first: DataFrame, second: DataFrame) -> list[DataFrame]:
+    return run_together(first.sparkSession, partial(materialize, first), partial(materialize, second))
 
 
-def _first_paths(edges: DataFrame) -> DataFrame:
-    """Edges as paths, named by their ``node`` and first ``step``.
-
-    ``onward`` is the step that leaves a path's ``end``, if there is exactly one apart from going back.
-    """
-    exits = (
-        edges.groupBy(F.col("node").alias("other"))
-        .agg(F.count("*").alias("exits"), F.array(F.min("other"), F.max("other")).alias("outermost"))
-    )
-    return (
-        join_on(edges, exits, ["other"], "left")
-        .withColumn("ahead", F.expr("array_remove(array_distinct(outermost), node)"))
-        .selectExpr(
-            "node",
-            "other AS step",
-            "other AS end",
-            "1L AS length",
-            "IF(exits <= 2 AND size(ahead) = 1, ahead[0], NULL) AS onward",
-        )
+def _handed_on(paths: DataFrame, reached: DataFrame) -> DataFrame:
+    return join_on(paths, reached.withColumnRenamed("node", "end"), ["end"]).selectExpr(
+        "node", "label", "length + hops AS hops"
     )
 
 
 def _doubled(paths: DataFrame) -> DataFrame:
-    """Extend each path that has an ``onward`` step by the path that starts with it. The others skip the shuffle."""
-    sequels = paths.selectExpr("node AS end", "step AS onward", "struct(end, length, onward) AS sequel")
-    extended = paths.join(sequels, ["end", "onward"]).selectExpr(
-        "node",
-        "step",
-        "sequel.end",
-        "length + sequel.length AS length",
-        f"IF(length + sequel.length < {_LONGEST_PATH}, sequel.onward, NULL) AS onward",
-    )
-    return extended.unionByName(paths.where("onward IS NULL"))
+    """A few of each node's paths, each followed by a few more. So no hub multiplies its ways in by its ways out."""
+
+    def few(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, ["node"], [F.xxhash64("end", "length"), "end"], _SHORTCUTS, "place").drop("place")
+
+    joined = join_on(few(paths), few(paths).selectExpr("node AS end", "end AS beyond"), ["end"])
+    return few(joined.selectExpr("node", "beyond AS end", "2 * length AS length").where("node != end").distinct())

@@ -44,12 +44,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     )
     tile = [*keys, "left_tile", "right_tile"]
 
+    # The planner doesn't see how far a generator multiplies a small table, and would broadcast it without the hints.
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = join_on(rows, grid, keys).select(
+        placed = join_on(rows, grid.hint("merge"), keys).select(
             *rows.columns,
             F.pmod(F.hash(*rows.columns), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
             F.expr(f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile"),
         )
         return deal_out(placed, *tile)
 
-    return tiled(left, "left", "right").join(tiled(right, "right", "left"), tile).drop("left_tile", "right_tile")
+    joined = tiled(left, "left", "right").join(tiled(right, "right", "left").hint("merge"), tile)
+    return joined.drop("left_tile", "right_tile")

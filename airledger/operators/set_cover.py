@@ -1,9 +1,7 @@
 """Greedy set cover for many problems at once, each of any size."""
 
-import heapq
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,69 +10,28 @@ from airledger.operators.joins import join_on
 from airledger.operators.ranking import with_position
 from airledger.sources.scratch import materialize
 
-# A problem with no more uncovered rows than this is finished inside one task.
-TASK_ROWS = 50_000
 
-
-def greedy_cover(members: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def greedy_cover(members: DataFrame) -> DataFrame:
     """Within each ``problem``, keep picking the ``owner`` that has the most uncovered ``item``s, the smallest on a tie.
 
-    Returns each pick's ``pick_no``, the items that it ``gained`` and those ``remaining`` after it. Large problems
-    shrink by distributed passes until they are small enough for a task.
-    """
-    uncovered = materialize(members.select("problem", "owner", "item").distinct())
-    picks = []
-    while True:
-        large = materialize(uncovered.groupBy("problem").count().where(F.col("count") > task_rows))
-        picks.append(_finish_in_tasks(join_on(uncovered, large, ["problem"], "left_anti")))
-        if large.isEmpty():
-            return _in_pick_order(materialize(reduce(DataFrame.union, picks)))
-        uncovered = join_on(uncovered, large, ["problem"], "left_semi")
-        picks.append(materialize(_unrivalled_owners(uncovered)))
-        covered = uncovered.join(picks[-1], ["problem", "owner"], "left_semi").drop("owner")
-        uncovered = materialize(uncovered.join(covered, ["problem", "item"], "left_anti"))
-
+    Returns each pick's ``pick_no``, the items that it ``gained`` and those ``remaining`` after it.
 
-def _unrivalled_owners(uncovered: DataFrame) -> DataFrame:
-    """The owners that outrank every rival for each of their items, with the items ``gained``.
-
-    Gains only fall, so none of them can lose an item before its turn. They can all be picked at once, and sorting
-    the picks by gain afterwards restores the order in which they would have been made one by one.
+    Gains only fall, so an owner that outranks every rival for each of its items can't lose one before its turn.
+    A pass picks all such owners of all problems at once and writes one table: its picks, and the rows still
+    uncovered. Sorting the picks by gain afterwards restores the order in which they would have been made one by one.
     """
-    gains = uncovered.groupBy("problem", "owner").agg((-F.count("*")).alias("rank"))
-    favourites = keep_first(join_on(uncovered, gains, ["problem", "owner"]), ["problem", "item"], ["rank", "owner"])
-    won = favourites.groupBy("problem", "owner", "rank").agg(F.count("*").alias("gained"))
-    return won.where("gained = -rank").drop("rank")
-
-
-def _finish_in_tasks(uncovered: DataFrame) -> DataFrame:
-    def gains_of(item_lists: list[list[str]]) -> list[int]:
-        """What each owner gains, or 0. The queue holds earlier gains, which are refreshed when they reach its head."""
-        queue = sorted((-len(items), index, set(items)) for index, items in enumerate(item_lists))
-        gains, covered = [0] * len(item_lists), set()
-        while queue:
-            _, index, items = heapq.heappop(queue)
-            if covered.isdisjoint(items):
-                gains[index] = len(items)
-                covered |= items
-            elif left := items - covered:
-                heapq.heappush(queue, (-len(left), index, left))
-        return gains
-
-    @F.arrow_udf("array<bigint>")
-    def solve(problems: pa.Array) -> pa.Array:
-        return pa.array([gains_of(problem.as_py()) for problem in problems], pa.list_(pa.int64()))
-
-    return (
-        uncovered.repartition("problem")
-        .groupBy("problem", "owner")
-        .agg(F.collect_list(F.to_json(F.struct("item"))).alias("items"))
-        .groupBy("problem")
-        .agg(F.sort_array(F.collect_list(F.struct("owner", "items"))).alias("owners"))
-        .select("problem", F.col("owners.owner"), solve("owners.items").alias("gained"))
-        .select("problem", F.inline(F.arrays_zip("owner", "gained")))
-        .where("gained > 0")
-    )
+    owner, item = ["problem", "owner"], ["problem", "item"]
+    uncovered, picks = materialize(members.select("problem", "owner", "item").distinct()), []
+    while not picks or not uncovered.isEmpty():
+        ranks = uncovered.groupBy(*owner).agg((-F.count("*")).alias("rank"))
+        favourites = keep_first(join_on(uncovered, ranks, owner), item, ["rank", "owner"])
+        picked = favourites.groupBy(*owner, "rank").agg(F.count("*").alias("gained")).where("gained = -rank")
+        covered = join_on(favourites, picked, [*owner, "rank"], "left_semi")
+        left = join_on(uncovered, covered, item, "left_anti")
+        written = materialize(left.unionByName(picked.drop("rank"), allowMissingColumns=True))
+        picks.append(written.where("gained IS NOT NULL").drop("item"))
+        uncovered = written.where("gained IS NULL").drop("gained")
+    return _in_pick_order(materialize(reduce(DataFrame.union, picks)))
 
 
 def _in_pick_order(picks: DataFrame) -> DataFrame:

@@ -1,6 +1,13 @@
 """Exact similarity joins between sets, each given as rows of an ``owner`` and an ``item``.
 
-No set is ever gathered in one place, and sets aren't compared merely for sharing a popular item.
+No set is ever gathered in one place, and sets aren't compared merely for sharing a popular item. With items
+ordered rarest first, the first item that two similar sets share must come early in both, or too few would be left
+for the rest of the overlap. Only those early items are joined (Xiao, Wang, Lin and Yu, "Efficient similarity joins
+for near duplicate detection", 2008); the overlap is then counted in full.
+
+A crowd of mirrors would still cost its pairs times its items. So equal sets are folded into one, and each set is
+first compared with a single hub. Those that resemble their hub form its family, and are known from then on by the
+few items in which they differ from it.
 """
 
 from fractions import Fraction
@@ -9,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.graphs import connected_components
-from airledger.operators.joins import join_on
+from airledger.operators.joins import join_on, tiled_join
 from airledger.operators.ranking import with_position
 from airledger.sources.scratch import materialize
 
@@ -19,40 +26,17 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 
     ``members`` must be distinct and cheap to read again. The result has ``owner_a`` < ``owner_b``, ``size_a``,
     ``size_b``, ``shared`` and ``similarity``.
-
-    With items ordered rarest first, the first item that two similar sets share must come early in both, or too
-    few would be left for the rest of the overlap. Only those early items are joined (Xiao, Wang, Lin and Yu,
-    "Efficient similarity joins for near duplicate detection", 2008); the overlap is then counted in full.
     """
-    p, q = threshold.numerator, threshold.denominator
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    common = members.groupBy("item").agg(F.count("*").alias("owners")).where("owners > 1")
-    sharable = join_on(join_on(members, common, ["item"]), sizes, ["owner"])
-    # ``ahead`` counts a set's items from this one to its most popular.
-    ranked = with_position(sharable, ["owner"], [F.desc("owners"), "item"], "ahead", start=1)
-
-    # For a threshold of p / q, two sets must share p / (p + q) of their summed sizes, and p / q of the larger one.
-    smaller = (
-        ranked.where(f"ahead * {p + q} >= size * {2 * p}")
-        .selectExpr("item", "struct(size, owner) AS a", "ahead AS ahead_a")
-    )
-    larger = (
-        ranked.where(f"ahead * {q} >= size * {p}")
-        .selectExpr("item", "struct(size, owner) AS b", "ahead AS ahead_b")
-    )
-    candidates = (
-        smaller.join(larger, "item")
-        .where(f"a < b AND least(ahead_a, ahead_b) * {p + q} >= (a.size + b.size) * {p}")
-        .selectExpr("IF(a.owner < b.owner, a, b) AS a", "IF(a.owner < b.owner, b, a) AS b")
-        .selectExpr("a.owner AS owner_a", "b.owner AS owner_b", "a.size AS size_a", "b.size AS size_b")
-        .distinct()
-    )
+    sets = _Families(members, threshold, min_size)
+    with_itself = sets.copies.where("owner != a.owner").selectExpr("a", "a AS b", "a.size AS shared").distinct()
+    pairs = materialize(sets.pairs_across().unionByName(sets.pairs_within()).unionByName(with_itself))
+    for side in "ab":
+        pairs = materialize(tiled_join(pairs, sets.copies.toDF(f"owner_{side}", side), [side]))
+    one, other = (f"struct(owner_{side} AS owner, {side}.size)" for side in "ab")
     return (
-        candidates.join(ranked.selectExpr("owner AS owner_a", "item"), "owner_a")
-        .join(ranked.selectExpr("owner AS owner_b", "item"), ["owner_b", "item"])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared * {q} >= (size_a + size_b - shared) * {p}")
+        pairs.where("a != b OR owner_a < owner_b")
+        .selectExpr(f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b", "shared")
+        .selectExpr("a.owner AS owner_a", "b.owner AS owner_b", "a.size AS size_a", "b.size AS size_b", "shared")
         .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
     )
 
@@ -60,16 +44,81 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
 def similar_groups(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Each ``owner`` of ``similar_pairs`` with its ``size`` and the ``component`` that chains of pairs put it in.
 
-    Equal sets, known by size and a 128-bit checksum, are first folded into one, so many copies make no pairs.
+    Copies and families are connected by one edge per member, so their pairs are never formed.
     """
-    checksum = F.expr("struct(bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low) AS checksum")
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), checksum).where(F.col("size") >= min_size)
-    originals = sets.groupBy("checksum", "size").agg(F.min("owner").alias("original"))
-    sets = materialize(join_on(sets, originals, ["checksum", "size"]).drop("checksum"))
-
-    distinct_sets = join_on(members, sets.where("owner = original"), ["owner"], "left_semi")
-    edges = (
-        sets.selectExpr("owner AS node", "original AS other")
-        .union(similar_pairs(distinct_sets, threshold).select("owner_a", "owner_b"))
-    )
-    return connected_components(edges).withColumnRenamed("node", "owner").join(sets.drop("original"), "owner")
+    sets = _Families(members, threshold, min_size)
+    spanning = sets.hubs.select("a", "hub").union(sets.pairs_across().select("a", "b")).select("a.owner", "hub.owner")
+    edges = spanning.union(sets.copies.select("owner", "a.owner")).toDF("node", "other")
+    return connected_components(edges).toDF("owner", "component").join(sets.copies.select("owner", "a.size"), "owner")
+
+
+class _Families:
+    """The distinct sets, each named by a struct of its ``size`` and least ``owner``.
+
+    ``copies`` gives every ``owner`` its set ``a``. ``hubs`` gives every set ``a`` the ``hub`` of its family, which
+    may be itself, and the number of items ``shared`` with it.
+    """
+
+    def __init__(self, members: DataFrame, threshold: Fraction, min_size: int):
+        # For a threshold of p / q, two sets must share p / (p + q) of their summed sizes, and p / q of the larger one.
+        self._p, self._q = p, q = threshold.as_integer_ratio()
+        checksum = F.expr("struct(bit_xor(xxhash64(1, item)) AS high, bit_xor(xxhash64(2, item)) AS low) AS checksum")
+        sets = members.groupBy("owner").agg(F.count("*").alias("size"), checksum).where(F.col("size") >= min_size)
+        originals = sets.groupBy("checksum", "size").agg(F.expr("struct(size, min(owner) AS owner) AS a"))
+        self.copies = materialize(join_on(sets, originals, ["checksum", "size"]).select("owner", "a"))
+        self._items = join_on(members, self.copies.where("owner = a.owner"), ["owner"]).select("a", "item")
+
+        common = self._items.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1")
+        # ``ahead`` counts a set's items from this one to its most popular.
+        ranked = with_position(join_on(self._items, common, ["item"]), ["a"], [F.desc("sets"), "item"], "ahead", 1)
+        self._early = materialize(ranked.where(f"ahead * {q} >= a.size * {p}"))
+
+        # An item's hub is the set with the fewest rarer items, and a set tries that of its most popular early item.
+        hubs = self._early.groupBy("item").agg(F.expr("min(struct(a.size - ahead, a)).a AS hub"))
+        tried = join_on(self._early, hubs, ["item"]).groupBy("a").agg(F.expr("max(struct(sets, item, hub)).hub AS b"))
+        spokes = self._verified(tried.where("a != b"))
+        self.hubs = materialize(
+            join_on(self.copies.where("owner = a.owner"), spokes, ["a"], "left")
+            .selectExpr("a", "coalesce(b, a) AS hub", "coalesce(shared, a.size) AS shared")
+        )
+
+    def pairs_across(self) -> DataFrame:
+        """The similar pairs of different families. At each item, its main family only answers the others' probes."""
+        early = join_on(self._early, self.hubs.drop("shared"), ["a"])
+        families = early.groupBy("item", "hub").count().groupBy("item")
+        mains = families.agg(F.expr("max(struct(count, hub)).hub AS main"), F.count("*").alias("families"))
+        early = materialize(join_on(early, mains.where("families > 1"), ["item"]))
+        answers = early.selectExpr("item", "a AS b", "hub AS hub_b", "ahead AS ahead_b")
+        return self._verified(
+            tiled_join(early.where("hub != main"), answers, ["item"])
+            .where(f"(hub_b = main OR hub < hub_b) AND {self._is_enough('least(ahead, ahead_b)')}")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            .distinct()
+        )
+
+    def pairs_within(self) -> DataFrame:
+        """The similar pairs of one family, from what each shares with the hub and where both differ from it."""
+        spokes = self.hubs.where("a != hub")
+        own = join_on(self._items, spokes, ["a"])
+        of_hub = tiled_join(spokes, self._items.toDF("hub", "item"), ["hub"])
+        differences = materialize(own.unionByName(of_hub).groupBy("hub", "item", "a").count().where("count = 1"))
+        alike = tiled_join(differences, differences.selectExpr("hub", "item", "a AS b"), ["hub", "item"])
+        return (
+            tiled_join(self.hubs, self.hubs.toDF("b", "hub", "shared_b"), ["hub"])
+            .where("a < b")
+            .join(alike.where("a < b").groupBy("a", "b").agg(F.count("*").alias("alike")), ["a", "b"], "left")
+            .selectExpr("a", "b", "shared + shared_b - hub.size + coalesce(alike, 0) AS shared")
+            .where(self._is_enough("shared"))
+        )
+
+    def _is_enough(self, overlap: str) -> str:
+        return f"{overlap} * {self._p + self._q} >= (a.size + b.size) * {self._p}"
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        return (
+            tiled_join(materialize(candidates), self._items, ["a"])
+            .transform(join_on, self._items.toDF("b", "item"), ["b", "item"])
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("shared"))
+            .where(self._is_enough("shared"))
+        )

@@ -4,68 +4,53 @@ Each text gets signatures such that two texts within the distance always share o
 compared, in full. A hash collision can add a comparison but never change the result.
 """
 
+from itertools import combinations, product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.joins import deal_out, join_on, tiled_join
 from airledger.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-# Up to this length a text is signed by all its deletions, whose number grows with the square of the length.
-_SHORT_TEXT = 160
-
-_TEXT_ID = "xxhash64(scope, text)"
+# Two edits touch at most two of a text's segments. More segments make signatures more telling, but more numerous.
+_SEGMENTS = 6
 
 
 def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs of a left ``text`` and a right one (``near_text``) of the same ``scope``, with their ``distance``."""
     sides = left.selectExpr("scope", "text", "true AS is_left").union(right.selectExpr("scope", "text", "false"))
-    # Rows multiply a hundredfold from here, so they are dealt out over all cores however few they are.
-    tasks = 4 * left.sparkSession.sparkContext.defaultParallelism
-    texts = materialize(
-        sides.distinct()
-        .selectExpr("*", f"{_TEXT_ID} AS id", "length(text) AS n")
-        .repartition(tasks, "id")
-    )
+    texts = materialize(deal_out(sides.distinct().selectExpr("*", "xxhash64(scope, text) AS id"), "id"))
     left, right = texts.where("is_left"), texts.where("NOT is_left")
-
-    left_signatures = _deletions(left.where(f"n <= {_SHORT_TEXT + MAX_EDITS}")).union(_thirds(left, MAX_EDITS))
-    right_signatures = _deletions(right.where(f"n <= {_SHORT_TEXT}")).union(_thirds(right, 0))
-    # The planner doesn't see that signatures outnumber texts, and would broadcast them without the hint.
-    pairs = left_signatures.join(right_signatures.withColumnRenamed("id", "near_id").hint("merge"), "signature")
+    pairs = tiled_join(_signatures(left, MAX_EDITS), _signatures(right, 0).toDF("near_id", "signature"), ["signature"])
     return (
-        pairs.select("id", "near_id")
-        .distinct()
-        .join(left, "id")
+        join_on(pairs.select("id", "near_id").distinct(), left, ["id"])
         .join(right.selectExpr("id AS near_id", "scope", "text AS near_text"), ["near_id", "scope"])
         .select("scope", "text", "near_text", F.levenshtein("text", "near_text", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
     )
 
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """The text with up to two characters left out. Near texts share one, and little else does."""
-    # Positions past the end delete nothing, which also gives the single deletions and the text itself.
-    shortened = "concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
-    return (
-        texts.selectExpr("*", "explode(sequence(1, n + 1)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, greatest(i, n) + 1)) AS j")
-        .selectExpr("id", f"xxhash64(scope, {shortened}) AS signature")
-    )
+def _signatures(texts: DataFrame, edits: int) -> DataFrame:
+    """The text without each pair of its segments, which makes as many signatures for a long text as for a short one.
 
+    With ``edits``, these are the signatures of any text from which that many edits inside the two segments lead
+    to this one. The edits may have made the first segment and the second grow or shrink.
+    """
+    changes = range(-edits, edits + 1)
+    growths = [f"struct({a}, {b})" for a, b in product(changes, changes) if abs(a) + abs(b) <= edits]
+    pairs = [f"struct({i}, {j})" for i, j in combinations(range(_SEGMENTS), 2)]
 
-def _thirds(texts: DataFrame, slack: int) -> DataFrame:
-    """The thirds of a long text: two edits leave one of them whole, moved by two places at most.
+    def segments(first: str, stop: str, moved: str) -> str:
+        start, end = (f"size * ({segment}) DIV {_SEGMENTS}" for segment in (first, stop))
+        return f"substr(text, {start} + {moved} + 1, {end} - {start})"
 
-    With ``slack`` these are the pieces where the thirds of any text that many edits away could have ended up.
-    """
-    start, end = "size * third div 3", "size * (third + 1) div 3"
+    kept = segments("0", "i", "0"), segments("i + 1", "j", "a"), segments("j + 1", str(_SEGMENTS), "a + b")
     return (
-        texts.selectExpr("*", f"explode(sequence(n - {slack}, n + {slack})) AS size")
-        .where(f"size > {_SHORT_TEXT}")
-        .selectExpr("*", "explode(array(0, 1, 2)) AS third")
-        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS moved")
-        .selectExpr(
-            "id", f"xxhash64(scope, size, third, substr(text, {start} + moved + 1, {end} - {start})) AS signature"
-        )
+        texts.selectExpr("*", f"inline(array({', '.join(growths)})) AS (a, b)")
+        .selectExpr("*", "length(text) - a - b AS size")
+        .where("size >= 0")
+        .selectExpr("*", f"inline(array({', '.join(pairs)})) AS (i, j)")
+        .selectExpr("id", f"xxhash64(scope, size, i, j, {', '.join(kept)}) AS signature")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators import graphs
 from airledger.operators.dedup import keep_first, keep_last
+from airledger.operators.joins import tiled_join
 from airledger.operators.ranking import with_position
 from airledger.operators.set_cover import greedy_cover
 from airledger.operators.similar_sets import similar_groups, similar_pairs
@@ -87,6 +88,22 @@ def test_distances_over_long_chains_cycles_and_forks(spark, rng, graph_writes, n
     assert len(graph_writes) < 30
 
 
+def test_a_deep_ladder_takes_few_passes(spark, graph_writes):
+    rungs = [(2 * depth + a, 2 * depth + 2 + b) for depth in range(250) for a in (0, 1) for b in (0, 1)]
+    seeds = frame(spark, "node bigint, label string", [(500, "left"), (501, "right")])
+    reached = graphs.distances_to_seeds(frame(spark, EDGES, rungs), seeds).where("hops > 0")
+    assert bag(reached) == Counter((node, end, 250 - node // 2) for node in range(500) for end in ("left", "right"))
+    assert len(graph_writes) <= 20
+
+
+def test_a_tiled_join_equals_a_plain_one_and_spreads_a_hot_key(spark):
+    left = spark.range(900).selectExpr("id AS a", "IF(id < 600, 0, nullif(id % 50, 7)) AS key")
+    right = left.selectExpr("a AS b", "key").where("key != 9")
+    tiled = tiled_join(left, right, ["key"], tile_rows=64)
+    assert bag(tiled, "a", "b") == bag(left.join(right, "key"), "a", "b")
+    assert max(bag(tiled.select(F.spark_partition_id())).values()) < 600 * 600 / 4
+
+
 @pytest.fixture
 def sets(rng):
     bases = [set(rng.sample(range(60), rng.randint(3, 25))) for _ in range(15)]
@@ -135,9 +152,8 @@ def test_near_texts_of_any_length_miss_nothing(spark, rng):
     assert bag(near_texts(*(frame(spark, "scope string, text string", side) for side in (left, right)))) == expected
 
 
-@pytest.mark.parametrize("task_rows", [0, 15, 1000])
-def test_greedy_cover_equals_picking_one_by_one(spark, rng, task_rows):
+def test_greedy_cover_equals_picking_one_by_one(spark, rng):
     rows = [(problem, rng.randrange(12), rng.randrange(25)) for problem in range(20) for _ in range(rng.randint(1, 60))]
     rows += [(99, owner, owner + step) for owner in range(8) for step in (0, 1)]
-    picks = greedy_cover(frame(spark, "problem int, owner int, item int", rows), task_rows)
+    picks = greedy_cover(frame(spark, "problem int, owner int, item int", rows))
     assert bag(picks) == Counter(greedy_picks(rows))

@@ -6,17 +6,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from airledger.operators.joins import join_on
+from airledger.operators import similar_sets
+from airledger.operators.joins import join_on, tiled_join
 from airledger.operators.lookups import current_answers, look_up, parse_responses
 from airledger.operators.ranking import number_runs, top_rows
-from airledger.operators.similar_sets import similar_groups
+from airledger.operators.similar_sets import similar_groups, similar_pairs
 from airledger.plans.delta import deltas
-from airledger.plans.ingest import page_listings
+from airledger.plans.ingest import ingest_days, page_listings
 from airledger.plans.resolve import resolve
 from airledger.reports.duplicates import SIMULCAST_SIMILARITY
 from airledger.reports.schedule import slot_clashes
 from airledger.sources.inputs import Inputs
-from airledger.sources.store import TableSpec
+from airledger.sources.store import Table, TableSpec
 from tests.support import aliases, bag, december, settings, tuples
 
 # As if no table were small enough to broadcast, and a few kilobytes made a large partition.
@@ -61,6 +62,14 @@ def test_pages_and_responses_are_parsed_once_and_markup_is_never_shuffled(spark,
     assert plan_of(parse_responses(inputs["lookup_responses"]).where("status = 'live'")).count("parseJson") == 1
 
 
+def test_ingesting_parses_only_the_pages_of_the_missing_days(store, inputs, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "replace", lambda _, rows, days: plans.append(plan_of(rows)))
+    ingest_days(store, inputs.spread("guide_pages"), inputs["channel_aliases"], [december(24)])
+    (scan,) = (line for line in plans[0].splitlines() if "guide_pages" in line)
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(snapshot_date,2025-12-24\)", scan)
+
+
 def test_every_alias_join_shuffles_and_splits_a_hot_listing_when_aliases_are_large(spark, plan_of):
     copies = spark.range(60_000, numPartitions=8).selectExpr(
         "id AS seq",
@@ -107,6 +116,37 @@ def test_countless_equal_sets_and_a_universal_item_make_no_pairs(spark):
     assert list(bag(similar_groups(members, SIMULCAST_SIMILARITY), "component").values()) == [30_000]
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    counts = []
+
+    def counting_join(*arguments):
+        joined = tiled_join(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(similar_sets, "tiled_join", counting_join)
+    return counts
+
+
+def mirrors(spark, equal, nearly_equal):
+    """Feeds of a hundred items. A nearly equal one has an item of its own in place of one of them."""
+    items = f"transform(sequence(0, 99), item -> IF(id < {nearly_equal} AND item = id % 100, 100 + id, item))"
+    return spark.range(equal + nearly_equal).selectExpr("id AS owner", f"explode({items}) AS item")
+
+
+def test_grouping_thousands_of_nearly_equal_feeds_joins_each_item_a_few_times(spark, joined_rows):
+    groups = similar_groups(mirrors(spark, 3000, 3000), SIMULCAST_SIMILARITY)
+    assert list(bag(groups, "component").values()) == [6000]
+    assert sum(joined_rows) < 3 * 3000 * 100
+
+
+def test_the_pairs_of_mirrors_cost_no_more_than_listing_them(spark, joined_rows):
+    pairs = similar_pairs(mirrors(spark, 1000, 1000), SIMULCAST_SIMILARITY).groupBy("shared").count()
+    assert dict(tuples(pairs)) == {100: 499_500, 99: 1_000_000 + 4500, 98: 495_000}
+    assert sum(joined_rows) < 3 * 2000 * 2000 / 2
+
+
 def test_tasks_that_die_halfway_through_a_write_leave_no_trace(spark, store):
     def die_once(batches):
         for batch in batches:
