@@ -10,13 +10,13 @@ from datetime import date, time
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.catalog import all_queries
-from airledger.errors import AirledgerError
+from airledger.errors import AirledgerError, MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
 from airledger.plans.daily import completed_stages, daily_run
 from airledger.plans.folders import delta_from_folders
 from airledger.plans.publish import DEFAULT_RUN_TIME, report_counts
-from airledger.plans.resolve import export_snapshots
+from airledger.plans.resolve import SNAPSHOTS, export_snapshots
 from airledger.session import build_session
 from airledger.sources.alias_folders import NAMES, read_alias_folders, report_groups_without_teams
 from airledger.sources.store import Store
@@ -46,6 +46,7 @@ def _run(args: argparse.Namespace) -> None:
         groups=args.group,
         run_time=args.run_time,
         strict=args.strict,
+        redo=args.redo,
         aliases=_aliases(spark, args.alias_folders, args.alias_header) if args.alias_folders else None,
     )
     report_counts(counts)
@@ -68,7 +69,11 @@ def _status(args: argparse.Namespace) -> None:
 
 
 def _export(args: argparse.Namespace) -> None:
-    export_snapshots(Store(build_session(), args.store), args.folder)
+    store = Store(build_session(), args.store)
+    stored = store[SNAPSHOTS].partitions()
+    if missing := sorted(set(args.date or ()) - {day for day, _ in stored}):
+        raise MissingSnapshotError(f"Not stored: {', '.join(map(str, missing))}")
+    export_snapshots(store, args.folder, [(day, grp) for day, grp in stored if not args.date or day in args.date])
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -78,9 +83,22 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     query = all_queries()[args.name]
-    if args.store and "output_dir" not in inspect.signature(query).parameters:
-        raise AirledgerError(f"{args.name} stores nothing, so --store doesn't apply; --save keeps its result")
-    _emit(query(build_session(), args.input, *([args.store] if args.store else [])), args)
+    accepted = inspect.signature(query).parameters
+    # Each option, with the parameters that it may stand for and the value that each would get.
+    meanings = {
+        "store": {"output_dir": args.store},
+        "year": {"year": args.year},
+        "group": {"groups": args.group},
+        "date": {"run_dates": args.date, "days": args.date},
+    }
+    if len(args.date or ()) == 1:
+        meanings["date"]["run_date"] = args.date[0]
+    arguments = {}
+    for option in filter(vars(args).get, meanings):
+        if not (fitting := {name: value for name, value in meanings[option].items() if name in accepted}):
+            raise AirledgerError(f"{args.name} doesn't take --{option} as given")
+        arguments |= fitting
+    _emit(query(build_session(), args.input, **arguments), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -102,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--date", action="append", type=date.fromisoformat, help="a run date (default: all pending)")
     run.add_argument("--run-time", type=time.fromisoformat, default=DEFAULT_RUN_TIME, help="time in the audit logs")
     run.add_argument("--strict", action="store_true", help="fail on a tracked listing with an unreadable date")
+    run.add_argument("--redo", action="store_true", help="run complete days again, adding only what is new")
     run.add_argument("--alias-folders", help="read the aliases from this tree of CSV files")
     run.set_defaults(handle=_run)
 
@@ -118,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", help="write the stored snapshots as one CSV file per group and day")
     export.add_argument("store")
     export.add_argument("folder")
+    export.add_argument("--date", action="append", type=date.fromisoformat, help="a day to write (default: all)")
     export.set_defaults(handle=_export)
 
     commands.add_parser("list", help="list the queries").set_defaults(handle=_list)
@@ -126,6 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("input", help="folder of input tables")
     query.add_argument("--store", help="keep what the job stores in this folder, and resume from it")
+    query.add_argument("--year", type=int, help=f"the year of the guide's headings (default: {DEFAULT_YEAR})")
+    query.add_argument("--group", action="append", help="a group to run (default: all)")
+    query.add_argument("--date", action="append", type=date.fromisoformat, help="a day to run")
     query.set_defaults(handle=_query)
     return parser
 

@@ -2,31 +2,27 @@
 
 import logging
 from datetime import date
-from itertools import groupby
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.models.scoring import share_true
+from airledger.operators.clustering import k_means
 from airledger.operators.joins import join_on
 from airledger.operators.ranking import top_rows
 from airledger.plans.resolve import resolve_dates
 from airledger.schemas import FIXTURE
-from airledger.session import run_together
 from airledger.sources.inputs import Inputs, latest_day
 from airledger.sources.scratch import materialize
+from airledger.sources.store import Store, TableSpec
 
 log = logging.getLogger(__name__)
 
 CHOICES = 5
 SEGMENTS = 8
 
-# Segments are found on the commonest sports, which bounds the vectors; distances use every sport.
-_VECTOR_SPORTS = 128
-_RESTARTS = 3
-_PROFILES_PER_TASK = 200_000
+SEGMENT_MEANS = TableSpec("segment_means", "segment int, channels bigint, sport string, mean_share double")
 
 
 def _traits(fixtures: DataFrame) -> DataFrame:
@@ -76,32 +72,10 @@ def segment_profiles(listings: DataFrame, segments: int = SEGMENTS) -> DataFrame
     """Each channel's ``share`` of each of its sports, with its ``listings`` and its k-means ``segment``."""
     counts = listings.where("sport IS NOT NULL").groupBy("channel", F.lower("sport").alias("sport")).count()
     totals = counts.groupBy("channel").agg(F.sum("count").alias("listings"))
-    shares = materialize(
-        join_on(counts, totals, ["channel"])
-        .selectExpr("channel", "listings", "sport", "count / listings AS share")
+    shares = join_on(counts, totals, ["channel"]).selectExpr(
+        "channel AS owner", "listings", "sport AS feature", "count / listings AS value"
     )
-
-    common = shares.groupBy("sport").count().orderBy(F.desc("count"), "sport").limit(_VECTOR_SPORTS).collect()
-    if not common:
-        return shares.withColumn("segment", F.lit(0))
-    sports = [row.sport for row in common]
-    by_sport = F.map_from_entries(F.collect_list(F.when(F.col("sport").isin(sports), F.struct("sport", "share"))))
-    vector = array_to_vector(F.transform(F.lit(sports), lambda sport: F.coalesce(F.col("by_sport")[sport], F.lit(0.0))))
-    # The seeded start samples by partition and position, so both are made a function of the data alone.
-    tasks = 1 + sum(row["count"] for row in common) // _PROFILES_PER_TASK
-    profiles = shares.groupBy("channel").agg(by_sport.alias("by_sport")).select("channel", vector.alias("features"))
-    profiles = profiles.repartition(tasks, "channel").sortWithinPartitions("channel").persist()
-    try:
-        restarts = [
-            lambda seed=seed: KMeans(k=segments, seed=seed, maxIter=50).fit(profiles) for seed in range(_RESTARTS)
-        ]
-        best = min(
-            run_together(listings.sparkSession, *restarts), key=lambda model: round(model.summary.trainingCost, 6)
-        )
-        assigned = best.transform(profiles).selectExpr("channel", "prediction AS segment")
-        return materialize(shares.join(assigned, "channel"))
-    finally:
-        profiles.unpersist()
+    return materialize(k_means(materialize(shares), segments).toDF("channel", "listings", "sport", "share", "segment"))
 
 
 def segment_means(profiles: DataFrame) -> DataFrame:
@@ -131,24 +105,24 @@ def segment_distances(profiles: DataFrame, means: DataFrame) -> DataFrame:
     return join_on(gaps, lengths, ["segment"]).selectExpr("channel", "listings", "segment", distance)
 
 
-def recommend_fixture_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_fixture_channels(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Five likely channels for each upcoming fixture. One that isn't listed may be a listing that the scrape missed."""
     inputs = Inputs(spark, data_dir)
-    snapshots = resolve_dates(inputs.listings(), inputs.aliases())
+    snapshots = resolve_dates(inputs.listings(), inputs.aliases(), year)
     chosen = materialize(check_recommendations(snapshots, latest_day(inputs["raw_listings"])))
     hits = chosen.groupBy(*FIXTURE).agg(F.bool_or("listed").alias("hit"))
     log.info("Channel choices: a listed channel for a share of %s of %d fixtures", *share_true(hits, "hit"))
     return chosen
 
 
-def cluster_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channels in eight segments by their mix of sports, to plan which to scrape for which groups."""
-    profiles = segment_profiles(Inputs(spark, data_dir)["raw_listings"])
-    means = materialize(segment_means(profiles))
-    # At most a hundred sports per segment reach one per cent.
-    main_sports = means.where("mean_share >= 0.01").orderBy("segment", F.desc("mean_share"), "sport").collect()
-    for (segment, channels), rows in groupby(main_sports, key=lambda row: (row.segment, row.channels)):
-        log.info(
-            "Segment %d, %d channels: %s", segment, channels, ", ".join(f"{r.sport} {r.mean_share:.0%}" for r in rows)
-        )
-    return segment_distances(profiles, means)
+def cluster_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Channels in eight segments by their mix of sports, to plan which to scrape for which groups.
+
+    Each segment's whole mean profile is stored and logged.
+    """
+    profiles, table = segment_profiles(Inputs(spark, data_dir)["raw_listings"]), Store(spark, output_dir)[SEGMENT_MEANS]
+    table.replace(segment_means(profiles))
+    if log.isEnabledFor(logging.INFO):
+        for row in table.read().orderBy("segment", F.desc("mean_share"), "sport").toLocalIterator():
+            log.info("Segment %d, %d channels: %s has a mean share of %.4f", *row)
+    return segment_distances(profiles, table.read())

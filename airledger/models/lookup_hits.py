@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.models.scoring import area_under_roc, base_rate, fit_score, history_odds, with_odds
 from airledger.operators.lookups import found_keys, look_up
 from airledger.plans.resolve import resolve
@@ -52,10 +53,10 @@ def score_fixtures(snapshots: DataFrame, responses: DataFrame, today: date) -> D
     return rows.where("label IS NULL").select("comp", "air_date", "home", "away", "found", score.alias("score"))
 
 
-def predict_lookup_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_lookup_hits(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """How likely the search is to find each upcoming fixture, beside whether it does."""
     inputs = Inputs(spark, data_dir)
-    snapshots = resolve(inputs.listings(), inputs.aliases())
+    snapshots = resolve(inputs.listings(), inputs.aliases(), year)
     scored = score_fixtures(snapshots, inputs["lookup_responses"], latest_day(inputs["raw_listings"]))
     log.info("Lookup hits: area under the ROC curve %s", area_under_roc(scored, "found"))
     return scored

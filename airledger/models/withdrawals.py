@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.models.scoring import area_under_roc, base_rate, fit_score, history_odds, with_odds
 from airledger.operators.joins import join_on
 from airledger.plans.resolve import resolve_dates
@@ -55,10 +56,10 @@ def score_broadcasts(snapshots: DataFrame, day: date) -> DataFrame:
     return rows.where(seen_on == day).select(*BROADCAST, "withdrawn", fit_score(rows, _FEATURES).alias("score"))
 
 
-def predict_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_withdrawals(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """How likely each broadcast of the day before the latest was to be withdrawn, beside whether it was."""
     inputs = Inputs(spark, data_dir)
     day = latest_day(inputs["raw_listings"]) - timedelta(1)
-    scored = score_broadcasts(resolve_dates(inputs.listings(), inputs.aliases()), day)
+    scored = score_broadcasts(resolve_dates(inputs.listings(), inputs.aliases(), year), day)
     log.info("Withdrawals: area under the ROC curve %s", area_under_roc(scored, "withdrawn"))
     return scored

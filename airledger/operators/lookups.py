@@ -14,22 +14,27 @@ from pyspark.sql import functions as F
 from airledger.functions.keys import lookup_key
 from airledger.operators.dedup import keep_last
 from airledger.operators.joins import join_on
+from airledger.session import DUPLICATE_JSON_KEYS
 
 NOT_FOUND = "T"
 MISSING_KEY = "K"
 BAD_JSON = "J"
 
+# Spark reads an integer beyond a bigint as a decimal or a double, which loses digits and looks like "1.0". So such
+# a member is quoted first. Each match runs on from the one before, over whole strings, and thus never starts in one.
+_LONG_INTEGER = r"-?[1-9]\d{18,}+(?=\s*+[,}])"
+_NEXT_LONG_INTEGER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_LONG_INTEGER}))*+:\s*+)({_LONG_INTEGER})'
+_EXACT_BODY = f"""IF(body RLIKE '[0-9]{{19}}', regexp_replace(body, r'{_NEXT_LONG_INTEGER}', '$1"$2"'), body)"""
+
 # Spark's parser stops after the first value. Parsing the body inside a list that ends in its checksum
 # proves that nothing trails it.
-_WRAPPED = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
+_WRAPPED = f"try_parse_json(concat('[', {_EXACT_BODY}, ',', xxhash64(body), ']'))"
 _DOCUMENT = "IF(try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(body), variant_get(wrapped, '$[0]'), NULL)"
 
 # An entry that isn't an object comes out null. So does an absent key, whereas a JSON null stays a variant.
 _ENTRIES = "try_variant_get(document, '$.event', 'array<struct<idEvent: variant, strPostponed: variant>>')"
 _IS_POSTPONED = "try_cast(entry.strPostponed AS string) = 'yes'"
-
-# A string or an integer. One that is too long for a bigint is parsed as a decimal.
-_HAS_ID = "schema_of_variant(entry.idEvent) RLIKE '^(STRING|BIGINT|DECIMAL[(](19|[23][0-9]),0[)])$'"
+_HAS_ID = "schema_of_variant(entry.idEvent) IN ('STRING', 'BIGINT')"
 
 _ERROR_CODES = f"""
     CASE
@@ -61,9 +66,12 @@ def parse_responses(responses: DataFrame, keep_empty: bool = False) -> DataFrame
     ``status`` is ``live``, ``postponed`` (a flag of exactly ``yes``) or ``error``. A response is abandoned at its
     first bad entry; a bad body gives one row with a null ``pos``. An empty list gives no row, or with
     ``keep_empty`` one with the status ``empty``.
+
+    Whether a key may repeat is a setting of the session, with no form for a single expression. ``build_session``
+    turns it on; so does this function, on a session that has no value for it.
     """
-    # JSON allows a key to repeat, the last one winning, but Spark accepts that only with this setting.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if responses.sparkSession.conf.get(DUPLICATE_JSON_KEYS, None) is None:
+        responses.sparkSession.conf.set(DUPLICATE_JSON_KEYS, "true")
     unnest = "posexplode_outer" if keep_empty else "posexplode"
     return (
         responses.selectExpr("*", f"{_WRAPPED} AS wrapped")

@@ -156,7 +156,9 @@ def apply_alias_edits(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored_aliases(store)
 
 
-def rerun_day_after_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rerun_day_after_edits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Store all snapshots, redo only the latest day with the edited aliases, and return the whole store."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     aliases, days = inputs.aliases(), scrape_days(inputs["raw_listings"])
@@ -164,19 +166,20 @@ def rerun_day_after_edits(spark: SparkSession, data_dir: str, output_dir: str |
     edited, _ = run_together(
         spark,
         lambda: edited_aliases(aliases, inputs["alias_edits"]),
-        lambda: replace_snapshots(store, inputs.listings(), aliases, unstored),
+        lambda: replace_snapshots(store, inputs.listings(), aliases, unstored, year),
     )
-    rerun_days(store, inputs.listings(), edited, days[-1:])
+    rerun_days(store, inputs.listings(), edited, days[-1:], year)
     return store[SNAPSHOTS].read()
 
 
-def alias_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_edit_impact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The broadcasts that the pending edits would gain, lose or change over the whole history."""
     inputs = Inputs(spark, data_dir)
-    return edit_impact(inputs.listings(), inputs.aliases(), edited_aliases(inputs.aliases(), inputs["alias_edits"]))
+    edited = edited_aliases(inputs.aliases(), inputs["alias_edits"])
+    return edit_impact(inputs.listings(), inputs.aliases(), edited, year)
 
 
-def resolve_as_of_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_as_of_edits(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every day's snapshots under the aliases in force when that day began, so later edits never change them."""
     inputs = Inputs(spark, data_dir)
-    return resolve(inputs.listings(), aliases_over_time(inputs.aliases(), inputs["alias_edits"]))
+    return resolve(inputs.listings(), aliases_over_time(inputs.aliases(), inputs["alias_edits"]), year)

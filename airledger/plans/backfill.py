@@ -1,45 +1,49 @@
 """Backfill: replay publishing over the whole history, and prepare the searches that it needs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.keys import SEARCH_URL, lookup_key, search_url
 from airledger.operators.dedup import keep_first
 from airledger.operators.lookups import live_answers, look_up
 from airledger.plans.delta import deltas
 from airledger.plans.publish import LINKS, absent_links, start_link_table
-from airledger.plans.resolve import resolve_dates
-from airledger.schemas import LINK
+from airledger.plans.resolve import require_days, resolve_dates
+from airledger.schemas import LINK, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, group_names, scrape_days
 from airledger.sources.store import Store, TableSpec
 
 SUBMISSIONS = TableSpec(
-    "submissions", "run_date date, fixture_id string, channel string, grp string, submissions bigint", ("run_date",)
+    "submissions",
+    "run_date date, fixture_id string, channel string, grp string, submissions bigint",
+    ("run_date", "grp"),
 )
 _BACKFILL = "backfill"
 
 
-def all_deltas(inputs: Inputs) -> DataFrame:
+def all_deltas(inputs: Inputs, year: int = DEFAULT_YEAR, groups: Sequence[str] | None = None) -> DataFrame:
     """The broadcasts in every scraped day's delta, for jobs that need neither their order nor their times."""
-    return deltas(resolve_dates(inputs.listings(), inputs.aliases()), scrape_days(inputs["raw_listings"]))
+    return deltas(resolve_dates(inputs.listings(), inputs.aliases(groups), year), scrape_days(inputs["raw_listings"]))
 
 
-def store_submissions(store: Store, delta: DataFrame, responses: DataFrame, run_dates: Sequence[date]) -> None:
-    """For each of these days that isn't stored yet: how often each link was submitted, and the first group to do so."""
-    submitted = look_up(delta, live_answers(responses)).groupBy("run_date", *LINK)
+def store_submissions(store: Store, delta: DataFrame, responses: DataFrame, runs: Iterable[DayAndGroup]) -> None:
+    """For each of these runs that isn't stored yet: how often it submitted each link."""
+    submitted = look_up(delta, live_answers(responses)).groupBy("run_date", "grp", *LINK)
     table = store[SUBMISSIONS]
-    table.replace(submitted.agg(F.min("grp").alias("grp"), F.count("*").alias("submissions")), table.missing(run_dates))
+    table.replace(submitted.agg(F.count("*").alias("submissions")), table.missing(runs))
 
 
-def merge_submissions(store: Store, groups: Sequence[str]) -> None:
-    """Insert the submitted pairs that the link table lacks. Days that were merged before are left alone."""
+def merge_submissions(store: Store) -> None:
+    """Insert the submitted pairs that the link table lacks. Runs that were merged before are left alone."""
     links = store[LINKS]
-    if pending := links.missing((day, _BACKFILL, grp) for day in store[SUBMISSIONS].partitions() for grp in groups):
-        firsts = keep_first(store[SUBMISSIONS].read({day for day, _, _ in pending}), LINK, ["run_date", "grp"])
+    if pending := links.missing((day, _BACKFILL, grp) for day, grp in store[SUBMISSIONS].partitions()):
+        firsts = keep_first(store[SUBMISSIONS].read((day, grp) for day, _, grp in pending), LINK, ["run_date", "grp"])
         new = absent_links(firsts, links.read())
         links.replace(
             new.selectExpr(*LINK, "run_date AS added_on", f"'{_BACKFILL}' AS job", "grp AS added_by"), pending
@@ -65,22 +69,33 @@ def lookup_requests(delta: DataFrame, responses: DataFrame, base_url: str = SEAR
     )
 
 
-def backfill_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_links(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_dates: Sequence[date] | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
+) -> DataFrame:
     """Publish every day's delta, oldest first, and return the link table with who added each link and when."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    days = scrape_days(inputs["raw_listings"])
-    delta = deltas(resolve_dates(inputs.listings(), inputs.aliases()), days)
-    groups, _, _ = run_together(
+    aliases = inputs.aliases(groups)
+    days, groups = run_together(
+        spark, lambda: require_days(inputs["raw_listings"], run_dates), lambda: group_names(aliases)
+    )
+    delta = deltas(resolve_dates(inputs.listings(), aliases, year), days)
+    run_together(
         spark,
-        lambda: group_names(inputs.aliases()),
         lambda: start_link_table(store, inputs["broadcast_links"]),
-        lambda: store_submissions(store, delta, inputs["lookup_responses"], days),
+        lambda: store_submissions(store, delta, inputs["lookup_responses"], product(days, groups)),
     )
-    merge_submissions(store, groups)
+    merge_submissions(store)
     return links_with_submissions(store)
 
 
-def build_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_lookup_requests(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, groups: Sequence[str] | None = None
+) -> DataFrame:
     """The distinct fixture searches that each day's delta needs, and whether they were ever answered."""
     inputs = Inputs(spark, data_dir)
-    return lookup_requests(all_deltas(inputs), inputs["lookup_responses"])
+    return lookup_requests(all_deltas(inputs, year, groups), inputs["lookup_responses"])

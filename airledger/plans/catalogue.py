@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from airledger.operators.lookups import mark_current, parse_responses
 from airledger.sources.inputs import Inputs
-from airledger.sources.scratch import materialize
-from airledger.sources.store import Store, TableSpec, bucket_of
+from airledger.sources.logs import MergeLog
+from airledger.sources.scratch import materialize, scratch_scope
+from airledger.sources.store import Store, TableSpec
 
 DEAD_LETTERS = TableSpec(
     "dead_letters",
@@ -16,9 +17,9 @@ DEAD_LETTERS = TableSpec(
 )
 CATALOGUE = TableSpec(
     "fixture_catalogue",
-    "bucket int, fixture_id string, lookup_key string, response_id bigint, pos int, postponed boolean,"
+    "piece int, fixture_id string, lookup_key string, response_id bigint, pos int, postponed boolean,"
     " ever_postponed boolean, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz",
-    ("bucket",),
+    ("piece",),
 )
 
 
@@ -34,13 +35,13 @@ def parse_and_quarantine(store: Store, responses: DataFrame) -> DataFrame:
 def _summarize(observations: DataFrame) -> DataFrame:
     """One row per fixture. Summaries have the shape of observations, so they can be summarized again."""
     return (
-        observations.groupBy("fixture_id", "bucket")
+        observations.groupBy("fixture_id")
         .agg(
             F.expr("max(struct(last_fetched_at, response_id, pos, lookup_key, postponed)) AS last"),
             F.expr("bool_or(ever_postponed) AS ever_postponed"),
             F.expr("min(first_fetched_at) AS first_fetched_at"),
         )
-        .select("bucket", "fixture_id", "last.*", "ever_postponed", "first_fetched_at")
+        .select("fixture_id", "last.*", "ever_postponed", "first_fetched_at")
     )
 
 
@@ -49,20 +50,22 @@ def merge_into_catalogue(store: Store, responses: DataFrame) -> None:
     observations = (
         parse_responses(responses)
         .where("fixture_id IS NOT NULL")
-        .withColumn("bucket", bucket_of("fixture_id"))
         .selectExpr(
-            *("bucket", "fixture_id", "lookup_key", "response_id", "pos"),
+            *("fixture_id", "lookup_key", "response_id", "pos"),
             "status = 'postponed' AS postponed",
             "status = 'postponed' AS ever_postponed",
             "fetched_at AS first_fetched_at",
             "fetched_at AS last_fetched_at",
         )
     )
-    store[CATALOGUE].upsert(materialize(_summarize(observations)), _summarize)
+    with scratch_scope():
+        MergeLog(store[CATALOGUE], _summarize).upsert(materialize(_summarize(observations)))
 
 
 def stored_catalogue(store: Store) -> DataFrame:
-    return store[CATALOGUE].read().drop("bucket", "pos")
+    return MergeLog(store[CATALOGUE], _summarize).read().select(
+        "fixture_id", "lookup_key", "response_id", "postponed", "ever_postponed", "first_fetched_at", "last_fetched_at"
+    )
 
 
 def parse_lookup_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,12 @@ from datetime import date, time
 from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.errors import MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
+from airledger.operators.joins import join_on
 from airledger.operators.ranking import with_position
 from airledger.plans.delta import DELTAS, stored_deltas, window_of
 from airledger.plans.ingest import LISTING_FIELDS, RAW_SNAPSHOTS, ingest_days
@@ -26,10 +28,12 @@ from airledger.plans.publish import (
     unlogged_runs,
 )
 from airledger.plans.resolve import replace_snapshots, resolved_partitions
+from airledger.schemas import DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS
 from airledger.sources.inputs import Inputs, group_names, scrape_days
-from airledger.sources.store import Partition, Store
+from airledger.sources.scratch import scratch_scope
+from airledger.sources.store import Partition, Store, TableSpec
 
 _TABLES = ("guide_pages", "raw_listings", "lookup_responses", "broadcast_links")
 _ALIAS_TABLES = ("channel_aliases", "comp_aliases", "team_aliases")
@@ -45,6 +49,7 @@ def daily_run(
     run_time: time = DEFAULT_RUN_TIME,
     strict: bool = False,
     aliases: Aliases | None = None,
+    redo: bool = False,
 ) -> DataFrame:
     """Ingest, resolve, compare and publish, and return the counts per run date and group.
 
@@ -57,6 +62,8 @@ def daily_run(
         run_time: The time of day in the audit logs. The clock is never read.
         strict: Fail on a tracked listing with an unreadable date instead of quarantining it.
         aliases: Used in place of the alias tables of ``data_dir``.
+        redo: Resolve, compare and publish the run dates even if they are complete, say after fixing an alias.
+            Only new links and messages are added. If such a run is stopped, start it again with ``redo``.
     """
     inputs = Inputs(spark, data_dir)
     inputs.check(*_TABLES, *(() if aliases else _ALIAS_TABLES))
@@ -74,25 +81,32 @@ def daily_run(
         raise MissingSnapshotError(f"There are neither pages nor raw listings for {', '.join(unknown)}")
     days = [day for day in window_of(run_dates) if day in known]
     runs = list(product(run_dates, groups))
+    redone = set(runs if redo else ())
 
+    def due(spec: TableSpec) -> list[DayAndGroup]:
+        return runs if redo else store[spec].missing(runs)
+
+    @scratch_scope()
     def compute_deltas() -> None:
         ingest_days(store, inputs.spread("guide_pages"), aliases.channels, [day for day in days if day not in scraped])
-        if unresolved := sorted(set(product(days, groups)) - resolved_partitions(store)):
+        if unresolved := sorted(set(product(days, groups)) - (resolved_partitions(store) - redone)):
             ingested = store[RAW_SNAPSHOTS].read({day for day, _ in unresolved} - scraped)
             replace_snapshots(store, _all_listings(inputs.listings(), ingested), aliases, unresolved, year, strict)
-        if uncompared := store[DELTAS].missing(runs):
-            store[DELTAS].replace(stored_deltas(store, uncompared), uncompared)
+        if uncompared := due(DELTAS):
+            store[DELTAS].replace(stored_deltas(store, uncompared), uncompared, is_clustered=True)
 
     run_together(spark, compute_deltas, lambda: start_link_table(store, inputs["broadcast_links"]))
     delta = store[DELTAS].read(runs)
-    publish_runs(store, delta, inputs["lookup_responses"], runs, run_time)
+    publish_runs(store, delta, inputs["lookup_responses"], due(OUTCOMES), run_time)
     return run_counts(delta, store[OUTCOMES].read(runs), runs)
 
 
 def _all_listings(listings: DataFrame, ingested: DataFrame) -> DataFrame:
-    """Both kinds of raw listings as one table. ``seq`` is only ever compared within a day."""
+    """Both kinds of raw listings as one table. ``seq`` is only compared within a day, so just pages are sorted."""
     columns = ["seq", "snapshot_date", *LISTING_FIELDS, "channel"]
-    numbered = with_position(ingested, ["snapshot_date"], ["page_id", "item_no"], "seq")
+    page = ["snapshot_date", "page_id"]
+    pages = with_position(ingested.select(*page).distinct(), page[:1], page[1:], "page_no")
+    numbered = join_on(ingested, pages, page, "left").withColumn("seq", F.expr("shiftleft(page_no, 31) + item_no"))
     return listings.select(*columns).union(numbered.select(*columns))
 
 

@@ -18,9 +18,10 @@ from airledger.operators.aliases import Aliases
 from airledger.operators.ranking import with_position
 from airledger.plans.resolve import SNAPSHOTS, replace_snapshots, require_days, resolve, schedule_order
 from airledger.schemas import BROADCAST, CANONICAL, CANONICAL_SCHEMA, DayAndGroup
+from airledger.session import run_together
 from airledger.sources.archive import archived_broadcasts
 from airledger.sources.inputs import Inputs, group_names, scrape_days
-from airledger.sources.scratch import materialize
+from airledger.sources.scratch import materialize, scratch_scope
 from airledger.sources.store import Store, TableSpec
 
 log = logging.getLogger(__name__)
@@ -79,15 +80,21 @@ def stored_deltas(store: Store, runs: Sequence[DayAndGroup]) -> DataFrame:
 
 
 def run_delta(
-    store: Store, listings: DataFrame, aliases: Aliases, runs: Sequence[DayAndGroup], year: int = DEFAULT_YEAR
+    store: Store,
+    listings: DataFrame,
+    aliases: Aliases,
+    runs: Sequence[DayAndGroup],
+    year: int = DEFAULT_YEAR,
+    scraped: Sequence[date] | None = None,
 ) -> DataFrame:
     """Resolve and store the snapshot of each (run date, group), then compare it with the two days before.
 
     Stored history is used as it is, because aliases drift. An earlier day is resolved only if it was scraped
-    but never stored.
+    but never stored. A caller that knows the ``scraped`` days already saves a scan by passing them.
     """
     run_dates = {run_date for run_date, _ in runs}
-    scraped = scrape_days(listings.where(F.col("snapshot_date").isin(window_of(run_dates))))
+    if scraped is None:
+        scraped = scrape_days(listings.where(F.col("snapshot_date").isin(window_of(run_dates))))
     if missing := sorted(run_dates - set(scraped)):
         raise MissingSnapshotError(f"There is no raw snapshot for {', '.join(map(str, missing))}")
     history = {(day, grp) for run_date, grp in runs for day in window_of([run_date]) if day in scraped}
@@ -95,25 +102,41 @@ def run_delta(
     return stored_deltas(store, runs)
 
 
-def runs_of_day(inputs: Inputs, run_date: date | None = None) -> list[DayAndGroup]:
-    """Every group's run on that day, by default the latest scraped."""
-    days = [run_date] if run_date else scrape_days(inputs["raw_listings"])[-1:]
-    return list(product(days, group_names(inputs.aliases())))
+def delta_of_day(
+    store: Store, inputs: Inputs, run_date: date | None, year: int, groups: Sequence[str] | None
+) -> tuple[list[DayAndGroup], DataFrame]:
+    """The runs of these groups on that day, by default of all on the latest scraped, and their delta."""
+    aliases = inputs.aliases()
+    scraped, groups, listings = run_together(
+        store.spark,
+        lambda: None if run_date else scrape_days(inputs["raw_listings"]),
+        lambda: group_names(aliases, groups),
+        inputs.listings,
+    )
+    runs = list(product([run_date] if run_date else scraped[-1:], groups))
+    return runs, run_delta(store, listings, aliases, runs, year, scraped)
 
 
+@scratch_scope()
 def rebuild_deltas(
     store: Store,
     listings: DataFrame,
     aliases: Aliases,
     run_dates: Sequence[date] | None = None,
     year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
 ) -> None:
-    """Compute these days' deltas from the raw history, by default all, and replace only them in the store."""
-    run_dates = require_days(listings, run_dates)
-    delta = in_schedule_order(deltas(resolve(listings, aliases, year), run_dates))
+    """Compute the deltas of these days and groups from the raw history, by default all, and replace only them."""
     table = store[DELTAS]
-    groups = {*group_names(aliases), *(grp for day, grp in table.partitions() if day in run_dates)}
-    table.replace(delta, product(run_dates, sorted(groups)))
+    days, names = run_together(
+        store.spark, lambda: require_days(listings, run_dates), lambda: set(group_names(aliases, groups))
+    )
+    if groups is None:
+        names.update(grp for day, grp in table.partitions() if day in days)
+    else:
+        aliases = aliases.for_groups(names)
+    delta = in_schedule_order(deltas(resolve(listings, aliases, year), days))
+    table.replace(delta, product(days, sorted(names)), is_clustered=True)
 
 
 def deltas_across_archive(snapshots: DataFrame, days: Sequence[date], archived: DataFrame) -> DataFrame:
@@ -137,10 +160,11 @@ def daily_delta(
     output_dir: str | None = None,
     run_date: date | None = None,
     year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
 ) -> DataFrame:
     """The delta of one day, by default the latest scraped, numbered in schedule order within each group."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    return run_delta(store, inputs.listings(), inputs.aliases(), runs_of_day(inputs, run_date), year).drop("run_date")
+    _, delta = delta_of_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date, year, groups)
+    return delta.drop("run_date")
 
 
 def backfill_deltas(
@@ -149,18 +173,19 @@ def backfill_deltas(
     output_dir: str | None = None,
     run_dates: Sequence[date] | None = None,
     year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rebuild the deltas of a range of days, by default all scraped ones, and return the stored deltas."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    rebuild_deltas(store, inputs.listings(), inputs.aliases(), run_dates, year)
+    rebuild_deltas(store, inputs.listings(), inputs.aliases(), run_dates, year, groups)
     return store[DELTAS].read()
 
 
-def delta_with_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_with_stored_history(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The delta of every day, across the archived snapshots and the days that still have raw listings."""
     inputs = Inputs(spark, data_dir)
     return deltas_across_archive(
-        resolve(inputs.listings(), inputs.aliases()),
+        resolve(inputs.listings(), inputs.aliases(), year),
         scrape_days(inputs["raw_listings"]),
         archived_broadcasts(inputs.spread("snapshot_files")),
     )

@@ -184,36 +184,44 @@ def compare_rules(legacy: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _resolved(inputs: Inputs) -> DataFrame:
-    return resolve_legacy(inputs.listings(), inputs.aliases(), inputs["legacy_watchlist"])
+def _resolved(inputs: Inputs, year: int) -> DataFrame:
+    return resolve_legacy(inputs.listings(), inputs.aliases(), inputs["legacy_watchlist"], year)
 
 
 def legacy_resolve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date] | None = None,
+    year: int = DEFAULT_YEAR,
 ) -> DataFrame:
     """Resolve the watched rugby listings by the legacy rules, store them by day and return them."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days = require_days(inputs["raw_listings"], days)
-    store_legacy_snapshots(store, _resolved(inputs), days)
+    store_legacy_snapshots(store, _resolved(inputs, year), days)
     return store[LEGACY_DAYS].read(days).drop("run_date")
 
 
-def legacy_delta_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def legacy_delta_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The delta that the legacy rules give on each calendar day of the raw history."""
     inputs = Inputs(spark, data_dir)
-    return replay_days(Store(spark, output_dir), _resolved(inputs), scrape_days(inputs["raw_listings"]))
+    return replay_days(Store(spark, output_dir), _resolved(inputs, year), scrape_days(inputs["raw_listings"]))
 
 
-def legacy_publish_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def legacy_publish_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Replay and publish the legacy deltas, and return each day's submissions, failures and net score."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days = calendar_span(scrape_days(inputs["raw_listings"]))
-    return publish_legacy(store, replay_days(store, _resolved(inputs), days), inputs["lookup_responses"], days)
+    return publish_legacy(store, replay_days(store, _resolved(inputs, year), days), inputs["lookup_responses"], days)
 
 
-def legacy_current_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_current_diff(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Which rugby broadcasts only the legacy or only the current rules would publish, and which sooner."""
     inputs = Inputs(spark, data_dir)
     days = scrape_days(inputs["raw_listings"])
-    current = deltas(resolve_dates(inputs.listings(), inputs.aliases().for_groups(RUGBY)), days)
-    return compare_rules(replay(_resolved(inputs), calendar_span(days)), current)
+    current = deltas(resolve_dates(inputs.listings(), inputs.aliases().for_groups(RUGBY), year), days)
+    return compare_rules(replay(_resolved(inputs, year), calendar_span(days)), current)

@@ -2,6 +2,9 @@
 
 The outcomes are stored first, and the links and audit messages are derived from the stored copy. Computing
 them again after the links had changed would turn every ``added`` into ``present``.
+
+A day may be published again, say after an alias was fixed. Its outcomes are then replaced by those of the current
+delta, and only the ones marked ``is_new`` reach the link table and the logs.
 """
 
 import logging
@@ -14,16 +17,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.messages import audit_message, format_stamp
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.operators.lookups import look_up_outcomes
-from airledger.plans.delta import run_delta, runs_of_day
+from airledger.plans.delta import delta_of_day
 from airledger.schemas import LINK, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS, AuditLog
 from airledger.sources.inputs import Inputs
-from airledger.sources.scratch import materialize
+from airledger.sources.scratch import materialize, scratch_scope
 from airledger.sources.store import Store, TableSpec, in_partitions
 
 log = logging.getLogger(__name__)
@@ -33,7 +37,7 @@ DEFAULT_RUN_TIME = time(6)
 OUTCOMES = TableSpec(
     "outcomes",
     "run_date date, grp string, row_no bigint, pos int, lookup_key string, channel string, home string, away string,"
-    " fixture_id string, status string, error_code string",
+    " fixture_id string, status string, error_code string, is_new boolean",
     ("run_date", "grp"),
 )
 
@@ -61,8 +65,10 @@ def publish(delta: DataFrame, responses: DataFrame, links: DataFrame) -> DataFra
     turn = ["run_date", "grp", "row_no", "pos"]
     details = ["lookup_key", "channel", "home", "away", "fixture_id", "status", "error_code"]
     matched = materialize(look_up_outcomes(delta, responses).select(*turn, *details))
-    firsts = keep_first(matched.where("status = 'live'").select(*LINK, *turn), LINK, turn)
-    additions = absent_links(firsts, links).select(*turn, F.lit("added").alias("link_status"))
+    live = matched.where("status = 'live'").select(*LINK, *turn)
+    nearby_links = join_on(links, live.select("fixture_id").distinct(), ["fixture_id"], "left_semi")
+    firsts = absent_links(keep_first(live, LINK, turn), nearby_links)
+    additions = firsts.select(*turn, F.lit("added").alias("link_status"))
     status = F.expr("IF(status = 'live', coalesce(link_status, 'present'), status)")
     return join_on(matched, additions, turn, "left").withColumn("status", status).drop("link_status")
 
@@ -88,24 +94,48 @@ def start_link_table(store: Store, links: DataFrame) -> None:
         store[LINKS].replace(links.where("channel IS NOT NULL").distinct(), [(None, _INITIAL, None)])
 
 
+@scratch_scope()
 def publish_runs(
     store: Store, delta: DataFrame, responses: DataFrame, runs: Sequence[DayAndGroup], run_time: time = DEFAULT_RUN_TIME
 ) -> None:
-    """Publish those of these runs that have no stored outcomes, onto the store's link table and audit logs.
+    """Publish these runs onto the store's link table and audit logs. Those that come out as stored are left alone.
 
-    A stopped run is finished first, so its links count as existing and nothing is recorded twice.
+    A stopped run is finished first, so nothing is recorded twice. A link stays ``added`` for the run that added it.
     """
     _record_outcomes(store, run_time)
-    if pending := store[OUTCOMES].missing(runs):
-        delta = delta.where(in_partitions(OUTCOMES.partition_by, pending))
-        store[OUTCOMES].replace(publish(delta, responses, store[LINKS].read()), pending)
-        _record_outcomes(store, run_time)
+    if not runs:
+        return
+    own = {(day, _DAILY, grp) for day, grp in runs}
+    other_links = store[LINKS].read(store[LINKS].partitions().keys() - own)
+    outcomes = publish(delta.where(in_partitions(OUTCOMES.partition_by, runs)), responses, other_links)
+    if len(store[OUTCOMES].missing(runs)) == len(runs):
+        store[OUTCOMES].replace(outcomes.withColumn("is_new", F.lit(True)), runs)
+    else:
+        _revise_outcomes(store, materialize(outcomes), runs, store[LINKS].read(own))
+    _record_outcomes(store, run_time)
+
+
+def _revise_outcomes(store: Store, outcomes: DataFrame, runs: Sequence[DayAndGroup], own_links: DataFrame) -> None:
+    """Replace the runs whose outcomes have changed. A link or a message is new unless the runs had it already."""
+    table = store[OUTCOMES]
+    stored = table.read(runs).select(*outcomes.columns)
+    changed = outcomes.exceptAll(stored).union(stored.exceptAll(outcomes)).select(*table.partition_by).distinct()
+    # One new delta row renumbers the rest, so the number is no part of what an outcome says.
+    said = stored.drop("row_no").distinct()
+    marked = join_on(outcomes, said.withColumn("was_said", F.lit(True)), said.columns, "left")
+    marked = join_on(marked, own_links.select(*LINK, F.lit(True).alias("was_linked")), LINK, "left")
+    is_new = F.expr("IF(status = 'added', was_linked, was_said) IS NULL")
+    table.replace(marked.withColumn("is_new", is_new), {*map(tuple, changed.collect()), *table.missing(runs)})
 
 
 def unlinked_runs(store: Store) -> list[DayAndGroup]:
-    """The published runs whose added pairs aren't in the link table yet."""
-    missing = store[LINKS].missing((day, _DAILY, grp) for day, grp in store[OUTCOMES].partitions())
-    return [(day, grp) for day, _, grp in missing]
+    """The published runs whose added pairs aren't in the link table yet.
+
+    A run's links are labelled with the version that the outcomes table had when they were inserted.
+    """
+    links = store[LINKS].partitions().items()
+    linked = {(day, grp): int(written.label or 0) for (day, job, grp), written in links if job == _DAILY}
+    return [run for run, written in store[OUTCOMES].partitions().items() if written.version > linked.get(run, 0)]
 
 
 def unlogged_runs(store: Store, status: str) -> dict[int, list[DayAndGroup]]:
@@ -122,14 +152,16 @@ def unlogged_runs(store: Store, status: str) -> dict[int, list[DayAndGroup]]:
 def _record_outcomes(store: Store, run_time: time) -> None:
     def insert_links() -> None:
         if runs := unlinked_runs(store):
-            added = store[OUTCOMES].read(runs).where("status = 'added'")
+            partitions = [(day, _DAILY, grp) for day, grp in runs]
+            added = store[OUTCOMES].read(runs).where("status = 'added' AND is_new")
             links = added.selectExpr(*LINK, "run_date AS added_on", f"'{_DAILY}' AS job", "grp AS added_by")
-            store[LINKS].replace(links, [(day, _DAILY, grp) for day, grp in runs])
+            version = max(written.version for written in store[OUTCOMES].partitions().values())
+            store[LINKS].replace(links.union(store[LINKS].read(partitions)), partitions, str(version))
 
     def append_messages(status: str) -> None:
         for version, runs in unlogged_runs(store, status).items():
-            entries = with_audit_messages(store[OUTCOMES].read(runs).where(F.col("status") == status), run_time)
-            AuditLog(store, status).append(entries, {day for day, _ in runs}, version)
+            new = store[OUTCOMES].read(runs).where(f"status = '{status}' AND is_new")
+            AuditLog(store, status).append(with_audit_messages(new, run_time), {day for day, _ in runs}, version)
 
     run_together(store.spark, insert_links, *(partial(append_messages, status) for status in HEADERS))
 
@@ -162,13 +194,17 @@ def report_counts(counts: DataFrame) -> None:
 
 
 def publish_day(
-    store: Store, inputs: Inputs, run_date: date | None = None, run_time: time = DEFAULT_RUN_TIME
+    store: Store,
+    inputs: Inputs,
+    run_date: date | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
+    run_time: time = DEFAULT_RUN_TIME,
 ) -> Published:
-    """Take one scraped day, by default the latest, through delta and publishing for every group."""
-    runs = runs_of_day(inputs, run_date)
-    delta, _ = run_together(
+    """Take one scraped day, by default the latest, through delta and publishing for these groups, by default all."""
+    (runs, delta), _ = run_together(
         store.spark,
-        lambda: run_delta(store, inputs.listings(), inputs.aliases(), runs),
+        lambda: delta_of_day(store, inputs, run_date, year, groups),
         lambda: start_link_table(store, inputs["broadcast_links"]),
     )
     publish_runs(store, delta, inputs["lookup_responses"], runs, run_time)
@@ -177,19 +213,29 @@ def publish_day(
 
 
 def publish_links(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish a day's delta, log each group's counts, and return every outcome."""
-    published = publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date)
+    published = publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date, year, groups)
     report_counts(published.counts)
     return published.outcomes.drop("run_date")
 
 
 def publish_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish a day's delta and return how many links each group added or found present."""
-    return publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date).counts
+    return publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date, year, groups).counts
 
 
 def write_audit_logs(
@@ -198,8 +244,10 @@ def write_audit_logs(
     output_dir: str | None = None,
     run_date: date | None = None,
     run_time: time = DEFAULT_RUN_TIME,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish a day's delta, append to both audit logs, and return the messages, postponements included."""
-    published = publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date, run_time)
+    published = publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date, year, groups, run_time)
     messages = with_audit_messages(published.outcomes, run_time)
     return messages.select("grp", "row_no", "pos", "status", "stamp_text", "message")

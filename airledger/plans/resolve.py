@@ -219,16 +219,20 @@ def resolve_snapshots(
     return store[SNAPSHOTS].read()
 
 
-def resolved_snapshot_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resolved_snapshot_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Export every group's snapshots as dated CSV files and return what a reader of those files gets."""
     inputs, root = Inputs(spark, data_dir), output_dir or scratch_folder(spark)
     partitions = list(product(scrape_days(inputs["raw_listings"]), group_names(inputs.aliases())))
-    write_resolved_csv(resolve(inputs.listings(), inputs.aliases()), root, partitions, schedule_order())
+    write_resolved_csv(resolve(inputs.listings(), inputs.aliases(), year), root, partitions, schedule_order())
     return read_resolved_csv(spark, root, partitions, strict=True)
 
 
-def rejected_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rejected_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Store and return the tracked listings that resolving loses, each with the first reason that applies."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    store_rejects(store, inputs.listings(), inputs.aliases())
+    store_rejects(store, inputs.listings(), inputs.aliases(), year=year)
     return store[REJECTS].read()

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.plans.resolve import resolve
 from airledger.schemas import BROADCAST, BROADCAST_SCHEMA
 from airledger.sources.inputs import Inputs, distinct_values, latest_day, scrape_days
@@ -90,18 +91,22 @@ def store_listing_spans(store: Store, snapshots: DataFrame, as_of: date) -> Data
     return store[LISTING_SPANS].read([as_of]).drop("as_of")
 
 
-def upsert_broadcast_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_broadcast_schedule(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Build the stored schedule from the earlier days, upsert the latest day into it, and return it."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days = scrape_days(inputs["raw_listings"])
-    snapshots = materialize(resolve(inputs.listings(), inputs.aliases()))
+    snapshots = materialize(resolve(inputs.listings(), inputs.aliases(), year))
     merge_into_schedule(store, snapshots, days[:-1])
     merge_into_schedule(store, snapshots, days[-1:])
     return stored_schedule(store)
 
 
-def broadcast_listing_spans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def broadcast_listing_spans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Compact all daily snapshots into stored periods of validity per broadcast and start time."""
     inputs = Inputs(spark, data_dir)
-    snapshots = resolve(inputs.listings(), inputs.aliases())
+    snapshots = resolve(inputs.listings(), inputs.aliases(), year)
     return store_listing_spans(Store(spark, output_dir), snapshots, latest_day(inputs["raw_listings"]))

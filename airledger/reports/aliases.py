@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.keys import lookup_key
 from airledger.operators.aliases import Aliases, route, usable
 from airledger.operators.joins import join_on
@@ -128,8 +129,8 @@ def alias_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drifted_names(archived_broadcasts(inputs.spread("snapshot_files")), inputs.aliases())
 
 
-def alias_target_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_target_hit_rates(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Which targets of ambiguous team aliases are real, and which only cause failed searches."""
     inputs = Inputs(spark, data_dir)
-    snapshots = resolve_dates(inputs.listings(), inputs.aliases())
+    snapshots = resolve_dates(inputs.listings(), inputs.aliases(), year)
     return target_hit_rates(snapshots, inputs["team_aliases"], inputs["lookup_responses"])

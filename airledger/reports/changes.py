@@ -6,7 +6,7 @@ from datetime import date, time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.dates import clock_minutes, day_array
+from airledger.functions.dates import DEFAULT_YEAR, clock_minutes, day_array
 from airledger.operators.lookups import live_answers, look_up
 from airledger.operators.projection import compute_once
 from airledger.plans.delta import WINDOW_DAYS
@@ -97,19 +97,19 @@ def lateness_effects(
     )
 
 
-def classify_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_schedule_changes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Day-to-day changes by kind: new, aired, withdrawn, followed by another airing, moved or retimed."""
     inputs = Inputs(spark, data_dir)
-    return schedule_changes(resolve(inputs.listings(), inputs.aliases()), scrape_days(inputs["raw_listings"]))
+    return schedule_changes(resolve(inputs.listings(), inputs.aliases(), year), scrape_days(inputs["raw_listings"]))
 
 
-def hidden_series_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_series_games(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Real later games of a series that snapshot deduplication hides as if they were replays."""
     inputs = Inputs(spark, data_dir)
-    return hidden_games(candidates(inputs.listings(), inputs.aliases()), inputs["lookup_responses"])
+    return hidden_games(candidates(inputs.listings(), inputs.aliases(), year), inputs["lookup_responses"])
 
 
-def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_impact(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """What each morning's delta missed or wrongly emitted because some listings landed after the run."""
     inputs = Inputs(spark, data_dir)
-    return lateness_effects(candidates(inputs.listings(), inputs.aliases()), scrape_days(inputs["raw_listings"]))
+    return lateness_effects(candidates(inputs.listings(), inputs.aliases(), year), scrape_days(inputs["raw_listings"]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.dates import at_minutes, nearest_date, whole_minutes
+from airledger.functions.dates import DEFAULT_YEAR, at_minutes, nearest_date, whole_minutes
 from airledger.functions.free_dates import date_parts, parts_to_date, parts_to_minutes, tidy, time_parts
 from airledger.operators.joins import join_on
 from airledger.operators.projection import compute_once
@@ -73,9 +73,9 @@ def lead_times(timed_listings: DataFrame) -> DataFrame:
     return summary.selectExpr("sport", "airings", *quantiles, "max_minutes")
 
 
-def year_rollover_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_rollover_repair(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The listings that the fixed year dates wrongly around New Year, with their likely real date."""
-    return wrong_years(dated(Inputs(spark, data_dir).listings()))
+    return wrong_years(dated(Inputs(spark, data_dir).listings(), year))
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,6 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """How long before airing the listings of each sport first appear, to choose how often to scrape."""
-    return lead_times(with_air_times(Inputs(spark, data_dir).listings()))
+    return lead_times(with_air_times(Inputs(spark, data_dir).listings(), year))

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.names import sides
 from airledger.operators.joins import join_on
 from airledger.operators.projection import compute_once
@@ -62,14 +63,14 @@ def duplicate_competitions(listings: DataFrame, threshold: Fraction = ROSTER_SIM
     return pairs.selectExpr("owner_a.sport", "owner_a.comp AS comp_a", "owner_b.comp AS comp_b", "similarity")
 
 
-def simulcast_channel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def simulcast_channel_pairs(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """All pairs of guide channels with nearly the same schedule, such as regional feeds of one network."""
-    return simulcast_pairs(with_air_times(Inputs(spark, data_dir).listings()))
+    return simulcast_pairs(with_air_times(Inputs(spark, data_dir).listings(), year))
 
 
-def simulcast_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def simulcast_networks(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Channels gathered into networks by near-identical schedules, with the one feed worth scraping first."""
-    return networks(with_air_times(Inputs(spark, data_dir).listings()))
+    return networks(with_air_times(Inputs(spark, data_dir).listings(), year))
 
 
 def approx_duplicate_competitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.keys import EDIT_URL, SEARCH_URL, edit_url, lookup_key, search_url
 from airledger.functions.messages import message_fields, parse_stamp
 from airledger.operators.dedup import keep_first
@@ -89,20 +90,24 @@ def searches_to_retry(snapshots: DataFrame, responses: DataFrame, today: date, b
     """The keys of today's upcoming fixtures that are worth another request, with the channels waiting on each.
 
     The ``reason`` is ``never_asked``, ``bad_answer`` (an outage or a used-up quota), or ``not_found`` if that was
-    before today, since the database may have gained the fixture by now.
+    before today, since the database may have gained the fixture by now. An answer with any fixture in it stands.
     """
     waiting = (
         snapshots.where((F.col("snapshot_date") == today) & (F.col("air_date") >= today))
         .groupBy(lookup_key().alias("lookup_key"))
         .agg(F.min("air_date").alias("air_date"), F.count_distinct("channel").alias("channels"))
     )
+    answers = parse_responses(current_responses(responses), keep_empty=True).groupBy("lookup_key", "fetched_at").agg(
+        F.expr("bool_or(status IN ('live', 'postponed')) AS has_fixture"), F.max("error_code").alias("error_code")
+    )
     reason = (
         F.when(F.isnull("fetched_at"), "never_asked")
+        .when(F.col("has_fixture"), None)
         .when(F.col("error_code") != NOT_FOUND, "bad_answer")
-        .when(F.isnotnull("error_code") & (F.to_date("fetched_at") < today), "not_found")
+        .when(F.to_date("fetched_at") < today, "not_found")
     )
     return (
-        waiting.join(parse_responses(current_responses(responses), keep_empty=True), "lookup_key", "left")
+        waiting.join(answers, "lookup_key", "left")
         .select(*waiting.columns, reason.alias("reason"), "fetched_at")
         .where("reason IS NOT NULL")
         .withColumn("url", search_url(F.col("lookup_key"), base_url))
@@ -151,40 +156,40 @@ def recurring_errors(entries: DataFrame) -> DataFrame:
     return teams.where("error_days >= 2").join(top_codes, "team")
 
 
-def _snapshots(inputs: Inputs) -> DataFrame:
-    return resolve_dates(inputs.listings(), inputs.aliases())
+def _snapshots(inputs: Inputs, year: int) -> DataFrame:
+    return resolve_dates(inputs.listings(), inputs.aliases(), year)
 
 
-def stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_links(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Published links to check because the fixture is postponed or the channel no longer lists it."""
     inputs = Inputs(spark, data_dir)
     today = latest_day(inputs["raw_listings"])
-    return links_to_review(_snapshots(inputs), inputs["lookup_responses"], inputs["broadcast_links"], today)
+    return links_to_review(_snapshots(inputs, year), inputs["lookup_responses"], inputs["broadcast_links"], today)
 
 
-def missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_links(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Standing broadcasts without a link. The delta will never offer them again, so each has an address to fix it."""
     inputs = Inputs(spark, data_dir)
     today = latest_day(inputs["raw_listings"])
-    return links_never_retried(_snapshots(inputs), inputs["lookup_responses"], inputs["broadcast_links"], today)
+    return links_never_retried(_snapshots(inputs, year), inputs["lookup_responses"], inputs["broadcast_links"], today)
 
 
-def recover_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_failed_lookups(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fixtures that the exact search misses because the sides are swapped or the date is off by a day."""
     inputs = Inputs(spark, data_dir)
-    return repair_searches(_snapshots(inputs), inputs["lookup_responses"])
+    return repair_searches(_snapshots(inputs, year), inputs["lookup_responses"])
 
 
-def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_retry_queue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The fixture searches to make again, because the delta asks only once and some answers fail or go stale."""
     inputs = Inputs(spark, data_dir)
-    return searches_to_retry(_snapshots(inputs), inputs["lookup_responses"], latest_day(inputs["raw_listings"]))
+    return searches_to_retry(_snapshots(inputs, year), inputs["lookup_responses"], latest_day(inputs["raw_listings"]))
 
 
-def coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_rollup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The share of broadcasts found and linked in the fixture database, by competition, by group and overall."""
     inputs = Inputs(spark, data_dir)
-    return coverage(_snapshots(inputs), inputs["lookup_responses"], inputs["broadcast_links"])
+    return coverage(_snapshots(inputs, year), inputs["lookup_responses"], inputs["broadcast_links"])
 
 
 def recurring_audit_errors(spark: SparkSession, data_dir: str) -> DataFrame:

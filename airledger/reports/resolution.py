@@ -76,16 +76,16 @@ def suggest_groups(listings: DataFrame, aliases: Aliases) -> DataFrame:
     return totals.join(best, key, "left").fillna({"known_listings": 0})
 
 
-def resolution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_funnel(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each group's day in counts, from routed listings to kept broadcasts, and whether a strict run would pass."""
     inputs = Inputs(spark, data_dir)
-    return funnel(inputs.listings(), inputs.aliases(), scrape_days(inputs["raw_listings"]))
+    return funnel(inputs.listings(), inputs.aliases(), scrape_days(inputs["raw_listings"]), year)
 
 
-def lenient_name_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def lenient_name_recovery(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The listings lost only to stray spaces, case or accents in a team name, with the teams that they mean."""
     inputs = Inputs(spark, data_dir)
-    return recover_folded_names(diagnose(inputs.listings(), inputs.aliases()), inputs["team_aliases"])
+    return recover_folded_names(diagnose(inputs.listings(), inputs.aliases(), year), inputs["team_aliases"])
 
 
 def untracked_competitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.dates import start_time, whole_minutes
+from airledger.functions.dates import DEFAULT_YEAR, start_time, whole_minutes
 from airledger.operators.joins import join_on
 from airledger.operators.ranking import top_rows
 from airledger.operators.set_cover import greedy_cover
@@ -98,26 +98,26 @@ def channel_cover(snapshots: DataFrame) -> DataFrame:
     return greedy_cover(members).selectExpr("problem.*", "pick_no", "owner AS channel", "gained", "remaining")
 
 
-def where_to_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+def where_to_watch(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The latest scrape's upcoming fixtures, each with all the channels that show it."""
     inputs = Inputs(spark, data_dir)
     listings = inputs.listings().where(F.col("snapshot_date") == latest_day(inputs["raw_listings"]))
-    return fixture_guide(resolve(listings, inputs.aliases()).where("air_date >= snapshot_date"))
+    return fixture_guide(resolve(listings, inputs.aliases(), year).where("air_date >= snapshot_date"))
 
 
-def top_fixtures_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fixtures_by_reach(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each group's five most widely broadcast fixtures of every air date."""
     inputs = Inputs(spark, data_dir)
-    return widest_reach(resolve_dates(inputs.listings(), inputs.aliases()))
+    return widest_reach(resolve_dates(inputs.listings(), inputs.aliases(), year))
 
 
-def channel_slot_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_slot_clashes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Different fixtures that start almost together on one channel: a sign of merged feeds or wrong aliases."""
     inputs = Inputs(spark, data_dir)
-    return slot_clashes(resolve(inputs.listings(), inputs.aliases()))
+    return slot_clashes(resolve(inputs.listings(), inputs.aliases(), year))
 
 
-def competition_channel_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def competition_channel_cover(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A short list of channels for each competition that together show all of its listed fixtures."""
     inputs = Inputs(spark, data_dir)
-    return channel_cover(resolve_dates(inputs.listings(), inputs.aliases()))
+    return channel_cover(resolve_dates(inputs.listings(), inputs.aliases(), year))

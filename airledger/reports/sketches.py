@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import DEFAULT_YEAR
 from airledger.plans.delta import WINDOW_DAYS, window_of
 from airledger.plans.resolve import resolve_dates
 from airledger.schemas import FIXTURE, DayAndGroup
@@ -55,9 +56,11 @@ def window_estimates(store: Store, run_dates: Sequence[date], window_days: int =
     )
 
 
-def approx_window_broadcasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_window_broadcasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Estimated distinct broadcasts, fixtures and channels per group in every three-day window."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     days, aliases = scrape_days(inputs["raw_listings"]), inputs.aliases()
-    store_summaries(store, resolve_dates(inputs.listings(), aliases), list(product(days, group_names(aliases))))
+    store_summaries(store, resolve_dates(inputs.listings(), aliases, year), list(product(days, group_names(aliases))))
     return window_estimates(store, days)

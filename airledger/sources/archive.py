@@ -6,14 +6,14 @@ is checked against a strict pattern, and those that fail are kept aside with the
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import iso_date
 from airledger.operators.projection import compute_once
 from airledger.schemas import CANONICAL, CANONICAL_SCHEMA
 from airledger.session import run_together
-from airledger.sources.csv_files import percent_decode
+from airledger.sources.csv_files import part_order, percent_decode
 from airledger.sources.inputs import Inputs
 from airledger.sources.scratch import materialize
 from airledger.sources.snapshot_csv import RESOLVED_FIELDS
@@ -38,10 +38,16 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(CANONICAL) - 1}}}\z"
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files under ``<root>/<desk>/<group>/logs`` as a table of ``file_path`` and ``csv_text``."""
-    files = spark.read.text(f"{root}/*/*/logs/*.csv", wholetext=True)
-    path = F.regexp_extract(F.col("_metadata.file_path"), r".*/([^/]+/[^/]+/logs/[^/]+\.csv)", 1)
-    return files.select(percent_decode(path).alias("file_path"), F.col("value").alias("csv_text"))
+    """The files under ``<root>/<desk>/<group>/logs`` as a table of ``file_path`` and ``csv_text``.
+
+    A file that was written in parts has a row for each, with the ``lines_before`` it apart from their headers.
+    """
+    parts = spark.read.text(f"{root}/*/*/logs/*.csv", wholetext=True)
+    parts = parts.selectExpr("_metadata.file_path AS file_url", "value AS csv_text")
+    path = percent_decode(F.regexp_extract("file_url", r".*/([^/]+/[^/]+/logs/[^/]+\.csv)", 1))
+    lengths = parts.select("file_url", path.alias("file_path"), F.expr(r"regexp_count(csv_text, '\n') - 1 AS n"))
+    lines_before = (F.sum("n").over(Window.partitionBy("file_path").orderBy(part_order())) - F.col("n")).cast("int")
+    return parts.join(lengths.withColumn("lines_before", lines_before), "file_url").drop("file_url", "n")
 
 
 def label_files(files: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def parse_lines(accepted: DataFrame) -> DataFrame:
     lines = compute_once(lines, air_date=F.when(F.col("is_whole"), iso_date(F.expr("fields[0]"))))
     return lines.selectExpr(
         "file_path",
-        "line_index + 1 AS line_no",
+        f"line_index + 1 + {'lines_before' if 'lines_before' in lines.columns else 0} AS line_no",
         "desk",
         "grp",
         "snapshot_date",
@@ -132,7 +138,7 @@ def import_archive(store: Store, files: DataFrame) -> None:
         lambda: add(ARCHIVED_ROWS, lines.where("status = 'ok'")),
         lambda: add(DAMAGED_LINES, lines.where("status != 'ok'")),
     )
-    add(IMPORTED_FILES, new)
+    add(IMPORTED_FILES, new.select("file_path", "grp", "snapshot_date").distinct())
 
 
 def import_snapshot_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,9 @@ _READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": T
 # Values may span lines, so a reader can't split a file. Parts of this size keep a large day parallel.
 _RECORDS_PER_PART = 500_000
 
+# Where replaced files are kept, until a retention job removes them. The underscore hides it from Spark.
+REPLACED_FOLDER = "_replaced"
+
 # What a path or a glob can't hold, and the first characters that hide a folder from Spark.
 _UNSAFE_IN_FOLDER_NAME = re.compile(r"[\x00-\x1f%/:\\*?\[\]{}=]|\A[._]")
 
@@ -35,15 +39,18 @@ def write_csv_files(
     paths: Mapping[str, str],
     fields: Mapping[str, str],
     order: Sequence[Column | str] = (),
+    replace: bool = False,
 ) -> None:
     """Write each row to ``root/paths[file_key]``, under the header that ``fields`` maps to columns.
 
-    Every path appears whole or not at all, with only a header if it has no rows, and must not exist yet. What
-    is too much for one file becomes a folder of numbered parts under that path, which reads the same.
+    Every path appears whole or not at all, with only a header if it has no rows. What is too much for one file
+    becomes a folder of numbered parts under that path, which reads the same. A path may exist already only with
+    ``replace``: once all new files are staged, the old one makes way and is kept in ``REPLACED_FOLDER``.
     """
     files = Files(rows.sparkSession)
-    if taken := [path for path in paths.values() if files.exists(f"{root}/{path}")]:
-        raise WriteConflictError(f"{root} already holds {', '.join(taken)}")
+    taken = {path for path in paths.values() if files.exists(f"{root}/{path}")}
+    if taken and not replace:
+        raise WriteConflictError(f"{root} already holds {', '.join(sorted(taken))}")
 
     # A key may hold any text, so its staging folder is named by a digest.
     rows = rows.withColumn("file", F.conv(F.substring(F.sha1(file_key), 1, 15), 16, 10).cast("bigint"))
@@ -53,9 +60,12 @@ def write_csv_files(
     writer = named.write.mode("append").partitionBy("file").option("maxRecordsPerFile", _RECORDS_PER_PART)
     writer.options(**_WRITE_OPTIONS).csv(staging.path)
 
+    attic = f"{root}/{REPLACED_FOLDER}/{uuid.uuid4().hex}"
     for key, path in paths.items():
         folder = f"{staging.path}/file={int(hashlib.sha1(key.encode()).hexdigest()[:15], 16)}"
         parts = files.names(folder)
+        if path in taken:
+            files.move(f"{root}/{path}", f"{attic}/{path}")
         if not parts:
             files.write_text(f"{root}/{path}", ",".join(fields) + "\n")
         else:
@@ -81,6 +91,13 @@ def read_csv_by_position(
     return rows.selectExpr("*", "_metadata.file_path AS file_url")
 
 
+def part_order() -> Column:
+    """Sorts the parts of one path by their ``file_url``, also once their numbers outgrow five digits."""
+    name = F.substring_index("file_url", "/", -1)
+    part_number = F.substring_index(F.substring_index(name, "part-", -1), "-", 1)
+    return F.struct(F.length(part_number).alias("digits"), name.alias("name"))
+
+
 def group_folder(grp: str) -> str:
     """A group's folder name: the name itself, percent-escaped only where a path needs it."""
     return _UNSAFE_IN_FOLDER_NAME.sub(lambda match: f"%{ord(match[0]):02X}", grp) or "%"

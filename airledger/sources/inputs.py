@@ -32,8 +32,10 @@ class Inputs:
     def listings(self) -> DataFrame:
         return self.spread("raw_listings")
 
-    def aliases(self) -> Aliases:
-        return Aliases(self["channel_aliases"], self["comp_aliases"], self["team_aliases"])
+    def aliases(self, groups: Iterable[str] | None = None) -> Aliases:
+        """The aliases of all groups, or of these, which must exist."""
+        aliases = Aliases(self["channel_aliases"], self["comp_aliases"], self["team_aliases"])
+        return aliases if groups is None else aliases.for_groups(group_names(aliases, groups))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of arriving files."""

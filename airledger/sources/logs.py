@@ -1,0 +1,74 @@
+"""Stored tables that take many small batches.
+
+A batch is written as a piece of its own, and pieces are merged into ever larger ones. Over n batches a row is
+rewritten about log n times, and a table's index and a reader see only about log n pieces.
+"""
+
+from collections.abc import Callable, Collection
+from datetime import date
+from itertools import product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airledger.sources.store import Table, TableSpec
+
+
+class MergeLog:
+    """One row per key, in a table partitioned by ``piece``. Each piece is labelled with a bound on its rows.
+
+    ``combine`` reduces rows to one per key. It must ignore repeats and order, and then so does the table.
+    """
+
+    def __init__(self, table: Table, combine: Callable[[DataFrame], DataFrame]):
+        self._table, self._combine = table, combine
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows``, which are read twice, and merge them with the last pieces unless those are much larger."""
+        if not (size := rows.count()):
+            return
+        sizes = [int(written.label) for _, written in sorted(self._table.partitions().items()) if written.has_rows]
+        pieces = len(sizes)
+        while sizes and sizes[-1] <= 2 * size:
+            size += sizes.pop()
+        absorbed = range(len(sizes), pieces)
+        merged = self._combine(self._table.read(absorbed).drop("piece").unionByName(rows)) if absorbed else rows
+        self._table.replace(merged.withColumn("piece", F.lit(len(sizes))), {len(sizes), *absorbed}, str(size))
+
+    def read(self) -> DataFrame:
+        return self._combine(self._table.read().drop("piece"))
+
+
+class BatchLog:
+    """Rows with their ``batch_id``, in a table partitioned by a day and ``piece``.
+
+    A batch is appended exactly once however often it is run. Pieces merge like the digits of a binary counter.
+    """
+
+    def __init__(self, table: Table):
+        self._table = table
+
+    def append(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
+        piece = (batch_id ^ (batch_id + 1)).bit_length() - 1
+        absorbed = list(product(days, range(piece + 1)))
+        earlier = self._table.read(absorbed).where(F.col("batch_id") < batch_id).drop("piece")
+        merged = earlier.union(rows.withColumn("batch_id", F.lit(batch_id)).select(*earlier.columns))
+        self._table.replace(merged.withColumn("piece", F.lit(piece)), absorbed)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("piece", "batch_id")
+
+    def before(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        """What earlier batches appended for these days."""
+        return self._of_days(days).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+    def of(self, batch_id: int, days: Collection[date]) -> DataFrame:
+        return self._of_days(days).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def _of_days(self, days: Collection[date]) -> DataFrame:
+        return self._table.read([(day, piece) for day, piece in self._table.partitions() if day in days]).drop("piece")
+
+
+def batch_log_spec(name: str, schema: str, day: str) -> TableSpec:
+    """The spec of a ``BatchLog`` whose rows have this schema and are looked up by the column ``day``."""
+    return TableSpec(name, f"{schema}, batch_id bigint, piece int", (day, "piece"))

@@ -11,7 +11,7 @@ from airledger.sources.files import TemporaryFolder
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder or, if it names none, its warehouse, which all executors share as well."""
     return (
         spark.conf.get("spark.checkpoint.dir", None)
@@ -22,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), "airledger")
+    folder = TemporaryFolder(spark, shared_folder(spark), "airledger")
     if scope := _scope.get():
         scope.callback(folder.remove)
     return folder.path

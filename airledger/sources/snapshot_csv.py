@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from airledger.errors import MissingSnapshotError
 from airledger.operators.ranking import number_runs
 from airledger.schemas import CANONICAL, DayAndGroup
-from airledger.sources.csv_files import folder_group, group_folder, percent_decode, read_csv_files, write_csv_files
+from airledger.sources.csv_files import (
+    folder_group,
+    group_folder,
+    part_order,
+    percent_decode,
+    read_csv_files,
+    write_csv_files,
+)
 from airledger.sources.files import Files
 from airledger.sources.inputs import Inputs, scrape_days
 from airledger.sources.scratch import scratch_folder
@@ -40,11 +47,7 @@ def day_in_name(path: Column) -> Column:
 
 
 class DatedFiles:
-    """A folder with one CSV per day.
-
-    Rewriting a day destroys nothing: the new file goes into the next ``revision-N`` folder, and the highest
-    revision that has a day counts.
-    """
+    """A folder with one CSV per day."""
 
     def __init__(self, spark: SparkSession, root: str, suffix: str = ""):
         self._files, self._root, self._suffix = Files(spark), str(root), suffix
@@ -52,11 +55,10 @@ class DatedFiles:
     def write(
         self, rows: DataFrame, day: str, days: Sequence[date], fields: Mapping[str, str], order: Sequence[Column | str]
     ) -> None:
-        """Write these days, by the column ``day``, also those without rows."""
-        is_rewrite = not self._current().keys().isdisjoint(days)
-        folder = f"revision-{max(self._revisions(), default=0) + 1}/" if is_rewrite else ""
-        paths = {value.isoformat(): folder + file_name(value, self._suffix) for value in days}
-        write_csv_files(rows.where(F.col(day).isin(*days)), self._root, F.col(day).cast("string"), paths, fields, order)
+        """Write or replace these days, by the column ``day``, also those without rows."""
+        paths = {value.isoformat(): file_name(value, self._suffix) for value in days}
+        rows = rows.where(F.col(day).isin(*days))
+        write_csv_files(rows, self._root, F.col(day).cast("string"), paths, fields, order, replace=True)
 
     def paths(self, days: Sequence[date] | None = None) -> list[str]:
         current = self._current()
@@ -65,17 +67,10 @@ class DatedFiles:
             raise MissingSnapshotError(f"{self._root} has no snapshot for {', '.join(missing)}")
         return [current[day] for day in days]
 
-    def _revisions(self) -> list[int]:
-        matches = (re.fullmatch(r"revision-(\d+)", name) for name in self._files.names(self._root))
-        return sorted(int(match[1]) for match in matches if match)
-
     def _current(self) -> dict[date, str]:
-        current = {}
-        for folder in (self._root, *(f"{self._root}/revision-{number}" for number in self._revisions())):
-            for name in self._files.names(folder):
-                if match := re.fullmatch(rf"scraped_(\d{{4}})_(\d\d)_(\d\d){self._suffix}\.csv", name):
-                    current[date(*map(int, match.groups()))] = f"{folder}/{name}"
-        return current
+        pattern = re.compile(rf"scraped_(\d{{4}})_(\d\d)_(\d\d){self._suffix}\.csv")
+        matches = filter(None, map(pattern.fullmatch, self._files.names(self._root)))
+        return {date(*map(int, match.groups())): f"{self._root}/{match[0]}" for match in matches}
 
 
 def write_raw_csv(listings: DataFrame, root: str, days: Sequence[date] | None = None) -> None:
@@ -95,10 +90,7 @@ def read_raw_csv(spark: SparkSession, root: str, days: Sequence[date] | None = N
 
 def _number_records(rows: DataFrame, *within: str) -> DataFrame:
     """Turn ``file_url`` into ``snapshot_date`` and ``row_no``. One task reads each file from start to end."""
-    name = F.substring_index("file_url", "/", -1)
-    part_number = F.substring_index(F.substring_index(name, "part-", -1), "-", 1)
-    run = F.struct(F.length(part_number).alias("digits"), name.alias("name"))
-    rows = rows.withColumns({"snapshot_date": day_in_name(F.col("file_url")), "run": run}).drop("file_url")
+    rows = rows.withColumns({"snapshot_date": day_in_name(F.col("file_url")), "run": part_order()}).drop("file_url")
     return number_runs(rows, ["snapshot_date", *within], "row_no")
 
 
@@ -109,9 +101,10 @@ def _resolved_path(day: date, grp: str) -> str:
 def write_resolved_csv(
     snapshots: DataFrame, root: str, partitions: Iterable[DayAndGroup], order: Sequence[Column | str]
 ) -> None:
-    """Write each (day, group) to ``<root>/<group>/logs/scraped_YYYY_MM_DD_df.csv``, the empty ones too."""
+    """Write or replace each (day, group) as ``<root>/<group>/logs/scraped_YYYY_MM_DD_df.csv``, the empty ones too."""
     paths = {f"{day}/{grp}": _resolved_path(day, grp) for day, grp in partitions}
-    write_csv_files(snapshots, root, F.concat_ws("/", "snapshot_date", "grp"), paths, RESOLVED_FIELDS, order)
+    file_key = F.concat_ws("/", "snapshot_date", "grp")
+    write_csv_files(snapshots, root, file_key, paths, RESOLVED_FIELDS, order, replace=True)
 
 
 def with_resolved_file(spark: SparkSession, root: str, partitions: Iterable[DayAndGroup]) -> list[DayAndGroup]:

@@ -33,9 +33,6 @@ Partition = Hashable
 # The only partition of a table that has no partition columns.
 WHOLE_TABLE = ()
 
-# How many partitions a table has that is keyed by an id. Each may still consist of any number of files.
-BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -58,11 +55,6 @@ class Written(NamedTuple):
         return int(self.write.split("-")[0])
 
 
-def bucket_of(*key: str) -> Column:
-    """The ``bucket`` partition column of a table that is keyed by an id."""
-    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
-
-
 def _values(partition: Partition) -> tuple:
     return partition if isinstance(partition, tuple) else (partition,)
 
@@ -127,10 +119,12 @@ class Table:
         partitions: Iterable[Partition] = (WHOLE_TABLE,),
         label: str = "",
         order: Sequence[Column | str] = (),
+        is_clustered: bool = False,
     ) -> None:
         """Replace these partitions by their share of ``rows``, in one step. Those without rows become empty.
 
-        With an ``order``, a partition's rows are sorted by it across all of its files.
+        With an ``order``, a partition's rows are sorted by it across all of its files. ``is_clustered`` says that
+        each task's rows lie in few partitions already, which saves a shuffle.
         """
         partitions = list(partitions)
         if not partitions:
@@ -142,7 +136,7 @@ class Table:
         if order:
             rows = rows.orderBy(*self.partition_by, *order)
         elif self.partition_by:
-            if len({self._folder_name(partition) for partition in partitions}) > 1:
+            if not is_clustered and len(set(map(self._folder_name, partitions))) > 1:
                 # Keeps every task from writing into every folder; Spark splits the large folders again.
                 rows = rows.hint("rebalance", self.partition_by[0])
             rows = rows.sortWithinPartitions(*self.partition_by)

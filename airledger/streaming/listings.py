@@ -1,5 +1,6 @@
 """Acting on raw listings as they land: deltas, first sightings and silent channels."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from itertools import product
 
@@ -8,22 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.dates import DEFAULT_YEAR, whole_minutes
-from airledger.operators.aliases import Aliases
+from airledger.operators.aliases import Aliases, route
 from airledger.operators.joins import join_on
 from airledger.plans.delta import WINDOW_DAYS, deltas, window_of
 from airledger.plans.resolve import SNAPSHOTS, candidates, deduplicate
 from airledger.schemas import BROADCAST, BROADCAST_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from airledger.sources.inputs import Inputs, distinct_values, group_names, scrape_days, spread
+from airledger.sources.logs import BatchLog, batch_log_spec
 from airledger.sources.scratch import materialize
 from airledger.sources.store import Store, TableSpec
-from airledger.streaming.runner import BatchLog, start
+from airledger.streaming.runner import start
 
 SILENT_HOURS = 36
 
-LIVE_DELTAS = TableSpec("live_deltas", f"run_date date, {SNAPSHOT_SCHEMA}", ("run_date",))
-ANNOUNCEMENTS = TableSpec(
-    "announcements", f"air_week date, batch_id bigint, {BROADCAST_SCHEMA}, seq bigint", ("air_week", "batch_id")
-)
+LIVE_DELTAS = TableSpec("live_deltas", f"run_date date, {SNAPSHOT_SCHEMA}", ("run_date", "grp"))
+ANNOUNCEMENTS = batch_log_spec("announcements", f"air_week date, {BROADCAST_SCHEMA}, seq bigint", "air_week")
 ACTIVITY = TableSpec("channel_activity", "channel string, first_at timestamp_ntz, last_at timestamp_ntz")
 SILENCES = TableSpec(
     "silences", "channel string, silent_from timestamp_ntz, resumed_at timestamp_ntz, silent_minutes bigint"
@@ -41,14 +41,19 @@ def keep_deltas_current(
     snapshots, groups = store[SNAPSHOTS], group_names(aliases)
 
     def revise(batch: DataFrame, _: int) -> None:
-        days = scrape_days(batch)
-        touched = list(product(days, groups))
+        landed = set(product(scrape_days(batch), groups))
+        # A new day gets a snapshot for every group. Of a known day, only those change that the batch has rows for.
+        touched = set(snapshots.missing(landed))
+        if touched != landed:
+            touched.update(map(tuple, route(batch, aliases.comps).select("snapshot_date", "grp").distinct().collect()))
         arrived = candidates(spread(batch), aliases, year).select(*SNAPSHOT_COLUMNS)
         snapshots.replace(deduplicate(arrived.unionByName(snapshots.read(touched))), touched)
 
-        readers = {day + timedelta(ahead) for day in days for ahead in range(WINDOW_DAYS)}
-        run_dates = sorted(readers & {day for day, _ in snapshots.partitions()})
-        store[LIVE_DELTAS].replace(deltas(snapshots.read(product(window_of(run_dates), groups)), run_dates), run_dates)
+        stored = snapshots.partitions()
+        readers = {(day + timedelta(ahead), grp) for day, grp in touched for ahead in range(WINDOW_DAYS)}
+        runs = readers.intersection(stored).union(store[LIVE_DELTAS].missing(landed))
+        windows = snapshots.read({(day, grp) for run_date, grp in runs for day in window_of([run_date])})
+        store[LIVE_DELTAS].replace(deltas(windows, sorted({run_date for run_date, _ in runs})), runs)
 
     return start(listings, store, "daily_delta", revise, every)
 
@@ -77,6 +82,10 @@ def announce_first_sightings(
     return start(listings, store, "first_sightings", announce, every)
 
 
+def announcements(store: Store) -> DataFrame:
+    return BatchLog(store[ANNOUNCEMENTS]).read().drop("air_week")
+
+
 def merge_activity(periods: DataFrame, silent_hours: int) -> DataFrame:
     """Join each channel's periods from ``first_at`` to ``last_at`` wherever no silence lies between them."""
     in_order = Window.partitionBy("channel").orderBy("first_at", "last_at")
@@ -124,18 +133,30 @@ def watch_silent_channels(
     return start(listings.select("channel", "landed_at"), store, "silent_channels", revise, every)
 
 
-def stream_daily_delta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_delta(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
+) -> DataFrame:
     """Stream the raw listings and return every day's delta as it stands once all have landed."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    keep_deltas_current(store, inputs.stream("raw_listings"), inputs.aliases()).awaitTermination()
+    keep_deltas_current(store, inputs.stream("raw_listings"), inputs.aliases(groups), year).awaitTermination()
     return store[LIVE_DELTAS].read()
 
 
-def stream_first_sightings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_first_sightings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
+) -> DataFrame:
     """Stream the raw listings and return the feed that announced each upcoming broadcast once."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    announce_first_sightings(store, inputs.stream("raw_listings"), inputs.aliases()).awaitTermination()
-    return store[ANNOUNCEMENTS].read().drop("air_week", "batch_id")
+    announce_first_sightings(store, inputs.stream("raw_listings"), inputs.aliases(groups), year).awaitTermination()
+    return announcements(store)
 
 
 def stream_silent_channels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,14 @@ from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.plans.ingest import LISTING_SCHEMA, page_listings
 from airledger.sources.inputs import Inputs, scrape_days, spread
-from airledger.sources.store import Store, TableSpec
-from airledger.streaming.runner import BatchLog, start
+from airledger.sources.logs import BatchLog, batch_log_spec
+from airledger.sources.store import Store
+from airledger.streaming.runner import start
 
-STREAMED_LISTINGS = TableSpec(
+STREAMED_LISTINGS = batch_log_spec(
     "streamed_listings",
-    f"snapshot_date date, channel string, item_no int, {LISTING_SCHEMA},"
-    " page_id bigint, digest string, batch_id bigint",
-    ("snapshot_date", "batch_id"),
+    f"snapshot_date date, channel string, item_no int, {LISTING_SCHEMA}, page_id bigint, digest string",
+    "snapshot_date",
 )
 
 _PAGE = ("snapshot_date", "channel", "digest")
@@ -41,8 +41,12 @@ def ingest_arriving_pages(
     return start(pages, store, "ingest_pages", append_new, every)
 
 
+def streamed_listings(store: Store) -> DataFrame:
+    return BatchLog(store[STREAMED_LISTINGS]).read().drop("page_id", "digest")
+
+
 def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the guide pages of listed channels and return their listings, a page delivered twice counting once."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     ingest_arriving_pages(store, inputs.stream("guide_pages"), inputs["channel_aliases"]).awaitTermination()
-    return store[STREAMED_LISTINGS].read().drop("page_id", "digest", "batch_id")
+    return streamed_listings(store)

@@ -1,5 +1,6 @@
 """Acting on the fixture search's responses as they arrive: links, matches with listings, and outages."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,32 +20,29 @@ from airledger.plans.resolve import candidates
 from airledger.schemas import LINK
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, distinct_values, spread
+from airledger.sources.logs import BatchLog, MergeLog, batch_log_spec
 from airledger.sources.scratch import materialize
-from airledger.sources.store import Store, TableSpec, bucket_of
-from airledger.streaming.runner import BatchLog, first_arrivals, start
+from airledger.sources.store import Store, TableSpec
+from airledger.streaming.runner import start
 
 OFFERED_LINKS = TableSpec(
     "offered_links",
-    "bucket int, fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz",
-    ("bucket",),
+    "piece int, fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz",
+    ("piece",),
 )
+_EARLIEST = ("fetched_at", "response_id")
 
 _REQUEST = ("seq", "lookup_key", "landed_at")
 _RESPONSE = ("response_id", "lookup_key", "fetched_at")
 _REQUEST_SCHEMA = "day date, seq bigint, lookup_key string, landed_at timestamp_ntz"
-SEEN_REQUESTS = TableSpec("seen_requests", f"batch_id bigint, {_REQUEST_SCHEMA}", ("day", "batch_id"))
-SEEN_RESPONSES = TableSpec(
-    "seen_responses",
-    "batch_id bigint, day date, response_id bigint, lookup_key string, fetched_at timestamp_ntz",
-    ("day", "batch_id"),
-)
-MATCHES = TableSpec(
-    "lookup_matches",
-    f"batch_id bigint, {_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz",
-    ("day", "batch_id"),
+SEEN_REQUESTS = batch_log_spec("seen_requests", _REQUEST_SCHEMA, "day")
+SEEN_RESPONSES = batch_log_spec(
+    "seen_responses", "day date, response_id bigint, lookup_key string, fetched_at timestamp_ntz", "day"
 )
+MATCHES = batch_log_spec("lookup_matches", f"{_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz", "day")
 UNANSWERED = TableSpec("unanswered_requests", _REQUEST_SCHEMA, ("day",))
 
+COUNTED_RESPONSES = batch_log_spec("counted_responses", "day date, response_id bigint", "day")
 ERROR_RATES = TableSpec(
     "lookup_error_rates",
     "day date, period_start timestamp_ntz, responses bigint, bad_json bigint, missing_key bigint, not_found bigint,"
@@ -53,27 +51,34 @@ ERROR_RATES = TableSpec(
 )
 
 
+def _offered_links(store: Store) -> MergeLog:
+    return MergeLog(store[OFFERED_LINKS], lambda rows: keep_first(rows, LINK, _EARLIEST))
+
+
 def link_arriving_responses(
-    store: Store, responses: DataFrame, waiting: DataFrame, links: DataFrame, every: str | None = None
+    store: Store, responses: DataFrame, waiting: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Link each live fixture of an arriving response to the channels of the broadcasts waiting for its key.
 
-    A link is stored once, credited to its earliest response even if that arrives last, and is never removed.
+    A link counts once, credited to its earliest response even if that arrives last, and is never removed.
     """
     waiting = materialize(waiting.select(lookup_key().alias("lookup_key"), "channel").distinct())
-    earliest = ["fetched_at", "response_id"]
 
     def upsert_links(batch: DataFrame, _: int) -> None:
         live = parse_and_quarantine(store, spread(batch)).where("status = 'live'")
         # Reduced first, so that a key with many responses and many channels doesn't multiply them.
-        offers = keep_first(live.select("lookup_key", "fixture_id", *earliest), ["lookup_key", "fixture_id"], earliest)
-        pairs = keep_first(join_on(waiting, offers, ["lookup_key"]).drop("lookup_key"), LINK, earliest)
-        new = materialize(absent_links(pairs, links).withColumn("bucket", bucket_of("fixture_id")))
-        store[OFFERED_LINKS].upsert(new, lambda rows: keep_first(rows, LINK, earliest))
+        found = ["lookup_key", "fixture_id"]
+        offers = join_on(waiting, keep_first(live.select(*found, *_EARLIEST), found, _EARLIEST), ["lookup_key"])
+        _offered_links(store).upsert(materialize(keep_first(offers.drop("lookup_key"), LINK, _EARLIEST)))
 
     return start(responses, store, "publish_links", upsert_links, every)
 
 
+def new_links(store: Store, links: DataFrame) -> DataFrame:
+    """The streamed links that ``links`` lacks. Asking that here spares every batch a pass over all links."""
+    return absent_links(_offered_links(store).read(), links)
+
+
 def _answered(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Requests with the responses to their key from less than a day before or after.
 
@@ -130,49 +135,64 @@ def match_requests(
 
 def stored_matches(store: Store) -> DataFrame:
     """Every request with each of its answers, or with nulls while it has none."""
-    requests = store[MATCHES].read().unionByName(store[UNANSWERED].read(), allowMissingColumns=True)
+    requests = BatchLog(store[MATCHES]).read().unionByName(store[UNANSWERED].read(), allowMissingColumns=True)
     return requests.select("seq", "lookup_key", "response_id", "landed_at", "fetched_at")
 
 
 def count_errors(store: Store, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the counts of responses and errors current for every hour that starts on a quarter hour.
 
-    Each response is counted once, in its own hours, however late or often it arrives.
+    Each response is counted once, in its own hours, however late or often it arrives. A batch looks for repeats
+    only among the ids of the days that it has responses for.
     """
-    table = store[ERROR_RATES]
+    table, counted = store[ERROR_RATES], BatchLog(store[COUNTED_RESPONSES])
     errors = {"bad_json": BAD_JSON, "missing_key": MISSING_KEY, "not_found": NOT_FOUND}
     flags = [F.expr(f"max(bigint(error_code <=> '{code}')) AS {name}") for name, code in errors.items()]
-    new_responses = first_arrivals(parse_responses(responses, keep_empty=True), ["response_id", "fetched_at"], *flags)
 
     def add_up(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy("period_start").agg(*(F.sum(name).alias(name) for name in ("responses", *errors)))
         return totals.selectExpr("*", "date(period_start) AS day", "2 * bad_json > responses AS outage")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        period = F.window("fetched_at", "1 hour", "15 minutes")
-        counts = materialize(
-            add_up(batch.select("*", period["start"].alias("period_start"), F.lit(1).alias("responses")))
-        )
+        days = distinct_values(batch.selectExpr("date(fetched_at) AS day"), "day")
+        arrived = parse_responses(spread(batch), keep_empty=True).groupBy("response_id", "fetched_at").agg(*flags)
+        new = materialize(arrived.join(counted.before(batch_id, days), "response_id", "left_anti"))
+        counted.append(new.withColumn("day", F.to_date("fetched_at")), batch_id, days)
+
+        period_start = F.window("fetched_at", "1 hour", "15 minutes")["start"]
+        counts = materialize(add_up(new.select("*", period_start.alias("period_start"), F.lit(1).alias("responses"))))
         label = f"batch {batch_id}"
         if all(written.label != label for written in table.partitions().values()):
             table.upsert(counts, add_up, label)
 
-    return start(new_responses, store, "lookup_error_rates", add_batch, every)
+    return start(responses, store, "lookup_error_rates", add_batch, every)
 
 
-def stream_publish_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_publish_links(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
+) -> DataFrame:
     """Stream the search responses against all deltas and return the new links, each with its first response."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    responses = inputs.stream("lookup_responses")
-    link_arriving_responses(store, responses, all_deltas(inputs), inputs["broadcast_links"]).awaitTermination()
-    return store[OFFERED_LINKS].read().drop("bucket")
+    waiting = all_deltas(inputs, year, groups)
+    link_arriving_responses(store, inputs.stream("lookup_responses"), waiting).awaitTermination()
+    return new_links(store, inputs["broadcast_links"])
 
 
-def stream_lookup_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_lookup_matches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    groups: Sequence[str] | None = None,
+) -> DataFrame:
     """Stream listings and responses together and return each listing's fresh answers, or that it has none."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     listings, responses = inputs.stream("raw_listings"), inputs.stream("lookup_responses")
-    match_requests(store, listings, responses, inputs.aliases()).awaitTermination()
+    match_requests(store, listings, responses, inputs.aliases(groups), year).awaitTermination()
     return stored_matches(store)
 
 

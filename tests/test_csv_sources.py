@@ -1,3 +1,4 @@
+import csv
 import random
 
 import pytest
@@ -20,7 +21,19 @@ from airledger.sources.archive import (
 from airledger.sources.csv_files import read_csv_by_position
 from airledger.sources.inputs import Inputs
 from airledger.sources.snapshot_csv import read_raw_csv, read_resolved_csv, write_raw_csv
-from tests.support import NORTH, Stopped, aliases, bag, december, frame, listing, many_tasks, stop_before, tuples
+from tests.support import (
+    NORTH,
+    Stopped,
+    aliases,
+    bag,
+    december,
+    frame,
+    listing,
+    many_tasks,
+    sighting,
+    stop_before,
+    tuples,
+)
 
 HEADER = "date,time,sport,channel,comp,ht,at"
 
@@ -32,6 +45,10 @@ def awkward_texts(count):
     return [None, *("".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(count)), "long " * 20_000]
 
 
+def column_of(path, name):
+    return [row[name] for row in csv.DictReader(path.read_text().splitlines())]
+
+
 def test_raw_snapshots_keep_any_text_and_their_order_across_files(spark, tmp_path):
     texts = awkward_texts(4000)
     rows = [
@@ -59,6 +76,7 @@ def test_rewriting_a_raw_day_replaces_only_that_day(spark, tmp_path):
         (december(14), "one"),
         (december(15), "two"),
     ]
+    assert column_of(tmp_path / "scraped_2025_12_15.csv", "channel") == ["two"]
     assert read_raw_csv(spark, root, [december(16)]).isEmpty()
     with pytest.raises(MissingSnapshotError, match="2025-12-17"):
         read_raw_csv(spark, root, [december(17)])
@@ -152,3 +170,24 @@ def test_exported_snapshots_read_back_as_an_archive(spark, store, small_dir, tmp
     columns = ("grp", "snapshot_date", *CANONICAL)
     archived = archived_broadcasts(read_archive_folder(spark, f"{tmp_path}/archive"))
     assert bag(archived, *columns) == bag(store[SNAPSHOTS].read(), *columns)
+
+
+def test_exporting_again_replaces_only_the_requested_files(spark, store, tmp_path):
+    partitions = [(december(15), NORTH), (december(16), NORTH), (december(16), "Golf")]
+    for home, exported in (("old", partitions), ("new", partitions[1:2])):
+        rows = [sighting(day.day, home, grp=grp) for day, grp in partitions]
+        store[SNAPSHOTS].replace(frame(spark, SNAPSHOTS.schema, rows), partitions)
+        export_snapshots(store, str(tmp_path / "desk"), exported)
+    paths = [tmp_path / f"desk/{grp}/logs/scraped_2025_12_{day.day}_df.csv" for day, grp in partitions]
+    assert [column_of(path, "ht") for path in paths] == [["old"], ["new"], ["old"]]
+    assert [column_of(path, "ht") for path in tmp_path.glob("desk/_replaced/**/*.csv")] == [["old"]]
+
+
+def test_the_lines_of_a_file_in_parts_are_numbered_as_one(spark, store, tmp_path):
+    rows = [sighting(15, f"{n:04d}") for n in range(2, 500)]
+    store[SNAPSHOTS].replace(frame(spark, SNAPSHOTS.schema, rows), [(december(15), NORTH)])
+    with many_tasks(spark):
+        export_snapshots(store, f"{tmp_path}/archive/desk")
+    assert len(list(tmp_path.glob("archive/desk/*/logs/*.csv/part-*"))) > 1
+    lines = archived_broadcasts(read_archive_folder(spark, f"{tmp_path}/archive"))
+    assert sorted(tuples(lines, "line_no", "home")) == [(n, f"{n:04d}") for n in range(2, 500)]

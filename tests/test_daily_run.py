@@ -110,8 +110,9 @@ def test_the_command_line_runs_chosen_days_and_groups(spark, store, awkward_dir,
     assert "ingested: 2025-12-21\n" in capsys.readouterr().out
     main(["export", store.root, str(tmp_path / "desk")])
     assert len(list(tmp_path.glob(f"desk/{NORTH}/logs/*.csv"))) == 4
-    with pytest.raises(SystemExit, match="already holds"):
-        main(["export", store.root, str(tmp_path / "desk")])
+    main(["run", awkward_dir, store.root, "--date", "2025-12-22", "--group", NORTH])
+    main(["export", store.root, str(tmp_path / "desk")])
+    assert len(list(tmp_path.glob(f"desk/{NORTH}/logs/*.csv"))) == 5
 
 
 def test_the_command_line_lists_and_saves_queries(spark, awkward_dir, tmp_path, capsys):

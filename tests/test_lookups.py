@@ -40,6 +40,8 @@ BODIES = [
     *('{"event":[],"event":null}', '{"ev\\u0065nt":[{"idEvent":"1","strPostponed":"y\\u0065s"}]}', '{"event":["\t"]}'),
 ]
 IDS = ['"a"', '""', "7", "-7", "1.0", "1e2", "true", "null", "[1]", "{}", "123456789012345678901234567890"]
+IDS += ["9" * 39, "-" + "1234567" * 20, str(2**63), "12345678901234567890.0", "1" * 20 + "e0", "0" + "1" * 20]
+IDS += [f'": {"1" * 20},"', f'"\\":{"1" * 20}}}"', f"[0,{'1' * 20}]", f'{"1" * 20} , "idEvent" : {"2" * 40}']
 FLAGS = ['"yes"', '"Yes"', '"no"', "null", "true", '["yes"]', '{"a":"yes"}']
 ENTRIES = [
     *("null", "3", '"x"', "[]", "{}", '{"idEvent":"1"}', '{"strPostponed":"yes"}', '{"strPostponed":"no"}'),

@@ -1,13 +1,19 @@
-from datetime import datetime, time
+from datetime import date, datetime, time
+from itertools import product
 
 import pytest
 
+from airledger.cli import main
 from airledger.plans.backfill import all_deltas, links_with_submissions, merge_submissions, store_submissions
+from airledger.plans.daily import daily_run
 from airledger.plans.delta import DELTAS
 from airledger.plans.publish import (
     LINKS,
+    OUTCOMES,
     UNUSABLE_LINKS,
     publish,
+    publish_counts,
+    publish_links,
     publish_runs,
     report_counts,
     run_counts,
@@ -15,7 +21,21 @@ from airledger.plans.publish import (
 )
 from airledger.sources.audit_log import AuditLog
 from airledger.sources.inputs import Inputs, group_names, scrape_days
-from tests.support import NORTH, Stopped, answer, bag, december, duck, frame, sql_bag, stop_before, tuples
+from tests.support import (
+    NORTH,
+    Stopped,
+    alias_tables,
+    answer,
+    bag,
+    december,
+    duck,
+    frame,
+    listing,
+    sql_bag,
+    stop_before,
+    tuples,
+    write_inputs,
+)
 
 
 def delta(spark, *homes, day=15):
@@ -88,6 +108,67 @@ def test_a_retry_after_a_stop_records_nothing_twice(spark, store, monkeypatch, t
     assert headers == {"Timestamp,AddedMessage", "Timestamp,ErrorMessage"}
 
 
+def fixtures_folder(folder, day=december(15)):
+    """Two fixtures that the search finds and one that it doesn't. The Ants have no alias yet."""
+    titles = ["Otters - Herons", "Ants - Herons", "Herons - Otters"]
+    rows = [(seq, day, *listing(seq, teams=teams)[2:]) for seq, teams in enumerate(titles)]
+    found = [
+        (n, f"Coast Cup_{day.year}-12-20_{home}_vs_Lake Herons", datetime(2025, 12, 15), answer((home, "no")))
+        for n, home in enumerate(["Bay Otters", "Ash Ants"])
+    ]
+    write_inputs(folder, **alias_tables(grp="Football South"))
+    return write_inputs(folder, raw_listings=rows, lookup_responses=found, **alias_tables())
+
+
+def recorded(store):
+    logs = [sorted(tuples(AuditLog(store, status).read(), "message")) for status in ("added", "error")]
+    return [sorted(tuples(store[LINKS].read(), "fixture_id")), *logs]
+
+
+@pytest.mark.parametrize("stage", [None, "outcomes/index", "links/index", "audit/added"])
+def test_publishing_again_after_an_alias_fix_adds_just_the_new_link(spark, store, tmp_path, monkeypatch, stage):
+    def outcomes():
+        return sorted(tuples(publish_links(spark, folder, store.root, groups=[NORTH]), "row_no", "home", "status"))
+
+    folder = fixtures_folder(tmp_path / "in")
+    assert outcomes() == [(0, "Bay Otters", "added"), (1, "Lake Herons", "error")]
+    write_inputs(folder, team_aliases=[(NORTH, "Ants", "Ash Ants")])
+    if stage:
+        with stop_before(monkeypatch, stage), pytest.raises(Stopped):
+            outcomes()
+    for _ in range(1 if stage else 2):
+        assert outcomes() == [(0, "Ash Ants", "added"), (1, "Bay Otters", "added"), (2, "Lake Herons", "error")]
+        assert recorded(store) == [
+            [("Ash Ants",), ("Bay Otters",)],
+            [("*** Ash Ants vs Lake Herons on One added.",), ("*** Bay Otters vs Lake Herons on One added.",)],
+            [("*** Lake Herons vs Bay Otters on One cannot be found. Error Code: T ***",)],
+        ]
+        assert [written.version for written in store[OUTCOMES].partitions().values()] == [2]
+
+
+def test_the_daily_run_redoes_a_complete_day_only_on_request(spark, store, tmp_path):
+    def counts(**options):
+        run = daily_run(spark, folder, store.root, run_dates=[december(15)], groups=[NORTH], **options)
+        return tuples(run, "delta_rows", "added", "errors")
+
+    folder = fixtures_folder(tmp_path / "in")
+    assert counts() == [(2, 1, 1)]
+    write_inputs(folder, team_aliases=[(NORTH, "Ants", "Ash Ants")])
+    assert counts() == [(2, 1, 1)]
+    assert counts(redo=True) == [(3, 2, 1)]
+    assert list(map(len, recorded(store))) == [2, 2, 1]
+
+
+def test_a_scrape_of_another_year_is_published_for_one_group(spark, tmp_path):
+    day = date(2026, 12, 15)
+    folder, saved = fixtures_folder(tmp_path / "in", day), str(tmp_path / "counts")
+    assert bag(publish_counts(spark, folder), "no_events") == {(True,): 2}
+    main(["query", "publish_counts", folder, "--year", "2026", "--group", NORTH, "--date", str(day), "--save", saved])
+    assert tuples(spark.read.parquet(saved), "run_date", "grp", "added") == [(day, NORTH, 1)]
+    with pytest.raises(SystemExit, match="doesn't take --year"):
+        main(["query", "lint_aliases", folder, "--year", "2026"])
+
+
 def test_a_group_with_an_empty_delta_reports_no_events(spark, caplog):
     rows = delta(spark, "A")
     outcomes = publish(rows, responses(spark, {"A": answer(("1", "no"))}), frame(spark, "broadcast_links", []))
@@ -102,8 +183,8 @@ def test_a_stopped_backfill_resumes_to_the_same_links(spark, store, awkward_dir,
 
     def backfill(run_dates):
         start_link_table(store, inputs["broadcast_links"])
-        store_submissions(store, all_deltas(inputs), inputs["lookup_responses"], run_dates)
-        merge_submissions(store, groups)
+        store_submissions(store, all_deltas(inputs), inputs["lookup_responses"], product(run_dates, groups))
+        merge_submissions(store)
 
     backfill(days[:2])
     with stop_before(monkeypatch, "/links/index"), pytest.raises(Stopped):

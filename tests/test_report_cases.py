@@ -114,6 +114,9 @@ def test_a_swap_is_tried_before_another_day_and_a_postponed_fixture_needs_no_rep
 
 def test_a_search_that_found_nothing_is_retried_only_on_a_later_day(spark):
     asked = {"outage": (15, "<html>"), "stale": (14, '{"event":null}'), "fresh": (15, '{"event":null}')}
+    live_then = '{"event":[{"idEvent":"1","strPostponed":"no"},%s]}'
+    asked |= {"emptied": (14, answer()), "just empty": (15, answer())}
+    asked |= {"live, null": (14, live_then % "null"), "live, keyless": (14, live_then % "{}")}
     responses = [
         (n, f"nan_2025-12-20_{home}_vs_B", datetime(2025, 12, day), body)
         for n, (home, (day, body)) in enumerate(asked.items())
@@ -121,4 +124,4 @@ def test_a_search_that_found_nothing_is_retried_only_on_a_later_day(spark):
     rows = snapshots(spark, *(sighting(15, home) for home in (*asked, "unasked")))
     queue = searches_to_retry(rows, frame(spark, "lookup_responses", responses), december(15))
     reasons = {key.split("_")[2]: reason for key, reason in tuples(queue, "lookup_key", "reason")}
-    assert reasons == {"outage": "bad_answer", "stale": "not_found", "unasked": "never_asked"}
+    assert reasons == {"outage": "bad_answer", "stale": "not_found", "emptied": "not_found", "unasked": "never_asked"}

@@ -1,11 +1,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from airledger.errors import AirledgerError, WriteConflictError
+from airledger.errors import WriteConflictError
 from airledger.session import run_together
 from airledger.sources.files import Files
-from airledger.sources.scratch import materialize, scratch_folder, scratch_scope
+from airledger.sources.logs import BatchLog, MergeLog, batch_log_spec
+from airledger.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from airledger.sources.store import TableSpec
 from tests.support import Stopped, december, frame, many_tasks, stop_before, tuples
 
@@ -80,8 +82,31 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert list(filter(Files(spark).exists, [outside, *inside])) == [outside]
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_without_a_shared_folder_is_refused(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(AirledgerError, match="spark.checkpoint.dir"):
-        scratch_folder(session)
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:///warehouse/scratch"
+
+
+def test_small_upserts_leave_a_large_table_alone_and_its_index_small(spark, store):
+    table = store[TableSpec("latest", "piece int, key bigint, n bigint", ("piece",))]
+    log = MergeLog(table, lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
+    log.upsert(spark.range(1000).selectExpr("id AS key", "0L AS n"))
+    first_files = set(table.read().inputFiles())
+    for batch in range(1, 17):
+        log.upsert(frame(spark, "key bigint, n bigint", [(batch % 3, batch)]))
+    assert first_files < set(table.read().inputFiles())
+    assert len(table.partitions()) <= 5
+    assert numbers(log.read()) == [0] * 997 + [14, 15, 16]
+
+
+def test_many_batches_and_their_replays_make_few_pieces(spark, store):
+    table = store[batch_log_spec("seen", "day date, n bigint", "day")]
+    log = BatchLog(table)
+    for batch in sorted([*range(14), 3, 4]):
+        days = [FIRST] if batch % 5 else [FIRST, SECOND]
+        log.append(frame(spark, "day date, n bigint", [(day, batch) for day in days]), batch, days)
+    assert len(table.partitions()) <= 6
+    assert numbers(log.before(13, [FIRST])) == list(range(13))
+    assert numbers(log.of(5, [SECOND])) == [5]
+    assert numbers(log.read()) == sorted([*range(14), 0, 5, 10])

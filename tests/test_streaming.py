@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airledger.operators.aliases import Aliases
 from airledger.plans.backfill import all_deltas
 from airledger.plans.delta import backfill_deltas
 from airledger.plans.resolve import SNAPSHOTS
@@ -20,6 +21,7 @@ from tests.support import (
     aliases,
     arrow_table,
     bag,
+    december,
     duck,
     listing,
     read_table,
@@ -75,7 +77,7 @@ def test_pages(store, static, deliver, awkward_dir):
         (day, channel, html) for _, day, channel, _, html in read_table(awkward_dir, "guide_pages") if channel in listed
     }
     expected = Counter((day, channel, *row) for day, channel, html in distinct for row in listings_of(html))
-    assert bag(store[pages.STREAMED_LISTINGS].read().drop("page_id", "digest", "batch_id")) == expected
+    assert bag(pages.streamed_listings(store)) == expected
     assert bag(pages.stream_ingest_pages(store.spark, awkward_dir)) == expected
 
 
@@ -91,7 +93,7 @@ def test_first_sightings(store, static, deliver, awkward_dir):
     deliver(
         lambda stream: listings.announce_first_sightings(store, stream, static.aliases()), ["raw_listings"], "/index/"
     )
-    feed, connection = tuples(store[listings.ANNOUNCEMENTS].read().drop("air_week", "batch_id")), duck(awkward_dir)
+    feed, connection = tuples(listings.announcements(store)), duck(awkward_dir)
     assert Counter(row[:-1] for row in feed) == Counter(
         row[:-1] for row in sql_bag(connection, "stream_first_sightings")
     )
@@ -111,13 +113,11 @@ def test_silences(store, deliver, awkward_dir):
 def test_links(store, static, deliver, awkward_dir):
     waiting, links = all_deltas(static), static["broadcast_links"]
     deliver(
-        lambda stream: responses.link_arriving_responses(store, stream, waiting, links),
+        lambda stream: responses.link_arriving_responses(store, stream, waiting),
         ["lookup_responses"],
         "/offered_links/",
     )
-    assert bag(store[responses.OFFERED_LINKS].read().drop("bucket")) == sql_bag(
-        duck(awkward_dir), "stream_publish_links"
-    )
+    assert bag(responses.new_links(store, links)) == sql_bag(duck(awkward_dir), "stream_publish_links")
 
 
 def test_matches(store, static, deliver, awkward_dir):
@@ -153,6 +153,16 @@ def test_a_late_row_empties_a_stored_delta(spark, store, tmp_path):
     assert delta_after(listing(1, day=14)) == [14]
 
 
+def test_a_late_row_rewrites_only_its_own_group(spark, store, tmp_path):
+    both = Aliases.from_rows(aliases(spark).rows().union(aliases(spark, grp="Golf").rows()))
+    for rows in ([listing(1), listing(2, day=16), listing(3, sport="Golf")], [listing(4, day=16, sport="Golf")]):
+        stream = Inputs(spark, write_inputs(tmp_path / "landing", raw_listings=rows)).stream("raw_listings")
+        listings.keep_deltas_current(store, stream, both).awaitTermination()
+    for spec in (SNAPSHOTS, listings.LIVE_DELTAS):
+        rewritten = [partition for partition, written in store[spec].partitions().items() if written.version > 1]
+        assert rewritten == [(december(16), "Golf")]
+
+
 def test_a_silence_opens_closes_and_is_cancelled_by_a_late_row(spark, store, tmp_path):
     start = datetime(2025, 12, 1)
 
