@@ -73,9 +73,10 @@ class _Families:
         ranked = with_position(join_on(self._items, common, ["item"]), ["a"], [F.desc("sets"), "item"], "ahead", 1)
         self._early = materialize(ranked.where(f"ahead * {q} >= a.size * {p}"))
 
-        # An item's hub is the set with the fewest rarer items, and a set tries that of its most popular early item.
-        hubs = self._early.groupBy("item").agg(F.expr("min(struct(a.size - ahead, a)).a AS hub"))
-        tried = join_on(self._early, hubs, ["item"]).groupBy("a").agg(F.expr("max(struct(sets, item, hub)).hub AS b"))
+        # A set's hub is the set with the fewest items of its own among those that it meets at an early item.
+        ranks = self._early.groupBy("a").agg(F.expr("struct(a.size - max(ahead) AS own, a) AS rank"))
+        hubs = join_on(self._early, ranks, ["a"]).groupBy("item").agg(F.min("rank").alias("rank"))
+        tried = join_on(self._early, hubs, ["item"]).groupBy("a").agg(F.expr("min(rank).a AS b"))
         spokes = self._verified(tried.where("a != b"))
         self.hubs = materialize(
             join_on(self.copies.where("owner = a.owner"), spokes, ["a"], "left")
