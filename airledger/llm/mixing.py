@@ -89,7 +89,8 @@ class SourceMix:
             .selectExpr("row_key", "doc_id", "source", "source_no", "start", "size", blocks)
             .withColumn("first_word", F.expr(f"int(greatest(block * {length} - start, 0))"))
             .withColumn("n_words", F.expr(f"int(least((block + 1) * {length} - start, size)) - first_word"))
-            .join(self.slots, ["source_no", "block"])
+            # The planner sizes the slots by the shard numbers that they come from, and would broadcast them.
+            .join(self.slots.hint("merge"), ["source_no", "block"])
         )
 
     def usage(self) -> DataFrame:
