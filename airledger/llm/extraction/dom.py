@@ -78,6 +78,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*+(?:=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" or "nav-open" tells what an element contains, not what it is.
+_STATE_WORDS = {"closed", "enabled", "has", "no", "open", "with", "without"}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits, and eight are already too many for a character.
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -197,8 +199,9 @@ def _read_attributes(source: str) -> tuple[int, bool, str | None]:
     """An element's marks, whether it is hidden, and its training label."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     marks = 0
-    for name in values.keys() & {"class", "id", "itemprop", "role"}:
-        for word in _NAME_WORD.findall(values[name]):
-            marks |= _NAME_MARKS.get(word.lower(), 0)
+    for name in " ".join(values.get(naming, "") for naming in ("class", "id", "itemprop", "role")).split():
+        words = set(map(str.lower, _NAME_WORD.findall(name)))
+        for word in () if words & _STATE_WORDS else words:
+            marks |= _NAME_MARKS.get(word, 0)
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     return marks, hidden, values.get(LABEL_ATTRIBUTE)

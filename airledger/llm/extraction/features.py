@@ -8,6 +8,7 @@ from airledger.llm.batches import owners_of
 from airledger.llm.extraction.dom import Forest, Mark
 
 _BOILERPLATE = (Mark.FURNITURE, Mark.NAMED_FURNITURE, Mark.NAMED_COMMENTS, Mark.FORM)
+_NEVER_WRAPPERS = (Mark.FURNITURE, Mark.NAMED_COMMENTS)
 _HEADERS = (Mark.HEADER, Mark.NAMED_HEADER)
 _CONTENT = (Mark.ARTICLE, Mark.MAIN, Mark.NAMED_CONTENT)
 
@@ -50,8 +51,8 @@ class Nodes:
         density = [chars, share, link_density, chars / (self.below(self._tags) + 1), self.below(self.is_run)]
 
         has_headline, has_content = self.below(self._marked(Mark.HEADLINE)) > 0, self.below(self._marked(*_CONTENT)) > 0
-        # A wrapper around the whole page may well be a form or be called "with-sidebar".
-        is_wrapper = has_headline & (share > 0.3)
+        # A wrapper around the whole page may well be a form or be called "right-sidebar".
+        is_wrapper = has_headline & (share > 0.3) | has_content & (share > 0.7) & ~self._marked(*_NEVER_WRAPPERS)
         boilerplate = self.above(self._marked(*_BOILERPLATE) & ~is_wrapper)
         headers = self.above(self._marked(*_HEADERS))
         plain_prose = own_prose * (boilerplate == 0) * (headers == 0)

@@ -11,6 +11,9 @@ from airledger.llm.extraction.dom import LABEL_ATTRIBUTE
 
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
+# How often a site uses a semantic tag where it could, and how often a telling name.
+_HABITS = [(1, 0.4), (0.9, 0.9), (0.5, 0.6), (0, 0.95), (0, 0), (0, 0)]
+
 
 def layout_pages(count: int, seed: int = 0) -> list[str]:
     generator = Random(seed)
@@ -20,7 +23,7 @@ def layout_pages(count: int, seed: int = 0) -> list[str]:
 class _Site:
     def __init__(self, generator: Random):
         self._random = generator
-        self._uses_tags, self._uses_names = generator.choice([(1, 0.4), (0.9, 0.9), (0.5, 0.6), (0, 0.95), (0, 0)])
+        self._uses_tags, self._uses_names = generator.choice(_HABITS)
         self._paragraph_words = generator.choice([2, 8, 25, 45, 45, 80])
         self._busyness = generator.uniform(0.4, 1.5)
 
@@ -80,7 +83,7 @@ class _Site:
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.35):
-            inner = self._part("div", "wrapper container row page site-content with-sidebar has-ads nav-closed", inner)
+            inner = self._part("div", "wrapper container row page grid inner site-content has-ads right-sidebar", inner)
         return inner
 
     def _cell(self, inner: str) -> str:
@@ -119,6 +122,8 @@ class _Site:
             byline = f'<p class="byline"{_NOT_MAIN}>{self._prose(4)}</p>' if self._chance(self._uses_names / 2) else ""
             headline = self._part("header", "entry-header title", headline + byline)
         inner = headline + body + self._some(0.12 if self._uses_names else 0, self._footer, self._comments)
+        if not self._uses_names and self._chance(0.3):
+            return f"<article{_MAIN}>{inner}</article>"
         tag = self._random.choice(["article"] * 4 + ["main"])
         return self._part(tag, "post article story entry content main post-with-comments", inner, _MAIN)
 
