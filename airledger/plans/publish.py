@@ -223,7 +223,7 @@ def publish_links(
     """Publish a day's delta, log each group's counts, and return every outcome."""
     published = publish_day(Store(spark, output_dir), Inputs(spark, data_dir), run_date, year, groups)
     report_counts(published.counts)
-    return published.outcomes.drop("run_date")
+    return published.outcomes.drop("run_date", "is_new")
 
 
 def publish_counts(
