@@ -38,6 +38,9 @@ _FIRST_SPECIAL = 0x200
 # The next to last bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
+# A tokenizer must find the same words in this text whether or not it is first cut before its spaces.
+_PROBE = "It's  a test, of 12 345 (words) .\n Done "
+
 
 class BytePairCodec:
     """The vocabulary and merges of a byte-level ``tokenizer.json``.
@@ -55,6 +58,9 @@ class BytePairCodec:
         self._specials = {token["content"]: chr(_FIRST_SPECIAL + place) for place, token in enumerate(added)}
         longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        probe = " ".join([_PROBE, *self._specials]).encode()
+        if self._words([probe])[0] != self._words(re.split(rb"(?<=\S)(?= )", probe))[0]:
+            raise ValueError("Only tokenizers that end a word before every space are supported")
 
         # Row 0 has the id of each letter inside a word, and row 1 at its end.
         self._letter_ids = np.zeros((2, _FIRST_SPECIAL + len(added)), np.int32)

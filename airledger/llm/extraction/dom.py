@@ -110,7 +110,7 @@ class Forest:
 
     def add_page(self, html: str) -> None:
         reader = _Reader(self)
-        for _, end, tag, attributes, text in _TOKEN.findall(html.removeprefix("﻿")):
+        for _, end, tag, attributes, text in _TOKEN.findall(html.removeprefix("\ufeff")):
             if text:
                 reader.text(text)
             elif end:

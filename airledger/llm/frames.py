@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# JSON would otherwise round times to milliseconds.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -26,7 +29,7 @@ def keyed(rows: DataFrame) -> DataFrame:
     Unlike an id, the key is never null and is shared only by rows that are equal throughout. Unlike a serial
     number, it is the same in every scan. So decisions can be made on narrow rows and joined back by it.
     """
-    return rows.select(F.struct("*").alias("row")).withColumn("row_key", F.unhex(F.md5(F.to_json("row"))))
+    return rows.select(F.struct("*").alias("row")).withColumn("row_key", F.unhex(F.md5(F.to_json("row", _WHOLE_TIMES))))
 
 
 def attach_rows(decisions: DataFrame, rows: DataFrame) -> DataFrame:

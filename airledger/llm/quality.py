@@ -135,7 +135,7 @@ def _measurements(text: Column, words: Column, lines: Column) -> Column:
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_non_letters": characters(r"[^\p{L}\s\p{M}]"),
         "n_capitals": characters(r"\p{Lu}"),
-        "n_garbled": characters(r"[\x00-\x08\x0E-\x1F�]"),
+        "n_garbled": characters(r"[\x00-\x08\x0E-\x1F\uFFFD]"),
         "n_bullet_lines": lines_that(lambda line: F.substring(line, 1, 1).isin("-", "*", "•")),
         "n_ellipsis_lines": lines_that(lambda line: line.endswith("...") | line.endswith("…")),
     }

@@ -76,6 +76,8 @@ def test_an_unsupported_definition_is_refused():
     definition = json.loads(Path(tokenizer_path()).read_text(encoding="utf-8"))
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec(definition | {"pre_tokenizer": {"type": "Whitespace"}})
+    with pytest.raises(ValueError, match="every space"):
+        BytePairCodec(definition | {"pre_tokenizer": definition["pre_tokenizer"]["pretokenizers"][-1]})
     definition["model"]["merges"].reverse()
     with pytest.raises(ValueError, match="later merge"):
         BytePairCodec(definition)
