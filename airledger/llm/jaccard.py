@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.frames import attach_rows
 from airledger.llm.prefixes import BITMAP_WORDS, CHUNK_BYTES, profile_documents
-from airledger.operators.graphs import connected_components
+from airledger.operators.graphs import both_ways, connected_components
 from airledger.operators.joins import TILE_ROWS, join_on, tiled_join
 from airledger.sources.scratch import materialize
 
@@ -57,6 +57,15 @@ class JaccardJoin:
         """Every similar pair of different sets once: ``set_id``, ``other_id``, ``n_shared`` and ``n_either``."""
         return self._links_across(self._sets.withColumn("family", F.col("set_id")))
 
+    def link_counts(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``n_links``: how many other rows it links with, its copies included."""
+        copies = self._members.groupBy("set_id").agg(F.count("*").alias("copies"))
+        partners = both_ways(self.links().selectExpr("set_id AS node", "other_id AS other"))
+        shares = join_on(partners, copies.toDF("other", "copies"), ["other"]).select("node", "copies")
+        totals = copies.selectExpr("set_id", "copies - 1").union(shares).groupBy("set_id").sum()
+        linked = join_on(self._members, totals.toDF("set_id", "n_links"), ["set_id"]).select("doc_id", "n_links")
+        return linked.union(self._profiles.where("set_id IS NULL").selectExpr("doc_id", "0"))
+
     def _grouped(self) -> DataFrame:
         """Every row with the ``leader`` of its component.
 
@@ -78,7 +87,7 @@ class JaccardJoin:
         return join_on(members, leaders, ["root"]).select(*columns, "leader").union(loners)
 
     def _links_to_hubs(self) -> DataFrame:
-        """At most one link per set. A shingle's hub is the set that has the fewest rarer shingles before it."""
+        """At most one link per set, to the likeliest hub that it meets. A shingle's hub is its least rare set."""
         postings = _postings(self._sets.withColumn("family", F.col("set_id")))
         hubs = postings.groupBy("shingle").agg(F.min("one").alias("other"), F.count("*").alias("sets"))
         meetings = join_on(postings, hubs.where("sets > 1"), ["shingle"]).where("one.set_id != other.set_id")
@@ -89,7 +98,7 @@ class JaccardJoin:
         """All links between families. Sets in the family of a shingle's hub only answer the probes of the others."""
         postings = _postings(sets)
         mixed = postings.groupBy("shingle").agg(
-            F.expr("min(struct(one.position, one.family)).family AS main"),
+            F.expr("min(struct(one.rarity, one.set_id, one.family)).family AS main"),
             F.expr("min(one.family) != max(one.family) AS is_mixed"),
         )
         postings = materialize(join_on(postings, mixed.where("is_mixed").drop("is_mixed"), ["shingle"]))
@@ -148,9 +157,8 @@ class JaccardJoin:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr(
-        "shingle", "struct(skipped + place AS position, set_id, family, n_shingles AS size, matches, bitmap) AS one"
-    )
+    one = "struct(rarity, set_id, family, n_shingles AS size, skipped + place AS position, matches, bitmap) AS one"
+    return sets.selectExpr("*", "posexplode(prefix) AS (place, shingle)").selectExpr("shingle", one)
 
 
 def _shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:

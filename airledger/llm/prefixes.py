@@ -47,8 +47,8 @@ _ROW_BYTES = 200
 _COUNTS = "chunk int, part int, shingles binary, counts binary"
 _TOTALS = "chunk int, part int, totals binary"
 _PROFILES = (
-    "row_key binary, doc_id bigint, n_shingles bigint, "
-    "set_id binary, matches int, skipped int, prefix array<bigint>, bitmap array<bigint>, text string"
+    "row_key binary, doc_id bigint, n_shingles bigint, set_id binary, "
+    "matches int, skipped int, prefix array<bigint>, rarity float, bitmap array<bigint>, text string"
 )
 
 
@@ -60,6 +60,7 @@ def profile_documents(docs: DataFrame, width: int, threshold: Fraction, chunk_by
     - ``set_id``: a 128-bit digest of its set.
     - ``matches``: how many prefix shingles it wants shared.
     - ``prefix``: their hashes, without the first ``skipped``, which no other document has.
+    - ``rarity``: the mean inverse frequency of its shingles, which is least at the center of a crowd of near copies.
     - ``bitmap``: the parity of its shingles in each of 512 hash classes.
     - ``text``: kept for verification.
     """
@@ -163,6 +164,7 @@ def _profiles(chunk: pa.Table, totals: pa.Table, width: int, threshold: Fraction
                 "matches": matches,
                 "skipped": skipped,
                 "prefix": shingles[order[skipped : size - overlap + matches]].view(np.int64),
+                "rarity": float(np.mean(1 / frequencies)),
                 "bitmap": np.packbits(classes % 2).view(np.int64),
                 "text": text,
             }

@@ -71,13 +71,14 @@ def test_counts_cover_all_chunks(spark, texts):
     assert len({matches for *_, matches in rows}) > 2
 
 
-def test_a_crowd_of_near_copies_is_grouped_without_forming_its_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("originals", [0, 1000])
+def test_a_crowd_of_near_copies_is_grouped_without_forming_its_pairs(spark, monkeypatch, originals):
     rng, meetings, candidates = random.Random(3), [], JaccardJoin._candidates
     monkeypatch.setattr(
         JaccardJoin, "_candidates", lambda join, rows: meetings.append(rows.count()) or candidates(join, rows)
     )
     base = prose(rng, 200)
-    crowd = [base] * 1000 + [edited(rng, base, 2) for _ in range(2000)]
+    crowd = [base] * originals + [edited(rng, base, 2) for _ in range(3000 - originals)]
     assert bag(JaccardJoin(documents(spark, crowd)).components(), "component_id") == {(0,): 3000}
     assert sum(meetings) < 60 * len(crowd)
 
@@ -91,6 +92,7 @@ def test_deduplicating_keeps_one_whole_row_of_each_group(spark):
     assert bag(join.components(), "doc_id", "component_id") == Counter(
         [(None, 7), (7, 7), (7, 7), (9, 7), (7, 7), (None, None), (1, 1), (2, 2)]
     )
+    assert bag(join.link_counts()) == Counter([(None, 3), (7, 3), (7, 3), (9, 3), (7, 0), (None, 0), (1, 0), (2, 0)])
     kept = join.deduplicated()
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([(7, first), *pairs[4:]])
