@@ -46,3 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors free the shuffle files of finished jobs now. Spark waits for a garbage collection to do that."""
+    spark.sparkContext._jvm.System.gc()
