@@ -37,63 +37,57 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, edges_of(np.diff(edges) + 1)
 
 
-class Smoothed(NamedTuple):
-    """Per class, the probability of each counted n-gram, and the weight that each context gives the shared model."""
-
-    probabilities: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
-
-
-def smooth(grams: np.ndarray, counts: np.ndarray) -> Smoothed:
-    """Estimate both models from distinct n-grams and their counts, which have one row per class."""
-    shared = shared_probabilities(grams, ORDER - 1)
-    contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-    by_class = (_interpolate(own, _CLASS_DISCOUNT, context_of, shared) for own in counts)
-    probabilities, backoffs = zip(*by_class, strict=True)
-    return Smoothed(np.array(probabilities), contexts, np.array(backoffs))
-
-
-def shared_probabilities(grams: np.ndarray, order: int) -> np.ndarray:
-    """The probability of each n-gram's last ``order`` bytes, by how many different bytes precede them."""
-    if order == 0:
-        return np.full(len(grams), 1 / 256)
-    endings, ending_of, continuations = np.unique(grams % 256**order, return_inverse=True, return_counts=True)
-    context_of = np.unique(endings >> 8, return_inverse=True)[1]
-    lower = shared_probabilities(endings, order - 1)
-    return _interpolate(continuations, _SHARED_DISCOUNT, context_of, lower)[0][ending_of]
-
-
-def _interpolate(
-    counts: np.ndarray, discount: float, context_of: np.ndarray, lower: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    kept = np.maximum(counts - discount, 0) / np.bincount(context_of, counts).clip(min=1)[context_of]
-    backoff = 1 - np.bincount(context_of, kept)
-    return kept + backoff[context_of] * lower, backoff
-
-
 class LikelihoodRatios(NamedTuple):
     """log P(second class) - log P(first class) of n-grams.
 
-    For an n-gram that was never counted the shared model cancels, which leaves the ratio of its context's backoff
-    weights, or 0 if the context is new as well.
+    Where the discount leaves no count in either class, the shared model cancels. Such an n-gram isn't listed: it
+    has the ratio of its context's backoff weights, or 0 if that isn't listed either.
     """
 
     of_grams: pd.Series
     of_contexts: pd.Series
 
-    @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "LikelihoodRatios":
-        seen = counts.any(axis=0)
-        model = smooth(grams[seen], counts[:, seen])
-        return cls(
-            pd.Series(np.log(model.probabilities[1] / model.probabilities[0]), grams[seen], np.float32),
-            pd.Series(np.log(model.backoffs[1] / model.backoffs[0]), model.contexts, np.float32),
-        )
-
     def of_words(self, words: pa.Array) -> np.ndarray:
         grams, edges = word_grams(words)
         ratios = self.of_grams.reindex(grams).to_numpy(copy=True)
-        unseen = np.isnan(ratios)
-        ratios[unseen] = self.of_contexts.reindex(grams[unseen] >> 8, fill_value=0).to_numpy()
+        unlisted = np.isnan(ratios)
+        ratios[unlisted] = self.of_contexts.reindex(grams[unlisted] >> 8, fill_value=0).to_numpy()
         return np.bincount(owners_of(edges), ratios, len(words))
+
+
+class SharedModel:
+    """The lower orders of these distinct n-grams. They know no labels, so all folds of a validation share them too."""
+
+    def __init__(self, grams: np.ndarray):
+        self._grams, self._probabilities = grams, _lower_order(grams, ORDER - 1)
+        self._context_of, self._contexts = pd.factorize(grams >> 8)
+
+    def ratios(self, counts: np.ndarray) -> LikelihoodRatios:
+        """Put two classes on top, given their counts of each n-gram as a row each."""
+        listed = (counts > _CLASS_DISCOUNT).any(axis=0)
+        context_of, shared = self._context_of[listed], self._probabilities[listed]
+        of_grams = of_contexts = 0
+        for sign, own in zip((-1, 1), counts, strict=True):
+            kept, backoff = _discounted(own, _CLASS_DISCOUNT, self._context_of)
+            of_grams += sign * np.log(kept[listed] + backoff[context_of] * shared)
+            of_contexts += sign * np.log(backoff)
+        return LikelihoodRatios(
+            pd.Series(of_grams, self._grams[listed], np.float32),
+            pd.Series(of_contexts, self._contexts, np.float32)[of_contexts != 0],
+        )
+
+
+def _lower_order(grams: np.ndarray, order: int) -> np.ndarray:
+    """The probability of each n-gram's last ``order`` bytes, by how many different bytes precede them."""
+    if order == 0:
+        return np.full(len(grams), 1 / 256)
+    ending_of, endings = pd.factorize(grams % 256**order)
+    context_of = pd.factorize(endings >> 8)[0]
+    kept, backoff = _discounted(np.bincount(ending_of), _SHARED_DISCOUNT, context_of)
+    return (kept + backoff[context_of] * _lower_order(endings, order - 1))[ending_of]
+
+
+def _discounted(counts: np.ndarray, discount: float, context_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability that each n-gram keeps, and what each context has left for backing off."""
+    kept, totals = np.maximum(counts - discount, 0), np.bincount(context_of, counts).clip(min=1)
+    return kept / totals[context_of], 1 - np.bincount(context_of, kept) / totals

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.batches import AT_PUNCTUATION, map_slices, owners_of, slices, split_words
 from airledger.llm.frames import hash_sample, text_or_empty
-from airledger.llm.kneser_ney import LikelihoodRatios, word_grams
+from airledger.llm.kneser_ney import LikelihoodRatios, SharedModel, word_grams
 from airledger.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
@@ -80,11 +80,11 @@ def fit_toxicity(
         distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
         examples = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")))
         grams, counts = _count_grams(examples, max_grams)
-        total = counts.sum(axis=0)
-        ratios = LikelihoodRatios.from_counts(grams, total)
+        shared, total = SharedModel(grams), counts.sum(axis=0)
+        ratios = shared.ratios(total)
         if not total.any(axis=1).all():
             return ToxicityModel(ratios, 1.0, Calibration())
-        evidence, toxic = _cross_validate(examples, [LikelihoodRatios.from_counts(grams, total - c) for c in counts])
+        evidence, toxic = _cross_validate(examples, [shared.ratios(total - of_fold) for of_fold in counts])
     _, calibration, rate = min((*_calibrate(own, toxic), rate) for own, rate in zip(evidence, _RATES, strict=True))
     return ToxicityModel(ratios, rate, calibration)
 
@@ -162,10 +162,10 @@ def _count_grams(examples: DataFrame, max_grams: int) -> tuple[np.ndarray, np.nd
         .agg(*(F.expr(f"float(sum(IF(cell = {cell}, count, 0))) AS {name}") for cell, name in enumerate(cells)))
         .orderBy(F.expr(" + ".join(cells)).desc(), "gram")
         .limit(max_grams)
+        .toArrow()
     )
-    table = materialize(table).toArrow().sort_by("gram")
-    counts = np.array([table[name].to_numpy() for name in cells], np.float64)
-    return table["gram"].to_numpy(), counts.reshape(_FOLDS, 2, table.num_rows)
+    counts = np.array([table[name] for name in cells], np.float32)
+    return np.array(table["gram"]), counts.reshape(_FOLDS, 2, table.num_rows)
 
 
 def _cross_validate(examples: DataFrame, without_fold: list[LikelihoodRatios]) -> tuple[np.ndarray, np.ndarray]:

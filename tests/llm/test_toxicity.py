@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airledger.llm.kneser_ney import ORDER, LikelihoodRatios, word_grams
+from airledger.llm.kneser_ney import ORDER, SharedModel, word_grams
 from airledger.llm.queries import is_held_out, read_table, toxicity_scores
 from airledger.llm.toxicity import fit_toxicity, keep_harmless, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes, write_corpus
@@ -36,9 +36,8 @@ def test_likelihood_ratios_follow_the_definition():
     classes = ["banana band band bandage a é nab".split() * 2 + ["once"], "bandit bandit bandit banana bar".split()]
     counts = [Counter(gram for word in words for gram in grams_of(word)) for words in classes]
     seen = sorted(counts[0] + counts[1])
-    ratios = LikelihoodRatios.from_counts(
-        np.array(list(map(int.from_bytes, seen))), np.array([[own[gram] for gram in seen] for own in counts])
-    )
+    shared = SharedModel(np.array(list(map(int.from_bytes, seen))))
+    ratios = shared.ratios(np.array([[own[gram] for gram in seen] for own in counts]))
     words = ["bandit", "banana", "bandwagon", "once", "é", "zzzzzzzzzzzz"]
     assert word_grams(pa.array(words))[0].tolist() == [int.from_bytes(gram) for own in words for gram in grams_of(own)]
     for word, ratio in zip(words, ratios.of_words(pa.array(words)), strict=True):
