@@ -10,7 +10,7 @@ from airledger.llm.frames import attach_rows
 from airledger.llm.prefixes import BITMAP_WORDS, CHUNK_BYTES, profile_documents
 from airledger.operators.graphs import both_ways, connected_components
 from airledger.operators.joins import TILE_ROWS, join_on, tiled_join
-from airledger.sources.scratch import materialize
+from airledger.sources.scratch import materialize, release_shuffles
 
 
 class JaccardJoin:
@@ -37,6 +37,7 @@ class JaccardJoin:
         self._docs, self._width, self._tile_rows = docs, width, tile_rows
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._profiles = materialize(profile_documents(docs, width, self._threshold, chunk_bytes))
+        release_shuffles(docs.sparkSession)
         self._members = self._profiles.where("set_id IS NOT NULL")
         self._sets = materialize(self._members.drop("row_key", "doc_id").dropDuplicates(["set_id"]))
 
@@ -47,6 +48,7 @@ class JaccardJoin:
     def deduplicated(self) -> DataFrame:
         """One input row of each component: that with the least id, a null id counting as greatest."""
         leaders = self._grouped().where("row_key = leader.row_key").select("row_key").distinct()
+        release_shuffles(leaders.sparkSession)
         return attach_rows(leaders, self._docs).select("row.*")
 
     def membership(self) -> DataFrame:

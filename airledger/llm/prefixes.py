@@ -44,6 +44,9 @@ _SURVIVAL = 0.5
 # What a row takes in a chunk besides its text.
 _ROW_BYTES = 200
 
+# A corpus-wide count travels as one byte, its logarithm in this many steps per doubling. 1 stays exactly 1.
+_STEPS = 8
+
 _COUNTS = "chunk int, part int, shingles binary, counts binary"
 _TOTALS = "chunk int, part int, totals binary"
 _PROFILES = (
@@ -114,11 +117,11 @@ def _hashed_sets(chunk: pa.Table, width: int) -> list[np.ndarray]:
 
 
 def _pack(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    return binary_array(values.astype(np.uint32), edges).cast(pa.binary())
+    return binary_array(values, edges).cast(pa.binary())
 
 
-def _unpack(column: pa.ChunkedArray) -> np.ndarray:
-    return text_bytes(column.combine_chunks())[0].view(np.uint32) if len(column) else np.empty(0, np.uint32)
+def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return text_bytes(column.combine_chunks())[0].view(kind) if len(column) else np.empty(0, kind)
 
 
 def _count_shingles(chunk: pa.Table, width: int, parts: int) -> pa.Table:
@@ -134,23 +137,25 @@ def _count_shingles(chunk: pa.Table, width: int, parts: int) -> pa.Table:
     return pa.table({
         "chunk": pa.repeat(chunk["chunk"][0], len(firsts)),
         "part": part[firsts],
-        "shingles": _pack(shingles, edges),
-        "counts": _pack(counts, edges),
+        "shingles": _pack(shingles.astype(np.uint32), edges),
+        "counts": _pack(counts.astype(np.uint32), edges),
     })
 
 
 def _add_counts(part: pa.Table) -> pa.Table:
     """Answer each chunk with the corpus-wide counts of the shingles that it sent, in the same order."""
-    codes = pa.array(_unpack(part["shingles"])).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, _unpack(part["counts"])).clip(max=2**32 - 1)
+    codes = pa.array(_unpack(part["shingles"], np.uint32)).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(codes, _unpack(part["counts"], np.uint32))
+    steps = np.rint(_STEPS * np.log2(totals)).clip(max=255).astype(np.uint8)
     edges = edges_of(pc.binary_length(part["counts"]).to_numpy() // 4)
-    return pa.table({"chunk": part["chunk"], "part": part["part"], "totals": _pack(totals[codes], edges)})
+    return pa.table({"chunk": part["chunk"], "part": part["part"], "totals": _pack(steps[codes], edges)})
 
 
 def _profiles(chunk: pa.Table, totals: pa.Table, width: int, threshold: Fraction) -> Iterator[dict]:
     sets = _hashed_sets(chunk, width)
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    counts = np.split(_unpack(totals.sort_by("part")["totals"])[codes], edges_of(list(map(len, sets)))[1:-1])
+    counts = np.exp2(_unpack(totals.sort_by("part")["totals"], np.uint8) / _STEPS)
+    counts = np.split(counts[codes], edges_of(list(map(len, sets)))[1:-1])
     rows = chunk.select(["row_key", "doc_id"]).to_pylist()
     for row, text, shingles, frequencies in zip(rows, chunk["text"], sets, counts, strict=True):
         row["n_shingles"] = size = len(shingles)
