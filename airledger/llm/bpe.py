@@ -24,7 +24,7 @@ from airledger.llm.frames import append_fields
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_SLICE_BYTES = 8 << 20
+_MEMORY_BYTES = 32 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 # Byte-level vocabularies write a visible byte as that character, and the other bytes as characters from U+0100 on.
@@ -82,6 +82,7 @@ class BytePairCodec:
         self._token_ids = pa.array(list(tokens), pa.int64())
         self._separator = b"" if definition["decoder"] else b" "
         self._spellings = pa.array(list(map(_token_bytes if definition["decoder"] else str.encode, tokens.values())))
+        self._forget()
 
     @classmethod
     def from_file(cls, path: str | Path | None = None) -> "BytePairCodec":
@@ -94,9 +95,7 @@ class BytePairCodec:
         data, text_edges = text_bytes(texts)
         edges = _stretch_edges(data, text_edges)
         stretches = binary_array(data, edges).dictionary_encode()
-        words, word_counts = self._words(stretches.dictionary.to_pylist())
-        ids, id_edges = self._encode_words(words)
-        spelled = list_array(ids, id_edges[edges_of(word_counts)]).take(stretches.indices)
+        spelled = self._encode_stretches(stretches.dictionary).take(stretches.indices)
         return list_array(spelled.values, spelled.offsets.to_numpy()[np.searchsorted(edges, text_edges)])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -111,6 +110,20 @@ class BytePairCodec:
         """Whether a token must begin at each letter, because none holds it together with the one before."""
         return ~self._joinable[np.roll(letters, 1), letters]
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
+        """The ids of each distinct stretch. Those of earlier calls are remembered, up to a fixed number of bytes."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        new = stretches.filter(pc.invert(pc.is_in(stretches, self._known)))
+        words, word_counts = self._words(new.to_pylist())
+        ids, id_edges = self._encode_words(words)
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, list_array(ids, id_edges[edges_of(word_counts)])])
+        return self._known_ids.take(pc.index_in(stretches, self._known))
+
     def _words(self, stretches: list[bytes]) -> tuple[list[str], list[int]]:
         """The words of all stretches in the vocabulary's alphabet, and how many each stretch has."""
         normalize = self._front_end.normalizer.normalize_str if self._front_end.normalizer is not None else str
@@ -183,7 +196,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = False) ->
         return struct_array(ids=ids, decoded=codec.decode(ids)) if with_decoded else struct_array(ids=ids)
 
     fields = "ids: array<int>, decoded: string" if with_decoded else "ids: array<int>"
-    return append_fields(docs, map_slices(encode_slice, f"struct<{fields}>", F.col("text"), _SLICE_BYTES))
+    return append_fields(docs, map_slices(encode_slice, f"struct<{fields}>", F.col("text")))
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -50,6 +50,12 @@ def test_any_texts_agree_with_the_library(both, texts):
     assert_agreement(both, texts)
 
 
+def test_a_full_memory_changes_no_id(both, monkeypatch):
+    monkeypatch.setattr("airledger.llm.bpe._MEMORY_BYTES", 100)
+    for text in ODD_TEXTS[:-1] * 2:
+        assert_agreement(both, [text])
+
+
 def test_no_token_spans_a_forced_cut(both):
     codec, library = both
     word = "".join(random.Random(6).choices(ascii_lowercase + "éß", k=3000))
