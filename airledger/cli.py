@@ -17,6 +17,7 @@ from airledger.plans.daily import completed_stages, daily_run
 from airledger.plans.folders import delta_from_folders
 from airledger.plans.publish import DEFAULT_RUN_TIME, report_counts
 from airledger.plans.resolve import SNAPSHOTS, export_snapshots
+from airledger.plans.submission import acknowledge, fetch_batch, pending_batches
 from airledger.session import build_session
 from airledger.sources.alias_folders import NAMES, read_alias_folders, report_groups_without_teams
 from airledger.sources.store import Store
@@ -76,6 +77,18 @@ def _export(args: argparse.Namespace) -> None:
     export_snapshots(store, args.folder, [(day, grp) for day, grp in stored if not args.date or day in args.date])
 
 
+def _pending(args: argparse.Namespace) -> None:
+    _emit(pending_batches(Store(build_session(), args.store)), args)
+
+
+def _fetch(args: argparse.Namespace) -> None:
+    _emit(fetch_batch(Store(build_session(), args.store), (args.date, args.group), args.batch), args)
+
+
+def _acknowledge(args: argparse.Namespace) -> None:
+    acknowledge(Store(build_session(), args.store), (args.date, args.group), args.batch)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -140,6 +153,23 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--date", action="append", type=date.fromisoformat, help="a day to write (default: all)")
     export.set_defaults(handle=_export)
 
+    pending = commands.add_parser("pending", parents=[showing], help="the batches of links still to be submitted")
+    pending.add_argument("store")
+    pending.set_defaults(handle=_pending)
+
+    of_run = argparse.ArgumentParser(add_help=False)
+    of_run.add_argument("store")
+    of_run.add_argument("date", type=date.fromisoformat)
+    of_run.add_argument("group")
+
+    fetch = commands.add_parser("fetch", parents=[of_run, showing], help="the links of one batch, in order")
+    fetch.add_argument("batch", type=int)
+    fetch.set_defaults(handle=_fetch)
+
+    submitted = commands.add_parser("acknowledge", parents=[of_run], help="record that batches were submitted")
+    submitted.add_argument("batch", type=int, nargs="+")
+    submitted.set_defaults(handle=_acknowledge)
+
     commands.add_parser("list", help="list the queries").set_defaults(handle=_list)
 
     query = commands.add_parser("query", parents=[showing], help="run one query")

@@ -13,6 +13,10 @@ class UnknownGroupError(AirledgerError):
     """A requested group has no competition aliases."""
 
 
+class UnknownBatchError(AirledgerError):
+    """A batch of links was fetched or acknowledged that the manifest doesn't list."""
+
+
 class BadDateError(AirledgerError):
     """A strict run met a tracked listing whose heading or time can't be read."""
 

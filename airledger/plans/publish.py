@@ -34,12 +34,11 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RUN_TIME = time(6)
 
-OUTCOMES = TableSpec(
-    "outcomes",
+OUTCOME_SCHEMA = (
     "run_date date, grp string, row_no bigint, pos int, lookup_key string, channel string, home string, away string,"
-    " fixture_id string, status string, error_code string, is_new boolean",
-    ("run_date", "grp"),
+    " fixture_id string, status string, error_code string"
 )
+OUTCOMES = TableSpec("outcomes", f"{OUTCOME_SCHEMA}, is_new boolean", ("run_date", "grp"))
 
 # Links are only ever inserted: each job adds a partition per run date and group.
 LINKS = TableSpec(

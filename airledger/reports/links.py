@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.keys import EDIT_URL, SEARCH_URL, edit_url, lookup_key, search_url
-from airledger.functions.messages import message_fields, parse_stamp
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.operators.lookups import (
@@ -18,11 +17,11 @@ from airledger.operators.lookups import (
     look_up,
     parse_responses,
 )
-from airledger.operators.projection import compute_once
 from airledger.plans.delta import window_of
 from airledger.plans.publish import absent_links
 from airledger.plans.resolve import resolve_dates
 from airledger.schemas import BROADCAST, FIXTURE, LINK
+from airledger.sources.audit_log import parse_entries
 from airledger.sources.inputs import Inputs, latest_day
 from airledger.sources.scratch import materialize
 
@@ -136,11 +135,8 @@ def coverage(snapshots: DataFrame, responses: DataFrame, links: DataFrame) -> Da
 
 def recurring_errors(entries: DataFrame) -> DataFrame:
     """The teams with failed searches on two or more days of the audit logs. Unreadable entries are skipped."""
-    parsed = compute_once(
-        entries.distinct(), logged_at=parse_stamp(F.col("stamp_text")), **message_fields(F.col("message"))
-    )
     mentions = materialize(
-        parsed.where("logged_at IS NOT NULL AND away IS NOT NULL")
+        parse_entries(entries.distinct())
         .selectExpr("explode(array_distinct(array(home, away))) AS team", "channel", "logged_at", "error_code")
     )
     of_errors = "FILTER (WHERE error_code IS NOT NULL)"

@@ -1,14 +1,6 @@
-WITH messages AS (
-    SELECT stamp_text, try_strptime(stamp_text, '%Y-%m-%d %H:%M:%S') AS logged_at, unnest(regexp_extract(
-        message, '(?s)^\*\*\* (.*) (?:added\.|cannot be found\. Error Code: ([A-Z]) \*\*\*)$', ['body', 'code']
-    ))
-    FROM (SELECT DISTINCT * FROM audit_entries)
-), entries AS (
-    SELECT logged_at, nullif(code, '') AS code, unnest(regexp_extract(body, '(?s)^(.*) on (.*)$', ['teams', 'channel']))
-    FROM messages WHERE strftime(logged_at, '%Y-%m-%d %H:%M:%S') = stamp_text
-), mentions AS (
-    SELECT *, unnest(list_distinct([left(teams, cut - 1), substr(teams, cut + 4)])) AS team
-    FROM (SELECT *, strpos(teams, ' vs ') AS cut FROM entries) WHERE cut > 0
+-- uses: logged_entries
+WITH mentions AS (
+    SELECT *, unnest(list_distinct([home, away])) AS team FROM logged_entries
 )
 SELECT team, count(code) AS errors, count(*) - count(code) AS additions,
     count(DISTINCT logged_at::DATE) FILTER (code IS NOT NULL) AS error_days,

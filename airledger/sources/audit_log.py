@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.messages import message_fields, parse_stamp
+from airledger.operators.projection import compute_once
 from airledger.sources.csv_files import read_csv_files, write_csv_files
 from airledger.sources.files import Files
 from airledger.sources.store import Store
@@ -17,27 +19,36 @@ HEADERS = {"added": ("Timestamp", "AddedMessage"), "error": ("Timestamp", "Error
 Batch = tuple[date, int]
 
 
-def _file_name(run_date: date, run_no: int) -> str:
-    return f"{run_date}_{run_no:06d}.csv"
+def parse_entries(entries: DataFrame) -> DataFrame:
+    """The readable entries with ``logged_at``, ``home``, ``away``, ``channel`` and, for a failure, ``error_code``."""
+    parsed = compute_once(entries, logged_at=parse_stamp(F.col("stamp_text")), **message_fields(F.col("message")))
+    return parsed.where("logged_at IS NOT NULL AND away IS NOT NULL")
 
 
 class AuditLog:
-    """A folder of headed CSV files, one per batch. A batch is appended once, however often it is offered."""
+    """A folder of headed CSV files, one per batch. A batch is appended once, however often it is offered.
 
-    def __init__(self, store: Store, status: str):
+    A ``job`` that numbers its runs by itself gives its name to its files. Reading returns those of all jobs.
+    """
+
+    def __init__(self, store: Store, status: str, job: str = ""):
         self._spark = store.spark
         self._folder = store.folder(f"audit/{status}")
         self._fields = dict(zip(HEADERS[status], ("stamp_text", "message")))
+        self._infix = f"_{job}_" if job else "_"
+
+    def _file_name(self, run_date: date, run_no: int) -> str:
+        return f"{run_date}{self._infix}{run_no:06d}.csv"
 
     def missing(self, batches: Iterable[Batch]) -> set[Batch]:
         names = set(Files(self._spark).names(self._folder))
-        return {batch for batch in batches if _file_name(*batch) not in names}
+        return {batch for batch in batches if self._file_name(*batch) not in names}
 
     def append(self, entries: DataFrame, run_dates: Iterable[date], run_no: int) -> None:
         """Append one run's ``stamp_text`` and ``message`` for each ``run_date`` that the log doesn't have from it."""
         if new := self.missing((run_date, run_no) for run_date in run_dates):
             day = F.col("run_date").cast("string")
-            paths = {str(run_date): _file_name(run_date, run_no) for run_date, _ in sorted(new)}
+            paths = {str(run_date): self._file_name(run_date, run_no) for run_date, _ in sorted(new)}
             write_csv_files(entries.where(day.isin(list(paths))), self._folder, day, paths, self._fields)
 
     def read(self) -> DataFrame:

@@ -60,6 +60,9 @@ class DatedFiles:
         rows = rows.where(F.col(day).isin(*days))
         write_csv_files(rows, self._root, F.col(day).cast("string"), paths, fields, order, replace=True)
 
+    def days(self) -> list[date]:
+        return sorted(self._current())
+
     def paths(self, days: Sequence[date] | None = None) -> list[str]:
         current = self._current()
         days = sorted(current if days is None else set(days))
