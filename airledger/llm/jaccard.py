@@ -40,6 +40,8 @@ class JaccardJoin:
         release_shuffles(docs.sparkSession)
         self._members = self._profiles.where("set_id IS NOT NULL")
         self._sets = materialize(self._members.drop("row_key", "doc_id").dropDuplicates(["set_id"]))
+        # The first call comes too soon if Spark's listeners still hold the plan of the job that has just ended.
+        release_shuffles(docs.sparkSession)
 
     def components(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to (or null)."""
@@ -146,13 +148,14 @@ class JaccardJoin:
             shared = (_shingles(text.as_py(), width) & _shingles(other.as_py(), width) for text, other in pairs)
             return pa.array(list(map(len, shared)), pa.int64())
 
+        # Both sides rename every column, which makes them the same plan and lets them share one shuffle.
         texts = self._sets.select("set_id", "n_shingles", "text")
         # A hub's text is attached last, when its many pairs are heavy enough for adaptive execution to split them.
-        pairs = join_on(candidates, texts, ["set_id"])
+        pairs = join_on(candidates, texts.toDF("set_id", "own_shingles", "own_text"), ["set_id"])
         pairs = join_on(pairs, texts.toDF("other_id", "other_shingles", "other_text"), ["other_id"])
         return (
-            pairs.withColumn("n_shared", count_shared.asNondeterministic()("text", "other_text"))
-            .withColumn("n_either", F.expr("n_shingles + other_shingles - n_shared"))
+            pairs.withColumn("n_shared", count_shared.asNondeterministic()("own_text", "other_text"))
+            .withColumn("n_either", F.expr("own_shingles + other_shingles - n_shared"))
             .where(F.col("n_shared") * self._threshold.denominator >= F.col("n_either") * self._threshold.numerator)
             .select(*candidates.columns, "n_shared", "n_either")
         )
