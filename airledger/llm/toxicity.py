@@ -125,13 +125,13 @@ def _bags(texts: pa.Array) -> _Bags:
 def _evidence(texts: pa.Array, ratios: LikelihoodRatios, rates: Sequence[float]) -> list[np.ndarray]:
     """For each rate, each text's toxic minus its ordinary log-likelihood, per word.
 
-    Repeats of a word aren't independent draws, so n of them weigh as √n.
+    Every occurrence of a word counts, so the evidence follows the density of toxic words at any length.
     """
     bags = _bags(texts)
-    odds, weights = np.exp(ratios.of_words(bags.vocabulary).clip(-30, 30)), np.sqrt(bags.times)
+    odds = np.exp(ratios.of_words(bags.vocabulary).clip(-30, 30))
     lengths = np.bincount(bags.text, bags.times, len(texts)) + _PRIOR_WORDS
     by_word = (np.log1p(rate * (odds - 1)) for rate in rates)
-    return [np.bincount(bags.text, weights * own[bags.word], len(texts)) / lengths for own in by_word]
+    return [np.bincount(bags.text, bags.times * own[bags.word], len(texts)) / lengths for own in by_word]
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Array]]:

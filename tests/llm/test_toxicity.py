@@ -77,6 +77,17 @@ def test_odd_texts_score_low_and_the_end_of_a_long_one_counts(spark, model):
     assert [predicted for *_, predicted in rows] == [0] * (len(texts) - 1) + [1]
 
 
+@pytest.mark.parametrize("length", [20_000, 200_000])
+def test_long_texts_with_recurring_insults_are_caught(spark, model, length):
+    rng = random.Random(15)
+    passages = [prose(rng, 80) for _ in range(length // 80)]
+    insulting = [f"{passage} grubzka Snorxdo KRÄXmu" for passage in passages]
+    docs = documents(spark, [insulting[0], " ".join(insulting), " ".join(passages)])
+    _, scores, predicted = zip(*sorted(tuples(score_toxicity(docs, model), "doc_id", "score", "predicted")))
+    assert predicted == (1, 1, 0), scores
+    assert scores[1] >= scores[0]
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 1), (6, 1)]])
 def test_without_both_classes_nothing_is_rejected(spark, labels):
     docs = documents(spark, ODD_TEXTS)
