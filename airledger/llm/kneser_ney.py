@@ -10,13 +10,15 @@ interpolated Kneser-Ney on the continuation counts of both classes together. Wha
 gets much the same probability from both, and is little evidence for either.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from airledger.llm.batches import edges_of, owners_of, text_bytes
+from airledger.llm.batches import edges_of, owners_of, sorted_distinct, text_bytes
 
 ORDER = 7
 
@@ -24,6 +26,9 @@ ORDER = 7
 _CLASS_DISCOUNT = 1.5
 _SHARED_DISCOUNT = 0.75
 
+# Words are looked up in groups of about this many bytes; more words make more groups.
+_GROUP_BYTES = 1 << 20
+
 
 def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte of each word and at its close, and the edges between the words."""
@@ -37,57 +42,93 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, edges_of(np.diff(edges) + 1)
 
 
-class LikelihoodRatios(NamedTuple):
-    """log P(second class) - log P(first class) of n-grams.
+def shared_model(counts: DataFrame) -> DataFrame:
+    """Add to each distinct ``gram`` its ``shared`` probability under the lower orders of all of them.
 
-    Where the discount leaves no count in either class, the shared model cancels. Such an n-gram isn't listed: it
-    has the ratio of its context's backoff weights, or 0 if that isn't listed either.
+    These know no labels, so all folds of a validation share them too.
     """
+    orders = range(1, ORDER)
+
+    def suffixes(extra: int) -> Column:
+        lengths = (f"named_struct('order', {order}, 'ending', gram % {256 ** (order + extra)})" for order in orders)
+        return F.expr(f"inline(array({', '.join(lengths)}))")
+
+    # An ending counts once for each different byte that precedes it.
+    preceded = counts.select(suffixes(1)).distinct()
+    endings = preceded.groupBy("order", F.expr("ending % shiftleft(1L, 8 * order) AS ending")).count()
+    endings = endings.withColumn("context", F.shiftright("ending", 8))
+    kept, backoff = _discounted(F.col("count"), _SHARED_DISCOUNT, Window.partitionBy("order", "context"))
+    steps = endings.select("order", "ending", kept.alias("kept"), backoff.alias("backoff"))
+
+    shared = F.lit(1 / 256)
+    for order in orders:
+        kept, backoff = (F.max(F.when(F.col("order") == order, F.col(name))) for name in ("kept", "backoff"))
+        shared = kept + backoff * shared
+    chains = counts.select("gram", suffixes(0)).join(steps, ["order", "ending"])
+    return counts.join(chains.groupBy("gram").agg(shared.alias("shared")), "gram")
 
-    of_grams: pd.Series
-    of_contexts: pd.Series
-
-    def of_words(self, words: pa.Array) -> np.ndarray:
-        grams, edges = word_grams(words)
-        ratios = self.of_grams.reindex(grams).to_numpy(copy=True)
-        unlisted = np.isnan(ratios)
-        ratios[unlisted] = self.of_contexts.reindex(grams[unlisted] >> 8, fill_value=0).to_numpy()
-        return np.bincount(owners_of(edges), ratios, len(words))
-
-
-class SharedModel:
-    """The lower orders of these distinct n-grams. They know no labels, so all folds of a validation share them too."""
-
-    def __init__(self, grams: np.ndarray):
-        self._grams, self._probabilities = grams, _lower_order(grams, ORDER - 1)
-        self._context_of, self._contexts = pd.factorize(grams >> 8)
-
-    def ratios(self, counts: np.ndarray) -> LikelihoodRatios:
-        """Put two classes on top, given their counts of each n-gram as a row each."""
-        listed = (counts > _CLASS_DISCOUNT).any(axis=0)
-        context_of, shared = self._context_of[listed], self._probabilities[listed]
-        of_grams = of_contexts = 0
-        for sign, own in zip((-1, 1), counts, strict=True):
-            kept, backoff = _discounted(own, _CLASS_DISCOUNT, self._context_of)
-            of_grams += sign * np.log(kept[listed] + backoff[context_of] * shared)
-            of_contexts += sign * np.log(backoff)
-        return LikelihoodRatios(
-            pd.Series(of_grams, self._grams[listed], np.float32),
-            pd.Series(of_contexts, self._contexts, np.float32)[of_contexts != 0],
-        )
-
-
-def _lower_order(grams: np.ndarray, order: int) -> np.ndarray:
-    """The probability of each n-gram's last ``order`` bytes, by how many different bytes precede them."""
-    if order == 0:
-        return np.full(len(grams), 1 / 256)
-    ending_of, endings = pd.factorize(grams % 256**order)
-    context_of = pd.factorize(endings >> 8)[0]
-    kept, backoff = _discounted(np.bincount(ending_of), _SHARED_DISCOUNT, context_of)
-    return (kept + backoff[context_of] * _lower_order(endings, order - 1))[ending_of]
-
-
-def _discounted(counts: np.ndarray, discount: float, context_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability that each n-gram keeps, and what each context has left for backing off."""
-    kept, totals = np.maximum(counts - discount, 0), np.bincount(context_of, counts).clip(min=1)
-    return kept / totals[context_of], 1 - np.bincount(context_of, kept) / totals
+
+def likelihood_ratios(model: DataFrame, classes: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Put pairs of classes on top of a ``shared_model``, given their counts of each n-gram.
+
+    Pair ``i`` gives ``ratio_i``, log P(second class) - log P(first class). An ``entry`` is an n-gram, or the bitwise
+    complement of a context. Where the discount leaves no count in any class, the shared model cancels. Such an
+    n-gram isn't listed: it has the ratio of its context's backoff weights, or 0 if that isn't listed either.
+    """
+    rivals = Window.partitionBy("context")
+    of_grams, of_contexts = [], []
+    for pair in classes:
+        first, second = (_discounted(counts, _CLASS_DISCOUNT, rivals) for counts in pair)
+        of_first, of_second = (kept + backoff * F.col("shared") for kept, backoff in (first, second))
+        of_grams.append(F.log(of_second / of_first))
+        of_contexts.append(F.log(second[1] / first[1]))
+    both = model.withColumn("context", F.shiftright("gram", 8)).select(
+        "gram",
+        F.array(*of_grams).alias("of_gram"),
+        F.array(*of_contexts).alias("of_context"),
+        (F.greatest(*(counts for pair in classes for counts in pair)) > _CLASS_DISCOUNT).alias("keeps_count"),
+        (F.col("gram") == F.min("gram").over(rivals)).alias("is_first"),
+    )
+    entries = both.selectExpr(
+        "stack(2, gram, of_gram, keeps_count,"
+        " ~shiftright(gram, 8), of_context, is_first AND exists(of_context, ratio -> ratio != 0))"
+        " AS (entry, ratios, listed)"
+    )
+    ratios = (f"float(ratios[{place}]) AS ratio_{place}" for place in range(len(classes)))
+    return entries.where("listed").selectExpr("entry", *ratios)
+
+
+def word_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Add to each binary ``word`` the sums of its n-grams' ``likelihood_ratios``. ``words`` is read three times.
+
+    A group of words asks for each of its n-grams and contexts once, and its task holds only the answers.
+    """
+    names = ratios.drop("entry").columns
+    groups = (words.agg(F.sum(F.length("word") + 1)).first()[0] or 0) // _GROUP_BYTES + 1
+    grouped = words.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups))).groupBy("group")
+
+    def ask(group: pa.Table) -> pa.Table:
+        grams = sorted_distinct(word_grams(group["word"].combine_chunks())[0])
+        entries = np.append(grams, ~sorted_distinct(grams >> 8))
+        return pa.table({"entry": entries, "group": pa.repeat(group["group"][0], len(entries))})
+
+    def add_up(group: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, edges = word_grams(group["word"].combine_chunks())
+        entries, owners = pd.Index(answers["entry"].to_numpy()), owners_of(edges)
+        places = entries.get_indexer(grams)
+        unlisted = places < 0
+        places[unlisted] = entries.get_indexer(~(grams[unlisted] >> 8))
+        for name in names:
+            of_grams = np.append(answers[name].to_numpy(), 0)[places]
+            group = group.append_column(name, pa.array(np.bincount(owners, of_grams)))
+        return group.drop_columns("group")
+
+    answers = grouped.applyInArrow(ask, "entry bigint, group bigint").join(ratios, "entry")
+    schema = ", ".join([*map(" ".join, words.dtypes), *(f"{name} double" for name in names)])
+    return grouped.cogroup(answers.groupBy("group")).applyInArrow(add_up, schema)
+
+
+def _discounted(counts: Column, discount: float, rivals: WindowSpec) -> tuple[Column, Column]:
+    """The probability that each n-gram keeps, and what its context, of at most 256 rivals, leaves for backing off."""
+    kept, total = F.greatest(counts - discount, F.lit(0.0)), F.greatest(F.sum(counts).over(rivals), F.lit(1))
+    return kept / total, 1 - F.sum(kept).over(rivals) / total

@@ -6,23 +6,24 @@ would add up over a long text, then count for nothing, and words that are typica
 Cross-validation chooses that rate and the logistic curve that turns the ratio into a probability.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import AT_PUNCTUATION, map_slices, owners_of, slices, split_words
+from airledger.llm.batches import AT_PUNCTUATION, list_array, owners_of, slices, split_words, struct_array
 from airledger.llm.frames import hash_sample, text_or_empty
-from airledger.llm.kneser_ney import LikelihoodRatios, SharedModel, word_grams
-from airledger.sources.scratch import materialize, scratch_scope
+from airledger.llm.kneser_ney import likelihood_ratios, shared_model, word_grams, word_ratios
+from airledger.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
 
 THRESHOLD = 0.7
 MAX_LABELS = 500_000
-MAX_GRAMS = 1_000_000
 
 _FOLDS = 4
 _RATES = tuple(10.0 ** (-step / 2) for step in range(11))
@@ -30,6 +31,11 @@ _RATES = tuple(10.0 ** (-step / 2) for step in range(11))
 # Added to every length, so that one odd word doesn't decide a very short text.
 _PRIOR_WORDS = 50
 
+# The ratios of so many common, short words are broadcast, and those of all other words are joined. That keeps hot
+# keys out of the join and changes no score.
+_COMMON_WORDS = 250_000
+_COMMON_WORD_BYTES = 64
+
 
 class Calibration(NamedTuple):
     """A logistic curve over the evidence, which is compressed first because a few texts have far more than most."""
@@ -38,12 +44,14 @@ class Calibration(NamedTuple):
     slope: float = 0.0
     intercept: float = 0.0
 
-    def probabilities(self, evidence: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.slope * np.arcsinh(evidence / self.scale) + self.intercept)
+    def probability(self, evidence: Column) -> Column:
+        # Spark's asinh loses precision below zero.
+        compressed = F.signum(evidence) * F.asinh(F.abs(evidence) / self.scale)
+        return 1 / (1 + F.exp(-(self.slope * compressed + self.intercept)))
 
 
 class ToxicityModel(NamedTuple):
-    ratios: LikelihoodRatios
+    ratios: DataFrame
     rate: float
     calibration: Calibration
 
@@ -57,13 +65,11 @@ class _Bags(NamedTuple):
     times: np.ndarray
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_grams: int = MAX_GRAMS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_labels`` ids are used, chosen by hash, and the model holds their ``max_grams`` commonest n-grams;
-    rarer ones are scored by backing off. These two bound all that is collected or broadcast.
+    At most ``max_labels`` ids are used, chosen by hash, and every n-gram of their texts counts. The model's ratios
+    are a scratch table, which lasts as long as the enclosing ``scratch_scope``, or else the application.
 
     Null ids and null labels are ignored. Copies of a text count once, as toxic if any label says so. Without
     examples of both classes there is nothing to compare, and every text scores 0.5.
@@ -75,16 +81,18 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .transform(hash_sample, "doc_id", max_labels)
     )
+    folder = scratch_folder(docs.sparkSession)
     with scratch_scope():
         labelled = docs.select("doc_id", _readable_text().alias("text")).join(F.broadcast(labels), "doc_id")
-        distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+        distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", _text_key())
         examples = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")))
-        grams, counts = _count_grams(examples, max_grams)
-        shared, total = SharedModel(grams), counts.sum(axis=0)
-        ratios = shared.ratios(total)
-        if not total.any(axis=1).all():
+        release_shuffles(docs.sparkSession)
+        shared = materialize(shared_model(materialize(_count_grams(examples))))
+        ratios = _keep(likelihood_ratios(shared, [_class_counts()]), folder)
+        if examples.select("toxic").distinct().count() < 2:
             return ToxicityModel(ratios, 1.0, Calibration())
-        evidence, toxic = _cross_validate(examples, [shared.ratios(total - of_fold) for of_fold in counts])
+        without_fold = materialize(likelihood_ratios(shared, [_class_counts(fold) for fold in range(_FOLDS)]))
+        evidence, toxic = _cross_validate(examples, without_fold)
     _, calibration, rate = min((*_calibrate(own, toxic), rate) for own, rate in zip(evidence, _RATES, strict=True))
     return ToxicityModel(ratios, rate, calibration)
 
@@ -93,16 +101,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
     Only ``text`` is read, so equal texts score alike. A null or wordless text holds no evidence either way.
-    There is no shuffle: repeated rows stay repeated and an empty table stays empty.
+    Repeated rows stay repeated and an empty table stays empty. ``docs`` is read three times: for its words, for its
+    texts' scores, and to join these to the rows by a digest of the text.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(tuple(model.ratios))
-    _, rate, calibration = model
-
-    def score_slice(texts: pa.Array) -> pa.Array:
-        (evidence,) = _evidence(texts, LikelihoodRatios(*tables.value), [rate])
-        return pa.array(calibration.probabilities(evidence))
-
-    scored = docs.withColumn("score", map_slices(score_slice, "double", _readable_text()))
+    key, holder = _text_key(), f"key_{uuid.uuid4().hex}"
+    folder = scratch_folder(docs.sparkSession)
+    with scratch_scope():
+        texts = docs.select(key.alias("key"), F.lit(0).alias("fold"), _readable_text().alias("text"))
+        evidence = _evidence(texts, model.ratios, [model.rate])
+        scores = _keep(evidence.select("key", model.calibration.probability(F.col("rate_0")).alias("score")), folder)
+    scored = docs.withColumn(holder, key).join(scores.toDF(holder, f"{holder}_score"), holder, "left")
+    scored = scored.withColumn("score", F.col(f"{holder}_score")).drop(holder, f"{holder}_score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -116,22 +125,95 @@ def _readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
+def _text_key() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
+def _keep(rows: DataFrame, folder: str) -> DataFrame:
+    """Materialize ``rows`` in a scratch folder that outlasts the tables they are computed from."""
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _bags(texts: pa.Array) -> _Bags:
     words = split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
     pairs, times = np.unique(owners_of(words.edges) << 32 | words.codes, return_counts=True)
     return _Bags(words.vocabulary, pairs >> 32, pairs & (2**32 - 1), times)
 
 
-def _evidence(texts: pa.Array, ratios: LikelihoodRatios, rates: Sequence[float]) -> list[np.ndarray]:
-    """For each rate, each text's toxic minus its ordinary log-likelihood, per word.
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Every distinct ``word``, and the number of ``texts`` that have it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bags in map(_bags, slices(batch["text"])):
+                yield pa.record_batch({"word": bags.vocabulary.cast(pa.binary()), "texts": np.bincount(bags.word)})
+
+    counts = texts.select("text").mapInArrow(count, "word binary, texts bigint")
+    return counts.groupBy("word").agg(F.sum("texts").alias("texts"))
+
 
+def _evidence(texts: DataFrame, ratios: DataFrame, rates: Sequence[float]) -> DataFrame:
+    """For each distinct ``key``, its ``text``'s toxic minus its ordinary log-likelihood, per word.
+
+    A text is judged by the ratios that its ``fold`` numbers, and the result has a column ``rate_i`` for each rate.
     Every occurrence of a word counts, so the evidence follows the density of toxic words at any length.
     """
-    bags = _bags(texts)
-    odds = np.exp(ratios.of_words(bags.vocabulary).clip(-30, 30))
-    lengths = np.bincount(bags.text, bags.times, len(texts)) + _PRIOR_WORDS
-    by_word = (np.log1p(rate * (odds - 1)) for rate in rates)
-    return [np.bincount(bags.text, bags.times * own[bags.word], len(texts)) / lengths for own in by_word]
+    spark, folds = texts.sparkSession, ratios.drop("entry").columns
+    release_shuffles(spark)
+    vocabulary = materialize(_count_words(texts))
+    release_shuffles(spark)
+    odds = {name: F.expr(f"exp(least(greatest({name}, -30), 30))") for name in folds}
+    words = materialize(word_ratios(vocabulary, ratios).withColumns(odds))
+    release_shuffles(spark)
+
+    short = words.where(F.length("word") <= _COMMON_WORD_BYTES)
+    commonest = short.orderBy(F.desc("texts"), "word").limit(_COMMON_WORDS).select("word", *folds)
+    common = spark.sparkContext.broadcast(commonest.toArrow().combine_chunks())
+    weighed = materialize(_weigh_common_words(texts, common, rates).dropDuplicates(["key"]))
+    common.destroy()
+
+    # Sorted, so that a sum doesn't depend on the order in which its terms arrive.
+    terms = F.sort_array(F.collect_list(F.struct(F.array(*folds)[F.col("fold")].alias("odds"), "times")))
+    others = weighed.select("key", "fold", F.inline("others")).join(words, "word")
+    others = others.groupBy("key").agg(terms.alias("terms"))
+
+    def per_word(place: int, rate: float) -> Column:
+        rest = F.aggregate("terms", F.lit(0.0), lambda total, own: total + own.times * F.log1p(rate * (own.odds - 1)))
+        whole = F.col(f"sum_{place}") + F.coalesce(rest, F.lit(0.0))
+        return (whole / (F.col("length") + _PRIOR_WORDS)).alias(f"rate_{place}")
+
+    return weighed.join(others, "key", "left").select("key", *(per_word(*own) for own in enumerate(rates)))
+
+
+def _weigh_common_words(texts: DataFrame, common: Broadcast, rates: Sequence[float]) -> DataFrame:
+    """Each text's ``length``, the ``sum_i`` at each rate of the words whose odds ``common`` has, and its ``others``."""
+    names = [f"sum_{place}" for place in range(len(rates))]
+
+    def weigh_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+        bags, size = _bags(rows["text"]), rows.num_rows
+        words, *by_fold = common.value.columns
+        places = pc.index_in(bags.vocabulary.cast(pa.binary()), words).fill_null(-1).to_numpy()[bags.word]
+        known, other = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        text, times = bags.text[known], bags.times[known]
+        odds = np.array([own.to_numpy() for own in by_fold])[rows["fold"].to_numpy()[text], places[known]]
+        sums = (np.bincount(text, times * np.log1p(rate * (odds - 1)), size).astype(float) for rate in rates)
+        lengths = np.bincount(bags.text, bags.times, size).astype(np.int64)
+        others = struct_array(word=bags.vocabulary.take(bags.word[other]).cast(pa.binary()), times=bags.times[other])
+        others = list_array(others, np.searchsorted(bags.text[other], np.arange(size + 1)))
+        columns = [rows["key"], rows["fold"], lengths, others, *sums]
+        return pa.record_batch(columns, ["key", "fold", "length", "others", *names])
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for own in slices(batch["text"]):
+                yield weigh_slice(batch.slice(first, len(own)))
+                first += len(own)
+
+    schema = "key binary, fold int, length bigint, others array<struct<word: binary, times: bigint>>"
+    schema = ", ".join([schema, *(f"{name} double" for name in names)])
+    return texts.select("key", "fold", "text").mapInArrow(weigh, schema)
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Array]]:
@@ -143,8 +225,8 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Arr
                 yield fold, toxic, texts
 
 
-def _count_grams(examples: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest n-grams, and their counts by fold and class. A word counts once per text, however it's spammed."""
+def _count_grams(examples: DataFrame) -> DataFrame:
+    """Every n-gram, and its counts by fold and class. A word counts once per text, however it's spammed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, toxic, texts in _cells(batches):
@@ -155,31 +237,21 @@ def _count_grams(examples: DataFrame, max_grams: int) -> tuple[np.ndarray, np.nd
             cell = np.full(len(counts), 2 * fold + toxic, np.int32)
             yield pa.record_batch({"gram": coded.dictionary, "cell": cell, "count": counts})
 
-    cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
-    table = (
-        examples.mapInArrow(count, "gram bigint, cell int, count bigint")
-        .groupBy("gram")
-        .agg(*(F.expr(f"float(sum(IF(cell = {cell}, count, 0))) AS {name}") for cell, name in enumerate(cells)))
-        .orderBy(F.expr(" + ".join(cells)).desc(), "gram")
-        .limit(max_grams)
-        .toArrow()
-    )
-    counts = np.array([table[name] for name in cells], np.float32)
-    return np.array(table["gram"]), counts.reshape(_FOLDS, 2, table.num_rows)
+    cells = (F.expr(f"sum(IF(cell = {cell}, count, 0)) AS cell_{cell}") for cell in range(2 * _FOLDS))
+    return examples.mapInArrow(count, "gram bigint, cell int, count bigint").groupBy("gram").agg(*cells)
 
 
-def _cross_validate(examples: DataFrame, without_fold: list[LikelihoodRatios]) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's evidence at every rate under the model that hasn't seen it, and its label."""
-    tables = examples.sparkSession.sparkContext.broadcast(list(map(tuple, without_fold)))
-    names = [f"rate_{place}" for place in range(len(_RATES))]
+def _class_counts(without_fold: int | None = None) -> tuple[Column, Column]:
+    """An n-gram's ordinary and toxic count, in all folds or in all but one."""
+    folds = [fold for fold in range(_FOLDS) if fold != without_fold]
+    return tuple(F.expr(" + ".join(f"cell_{2 * fold + toxic}" for fold in folds)) for toxic in range(2))
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fold, toxic, texts in _cells(batches):
-            evidence = _evidence(texts, LikelihoodRatios(*tables.value[fold]), _RATES)
-            yield pa.record_batch([np.full(len(texts), toxic, np.int32), *evidence], ["toxic", *names])
 
-    table = examples.mapInArrow(weigh, ", ".join(["toxic int", *(f"{name} double" for name in names)])).toArrow()
-    tables.destroy()
+def _cross_validate(examples: DataFrame, without_fold: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's evidence at every rate under the model that hasn't seen it, and its label."""
+    names = [f"rate_{place}" for place in range(len(_RATES))]
+    evidence = _evidence(examples, without_fold, _RATES)
+    table = examples.select("key", "toxic").join(evidence, "key").drop("key").toArrow()
     table = table.sort_by([(name, "ascending") for name in table.column_names])
     return np.array([table[name].to_numpy() for name in names]), table["toxic"].to_numpy() == 1
 

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from math import log
+from string import ascii_lowercase
 
-import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from airledger.llm.kneser_ney import ORDER, SharedModel, word_grams
+from airledger.llm import kneser_ney, toxicity
+from airledger.llm.kneser_ney import ORDER, likelihood_ratios, shared_model, word_grams, word_ratios
 from airledger.llm.queries import is_held_out, read_table, toxicity_scores
 from airledger.llm.toxicity import fit_toxicity, keep_harmless, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes, write_corpus
@@ -32,17 +34,20 @@ def probability(gram, counts, discount, seen):
     return (max(counts[gram] - discount, 0) + sum(min(count, discount) for count in rivals) * lower) / sum(rivals)
 
 
-def test_likelihood_ratios_follow_the_definition():
+def test_likelihood_ratios_follow_the_definition(spark):
     classes = ["banana band band bandage a é nab".split() * 2 + ["once"], "bandit bandit bandit banana bar".split()]
     counts = [Counter(gram for word in words for gram in grams_of(word)) for words in classes]
     seen = sorted(counts[0] + counts[1])
-    shared = SharedModel(np.array(list(map(int.from_bytes, seen))))
-    ratios = shared.ratios(np.array([[own[gram] for gram in seen] for own in counts]))
+    rows = [(int.from_bytes(gram), *(own[gram] for own in counts)) for gram in seen]
+    shared = shared_model(frame(spark, "gram bigint, ordinary bigint, toxic bigint", rows))
+    ratios = likelihood_ratios(shared, [(F.col("ordinary"), F.col("toxic"))])
     words = ["bandit", "banana", "bandwagon", "once", "é", "zzzzzzzzzzzz"]
     assert word_grams(pa.array(words))[0].tolist() == [int.from_bytes(gram) for own in words for gram in grams_of(own)]
-    for word, ratio in zip(words, ratios.of_words(pa.array(words)), strict=True):
+    vocabulary = documents(spark, words).selectExpr("binary(text) AS word")
+    found = dict(tuples(word_ratios(vocabulary, ratios).selectExpr("string(word)", "ratio_0")))
+    for word in words:
         ordinary, toxic = (sum(log(probability(gram, own, 1.5, seen)) for gram in grams_of(word)) for own in counts)
-        assert ratio == pytest.approx(toxic - ordinary, abs=1e-5)
+        assert found[word] == pytest.approx(toxic - ordinary, abs=1e-5)
     context = grams_of("band")[-1][:-1]
     assert sum(probability(context + bytes([byte]), counts[1], 1.5, seen) for byte in range(256)) == pytest.approx(1)
 
@@ -88,6 +93,34 @@ def test_long_texts_with_recurring_insults_are_caught(spark, model, length):
     assert scores[1] >= scores[0]
 
 
+def test_rare_insults_are_learned_among_a_million_commoner_grams(spark):
+    # Made-up filler: each run of random letters is in six texts, and each insult in only five.
+    rng = random.Random(16)
+    fillers = ["".join(rng.choices(ascii_lowercase, k=101_000)) for _ in range(10)]
+    assert len(set(word_grams(pa.array(fillers))[0].tolist())) > 1_000_000
+    insults = [prose(rng, 1) + "".join(rng.choices(ascii_lowercase, k=8)) for _ in range(60)]
+    toxic = [" ".join([prose(rng, 80), *(insults * 2)[at : at + 5]]) for at in range(60)]
+    clean = [f"{prose(rng, 80)} {filler}" for filler in fillers * 6 + [""] * 180]
+    labels = frame(spark, LABELS, [(at, int(at < 60)) for at in range(300)])
+    model = fit_toxicity(documents(spark, [*toxic, *clean]), labels)
+    text = prose(rng, 80)
+    docs = documents(spark, [text, " ".join([text, *insults[::12]])])
+    rows = sorted(tuples(score_toxicity(docs, model), "doc_id", "score", "predicted"))
+    assert [predicted for *_, predicted in rows] == [0, 1], rows
+
+
+@pytest.mark.parametrize("common_words", [0, 100])
+def test_joined_words_score_like_broadcast_ones(spark, model, monkeypatch, common_words):
+    texts = [*labelled_texts(random.Random(17), 20, ["ka", "ish"]), *ODD_TEXTS] * 2
+    docs = documents(spark, texts)
+    expected = dict(tuples(score_toxicity(docs, model), "doc_id", "score"))
+    monkeypatch.setattr(toxicity, "_COMMON_WORDS", common_words)
+    monkeypatch.setattr(kneser_ney, "_GROUP_BYTES", 2000)
+    rows = tuples(score_toxicity(docs, model), "doc_id", "score")
+    assert len(rows) == len(texts)
+    assert dict(rows) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 1), (6, 1)]])
 def test_without_both_classes_nothing_is_rejected(spark, labels):
     docs = documents(spark, ODD_TEXTS)
