@@ -15,11 +15,14 @@ from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
 from airledger.plans.daily import completed_stages, daily_run
 from airledger.plans.folders import delta_from_folders
+from airledger.plans.links import BACKFILL, DAILY, NO_RUN, REPLAY, Run
+from airledger.plans.page_folder import ingest_page_folder
 from airledger.plans.publish import DEFAULT_RUN_TIME, report_counts
 from airledger.plans.resolve import SNAPSHOTS, export_snapshots
-from airledger.plans.submission import acknowledge, fetch_batch, pending_batches
+from airledger.plans.submission import BATCH_SIZE, acknowledge, fetch_batch, hand_over, pending_batches
 from airledger.session import build_session
 from airledger.sources.alias_folders import NAMES, read_alias_folders, report_groups_without_teams
+from airledger.sources.inputs import Inputs
 from airledger.sources.store import Store
 
 
@@ -49,8 +52,17 @@ def _run(args: argparse.Namespace) -> None:
         strict=args.strict,
         redo=args.redo,
         aliases=_aliases(spark, args.alias_folders, args.alias_header) if args.alias_folders else None,
+        page_folder=args.page_folder,
+        repair=args.repair,
+        free_form=args.free_dates,
     )
     report_counts(counts)
+    hand_over(Store(spark, args.store), args.batch_size)
+
+
+def _ingest(args: argparse.Namespace) -> None:
+    spark = build_session()
+    ingest_page_folder(Store(spark, args.store), Inputs(spark, args.input), args.page_folder, args.repair)
 
 
 def _delta(args: argparse.Namespace) -> None:
@@ -77,16 +89,28 @@ def _export(args: argparse.Namespace) -> None:
     export_snapshots(store, args.folder, [(day, grp) for day, grp in stored if not args.date or day in args.date])
 
 
+def _hand_over(args: argparse.Namespace) -> None:
+    hand_over(Store(build_session(), args.store), args.batch_size)
+
+
 def _pending(args: argparse.Namespace) -> None:
     _emit(pending_batches(Store(build_session(), args.store)), args)
 
 
+def _date_or_dash(text: str) -> date | None:
+    return None if text == "-" else date.fromisoformat(text)
+
+
+def _named_run(args: argparse.Namespace) -> Run:
+    return (args.date, args.group) if args.date else NO_RUN
+
+
 def _fetch(args: argparse.Namespace) -> None:
-    _emit(fetch_batch(Store(build_session(), args.store), (args.date, args.group), args.batch), args)
+    _emit(fetch_batch(Store(build_session(), args.store), _named_run(args), args.batch, args.job), args)
 
 
 def _acknowledge(args: argparse.Namespace) -> None:
-    acknowledge(Store(build_session(), args.store), (args.date, args.group), args.batch)
+    acknowledge(Store(build_session(), args.store), _named_run(args), args.batch, args.job)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -124,10 +148,18 @@ def _parser() -> argparse.ArgumentParser:
     showing.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     showing.add_argument("--save", help="write the whole result to this new Parquet folder instead")
 
+    parsing = argparse.ArgumentParser(add_help=False)
+    parsing.add_argument("--repair", action="store_true", help="add the end tags that pages leave out")
+
+    batching = argparse.ArgumentParser(add_help=False)
+    batching.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="links per batch for the submitting tool")
+
     parser = argparse.ArgumentParser(prog="airledger", description="Attach television channels to sports fixtures.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", parents=[resolving], help="take the pending days from pages to published links")
+    run = commands.add_parser(
+        "run", parents=[parsing, resolving, batching], help="take the pending days from pages to batches of new links"
+    )
     run.add_argument("input", help="folder of input tables")
     run.add_argument("store", help="output folder; running again resumes it")
     run.add_argument("--date", action="append", type=date.fromisoformat, help="a run date (default: all pending)")
@@ -135,8 +167,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="fail on a tracked listing with an unreadable date")
     run.add_argument("--redo", action="store_true", help="run complete days again, adding only what is new")
     run.add_argument("--alias-folders", help="read the aliases from this tree of CSV files")
+    run.add_argument("--page-folder", help="read the pages from this folder of HTML files")
+    run.add_argument("--free-dates", action="store_true", help="also read freely written headings and times")
     run.set_defaults(handle=_run)
 
+    ingest = commands.add_parser("ingest", parents=[parsing], help="turn new days of HTML files into raw CSV files")
+    ingest.add_argument("input", help="folder of input tables")
+    ingest.add_argument("store", help="output folder; the CSV files go to its _logs")
+    ingest.add_argument("page_folder", help="folder with one subfolder of page files per day")
+    ingest.set_defaults(handle=_ingest)
+
     delta = commands.add_parser("delta", parents=[resolving, showing], help="one day's delta from a tree of CSV files")
     delta.add_argument("desk", help="folder with the aliases, raw snapshots and earlier resolved snapshots")
     delta.add_argument("store", help="output folder, which keeps the snapshots from now on")
@@ -153,14 +193,19 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--date", action="append", type=date.fromisoformat, help="a day to write (default: all)")
     export.set_defaults(handle=_export)
 
+    cut = commands.add_parser("hand-over", parents=[batching], help="batch the links that any job has added since")
+    cut.add_argument("store")
+    cut.set_defaults(handle=_hand_over)
+
     pending = commands.add_parser("pending", parents=[showing], help="the batches of links still to be submitted")
     pending.add_argument("store")
     pending.set_defaults(handle=_pending)
 
     of_run = argparse.ArgumentParser(add_help=False)
     of_run.add_argument("store")
-    of_run.add_argument("date", type=date.fromisoformat)
-    of_run.add_argument("group")
+    of_run.add_argument("date", type=_date_or_dash, help=f"the run date, or - for {REPLAY}")
+    of_run.add_argument("group", help=f"the group, or - for {REPLAY}")
+    of_run.add_argument("--job", choices=(DAILY, BACKFILL, REPLAY), default=DAILY, help="the job that added the links")
 
     fetch = commands.add_parser("fetch", parents=[of_run, showing], help="the links of one batch, in order")
     fetch.add_argument("batch", type=int)

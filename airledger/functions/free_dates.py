@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import MONTHS, WEEKDAYS, date_or_null, name_number, name_pattern, nearest_date
+from airledger.functions.expressions import let
 
 # Words that count from the day of the scrape.
 RELATIVE_DAYS = {"yesterday": -1, "today": 0, "tonight": 0, "tomorrow": 1}
@@ -60,12 +61,37 @@ def time_parts(tidy_time: Column) -> Column:
     return _parts(tidy_time, _TIME_FORMS)
 
 
+def _numbers(parts: Column) -> tuple[Column, Column, Column]:
+    """The year, month and day of ``date_parts``, where the text has them."""
+    year = parts[1].try_cast("int")
+    month = F.coalesce(parts[2].try_cast("int"), name_number(parts[2], MONTHS))
+    return F.when(year < 100, year + 2000).otherwise(year), month, parts[3].try_cast("int")
+
+
+def free_air_date(heading: Column, time_text: Column, year: int) -> Column:
+    """The day on which a listing airs, in ``year`` unless it names one; null unless both texts can be read.
+
+    Nothing depends on the day of the scrape, so a text without a digit, such as "Today", is unreadable. Of two numbers
+    around a slash or a hyphen the first is the month, unless it is over 12.
+    """
+
+    def compact(text: Column) -> Column:
+        return tidy(F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), " (?=[-/:.,])|(?<=[-/:]) ", ""))
+
+    def to_date(parts: Column) -> Column:
+        written_year, first, second = _numbers(parts)
+        is_day_first = (parts[0] == "numeric") & (first > 12)
+        month, day = F.when(is_day_first, second).otherwise(first), F.when(is_day_first, first).otherwise(second)
+        return date_or_null(F.coalesce(written_year, F.lit(year)), month, day)
+
+    has_time = time_text.rlike(r"\d") & let(compact(time_text), time_parts).isNotNull()
+    return F.when(has_time, let(let(compact(heading), date_parts), to_date))
+
+
 def parts_to_date(parts: Column, scraped_on: Column) -> Column:
     """The date of ``date_parts``. What the text leaves open is settled by closeness to the day of the scrape."""
     form, word = parts[0], parts[3]
-    written_year, day = parts[1].try_cast("int"), word.try_cast("int")
-    year = F.when(written_year < 100, written_year + 2000).otherwise(written_year)
-    month = F.coalesce(parts[2].try_cast("int"), name_number(parts[2], MONTHS))
+    year, month, day = _numbers(parts)
 
     def distance(option: Column) -> Column:
         return F.abs(F.datediff(option, scraped_on))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airledger.functions.dates import iso_date
+from airledger.functions.expressions import let
+
 GUIDE_URL = "https://guide.example/channels/"
 SEARCH_URL = "https://fixtures.example/search?e="
 EDIT_URL = "https://fixtures.example/edit?e="
@@ -21,6 +24,28 @@ def lookup_key(
     return F.concat_ws("_", F.coalesce(comp, F.lit(NO_COMPETITION)), air_date, home, F.lit("vs"), away)
 
 
+def key_readings(key: Column) -> Column:
+    """Every ``comp``, ``air_date``, ``home`` and ``away`` that make this key. A name may itself hold ``_vs_``."""
+
+    def readings(words: Column) -> Column:
+        def text(after: Column, before: Column) -> Column:
+            return F.concat_ws("_", F.slice(words, after + 2, before - after - 1))
+
+        def reading(day: Column, versus: Column) -> Column:
+            sides = text(day, versus).alias("home"), text(versus, F.size(words)).alias("away")
+            return F.struct(text(F.lit(-1), day).alias("comp"), iso_date(words[day]).alias("air_date"), *sides)
+
+        def readings_from(day: Column) -> Column:
+            splits = F.filter(places, lambda at: at.between(day + 2, F.size(words) - 2) & (words[at] == "vs"))
+            return F.transform(splits, lambda versus: reading(day, versus))
+
+        places = F.sequence(F.lit(0), F.size(words) - 1)
+        days = F.filter(places, lambda at: (at > 0) & iso_date(words[at]).isNotNull())
+        return F.flatten(F.transform(days, readings_from))
+
+    return let(F.split(key, "_"), readings)
+
+
 def legacy_key() -> Column:
     """How the legacy rules identify a broadcast. It has no delimiter, so different triples can collide."""
     return F.concat("channel", "home", "away")

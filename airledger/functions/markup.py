@@ -4,6 +4,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from html import unescape
 from itertools import accumulate
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from airledger.functions.optional_tags import END_TAG_SCOPES, ENDED_SCOPES, MARKED_SCOPES, Scope
+
 # The class of the elements with which the guide heads each day.
 SEPARATOR_CLASS = "dateSeparator"
 
@@ -39,6 +42,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])[^\s=]*/\Z""")
+_CONTENT_CHARSET = re.compile(r"""charset\s*=\s*["']?([^\s"';]+)""", re.IGNORECASE)
 _START_TIME = re.compile(r"\s*\d\d?[:.]\d\d ?([ap]m)?\s*", re.IGNORECASE)
 
 
@@ -109,14 +113,59 @@ class Page:
                 return True
 
 
+class RepairedPage(Page):
+    """A page on which a list item, paragraph, row or cell also ends where the HTML standard implies its end tag.
+
+    Each scope has a stack of the open elements that matter to it, so no tag has to search its ancestors.
+    """
+
+    def __init__(self, html: str):
+        self._marks: dict[Scope, list[Element]] = defaultdict(list)
+        super().__init__(html)
+
+    def _start(self, tag: str, attributes: str, is_empty: bool) -> None:
+        for scope in ENDED_SCOPES.get(tag, ()):
+            if ended := self._open_in(scope):
+                super()._close(ended)
+        super()._start(tag, attributes, is_empty)
+        for scope in MARKED_SCOPES.get(tag, ()):
+            self._marks[scope].append(self.elements[-1])
+
+    def _close(self, tag: str) -> bool:
+        if tag in END_TAG_SCOPES and not self._open_in(END_TAG_SCOPES[tag]):
+            return False
+        return super()._close(tag)
+
+    def _open_in(self, scope: Scope) -> str | None:
+        """The tag of the innermost open element of this scope, unless a shield stands in front of it."""
+        marks = self._marks[scope]
+        while marks and marks[-1].end is not None:
+            marks.pop()
+        return marks[-1].tag if marks and marks[-1].tag in scope.tags else None
+
+
+def _attribute(attributes: str, wanted: str) -> str:
+    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == wanted)
+    return unescape(next(values, ""))
+
+
 def _classes(attributes: str) -> list[str]:
-    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
-    return unescape(next(values, "")).split()
+    return _attribute(attributes, "class").split()
+
 
+def declared_charsets(html: str) -> Iterator[str]:
+    """What the page's ``meta`` elements call its encoding, in document order. Comments and scripts declare nothing."""
+    for _, tag, attributes, _ in map(re.Match.groups, _MARKUP.finditer(html)):
+        if tag and tag.lower() == "meta":
+            if charset := _attribute(attributes, "charset"):
+                yield charset
+            elif _attribute(attributes, "http-equiv").lower() == "content-type":
+                yield from _CONTENT_CHARSET.findall(_attribute(attributes, "content"))
 
-def read_items(html: str) -> Iterator[tuple[str | None, list[str]]]:
+
+def read_items(html: str, repair: bool = False) -> Iterator[tuple[str | None, list[str]]]:
     """Heading and tokens of each element that follows a date separator, up to the next sibling ``div``."""
-    page = Page(html)
+    page = RepairedPage(html) if repair else Page(html)
     for separator in page.elements:
         if separator.is_separator:
             span, item = separator.first_span, separator.next_sibling
@@ -145,9 +194,10 @@ def read_records(html: str) -> Iterator[tuple[str, list[str | None]]]:
         position = element.end
 
 
-def page_items(html: Column) -> Column:
+def page_items(html: Column, repair: bool = False) -> Column:
     """The page's items in document order; none for a null page."""
-    return _per_page(read_items, "array<struct<date_text: string, tokens: array<string>>>", html)
+    read = partial(read_items, repair=repair)
+    return _per_page(read, "array<struct<date_text: string, tokens: array<string>>>", html)
 
 
 def page_records(html: Column) -> Column:
@@ -156,8 +206,8 @@ def page_records(html: Column) -> Column:
 
 
 def _per_page(read: Callable[[str], Iterable], result_ddl: str, html: Column) -> Column:
-    # Sending this module's code along with the function spares the executors an installed package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # Sending the code along with the function spares the executors an installed package.
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     result_type = DataType.fromDDL(result_ddl)
     arrow_type = to_arrow_type(result_type)
 

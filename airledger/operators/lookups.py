@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.keys import lookup_key
+from airledger.operators.bloom import might_match
 from airledger.operators.dedup import keep_last
 from airledger.operators.joins import join_on
 from airledger.session import DUPLICATE_JSON_KEYS
@@ -127,10 +128,10 @@ def look_up(fixtures: DataFrame, answers: DataFrame, how: str = "inner") -> Data
 def look_up_outcomes(fixtures: DataFrame, responses: DataFrame) -> DataFrame:
     """Each row with every entry of its current answer. A key that was never answered counts as not found.
 
-    A day asks for few of all the keys ever answered, so ``fixtures`` is read twice to parse only those.
+    A day asks for few of all the keys ever answered, so ``fixtures`` is read twice: a Bloom filter of its keys
+    drops the other responses where they are read, before their bodies are shuffled or parsed.
     """
-    keys = fixtures.select(lookup_key().alias("lookup_key")).distinct()
-    asked = join_on(responses, keys, ["lookup_key"], "left_semi")
+    asked = might_match(responses, fixtures.select(lookup_key().alias("lookup_key")))
     answered = look_up(fixtures, current_answers(asked, keep_empty=True), "left")
     return answered.where("status IS DISTINCT FROM 'empty'").withColumns(
         {

@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.keys import SEARCH_URL, lookup_key, search_url
-from airledger.operators.dedup import keep_first
 from airledger.operators.lookups import live_answers, look_up
-from airledger.plans.delta import deltas
-from airledger.plans.publish import LINKS, absent_links, start_link_table
-from airledger.plans.resolve import require_days, resolve_dates
+from airledger.plans.delta import deltas, in_schedule_order
+from airledger.plans.links import BACKFILL, LINKS, first_unlinked, insert_links, inserted_versions, start_link_table
+from airledger.plans.resolve import require_days, resolve, resolve_dates
 from airledger.schemas import LINK, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, group_names, scrape_days
+from airledger.sources.scratch import scratch_scope
 from airledger.sources.store import Store, TableSpec
 
 SUBMISSIONS = TableSpec(
     "submissions",
-    "run_date date, fixture_id string, channel string, grp string, submissions bigint",
+    "run_date date, fixture_id string, channel string, grp string, submissions bigint, row_no bigint, pos int",
     ("run_date", "grp"),
 )
-_BACKFILL = "backfill"
 
 
 def all_deltas(inputs: Inputs, year: int = DEFAULT_YEAR, groups: Sequence[str] | None = None) -> DataFrame:
@@ -33,26 +32,30 @@ def all_deltas(inputs: Inputs, year: int = DEFAULT_YEAR, groups: Sequence[str] |
 
 
 def store_submissions(store: Store, delta: DataFrame, responses: DataFrame, runs: Iterable[DayAndGroup]) -> None:
-    """For each of these runs that isn't stored yet: how often it submitted each link."""
-    submitted = look_up(delta, live_answers(responses)).groupBy("run_date", "grp", *LINK)
+    """For each run of a numbered delta that isn't stored yet: how often it submitted each link, and where first."""
+    submitted = (
+        look_up(delta, live_answers(responses))
+        .groupBy("run_date", "grp", *LINK)
+        .agg(F.count("*").alias("submissions"), F.expr("min(struct(row_no, pos)) AS first"))
+    )
     table = store[SUBMISSIONS]
-    table.replace(submitted.agg(F.count("*").alias("submissions")), table.missing(runs))
+    table.replace(submitted.select("*", "first.*"), table.missing(runs))
 
 
+@scratch_scope()
 def merge_submissions(store: Store) -> None:
     """Insert the submitted pairs that the link table lacks. Runs that were merged before are left alone."""
-    links = store[LINKS]
-    if pending := links.missing((day, _BACKFILL, grp) for day, grp in store[SUBMISSIONS].partitions()):
-        firsts = keep_first(store[SUBMISSIONS].read((day, grp) for day, _, grp in pending), LINK, ["run_date", "grp"])
-        new = absent_links(firsts, links.read())
-        links.replace(
-            new.selectExpr(*LINK, "run_date AS added_on", f"'{_BACKFILL}' AS job", "grp AS added_by"), pending
-        )
+    stored = store[SUBMISSIONS].partitions()
+    if pending := sorted(stored.keys() - inserted_versions(store, BACKFILL)):
+        new = first_unlinked(store[SUBMISSIONS].read(pending), store[LINKS].read(in_buckets=True), ["run_date", "grp"])
+        version = max(written.version for written in stored.values())
+        insert_links(store, BACKFILL, new, pending, version)
 
 
 def links_with_submissions(store: Store) -> DataFrame:
     totals = store[SUBMISSIONS].read().groupBy(*LINK).agg(F.sum("submissions").alias("submissions"))
-    return store[LINKS].read().drop("job").join(totals, list(LINK), "left").fillna({"submissions": 0})
+    links = store[LINKS].read().select(*LINK, "added_on", "added_by")
+    return links.join(totals, list(LINK), "left").fillna({"submissions": 0})
 
 
 def lookup_requests(delta: DataFrame, responses: DataFrame, base_url: str = SEARCH_URL) -> DataFrame:
@@ -83,12 +86,14 @@ def backfill_links(
     days, groups = run_together(
         spark, lambda: require_days(inputs["raw_listings"], run_dates), lambda: group_names(aliases)
     )
-    delta = deltas(resolve_dates(inputs.listings(), aliases, year), days)
-    run_together(
-        spark,
-        lambda: start_link_table(store, inputs["broadcast_links"]),
-        lambda: store_submissions(store, delta, inputs["lookup_responses"], product(days, groups)),
-    )
+
+    @scratch_scope()
+    def submit() -> None:
+        if runs := store[SUBMISSIONS].missing(product(days, groups)):
+            delta = deltas(resolve(inputs.listings(), aliases, year), sorted({day for day, _ in runs}))
+            store_submissions(store, in_schedule_order(delta), inputs["lookup_responses"], runs)
+
+    run_together(spark, lambda: start_link_table(store, inputs["broadcast_links"]), submit)
     merge_submissions(store)
     return links_with_submissions(store)
 

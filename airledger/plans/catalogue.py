@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators.lookups import mark_current, parse_responses
+from airledger.sources.batches import BatchTable, batch_spec
 from airledger.sources.inputs import Inputs
-from airledger.sources.logs import MergeLog
-from airledger.sources.scratch import materialize, scratch_scope
+from airledger.sources.scratch import materialize
 from airledger.sources.store import Store, TableSpec
 
 DEAD_LETTERS = TableSpec(
@@ -15,11 +15,10 @@ DEAD_LETTERS = TableSpec(
     " body string",
     ("fetched_on",),
 )
-CATALOGUE = TableSpec(
+CATALOGUE = batch_spec(
     "fixture_catalogue",
-    "piece int, fixture_id string, lookup_key string, response_id bigint, pos int, postponed boolean,"
+    "fixture_id string, lookup_key string, response_id bigint, pos int, postponed boolean,"
     " ever_postponed boolean, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz",
-    ("piece",),
 )
 
 
@@ -58,12 +57,12 @@ def merge_into_catalogue(store: Store, responses: DataFrame) -> None:
             "fetched_at AS last_fetched_at",
         )
     )
-    with scratch_scope():
-        MergeLog(store[CATALOGUE], _summarize).upsert(materialize(_summarize(observations)))
+    catalogue = BatchTable(store[CATALOGUE], _summarize)
+    catalogue.append(_summarize(observations), catalogue.next_batch_id())
 
 
 def stored_catalogue(store: Store) -> DataFrame:
-    return MergeLog(store[CATALOGUE], _summarize).read().select(
+    return BatchTable(store[CATALOGUE], _summarize).read().select(
         "fixture_id", "lookup_key", "response_id", "postponed", "ever_postponed", "first_fetched_at", "last_fetched_at"
     )
 

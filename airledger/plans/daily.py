@@ -1,7 +1,8 @@
 """The daily run: every pending day from guide pages to published links.
 
 Each stage handles all the days in one pass and stores its result, and a stage of a day is complete exactly if
-its table holds that day. A run that was stopped is simply started again and skips what is complete.
+its table holds that day. A run that was stopped is simply started again and skips what is complete. Of the scrapes, a
+morning opens only the files that are new or hold a day of its window.
 """
 
 from collections.abc import Sequence
@@ -9,29 +10,21 @@ from datetime import date, time
 from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.errors import MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
-from airledger.operators.joins import join_on
-from airledger.operators.ranking import with_position
 from airledger.plans.delta import DELTAS, stored_deltas, window_of
-from airledger.plans.ingest import LISTING_FIELDS, RAW_SNAPSHOTS, ingest_days
-from airledger.plans.publish import (
-    DEFAULT_RUN_TIME,
-    OUTCOMES,
-    publish_runs,
-    run_counts,
-    start_link_table,
-    unlinked_runs,
-    unlogged_runs,
-)
+from airledger.plans.ingest import RAW_SNAPSHOTS, Scrapes
+from airledger.plans.links import start_link_table
+from airledger.plans.publish import DEFAULT_RUN_TIME, OUTCOMES, publish_runs, run_counts, unlinked_runs, unlogged_runs
 from airledger.plans.resolve import replace_snapshots, resolved_partitions
 from airledger.schemas import DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS
-from airledger.sources.inputs import Inputs, group_names, scrape_days
+from airledger.sources.inputs import Inputs, group_names
+from airledger.sources.landing import LandedTable
+from airledger.sources.page_files import PageFolder
 from airledger.sources.scratch import scratch_scope
 from airledger.sources.store import Partition, Store, TableSpec
 
@@ -50,6 +43,9 @@ def daily_run(
     strict: bool = False,
     aliases: Aliases | None = None,
     redo: bool = False,
+    page_folder: str | None = None,
+    repair: bool = False,
+    free_form: bool = False,
 ) -> DataFrame:
     """Ingest, resolve, compare and publish, and return the counts per run date and group.
 
@@ -64,19 +60,21 @@ def daily_run(
         aliases: Used in place of the alias tables of ``data_dir``.
         redo: Resolve, compare and publish the run dates even if they are complete, say after fixing an alias.
             Only new links and messages are added. If such a run is stopped, start it again with ``redo``.
+        page_folder: A folder of landed HTML files to ingest in place of the table ``guide_pages``.
+        repair: Add the end tags that the HTML standard implies, for a guide that leaves its items unclosed.
+        free_form: Also read freely written headings and times, such as "Mon 15th of December" and "7 pm".
     """
     inputs = Inputs(spark, data_dir)
     inputs.check(*_TABLES, *(() if aliases else _ALIAS_TABLES))
-    aliases = aliases or inputs.aliases()
-    landed, scraped, groups = run_together(
+    aliases, store = aliases or inputs.aliases(), Store(spark, output_dir)
+    groups, scrapes, pages = run_together(
         spark,
-        lambda: set(scrape_days(inputs["guide_pages"])),
-        lambda: set(scrape_days(inputs["raw_listings"])),
         lambda: group_names(aliases, groups),
+        lambda: Scrapes(store, inputs),
+        lambda: PageFolder(spark, page_folder) if page_folder else LandedTable(store, inputs, "guide_pages"),
     )
-    store = Store(spark, output_dir)
-    known = landed | scraped | set(store[RAW_SNAPSHOTS].partitions())
-    run_dates = sorted(landed - scraped if run_dates is None else set(run_dates))
+    known = {*pages.days(), *scrapes.days()}
+    run_dates = sorted(set(pages.days()).difference(scrapes.given_days()) if run_dates is None else set(run_dates))
     if unknown := [str(day) for day in run_dates if day not in known]:
         raise MissingSnapshotError(f"There are neither pages nor raw listings for {', '.join(unknown)}")
     days = [day for day in window_of(run_dates) if day in known]
@@ -88,10 +86,10 @@ def daily_run(
 
     @scratch_scope()
     def compute_deltas() -> None:
-        ingest_days(store, inputs.spread("guide_pages"), aliases.channels, [day for day in days if day not in scraped])
+        scrapes.ingest(pages, aliases.channels, days, repair)
         if unresolved := sorted(set(product(days, groups)) - (resolved_partitions(store) - redone)):
-            ingested = store[RAW_SNAPSHOTS].read({day for day, _ in unresolved} - scraped)
-            replace_snapshots(store, _all_listings(inputs.listings(), ingested), aliases, unresolved, year, strict)
+            listings = scrapes.listings(day for day, _ in unresolved)
+            replace_snapshots(store, listings, aliases, unresolved, year, strict, free_form)
         if uncompared := due(DELTAS):
             store[DELTAS].replace(stored_deltas(store, uncompared), uncompared, is_clustered=True)
 
@@ -101,15 +99,6 @@ def daily_run(
     return run_counts(delta, store[OUTCOMES].read(runs), runs)
 
 
-def _all_listings(listings: DataFrame, ingested: DataFrame) -> DataFrame:
-    """Both kinds of raw listings as one table. ``seq`` is only compared within a day, so just pages are sorted."""
-    columns = ["seq", "snapshot_date", *LISTING_FIELDS, "channel"]
-    page = ["snapshot_date", "page_id"]
-    pages = with_position(ingested.select(*page).distinct(), page[:1], page[1:], "page_no")
-    numbered = join_on(ingested, pages, page, "left").withColumn("seq", F.expr("shiftleft(page_no, 31) + item_no"))
-    return listings.select(*columns).union(numbered.select(*columns))
-
-
 def completed_stages(store: Store) -> dict[str, set[Partition]]:
     """What is complete: the days of ``ingested``, and the (day, group) pairs of every later stage."""
     published = set(store[OUTCOMES].partitions())

@@ -16,6 +16,7 @@ from airledger.errors import MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
 from airledger.operators.ranking import with_position
+from airledger.plans.ingest import Scrapes
 from airledger.plans.resolve import SNAPSHOTS, replace_snapshots, require_days, resolve, schedule_order
 from airledger.schemas import BROADCAST, CANONICAL, CANONICAL_SCHEMA, DayAndGroup
 from airledger.session import run_together
@@ -107,14 +108,15 @@ def delta_of_day(
 ) -> tuple[list[DayAndGroup], DataFrame]:
     """The runs of these groups on that day, by default of all on the latest scraped, and their delta."""
     aliases = inputs.aliases()
-    scraped, groups, listings = run_together(
+    scrapes, groups = run_together(store.spark, lambda: Scrapes(store, inputs), lambda: group_names(aliases, groups))
+    days = scrapes.given_or_latest(run_date)
+    runs = list(product(days, groups))
+    delta, _ = run_together(
         store.spark,
-        lambda: None if run_date else scrape_days(inputs["raw_listings"]),
-        lambda: group_names(aliases, groups),
-        inputs.listings,
+        lambda: run_delta(store, scrapes.listings(window_of(days)), aliases, runs, year, scrapes.days()),
+        scrapes.remember,
     )
-    runs = list(product([run_date] if run_date else scraped[-1:], groups))
-    return runs, run_delta(store, listings, aliases, runs, year, scraped)
+    return runs, delta
 
 
 @scratch_scope()

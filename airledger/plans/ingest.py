@@ -1,34 +1,42 @@
 """Ingest: from landed guide pages to raw listings, one stored snapshot per day."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.errors import MissingSnapshotError
 from airledger.functions.dates import each_day
 from airledger.functions.keys import GUIDE_URL, guide_url
 from airledger.functions.markup import MIN_TOKENS, page_items
 from airledger.functions.names import split_comp_prefix
 from airledger.operators.joins import join_on
+from airledger.operators.ranking import with_position
+from airledger.session import run_together
 from airledger.sources.inputs import Inputs, scrape_days
+from airledger.sources.landing import LandedTable
+from airledger.sources.page_files import PageFolder
 from airledger.sources.store import Store, TableSpec
 
 LISTING_FIELDS = ("date_text", "time_text", "sport", "teams", "comp")
 LISTING_SCHEMA = ", ".join(f"{name} string" for name in LISTING_FIELDS)
 
-# The scrape order is page_id, then item_no.
+# The scrape order is page_id, then item_no. Only a page that landed as a file has an encoding.
 RAW_SNAPSHOTS = TableSpec(
     "raw_snapshots",
-    f"page_id bigint, item_no int, snapshot_date date, {LISTING_SCHEMA}, channel string",
+    f"page_id bigint, item_no int, snapshot_date date, {LISTING_SCHEMA}, channel string, encoding string",
     ("snapshot_date",),
 )
 
 
-def extract_items(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``html`` by one row per item under a date heading: ``item_no``, ``date_text``, ``tokens``."""
+def extract_items(pages: DataFrame, repair: bool = False) -> DataFrame:
+    """Replace each page's ``html`` by one row per item under a date heading: ``item_no``, ``date_text``, ``tokens``.
+
+    An unclosed element ends with its parent, or with ``repair`` where the HTML standard implies its end tag.
+    """
     kept = [column for column in pages.columns if column != "html"]
-    items = pages.select(*kept, page_items(F.col("html")).alias("items"))
+    items = pages.select(*kept, page_items(F.col("html"), repair).alias("items"))
     return items.selectExpr(*kept, "posexplode(items) AS (item_no, item)").select(*kept, "item_no", "item.*")
 
 
@@ -54,10 +62,10 @@ def listed_channels(channel_aliases: DataFrame) -> DataFrame:
     return channel_aliases.selectExpr("source_name AS channel").where("channel IS NOT NULL").distinct()
 
 
-def page_listings(pages: DataFrame, channel_aliases: DataFrame, trim: bool = False) -> DataFrame:
+def page_listings(pages: DataFrame, channel_aliases: DataFrame, trim: bool = False, repair: bool = False) -> DataFrame:
     """The listings on the pages of listed channels."""
     # The join comes last so that the bulky markup is parsed where it is read and never shuffled.
-    listings = items_to_listings(extract_items(pages), trim)
+    listings = items_to_listings(extract_items(pages, repair), trim)
     return join_on(listings, listed_channels(channel_aliases), ["channel"], "left_semi")
 
 
@@ -68,12 +76,65 @@ def pending_days(pages: DataFrame, listings: DataFrame) -> list[date]:
     return [day for day in landed if day not in ingested]
 
 
-def ingest_days(store: Store, pages: DataFrame, channel_aliases: DataFrame, days: Sequence[date]) -> None:
+def ingest_days(
+    store: Store, pages: DataFrame, channel_aliases: DataFrame, days: Sequence[date], repair: bool = False
+) -> None:
     """Store a raw snapshot for each of these days that isn't complete yet, even if it has no listings."""
     table = store[RAW_SNAPSHOTS]
     missing = table.missing(days)
     # No filter can pass through the parser, so this one must come first to reach the scan.
-    table.replace(page_listings(pages.where(F.col("snapshot_date").isin(missing)), channel_aliases), missing)
+    listings = page_listings(pages.where(F.col("snapshot_date").isin(missing)), channel_aliases, repair=repair)
+    if "encoding" not in pages.columns:
+        listings = listings.withColumn("encoding", F.lit(None).cast("string"))
+    table.replace(listings, missing)
+
+
+class Scrapes:
+    """The raw listings of every scraped day, whether the input table has that day or the store has ingested it."""
+
+    def __init__(self, store: Store, inputs: Inputs):
+        self._store, self._given = store, LandedTable(store, inputs, "raw_listings")
+
+    def given_days(self) -> list[date]:
+        """The days of the input table."""
+        return self._given.days()
+
+    def days(self) -> list[date]:
+        return sorted({*self.given_days(), *self._store[RAW_SNAPSHOTS].partitions()})
+
+    def given_or_latest(self, day: date | None) -> list[date]:
+        """That day, which must have been scraped, or else the latest one if there is any."""
+        if day and day not in self.days():
+            raise MissingSnapshotError(f"There is no raw snapshot for {day}")
+        return [day] if day else self.days()[-1:]
+
+    def ingest(
+        self,
+        pages: LandedTable | PageFolder,
+        channel_aliases: DataFrame,
+        days: Iterable[date] | None = None,
+        repair: bool = False,
+    ) -> None:
+        """Ingest all or these days of ``pages``. No page of a day that has its listings already is opened."""
+        actions = [table.remember for table in (self._given, pages) if isinstance(table, LandedTable)]
+        if pending := sorted(set(pages.days() if days is None else days).difference(self.days())):
+            actions.append(lambda: ingest_days(self._store, pages.read(pending), channel_aliases, pending, repair))
+        run_together(self._store.spark, *actions)
+
+    def remember(self) -> None:
+        """Save which days the input table's new files hold, as ``ingest`` does by itself."""
+        self._given.remember()
+
+    def listings(self, days: Iterable[date]) -> DataFrame:
+        """These days' listings. ``seq`` is only compared within a day, so for ingested ones just pages are sorted."""
+        days, page = set(days), ["snapshot_date", "page_id"]
+        given = self._given.read(days).drop("landed_at")
+        if not (others := days.difference(self.given_days()) & self._store[RAW_SNAPSHOTS].partitions().keys()):
+            return given
+        ingested = self._store[RAW_SNAPSHOTS].read(others)
+        pages = with_position(ingested.select(*page).distinct(), page[:1], page[1:], "page_no")
+        numbered = join_on(ingested, pages, page, "left").withColumn("seq", F.expr("shiftleft(page_no, 31) + item_no"))
+        return given.union(numbered.select(*given.columns))
 
 
 def page_manifest(
@@ -107,6 +168,8 @@ def extract_listing_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_guide_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the pending days' pages and return the stored raw listings."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    days = pending_days(inputs["guide_pages"], inputs["raw_listings"])
-    ingest_days(store, inputs.spread("guide_pages"), inputs["channel_aliases"], days)
-    return store[RAW_SNAPSHOTS].read()
+    scrapes, pages = run_together(
+        spark, lambda: Scrapes(store, inputs), lambda: LandedTable(store, inputs, "guide_pages")
+    )
+    scrapes.ingest(pages, inputs["channel_aliases"])
+    return store[RAW_SNAPSHOTS].read().drop("encoding")

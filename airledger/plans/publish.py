@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.messages import audit_message, format_stamp
-from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.operators.lookups import look_up_outcomes
 from airledger.plans.delta import delta_of_day
+from airledger.plans.links import DAILY, LINKS, first_unlinked, insert_links, inserted_versions, start_link_table
 from airledger.schemas import LINK, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS, AuditLog
@@ -40,15 +40,6 @@ OUTCOME_SCHEMA = (
 )
 OUTCOMES = TableSpec("outcomes", f"{OUTCOME_SCHEMA}, is_new boolean", ("run_date", "grp"))
 
-# Links are only ever inserted: each job adds a partition per run date and group.
-LINKS = TableSpec(
-    "links",
-    "fixture_id string, channel string, added_on date, job string, added_by string",
-    ("added_on", "job", "added_by"),
-)
-UNUSABLE_LINKS = TableSpec("unusable_links", "fixture_id string")
-_INITIAL, _DAILY = "initial", "daily"
-
 
 class Published(NamedTuple):
     outcomes: DataFrame
@@ -65,18 +56,11 @@ def publish(delta: DataFrame, responses: DataFrame, links: DataFrame) -> DataFra
     details = ["lookup_key", "channel", "home", "away", "fixture_id", "status", "error_code"]
     matched = materialize(look_up_outcomes(delta, responses).select(*turn, *details))
     live = matched.where("status = 'live'").select(*LINK, *turn)
-    nearby_links = join_on(links, live.select("fixture_id").distinct(), ["fixture_id"], "left_semi")
-    firsts = absent_links(keep_first(live, LINK, turn), nearby_links)
-    additions = firsts.select(*turn, F.lit("added").alias("link_status"))
+    additions = first_unlinked(live, links, turn).select(*turn, F.lit("added").alias("link_status"))
     status = F.expr("IF(status = 'live', coalesce(link_status, 'present'), status)")
     return join_on(matched, additions, turn, "left").withColumn("status", status).drop("link_status")
 
 
-def absent_links(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` whose exact fixture and channel aren't linked yet."""
-    return pairs.join(links.select(*LINK).distinct(), list(LINK), "left_anti")
-
-
 def with_audit_messages(outcomes: DataFrame, run_time: time = DEFAULT_RUN_TIME) -> DataFrame:
     """The outcomes that have something to say, with their ``message`` and the run's ``stamp_text``."""
     return (
@@ -85,14 +69,6 @@ def with_audit_messages(outcomes: DataFrame, run_time: time = DEFAULT_RUN_TIME)
     )
 
 
-def start_link_table(store: Store, links: DataFrame) -> None:
-    """Fill a new link table with the links that exist already, quarantining those without a channel."""
-    if store[LINKS].missing([(None, _INITIAL, None)]):
-        links = links.selectExpr(*LINK, "date(NULL) AS added_on", f"'{_INITIAL}' AS job", "string(NULL) AS added_by")
-        store[UNUSABLE_LINKS].replace(links.where("channel IS NULL"))
-        store[LINKS].replace(links.where("channel IS NOT NULL").distinct(), [(None, _INITIAL, None)])
-
-
 @scratch_scope()
 def publish_runs(
     store: Store, delta: DataFrame, responses: DataFrame, runs: Sequence[DayAndGroup], run_time: time = DEFAULT_RUN_TIME
@@ -104,8 +80,9 @@ def publish_runs(
     _record_outcomes(store, run_time)
     if not runs:
         return
-    own = {(day, _DAILY, grp) for day, grp in runs}
-    other_links = store[LINKS].read(store[LINKS].partitions().keys() - own)
+    inserts, sources = store[LINKS].partitions().keys(), {(DAILY, *run) for run in runs}
+    own = {insert for insert in inserts if insert[:3] in sources}
+    other_links = store[LINKS].read(inserts - own, in_buckets=True)
     outcomes = publish(delta.where(in_partitions(OUTCOMES.partition_by, runs)), responses, other_links)
     if len(store[OUTCOMES].missing(runs)) == len(runs):
         store[OUTCOMES].replace(outcomes.withColumn("is_new", F.lit(True)), runs)
@@ -128,12 +105,8 @@ def _revise_outcomes(store: Store, outcomes: DataFrame, runs: Sequence[DayAndGro
 
 
 def unlinked_runs(store: Store) -> list[DayAndGroup]:
-    """The published runs whose added pairs aren't in the link table yet.
-
-    A run's links are labelled with the version that the outcomes table had when they were inserted.
-    """
-    links = store[LINKS].partitions().items()
-    linked = {(day, grp): int(written.label or 0) for (day, job, grp), written in links if job == _DAILY}
+    """The published runs whose added pairs aren't in the link table yet."""
+    linked = inserted_versions(store, DAILY)
     return [run for run, written in store[OUTCOMES].partitions().items() if written.version > linked.get(run, 0)]
 
 
@@ -149,20 +122,17 @@ def unlogged_runs(store: Store, status: str) -> dict[int, list[DayAndGroup]]:
 
 
 def _record_outcomes(store: Store, run_time: time) -> None:
-    def insert_links() -> None:
+    def add_links() -> None:
         if runs := unlinked_runs(store):
-            partitions = [(day, _DAILY, grp) for day, grp in runs]
-            added = store[OUTCOMES].read(runs).where("status = 'added' AND is_new")
-            links = added.selectExpr(*LINK, "run_date AS added_on", f"'{_DAILY}' AS job", "grp AS added_by")
             version = max(written.version for written in store[OUTCOMES].partitions().values())
-            store[LINKS].replace(links.union(store[LINKS].read(partitions)), partitions, str(version))
+            insert_links(store, DAILY, store[OUTCOMES].read(runs).where("status = 'added' AND is_new"), runs, version)
 
     def append_messages(status: str) -> None:
         for version, runs in unlogged_runs(store, status).items():
             new = store[OUTCOMES].read(runs).where(f"status = '{status}' AND is_new")
             AuditLog(store, status).append(with_audit_messages(new, run_time), {day for day, _ in runs}, version)
 
-    run_together(store.spark, insert_links, *(partial(append_messages, status) for status in HEADERS))
+    run_together(store.spark, add_links, *(partial(append_messages, status) for status in HEADERS))
 
 
 def run_counts(delta: DataFrame, outcomes: DataFrame, runs: Sequence[DayAndGroup]) -> DataFrame:

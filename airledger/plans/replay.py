@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.keys import lookup_key
+from airledger.operators.bloom import might_match
 from airledger.operators.joins import join_on
 from airledger.operators.lookups import current_answers
 from airledger.plans.delta import WINDOW_DAYS
-from airledger.plans.publish import LINKS, absent_links, start_link_table
+from airledger.plans.links import LINKS, NO_RUN, REPLAY, first_unlinked, insert_links, start_link_table, without_run
 from airledger.schemas import LINK
 from airledger.session import run_together
 from airledger.sources.archive import archived_broadcasts
@@ -67,7 +68,7 @@ def retry(traced: DataFrame, responses: DataFrame, links: DataFrame) -> DataFram
     ``status`` is ``recovered`` or, if ``links`` has the pair, ``present``. Without a live fixture it is
     ``postponed``, ``failing``, ``unanswered`` for a key without a response, or ``untraced`` for want of a key.
     """
-    asked = join_on(responses, traced.select("lookup_key").distinct(), ["lookup_key"], "left_semi")
+    asked = might_match(responses, traced.select("lookup_key"))
     answered = join_on(traced.where("lookup_key IS NOT NULL"), _verdicts(asked), ["lookup_key"], "left")
     linked = join_on(answered, links.select(*LINK).distinct().withColumn("is_link", F.lit(True)), LINK, "left")
     status = "IF(status = 'live', nvl2(is_link, 'present', 'recovered'), coalesce(status, 'unanswered')) AS status"
@@ -86,10 +87,9 @@ def replay_failures(
         store[REPLAYED].replace(retry(traced, responses, links))
 
     run_together(store.spark, store_outcomes, lambda: start_link_table(store, links))
-    recovered = store[REPLAYED].read().where("status = 'recovered'").select(*LINK).distinct()
-    job = f"replay-{store[REPLAYED].partitions()[WHOLE_TABLE].version}"
-    origin = ("date(NULL) AS added_on", f"'{job}' AS job", "string(NULL) AS added_by")
-    store[LINKS].replace(absent_links(recovered, store[LINKS].read()).selectExpr(*LINK, *origin), [(None, job, None)])
+    recovered = store[REPLAYED].read().where("status = 'recovered'").select(*LINK, "failed_on")
+    new = without_run(first_unlinked(recovered, store[LINKS].read(in_buckets=True), ["failed_on"]))
+    insert_links(store, REPLAY, new, [NO_RUN], store[REPLAYED].partitions()[WHOLE_TABLE].version)
 
 
 def replay_error_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,19 +16,19 @@ from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
 from airledger.operators.joins import join_on
 from airledger.plans.alias_edits import edited_aliases
-from airledger.plans.delta import DELTAS, run_delta, stored_deltas
+from airledger.plans.delta import DELTAS, run_delta, stored_deltas, window_of
+from airledger.plans.ingest import Scrapes
+from airledger.plans.links import LINKS, REPUBLISH, insert_links, inserted_versions, start_link_table
 from airledger.plans.publish import (
     DEFAULT_RUN_TIME,
-    LINKS,
     OUTCOME_SCHEMA,
     OUTCOMES,
     publish,
     publish_runs,
-    start_link_table,
     with_audit_messages,
 )
-from airledger.plans.resolve import replace_snapshots, require_days
-from airledger.schemas import BROADCAST, LINK, DayAndGroup
+from airledger.plans.resolve import replace_snapshots
+from airledger.schemas import BROADCAST, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS, AuditLog
 from airledger.sources.inputs import Inputs, group_names
@@ -62,7 +62,7 @@ def revise_runs(
     delta = stored_deltas(store, runs).where(in_partitions(DELTAS.partition_by, runs))
     first = store[DELTAS].read(runs).select("run_date", *BROADCAST)
     arrivals = join_on(delta, first, first.columns, "left_anti").select(*row, F.lit(True).alias("newly_in_delta"))
-    outcomes = join_on(publish(delta, responses, store[LINKS].read()), arrivals, row, "left")
+    outcomes = join_on(publish(delta, responses, store[LINKS].read(in_buckets=True)), arrivals, row, "left")
     outcomes = materialize(outcomes.fillna({"newly_in_delta": False}))
 
     revision = 1 + max((number for _, _, number in table.partitions()), default=0)
@@ -89,27 +89,29 @@ def _record_revisions(store: Store, run_time: time) -> None:
         return
     revision = max(number for _, _, number in stored)
     runs = [(day, grp) for day, grp, number in stored if number == revision]
-    outcomes, job = store[REVISIONS].read((*run, revision) for run in runs), f"{_JOB}-{revision}"
+    outcomes = store[REVISIONS].read((*run, revision) for run in runs)
 
-    def insert_links() -> None:
-        added = outcomes.where("status = 'added'")
-        links = added.selectExpr(*LINK, "run_date AS added_on", f"'{job}' AS job", "grp AS added_by")
-        store[LINKS].replace(links, store[LINKS].missing((day, job, grp) for day, grp in runs))
+    def add_links() -> None:
+        if revision not in inserted_versions(store, REPUBLISH).values():
+            insert_links(store, REPUBLISH, outcomes.where("status = 'added'"), runs, revision)
 
     def append_messages(status: str) -> None:
         messages = with_audit_messages(outcomes.where(F.col("status") == status), run_time)
         AuditLog(store, status, _JOB).append(messages, {day for day, _ in runs}, revision)
 
-    run_together(store.spark, insert_links, *(partial(append_messages, status) for status in HEADERS))
+    run_together(store.spark, add_links, *(partial(append_messages, status) for status in HEADERS))
 
 
 @scratch_scope()
-def _publish_once(store: Store, inputs: Inputs, runs: Sequence[DayAndGroup], year: int, run_time: time) -> None:
+def _publish_once(
+    store: Store, inputs: Inputs, scrapes: Scrapes, runs: Sequence[DayAndGroup], year: int, run_time: time
+) -> None:
     """The first run, under the unedited aliases and with its delta stored, wherever it hasn't been made."""
 
     def store_deltas() -> None:
         if uncompared := store[DELTAS].missing(runs):
-            delta = run_delta(store, inputs.listings(), inputs.aliases(), uncompared, year)
+            listings = scrapes.listings(window_of(day for day, _ in uncompared))
+            delta = run_delta(store, listings, inputs.aliases(), uncompared, year, scrapes.days())
             store[DELTAS].replace(delta, uncompared, is_clustered=True)
 
     run_together(store.spark, store_deltas, lambda: start_link_table(store, inputs["broadcast_links"]))
@@ -131,15 +133,17 @@ def republish_day_after_edits(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     aliases = inputs.aliases()
-    days, tracked, edited = run_together(
+    scrapes, tracked, edited = run_together(
         spark,
-        lambda: require_days(inputs["raw_listings"], [run_date] if run_date else None)[-1:],
+        lambda: Scrapes(store, inputs),
         lambda: group_names(aliases),
         lambda: edited_aliases(aliases, inputs["alias_edits"]),
     )
+    days = scrapes.given_or_latest(run_date)
+    scrapes.remember()
     # Edits may found a group or take all of its competitions away, and both kinds are published again.
     runs = list(product(days, group_names(Aliases.from_rows(aliases.rows().union(edited.rows())), groups)))
-    _publish_once(store, inputs, [(day, grp) for day, grp in runs if grp in tracked], year, run_time)
-    replace_snapshots(store, inputs.listings(), edited, runs, year)
+    _publish_once(store, inputs, scrapes, [(day, grp) for day, grp in runs if grp in tracked], year, run_time)
+    replace_snapshots(store, scrapes.listings(days), edited, runs, year)
     revise_runs(store, inputs["lookup_responses"], runs, run_time)
     return store[REVISIONS].read(latest_revisions(store, runs)).drop("run_date", "revision")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.errors import BadDateError, MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR, air_date, air_time, date_status
+from airledger.functions.free_dates import free_air_date
 from airledger.operators.aliases import Aliases, route, route_to_targets, translate, usable
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
@@ -42,13 +43,21 @@ def with_air_times(listings: DataFrame, year: int = DEFAULT_YEAR, strict: bool =
     )
 
 
-def dated(listings: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The listings whose heading and time can be read, with their ``air_date``."""
-    day = air_date(F.col("date_text"), F.col("time_text"), year)
-    return compute_once(listings, air_date=day).where("air_date IS NOT NULL")
+def _with_air_date(listings: DataFrame, year: int, free_form: bool) -> DataFrame:
+    texts = F.col("date_text"), F.col("time_text")
+    day = air_date(*texts, year)
+    return compute_once(listings, air_date=F.coalesce(day, free_air_date(*texts, year)) if free_form else day)
 
 
-def candidates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
+def dated(listings: DataFrame, year: int = DEFAULT_YEAR, free_form: bool = False) -> DataFrame:
+    """The listings whose heading and time can be read, with their ``air_date``.
+
+    With ``free_form``, the few that the usual forms don't fit are also tried as ``15th of Dec.``, ``7 pm`` and such.
+    """
+    return _with_air_date(listings, year, free_form).where("air_date IS NOT NULL")
+
+
+def candidates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR, free_form: bool = False) -> DataFrame:
     """Every canonical reading of every listing: a row per group, channel, competition, home and away target.
 
     The competition may be null; a listing without a date, a channel or either team gives no row. Columns of
@@ -56,7 +65,7 @@ def candidates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR)
     """
     teams = usable(aliases.teams)
     rows = route_to_targets(listings, aliases.comps).drop("comp").withColumnRenamed("target_name", "comp")
-    rows = translate(dated(rows, year), teams, "home_name", into="home")
+    rows = translate(dated(rows, year, free_form), teams, "home_name", into="home")
     rows = translate(rows, teams, "away_name", into="away")
     rows = translate(rows, usable(aliases.channels), "channel", into="channel")
     return rows.drop("date_text", "teams", "home_name", "away_name")
@@ -70,9 +79,9 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     return keep_first(rows.select(*SNAPSHOT_COLUMNS), SNAPSHOT_KEY, ["air_date", "seq"])
 
 
-def resolve(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
+def resolve(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR, free_form: bool = False) -> DataFrame:
     """The snapshots of all groups for the days in ``listings``."""
-    return deduplicate(candidates(listings, aliases, year))
+    return deduplicate(candidates(listings, aliases, year, free_form))
 
 
 def resolve_dates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -91,6 +100,11 @@ def bad_dates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -
     return route(checked.where("status = 'bad'").drop("status"), aliases.comps)
 
 
+def undated(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The tracked listings that get no date even when read freely, null texts included, once per group."""
+    return route(_with_air_date(listings, year, free_form=True).where("air_date IS NULL"), aliases.comps)
+
+
 def diagnose(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each routed listing with the ``reason`` why it has no candidate, or else their number in ``fan_out``."""
 
@@ -137,10 +151,11 @@ def store_snapshots(
     groups: Sequence[str] | None = None,
     year: int = DEFAULT_YEAR,
     strict: bool = False,
+    free_form: bool = False,
 ) -> None:
     """Resolve and store these days and groups, by default all of them. Other stored snapshots stay as they are."""
     partitions = list(product(require_days(listings, days), group_names(aliases, groups)))
-    replace_snapshots(store, listings, aliases, partitions, year, strict)
+    replace_snapshots(store, listings, aliases, partitions, year, strict, free_form)
 
 
 def replace_snapshots(
@@ -150,6 +165,7 @@ def replace_snapshots(
     partitions: Sequence[DayAndGroup],
     year: int = DEFAULT_YEAR,
     strict: bool = False,
+    free_form: bool = False,
 ) -> None:
     """Store exactly these snapshots, the empty ones too, and quarantine their listings with a bad date.
 
@@ -157,12 +173,13 @@ def replace_snapshots(
     """
     if not partitions:
         return
-    unreadable = bad_dates(listings, aliases, year)
-    if strict and (found := unreadable.where(in_partitions(BAD_DATES.partition_by, partitions)).first()):
+    unreadable = (undated if free_form else bad_dates)(listings, aliases, year)
+    written = unreadable.dropna(subset=["date_text", "time_text"])
+    if strict and (found := written.where(in_partitions(BAD_DATES.partition_by, partitions)).first()):
         raise BadDateError(f"Listing {found.seq} of {found.grp} airs {found.date_text!r} {found.time_text!r}")
     run_together(
         store.spark,
-        lambda: store[SNAPSHOTS].replace(resolve(listings, aliases, year), partitions),
+        lambda: store[SNAPSHOTS].replace(resolve(listings, aliases, year, free_form), partitions),
         lambda: store[BAD_DATES].replace(unreadable, partitions),
     )
 
@@ -219,6 +236,23 @@ def resolve_snapshots(
     return store[SNAPSHOTS].read()
 
 
+def resolve_free_form_dates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[date] | None = None,
+    groups: Sequence[str] | None = None,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Store the snapshots with freely written dates and times read too, and mark the rows that needed it."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    store_snapshots(store, inputs.listings(), inputs.aliases(), days, groups, year, free_form=True)
+    listings = inputs.listings().where(F.col("snapshot_date").isin({day for day, _ in store[SNAPSHOTS].partitions()}))
+    unusual = listings.where(date_status(F.col("date_text"), F.col("time_text"), year) == "bad")
+    marked = store[SNAPSHOTS].read().join(unusual.selectExpr("seq", "true AS free_form"), "seq", "left")
+    return marked.selectExpr(*SNAPSHOT_COLUMNS, "free_form IS NOT NULL AS free_form")
+
+
 def resolved_snapshot_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Handing new links to the tool that submits them to the fixture database, in numbered batches.
+"""The outbox: handing every new link to the tool that submits it to the fixture database, exactly once.
+
+Jobs only insert into the link table. A hand-over reads that table's changes since its cursor and stores them as
+numbered batches. The batches carry the version that they reach up to, so storing them is what moves the cursor,
+and a stop at any point neither loses nor repeats a link.
 
 The tool asks for the ``pending_batches``, fetches each one, and acknowledges it once its links are in. A batch is
-named by its run date, group and number, and it never changes once it is stored. Nothing here submits anything.
+named by its job, run date, group and number, and its files are never written again. Nothing here submits anything.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import product
 
@@ -16,98 +20,123 @@ from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.keys import EDIT_URL, edit_url
 from airledger.operators.joins import join_on
 from airledger.operators.ranking import with_position
-from airledger.plans.publish import OUTCOMES, absent_links, publish_day
+from airledger.plans.backfill import backfill_links
+from airledger.plans.daily import daily_run
+from airledger.plans.ingest import Scrapes
+from airledger.plans.links import DAILY, REPUBLISH, Run, changes_since
+from airledger.plans.publish import publish_day
+from airledger.plans.replay import replay_error_log
 from airledger.plans.republish import REVISIONS
-from airledger.plans.resolve import require_days
-from airledger.schemas import LINK, DayAndGroup
+from airledger.schemas import LINK
 from airledger.sources.inputs import Inputs, group_names
-from airledger.sources.scratch import materialize, scratch_scope
+from airledger.sources.scratch import scratch_scope
 from airledger.sources.store import Store, TableSpec
 
 BATCH_SIZE = 25
 
-_RUN = ("run_date", "grp")
-_BATCH = (*_RUN, "batch_no")
-_BATCH_SCHEMA = "run_date date, grp string, batch_no bigint"
+# Each job, run date and group has a series of batches. Republishing a day continues the series of its daily run.
+_SERIES = ("job", "run_date", "grp")
+_CONTINUES = {REPUBLISH: DAILY}
+
+_BATCH = (*_SERIES, "batch_no")
+_BATCH_SCHEMA = "job string, run_date date, grp string, batch_no bigint"
 BATCHES = TableSpec(
     "submission_batches",
-    f"{_BATCH_SCHEMA}, item_no int, batch_links int, fixture_id string, channel string, edit_url string",
-    _RUN,
+    f"links_version int, {_BATCH_SCHEMA}, item_no int, batch_links int, fixture_id string, channel string,"
+    " edit_url string",
+    ("links_version", *_SERIES),
 )
-MANIFEST = TableSpec("submission_manifest", f"{_BATCH_SCHEMA}, batch_links int", _RUN)
-ACKNOWLEDGED = TableSpec("acknowledged_batches", _BATCH_SCHEMA, _RUN)
+MANIFEST = TableSpec(
+    "submission_manifest", f"links_version int, {_BATCH_SCHEMA}, batch_links int", BATCHES.partition_by
+)
+ACKNOWLEDGED = TableSpec("acknowledged_batches", _BATCH_SCHEMA, _SERIES)
 
 
-def _added_links(store: Store, runs: Sequence[DayAndGroup]) -> DataFrame:
-    """What these runs and their revisions added. The first run counts as revision 0."""
-    revisions = [partition for partition in store[REVISIONS].partitions() if partition[:2] in runs]
-    first = store[OUTCOMES].read(runs).withColumn("revision", F.lit(0))
-    outcomes = first.unionByName(store[REVISIONS].read(revisions), allowMissingColumns=True)
-    return outcomes.where("status = 'added'").select(*_RUN, "revision", "row_no", "pos", *LINK)
+def cursor(store: Store) -> int:
+    """The version of the link table up to which every added link is in a batch."""
+    return max((version for version, *_ in store[BATCHES].partitions()), default=0)
 
 
 @scratch_scope()
-def cut_batches(
-    store: Store, runs: Sequence[DayAndGroup], batch_size: int = BATCH_SIZE, base_url: str = EDIT_URL
-) -> None:
-    """Put the links that these runs added, and that no batch has yet, into further batches in schedule order.
+def hand_over(store: Store, batch_size: int = BATCH_SIZE, base_url: str = EDIT_URL) -> None:
+    """Cut the links that any job has added since the last hand-over into further batches, in schedule order.
 
     The manifest is written last, so it lists only batches that can be fetched whole.
     """
     if batch_size < 1:
         raise ValueError("A batch must hold at least one link")
-    if not runs:
-        return
-    stored = store[BATCHES].read(runs)
-    unbatched = materialize(absent_links(_added_links(store, runs), stored))
-    numbered = with_position(unbatched, _RUN, ["revision", "row_no", "pos"], "place")
-    starts = stored.groupBy(*_RUN).agg(F.expr("max(batch_no) + 1 AS first_batch"))
-    new = (
-        join_on(numbered, starts, _RUN, "left")
+    _complete_manifest(store)
+    changes = changes_since(store, cursor(store))
+    if series := {(_CONTINUES.get(job, job), day, grp) for job, day, grp in changes.sources}:
+        batches = _cut(changes.links, _of_series(store, MANIFEST, series), batch_size).withColumns(
+            {"links_version": F.lit(changes.version), "edit_url": edit_url(F.col("fixture_id"), base_url)}
+        )
+        store[BATCHES].replace(batches, [(changes.version, *own) for own in series], order=["batch_no", "item_no"])
+        _complete_manifest(store)
+
+
+def _cut(links: DataFrame, earlier: DataFrame, batch_size: int) -> DataFrame:
+    """Number the links' batches on from the ``earlier`` ones. Links without a place in a delta go by their names."""
+    links = links.withColumnsRenamed({"added_on": "run_date", "added_by": "grp"})
+    links = links.withColumn("is_sequel", F.col("job").isin(*_CONTINUES)).replace(_CONTINUES, subset="job")
+    numbered = with_position(links, _SERIES, ["is_sequel", "insert_no", "row_no", "pos", *LINK], "place")
+    starts = earlier.groupBy(*_SERIES).agg(F.expr("max(batch_no) + 1 AS first_batch"))
+    return (
+        join_on(numbered, starts, _SERIES, "left")
         .withColumn("batch_no", F.expr(f"coalesce(first_batch, 0) + place DIV {batch_size}"))
         .select(
             *_BATCH,
             F.expr(f"int(place % {batch_size}) AS item_no"),
             F.count("*").over(Window.partitionBy(*_BATCH)).cast("int").alias("batch_links"),
             *LINK,
-            edit_url(F.col("fixture_id"), base_url).alias("edit_url"),
         )
     )
-    store[BATCHES].replace(stored.unionByName(new), runs, order=["batch_no", "item_no"])
-    store[MANIFEST].replace(store[BATCHES].read(runs).where("item_no = 0"), runs)
+
+
+def _complete_manifest(store: Store) -> None:
+    if unlisted := store[MANIFEST].missing(store[BATCHES].partitions()):
+        store[MANIFEST].replace(store[BATCHES].read(unlisted).where("item_no = 0"), unlisted)
+
+
+def _of_series(store: Store, spec: TableSpec, series: Collection[tuple]) -> DataFrame:
+    table = store[spec]
+    return table.read(own for own in table.partitions() if own[-len(_SERIES) :] in series).drop("links_version")
 
 
 def pending_batches(store: Store) -> DataFrame:
     """The batches that haven't been acknowledged, with their numbers of links, in the order to submit them."""
-    return store[MANIFEST].read().join(store[ACKNOWLEDGED].read(), list(_BATCH), "left_anti").orderBy(*_BATCH)
+    pending = join_on(store[MANIFEST].read(), store[ACKNOWLEDGED].read(), _BATCH, "left_anti")
+    return pending.drop("links_version").orderBy("run_date", "grp", "job", "batch_no")
 
 
-def _listed(store: Store, spec: TableSpec, run: DayAndGroup, numbers: set[int]) -> set[int]:
+def _listed(store: Store, spec: TableSpec, series: tuple, numbers: set[int]) -> set[int]:
     """Which of these batch numbers the table has."""
-    return {row.batch_no for row in store[spec].read([run]).where(F.col("batch_no").isin(list(numbers))).collect()}
+    rows = _of_series(store, spec, [series]).where(F.col("batch_no").isin(list(numbers)))
+    return {row.batch_no for row in rows.collect()}
 
 
-def _require_batches(store: Store, run: DayAndGroup, numbers: set[int]) -> None:
-    if unknown := sorted(numbers - _listed(store, MANIFEST, run, numbers)):
-        raise UnknownBatchError(f"{run[1]} has no batch {', '.join(map(str, unknown))} on {run[0]}")
+def _require_batches(store: Store, series: tuple, numbers: set[int]) -> None:
+    if unknown := sorted(numbers - _listed(store, MANIFEST, series, numbers)):
+        name = " ".join(str(part) for part in series if part is not None)
+        raise UnknownBatchError(f"{name} has no batch {', '.join(map(str, unknown))}")
 
 
-def fetch_batch(store: Store, run: DayAndGroup, batch_no: int) -> DataFrame:
+def fetch_batch(store: Store, run: Run, batch_no: int, job: str = DAILY) -> DataFrame:
     """One batch's links in order. The files are sorted by batch, so the scan skips most of them."""
-    _require_batches(store, run, {batch_no})
-    return store[BATCHES].read([run]).where(F.col("batch_no") == batch_no).orderBy("item_no")
+    _require_batches(store, (job, *run), {batch_no})
+    return _of_series(store, BATCHES, [(job, *run)]).where(F.col("batch_no") == batch_no).orderBy("item_no")
 
 
-def acknowledge(store: Store, run: DayAndGroup, batch_numbers: Iterable[int]) -> None:
+def acknowledge(store: Store, run: Run, batch_numbers: Iterable[int], job: str = DAILY) -> None:
     """Record that these batches were submitted. Doing so twice changes nothing.
 
     A batch that isn't in the manifest is refused, or else it would count as submitted once it is cut.
     """
-    numbers = set(batch_numbers)
-    _require_batches(store, run, numbers)
-    if new := numbers - _listed(store, ACKNOWLEDGED, run, numbers):
-        batches = store[MANIFEST].read([run]).where(F.col("batch_no").isin(list(new))).select(*_BATCH)
-        store[ACKNOWLEDGED].replace(store[ACKNOWLEDGED].read([run]).union(batches), [run])
+    numbers, series = set(batch_numbers), (job, *run)
+    _require_batches(store, series, numbers)
+    if new := numbers - _listed(store, ACKNOWLEDGED, series, numbers):
+        batches = _of_series(store, MANIFEST, [series]).where(F.col("batch_no").isin(list(new))).select(*_BATCH)
+        store[ACKNOWLEDGED].replace(store[ACKNOWLEDGED].read([series]).union(batches), [series])
 
 
 def link_submission_batches(
@@ -124,11 +153,29 @@ def link_submission_batches(
     A group that has been revised is batched as it stands, because the unedited aliases would undo its snapshot.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    days = require_days(inputs["raw_listings"], [run_date] if run_date else None)[-1:]
+    scrapes = Scrapes(store, inputs)
+    days = scrapes.given_or_latest(run_date)
+    scrapes.remember()
     revised = {grp for day, grp, _ in store[REVISIONS].partitions() if day in days}
     names = {*group_names(inputs.aliases()), *revised} if groups is None else set(groups)
     if days and names - revised:
         publish_day(store, inputs, days[0], year, sorted(names - revised))
-    runs = list(product(days, sorted(names)))
-    cut_batches(store, runs, batch_size)
-    return store[BATCHES].read(runs)
+    hand_over(store, batch_size)
+    return _of_series(store, BATCHES, set(product([DAILY], days, names))).drop("job")
+
+
+def hand_over_new_links(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Replay the error log, backfill and run the pending days on one store, and return the batches of new links."""
+    store = Store(spark, output_dir)
+    replay_error_log(spark, data_dir, store.root)
+    hand_over(store, batch_size)
+    for job in (backfill_links, daily_run):
+        job(spark, data_dir, store.root, year=year)
+        hand_over(store, batch_size)
+    return store[BATCHES].read().select(*_BATCH, "item_no", *LINK)

@@ -18,7 +18,7 @@ from airledger.operators.lookups import (
     parse_responses,
 )
 from airledger.plans.delta import window_of
-from airledger.plans.publish import absent_links
+from airledger.plans.links import absent_links
 from airledger.plans.resolve import resolve_dates
 from airledger.schemas import BROADCAST, FIXTURE, LINK
 from airledger.sources.audit_log import parse_entries

@@ -1,17 +1,27 @@
 """Small file operations through Hadoop, so that they work on every file system that Spark can read."""
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from airledger.errors import WriteConflictError
 
+_HIDDEN = ("_", ".")
+
+
+def without_globs(path: str) -> str:
+    """Escape a path, since Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class Files:
     """Lists, creates and moves files. Nothing here replaces an existing path."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
 
@@ -40,13 +50,21 @@ class Files:
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last path, in sorted order, that matches a glob."""
-        system, location = self.locate(pattern)
-        matches = system.globStatus(location)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def is_empty(self, folder: str) -> bool:
+        """Whether a folder has only hidden names, if any. The listing stops at the first other one."""
+        system, location = self.locate(folder)
+        listing = system.listStatusIterator(location)
+        while listing.hasNext():
+            if not listing.next().getPath().getName().startswith(_HIDDEN):
+                return False
+        return True
+
+    def url(self, path: str) -> str:
+        """The path with its scheme and host, escaped, for code on the executors that has no Hadoop settings."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
 
     def read_text(self, path: str) -> str:
         system, location = self.locate(path)
@@ -75,6 +93,20 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise WriteConflictError(f"Can't create {target}: it exists already")
 
+    def splice(self, parts: Sequence[str]) -> str | None:
+        """Hand the blocks of a folder's files to a new one and return that, if the file system can, as HDFS does."""
+        whole = f"{parts[0]}.whole"
+        system, target = self.locate(whole)
+        is_capable = system.hasPathCapability(target, "fs.capability.paths.concat")
+        if not is_capable or system.getFileStatus(target.getParent()).isEncrypted():
+            return None
+        sources = self._gateway.new_array(self._path, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = self._path(part)
+        system.create(target, False).close()
+        system.concat(target, sources)
+        return whole
+
 
 class TemporaryFolder:
     """A new, uniquely named folder inside ``parent``. It is removed on request, or else when the application ends."""

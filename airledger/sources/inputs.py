@@ -2,14 +2,18 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.errors import SchemaError, UnknownGroupError
 from airledger.operators.aliases import Aliases
 from airledger.schemas import INPUT_TABLES
-from airledger.sources.files import Files
+from airledger.session import run_together
+from airledger.sources.files import Files, without_globs
 
 
 class Inputs:
@@ -19,11 +23,11 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
         """The table, ready for costly work on each row."""
@@ -43,24 +47,29 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses the plain path of a single file but takes a glob. A folder's partitions need the plain path.
-        is_file = Files(self.spark).is_file(self._path(name))
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}" if is_file else self._path(name))
+        is_file = Files(self.spark).is_file(self.path(name))
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}" if is_file else self.path(name))
 
     def check(self, *names: str) -> None:
         """Raise one error that lists every way in which these tables differ from their declared schemas."""
-        problems = []
-        for name in names:
-            if not Files(self.spark).exists(self._path(name)):
-                problems.append(f"{name} is missing")
-                continue
-            found = dict(self.spark.read.parquet(self._path(name)).dtypes)
-            for field in StructType.fromDDL(INPUT_TABLES[name]):
-                expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
-                if actual != expected:
-                    problems.append(f"{name}.{field.name} should be {expected} but is {actual}")
-        if problems:
+        if problems := list(chain(*run_together(self.spark, *(partial(self._problems, name) for name in names)))):
             raise SchemaError("; ".join(problems))
 
+    def _problems(self, name: str) -> list[str]:
+        """A folder is judged by its newest file, which is where a changed schema shows first."""
+        files, path, reader = Files(self.spark), self.path(name), self.spark.read
+        if files.exists(path) and not files.is_file(path):
+            listed, reader = self.spark.read.format("binaryFile").load(path), reader.option("basePath", path)
+            path = listed.select(F.max_by("path", "modificationTime")).first()[0]
+        if not (path and files.exists(path)):
+            return [f"{name} is missing"]
+        found = dict(reader.parquet(without_globs(path)).dtypes)
+        return [
+            f"{name}.{field.name} should be {expected} but is {actual}"
+            for field in StructType.fromDDL(INPUT_TABLES[name])
+            if (expected := field.dataType.simpleString()) != (actual := found.get(field.name, "missing"))
+        ]
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a freshly read table out by its id, the first column, if it has fewer splits than there are cores.

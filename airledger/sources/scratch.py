@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -28,6 +29,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+def scratch_table_name(spark: SparkSession) -> str:
+    """A new name for an external table, whose catalog entry lasts as long as the enclosing ``scratch_scope``."""
+    name = f"airledger_{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        scope.callback(spark.sql, f"DROP TABLE IF EXISTS {name}")
+    return name
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside this block at its end, so that a long-lived job doesn't pile them up."""

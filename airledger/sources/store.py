@@ -14,6 +14,8 @@ column and sorted by the others, which avoids a tiny file per group and task. No
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from airledger.sources.buckets import Buckets
 from airledger.sources.files import Files
 from airledger.sources.inputs import distinct_values
 from airledger.sources.scratch import scratch_folder
@@ -41,14 +44,16 @@ class TableSpec:
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
 
 class Written(NamedTuple):
-    """The write that last replaced a partition, and what that write called its contents."""
+    """The write that last replaced a partition, what it called its contents, and how many it put in that folder."""
 
     write: str
     label: str
     has_rows: bool
+    folder_partitions: int = 0
 
     @property
     def version(self) -> int:
@@ -81,35 +86,39 @@ class Table:
         self.path = path
         self.partition_by = spec.partition_by
         self.schema = StructType.fromDDL(spec.schema)
+        self._bucket_by = spec.bucket_by
         self._files = Files(spark)
 
     def partitions(self) -> dict[Partition, Written]:
         """Every complete partition, the empty ones included."""
-        newest = self._files.last_match(f"{self.path}/index/*.json")
-        if not newest:
+        if not (version := self._newest_version()):
             return {}
-        entries = json.loads(self._files.read_text(f"{self.path}/index/{newest}"))
+        entries = json.loads(self._files.read_text(self._index_file(version)))
         return {self._partition(entry.pop("values")): Written(**entry) for entry in entries}
 
     def missing(self, partitions: Iterable[Partition]) -> list[Partition]:
         complete = self.partitions()
         return [partition for partition in partitions if partition not in complete]
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows of all or the given partitions as they are now; later writes don't change the result."""
+    def read(self, partitions: Iterable[Partition] | None = None, in_buckets: bool = False) -> DataFrame:
+        """The rows of all or the given partitions as they are now; later writes don't change the result.
+
+        ``in_buckets`` lets Spark join a bucketed table in place, until the enclosing ``scratch_scope`` ends.
+        """
         index = self.partitions()
         wanted = index if partitions is None else {p: index[p] for p in partitions if p in index}
-        folders = {
-            f"{self._write_folder(written.write)}/{self._folder_name(partition)}"
-            for partition, written in wanted.items()
-            if written.has_rows
-        }
+        folders = {p: f"write={own.write}/{self._folder_name(p)}" for p, own in wanted.items() if own.has_rows}
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("write", "string"))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*sorted(folders))
-        if self._shares_folders(index, wanted):
-            live = [(written.write, *_values(partition)) for partition, written in wanted.items()]
+        wanted_in, schema = Counter(folders.values()), StructType(list(self.schema)).add("write", "string")
+        if in_buckets:
+            rows = self._buckets().scan(schema, ("write", *self.partition_by[:1]), wanted_in)
+        else:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in sorted(wanted_in)))
+        # A folder may also hold the rows of other partitions, or of some that were replaced since.
+        if any(wanted_in[folder] != wanted[partition].folder_partitions for partition, folder in folders.items()):
+            live = [(wanted[partition].write, *_values(partition)) for partition in folders]
             rows = rows.where(in_partitions(("write", *self.partition_by), live))
         return rows.select(*self.schema.names)
 
@@ -120,33 +129,35 @@ class Table:
         label: str = "",
         order: Sequence[Column | str] = (),
         is_clustered: bool = False,
+        instead_of: Iterable[Partition] = (),
     ) -> None:
         """Replace these partitions by their share of ``rows``, in one step. Those without rows become empty.
 
         With an ``order``, a partition's rows are sorted by it across all of its files. ``is_clustered`` says that
-        each task's rows lie in few partitions already, which saves a shuffle.
+        each task's rows lie in few partitions already, which saves a shuffle. The partitions ``instead_of`` which
+        these are written leave the table in the same step.
         """
-        partitions = list(partitions)
+        partitions = list(dict.fromkeys(partitions))
         if not partitions:
             return
-        index = self.partitions()
+        index, folders = self.partitions(), Counter(map(self._folder_name, partitions))
         version = 1 + max((written.version for written in index.values()), default=0)
         write = f"{version:09d}-{uuid.uuid4().hex[:8]}"
         rows = rows.where(in_partitions(self.partition_by, partitions)).select(*self.schema.names)
-        if order:
-            rows = rows.orderBy(*self.partition_by, *order)
-        elif self.partition_by:
-            if not is_clustered and len(set(map(self._folder_name, partitions))) > 1:
-                # Keeps every task from writing into every folder; Spark splits the large folders again.
-                rows = rows.hint("rebalance", self.partition_by[0])
-            rows = rows.sortWithinPartitions(*self.partition_by)
-        rows.write.partitionBy(*self.partition_by[:1]).parquet(self._write_folder(write))
+        if self._bucket_by:
+            self._buckets().write(rows, self._write_folder(write), self.partition_by[:1])
+        else:
+            rows = self._arrange(rows, order, is_clustered or len(folders) == 1)
+            rows.write.partitionBy(*self.partition_by[:1]).parquet(self._write_folder(write))
 
         filled = {"", *self._files.names(self._write_folder(write))}
+        for partition in instead_of:
+            del index[partition]
         for partition in partitions:
-            index[partition] = Written(write, label, self._folder_name(partition) in filled)
+            folder = self._folder_name(partition)
+            index[partition] = Written(write, label, folder in filled, folders[folder])
         entries = [{"values": _values(partition), **written._asdict()} for partition, written in index.items()]
-        self._files.write_text(f"{self.path}/index/{version:09d}.json", json.dumps(entries, default=str))
+        self._files.write_text(self._index_file(version), json.dumps(entries, default=str))
 
     def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
         """Merge ``rows`` into the partitions that they touch.
@@ -165,6 +176,33 @@ class Table:
         writes = (name.removeprefix("write=") for name in self._files.names(f"{self.path}/data"))
         return [self._write_folder(write) for write in writes if write not in used]
 
+    def _arrange(self, rows: DataFrame, order: Sequence[Column | str], is_clustered: bool) -> DataFrame:
+        if order:
+            return rows.orderBy(*self.partition_by, *order)
+        if not self.partition_by:
+            return rows
+        if not is_clustered:
+            # Keeps every task from writing into every folder; Spark splits the large folders again.
+            rows = rows.hint("rebalance", self.partition_by[0])
+        return rows.sortWithinPartitions(*self.partition_by)
+
+    def _newest_version(self) -> int:
+        """Index files are numbered without gaps, so a few probes find the last one without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not self._files.exists(self._index_file(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+
+    def _index_file(self, version: int) -> str:
+        return f"{self.path}/index/{version:09d}.json"
+
+    def _buckets(self) -> Buckets:
+        return Buckets(self.spark, self.path, self._bucket_by)
+
     def _write_folder(self, write: str) -> str:
         return f"{self.path}/data/write={write}"
 
@@ -181,15 +219,6 @@ class Table:
         value = _values(partition)[0]
         return f"{self.partition_by[0]}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
-    def _shares_folders(self, index: dict[Partition, Written], wanted: dict[Partition, Written]) -> bool:
-        """Whether the wanted folders may also hold rows of other or of since replaced partitions."""
-        writes = {self._folder_name(partition): written.write for partition, written in wanted.items()}
-        return any(
-            partition not in wanted or written.write != writes[self._folder_name(partition)]
-            for partition, written in index.items()
-            if self._folder_name(partition) in writes
-        )
-
 
 class Store:
     """One installation's output folder; ``store[SPEC]`` is the table of that spec.

@@ -1,6 +1,6 @@
 """Acting on raw listings as they land: deltas, first sightings and silent channels."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import product
 
@@ -9,51 +9,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.dates import DEFAULT_YEAR, whole_minutes
-from airledger.operators.aliases import Aliases, route
+from airledger.operators.aliases import Aliases
 from airledger.operators.joins import join_on
 from airledger.plans.delta import WINDOW_DAYS, deltas, window_of
 from airledger.plans.resolve import SNAPSHOTS, candidates, deduplicate
-from airledger.schemas import BROADCAST, BROADCAST_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from airledger.schemas import BROADCAST, BROADCAST_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA, DayAndGroup
+from airledger.session import run_together
+from airledger.sources.batches import BatchTable, batch_spec
 from airledger.sources.inputs import Inputs, distinct_values, group_names, scrape_days, spread
-from airledger.sources.logs import BatchLog, batch_log_spec
 from airledger.sources.scratch import materialize
-from airledger.sources.store import Store, TableSpec
+from airledger.sources.store import Store, TableSpec, in_partitions
 from airledger.streaming.runner import start
 
 SILENT_HOURS = 36
 
 LIVE_DELTAS = TableSpec("live_deltas", f"run_date date, {SNAPSHOT_SCHEMA}", ("run_date", "grp"))
-ANNOUNCEMENTS = batch_log_spec("announcements", f"air_week date, {BROADCAST_SCHEMA}, seq bigint", "air_week")
+ANNOUNCEMENTS = batch_spec("announcements", f"air_week date, {BROADCAST_SCHEMA}, seq bigint", "air_week")
 ACTIVITY = TableSpec("channel_activity", "channel string, first_at timestamp_ntz, last_at timestamp_ntz")
 SILENCES = TableSpec(
     "silences", "channel string, silent_from timestamp_ntz, resumed_at timestamp_ntz, silent_minutes bigint"
 )
 
 
+def merge_into_snapshots(
+    store: Store, listings: DataFrame, aliases: Aliases, landed: set[DayAndGroup], year: int = DEFAULT_YEAR
+) -> set[DayAndGroup]:
+    """Merge listings into the ``landed`` snapshots and return those written: new ones, and those that got rows."""
+    snapshots = store[SNAPSHOTS]
+    touched = set(snapshots.missing(landed))
+    arrived = candidates(listings, aliases, year).select(*SNAPSHOT_COLUMNS)
+    if touched != landed:
+        arrived = materialize(arrived.where(in_partitions(SNAPSHOTS.partition_by, landed)))
+        touched.update(map(tuple, arrived.select(*SNAPSHOTS.partition_by).distinct().collect()))
+    snapshots.replace(deduplicate(arrived.unionByName(snapshots.read(touched))), touched)
+    return touched
+
+
+def refresh_deltas(store: Store, touched: set[DayAndGroup], landed: set[DayAndGroup]) -> None:
+    """Compute the deltas that read a ``touched`` snapshot, and those of the ``landed`` ones that have none yet."""
+    snapshots = store[SNAPSHOTS]
+    readers = {(day + timedelta(ahead), grp) for day, grp in touched for ahead in range(WINDOW_DAYS)}
+    runs = readers.intersection(snapshots.partitions()).union(store[LIVE_DELTAS].missing(landed))
+    windows = snapshots.read({(day, grp) for run_date, grp in runs for day in window_of([run_date])})
+    store[LIVE_DELTAS].replace(deltas(windows, sorted({run_date for run_date, _ in runs})), runs)
+
+
 def keep_deltas_current(
-    store: Store, listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR, every: str | None = None
+    store: Store,
+    listings: DataFrame,
+    aliases: Aliases | Callable[[], Aliases],
+    year: int = DEFAULT_YEAR,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Merge arriving listings into their days' stored snapshots and redo the deltas that read those days.
 
     A late row can withdraw a row given earlier, which no append-only operator could express. Keeping the earliest
     candidate doesn't depend on order or repeats, so the snapshots are all the state there is.
+
+    A function in place of ``aliases`` loads the lists anew for each batch. Names and groups that are added to them
+    then count from the next batch on, and stored rows keep their names.
     """
-    snapshots, groups = store[SNAPSHOTS], group_names(aliases)
 
     def revise(batch: DataFrame, _: int) -> None:
-        landed = set(product(scrape_days(batch), groups))
-        # A new day gets a snapshot for every group. Of a known day, only those change that the batch has rows for.
-        touched = set(snapshots.missing(landed))
-        if touched != landed:
-            touched.update(map(tuple, route(batch, aliases.comps).select("snapshot_date", "grp").distinct().collect()))
-        arrived = candidates(spread(batch), aliases, year).select(*SNAPSHOT_COLUMNS)
-        snapshots.replace(deduplicate(arrived.unionByName(snapshots.read(touched))), touched)
-
-        stored = snapshots.partitions()
-        readers = {(day + timedelta(ahead), grp) for day, grp in touched for ahead in range(WINDOW_DAYS)}
-        runs = readers.intersection(stored).union(store[LIVE_DELTAS].missing(landed))
-        windows = snapshots.read({(day, grp) for run_date, grp in runs for day in window_of([run_date])})
-        store[LIVE_DELTAS].replace(deltas(windows, sorted({run_date for run_date, _ in runs})), runs)
+        current = aliases() if callable(aliases) else aliases
+        landed = set(product(*run_together(store.spark, lambda: scrape_days(batch), lambda: group_names(current))))
+        refresh_deltas(store, merge_into_snapshots(store, spread(batch), current, landed, year), landed)
 
     return start(listings, store, "daily_delta", revise, every)
 
@@ -66,7 +86,7 @@ def announce_first_sightings(
     The feed is its own memory: a batch is checked against the weeks in which its broadcasts air, so nothing has
     to expire. A stateful operator would also turn off adaptive execution, which splits hot names in the alias joins.
     """
-    feed = BatchLog(store[ANNOUNCEMENTS])
+    feed = BatchTable(store[ANNOUNCEMENTS])
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         sighted = materialize(
@@ -83,7 +103,7 @@ def announce_first_sightings(
 
 
 def announcements(store: Store) -> DataFrame:
-    return BatchLog(store[ANNOUNCEMENTS]).read().drop("air_week")
+    return BatchTable(store[ANNOUNCEMENTS]).read().drop("air_week")
 
 
 def merge_activity(periods: DataFrame, silent_hours: int) -> DataFrame:
@@ -142,7 +162,7 @@ def stream_daily_delta(
 ) -> DataFrame:
     """Stream the raw listings and return every day's delta as it stands once all have landed."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    keep_deltas_current(store, inputs.stream("raw_listings"), inputs.aliases(groups), year).awaitTermination()
+    keep_deltas_current(store, inputs.stream("raw_listings"), lambda: inputs.aliases(groups), year).awaitTermination()
     return store[LIVE_DELTAS].read()
 
 

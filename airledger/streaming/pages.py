@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.plans.ingest import LISTING_SCHEMA, page_listings
+from airledger.sources.batches import BatchTable, batch_spec
 from airledger.sources.inputs import Inputs, scrape_days, spread
-from airledger.sources.logs import BatchLog, batch_log_spec
 from airledger.sources.store import Store
 from airledger.streaming.runner import start
 
-STREAMED_LISTINGS = batch_log_spec(
+STREAMED_LISTINGS = batch_spec(
     "streamed_listings",
     f"snapshot_date date, channel string, item_no int, {LISTING_SCHEMA}, page_id bigint, digest string",
     "snapshot_date",
@@ -29,7 +29,7 @@ def ingest_arriving_pages(
     The stored rows carry their page's SHA-256, so the memory of what was seen is the store itself. It needs no
     expiry, and a batch consults only the days that it has pages for.
     """
-    raw_store = BatchLog(store[STREAMED_LISTINGS])
+    raw_store = BatchTable(store[STREAMED_LISTINGS])
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         days = scrape_days(batch)
@@ -42,7 +42,7 @@ def ingest_arriving_pages(
 
 
 def streamed_listings(store: Store) -> DataFrame:
-    return BatchLog(store[STREAMED_LISTINGS]).read().drop("page_id", "digest")
+    return BatchTable(store[STREAMED_LISTINGS]).read().drop("page_id", "digest")
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,34 +15,32 @@ from airledger.operators.joins import join_on
 from airledger.operators.lookups import BAD_JSON, MISSING_KEY, NOT_FOUND, parse_responses
 from airledger.plans.backfill import all_deltas
 from airledger.plans.catalogue import parse_and_quarantine
-from airledger.plans.publish import absent_links
+from airledger.plans.links import absent_links
 from airledger.plans.resolve import candidates
 from airledger.schemas import LINK
 from airledger.session import run_together
+from airledger.sources.batches import BatchTable, batch_spec
 from airledger.sources.inputs import Inputs, distinct_values, spread
-from airledger.sources.logs import BatchLog, MergeLog, batch_log_spec
 from airledger.sources.scratch import materialize
 from airledger.sources.store import Store, TableSpec
 from airledger.streaming.runner import start
 
-OFFERED_LINKS = TableSpec(
-    "offered_links",
-    "piece int, fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz",
-    ("piece",),
+OFFERED_LINKS = batch_spec(
+    "offered_links", "fixture_id string, channel string, response_id bigint, fetched_at timestamp_ntz"
 )
 _EARLIEST = ("fetched_at", "response_id")
 
 _REQUEST = ("seq", "lookup_key", "landed_at")
 _RESPONSE = ("response_id", "lookup_key", "fetched_at")
 _REQUEST_SCHEMA = "day date, seq bigint, lookup_key string, landed_at timestamp_ntz"
-SEEN_REQUESTS = batch_log_spec("seen_requests", _REQUEST_SCHEMA, "day")
-SEEN_RESPONSES = batch_log_spec(
+SEEN_REQUESTS = batch_spec("seen_requests", _REQUEST_SCHEMA, "day")
+SEEN_RESPONSES = batch_spec(
     "seen_responses", "day date, response_id bigint, lookup_key string, fetched_at timestamp_ntz", "day"
 )
-MATCHES = batch_log_spec("lookup_matches", f"{_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz", "day")
+MATCHES = batch_spec("lookup_matches", f"{_REQUEST_SCHEMA}, response_id bigint, fetched_at timestamp_ntz", "day")
 UNANSWERED = TableSpec("unanswered_requests", _REQUEST_SCHEMA, ("day",))
 
-COUNTED_RESPONSES = batch_log_spec("counted_responses", "day date, response_id bigint", "day")
+COUNTED_RESPONSES = batch_spec("counted_responses", "day date, response_id bigint", "day")
 ERROR_RATES = TableSpec(
     "lookup_error_rates",
     "day date, period_start timestamp_ntz, responses bigint, bad_json bigint, missing_key bigint, not_found bigint,"
@@ -51,8 +49,8 @@ ERROR_RATES = TableSpec(
 )
 
 
-def _offered_links(store: Store) -> MergeLog:
-    return MergeLog(store[OFFERED_LINKS], lambda rows: keep_first(rows, LINK, _EARLIEST))
+def _offered_links(store: Store) -> BatchTable:
+    return BatchTable(store[OFFERED_LINKS], lambda rows: keep_first(rows, LINK, _EARLIEST))
 
 
 def link_arriving_responses(
@@ -64,12 +62,12 @@ def link_arriving_responses(
     """
     waiting = materialize(waiting.select(lookup_key().alias("lookup_key"), "channel").distinct())
 
-    def upsert_links(batch: DataFrame, _: int) -> None:
+    def upsert_links(batch: DataFrame, batch_id: int) -> None:
         live = parse_and_quarantine(store, spread(batch)).where("status = 'live'")
         # Reduced first, so that a key with many responses and many channels doesn't multiply them.
         found = ["lookup_key", "fixture_id"]
         offers = join_on(waiting, keep_first(live.select(*found, *_EARLIEST), found, _EARLIEST), ["lookup_key"])
-        _offered_links(store).upsert(materialize(keep_first(offers.drop("lookup_key"), LINK, _EARLIEST)))
+        _offered_links(store).append(keep_first(offers.drop("lookup_key"), LINK, _EARLIEST), batch_id)
 
     return start(responses, store, "publish_links", upsert_links, every)
 
@@ -111,7 +109,8 @@ def match_requests(
         .withColumn("lookup_key", lookup_key())
     )
     events = needed.select(*_REQUEST).unionByName(responses.select(*_RESPONSE), allowMissingColumns=True)
-    request_log, response_log, match_log = (BatchLog(store[spec]) for spec in (SEEN_REQUESTS, SEEN_RESPONSES, MATCHES))
+    request_log, response_log = BatchTable(store[SEEN_REQUESTS]), BatchTable(store[SEEN_RESPONSES])
+    match_log = BatchTable(store[MATCHES])
 
     def match(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.distinct().withColumn("day", F.to_date(F.coalesce("landed_at", "fetched_at"))))
@@ -135,7 +134,7 @@ def match_requests(
 
 def stored_matches(store: Store) -> DataFrame:
     """Every request with each of its answers, or with nulls while it has none."""
-    requests = BatchLog(store[MATCHES]).read().unionByName(store[UNANSWERED].read(), allowMissingColumns=True)
+    requests = BatchTable(store[MATCHES]).read().unionByName(store[UNANSWERED].read(), allowMissingColumns=True)
     return requests.select("seq", "lookup_key", "response_id", "landed_at", "fetched_at")
 
 
@@ -145,7 +144,7 @@ def count_errors(store: Store, responses: DataFrame, every: str | None = None) -
     Each response is counted once, in its own hours, however late or often it arrives. A batch looks for repeats
     only among the ids of the days that it has responses for.
     """
-    table, counted = store[ERROR_RATES], BatchLog(store[COUNTED_RESPONSES])
+    table, counted = store[ERROR_RATES], BatchTable(store[COUNTED_RESPONSES])
     errors = {"bad_json": BAD_JSON, "missing_key": MISSING_KEY, "not_found": NOT_FOUND}
     flags = [F.expr(f"max(bigint(error_code <=> '{code}')) AS {name}") for name, code in errors.items()]
 

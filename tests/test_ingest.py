@@ -1,3 +1,4 @@
+import re
 import time
 from collections import Counter
 from datetime import datetime
@@ -125,3 +126,38 @@ def test_a_large_page_of_unclosed_and_stray_tags_is_read_in_linear_time():
     started = time.process_time()
     assert list(read_items(page)) == [("15 January", ["first"]), ("15 January", ["last"])]
     assert time.process_time() - started < 5
+
+
+SEPARATOR = "class=dateSeparator><span>15 January</span>"
+
+# The end tags in braces are those that the HTML standard lets a page leave out.
+OPTIONAL_ENDS = [
+    f"<ul><li {SEPARATOR}" + "{</li>}<li>a<ol><li>b{</li>}<li>c{</li>}</ol>d{</li>}<li><div><p>e{</p>}</div></ul>",
+    f"<div><p {SEPARATOR}" + "{</p>}<p>a<button><p>b</p></button><b>c</b>d{</p>}<h2>e</h2></div>",
+    f"<p {SEPARATOR}" + "{</p>}<p>a<br>b<i>c</i>d{</p>}<p>e{</p>}<div>advert</div><p>no item",
+    f"<dl><dt {SEPARATOR}" + "{</dt>}<dd>a<dl><dt>b{</dt>}<dd>c{</dd>}</dl>d{</dd>}<dt><p>e{</p>}{</dt>}</dl>",
+    f"<table><tbody><tr {SEPARATOR}"
+    + "{</tr>}<tr><th>a{</th>}<td><table><tr><td>b{</td></tr>}<tr><td>c</table>d{</td></tr>}"
+    + "<tr><td><p>e{</p></td></tr></tbody>}<tfoot><tr><td>no item</table>",
+    f"<select><option {SEPARATOR}" + "{</option>}<option>a<br>b<br>c<br>d{</option>}<optgroup><option>e</select>",
+]
+ITEMS = [("15 January", ["a", "b", "c", "d"]), ("15 January", ["e"])]
+
+
+@pytest.mark.parametrize("page", OPTIONAL_ENDS)
+def test_a_repaired_page_gives_the_items_of_its_closed_form(page):
+    closed, unclosed = re.sub("[{}]", "", page), re.sub("{.*?}", "", page)
+    assert list(read_items(closed)) == list(read_items(closed, repair=True)) == ITEMS
+    assert list(read_items(unclosed, repair=True)) == ITEMS != list(read_items(unclosed))
+
+
+def test_a_surplus_end_tag_in_a_nested_list_or_table_never_ends_the_item_around_it():
+    for nested in ("<ul><li>b<li>c</li></li></ul>", "<table><tr><td>b</li><td>c</td></td></tr></tr></table>"):
+        assert list(read_items(f"<ul><li {SEPARATOR}<li>a{nested}d<li><b>e</ul>", repair=True)) == ITEMS
+
+
+def test_repairing_deep_and_long_pages_takes_linear_time():
+    page = f"<ul><li {SEPARATOR}<li><ul>" + "<i>" * 40_000 + "<dd>x</li>" * 40_000 + "</ul>" + "<li>y" * 40_000
+    started = time.process_time()
+    assert [len(tokens) for _, tokens in read_items(page, repair=True)] == [40_000] + [1] * 40_000
+    assert time.process_time() - started < 5

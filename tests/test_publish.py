@@ -4,20 +4,18 @@ from itertools import product
 import pytest
 
 from airledger.cli import main
-from airledger.plans.backfill import all_deltas, links_with_submissions, merge_submissions, store_submissions
+from airledger.plans.backfill import links_with_submissions, merge_submissions, store_submissions
 from airledger.plans.daily import daily_run
-from airledger.plans.delta import DELTAS
+from airledger.plans.delta import DELTAS, backfill_deltas
+from airledger.plans.links import LINKS, UNUSABLE_LINKS, start_link_table
 from airledger.plans.publish import (
-    LINKS,
     OUTCOMES,
-    UNUSABLE_LINKS,
     publish,
     publish_counts,
     publish_links,
     publish_runs,
     report_counts,
     run_counts,
-    start_link_table,
 )
 from airledger.sources.audit_log import AuditLog
 from airledger.sources.inputs import Inputs, group_names, scrape_days
@@ -180,10 +178,11 @@ def test_a_group_with_an_empty_delta_reports_no_events(spark, caplog):
 def test_a_stopped_backfill_resumes_to_the_same_links(spark, store, awkward_dir, monkeypatch):
     inputs = Inputs(spark, awkward_dir)
     days, groups = scrape_days(inputs["raw_listings"]), group_names(inputs.aliases())
+    numbered = backfill_deltas(spark, awkward_dir)
 
     def backfill(run_dates):
         start_link_table(store, inputs["broadcast_links"])
-        store_submissions(store, all_deltas(inputs), inputs["lookup_responses"], product(run_dates, groups))
+        store_submissions(store, numbered, inputs["lookup_responses"], product(run_dates, groups))
         merge_submissions(store)
 
     backfill(days[:2])

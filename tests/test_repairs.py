@@ -8,7 +8,8 @@ import pytest
 from airledger.cli import main
 from airledger.errors import UnknownBatchError
 from airledger.plans.late_pages import reingest_late_pages
-from airledger.plans.publish import LINKS, OUTCOMES
+from airledger.plans.links import LINKS
+from airledger.plans.publish import OUTCOMES
 from airledger.plans.replay import replay_error_log
 from airledger.plans.republish import REVISIONS, republish_day_after_edits
 from airledger.plans.resolve import SNAPSHOTS

@@ -8,12 +8,14 @@ from airledger.plans.resolve import (
     BAD_DATES,
     REJECTS,
     SNAPSHOTS,
+    dated,
     export_snapshots,
     resolve,
+    resolve_free_form_dates,
     store_rejects,
     store_snapshots,
 )
-from tests.support import NORTH, aliases, bag, december, frame, listing, tuples
+from tests.support import NORTH, alias_tables, aliases, bag, december, frame, listing, tuples, write_inputs
 
 
 def raw(spark, *rows):
@@ -107,3 +109,27 @@ def test_a_rerun_replaces_the_days_rejects(spark, store):
     store_rejects(store, rows, aliases(spark))
     store_rejects(store, rows, aliases(spark, channels=[("two", "Two")]), days=[december(16)])
     assert bag(store[REJECTS].read(), "seq", "reason") == {(1, "unknown_channel"): 1}
+
+
+def test_freely_written_headings_and_times(spark):
+    headings = {
+        **dict.fromkeys(["Mon 15th of December", "DEC. 15", " 15\u2003 dec\n", "15.12.", "12/15", "15 - 12"], (12, 15)),
+        **{"09.12.": (12, 9), "09/12": (9, 12), "December 1st": (12, 1), "Tue , 2nd Dec.": (12, 2)},
+    }
+    clocks = ["7 pm", "7:30 P.M.", "19h30", "19:30:15", " 12AM "]
+    unreadable = [listing(0, heading=text) for text in (None, "", "Today", "Monday", "29 February", "13/13", "31.04.")]
+    unreadable += [listing(0, clock=text) for text in (None, "", "noon", "24:00", "13 pm", "7:60 pm", "19:30:60")]
+    readable = [*(listing(0, heading=text) for text in headings), *(listing(0, clock=text) for text in clocks)]
+    read = dated(raw(spark, *readable, *unreadable), free_form=True)
+    expected = [(row[2], row[3], date(2025, *headings.get(row[2], (12, 20)))) for row in readable]
+    assert sorted(tuples(read, "date_text", "time_text", "air_date")) == sorted(expected)
+
+
+def test_freely_read_listings_compete_like_others_and_the_rest_is_quarantined(spark, store, tmp_path):
+    rows = [listing(1), listing(2, heading="19.12."), listing(3, teams="Herons - Otters")]
+    rows += [listing(4, teams="Herons - Otters", clock="7 pm"), listing(5, heading="TBA"), listing(6, 16, clock=None)]
+    folder = write_inputs(tmp_path / "in", raw_listings=[*rows, listing(7, heading="TBA", comp="?")], **alias_tables())
+    kept = tuples(resolve_free_form_dates(spark, folder, store.root), "seq", "air_date", "free_form")
+    assert sorted(kept) == [(2, december(19), True), (3, december(20), False)]
+    assert sorted(tuples(store[BAD_DATES].read(), "seq")) == [(5,), (6,)]
+    assert set(store[SNAPSHOTS].partitions()) == {(december(15), NORTH), (december(16), NORTH)}

@@ -7,18 +7,22 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airledger.operators import similar_sets
+from airledger.operators.bloom import might_match
 from airledger.operators.joins import join_on, tiled_join
-from airledger.operators.lookups import current_answers, look_up, parse_responses
+from airledger.operators.lookups import current_answers, look_up, look_up_outcomes, parse_responses
 from airledger.operators.ranking import number_runs, top_rows
 from airledger.operators.similar_sets import similar_groups, similar_pairs
 from airledger.plans.delta import deltas
 from airledger.plans.ingest import ingest_days, page_listings
+from airledger.plans.links import DAILY, LINKS, NO_RUN, first_unlinked, insert_links, start_link_table, without_run
 from airledger.plans.resolve import resolve
 from airledger.reports.duplicates import SIMULCAST_SIMILARITY
 from airledger.reports.schedule import slot_clashes
+from airledger.schemas import LINK
 from airledger.sources.inputs import Inputs
+from airledger.sources.scratch import materialize, scratch_scope
 from airledger.sources.store import Table, TableSpec
-from tests.support import aliases, bag, december, settings, tuples
+from tests.support import aliases, answer, bag, december, settings, tuples
 
 # As if no table were small enough to broadcast, and a few kilobytes made a large partition.
 AS_IF_LARGE = {
@@ -94,6 +98,60 @@ def test_joining_an_aggregate_back_splits_the_hot_key(spark, inputs, plan_of):
         assert "skew=true" in plan_of(look_up(rows, current_answers(inputs["lookup_responses"]), "left"))
 
 
+def shuffled_bytes(rows):
+    """Run the query, and add up what all of its exchanges wrote."""
+
+    def below(node):
+        own = node.metrics().get("shuffleBytesWritten") if node.nodeName() == "Exchange" else None
+        children = node.children()
+        return (own.get().value() if own else 0) + sum(below(children.apply(at)) for at in range(children.size()))
+
+    with settings(rows.sparkSession, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_lookup_shuffles_the_responses_that_are_asked_for_and_not_the_rest(spark):
+    def asking(keys, stored):
+        body = F.format_string(answer(("%d", "no"))[:-1] + ', "note": "%s"}', "id", F.expr("sha2(string(id), 512)"))
+        key = "concat('Cup_2025-12-20_', id, '_vs_B') AS lookup_key"
+        answered = spark.range(stored).withColumn("body", body)
+        responses = answered.selectExpr("id AS response_id", key, "TIMESTAMP_NTZ'2025-12-15' AS fetched_at", "body")
+        names = ("'Cup' AS comp", "DATE'2025-12-20' AS air_date", "string(id - 1) AS home", "'B' AS away")
+        outcomes = look_up_outcomes(spark.range(keys).selectExpr(*names), responses)
+        assert bag(outcomes.selectExpr("status", "fixture_id = home")) == {("live", True): keys - 1, ("error", None): 1}
+        return shuffled_bytes(outcomes)
+
+    few = asking(keys=500, stored=5000)
+    assert asking(keys=500, stored=200_000) < 1.2 * few
+    assert asking(keys=4000, stored=200_000) > 5 * few
+
+
+@pytest.mark.parametrize("blocks, most_passing", [(2**19, 3000), (64, 3500), (1, 50_000)])
+def test_a_bloom_filter_of_any_size_keeps_every_match(spark, blocks, most_passing):
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) AS number", "string(id % 5) AS text")
+    passing = set(tuples(might_match(rows, rows.where("number IS NULL OR number < 3000"), blocks), "number"))
+    assert passing >= {(None,), *((n,) for n in range(3000) if n != 7)} and len(passing) <= most_passing
+
+
+@pytest.mark.parametrize("shuffle_partitions", ["3", "8", "21"])
+def test_the_link_table_is_joined_in_its_buckets(spark, store, plan_of, shuffle_partitions):
+    def pairs(*numbers):
+        return spark.range(*numbers).selectExpr("string(id % 3) AS fixture_id", "string(id) AS channel")
+
+    start_link_table(store, pairs(3000))
+    with scratch_scope(), settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": shuffle_partitions}):
+        insert_links(store, DAILY, without_run(pairs(3000, 3100)), [NO_RUN], 1)
+        offered = materialize(pairs(2900, 3200).withColumn("turn", F.explode(F.lit([1, 2]))))
+        new = first_unlinked(offered, store[LINKS].read(in_buckets=True), ["turn"])
+        assert bag(new, *LINK) == bag(pairs(3100, 3200))
+        plan = plan_of(new)
+    # The plan lists the side of the offered pairs first, down to their scan.
+    link_side = plan[plan.index("FileScan") : plan.index("Bucketed: true")]
+    assert "SortMergeJoin" in plan and "Exchange" not in link_side
+    assert not spark.catalog.listTables(pattern="airledger_*")
+
+
 def test_top_rows_are_cut_before_the_shuffle(inputs, plan_of):
     assert re.search(
         "WindowGroupLimit .* Partial", plan_of(top_rows(inputs["raw_listings"], ["sport"], ["seq"], 5, "n"))

@@ -1,3 +1,4 @@
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -5,8 +6,9 @@ from pyspark.sql import functions as F
 
 from airledger.errors import WriteConflictError
 from airledger.session import run_together
+from airledger.sources import batches
+from airledger.sources.batches import BatchTable, batch_spec
 from airledger.sources.files import Files
-from airledger.sources.logs import BatchLog, MergeLog, batch_log_spec
 from airledger.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from airledger.sources.store import TableSpec
 from tests.support import Stopped, december, frame, many_tasks, stop_before, tuples
@@ -88,25 +90,43 @@ def test_without_a_checkpoint_folder_the_warehouse_is_used():
     assert shared_folder(session) == "hdfs:///warehouse/scratch"
 
 
-def test_small_upserts_leave_a_large_table_alone_and_its_index_small(spark, store):
-    table = store[TableSpec("latest", "piece int, key bigint, n bigint", ("piece",))]
-    log = MergeLog(table, lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
-    log.upsert(spark.range(1000).selectExpr("id AS key", "0L AS n"))
+def test_the_newest_of_many_versions_is_found_by_a_few_probes(store, tmp_path, monkeypatch):
+    index, probes, exists = tmp_path / "store/numbers/index", [], Files.exists
+    index.mkdir(parents=True)
+    monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    for version in range(1, 300):
+        entry = {"values": ["2025-12-01", "a"], "write": f"{version}-x", "label": "", "has_rows": False}
+        (index / f"{version:09d}.json").write_text(json.dumps([entry]))
+        if version < 10 or version > 254:
+            probes.clear()
+            assert store[SPEC].partitions()[FIRST, "a"].version == version
+            assert len(probes) <= 2 * version.bit_length()
+
+
+def test_small_upserts_leave_a_large_table_alone_until_it_is_compacted(spark, store):
+    table = store[batch_spec("latest", "key bigint, n bigint")]
+    log = BatchTable(table, lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
+    log.append(spark.range(1000).selectExpr("id AS key", "0L AS n"), log.next_batch_id())
     first_files = set(table.read().inputFiles())
     for batch in range(1, 17):
-        log.upsert(frame(spark, "key bigint, n bigint", [(batch % 3, batch)]))
+        log.append(frame(spark, "key bigint, n bigint", [(batch % 3, batch)]), log.next_batch_id())
     assert first_files < set(table.read().inputFiles())
-    assert len(table.partitions()) <= 5
     assert numbers(log.read()) == [0] * 997 + [14, 15, 16]
 
+    log.compact(before=log.next_batch_id())
+    assert list(table.partitions()) == [16]
+    assert numbers(table.read()) == [0] * 997 + [14, 15, 16]
+
 
-def test_many_batches_and_their_replays_make_few_pieces(spark, store):
-    table = store[batch_log_spec("seen", "day date, n bigint", "day")]
-    log = BatchLog(table)
+def test_many_batches_and_their_replays_make_few_partitions(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 4)
+    table = store[batch_spec("seen", "day date, n bigint", "day")]
+    log = BatchTable(table)
     for batch in sorted([*range(14), 3, 4]):
         days = [FIRST] if batch % 5 else [FIRST, SECOND]
         log.append(frame(spark, "day date, n bigint", [(day, batch) for day in days]), batch, days)
     assert len(table.partitions()) <= 6
     assert numbers(log.before(13, [FIRST])) == list(range(13))
-    assert numbers(log.of(5, [SECOND])) == [5]
+    assert numbers(log.of(13, [FIRST, SECOND])) == [13]
+    assert numbers(log.read([SECOND])) == [0, 5, 10]
     assert numbers(log.read()) == sorted([*range(14), 0, 5, 10])

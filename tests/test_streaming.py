@@ -1,7 +1,9 @@
 """Every stream gets its rows shuffled over several files, is stopped in mid-batch, and must still end up right."""
 
 import random
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -14,9 +16,10 @@ from airledger.plans.delta import backfill_deltas
 from airledger.plans.resolve import SNAPSHOTS
 from airledger.schemas import INPUT_TABLES
 from airledger.sources.inputs import Inputs
-from airledger.streaming import listings, pages, responses
+from airledger.streaming import alias_edits, listings, pages, responses
 from tests.page_tree import listings_of
 from tests.support import (
+    NORTH,
     alias_tables,
     aliases,
     arrow_table,
@@ -89,6 +92,13 @@ def test_deltas(store, static, deliver, awkward_dir):
     assert bag(store[SNAPSHOTS].read()) == sql_bag(duck(awkward_dir), "resolve_snapshots")
 
 
+def test_deltas_under_edited_aliases(store, static, deliver, awkward_dir):
+    tables = ["raw_listings", "alias_edits"]
+    deliver(lambda *streams: alias_edits.follow_alias_edits(store, *streams, static.aliases()), tables, "/live_deltas/")
+    assert bag(store[listings.LIVE_DELTAS].read()) == sql_bag(duck(awkward_dir), "stream_alias_refresh")
+    assert bag(store[SNAPSHOTS].read()) == sql_bag(duck(awkward_dir), "resolve_as_of_edits")
+
+
 def test_first_sightings(store, static, deliver, awkward_dir):
     deliver(
         lambda stream: listings.announce_first_sightings(store, stream, static.aliases()), ["raw_listings"], "/index/"
@@ -177,15 +187,74 @@ def test_a_silence_opens_closes_and_is_cancelled_by_a_late_row(spark, store, tmp
     assert silences_after(("one", 36)) == []
 
 
-def test_a_running_stream_takes_files_as_they_land(spark, store, tmp_path):
-    stream = Inputs(spark, write_inputs(tmp_path / "landing")).stream("raw_listings")
-    query = listings.announce_first_sightings(store, stream, aliases(spark), every="1 second")
+@contextmanager
+def feeding(query, folder):
+    """Yields a function that lands rows in the folder's tables and waits for the running query to take them."""
+
+    def land(**tables):
+        for name, rows in tables.items():
+            draft = folder / "draft.parquet"
+            pq.write_table(arrow_table(INPUT_TABLES[name], rows), draft)
+            draft.rename(folder / f"{name}.parquet/{uuid.uuid4().hex}.parquet")
+        query.processAllAvailable()
+
     try:
-        for rows in ([listing(2)], [listing(1, day=14), listing(3, heading="21 December")]):
-            draft = tmp_path / "draft.parquet"
-            pq.write_table(arrow_table(INPUT_TABLES["raw_listings"], rows), draft)
-            draft.rename(tmp_path / f"landing/raw_listings.parquet/from-{rows[0][0]}.parquet")
-            query.processAllAvailable()
+        yield land
     finally:
         query.stop()
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, store, tmp_path):
+    stream = Inputs(spark, write_inputs(tmp_path / "landing")).stream("raw_listings")
+    query = listings.announce_first_sightings(store, stream, aliases(spark), every="1 second")
+    with feeding(query, tmp_path / "landing") as land:
+        land(raw_listings=[listing(2)])
+        land(raw_listings=[listing(1, day=14), listing(3, heading="21 December")])
     assert sorted(tuples(store[listings.ANNOUNCEMENTS].read(), "seq")) == [(2,), (3,)]
+
+
+def homes(store):
+    return sorted(tuples(store[SNAPSHOTS].read().selectExpr("day(snapshot_date)", "grp", "home")))
+
+
+def test_a_running_stream_reads_the_alias_lists_again_for_each_batch(spark, store, tmp_path):
+    inputs = Inputs(spark, write_inputs(tmp_path / "landing", raw_listings=[listing(1)], **alias_tables()))
+    query = listings.keep_deltas_current(store, inputs.stream("raw_listings"), inputs.aliases, every="1 second")
+    with feeding(query, tmp_path / "landing") as land:
+        land()
+        write_inputs(inputs.folder, **alias_tables(grp="Golf"))
+        write_inputs(inputs.folder, team_aliases=[(NORTH, "Otters", "Sea Otters")])
+        land(raw_listings=[listing(2, day=16), listing(3, day=16, sport="Golf")])
+    later = [(16, NORTH, "Bay Otters"), (16, NORTH, "Sea Otters"), (16, "Golf", "Bay Otters")]
+    assert homes(store) == [(15, NORTH, "Bay Otters"), *later]
+
+
+def test_edits_between_batches_found_a_group_and_rewrite_only_later_days(spark, store, tmp_path):
+    def edit(edit_id, day, kind, grp, *change):
+        return edit_id, datetime(2025, 12, day, 12), kind, grp, *change
+
+    def versions():
+        return {(day.day, grp): written.version for (day, grp), written in store[SNAPSHOTS].partitions().items()}
+
+    rename = [
+        edit(1, 15, "team", NORTH, "remove", "Otters", "Bay Otters"),
+        edit(2, 15, "team", NORTH, "add", "Otters", "Sea Otters"),
+    ]
+    founding = [edit(3, 15, "comp", "Golf", "add", "Cup", "Open")]
+    founding += [edit(n, 15, "team", "Golf", "add", name, name) for n, name in enumerate(["Otters", "Herons"], 4)]
+    folder = write_inputs(tmp_path / "landing", raw_listings=[listing(1), listing(2, sport="Golf")], alias_edits=rename)
+    streams = map(Inputs(spark, folder).stream, ("raw_listings", "alias_edits"))
+    query = alias_edits.follow_alias_edits(store, *streams, aliases(spark), every="1 second")
+    with feeding(query, tmp_path / "landing") as land:
+        land(raw_listings=[listing(3, day=16), listing(4, day=16, sport="Golf")])
+        renamed, before = [(15, NORTH, "Bay Otters"), (16, NORTH, "Sea Otters")], versions()
+        assert homes(store) == renamed
+
+        land(alias_edits=[*founding, *rename])
+        assert homes(store) == [*renamed, (16, "Golf", "Otters")]
+        assert dict(versions().items() - before.items()).keys() == {(16, "Golf")}
+
+        land(alias_edits=[edit(6, 15, "comp", "Golf", "remove", "Cup", "Open")])
+    assert homes(store) == renamed
+    delta = tuples(store[listings.LIVE_DELTAS].read().selectExpr("day(run_date)", "home"))
+    assert sorted(delta) == [(15, "Bay Otters"), (16, "Bay Otters"), (16, "Sea Otters")]
