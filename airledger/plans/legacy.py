@@ -27,7 +27,7 @@ from airledger.operators.projection import compute_once
 from airledger.plans.delta import deltas
 from airledger.plans.resolve import dated, require_days, resolve_dates, schedule_order
 from airledger.schemas import CANONICAL, CANONICAL_SCHEMA
-from airledger.sources.csv_files import read_csv_by_position
+from airledger.sources.csv_records import read_csv_by_position
 from airledger.sources.inputs import Inputs, scrape_days
 from airledger.sources.scratch import materialize
 from airledger.sources.snapshot_csv import RESOLVED_FIELDS, RESOLVED_SUFFIX, DatedFiles, day_in_name

@@ -45,7 +45,7 @@ def read_alias_folders(spark: SparkSession, root: str, header: tuple[str, str] =
 
     def read_lists(file_name: str) -> DataFrame:
         paths = [path for folder in folders if files.exists(path := f"{root}/{folder}/{file_name}")]
-        folder = percent_decode(F.regexp_extract("file_url", rf".*/([^/]+)/{file_name}(?:/[^/]+)?$", 1))
+        folder = percent_decode(F.regexp_extract("file_url", rf".*/([^/]+)/{file_name}$", 1))
         return read_csv_files(spark, paths, fields).select(folder_group(folder).alias("grp"), *NAMES)
 
     channels = read_csv_files(spark, [f"{root}/{CHANNELS_FILE}"], fields).select(*NAMES)

@@ -6,14 +6,16 @@ is checked against a strict pattern, and those that fail are kept aside with the
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import iso_date
 from airledger.operators.projection import compute_once
+from airledger.operators.ranking import number_runs
 from airledger.schemas import CANONICAL, CANONICAL_SCHEMA
 from airledger.session import run_together
-from airledger.sources.csv_files import part_order, percent_decode
+from airledger.sources.csv_files import percent_decode
+from airledger.sources.csv_records import read_lines, split_fields
 from airledger.sources.inputs import Inputs
 from airledger.sources.scratch import materialize
 from airledger.sources.snapshot_csv import RESOLVED_FIELDS
@@ -31,23 +33,18 @@ IGNORED_FILES = TableSpec("ignored_files", "file_path string")
 
 _PATH = r"\A([^/]+)/([^/]+)/logs/scraped_(\d{4}_\d\d_\d\d)_df\.csv\z"
 
-# A field that starts with a quote must close it; anywhere else a quote is text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(CANONICAL) - 1}}}\z"
-
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files under ``<root>/<desk>/<group>/logs`` as a table of ``file_path`` and ``csv_text``.
 
-    A file that was written in parts has a row for each, with the ``lines_before`` it apart from their headers.
+    So that many tasks can share a large file, each line is a row, with the number of ``lines_before`` it.
     """
-    parts = spark.read.text(f"{root}/*/*/logs/*.csv", wholetext=True)
-    parts = parts.selectExpr("_metadata.file_path AS file_url", "value AS csv_text")
-    path = percent_decode(F.regexp_extract("file_url", r".*/([^/]+/[^/]+/logs/[^/]+\.csv)", 1))
-    lengths = parts.select("file_url", path.alias("file_path"), F.expr(r"regexp_count(csv_text, '\n') - 1 AS n"))
-    lines_before = (F.sum("n").over(Window.partitionBy("file_path").orderBy(part_order())) - F.col("n")).cast("int")
-    return parts.join(lengths.withColumn("lines_before", lines_before), "file_url").drop("file_url", "n")
+    lines = number_runs(read_lines(spark, [f"{root}/*/*/logs/*.csv"]), ["file_url"], "lines_before")
+    return lines.select(
+        percent_decode(F.substring_index("file_url", "/", -4)).alias("file_path"),
+        F.concat("line", F.lit("\n")).alias("csv_text"),
+        F.col("lines_before").cast("int"),
+    )
 
 
 def label_files(files: DataFrame) -> DataFrame:
@@ -64,31 +61,24 @@ def ignored_files(files: DataFrame) -> DataFrame:
     return label_files(files).where("snapshot_date IS NULL").select("file_path")
 
 
-def _split_fields(line: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
-
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
-
-
 def parse_lines(accepted: DataFrame) -> DataFrame:
     """One row per line that is neither empty nor the header, with ``line_no``, ``line`` and ``status``.
 
     The status is ``bad_fields``, ``bad_date`` or ``ok``; only then are the seven canonical columns filled.
     """
+    lines_before = F.col("lines_before") if "lines_before" in accepted.columns else 0
     lines = (
         accepted.selectExpr("*", r"posexplode(split(replace(csv_text, '\r\n', '\n'), '\n')) AS (line_index, line)")
-        .where(f"line != '' AND NOT (line_index = 0 AND line = '{','.join(RESOLVED_FIELDS)}')")
+        .withColumn("line_no", F.col("line_index") + 1 + lines_before)
+        .where(f"line != '' AND NOT (line_no = 1 AND line = '{','.join(RESOLVED_FIELDS)}')")
         .drop("csv_text")
     )
-    lines = compute_once(lines, fields=_split_fields(F.col("line")))
+    lines = compute_once(lines, fields=split_fields(F.col("line")))
     lines = lines.withColumn("is_whole", F.expr(f"size(fields) <=> {len(CANONICAL)}"))
     lines = compute_once(lines, air_date=F.when(F.col("is_whole"), iso_date(F.expr("fields[0]"))))
     return lines.selectExpr(
         "file_path",
-        f"line_index + 1 + {'lines_before' if 'lines_before' in lines.columns else 0} AS line_no",
+        "line_no",
         "desk",
         "grp",
         "snapshot_date",

@@ -1,29 +1,30 @@
-"""CSV files under names of our choosing, written in parallel and read back unchanged."""
+"""CSV files under names of our choosing: sorted and formatted by many tasks, and committed as one file each."""
 
 import hashlib
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import WriteConflictError
-from airledger.sources.files import Files, TemporaryFolder
+from airledger.sources.files import Files, TemporaryFolder, without_globs
 
 # Spark's defaults trim values and escape quotes with a backslash; these give plain RFC 4180 files.
-_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_WRITE_OPTIONS = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Left unset, the character that escapes an escape is NUL, which would then vanish from quoted values.
 _READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
-# Values may span lines, so a reader can't split a file. Parts of this size keep a large day parallel.
-_RECORDS_PER_PART = 500_000
+# Keeps a staged part small enough to be held whole while it is copied.
+_RECORDS_PER_PART = 100_000
+
+# A staged part's name has the number of its task and its number within that task.
+_PART = r"part-(\d+)-[^/]*c(\d+)\.csv$"
+
+# Whole lines of about 64 kB together, less the last line end, which the text writer puts back.
+_LINES = r"(?s)(.{0,65536}[^\n]*+)\n"
 
 # Where replaced files are kept, until a retention job removes them. The underscore hides it from Spark.
 REPLACED_FOLDER = "_replaced"
@@ -43,38 +44,78 @@ def write_csv_files(
 ) -> None:
     """Write each row to ``root/paths[file_key]``, under the header that ``fields`` maps to columns.
 
-    Every path appears whole or not at all, with only a header if it has no rows. What is too much for one file
-    becomes a folder of numbered parts under that path, which reads the same. A path may exist already only with
-    ``replace``: once all new files are staged, the old one makes way and is kept in ``REPLACED_FOLDER``.
+    Every path becomes one file at any size, which appears whole or not at all, with only a header if it has no rows.
+    Without an ``order`` the rows are sorted by their fields. A path may exist already only with ``replace``: once all
+    new files are staged, the old one makes way and is kept in ``REPLACED_FOLDER``.
     """
-    files = Files(rows.sparkSession)
+    spark = rows.sparkSession
+    files = Files(spark)
     taken = {path for path in paths.values() if files.exists(f"{root}/{path}")}
     if taken and not replace:
         raise WriteConflictError(f"{root} already holds {', '.join(sorted(taken))}")
 
-    # A key may hold any text, so its staging folder is named by a digest.
-    rows = rows.withColumn("file", F.conv(F.substring(F.sha1(file_key), 1, 15), 16, 10).cast("bigint"))
-    rows = rows.orderBy("file", *order) if order else rows.hint("rebalance", "file")
-    staging = TemporaryFolder(rows.sparkSession, root, "_staging")
-    named = rows.selectExpr("file", *(f"{column} AS `{name}`" for name, column in fields.items()))
-    writer = named.write.mode("append").partitionBy("file").option("maxRecordsPerFile", _RECORDS_PER_PART)
-    writer.options(**_WRITE_OPTIONS).csv(staging.path)
+    staging = TemporaryFolder(spark, root, "_staging")
+    _stage_parts(rows.withColumn("file_key", file_key), f"{staging.path}/parts", list(paths), fields, order)
+    folders = {path: f"file={int(hashlib.sha1(key.encode()).hexdigest()[:15], 16)}" for key, path in paths.items()}
+    staged = _join_parts(spark, staging.path, list(folders.values()))
 
     attic = f"{root}/{REPLACED_FOLDER}/{uuid.uuid4().hex}"
-    for key, path in paths.items():
-        folder = f"{staging.path}/file={int(hashlib.sha1(key.encode()).hexdigest()[:15], 16)}"
-        parts = files.names(folder)
+    for path, folder in folders.items():
         if path in taken:
             files.move(f"{root}/{path}", f"{attic}/{path}")
-        if not parts:
-            files.write_text(f"{root}/{path}", ",".join(fields) + "\n")
-        else:
-            files.move(f"{folder}/{parts[0]}" if len(parts) == 1 else folder, f"{root}/{path}")
+        files.move(staged[folder], f"{root}/{path}")
     staging.remove()
 
 
+def _stage_parts(
+    rows: DataFrame, folder: str, keys: list[str], fields: Mapping[str, str], order: Sequence[Column | str]
+) -> None:
+    """Write each file as numbered parts. Its header is a row that sorts first, so only the first part has one."""
+    headers = rows.sparkSession.createDataFrame(pa.table({"file_key": pa.array(keys, pa.string())}))
+    rows = rows.withColumn("is_record", F.lit(True)).unionByName(headers, allowMissingColumns=True)
+    # A key may hold any text, so its folder is named by a digest.
+    rows = rows.withColumn("file", F.conv(F.substring(F.sha1("file_key"), 1, 15), 16, 10).cast("bigint"))
+    cells = (
+        F.when(F.col("is_record"), F.col(column).cast("string")).otherwise(name).alias(column)
+        for name, column in fields.items()
+    )
+    lines = rows.orderBy("file", "is_record", *(order or fields.values())).select("file", *cells)
+    lines.write.partitionBy("file").options(maxRecordsPerFile=_RECORDS_PER_PART, **_WRITE_OPTIONS).csv(folder)
+
+
+def _join_parts(spark: SparkSession, staging: str, folders: list[str]) -> dict[str, str]:
+    """Make one file of each folder's parts, and say where it is.
+
+    HDFS splices them without moving a byte. Elsewhere only one writer can make a file, so a job copies each folder
+    in a task of its own, as blocks of finished text.
+    """
+    files, joined = Files(spark), {}
+    for folder in folders:
+        names = files.names(f"{staging}/parts/{folder}")
+        names.sort(key=lambda name: tuple(map(int, re.match(_PART, name).groups())))
+        parts = [f"{staging}/parts/{folder}/{name}" for name in names]
+        if whole := parts[0] if len(parts) == 1 else files.splice(parts):
+            joined[folder] = whole
+    if left := [folder for folder in folders if folder not in joined]:
+        reader = spark.read.format("binaryFile").option("basePath", f"{staging}/parts")
+        blocks = reader.load([without_globs(f"{staging}/parts/{folder}") for folder in left]).select(
+            "file",
+            F.array(*(F.regexp_extract("path", _PART, group).cast("int") for group in (1, 2))).alias("part"),
+            F.posexplode(F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINES))).alias("block", "text"),
+        )
+        in_order = blocks.repartition(len(left), "file").sortWithinPartitions("file", "part", "block")
+        in_order.select("file", "text").write.partitionBy("file").text(f"{staging}/joined")
+        for folder in left:
+            (name,) = files.names(f"{staging}/joined/{folder}")
+            joined[folder] = f"{staging}/joined/{folder}/{name}"
+    return joined
+
+
 def read_csv_files(spark: SparkSession, paths: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
-    """Read files whose header must be the keys of ``fields``, as text columns plus the encoded ``file_url``."""
+    """Read files whose header must be the keys of ``fields``, as text columns plus the encoded ``file_url``.
+
+    This forgives the stray quotes of a hand-edited file, at the price of one task per file.
+    """
     reader = spark.read.schema(", ".join(f"`{name}` string" for name in fields))
     rows = reader.options(header=True, enforceSchema=False, **_READ_OPTIONS).csv(list(paths))
     return rows.selectExpr(
@@ -82,22 +123,6 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], fields: Mapping[st
     )
 
 
-def read_csv_by_position(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], keep_header: bool = False
-) -> DataFrame:
-    """Like ``read_csv_files``, whatever the header says. With ``keep_header`` its line is a row like any other."""
-    reader = spark.read.schema(", ".join(f"{column} string" for column in columns))
-    rows = reader.options(header=not keep_header, **_READ_OPTIONS).csv(list(paths))
-    return rows.selectExpr("*", "_metadata.file_path AS file_url")
-
-
-def part_order() -> Column:
-    """Sorts the parts of one path by their ``file_url``, also once their numbers outgrow five digits."""
-    name = F.substring_index("file_url", "/", -1)
-    part_number = F.substring_index(F.substring_index(name, "part-", -1), "-", 1)
-    return F.struct(F.length(part_number).alias("digits"), name.alias("name"))
-
-
 def group_folder(grp: str) -> str:
     """A group's folder name: the name itself, percent-escaped only where a path needs it."""
     return _UNSAFE_IN_FOLDER_NAME.sub(lambda match: f"%{ord(match[0]):02X}", grp) or "%"

@@ -9,16 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import MissingSnapshotError
-from airledger.operators.ranking import number_runs
 from airledger.schemas import CANONICAL, DayAndGroup
-from airledger.sources.csv_files import (
-    folder_group,
-    group_folder,
-    part_order,
-    percent_decode,
-    read_csv_files,
-    write_csv_files,
-)
+from airledger.sources.csv_files import folder_group, group_folder, percent_decode, write_csv_files
+from airledger.sources.csv_records import read_csv_by_position
 from airledger.sources.files import Files
 from airledger.sources.inputs import Inputs, scrape_days
 from airledger.sources.scratch import scratch_folder
@@ -87,14 +80,13 @@ def read_raw_csv(spark: SparkSession, root: str, days: Sequence[date] | None = N
 
     Renamed to ``seq``, that position is the scrape order that resolving needs.
     """
-    rows = read_csv_files(spark, DatedFiles(spark, root).paths(days), RAW_FIELDS)
-    return _number_records(rows).select("snapshot_date", "row_no", *RAW_FIELDS.values())
+    rows = _read_days(spark, DatedFiles(spark, root).paths(days), RAW_FIELDS)
+    return rows.select("snapshot_date", "row_no", *RAW_FIELDS.values())
 
 
-def _number_records(rows: DataFrame, *within: str) -> DataFrame:
-    """Turn ``file_url`` into ``snapshot_date`` and ``row_no``. One task reads each file from start to end."""
-    rows = rows.withColumns({"snapshot_date": day_in_name(F.col("file_url")), "run": part_order()}).drop("file_url")
-    return number_runs(rows, ["snapshot_date", *within], "row_no")
+def _read_days(spark: SparkSession, paths: Sequence[str], fields: Mapping[str, str]) -> DataFrame:
+    rows = read_csv_by_position(spark, paths, list(fields.values()), header=list(fields))
+    return rows.withColumn("snapshot_date", day_in_name(F.col("file_url")))
 
 
 def _resolved_path(day: date, grp: str) -> str:
@@ -128,10 +120,10 @@ def read_resolved_csv(
         if strict:
             raise MissingSnapshotError(f"{root} has no {missing}")
         log.warning("Skipping missing snapshots: %s", missing)
-    rows = read_csv_files(spark, [f"{root}/{_resolved_path(*partition)}" for partition in found], RESOLVED_FIELDS)
+    rows = _read_days(spark, [f"{root}/{_resolved_path(*partition)}" for partition in found], RESOLVED_FIELDS)
     folder = F.substring_index(F.substring_index("file_url", "/logs/scraped_", 1), "/", -1)
     rows = rows.withColumns({"grp": folder_group(percent_decode(folder)), "air_date": F.col("air_date").cast("date")})
-    return _number_records(rows, "grp").select("grp", "snapshot_date", "row_no", *CANONICAL)
+    return rows.select("grp", "snapshot_date", "row_no", *CANONICAL)
 
 
 def raw_snapshot_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,13 @@ import csv
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from airledger.errors import MissingSnapshotError, WriteConflictError
+from airledger.plans.late_pages import reingest_late_pages
 from airledger.plans.resolve import SNAPSHOTS, export_snapshots, store_snapshots
 from airledger.schemas import CANONICAL
+from airledger.sources import csv_files
 from airledger.sources.alias_folders import read_alias_folders, report_groups_without_teams, write_alias_folders
 from airledger.sources.archive import (
     ARCHIVED_ROWS,
@@ -18,9 +20,10 @@ from airledger.sources.archive import (
     parse_lines,
     read_archive_folder,
 )
-from airledger.sources.csv_files import read_csv_by_position
+from airledger.sources.csv_records import read_csv_by_position, read_lines
+from airledger.sources.files import Files
 from airledger.sources.inputs import Inputs
-from airledger.sources.snapshot_csv import read_raw_csv, read_resolved_csv, write_raw_csv
+from airledger.sources.snapshot_csv import RAW_FIELDS, read_raw_csv, read_resolved_csv, write_raw_csv
 from tests.support import (
     NORTH,
     Stopped,
@@ -30,6 +33,7 @@ from tests.support import (
     frame,
     listing,
     many_tasks,
+    settings,
     sighting,
     stop_before,
     tuples,
@@ -49,7 +53,30 @@ def column_of(path, name):
     return [row[name] for row in csv.DictReader(path.read_text().splitlines())]
 
 
-def test_raw_snapshots_keep_any_text_and_their_order_across_files(spark, tmp_path):
+def records_of(path):
+    with path.open(encoding="utf-8", newline="") as file:
+        return list(csv.reader(file))
+
+
+@pytest.fixture
+def part_counts(monkeypatch):
+    """How many parts each file had that was staged in more than one."""
+    counts, splice = [], Files.splice
+    monkeypatch.setattr(Files, "splice", lambda files, parts: counts.append(len(parts)) or splice(files, parts))
+    return counts
+
+
+@pytest.mark.parametrize("can_splice", [False, True])
+def test_raw_snapshots_keep_any_text_and_their_order_across_parts(
+    spark, tmp_path, monkeypatch, part_counts, can_splice
+):
+    monkeypatch.setattr(csv_files, "_RECORDS_PER_PART", 200)
+    if can_splice:
+        # Without its checksums, the local file system offers the same operation as HDFS.
+        locate = Files.locate
+        raw = locate(Files(spark), str(tmp_path))[0].getRawFileSystem()
+        monkeypatch.setattr(Files, "locate", lambda files, path: (raw, locate(files, path)[1]))
+        monkeypatch.setattr(csv_files, "_LINES", "(never copied)")
     texts = awkward_texts(4000)
     rows = [
         (seq * 7 % len(texts) * 10_000 + seq, december(15 + seq % 2), *[text] * 6, None)
@@ -58,14 +85,44 @@ def test_raw_snapshots_keep_any_text_and_their_order_across_files(spark, tmp_pat
     rows.append((-1, december(15), "date", "time", "sport", "teams", "comp", "channel", None))
     with many_tasks(spark):
         write_raw_csv(frame(spark, "raw_listings", rows), str(tmp_path))
-    assert len(list(tmp_path.glob("scraped_2025_12_15.csv/part-*"))) > 1
+    assert len(part_counts) == 2 and min(part_counts) > 10
 
     expected = [
         (day, row_no, *(text or None for text in row[2:8]))
         for day in (december(15), december(16))
         for row_no, row in enumerate(sorted(row for row in rows if row[1] == day))
     ]
-    assert sorted(tuples(read_raw_csv(spark, str(tmp_path)))) == expected
+    for day in (15, 16):
+        records = [[text or "" for text in row[2:]] for row in expected if row[0] == december(day)]
+        assert records_of(tmp_path / f"scraped_2025_12_{day}.csv") == [list(RAW_FIELDS), *records]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128m" if can_splice else "3001"}):
+        assert can_splice or read_lines(spark, [str(tmp_path)]).rdd.getNumPartitions() > 50
+        assert sorted(tuples(read_raw_csv(spark, str(tmp_path)))) == expected
+
+
+def test_every_dated_name_that_many_tasks_repair_is_one_ordered_file(spark, awkward_dir, tmp_path, part_counts):
+    def files_of(desk):
+        reingest_late_pages(spark, awkward_dir, str(desk))
+        current = (path for path in desk.glob("**/scraped_*") if "_replaced" not in path.parts)
+        return {path.relative_to(desk): records_of(path) for path in current}
+
+    by_one_task = files_of(tmp_path / "one")
+    assert not part_counts
+    with many_tasks(spark), settings(spark, {"spark.sql.shuffle.partitions": "23"}):
+        assert files_of(tmp_path / "many") == by_one_task
+    assert len(part_counts) > 10
+    for header, *records in by_one_task.values():
+        assert header in (list(RAW_FIELDS), HEADER.split(",")) and header not in records
+
+
+def test_windows_line_ends_and_blank_lines_are_read_but_a_stray_quote_is_refused(spark, tmp_path):
+    path = tmp_path / "a.csv"
+    path.write_bytes('\ufeffa,b\r\n\r\n1,"x\r\n\r\ny"\r\n\n2\r\n3,4,5'.encode())
+    rows = tuples(read_csv_by_position(spark, [str(path)], "ab", header="ab"), "row_no", "a", "b")
+    assert sorted(rows) == [(0, "1", "x\r\n\r\ny"), (1, "2", None), (2, "3", "4")]
+    path.write_text('a,b\n1,5" tall\n2,short\n')
+    with pytest.raises(SparkRuntimeException, match="isn't quoted"):
+        read_csv_by_position(spark, [str(path)], "ab").collect()
 
 
 def test_rewriting_a_raw_day_replaces_only_that_day(spark, tmp_path):
@@ -85,7 +142,7 @@ def test_rewriting_a_raw_day_replaces_only_that_day(spark, tmp_path):
 def test_a_wrong_header_fails_unless_columns_are_read_by_position(spark, tmp_path):
     path = tmp_path / "scraped_2025_12_15.csv"
     path.write_text("time,date,sport,teams,comp,channel\n1,2,3,4,5,6\n")
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(SparkRuntimeException, match="header"):
         read_raw_csv(spark, str(tmp_path))
     assert tuples(read_csv_by_position(spark, [str(path)], "abcdef"), "a") == [("1",)]
     assert tuples(read_csv_by_position(spark, [str(path)], "abcdef", keep_header=True), "a") == [("time",), ("1",)]
@@ -183,11 +240,12 @@ def test_exporting_again_replaces_only_the_requested_files(spark, store, tmp_pat
     assert [column_of(path, "ht") for path in tmp_path.glob("desk/_replaced/**/*.csv")] == [["old"]]
 
 
-def test_the_lines_of_a_file_in_parts_are_numbered_as_one(spark, store, tmp_path):
+def test_the_lines_of_a_file_in_parts_are_numbered_as_one(spark, store, tmp_path, part_counts):
     rows = [sighting(15, f"{n:04d}") for n in range(2, 500)]
     store[SNAPSHOTS].replace(frame(spark, SNAPSHOTS.schema, rows), [(december(15), NORTH)])
     with many_tasks(spark):
         export_snapshots(store, f"{tmp_path}/archive/desk")
-    assert len(list(tmp_path.glob("archive/desk/*/logs/*.csv/part-*"))) > 1
-    lines = archived_broadcasts(read_archive_folder(spark, f"{tmp_path}/archive"))
+    assert part_counts
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
+        lines = archived_broadcasts(read_archive_folder(spark, f"{tmp_path}/archive"))
     assert sorted(tuples(lines, "line_no", "home")) == [(n, f"{n:04d}") for n in range(2, 500)]
