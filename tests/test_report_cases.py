@@ -8,6 +8,7 @@ from airledger.plans.schedule import listing_spans
 from airledger.reports.aliases import lint
 from airledger.reports.changes import lateness_effects, schedule_changes
 from airledger.reports.links import repair_searches, searches_to_retry
+from airledger.reports.opponents import half_known, match_by_opponent
 from airledger.reports.schedule import slot_clashes
 from airledger.reports.scrapes import volume_drops
 from airledger.reports.teams import final_names, groups_by_opponents
@@ -125,3 +126,31 @@ def test_a_search_that_found_nothing_is_retried_only_on_a_later_day(spark):
     queue = searches_to_retry(rows, frame(spark, "lookup_responses", responses), december(15))
     reasons = {key.split("_")[2]: reason for key, reason in tuples(queue, "lookup_key", "reason")}
     assert reasons == {"outage": "bad_answer", "stale": "not_found", "emptied": "not_found", "unasked": "never_asked"}
+
+
+def test_a_known_opponent_finds_the_fixture_whatever_the_names_hold(spark):
+    names = aliases(
+        spark,
+        comps=[("Odd", "X_2025-12-20"), ("Cup", None)],
+        teams=[("Kites", "A_vs_B"), ("Rooks", "Rooks"), ("Blank", None)],
+    )
+    found = {
+        "Coast Cup_2025-12-20_Bay Otters_vs_Zed": answer(("1", "no"), ("9", "yes")),
+        "Coast Cup_2025-12-20_Bay Otters_vs_Young_vs_Old": answer(("1", "no")),
+        "Coast Cup_2025-12-20_Bay Otters_vs_": answer(("2", "no")),
+        "Coast Cup_2025-12-21_Bay Otters_vs_Later": answer(("3", "no")),
+        "nan_2025-12-20_Bay Otters_vs_Nameless": answer(("4", "no")),
+        "X_2025-12-20_2025-12-20_Q_vs_vs_A_vs_B": answer(("5", "no")),
+        "Coast Cup_2025-12-20_Rooks_vs_Twins": answer(("6", "no"), ("7", "no")),
+    }
+    fetched = datetime(2025, 12, 15)
+    responses = frame(spark, "lookup_responses", [(n, key, fetched, found[key]) for n, key in enumerate(found)])
+    titles = ["Otters - Blank", "?? - Otters", "Rooks - ?", "Otters - Herons", "? - ?", "Otters"]
+    rows = [*(listing(seq, teams=teams) for seq, teams in enumerate(titles)), listing(9, teams=" - Kites", comp="Odd")]
+    matched = match_by_opponent(half_known(frame(spark, "raw_listings", rows), names), names, responses)
+    assert sorted(tuples(matched, "seq", "side", "name", "fixtures", "fixture_id", "team")) == [
+        (0, "away", "Blank", 1, "1", "Young_vs_Old"),
+        (1, "home", "??", 0, None, None),
+        (2, "away", "?", 2, None, None),
+        (9, "home", "", 1, "5", "Q_vs"),
+    ]
