@@ -13,29 +13,29 @@ from airledger.operators.joins import join_on
 from airledger.sources.scratch import materialize
 
 _TRIALS = 6
-_MAX_PASSES = 100
 _ONE = 2**50
 
 
 def k_means(entries: DataFrame, k: int) -> DataFrame:
     """Add each owner's ``cluster``, from 0 to below ``k``. Fewer distinct vectors than ``k`` give fewer clusters.
 
-    ``entries`` must be cheap to read again, and each owner's values must add up to at most 1.
+    ``entries`` must be cheap to read again, and each owner's values must add up to at most 1. The passes go on
+    until the centers are ones met before. Each pass lowers the cost, so but for rounding those are the last pass's.
     """
     seeds = _seeds(entries, k)
     if not seeds:
         return entries.withColumn("cluster", F.lit(0))
     centers, squares = _centers_at(entries, seeds)
-    for _ in range(_MAX_PASSES):
+    seen = []
+    while squares not in seen:
+        seen.append(squares)
         nearest = F.array_min(F.array(*(F.expr(f"struct(gap_{at} AS gap, {at} AS at)") for at in squares)))["at"]
         clusters = _gaps(entries, centers, squares).select("owner", nearest.alias("cluster"))
         members = join_on(entries, clusters, ["owner"])
         totals = members.groupBy("cluster", "feature").agg(F.expr("sum(CAST(value AS decimal(19, 18))) AS total"))
         sized = join_on(totals, clusters.groupBy("cluster").count(), ["cluster"])
         centers = materialize(sized.selectExpr("cluster", "feature", "double(total) / count AS mean"))
-        before, squares = squares, dict(centers.groupBy("cluster").agg(F.expr(_sum("mean * mean"))).collect())
-        if squares == before:
-            break
+        squares = dict(centers.groupBy("cluster").agg(F.expr(_sum("mean * mean"))).collect())
     return members
 
 
