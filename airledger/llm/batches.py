@@ -47,14 +47,29 @@ def map_slices(
 
 
 def slices(values: pa.Array, slice_length: int = SLICE_LENGTH) -> Iterator[pa.Array]:
-    """Consecutive runs of whole values, each of which exceeds ``slice_length`` by less than its last value."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    starts = edges_of(measure(values).fill_null(0).to_numpy())[:-1]
+    """Consecutive runs of whole values, each of which exceeds ``slice_length`` by less than its last value.
+
+    A struct is as long as its first field.
+    """
+    measured = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_list(measured.type) else pc.binary_length
+    starts = edges_of(measure(measured).fill_null(0).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // slice_length, prepend=-1))
     for first, stop in pairwise([*firsts, len(values)]):
         yield values[first:stop]
 
 
+def row_slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_length: int = SLICE_LENGTH
+) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, cut like the ``slices`` of one column."""
+    for batch in batches:
+        first = 0
+        for values in slices(batch[column], slice_length):
+            yield batch.slice(first, len(values))
+            first += len(values)
+
+
 def edges_of(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive pieces of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -76,6 +91,14 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is among the sorted keys, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection of unsigned 64-bit integers that mixes all bits: the finalizer of SplitMix64."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)

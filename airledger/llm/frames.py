@@ -41,3 +41,15 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """All rows, or at most ``size`` that a hash of ``key`` chooses. Only about twice as many are ever sorted."""
     draw = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
     return rows.where(draw < 2 * size).orderBy(draw, *rows.columns).limit(size)
+
+
+def split_heaviest(rows: DataFrame, weight: str, size: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most ``size`` rows with the highest positive ``weight``, fit for a broadcast, and the rest if there is any.
+
+    The line is drawn by a histogram of a few hundred steps, so nothing is sorted and equal weights stay together.
+    """
+    step = F.floor(8 * F.log2(weight))
+    for own_step, count in sorted(rows.groupBy(step).count().collect(), reverse=True):
+        if (size := size - count) < 0:
+            return rows.where(step > own_step), rows.where(step <= own_step)
+    return rows, None

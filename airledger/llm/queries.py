@@ -7,18 +7,28 @@ and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.llm.alignment import align_tokens, count_pairs, groups, weigh_links
 from airledger.llm.bpe import BytePairCodec, encode
+from airledger.llm.encoders import (
+    BYTE_LEVEL_FILE,
+    SENTENCEPIECE_FILE,
+    ByteLevelEncoder,
+    SentencePieceEncoder,
+    tokenizer_file,
+)
 from airledger.llm.extraction.extractor import extract_main_text, layout_extractor
+from airledger.llm.fill_in_middle import fill_in_middle, restore
 from airledger.llm.frames import text_or_empty
 from airledger.llm.jaccard import JaccardJoin
 from airledger.llm.licenses import scan_licenses
 from airledger.llm.mixing import SourceMix
-from airledger.llm.quality import BASE, apply_policy, build_ledger
+from airledger.llm.quality import BASE, ablations, apply_policy, build_ledger
 from airledger.llm.search import quantize, top_k
 from airledger.llm.sharding import assign_shards
+from airledger.llm.token_files import read_token_files, write_token_files
 from airledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from airledger.sources.inputs import spread
-from airledger.sources.scratch import materialize
+from airledger.sources.scratch import materialize, scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,6 +70,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents and words that each policy would keep with each rule switched, from the stored ledger alone."""
+    return ablations(materialize(build_ledger(spread(read_table(spark, data_dir, "documents")))))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
     vector = quantize(F.col("embedding"), 64).alias("vector")
@@ -113,3 +128,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     scored = score_toxicity(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as binary token files, and return each one's place, length and checksum as read back."""
+    folder = output_dir or scratch_folder(spark)
+    encoder = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir))
+    write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut to fill in its middle, with digests of that example and of the text restored from it."""
+    examples = fill_in_middle(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return examples.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    a = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir), specials_as_text=True)
+    b = SentencePieceEncoder(tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir))
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    aligned = materialize(align_tokens(docs, a, b).drop("text"))
+    pairs = materialize(count_pairs(aligned))
+    return weigh_links(aligned.withColumn("digest", F.sha2(groups(), 256)), pairs).selectExpr(
+        *("doc_id", "bigint(size(a_ids)) AS n_a", "bigint(size(b_ids)) AS n_b", "n_groups"),
+        *("bigint(length(steps)) AS n_links", "n_best", "count_sum"),
+        "IF(n_groups = 0, '', digest) AS groups_sha256",
+    )

@@ -47,6 +47,14 @@ ODD_TEXTS = [
 ]
 
 
+def jumbled_texts(count):
+    """Short runs of the pieces at which tokenizers and text cutters go wrong."""
+    rng = random.Random(2)
+    pieces = [*"     \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aZ7.'éàЖР漢😀\u0301\u200d", "word", "'s", "'ll"]
+    pieces = [*pieces, *pieces, *pieces, "<|endoftext|>", "<s>", "<0x41>", "\u2581"]
+    return ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(count)]
+
+
 def rows_of(texts, sources=("a", "b", None)):
     return [(at, text, None, sources[at % len(sources)], text and len(text) or 0) for at, text in enumerate(texts)]
 

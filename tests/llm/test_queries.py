@@ -31,6 +31,7 @@ def odd_dir(tmp_path_factory):
         (queries.nearest_vectors, "nearest_vectors"),
         (queries.quality_verdicts, "base_quality_counts"),
         (queries.license_labels, "license_phrases"),
+        (queries.infill_digests, "infill_digests"),
     ],
 )
 def test_query_equals_its_plain_sql(spark, request, tables, query, statement):
@@ -52,6 +53,9 @@ def test_query_equals_its_plain_sql(spark, request, tables, query, statement):
         queries.shard_manifest,
         queries.source_mix_usage,
         queries.toxicity_scores,
+        queries.token_file_round_trip,
+        queries.infill_digests,
+        queries.token_alignments,
     ],
 )
 def test_query_of_empty_tables_is_empty(spark, tmp_path, query):
