@@ -1,33 +1,47 @@
-"""The ``tokenizers`` and ``sentencepiece`` libraries behind one interface, applied to Arrow batches of text."""
+"""The ``tokenizers`` and ``sentencepiece`` libraries behind one interface, applied to Arrow batches of text.
 
+The usual tokenizers never let a token run from a word into the space after it. So texts are cut there, and the
+library sees each distinct stretch once, which is several times faster. Any other tokenizer gets whole texts.
+"""
+
+import codecs
 import json
 import os
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from itertools import chain
+from array import array
+from functools import cached_property
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from airledger.llm.batches import binary_array, edges_of, list_array, text_bytes
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
-_MEMORY_BYTES = 32 << 20
-_CALL_SIZE = 256
+# The ids of at most so many stretches of at most so many bytes are remembered, in about 100 MB.
+_MEMORY_STRETCHES = 690_000
+_MEMORY_BYTES = 32
 
 # Byte-level vocabularies write a visible byte as that character, and the other bytes as characters from U+0100 on.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_TO_BYTES = {0x100 + place: byte for place, byte in enumerate(_INVISIBLE_BYTES)}
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 # SentencePiece writes a space as this character.
-_PIECE_SPACE = "▁"
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_PUNCTUATION = "!,.:;?"
 
-_WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+# Latin, Greek and Cyrillic, on whose letters all recent versions of Unicode agree.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 
 def tokenizer_file(name: str, folder: str | Path | None = None) -> Path:
@@ -35,75 +49,93 @@ def tokenizer_file(name: str, folder: str | Path | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def after_a_space(texts: pa.Array) -> pa.Array:
+    """Each text with a space before it, unless it is null or empty."""
+    data, edges = text_bytes(texts)
+    is_filled = np.diff(edges) > 0
+    return binary_array(np.insert(data, edges[:-1][is_filled], ord(" ")), edges + edges_of(is_filled))
+
+
 class Encoder(ABC):
-    """A tokenizer that travels to the executors with its vocabulary, so they need no copy of its file."""
+    """A tokenizer that carries its vocabulary to the executors. As a broadcast, it keeps its memory between tasks."""
+
+    def __init__(self, cuts: dict[str, np.ndarray]):
+        """A text may be cut before any character of a key in ``cuts``, where its table has the two bytes before."""
+        self._cuts, self._memory = cuts, {}
 
-    @abstractmethod
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens. A null text is empty."""
+        data, text_edges = text_bytes(texts)
+        is_edge = np.zeros(len(data) + 1, bool)
+        for characters, may_follow in self._cuts.items():
+            at = np.flatnonzero(np.logical_or.reduce([data == ord(character) for character in characters]))
+            is_edge[at] = may_follow[data.take(at - 2, mode="clip"), data.take(at - 1, mode="clip")]
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge)
+        stretches = binary_array(data, edges).dictionary_encode()
+        packed = pa.array(self._recall(stretches.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids, id_edges = text_bytes(packed.take(stretches.indices))
+        return list_array(ids.view(np.int32), id_edges[np.searchsorted(edges, text_edges)] // 4)
 
     @abstractmethod
     def spellings(self) -> pa.Array:
         """The bytes that each id stands for."""
 
+    @abstractmethod
+    def _run_library(self, stretch: bytes) -> list[int]: ...
+
+    def _recall(self, stretches: np.ndarray) -> list[bytes]:
+        """The packed ids of each stretch. A full memory keeps its older part, as common words come up early."""
+        if len(self._memory) >= _MEMORY_STRETCHES:
+            for stretch in list(islice(reversed(self._memory), _MEMORY_STRETCHES // 16)):
+                del self._memory[stretch]
+        packed = list(map(self._memory.get, stretches))
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            stretch = stretches[place]
+            packed[place] = array("i", self._run_library(stretch)).tobytes()
+            if len(stretch) <= _MEMORY_BYTES and len(self._memory) < _MEMORY_STRETCHES:
+                self._memory[stretch] = packed[place]
+        return packed
+
 
 class ByteLevelEncoder(Encoder):
-    """A byte-level ``tokenizer.json``. With ``specials_as_text``, their strings in a text aren't special tokens.
-
-    The usual such tokenizer starts a new word at every space that follows something else than white space. Then the
-    library sees each distinct stretch between such spaces once, which is several times faster than whole texts.
-    """
+    """A byte-level ``tokenizer.json``. With ``specials_as_text``, their strings in a text aren't special tokens."""
 
     def __init__(self, path: str | Path, specials_as_text: bool = False):
         self._definition, self._specials_as_text = Path(path).read_text(encoding="utf-8"), specials_as_text
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(self._definition))
-        self._tokenizer = None
-        self._forget()
+        self._is_standard = _has_standard_words(json.loads(self._definition))
+        cuts = {" \n": ~_endings(_WHITE_SPACE), _PUNCTUATION: _endings(_LETTERS)}
+        super().__init__(cuts if self._is_standard else {})
 
     def __getstate__(self) -> dict:
         # A pickled tokenizer would lose how it treats special tokens.
-        return self.__dict__ | {"_tokenizer": None}
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, text_edges = text_bytes(texts)
-        is_edge = np.append(_word_starts(data) & self._cuts_at_spaces, True)
-        is_edge[text_edges] = True
-        edges = np.flatnonzero(is_edge)
-        stretches = binary_array(data, edges).dictionary_encode()
-        ids = self._encode_distinct(stretches.dictionary).take(stretches.indices)
-        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(edges, text_edges)])
+        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_model")}
 
     def spellings(self) -> pa.Array:
-        definition = json.loads(self._definition)
+        definition, to_bytes = json.loads(self._definition), {ord(own): byte for byte, own in enumerate(_ALPHABET)}
         entries = definition["model"]["vocab"].items()
-        spelled = {number: entry.translate(_TO_BYTES).encode("latin-1", "replace") for entry, number in entries}
+        spelled = {number: entry.translate(to_bytes).encode("latin-1", "replace") for entry, number in entries}
         spelled |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_binary()), _id_lists([])
-
-    def _encode_distinct(self, stretches: pa.Array) -> pa.ListArray:
-        """The ids of each stretch. Those of earlier calls are remembered, up to a fixed number of bytes."""
-        if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            self._forget()
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, stretches]).dictionary_encode()
-        new = [stretch.decode(errors="replace") for stretch in coded.dictionary[known:].to_pylist()]
-        calls = (self._run_library(new[first : first + _CALL_SIZE]) for first in range(0, len(new), _CALL_SIZE))
-        new_ids = _id_lists(chain.from_iterable(calls))
-        self._known, self._known_ids = coded.dictionary, pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(coded.indices[known:])
-
-    def _run_library(self, texts: list[str]) -> list[list[int]]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = self._specials_as_text
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-            # Spark gives a task one core, and the library would otherwise start a thread on each.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = self._specials_as_text
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
+    def _run_library(self, stretch: bytes) -> list[int]:
+        text = stretch.decode(errors="replace")
+        # Finding words takes the library twice as long as encoding them, so a plain word goes straight to its model.
+        if self._is_standard and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(codecs.charmap_decode(stretch, None, _ALPHABET)[0])]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class SentencePieceEncoder(Encoder):
@@ -111,40 +143,43 @@ class SentencePieceEncoder(Encoder):
 
     def __init__(self, path: str | Path):
         self._processor = SentencePieceProcessor(model_proto=Path(path).read_bytes())
+        self._pieces = [self._processor.id_to_piece(number) for number in range(self._processor.vocab_size())]
+        probe = f"a  b{_WHITE_SPACE} "
+        keeps_spaces = self._processor.normalize(probe) == f" {probe}".replace(" ", _PIECE_SPACE)
+        is_standard = keeps_spaces and not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._pieces)
+        super().__init__({" ": ~_endings(_WHITE_SPACE + _PIECE_SPACE)} if is_standard else {})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        whole = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        ids = [np.array(self._processor.encode(text.decode(errors="replace")), np.int32) for text in whole]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return super().encode(after_a_space(texts))
 
     def spellings(self) -> pa.Array:
-        def spelling(number: int) -> bytes:
-            piece = self._processor.id_to_piece(number)
+        def spelling(number: int, piece: str) -> bytes:
             is_byte = self._processor.is_byte(number)
             return bytes([int(piece.strip("<>"), 16)]) if is_byte else piece.replace(_PIECE_SPACE, " ").encode()
 
-        return pa.array(map(spelling, range(self._processor.vocab_size())), pa.large_binary())
-
+        return pa.array([spelling(*entry) for entry in enumerate(self._pieces)], pa.large_binary())
 
-def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
-    lists = list(lists)
-    return list_array(np.fromiter(chain.from_iterable(lists), np.int32), edges_of(list(map(len, lists))))
+    def _run_library(self, stretch: bytes) -> list[int]:
+        """Every stretch starts with a space, which the library adds by itself to all but an empty text."""
+        if stretch == b" ":
+            return [self._processor.piece_to_id(_PIECE_SPACE)]
+        return self._processor.encode(stretch[1:].decode(errors="replace"))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Whether each byte is a space after a character that, going by its last two bytes, isn't white space."""
-    ends_space = np.zeros((256, 256), bool)
-    for *earlier, last in _WHITE_SPACE:
-        ends_space[earlier[-1] if earlier else slice(None), last] = True
-    starts = data == ord(" ")
-    spaces = np.flatnonzero(starts)
-    starts[spaces] = ~ends_space[data.take(spaces - 2, mode="clip"), data.take(spaces - 1, mode="clip")]
-    return starts
+def _endings(characters: str) -> np.ndarray:
+    """Whether any of these characters ends in each pair of bytes."""
+    table = np.zeros((256, 256), bool)
+    for *earlier, last in map(str.encode, characters):
+        table[earlier[-1] if earlier else slice(None), last] = True
+    return table
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
-    """Whether nothing but the standard byte-level pattern decides what happens on both sides of a space."""
+def _has_standard_words(definition: dict) -> bool:
+    """Whether the usual byte-level pattern finds the words, and no added token lies in one or reaches over a cut."""
     splitter = definition["pre_tokenizer"] or {}
-    is_standard = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    reaches_over = (token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
-    return is_standard and not definition["normalizer"] and not any(reaches_over)
+    is_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
+    are_apart = all(
+        re.fullmatch(rf"<[^\s{_PUNCTUATION}]+>", token["content"]) and not (token["rstrip"] or token["single_word"])
+        for token in definition["added_tokens"]
+    )
+    return bool(is_usual and are_apart and not definition["normalizer"] and not definition["model"].get("dropout"))

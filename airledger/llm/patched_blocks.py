@@ -11,6 +11,7 @@ Everything is little-endian. All blocks of one width are packed and unpacked tog
 from math import ceil
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from airledger.llm.batches import edges_of, owners_of, ranges
 
@@ -33,9 +34,10 @@ class _Layout:
         self.high_bytes = ranges(self.edges[:-1] + before_exceptions + counts, counts * sizes)
         self.is_stored = np.arange(_WORD.itemsize) < sizes[self.exception_blocks, None]
 
-    def low_bytes(self, width: int) -> np.ndarray:
-        """The packed bits of the blocks of this width, a row for each."""
-        return self.edges[:-1][self.widths == width, None] + _HEADER.itemsize + np.arange(width * BLOCK_IDS // 8)
+    def low_bits(self, data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A view of ``data`` and the rows of it that are the packed bits of the blocks of this width."""
+        rows = sliding_window_view(data, width * BLOCK_IDS // 8, writeable=data.flags.writeable)
+        return rows, self.edges[:-1][self.widths == width] + _HEADER.itemsize
 
 
 def pack_blocks(ids: np.ndarray, percentile: float = PERCENTILE) -> tuple[np.ndarray, np.ndarray]:
@@ -58,10 +60,9 @@ def pack_blocks(ids: np.ndarray, percentile: float = PERCENTILE) -> tuple[np.nda
     layout = _Layout(headers)
     data = np.empty(layout.edges[-1], np.uint8)
     data[_header_bytes(layout.edges)] = headers.view(np.uint8).reshape(-1, _HEADER.itemsize)
-    for width in np.unique(widths[widths > 0]):
-        own = offsets[widths == width]
-        bits = np.unpackbits(own.view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
-        data[layout.low_bytes(width)] = np.packbits(bits, bitorder="little").reshape(len(own), -1)
+    for width in np.unique(widths[widths > 0]).tolist():
+        rows, own = layout.low_bits(data, width)
+        rows[own] = _narrow(offsets[widths == width], width).view(np.uint8).reshape(len(own), -1)
     high_bits = (offsets[is_exception] >> widths[layout.exception_blocks]).astype(_WORD)
     data[layout.places] = np.nonzero(is_exception)[1]
     data[layout.high_bytes] = high_bits.view(np.uint8).reshape(-1, _WORD.itemsize)[layout.is_stored]
@@ -75,10 +76,9 @@ def unpack_blocks(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     if not np.array_equal(layout.edges, edges):
         raise ValueError("The blocks don't have the sizes that their index says")
     offsets = np.zeros((len(headers), BLOCK_IDS), _WORD)
-    for width in np.unique(layout.widths[layout.widths > 0]):
-        low_bits = np.unpackbits(data[layout.low_bytes(width)], bitorder="little").reshape(-1, width)
-        words = np.packbits(np.pad(low_bits, ((0, 0), (0, 32 - width))), bitorder="little").view(_WORD)
-        offsets[layout.widths == width] = words.reshape(-1, BLOCK_IDS)
+    for width in np.unique(layout.widths[layout.widths > 0]).tolist():
+        rows, own = layout.low_bits(data, width)
+        offsets[layout.widths == width] = _widen(rows[own].ravel().view(_WORD), width).reshape(-1, BLOCK_IDS)
     high_bytes = np.zeros(layout.is_stored.shape, np.uint8)
     high_bytes[layout.is_stored] = data[layout.high_bytes]
     patches = high_bytes.ravel().view(_WORD) << layout.widths[layout.exception_blocks].astype(_WORD)
@@ -86,6 +86,28 @@ def unpack_blocks(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return (offsets + headers["minimum"][:, None]).ravel()
 
 
+def _narrow(values: np.ndarray, width: int) -> np.ndarray:
+    """The low bits of every 32 values, one after the other in ``width`` words."""
+    words = np.zeros((width, values.size // 32), _WORD)
+    for place, own in enumerate(np.bitwise_and(values.reshape(-1, 32).T, 2**width - 1, order="C")):
+        word, shift = divmod(place * width, 32)
+        words[word] |= own << shift
+        if shift + width > 32:
+            words[word + 1] |= own >> 32 - shift
+    return words.T.ravel()
+
+
+def _widen(words: np.ndarray, width: int) -> np.ndarray:
+    words = words.reshape(-1, width).T.copy()
+    values = np.empty((32, words.shape[1]), _WORD)
+    for place in range(32):
+        word, shift = divmod(place * width, 32)
+        values[place] = words[word] >> shift
+        if shift + width > 32:
+            values[place] |= words[word + 1] << 32 - shift
+    return (values & 2**width - 1).T.ravel()
+
+
 def _header_bytes(edges: np.ndarray) -> np.ndarray:
     return edges[:-1, None] + np.arange(_HEADER.itemsize)
 

@@ -131,13 +131,13 @@ def write_token_files(
     files = Files(spark)
     if files.exists(f"{folder}/{_MANIFEST}/_SUCCESS"):
         raise WriteConflictError(f"{folder} already holds token files")
-    url = files.url(folder)
+    url, shared = files.url(folder), encoder and spark.sparkContext.broadcast(encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, number = None, 0
         for rows in row_slices(batches, content):
             writer = writer or _FileWriter(url, number, percentile)
-            writer.add(rows["doc_id"], *_ended(encoder.encode(rows["text"]) if encoder else rows["ids"], end_id))
+            writer.add(rows["doc_id"], *_ended(shared.value.encode(rows["text"]) if shared else rows["ids"], end_id))
             if writer.size() >= file_bytes:
                 yield writer.close()
                 writer, number = None, number + 1

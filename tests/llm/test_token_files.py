@@ -10,11 +10,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from airledger.errors import WriteConflictError
 from airledger.llm import encoders
-from airledger.llm.encoders import BYTE_LEVEL_FILE, ByteLevelEncoder, tokenizer_file
+from airledger.llm.batches import slices
+from airledger.llm.encoders import (
+    BYTE_LEVEL_FILE,
+    SENTENCEPIECE_FILE,
+    ByteLevelEncoder,
+    SentencePieceEncoder,
+    tokenizer_file,
+)
 from airledger.llm.patched_blocks import pack_blocks, unpack_blocks
 from airledger.llm.queries import token_file_round_trip
 from airledger.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -53,12 +61,17 @@ def test_a_block_is_packed_at_its_percentile_and_patched():
 
 
 def test_encoding_by_stretches_equals_the_library_on_whole_texts(monkeypatch, tmp_path):
-    monkeypatch.setattr(encoders, "_MEMORY_BYTES", 30_000)
-    texts, encoder = [*ODD_TEXTS, *jumbled_texts(3000)], ByteLevelEncoder(PATH)
-    found = [ids for at in range(0, 3100, 100) for ids in encoder.encode(pa.array(texts)[at : at + 100]).to_pylist()]
+    monkeypatch.setattr(encoders, "_MEMORY_STRETCHES", 1000)
+    in_context = [f"{own} a{own}, {own}b {own}.\n{own}  {own}\n" for own in map(chr, range(0x3001))]
+    texts, encoder = [*ODD_TEXTS, *jumbled_texts(3000), *in_context], ByteLevelEncoder(PATH)
+    found = [ids for own in slices(pa.array(texts), 5000) for ids in encoder.encode(own).to_pylist()]
     assert found == library_ids(texts)
     assert encoder.encode(pa.array([None, ""], pa.string())).to_pylist() == [[], []]
 
+    model = tokenizer_file(SENTENCEPIECE_FILE)
+    expected = SentencePieceProcessor(model_file=str(model)).encode([text or "" for text in texts])
+    assert SentencePieceEncoder(model).encode(pa.array(texts)).to_pylist() == expected
+
     stripping = Tokenizer.from_file(str(PATH))
     stripping.normalizer = normalizers.Strip()
     stripping.save(str(tmp_path / "other.json"))
@@ -82,7 +95,7 @@ def test_the_query_equals_encoding_one_document_after_the_other(spark, small_dir
 def test_odd_rows_survive_lost_tasks_and_any_range_can_be_read(spark, tmp_path):
     class DyingOnce(ByteLevelEncoder):
         def encode(self, texts):
-            if len(self._known) and TaskContext.get().attemptNumber() == 0:
+            if self._memory and TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("lost executor")
             return ByteLevelEncoder.encode(self, texts)
 
