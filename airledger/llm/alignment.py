@@ -4,6 +4,7 @@ Tokens whose byte ranges overlap are *linked*, and offsets at which both end a t
 the linked id pairs over a corpus tells which token of B usually stands for a token of A.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from airledger.llm.batches import (
     binary_array,
@@ -22,11 +25,12 @@ from airledger.llm.batches import (
     owners_of,
     places_in,
     row_slices,
+    slices,
     sorted_distinct,
     struct_array,
     text_bytes,
 )
-from airledger.llm.encoders import Encoder
+from airledger.llm.encoders import Encoder, after_a_space
 from airledger.llm.frames import append_fields, split_heaviest
 from airledger.llm.lockstep import A_ENDS, B_ENDS, CUT, Links, merge_in_step
 
@@ -71,13 +75,12 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     Repeated rows stay, other columns pass through unless they have one of the four names, and an empty table stays
     empty. Nothing is shuffled.
     """
-    sides = _Side(a), _Side(b)
+    shared = docs.sparkSession.sparkContext.broadcast((_Side(a), _Side(b)))
 
     def align(texts: pa.Array) -> pa.Array:
-        data, edges = text_bytes(texts)
-        spaced = binary_array(np.insert(data, edges[:-1], ord(" ")), edges + np.arange(len(edges)))
+        sides, spaced = shared.value, after_a_space(texts)
         (a_ids, a_is_exact), (b_ids, b_is_exact) = (side.encode(texts, spaced) for side in sides)
-        is_usable = pc.and_(pc.and_(a_is_exact, b_is_exact), np.diff(edges) > 0)
+        is_usable = pc.and_(a_is_exact, b_is_exact)
         a_ids, b_ids = (pc.if_else(is_usable, ids, pa.scalar([], ids.type)) for ids in (a_ids, b_ids))
         steps = merge_in_step(sides[0].ends(a_ids), sides[1].ends(b_ids), _edges(a_ids), _edges(b_ids))
         codes, link_edges = text_bytes(steps)
@@ -88,10 +91,16 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
 
 
 def _per_alignment(function: Callable[[Links], pa.Array], result_ddl: str) -> Column:
-    def apply(rows: pa.StructArray) -> pa.Array:
-        return function(Links.of(**dict(zip(_ALIGNMENT, rows.flatten(), strict=True))))
+    """Not an iterator function, so that several of these in one query share a single transfer of the ids."""
+    result_type = DataType.fromDDL(result_ddl)
+    arrow_type = to_arrow_type(result_type)
 
-    return map_slices(apply, result_ddl, F.struct(*_ALIGNMENT), _LINKS_AT_ONCE)
+    @F.arrow_udf(result_type)
+    def apply(rows: pa.Array) -> pa.Array:
+        results = (function(Links.of(*own.flatten())) for own in slices(rows, _LINKS_AT_ONCE))
+        return pa.concat_arrays([result.cast(arrow_type) for result in results])
+
+    return apply(F.struct(*_ALIGNMENT))
 
 
 def links() -> Column:
@@ -114,6 +123,16 @@ def groups() -> Column:
     return _per_alignment(Links.written_groups, "string")
 
 
+def groups_digest() -> Column:
+    """The SHA-256 of ``groups``, taken where that long text is written; empty if the row has no tokens."""
+
+    def digest(own: Links) -> pa.Array:
+        texts = own.written_groups().to_numpy(zero_copy_only=False)
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in texts], pa.string())
+
+    return _per_alignment(digest, "string")
+
+
 def count_pairs(aligned: DataFrame) -> DataFrame:
     """Each linked ``a_id`` and ``b_id``, the ``documents`` that link them, and whether that ``is_best`` for the a_id.
 
@@ -122,7 +141,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "steps", _LINKS_AT_ONCE):
-            own = Links.of(**dict(zip(_ALIGNMENT, rows.columns, strict=True)))
+            own = Links.of(*rows.columns)
             coded = pa.array(own.pairs()).dictionary_encode()
             held = sorted_distinct(owners_of(own.edges) << 32 | coded.indices.to_numpy()) & (2**32 - 1)
             yield pa.record_batch({"pair": coded.dictionary, "documents": np.bincount(held)})

@@ -50,7 +50,7 @@ class Links(NamedTuple):
     edges: np.ndarray
 
     @classmethod
-    def of(cls, a_ids: pa.ListArray, b_ids: pa.ListArray, steps: pa.Array) -> "Links":
+    def of(cls, steps: pa.Array, a_ids: pa.ListArray, b_ids: pa.ListArray) -> "Links":
         steps, edges = text_bytes(steps)
 
         def under_pointer(ids: pa.ListArray, side: int) -> np.ndarray:

@@ -7,7 +7,7 @@ and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.llm.alignment import align_tokens, count_pairs, groups, weigh_links
+from airledger.llm.alignment import align_tokens, count_pairs, groups_digest, weigh_links
 from airledger.llm.bpe import BytePairCodec, encode
 from airledger.llm.encoders import (
     BYTE_LEVEL_FILE,
@@ -158,8 +158,7 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     aligned = materialize(align_tokens(docs, a, b).drop("text"))
     pairs = materialize(count_pairs(aligned))
-    return weigh_links(aligned.withColumn("digest", F.sha2(groups(), 256)), pairs).selectExpr(
+    return weigh_links(aligned.withColumn("groups_sha256", groups_digest()), pairs).selectExpr(
         *("doc_id", "bigint(size(a_ids)) AS n_a", "bigint(size(b_ids)) AS n_b", "n_groups"),
-        *("bigint(length(steps)) AS n_links", "n_best", "count_sum"),
-        "IF(n_groups = 0, '', digest) AS groups_sha256",
+        *("bigint(length(steps)) AS n_links", "n_best", "count_sum", "groups_sha256"),
     )
