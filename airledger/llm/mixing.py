@@ -4,7 +4,7 @@
 2. Each output shard draws from a multinomial how many of its slots every source fills.
 3. A source's n-th slot takes the block that a pseudorandom permutation maps n to. Each pass over the source, an
    epoch, has a permutation of its own, so no block is repeated before all others were used.
-4. Slots and blocks are joined by source and block index.
+4. Slots and blocks are joined by source and block index. A source's last slot takes only the words still due.
 
 All of that works on word counts. Texts are touched again only when the mixed documents or blocks are asked for.
 """
@@ -36,7 +36,7 @@ class SourceMix:
 
     ``weights`` maps each source to its weight (0 if it's missing), or is a pattern that repeats over the sources in
     code point order, null last. No source is used more than ``max_epochs`` times; what it can't supply is shared
-    out among the others by weight. Each source ends within half a block of its target, and the same ``seed`` gives
+    out among the others by weight. Each source gives its target to the nearest word, and the same ``seed`` gives
     the same mix however the input is partitioned.
 
     A null or wordless text has size 0 and is never taken. The null source is a source like any other, ids may be
@@ -77,7 +77,7 @@ class SourceMix:
 
         schedule = Schedule(sizes, targets, block_words, shard_blocks, seed)
         self.slots = spark.range(schedule.shards).mapInArrow(
-            schedule.fill, "shard bigint, slot int, source_no int, epoch int, block bigint"
+            schedule.fill, "shard bigint, slot int, source_no int, epoch int, block bigint, slot_words int"
         )
 
     def pieces(self) -> DataFrame:
@@ -88,9 +88,10 @@ class SourceMix:
             self._laid_out.where("size > 0")
             .selectExpr("row_key", "doc_id", "source", "source_no", "start", "size", blocks)
             .withColumn("first_word", F.expr(f"int(greatest(block * {length} - start, 0))"))
-            .withColumn("n_words", F.expr(f"int(least((block + 1) * {length} - start, size)) - first_word"))
             # The planner sizes the slots by the shard numbers that they come from, and would broadcast them.
             .join(self.slots.hint("merge"), ["source_no", "block"])
+            .withColumn("n_words", F.expr(f"int(least(block * {length} + slot_words - start, size)) - first_word"))
+            .where("n_words > 0")
         )
 
     def usage(self) -> DataFrame:
@@ -131,12 +132,12 @@ class Schedule:
     """Which block fills each slot. Any task can work out any shard by itself, and again after a failure."""
 
     def __init__(self, sizes: list[int], targets: list[Fraction], block_words: int, shard_blocks: int, seed: int):
-        self._shard_blocks, self._seed = shard_blocks, seed
+        self._block_words, self._shard_blocks, self._seed = block_words, shard_blocks, seed
         self._full_blocks = np.array(sizes, np.int64) // block_words
         self._blocks = -(-np.array(sizes, np.int64) // block_words)
-        passes = [divmod(target, size or 1) for target, size in zip(targets, sizes, strict=True)]
-        quotas = [epochs * blocks + round(rest / block_words) for (epochs, rest), blocks in zip(passes, self._blocks)]
-        self.quotas = np.array(quotas, np.int64)
+        epochs, rests = np.divmod(np.array(list(map(round, targets)), np.int64), np.array(sizes, np.int64).clip(1))
+        self.quotas = epochs * self._blocks - (-rests // block_words)
+        self._last_words = (rests - 1) % block_words + 1
         self.shards = ceil(self.quotas.sum() / shard_blocks)
 
     def source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +160,9 @@ class Schedule:
         for shard in (number for batch in batches for number in batch["id"].to_pylist()):
             before, counts = self.source_counts(shard)
             source = np.repeat(np.arange(len(counts)), counts)
-            epoch, block = np.divmod(ranges(before, counts), self._blocks[source])
+            turn = ranges(before, counts)
+            epoch, block = np.divmod(turn, self._blocks[source])
+            words = np.where(turn == self.quotas[source] - 1, self._last_words[source], self._block_words)
             # A source's short last block stays last, so that an unfinished epoch takes only full ones.
             full = block < self._full_blocks[source]
             keys = scramble(scramble((source << 32 | epoch).astype(np.uint64)) + np.uint64(self._seed))
@@ -170,6 +173,7 @@ class Schedule:
                 "source_no": source.astype(np.int32),
                 "epoch": epoch.astype(np.int32),
                 "block": block,
+                "slot_words": words.astype(np.int32),
             })
 
 

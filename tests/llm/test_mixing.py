@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airledger.llm.mixing import BLOCK_WORDS, Schedule, SourceMix, capped_targets, permute
+from airledger.llm.mixing import Schedule, SourceMix, capped_targets, permute
 from airledger.llm.queries import source_mix_usage
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, rows_of, with_clashes
 from tests.support import bag, frame, many_tasks, tuples
@@ -47,17 +47,33 @@ def test_shards_vary_like_multinomials_and_add_up_to_the_quotas():
     assert 0.5 < counts[:-1, 0].var() / (500 * 0.4 * 0.6) < 3
 
 
-def assert_near_targets(usage, block_words):
+def assert_near_targets(usage):
     assert usage.where("taken > 3 * size").isEmpty()
     totals = usage.groupBy("source", "source_size", "target").agg(F.sum("size"), F.sum("taken"))
     rows = tuples(totals.orderBy(F.asc_nulls_last("source")))
     targets = reshared([row[3] for row in rows], ([5, 2, 1] * len(rows))[: len(rows)])
     for (_, source_size, target, size, taken), expected in zip(rows, targets, strict=True):
-        assert source_size == size and target == pytest.approx(expected) and abs(taken - target) <= block_words / 2
+        assert source_size == size and target == pytest.approx(expected) and abs(taken - target) <= 0.5
 
 
-def test_the_sample_is_mixed_to_within_half_a_block(spark, medium_dir):
-    assert_near_targets(source_mix_usage(spark, medium_dir), BLOCK_WORDS)
+def test_the_sample_is_mixed_to_the_nearest_word(spark, medium_dir):
+    assert_near_targets(source_mix_usage(spark, medium_dir))
+
+
+def test_sources_smaller_than_a_block_get_their_words(spark):
+    docs = frame(spark, DOCUMENTS, rows_of(["word " * 50] * 60, [f"{number:02d}" for number in range(30)]))
+    assert_near_targets(SourceMix(docs).usage())
+
+
+def test_usage_equals_dealing_out_the_blocks_word_by_word(spark):
+    rng = random.Random(20)
+    docs = frame(spark, DOCUMENTS, rows_of(["w " * rng.choice([0, 1, 7, 40]) for _ in range(90)], [*"abbbbbb", None]))
+    mix, holders, taken = SourceMix(docs, block_words=16, shard_blocks=20), {}, Counter()
+    for source_no, _, size, doc_id in sorted(tuples(mix._laid_out, "source_no", "start", "size", "doc_id")):
+        holders.setdefault(source_no, []).extend([doc_id] * size)
+    for source_no, block, words in tuples(mix.slots, "source_no", "block", "slot_words"):
+        taken.update(holders[source_no][16 * block :][:words])
+    assert Counter(dict(tuples(mix.usage(), "doc_id", "taken"))) == taken
 
 
 def test_usage_documents_and_blocks_hold_the_same_words(spark):
@@ -66,7 +82,7 @@ def test_usage_documents_and_blocks_hold_the_same_words(spark):
     docs = frame(spark, DOCUMENTS, rows_of(texts, ["B", *"aaaaaaaaaaaa", "é", "é", None, None, None, None]))
     options = {"block_words": 16, "shard_blocks": 50}
     mix = SourceMix(docs, **options)
-    assert_near_targets(mix.usage(), 16)
+    assert_near_targets(mix.usage())
 
     blocks = [(shard, slot, "\n".join(texts).split()) for shard, slot, *_, texts in tuples(mix.blocks())]
     assert sorted(shard * 50 + slot for shard, slot, _ in blocks) == list(range(len(blocks)))
