@@ -4,6 +4,10 @@ A block is a paragraph: the lines between two that have no word. Its tokens are
 line wrapping, comment marks and punctuation don't matter, but word order does. Tokens that no template has can't
 add to any overlap and are left out at once.
 
+A template of several paragraphs meets blocks of several. Its ``span`` is the power of two that has room for a quarter
+more than its words, and such a block is all paragraphs that reach into two consecutive spans of a text. So some block
+holds the whole of any copy, however its paragraphs are broken.
+
 With the tokens ordered from the rarest in the corpus, a block that holds ``needed`` of a template's ``n`` tokens
 
 - has at least that many tokens (length filter),
@@ -15,6 +19,7 @@ from collections.abc import Iterable, Mapping
 from fractions import Fraction
 from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,7 @@ from airledger.llm.batches import (
     Words,
     list_array,
     map_slices,
+    ranges,
     sorted_distinct,
     split_words,
     struct_array,
@@ -40,7 +46,7 @@ THRESHOLD = 0.85
 _READING = """struct<
     n_words: bigint,
     phrases: array<struct<first_word: bigint, label: string>>,
-    blocks: array<struct<first_word: bigint, n_words: bigint, tokens: array<bigint>>>
+    blocks: array<struct<first_word: bigint, n_words: bigint, span: bigint, tokens: array<bigint>>>
 >"""
 
 
@@ -63,21 +69,21 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    catalogue = _Catalogue(list(templates), phrases)
+    catalogue = _Catalogue(list(templates), phrases, Fraction(threshold).limit_denominator(10**6))
     reading = map_slices(catalogue.read, _READING, F.col("text")).alias("reading")
     # Written down, because the serial numbers must be the same for all of their readers.
     rows = materialize(
         docs.select("doc_id", reading).select(F.monotonically_increasing_id().alias("serial"), "doc_id", "reading.*")
     )
     blocks = rows.selectExpr("serial", "inline(blocks)")
-    frequencies = dict(blocks.selectExpr("explode(tokens) AS token").groupBy("token").count().collect())
-    ranks, prefixes = catalogue.prefix_index(frequencies, Fraction(threshold).limit_denominator(10**6))
+    frequencies = blocks.where("span = 0").selectExpr("explode(tokens) AS token").groupBy("token").count()
+    ranks, prefixes = catalogue.prefix_index(dict(frequencies.collect()))
     rank_of = F.expr(f"array({', '.join(map(str, ranks))})")
 
     notices = (
         blocks.withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: rank_of[token.cast("int")])))
-        .selectExpr("serial", "first_word", "n_words", "ranks", "posexplode(ranks) AS (position, rank)")
-        .join(F.broadcast(docs.sparkSession.createDataFrame(prefixes)), "rank")
+        .selectExpr("serial", "first_word", "n_words", "span", "ranks", "posexplode(ranks) AS (position, rank)")
+        .join(F.broadcast(docs.sparkSession.createDataFrame(prefixes)), ["span", "rank"])
         .where("size(ranks) >= needed AND size(ranks) - position >= needed")
         # A pair that shares several prefix tokens is verified at the first of them.
         .where("NOT arrays_overlap(ranks, slice(template, 1, template_position))")
@@ -92,11 +98,19 @@ def scan_licenses(
     )
 
 
+class _Template(NamedTuple):
+    label: str
+    tokens: np.ndarray
+    needed: int
+    span: int
+
+
 class _Catalogue:
     """The templates and phrases, coded by the vocabulary that they have together."""
 
-    def __init__(self, templates: list[tuple[str, str]], phrases: Mapping[str, str]):
-        words = split_words(pa.array([*(text for _, text in templates), *phrases], pa.string()), AT_PUNCTUATION)
+    def __init__(self, templates: list[tuple[str, str]], phrases: Mapping[str, str], threshold: Fraction):
+        texts = pa.array([*(text for _, text in templates), *phrases], pa.string())
+        words = split_words(texts, AT_PUNCTUATION)
         coded = [words.codes[start:stop].astype(np.int64) for start, stop in pairwise(words.edges)]
         self._vocabulary = words.vocabulary
         self._phrases, self._phrase_labels = coded[len(templates) :], pa.array(list(phrases.values()), pa.string())
@@ -104,18 +118,21 @@ class _Catalogue:
         if not pairs or not all(map(len, [*pairs, *self._phrases])):
             raise ValueError("There must be a template, two words in every template and one in every phrase")
         self._pairs = sorted_distinct(np.concatenate(pairs))
-        self._templates = [(label, np.searchsorted(self._pairs, own)) for (label, _), own in zip(templates, pairs)]
-
-    def prefix_index(self, frequencies: Mapping[int, int], threshold: Fraction) -> tuple[np.ndarray, pa.Table]:
+        paragraphs = np.diff(np.searchsorted(_paragraph_edges(texts, words), words.edges))
+        spans = [2 ** (len(codes) * 5 // 4).bit_length() if count > 1 else 0 for codes, count in zip(coded, paragraphs)]
+        self._templates = [
+            _Template(label, np.searchsorted(self._pairs, own), ceil(threshold * len(own)), span)
+            for (label, _), own, span in zip(templates, pairs, spans)
+        ]
+
+    def prefix_index(self, frequencies: Mapping[int, int]) -> tuple[np.ndarray, pa.Table]:
         """Each token's rank from the rarest, and a row for every token of every template's prefix."""
         rarest_first = np.argsort([frequencies.get(token, 0) for token in range(len(self._pairs))], kind="stable")
         ranks, rows = np.argsort(rarest_first), []
-        for label, tokens in self._templates:
-            template, needed = sorted(ranks[tokens].tolist()), ceil(threshold * len(tokens))
-            rows += [
-                {"rank": rank, "template_position": position, "label": label, "template": template, "needed": needed}
-                for position, rank in enumerate(template[: len(template) - needed + 1])
-            ]
+        for label, tokens, needed, span in self._templates:
+            own = {"label": label, "template": sorted(ranks[tokens].tolist()), "needed": needed, "span": span}
+            prefix = own["template"][: len(tokens) - needed + 1]
+            rows += [{"rank": rank, "template_position": position, **own} for position, rank in enumerate(prefix)]
         return ranks, pa.Table.from_pylist(rows)
 
     def read(self, texts: pa.Array) -> pa.Array:
@@ -124,7 +141,7 @@ class _Catalogue:
         return struct_array(
             n_words=np.diff(words.edges),
             phrases=self._find_phrases(known, words.edges),
-            blocks=self._find_blocks(known, words.edges, _block_edges(texts, words)),
+            blocks=self._find_blocks(known, words.edges, _paragraph_edges(texts, words)),
         )
 
     def _find_phrases(self, known: np.ndarray, text_edges: np.ndarray) -> pa.Array:
@@ -137,19 +154,42 @@ class _Catalogue:
         starts, numbers = np.divmod(np.sort(np.concatenate(found)), 2**32)
         return _by_text(starts, text_edges, label=self._phrase_labels.take(numbers))
 
-    def _find_blocks(self, known: np.ndarray, text_edges: np.ndarray, block_edges: np.ndarray) -> pa.Array:
-        starts = _with_room(np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0)), 2, block_edges)
-        pairs = known[starts].astype(np.int64) << 32 | known[starts + 1]
+    def _find_blocks(self, known: np.ndarray, text_edges: np.ndarray, paragraph_edges: np.ndarray) -> pa.Array:
+        hits = np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0))
+        pairs = known[hits].astype(np.int64) << 32 | known[hits + 1]
         tokens = pc.index_in(pairs, pa.array(self._pairs)).fill_null(-1).to_numpy()
-        block_of = np.searchsorted(block_edges, starts, "right") - 1
-        block_of, tokens = np.divmod(sorted_distinct((block_of << 32 | tokens)[tokens >= 0]), 2**32)
-        blocks, firsts = np.unique(block_of, return_index=True)
-        token_lists = list_array(tokens, np.append(firsts, len(tokens)))
-        return _by_text(block_edges[blocks], text_edges, n_words=np.diff(block_edges)[blocks], tokens=token_lists)
-
-
-def _block_edges(texts: pa.Array, words: Words) -> np.ndarray:
-    """A block begins with each text, and at each word that has two line breaks between it and the one before."""
+        hits, tokens = hits[tokens >= 0], tokens[tokens >= 0]
+
+        # Every paragraph with a token counts for the frequencies. Longer blocks meet the length filter at once.
+        fewest_hits = {own.span: own.needed for own in sorted(self._templates, key=lambda own: -own.needed)} | {0: 1}
+        blocks = []
+        for span, fewest in fewest_hits.items():
+            start, stop = _blocks(text_edges, paragraph_edges, span)
+            low, high = np.searchsorted(hits, [start, stop - 1])
+            blocks.append(np.stack([start, stop, np.full(len(start), span), low, high])[:, high - low >= fewest])
+        blocks = np.hstack(blocks)
+        start, stop, span, low, high = blocks[:, np.argsort(blocks[0], kind="stable")]
+        held = np.repeat(np.arange(len(start)), high - low) << 32 | tokens[ranges(low, high - low)]
+        block_of, tokens = np.divmod(sorted_distinct(held), 2**32)
+        token_lists = list_array(tokens, np.searchsorted(block_of, np.arange(len(start) + 1)))
+        return _by_text(start, text_edges, n_words=stop - start, span=span, tokens=token_lists)
+
+
+def _blocks(text_edges: np.ndarray, paragraph_edges: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the distinct blocks for templates of this span start and stop."""
+    if not span:
+        return paragraph_edges[:-1], paragraph_edges[1:]
+    counts = -(-np.diff(text_edges) // span)
+    firsts = np.repeat(text_edges[:-1], counts) + span * ranges(np.zeros_like(counts), counts)
+    lasts = np.minimum(firsts + 2 * span, np.repeat(text_edges[1:], counts))
+    start = paragraph_edges[np.searchsorted(paragraph_edges, firsts, "right") - 1]
+    stop = paragraph_edges[np.searchsorted(paragraph_edges, lasts)]
+    is_new = np.diff(start + stop, prepend=-1) > 0
+    return start[is_new], stop[is_new]
+
+
+def _paragraph_edges(texts: pa.Array, words: Words) -> np.ndarray:
+    """One begins with each text, and at each word that has two line breaks between it and the one before."""
     next_word = np.searchsorted(words.byte_starts, np.flatnonzero(text_bytes(texts)[0] == ord("\n")))
     return sorted_distinct(np.append(words.edges, next_word[1:][np.diff(next_word) == 0]))
 

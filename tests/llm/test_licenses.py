@@ -2,11 +2,11 @@ import random
 import re
 import textwrap
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 
 import pytest
 
-from airledger.llm.license_templates import TEMPLATES
+from airledger.llm.license_templates import NOTICES, PHRASES, TEMPLATES
 from airledger.llm.licenses import scan_licenses
 from airledger.llm.queries import license_labels
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, rows_of, with_clashes, write_corpus
@@ -17,15 +17,31 @@ def words_of(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower())
 
 
+def paragraphs_of(text):
+    """The text's words, and the range of them that each paragraph has."""
+    words, bounds = [], []
+    for has_words, lines in groupby(map(words_of, (text or "").split("\n")), bool):
+        own = [word for line in lines for word in line]
+        bounds += [(len(words), len(words) + len(own))] * has_words
+        words += own
+    return words, bounds
+
+
+def blocks_for(template, words, paragraphs):
+    if len(paragraphs_of(template)[1]) == 1:
+        return paragraphs
+    span = next(2**power for power in count() if 2**power > len(words_of(template)) * 5 // 4)
+    runs = ([own for own in paragraphs if at < own[1] and own[0] < at + 2 * span] for at in range(0, len(words), span))
+    return {(run[0][0], run[-1][1]) for run in runs}
+
+
 def brute_force(text, threshold):
-    notices, start = [], 0
-    for _, lines in groupby(map(words_of, (text or "").split("\n")), bool):
-        block = [word for line in lines for word in line]
-        for label, template in TEMPLATES:
-            tokens = set(pairwise(words_of(template)))
-            if (share := Fraction(len(tokens.intersection(pairwise(block))), len(tokens))) >= threshold:
-                notices.append((start, len(block), label, float(share)))
-        start += len(block)
+    notices, (words, paragraphs) = [], paragraphs_of(text)
+    for label, template in TEMPLATES:
+        tokens = set(pairwise(words_of(template)))
+        for start, stop in blocks_for(template, words, paragraphs):
+            if (share := Fraction(len(tokens.intersection(pairwise(words[start:stop]))), len(tokens))) >= threshold:
+                notices.append((start, stop - start, label, float(share)))
     return sorted(notices)
 
 
@@ -45,12 +61,41 @@ def test_filters_lose_no_block(spark, threshold):
     assert sum(map(len, found.values())) > 50
 
 
+def test_whole_wrapped_and_altered_notices_are_found_anywhere_in_a_text(spark):
+    rng, cases = random.Random(21), []
+    for label, notice in NOTICES.items():
+        # Copies that are damaged on purpose.
+        altered = "\n\n".join(edited(rng, paragraph, 1) for paragraph in notice.split("\n\n"))
+        for copy in (notice, "\n#\n# ".join(textwrap.wrap(notice, 60)), altered):
+            cases.append((label, f"{prose(rng, rng.randrange(700))}\n\n{copy}\n\n{prose(rng, 300)}"))
+    labels, texts = zip(*cases)
+    found = dict(scan_licenses(documents(spark, texts)).select("doc_id", "notices").collect())
+    assert found == {at: brute_force(text, Fraction(17, 20)) for at, text in enumerate(texts)}
+    assert all(own in {hit.label for hit in found[at]} for at, own in enumerate(labels) if "\n\n" in NOTICES[own])
+
+
+def test_phrases_equal_looking_at_every_word(spark, tmp_path):
+    rng, expected = random.Random(22), []
+    pieces = ["CC", "by", "cc-by", "all rights", "Reserved", "general", "public\n\nlicense", "é", "by2"]
+    texts = [*ODD_TEXTS, *(" ".join(rng.choices(pieces, k=20)) for _ in range(100))]
+    for doc_id, words in enumerate(words_of(text or "") for text in texts):
+        phrases = [(words_of(phrase), label) for phrase, label in PHRASES.items()]
+        hits = {at: label for at in range(len(words)) for own, label in phrases if words[at : at + len(own)] == own}
+        places = min(hits, default=None), max(hits, default=None)
+        expected.append((doc_id, len(words), len(hits), *places, ",".join(sorted(set(hits.values())))))
+    assert sorted(row[:6] for row in tuples(license_labels(spark, write_corpus(tmp_path, rows_of(texts))))) == expected
+
+
 def test_short_notices_get_their_exact_license(spark, tmp_path):
     expected = {
         "Licensed under CC BY-NC 4.0.": ("cc-by", "cc-by,cc-by-nc", 1.0),
         "Under the GNU General Public License, version 3.": ("gpl", "gpl,gpl-3.0", 1.0),
         "Released under the MIT License. All rights reserved.": ("reserved", "mit,reserved", 1.0),
         "// SPDX-License-Identifier: Apache-2.0": ("", "apache-2.0", 1.0),
+        "CC BY-NC-SA 4.0 or CC BY-NC-ND 4.0": ("cc-by", "cc-by,cc-by-nc,cc-by-nc-nd,cc-by-nc-sa", 1.0),
+        "MIT License\n\nCopyright": ("", "mit", 1.0),
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ("", "lgpl-2.1", 1.0),
+        "SPDX-License-Identifier: AGPL-3.0-only\n\nSPDX-License-Identifier: MPL-2.0": ("", "agpl-3.0,mpl-2.0", 1.0),
         "The license that MIT gave the general public, version 2.": ("", "", 0.0),
     }
     labels = license_labels(spark, write_corpus(tmp_path, rows_of(expected))).orderBy("doc_id")
