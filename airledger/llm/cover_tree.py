@@ -15,6 +15,9 @@ from airledger.llm.batches import ranges
 LEAF_SIZE = 64
 NO_SCORE = np.iinfo(np.int64).min + 1
 
+# A score that is too large for a long, in either direction, counts as this much.
+OVERFLOW = 2**63 - 2
+
 # Bounds are widened by this share of their terms, far more than rounding can take from them.
 SLACK = 1e-9
 
@@ -42,9 +45,11 @@ class CoverTree(NamedTuple):
     children: np.ndarray
 
     def to_bytes(self) -> bytes:
-        narrow = np.min_scalar_type(-int(np.abs(self.vectors).max(initial=0)) - 1)
-        packed = io.BytesIO()
-        np.savez(packed, *self._replace(vectors=self.vectors.astype(narrow), center=self.center.astype(narrow)))
+        packed, tree = io.BytesIO(), self
+        if (largest := np.abs(self.vectors, dtype=np.float64).max(initial=0)) < 2**31:
+            narrow = np.min_scalar_type(-int(largest) - 1)
+            tree = self._replace(vectors=self.vectors.astype(narrow), center=self.center.astype(narrow))
+        np.savez(packed, *tree)
         return packed.getvalue()
 
     @classmethod
@@ -97,12 +102,18 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int = LEAF_SIZE)
     return CoverTree(ids[order], vectors[order], *map(np.array, zip(*nodes, strict=True)))
 
 
-def search_trees(queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None) -> Neighbours:
+def search_trees(
+    queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None, earlier: Neighbours | None = None
+) -> Neighbours:
     """Each query's ``k`` highest inner products with vectors of another id, ties going to the smaller id.
 
-    ``floors`` are k-th scores that the queries have reached elsewhere; nothing lower is looked for.
+    ``floors`` are k-th scores that the queries have reached elsewhere; nothing lower is looked for. The search goes on
+    from the ``earlier`` neighbours in other data, if there are any.
     """
     search = _Search(queries, data, k, floors)
+    if earlier:
+        search.scores, search.ids, search.computed = earlier.scores.copy(), earlier.ids.copy(), earlier.scores_computed
+        search.floors = np.maximum(search.floors, earlier.scores[:, -1])
     pending = [(0, np.zeros(1, np.int64))]
     while pending:
         node, rivals = pending.pop()
@@ -122,9 +133,6 @@ class _Search:
         self.floors = np.full(len(queries.ids), NO_SCORE) if floors is None else floors.copy()
         self.computed = 0
         self._lengths = np.linalg.norm(data.center, axis=1)
-        longest = [np.linalg.norm(tree.center[0]) + tree.radius[0] for tree in (queries, data)]
-        # Floating point is much faster, and exact while every sum fits its 53 bits.
-        self._exact_type = np.float64 if longest[0] * longest[1] < 2**52 else np.int64
 
     def _rows(self, node: int) -> slice:
         return slice(self.queries.start[node], self.queries.start[node] + self.queries.size[node])
@@ -137,6 +145,7 @@ class _Search:
         while True:
             reach = (length + radius) * (self._lengths[rivals] + data.radius[rivals])
             bounds = data.center[rivals] @ center - length * self._lengths[rivals] + reach * (1 + SLACK)
+            bounds = np.maximum(bounds, NO_SCORE)
             rivals, bounds = rivals[bounds >= worst], bounds[bounds >= worst]
             wide = (data.children[rivals] > 0) & (data.radius[rivals] > widest)
             if not wide.any():
@@ -148,12 +157,11 @@ class _Search:
         rows, best_first = self._rows(node), np.argsort(-bounds)
         sizes = self.data.size[leaves[best_first]]
         places, bounds = ranges(self.data.start[leaves[best_first]], sizes), np.repeat(bounds[best_first], sizes)
-        queries = self.queries.vectors[rows].astype(self._exact_type)
+        queries = self.queries.vectors[rows]
         done, step = 0, 4 * self.k
         while done < len(places) and bounds[done] >= self.floors[rows].min():
             batch = places[done : done + step]
-            scores = (queries @ self.data.vectors[batch].astype(self._exact_type).T).astype(np.int64)
-            self._admit(rows, scores, self.data.ids[batch])
+            self._admit(rows, _exact_scores(queries, self.data.vectors[batch]), self.data.ids[batch])
             done, step = done + step, max(min(2 * step, _BATCH_SCORES // len(queries)), step)
 
     def _admit(self, rows: slice, scores: np.ndarray, ids: np.ndarray) -> None:
@@ -169,6 +177,18 @@ class _Search:
         self.floors[rows] = np.maximum(self.floors[rows], self.scores[rows, -1])
 
 
+def _exact_scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """All inner products, in the fastest arithmetic that holds every partial sum."""
+    left, right = queries.astype(np.float64), data.astype(np.float64)
+    reach = np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max()
+    if reach < 2**52:
+        return (left @ right.T).astype(np.int64)
+    if reach < 2**62:
+        return queries.astype(np.int64) @ data.astype(np.int64).T
+    unbounded = np.frompyfunc(int, 1, 1)
+    return (unbounded(queries) @ unbounded(data).T).clip(-OVERFLOW, OVERFLOW).astype(np.int64)
+
+
 def _distances(points: np.ndarray, center: np.ndarray) -> np.ndarray:
     offsets = points - center
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))

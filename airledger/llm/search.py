@@ -3,9 +3,9 @@
 One set of centers divides both sides into cells, the top level of the trees. A cell is cut into blocks of bounded
 size, and each block becomes a cover tree. A query block first searches one data block of its own cell, which gives
 every query a k-th score to beat. It then meets only those other blocks whose covering ball could hold a better one.
+Those pairs are dealt out in tiles, within which each data block raises the scores that the next one has to beat.
 """
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -13,70 +13,97 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import list_array, map_slices
-from airledger.llm.cover_tree import LEAF_SIZE, NO_SCORE, SLACK, CoverTree, build_tree, cover, search_trees
+from airledger.llm.batches import map_slices
+from airledger.llm.cover_tree import (
+    LEAF_SIZE,
+    NO_SCORE,
+    OVERFLOW,
+    SLACK,
+    CoverTree,
+    Neighbours,
+    build_tree,
+    cover,
+    search_trees,
+)
 from airledger.llm.frames import hash_sample
 from airledger.operators.joins import deal_out, join_on
 from airledger.operators.ranking import top_rows
 from airledger.sources.scratch import materialize
 
 BLOCK_ROWS = 8192
+TILE_ROWS = 1 << 17
+
+# A block is numbered by its cell and its part of that cell, and the first part is the cell's home.
+_HOME = "shiftleft(bigint(cell), 32)"
 
 # The top level is fitted on a sample. It only decides how much is pruned; every row is indexed and searched.
 MAX_CELLS = 1024
 SAMPLE_PER_CELL = 16
 
-_TREES = "cell int, part int, center array<double>, radius double, tree binary"
-_FOUND = "cell int, part int, floors array<bigint>, query_id array<bigint>, vec_id array<bigint>, score array<bigint>"
+_TREES = "cell int, block bigint, center array<double>, radius double, tree binary"
+_FOUND = "block bigint, floors array<bigint>, query_id array<bigint>, vec_id array<bigint>, score array<bigint>"
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component, or null for one that is null, not finite or too large for a long."""
+    """``floor(scale * x)`` of each component, as a double, since a long can't hold every one."""
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(vector, component)
 
 
 def top_k(
-    queries: DataFrame, data: DataFrame, k: int = 20, block_rows: int = BLOCK_ROWS, leaf_size: int = LEAF_SIZE
+    queries: DataFrame,
+    data: DataFrame,
+    k: int = 20,
+    block_rows: int = BLOCK_ROWS,
+    leaf_size: int = LEAF_SIZE,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both sides have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query never finds its own
-    id, ties go to the smaller id, and with fewer than ``k`` candidates all are returned. A row takes no part if its
-    id, its vector or a component is null, or if its length is 2**31 or more, so that a score might overflow. Short
-    vectors are padded with zeros. Data rows that share an id are candidates each; of queries that do, the least
-    vector is used. An empty side gives an empty result.
+    Both sides have a ``vec_id`` and a ``vector`` of whole numbers of any size, as integers or doubles; other columns
+    are ignored. A query never finds its own id, ties go to the smaller id, and with fewer than ``k`` candidates all
+    are returned. Scores are exact, and the job fails if one that it would return is too large for a long.
+
+    A row takes no part if its id or vector is null, or a component is null or not finite. Short vectors are padded
+    with zeros. Data rows that share an id are candidates each; of queries that do, the least vector is used. An empty
+    side gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be positive")
     data = materialize(_usable(data))
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    width = data.union(queries).select(F.max(F.size("vector"))).first()[0] or 1
-    centers = _fit_centers(data, width, min(ceil(data.count() / block_rows), MAX_CELLS))
+    width, data_rows = data.union(queries).select(F.max(F.size("vector"))).first()[0] or 1, data.count()
+    centers = _fit_centers(data, width, min(ceil(data_rows / block_rows), MAX_CELLS))
     query_trees, data_trees = (_index(side, centers, block_rows, leaf_size) for side in (queries, data))
     data_trees = data_trees.toDF(*(f"data_{name}" for name in data_trees.columns))
 
-    at_home = query_trees.join(data_trees.where("data_part = 0"), F.expr("cell = data_cell"))
-    first = materialize(_search(at_home.withColumn("floors", F.lit(None).cast("array<bigint>")), k))
-    # A center may have lost even its own vector to a rounding error, so a cell can be without data.
-    primed = query_trees.join(first.select("cell", "part", "floors"), ["cell", "part"], "left")
-    elsewhere = (
-        deal_out(_promising_pairs(primed, data_trees, len(centers)), "cell", "part")
-        .join(primed.select("cell", "part", "tree", "floors"), ["cell", "part"])
-        .join(data_trees, ["data_cell", "data_part"])
-    )
-    found = first.union(_search(elsewhere, k)).selectExpr("inline(arrays_zip(query_id, vec_id, score))")
+    at_home = query_trees.selectExpr("block AS tile", "block", f"{_HOME} AS data_block", "0D AS bound")
+    unprimed = query_trees.withColumn("floors", F.lit(None).cast("array<bigint>"))
+    first = materialize(_search(at_home, unprimed, data_trees, k))
+    primed = query_trees.join(first.select("block", "floors"), "block")
+
+    query_tiles = queries.count() // tile_rows + 1
+    data_tiles = max(data_rows // tile_rows + 1, data.sparkSession.sparkContext.defaultParallelism // query_tiles)
+    tile = F.expr(f"pmod(xxhash64(block), {query_tiles}) * {data_tiles} + pmod(xxhash64(data_block), {data_tiles})")
+    elsewhere = materialize(_promising_pairs(primed, data_trees, len(centers)).withColumn("tile", tile))
+    found = first.union(_search(elsewhere, primed, data_trees, k))
+    found = found.selectExpr("inline(arrays_zip(query_id, vec_id, score))")
+
+    overflow = F.raise_error(F.format_string("The score of %d for query %d is too large", "vec_id", "query_id"))
+    score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(overflow).alias("score")
     ranked = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return ranked.select("query_id", "rank", "vec_id", score)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    return rows.where(F.col("vec_id").isNotNull() & (_dot("vector", "vector") < 2.0**62))
+    is_floating = rows.select("vector").dtypes[0][1] in ("array<float>", "array<double>")
+    vector = F.col("vector").cast("array<double>" if is_floating else "array<bigint>")
+    is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf"))
+    return rows.select(F.col("vec_id").cast("long"), vector).where(F.col("vec_id").isNotNull() & is_finite)
 
 
 def _dot(left: str, right: str) -> Column:
@@ -84,8 +111,9 @@ def _dot(left: str, right: str) -> Column:
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    components = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), width), components.dtype)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = components
     return matrix
 
 
@@ -108,18 +136,19 @@ def _index(rows: DataFrame, centers: np.ndarray, block_rows: int, leaf_size: int
         block = block.sort_by("vec_id")
         tree = build_tree(block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks(), width), leaf_size)
         root = {"center": [tree.center[0]], "radius": tree.radius[:1], "tree": [tree.to_bytes()]}
-        return pa.table({"cell": block["cell"][:1], "part": block["part"][:1], **root})
+        return pa.table({"cell": block["cell"][:1], "block": block["block"][:1], **root})
 
     cells = rows.withColumn("cell", map_slices(nearest_center, "int", F.col("vector")))
     parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
-    blocks = join_on(cells, parts, ["cell"]).withColumn("part", F.expr("int(pmod(xxhash64(vec_id, vector), parts))"))
-    return materialize(blocks.groupBy("cell", "part").applyInArrow(build, _TREES))
+    block = F.expr(f"{_HOME} + pmod(xxhash64(vec_id, vector), parts)")
+    blocks = join_on(cells, parts, ["cell"]).withColumn("block", block)
+    return materialize(blocks.groupBy("block").applyInArrow(build, _TREES))
 
 
 def _promising_pairs(queries: DataFrame, data: DataFrame, cells: int) -> DataFrame:
     """The pairs of blocks yet to be searched whose roots don't rule each other out. No tree is read for this."""
     queries = queries.select(
-        *("cell", "part", "center", "radius"),
+        *("cell", "block", "center", "radius"),
         F.sqrt(_dot("center", "center")).alias("length"),
         F.coalesce(F.array_min("floors"), F.lit(NO_SCORE)).alias("worst"),
         F.explode(F.sequence(F.lit(0), F.lit(cells - 1))).alias("data_cell"),
@@ -129,29 +158,31 @@ def _promising_pairs(queries: DataFrame, data: DataFrame, cells: int) -> DataFra
     return (
         deal_out(queries, "data_cell")
         .join(data, "data_cell")
-        .where("cell != data_cell OR data_part != 0")
-        .where(_dot("center", "data_center") + gain >= F.col("worst"))
-        .select("cell", "part", "data_cell", "data_part")
+        .withColumn("bound", F.greatest(_dot("center", "data_center") + gain, F.lit(float(NO_SCORE))))
+        .where(f"data_block != {_HOME} AND bound >= worst")
+        .select("block", "data_block", "bound")
     )
 
 
-def _search(pairs: DataFrame, k: int) -> DataFrame:
-    """For each pair of blocks, its queries' k-th scores and what they found."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            queries, data = (CoverTree.from_bytes(pair[name][0].as_py()) for name in ("tree", "data_tree"))
-            floors = pair["floors"].flatten().to_numpy() if pair["floors"][0].is_valid else None
-            scores, ids, _ = search_trees(queries, data, k, floors)
-            query, rank = np.nonzero(scores > NO_SCORE)
-            found = {
-                "floors": scores[:, -1].copy(),
-                "query_id": queries.ids[query],
-                "vec_id": ids[query, rank],
-                "score": scores[query, rank],
-            }
-            lists = {name: list_array(values, [0, len(values)]) for name, values in found.items()}
-            yield pa.record_batch({"cell": pair["cell"], "part": pair["part"], **lists})
-
-    pairs = pairs.select("cell", "part", "data_cell", "data_part", "tree", "data_tree", "floors")
-    return deal_out(pairs, "cell", "part", "data_cell", "data_part").mapInArrow(search, _FOUND)
+def _search(pairs: DataFrame, queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
+    """For each query block of each ``tile`` of pairs, its k-th scores and what it found. A tile gets each tree once."""
+
+    def search(query_blocks: pa.Table, data_blocks: pa.Table) -> pa.Table:
+        trees, rows = {row["data_block"]: CoverTree.from_bytes(row["data_tree"]) for row in data_blocks.to_pylist()}, []
+        for block in query_blocks.to_pylist():
+            own, floors = CoverTree.from_bytes(block["tree"]), block["floors"] and np.array(block["floors"])
+            found = Neighbours(np.full((len(own.ids), k), NO_SCORE), np.zeros((len(own.ids), k), np.int64), 0)
+            # A center may have lost even its own vector to a rounding error, so a cell can be without data.
+            for partner in filter(trees.__contains__, block["partners"]):
+                found = search_trees(own, trees[partner], k, floors, found)
+            query, rank = np.nonzero(found.scores > NO_SCORE)
+            lists = found.scores[:, -1], own.ids[query], found.ids[query, rank], found.scores[query, rank]
+            rows.append((block["block"], *lists))
+        return pa.table(list(map(list, zip(*rows))), ["block", "floors", "query_id", "vec_id", "score"])
+
+    best_first = F.sort_array(F.collect_list(F.struct("bound", "data_block")), asc=False)["data_block"]
+    asking = pairs.groupBy("tile", "block").agg(best_first.alias("partners"))
+    asking = asking.join(queries.select("block", "tree", "floors"), "block")
+    asked = pairs.selectExpr("tile AS data_tile", "data_block").distinct()
+    asked = deal_out(asked.join(data.select("data_block", "data_tree"), "data_block"), "data_tile")
+    return deal_out(asking, "tile").groupBy("tile").cogroup(asked.groupBy("data_tile")).applyInArrow(search, _FOUND)

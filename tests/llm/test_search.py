@@ -3,11 +3,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from airledger.llm import search
 from airledger.llm.cover_tree import CoverTree, build_tree, search_trees
+from airledger.llm.queries import nearest_vectors
 from airledger.llm.search import top_k
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import with_clashes, write_corpus
 from tests.support import tuples
 
 
@@ -43,12 +45,23 @@ def test_search_over_many_blocks_equals_brute_force(spark, kind):
 
 
 def test_odd_vectors(spark):
-    usable = [(1, [1, 2]), (2, []), (3, [5]), (3, [5]), (-4, [-1, -1, 9])]
-    rows = with_clashes(table(spark, [*usable, (None, [1]), (5, None), (6, [None]), (7, [2**40])]), "cell", "score")
+    usable = [(1, [1, 2]), (2, []), (3, [5]), (3, [5]), (-4, [-1, -1, 9]), (7, [2**40])]
+    rows = with_clashes(table(spark, [*usable, (None, [1]), (5, None), (6, [None])]), "cell", "score")
     assert sorted(tuples(top_k(rows, rows))) == brute_force(dict(usable).items(), usable, 20)
     assert top_k(rows, rows.limit(0)).isEmpty()
 
 
+def test_vectors_of_any_size_take_part_and_only_a_returned_overflow_fails(spark, tmp_path):
+    small = [(at, [at / 64, 0.0, 0.0]) for at in range(41, 60)]
+    giants = [(1, [4e7, 0.0, 0.0]), (2, [1.0, 2.0**100, -(2.0**100)]), (3, [-(2.0**120), 0.0, 0.0])]
+    vectors = [(0, [1.0, 1.0, 1.0]), *giants, *small]
+    whole = [(at, [int(64 * x) for x in vector]) for at, vector in vectors]
+    found = nearest_vectors(spark, write_corpus(tmp_path, vectors=vectors))
+    assert sorted(tuples(found)) == brute_force(whole[:1], whole, 20)
+    with pytest.raises(SparkRuntimeException, match="score of 3 for query 0 is too large"):
+        nearest_vectors(spark, write_corpus(tmp_path, vectors=vectors[:4])).collect()
+
+
 @pytest.mark.parametrize("kind", ["uniform", "clustered", "tied"])
 def test_a_tree_nests_covers_and_separates(kind):
     tree = CoverTree.from_bytes(build_tree(np.arange(600), vectors_of(kind), leaf_size=4).to_bytes())
@@ -67,10 +80,29 @@ def test_distant_nodes_are_pruned():
     assert found.scores_computed < 1000 * 4000 / 6
 
 
-def test_distant_blocks_never_meet(spark, monkeypatch):
-    pairs, run = [], search._search
-    monkeypatch.setattr(search, "_search", lambda rows, k: pairs.append(rows.count()) or run(rows, k))
+@pytest.fixture
+def searched_pairs(monkeypatch):
+    """The tile, query block and data block of each pair, for the search at home and the one elsewhere."""
+    waves, run = [], search._search
+
+    def record(pairs, *arguments):
+        waves.append(tuples(pairs, "tile", "block", "data_block"))
+        return run(pairs, *arguments)
+
+    monkeypatch.setattr(search, "_search", record)
+    return waves
+
+
+def test_distant_blocks_never_meet(spark, searched_pairs):
     data = table(spark, enumerate(vectors_of("clustered", 1600).tolist()))
     assert top_k(data, data, k=3, block_rows=100).count() == 4800
-    at_home, elsewhere = pairs
+    at_home, elsewhere = map(len, searched_pairs)
     assert elsewhere < at_home**2 / 5
+
+
+def test_a_data_tree_is_sent_once_for_each_tile_of_queries(spark, searched_pairs):
+    data = list(enumerate(vectors_of("uniform").tolist()))
+    found = top_k(table(spark, data[::5]), table(spark, data), k=3, block_rows=20, tile_rows=100)
+    assert sorted(tuples(found)) == brute_force(data[::5], data, 3)
+    tiles, _, data_blocks = zip(*searched_pairs[1])
+    assert len(set(zip(tiles, data_blocks))) <= 2 * len(set(data_blocks)) < len(data_blocks) / 5
