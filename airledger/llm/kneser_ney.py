@@ -1,7 +1,7 @@
 """Two Kneser-Ney models of how words are spelled, one per class, that back off to the same lower orders.
 
-An n-gram is ``ORDER`` bytes of a word in one integer, padded with zeros before the word and closed by a zero after
-it. Byte n-grams need no tokenizer for each language, and they relate a rare or inflected word to its stem.
+An n-gram is up to ``ORDER`` bytes of a word in one integer, padded with zeros before the word and closed by a zero
+after it. Byte n-grams need no tokenizer for each language, and they relate a rare or inflected word to its stem.
 
     P(byte | context, class) = max(count - D, 0) / total + backoff * P_shared(byte | shorter context)
 
@@ -11,124 +11,155 @@ gets much the same probability from both, and is little evidence for either.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import edges_of, owners_of, sorted_distinct, text_bytes
+from airledger.llm.batches import edges_of, owners_of, places_in, sorted_distinct, text_bytes
 
 ORDER = 7
 
-# A class's discount is above 1, so that an n-gram met in a single text is left wholly to the shared model.
-_CLASS_DISCOUNT = 1.5
 _SHARED_DISCOUNT = 0.75
 
-# Words are looked up in groups of about this many bytes; more words make more groups.
+# N-grams are estimated, and words looked up, in groups of about these sizes; more of them make more groups.
+_GROUP_GRAMS = 1 << 17
 _GROUP_BYTES = 1 << 20
 
 
-def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class Smoothing(NamedTuple):
+    """The classes' ``order``, from 4 to ``ORDER``. A ``discount`` over 1 leaves a single count to the shared model."""
+
+    order: int
+    discount: float
+
+
+class _Level(NamedTuple):
+    """The sorted n-grams of one order of the shared model, and the probability of each one's last byte."""
+
+    grams: np.ndarray
+    probabilities: np.ndarray
+
+
+def word_grams(words: pa.Array, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte of each word and at its close, and the edges between the words."""
     data, edges = text_bytes(words)
-    grams = np.insert(data, edges[1:], 0).astype(np.int64)
-    earlier, inside = grams.copy(), np.ones(len(grams), bool)
-    for shift in range(1, ORDER):
+    earlier = np.insert(data, edges[1:], 0)
+    grams = np.zeros((len(earlier), 8), np.uint8)
+    grams[:, 0], inside = earlier, np.ones(len(earlier), bool)
+    for shift in range(1, order):
         earlier = np.roll(earlier, 1)
         inside &= earlier != 0
-        grams |= earlier * inside << 8 * shift
-    return grams, edges_of(np.diff(edges) + 1)
+        grams[:, shift] = earlier * inside
+    return grams.view("<i8").ravel(), edges_of(np.diff(edges) + 1)
+
 
+def likelihood_ratios(
+    counts: DataFrame, classes: Sequence[tuple[Column, Column]], smoothings: Sequence[Smoothing]
+) -> DataFrame:
+    """Estimate pairs of classes under each numbered ``smoothing``, from a table with their counts of every ``gram``.
 
-def shared_model(counts: DataFrame) -> DataFrame:
-    """Add to each distinct ``gram`` its ``shared`` probability under the lower orders of all of them.
+    Pair ``i`` gives ``ratio_i``, log P(second class) - log P(first class). An ``entry`` is an n-gram, or the bitwise
+    complement of a context, and its ``weight`` says how common that context is. Where the discount leaves no count in
+    any class, the shared model cancels. Such an n-gram isn't listed: it has the ratio of its context's backoff
+    weights, or 0 if that isn't listed either. The shared model knows no labels, so all pairs have the same one.
 
-    These know no labels, so all folds of a validation share them too.
+    N-grams whose contexts end in the same three bytes settle every order from 4 up among themselves, so one shuffle is
+    enough. The lower orders follow from the trigrams, of which valid UTF-8 has under three million.
     """
-    orders = range(1, ORDER)
+    fours = counts.select(F.col("gram") % 2**32).toDF("gram").distinct()
+    preceded = fours.groupBy(F.col("gram") % 2**24).count().toDF("gram", "count").toArrow().sort_by("gram")
+    trigrams = _shared_level(preceded["gram"].to_numpy(), preceded["count"].to_numpy(), 3)
+    names = [f"ratio_{place}" for place in range(len(classes))]
+
+    def estimate(group: pa.Table) -> pa.Table:
+        _, longest, *columns = (column.to_numpy() for column in group.columns)
+        tables = []
+        for number, smoothing in enumerate(smoothings):
+            entries, *measures = _estimate(longest, columns, smoothing, trigrams)
+            own = [np.full(len(entries), number, np.int32), entries, *(own.astype(np.float32) for own in measures)]
+            tables.append(pa.table(own, ["smoothing", "entry", "weight", *names]))
+        return pa.concat_tables(tables)
+
+    group = F.pmod(F.xxhash64(F.shiftright("gram", 8) % 2**24), F.lit(counts.count() // _GROUP_GRAMS + 1))
+    sides = (own.alias(f"count_{place}_{side}") for place, pair in enumerate(classes) for side, own in enumerate(pair))
+    schema = ", ".join(["smoothing int, entry bigint, weight float", *(f"{name} float" for name in names)])
+    return counts.select(group.alias("group"), "gram", *sides).groupBy("group").applyInArrow(estimate, schema)
+
+
+def _estimate(
+    longest: np.ndarray, columns: list[np.ndarray], smoothing: Smoothing, trigrams: _Level
+) -> list[np.ndarray]:
+    """The listed entries, their weights, and their ratios for each two columns of counts."""
+    grams, places = np.unique(longest % 256**smoothing.order, return_inverse=True)
+    counts = np.array([np.bincount(places, column) for column in columns])
+    kept, backoff, contexts = _discounted(grams, counts, smoothing.discount)
+    probabilities = kept + backoff[:, contexts] * _backed_off(grams, smoothing.order, trigrams)
+    weights = np.bincount(contexts, counts.max(axis=0))
+
+    listed = kept.any(axis=0)
+    own_contexts, firsts = np.unique(contexts[listed], return_index=True)
+    both = np.hstack([probabilities[:, listed], backoff[:, own_contexts]])
+    entries = np.append(grams[listed], ~(grams[listed][firsts] >> 8))
+    return [entries, weights[np.append(contexts[listed], own_contexts)], *np.log(both[1::2] / both[::2])]
+
+
+def _shared_level(grams: np.ndarray, counts: np.ndarray, order: int, trigrams: _Level | None = None) -> _Level:
+    (kept,), (backoff,), contexts = _discounted(grams, counts[None], _SHARED_DISCOUNT)
+    return _Level(grams, kept + backoff[contexts] * _backed_off(grams, order, trigrams))
+
+
+def _backed_off(grams: np.ndarray, order: int, trigrams: _Level | None) -> np.ndarray | float:
+    """The shared probability of each distinct n-gram without its first byte."""
+    if order == 1:
+        return 1 / 256
+    # An ending counts once for each different byte that precedes it.
+    endings, places, counts = np.unique(grams % 256 ** (order - 1), return_inverse=True, return_counts=True)
+    level = trigrams if order == 4 else _shared_level(endings, counts, order - 1, trigrams)
+    return level.probabilities[np.searchsorted(level.grams, endings)][places]
 
-    def suffixes(extra: int) -> Column:
-        lengths = (f"named_struct('order', {order}, 'ending', gram % {256 ** (order + extra)})" for order in orders)
-        return F.expr(f"inline(array({', '.join(lengths)}))")
 
-    # An ending counts once for each different byte that precedes it.
-    preceded = counts.select(suffixes(1)).distinct()
-    endings = preceded.groupBy("order", F.expr("ending % shiftleft(1L, 8 * order) AS ending")).count()
-    endings = endings.withColumn("context", F.shiftright("ending", 8))
-    kept, backoff = _discounted(F.col("count"), _SHARED_DISCOUNT, Window.partitionBy("order", "context"))
-    steps = endings.select("order", "ending", kept.alias("kept"), backoff.alias("backoff"))
+def _discounted(grams: np.ndarray, counts: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row of counts, what each sorted n-gram keeps and each context leaves for backing off; and whose is which."""
+    opens = np.diff(grams >> 8, prepend=-1) != 0
+    firsts, contexts = np.flatnonzero(opens), np.cumsum(opens) - 1
+    kept, totals = np.maximum(counts - discount, 0), np.maximum(np.add.reduceat(counts, firsts, axis=1), 1)
+    return kept / totals[:, contexts], 1 - np.add.reduceat(kept, firsts, axis=1) / totals, contexts
 
-    shared = F.lit(1 / 256)
-    for order in orders:
-        kept, backoff = (F.max(F.when(F.col("order") == order, F.col(name))) for name in ("kept", "backoff"))
-        shared = kept + backoff * shared
-    chains = counts.select("gram", suffixes(0)).join(steps, ["order", "ending"])
-    return counts.join(chains.groupBy("gram").agg(shared.alias("shared")), "gram")
 
+def sum_ratios(grams: np.ndarray, edges: np.ndarray, ratios: pa.Table) -> np.ndarray:
+    """For each further column of a table that is sorted by ``entry``, each word's sum over its n-grams."""
+    entries, *columns = (column.to_numpy() for column in ratios.columns)
+    distinct, codes = np.unique(grams, return_inverse=True)
+    places = places_in(entries, distinct)
+    places[places < 0] = places_in(entries, ~(distinct[places < 0] >> 8))
+    of_grams = np.zeros((len(columns), len(distinct)))
+    of_grams[:, places >= 0] = [column[places[places >= 0]] for column in columns]
+    return np.array([np.bincount(owners_of(edges), own[codes]) for own in of_grams], float)
 
-def likelihood_ratios(model: DataFrame, classes: Sequence[tuple[Column, Column]]) -> DataFrame:
-    """Put pairs of classes on top of a ``shared_model``, given their counts of each n-gram.
 
-    Pair ``i`` gives ``ratio_i``, log P(second class) - log P(first class). An ``entry`` is an n-gram, or the bitwise
-    complement of a context. Where the discount leaves no count in any class, the shared model cancels. Such an
-    n-gram isn't listed: it has the ratio of its context's backoff weights, or 0 if that isn't listed either.
-    """
-    rivals = Window.partitionBy("context")
-    of_grams, of_contexts = [], []
-    for pair in classes:
-        first, second = (_discounted(counts, _CLASS_DISCOUNT, rivals) for counts in pair)
-        of_first, of_second = (kept + backoff * F.col("shared") for kept, backoff in (first, second))
-        of_grams.append(F.log(of_second / of_first))
-        of_contexts.append(F.log(second[1] / first[1]))
-    both = model.withColumn("context", F.shiftright("gram", 8)).select(
-        "gram",
-        F.array(*of_grams).alias("of_gram"),
-        F.array(*of_contexts).alias("of_context"),
-        (F.greatest(*(counts for pair in classes for counts in pair)) > _CLASS_DISCOUNT).alias("keeps_count"),
-        (F.col("gram") == F.min("gram").over(rivals)).alias("is_first"),
-    )
-    entries = both.selectExpr(
-        "stack(2, gram, of_gram, keeps_count,"
-        " ~shiftright(gram, 8), of_context, is_first AND exists(of_context, ratio -> ratio != 0))"
-        " AS (entry, ratios, listed)"
-    )
-    ratios = (f"float(ratios[{place}]) AS ratio_{place}" for place in range(len(classes)))
-    return entries.where("listed").selectExpr("entry", *ratios)
-
-
-def word_ratios(words: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Add to each binary ``word`` the sums of its n-grams' ``likelihood_ratios``. ``words`` is read three times.
+def word_ratios(words: DataFrame, ratios: DataFrame, order: int = ORDER) -> DataFrame:
+    """Add to each binary ``word`` the sums of its n-grams' ratios, however many. ``words`` is read three times.
 
     A group of words asks for each of its n-grams and contexts once, and its task holds only the answers.
     """
-    names = ratios.drop("entry").columns
+    names = [name for name in ratios.columns if name.startswith("ratio_")]
     groups = (words.agg(F.sum(F.length("word") + 1)).first()[0] or 0) // _GROUP_BYTES + 1
     grouped = words.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups))).groupBy("group")
 
     def ask(group: pa.Table) -> pa.Table:
-        grams = sorted_distinct(word_grams(group["word"].combine_chunks())[0])
+        grams = sorted_distinct(word_grams(group["word"].combine_chunks(), order)[0])
         entries = np.append(grams, ~sorted_distinct(grams >> 8))
         return pa.table({"entry": entries, "group": pa.repeat(group["group"][0], len(entries))})
 
     def add_up(group: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, edges = word_grams(group["word"].combine_chunks())
-        entries, owners = pd.Index(answers["entry"].to_numpy()), owners_of(edges)
-        places = entries.get_indexer(grams)
-        unlisted = places < 0
-        places[unlisted] = entries.get_indexer(~(grams[unlisted] >> 8))
-        for name in names:
-            of_grams = np.append(answers[name].to_numpy(), 0)[places]
-            group = group.append_column(name, pa.array(np.bincount(owners, of_grams)))
+        grams, edges = word_grams(group["word"].combine_chunks(), order)
+        for name, sums in zip(names, sum_ratios(grams, edges, answers.select(["entry", *names]).sort_by("entry"))):
+            group = group.append_column(name, pa.array(sums))
         return group.drop_columns("group")
 
-    answers = grouped.applyInArrow(ask, "entry bigint, group bigint").join(ratios, "entry")
+    answers = grouped.applyInArrow(ask, "entry bigint, group bigint").join(ratios.select("entry", *names), "entry")
     schema = ", ".join([*map(" ".join, words.dtypes), *(f"{name} double" for name in names)])
     return grouped.cogroup(answers.groupBy("group")).applyInArrow(add_up, schema)
-
-
-def _discounted(counts: Column, discount: float, rivals: WindowSpec) -> tuple[Column, Column]:
-    """The probability that each n-gram keeps, and what its context, of at most 256 rivals, leaves for backing off."""
-    kept, total = F.greatest(counts - discount, F.lit(0.0)), F.greatest(F.sum(counts).over(rivals), F.lit(1))
-    return kept / total, 1 - F.sum(kept).over(rivals) / total

@@ -3,39 +3,32 @@
 Most words of a toxic text are ordinary. So its likelihood draws each word from the toxic model only at some small
 rate, and from the ordinary one otherwise. Slight differences of topic or language between the classes, which
 would add up over a long text, then count for nothing, and words that are typical of toxic texts decide.
-Cross-validation chooses that rate and the logistic curve that turns the ratio into a probability.
+Cross-validation chooses that rate, the models' order and discount, and the logistic curve that turns the ratio into a
+probability.
 """
 
-import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import AT_PUNCTUATION, list_array, owners_of, slices, split_words, struct_array
-from airledger.llm.frames import hash_sample, text_or_empty
-from airledger.llm.kneser_ney import likelihood_ratios, shared_model, word_grams, word_ratios
-from airledger.sources.scratch import materialize, release_shuffles, scratch_folder, scratch_scope
+from airledger.llm.batches import slices
+from airledger.llm.evidence import bags_of, readable_text, text_key, with_evidence
+from airledger.llm.frames import hash_sample
+from airledger.llm.kneser_ney import Smoothing, likelihood_ratios, word_grams
+from airledger.sources.scratch import materialize, scratch_folder, scratch_scope
 
 THRESHOLD = 0.7
 MAX_LABELS = 500_000
+SMOOTHINGS = tuple(Smoothing(order, discount) for order in (5, 7) for discount in (1.5, 3.0))
 
 _FOLDS = 4
 _RATES = tuple(10.0 ** (-step / 2) for step in range(11))
 
-# Added to every length, so that one odd word doesn't decide a very short text.
-_PRIOR_WORDS = 50
-
-# The ratios of so many common, short words are broadcast, and those of all other words are joined. That keeps hot
-# keys out of the join and changes no score.
-_COMMON_WORDS = 250_000
-_COMMON_WORD_BYTES = 64
-
 
 class Calibration(NamedTuple):
     """A logistic curve over the evidence, which is compressed first because a few texts have far more than most."""
@@ -52,66 +45,48 @@ class Calibration(NamedTuple):
 
 class ToxicityModel(NamedTuple):
     ratios: DataFrame
+    smoothing: Smoothing
     rate: float
     calibration: Calibration
 
 
-class _Bags(NamedTuple):
-    """How many ``times`` each ``text`` has each ``word`` of the ``vocabulary``, for the pairs that occur."""
-
-    vocabulary: pa.Array
-    text: np.ndarray
-    word: np.ndarray
-    times: np.ndarray
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, smoothings: Sequence[Smoothing] = SMOOTHINGS
+) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_labels`` ids are used, chosen by hash, and every n-gram of their texts counts. The model's ratios
-    are a scratch table, which lasts as long as the enclosing ``scratch_scope``, or else the application.
+    At most ``max_labels`` ids and texts are used, chosen by hash, and every n-gram of those texts counts. The model's
+    ratios are a scratch table, which lasts as long as the enclosing ``scratch_scope``, or else the application.
 
     Null ids and null labels are ignored. Copies of a text count once, as toxic if any label says so. Without
     examples of both classes there is nothing to compare, and every text scores 0.5.
     """
-    labels = (
-        labels.select("doc_id", F.col("toxic").cast("int"))
-        .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .transform(hash_sample, "doc_id", max_labels)
-    )
-    folder = scratch_folder(docs.sparkSession)
+    spark = docs.sparkSession
+    folder, number, rate, calibration = scratch_folder(spark), 0, 1.0, Calibration()
     with scratch_scope():
-        labelled = docs.select("doc_id", _readable_text().alias("text")).join(F.broadcast(labels), "doc_id")
-        distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", _text_key())
-        examples = materialize(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")))
-        release_shuffles(docs.sparkSession)
-        shared = materialize(shared_model(materialize(_count_grams(examples))))
-        ratios = _keep(likelihood_ratios(shared, [_class_counts()]), folder)
-        if examples.select("toxic").distinct().count() < 2:
-            return ToxicityModel(ratios, 1.0, Calibration())
-        without_fold = materialize(likelihood_ratios(shared, [_class_counts(fold) for fold in range(_FOLDS)]))
-        evidence, toxic = _cross_validate(examples, without_fold)
-    _, calibration, rate = min((*_calibrate(own, toxic), rate) for own, rate in zip(evidence, _RATES, strict=True))
-    return ToxicityModel(ratios, rate, calibration)
+        examples = _examples(docs, labels, max_labels)
+        classes = [_class_counts(without_fold) for without_fold in (*range(_FOLDS), None)]
+        ratios = materialize(likelihood_ratios(materialize(_count_grams(examples)), classes, smoothings))
+        candidates, whole = [ratios.where(f"smoothing = {own}") for own in range(len(smoothings))], f"ratio_{_FOLDS}"
+        if examples.select("toxic").distinct().count() == 2:
+            _, calibration, rate, number = min(
+                (*_cross_validate(examples, candidates[own].drop(whole), smoothing.order), own)
+                for own, smoothing in enumerate(smoothings)
+            )
+        chosen = candidates[number].select("entry", "weight", whole)
+        chosen.write.mode("append").parquet(folder)
+    return ToxicityModel(spark.read.schema(chosen.schema).parquet(folder), smoothings[number], rate, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
     Only ``text`` is read, so equal texts score alike. A null or wordless text holds no evidence either way.
-    Repeated rows stay repeated and an empty table stays empty. ``docs`` is read three times: for its words, for its
-    texts' scores, and to join these to the rows by a digest of the text.
+    Repeated rows stay repeated and an empty table stays empty. ``docs`` is read a second time for the rare words that
+    the broadcast part of a very large model doesn't settle.
     """
-    key, holder = _text_key(), f"key_{uuid.uuid4().hex}"
-    folder = scratch_folder(docs.sparkSession)
-    with scratch_scope():
-        texts = docs.select(key.alias("key"), F.lit(0).alias("fold"), _readable_text().alias("text"))
-        evidence = _evidence(texts, model.ratios, [model.rate])
-        scores = _keep(evidence.select("key", model.calibration.probability(F.col("rate_0")).alias("score")), folder)
-    scored = docs.withColumn(holder, key).join(scores.toDF(holder, f"{holder}_score"), holder, "left")
-    scored = scored.withColumn("score", F.col(f"{holder}_score")).drop(holder, f"{holder}_score")
+    weighed = with_evidence(docs, "score", model.ratios, model.smoothing.order, [model.rate])
+    scored = weighed.withColumn("score", model.calibration.probability(F.col("score")[0]))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -121,99 +96,22 @@ def keep_harmless(docs: DataFrame, model: ToxicityModel, threshold: float = THRE
     return scored.where("predicted = 0").select("row.*")
 
 
-def _readable_text() -> Column:
-    return F.make_valid_utf8(text_or_empty())
-
-
-def _text_key() -> Column:
-    return F.unhex(F.sha2(text_or_empty(), 256))
-
-
-def _keep(rows: DataFrame, folder: str) -> DataFrame:
-    """Materialize ``rows`` in a scratch folder that outlasts the tables they are computed from."""
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def _bags(texts: pa.Array) -> _Bags:
-    words = split_words(pc.utf8_lower(texts), AT_PUNCTUATION)
-    pairs, times = np.unique(owners_of(words.edges) << 32 | words.codes, return_counts=True)
-    return _Bags(words.vocabulary, pairs >> 32, pairs & (2**32 - 1), times)
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    """Every distinct ``word``, and the number of ``texts`` that have it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bags in map(_bags, slices(batch["text"])):
-                yield pa.record_batch({"word": bags.vocabulary.cast(pa.binary()), "texts": np.bincount(bags.word)})
-
-    counts = texts.select("text").mapInArrow(count, "word binary, texts bigint")
-    return counts.groupBy("word").agg(F.sum("texts").alias("texts"))
-
-
-def _evidence(texts: DataFrame, ratios: DataFrame, rates: Sequence[float]) -> DataFrame:
-    """For each distinct ``key``, its ``text``'s toxic minus its ordinary log-likelihood, per word.
-
-    A text is judged by the ratios that its ``fold`` numbers, and the result has a column ``rate_i`` for each rate.
-    Every occurrence of a word counts, so the evidence follows the density of toxic words at any length.
-    """
-    spark, folds = texts.sparkSession, ratios.drop("entry").columns
-    release_shuffles(spark)
-    vocabulary = materialize(_count_words(texts))
-    release_shuffles(spark)
-    odds = {name: F.expr(f"exp(least(greatest({name}, -30), 30))") for name in folds}
-    words = materialize(word_ratios(vocabulary, ratios).withColumns(odds))
-    release_shuffles(spark)
-
-    short = words.where(F.length("word") <= _COMMON_WORD_BYTES)
-    commonest = short.orderBy(F.desc("texts"), "word").limit(_COMMON_WORDS).select("word", *folds)
-    common = spark.sparkContext.broadcast(commonest.toArrow().combine_chunks())
-    weighed = materialize(_weigh_common_words(texts, common, rates).dropDuplicates(["key"]))
-    common.destroy()
-
-    # Sorted, so that a sum doesn't depend on the order in which its terms arrive.
-    terms = F.sort_array(F.collect_list(F.struct(F.array(*folds)[F.col("fold")].alias("odds"), "times")))
-    others = weighed.select("key", "fold", F.inline("others")).join(words, "word")
-    others = others.groupBy("key").agg(terms.alias("terms"))
-
-    def per_word(place: int, rate: float) -> Column:
-        rest = F.aggregate("terms", F.lit(0.0), lambda total, own: total + own.times * F.log1p(rate * (own.odds - 1)))
-        whole = F.col(f"sum_{place}") + F.coalesce(rest, F.lit(0.0))
-        return (whole / (F.col("length") + _PRIOR_WORDS)).alias(f"rate_{place}")
-
-    return weighed.join(others, "key", "left").select("key", *(per_word(*own) for own in enumerate(rates)))
-
-
-def _weigh_common_words(texts: DataFrame, common: Broadcast, rates: Sequence[float]) -> DataFrame:
-    """Each text's ``length``, the ``sum_i`` at each rate of the words whose odds ``common`` has, and its ``others``."""
-    names = [f"sum_{place}" for place in range(len(rates))]
-
-    def weigh_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
-        bags, size = _bags(rows["text"]), rows.num_rows
-        words, *by_fold = common.value.columns
-        places = pc.index_in(bags.vocabulary.cast(pa.binary()), words).fill_null(-1).to_numpy()[bags.word]
-        known, other = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        text, times = bags.text[known], bags.times[known]
-        odds = np.array([own.to_numpy() for own in by_fold])[rows["fold"].to_numpy()[text], places[known]]
-        sums = (np.bincount(text, times * np.log1p(rate * (odds - 1)), size).astype(float) for rate in rates)
-        lengths = np.bincount(bags.text, bags.times, size).astype(np.int64)
-        others = struct_array(word=bags.vocabulary.take(bags.word[other]).cast(pa.binary()), times=bags.times[other])
-        others = list_array(others, np.searchsorted(bags.text[other], np.arange(size + 1)))
-        columns = [rows["key"], rows["fold"], lengths, others, *sums]
-        return pa.record_batch(columns, ["key", "fold", "length", "others", *names])
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = 0
-            for own in slices(batch["text"]):
-                yield weigh_slice(batch.slice(first, len(own)))
-                first += len(own)
-
-    schema = "key binary, fold int, length bigint, others array<struct<word: binary, times: bigint>>"
-    schema = ", ".join([schema, *(f"{name} double" for name in names)])
-    return texts.select("key", "fold", "text").mapInArrow(weigh, schema)
+def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """Each distinct labelled ``text`` with ``toxic`` and its ``fold``. Copies are found by digest, so no text moves."""
+    labels = (
+        labels.select("doc_id", F.col("toxic").cast("int"))
+        .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .transform(hash_sample, "doc_id", max_labels)
+    )
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").withColumn("text", readable_text())
+    # Written down, because the serial numbers must be the same for all of their readers.
+    labelled = materialize(labelled.withColumns({"key": text_key(), "serial": F.monotonically_increasing_id()}))
+    firsts = labelled.groupBy("key").agg(F.min("serial").alias("serial"), F.max("toxic").alias("toxic"))
+    firsts = materialize(firsts.orderBy("key").limit(max_labels).drop("key"))
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int").alias("fold")
+    return labelled.select("serial", "text").join(F.broadcast(firsts), "serial").select("text", "toxic", fold)
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Array]]:
@@ -230,7 +128,7 @@ def _count_grams(examples: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, toxic, texts in _cells(batches):
-            bags = _bags(texts)
+            bags = bags_of(texts)
             grams, edges = word_grams(bags.vocabulary)
             coded = pa.array(grams).dictionary_encode()
             counts = np.bincount(coded.indices, np.repeat(np.bincount(bags.word), np.diff(edges))).astype(np.int64)
@@ -247,13 +145,13 @@ def _class_counts(without_fold: int | None = None) -> tuple[Column, Column]:
     return tuple(F.expr(" + ".join(f"cell_{2 * fold + toxic}" for fold in folds)) for toxic in range(2))
 
 
-def _cross_validate(examples: DataFrame, without_fold: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's evidence at every rate under the model that hasn't seen it, and its label."""
-    names = [f"rate_{place}" for place in range(len(_RATES))]
-    evidence = _evidence(examples, without_fold, _RATES)
-    table = examples.select("key", "toxic").join(evidence, "key").drop("key").toArrow()
-    table = table.sort_by([(name, "ascending") for name in table.column_names])
-    return np.array([table[name].to_numpy() for name in names]), table["toxic"].to_numpy() == 1
+def _cross_validate(examples: DataFrame, without_fold: DataFrame, order: int) -> tuple[float, Calibration, float]:
+    """The least loss, with its curve and rate, when each example is judged by the model that hasn't seen it."""
+    weighed = with_evidence(examples, "evidence", without_fold, order, _RATES, F.col("fold"))
+    table = weighed.select("toxic", "evidence").toArrow()
+    evidence = pc.list_flatten(table["evidence"]).to_numpy().reshape(-1, len(_RATES)).T
+    toxic = table["toxic"].to_numpy() == 1
+    return min((*_calibrate(own, toxic), rate) for own, rate in zip(evidence, _RATES, strict=True))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -1,16 +1,18 @@
 """Toxicity. The "insults" here are made-up stems with made-up endings."""
 
 import random
-from collections import Counter
-from math import log
+import re
+from collections import Counter, defaultdict
+from functools import cache
+from math import asinh, exp, log
 from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import kneser_ney, toxicity
-from airledger.llm.kneser_ney import ORDER, likelihood_ratios, shared_model, word_grams, word_ratios
+from airledger.llm import evidence, kneser_ney
+from airledger.llm.kneser_ney import ORDER, Smoothing, likelihood_ratios, word_grams, word_ratios
 from airledger.llm.queries import is_held_out, read_table, toxicity_scores
 from airledger.llm.toxicity import fit_toxicity, keep_harmless, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, with_clashes, write_corpus
@@ -19,9 +21,9 @@ from tests.support import bag, frame, tuples
 LABELS = "doc_id bigint, toxic int"
 
 
-def grams_of(word):
-    padded = bytes(ORDER - 1) + word.encode() + bytes(1)
-    return [padded[at : at + ORDER] for at in range(len(padded) - ORDER + 1)]
+def grams_of(word, order=ORDER):
+    padded = bytes(order - 1) + word.encode() + bytes(1)
+    return [padded[at : at + order] for at in range(len(padded) - order + 1)]
 
 
 def probability(gram, counts, discount, seen):
@@ -34,13 +36,14 @@ def probability(gram, counts, discount, seen):
     return (max(counts[gram] - discount, 0) + sum(min(count, discount) for count in rivals) * lower) / sum(rivals)
 
 
-def test_likelihood_ratios_follow_the_definition(spark):
+def test_likelihood_ratios_follow_the_definition(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_GROUP_GRAMS", 5)
     classes = ["banana band band bandage a é nab".split() * 2 + ["once"], "bandit bandit bandit banana bar".split()]
     counts = [Counter(gram for word in words for gram in grams_of(word)) for words in classes]
     seen = sorted(counts[0] + counts[1])
     rows = [(int.from_bytes(gram), *(own[gram] for own in counts)) for gram in seen]
-    shared = shared_model(frame(spark, "gram bigint, ordinary bigint, toxic bigint", rows))
-    ratios = likelihood_ratios(shared, [(F.col("ordinary"), F.col("toxic"))])
+    table = frame(spark, "gram bigint, ordinary bigint, toxic bigint", rows)
+    ratios = likelihood_ratios(table, [(F.col("ordinary"), F.col("toxic"))], [Smoothing(ORDER, 1.5)])
     words = ["bandit", "banana", "bandwagon", "once", "é", "zzzzzzzzzzzz"]
     assert word_grams(pa.array(words))[0].tolist() == [int.from_bytes(gram) for own in words for gram in grams_of(own)]
     vocabulary = documents(spark, words).selectExpr("binary(text) AS word")
@@ -59,14 +62,54 @@ def labelled_texts(rng, count, endings):
     return [f"{prose(rng, 80)} {insults() if at % 5 == 0 else ''}" for at in range(count)]
 
 
+ENDINGS = [first + second for first in "abcdfgklmnoprtu" for second in "aou"]
+TRAINING_TEXTS = [*labelled_texts(random.Random(11), 300, ENDINGS), *ODD_TEXTS]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    endings = [first + second for first in "abcdfgklmnoprtu" for second in "aou"]
-    docs = documents(spark, [*labelled_texts(random.Random(11), 300, endings), *ODD_TEXTS])
+    docs = documents(spark, TRAINING_TEXTS)
     labels = [(at, int(at % 5 == 0 and at < 300)) for at in range(320)] * 2 + [(None, 1), (1, None)]
     return fit_toxicity(with_clashes(docs, "toxic", "fold"), frame(spark, LABELS, labels))
 
 
+def words_of(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(letter.lower()[0] for letter in text or ""))
+
+
+def spelling_model(counts, discount, seen):
+    """``probability`` as a function of the n-gram, with the counts sorted by context beforehand."""
+    shorter, rivals = Counter(gram[1:] for gram in seen), defaultdict(list)
+    lower = spelling_model(shorter, 0.75, shorter) if b"" not in shorter else lambda _: 1 / 256
+    for gram, count in counts.items():
+        rivals[gram[:-1]].append(count)
+
+    @cache
+    def of(gram):
+        own, backed_off = rivals[gram[:-1]], lower(gram[1:])
+        freed = sum(min(count, discount) for count in own)
+        return (max(counts[gram] - discount, 0) + freed * backed_off) / sum(own) if own else backed_off
+
+    return of
+
+
+def test_scores_equal_scoring_whole_documents_word_by_word(spark, model):
+    (order, discount), (scale, slope, intercept) = model.smoothing, model.calibration
+    counts = [Counter(), Counter()]
+    for text, toxic in {(text or "", at % 5 == 0 and at < 300) for at, text in enumerate(TRAINING_TEXTS)}:
+        counts[toxic].update(gram for word in set(words_of(text)) for gram in grams_of(word, order))
+    ordinary, toxic = (spelling_model(own, discount, counts[0] + counts[1]) for own in counts)
+
+    def score(text):
+        ratios = [sum(log(toxic(gram) / ordinary(gram)) for gram in grams_of(word, order)) for word in words_of(text)]
+        total = sum(log(1 - model.rate + model.rate * exp(max(min(ratio, 30), -30))) for ratio in ratios)
+        return 1 / (1 + exp(-slope * asinh(total / (len(ratios) + 50) / scale) - intercept))
+
+    texts = [*labelled_texts(random.Random(19), 30, ["ka", "ish"]), *ODD_TEXTS]
+    found = dict(tuples(score_toxicity(documents(spark, texts), model), "doc_id", "score"))
+    assert found == pytest.approx(dict(enumerate(map(score, texts))), abs=1e-5)
+
+
 def test_unseen_forms_of_toxic_words_are_caught(spark, model):
     docs = with_clashes(documents(spark, labelled_texts(random.Random(12), 100, ["ish", "ens"])), "score", "predicted")
     kept = keep_harmless(docs, model)
@@ -109,12 +152,12 @@ def test_rare_insults_are_learned_among_a_million_commoner_grams(spark):
     assert [predicted for *_, predicted in rows] == [0, 1], rows
 
 
-@pytest.mark.parametrize("common_words", [0, 100])
-def test_joined_words_score_like_broadcast_ones(spark, model, monkeypatch, common_words):
+@pytest.mark.parametrize("entries", [0, 1000])
+def test_joined_words_score_like_broadcast_ones(spark, model, monkeypatch, entries):
     texts = [*labelled_texts(random.Random(17), 20, ["ka", "ish"]), *ODD_TEXTS] * 2
     docs = documents(spark, texts)
     expected = dict(tuples(score_toxicity(docs, model), "doc_id", "score"))
-    monkeypatch.setattr(toxicity, "_COMMON_WORDS", common_words)
+    monkeypatch.setattr(evidence, "_BROADCAST_ENTRIES", entries)
     monkeypatch.setattr(kneser_ney, "_GROUP_BYTES", 2000)
     rows = tuples(score_toxicity(docs, model), "doc_id", "score")
     assert len(rows) == len(texts)
