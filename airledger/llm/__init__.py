@@ -1,10 +1,12 @@
 """Preparing a text corpus for training language models.
 
-    extraction   the main text of web pages          jaccard    near-duplicate documents
-    toxicity     abusive documents                   search     exact nearest vectors
-    quality      rule-based filtering                mixing     sources resampled to target weights
-    licenses     license notices                     sharding   shards that each mirror the mixture
-    chat         conversations as training text      bpe        token ids, and back
+    extraction       the main text of web pages          jaccard       near-duplicate documents
+    toxicity         abusive documents                   search        exact nearest vectors
+    quality          rule-based filtering                mixing        sources resampled to target weights
+    licenses         license notices                     sharding      shards that each mirror the mixture
+    chat             conversations as training text      bpe           token ids, and back
+    fill_in_middle   examples for infilling              token_files   token ids as compact binary files
+    alignment        two tokenizations, linked
 
 ``queries`` applies each of them to a folder of tables. Nothing else in the library depends on this package.
 

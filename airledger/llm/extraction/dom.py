@@ -7,17 +7,19 @@ import re
 from collections import defaultdict
 from enum import IntEnum
 from html import unescape
+from zlib import crc32
 
 from airledger.functions.markup import VOID_TAGS
 
 # On training pages, "1" marks the elements that hold main text and "0" the exceptions inside them.
 LABEL_ATTRIBUTE = "data-main"
 
-# What an element's tag and attributes say about it. A node's ``marks`` has one bit for each.
+# What an element's tag and attributes say about it. A node's ``marks`` has one bit for each. A hint is a word
+# for boilerplate among unknown ones, as in the slug "binary-search".
 Mark = IntEnum(
     "Mark",
-    "RUN HEADLINE HEADING PARAGRAPH LIST CELL QUOTE ARTICLE MAIN HEADER FORM FURNITURE "
-    "NAMED_CONTENT NAMED_HEADER NAMED_FURNITURE NAMED_COMMENTS",
+    "RUN HEADLINE HEADING PARAGRAPH LIST CELL QUOTE ARTICLE MAIN HEADER FORM FURNITURE SECTION LINK "
+    "NAMED_OTHER HINT_IN_CLASS HINT_IN_ID NAMED_CONTENT NAMED_HEADER NAMED_FURNITURE NAMED_COMMENTS",
     start=0,
 )
 
@@ -38,23 +40,43 @@ _TAG_MARKS = _bits({
     Mark.HEADER: "header",
     Mark.FORM: "fieldset form",
     Mark.FURNITURE: "address aside dialog footer menu nav",
+    Mark.SECTION: "section",
 })
 
-# Words in class names, ids, ARIA roles and microdata.
+# Words in class names, ids, ARIA roles and microdata: English, and then German, French and Spanish.
 _NAME_MARKS = _bits({
-    Mark.NAMED_CONTENT: "article blog body content entry main post prose story text",
-    Mark.NAMED_HEADER: "banner head header masthead topbar",
+    Mark.NAMED_CONTENT: """
+        article blog body content entry main post prose story text
+        artikel beitrag inhalt contenu texte articulo contenido texto
+    """,
+    Mark.NAMED_HEADER: "banner head header masthead topbar kopf kopfzeile entete cabecera",
     Mark.NAMED_FURNITURE: """
         ad ads adsense advert advertisement advertising alert aside breadcrumb breadcrumbs byline complementary consent
         contentinfo cookie cookies copyright cta dialog disclaimer foot footer gdpr legal login menu modal nav navbar
         navigation newsletter notice overlay pager pagination paywall popular popup promo rail recommended related
         search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar trending
         widget
+        anzeige fuss fusszeile hinweis impressum menue navi seitenleiste teilen werbung
+        partage pied pub publicite anuncio aviso compartir lateral publicidad relacionados
+    """,
+    Mark.NAMED_COMMENTS: """
+        comment comments discussion disqus feedback replies reply respond responses
+        kommentar kommentare commentaire commentaires comentario comentarios
     """,
-    Mark.NAMED_COMMENTS: "comment commentlist comments discussion feedback replies reply respond responses",
 })
 
-_BLOCKS = {*_TAG_MARKS, *"body center details div hgroup hr html legend section summary".split()}
+# Words that say where a part is or what shape it has, and so leave the meaning of a name to its other words.
+_SHAPE_WORDS = """
+    area bar block bottom box buttons col column container inner item items js left link links list module outer page
+    panel posts primary right secondary section site slot thread top unit wrap wrapper zone
+"""
+_KNOWN_WORDS = {*_NAME_MARKS, *_SHAPE_WORDS.split()}
+_BOILERPLATE_NAMES = 1 << Mark.NAMED_FURNITURE | 1 << Mark.NAMED_COMMENTS
+
+# Every word of a name, known or not, also sets one of so many bits, from which a site's own names can be learned.
+TOKEN_BITS = 24
+
+_BLOCKS = {*_TAG_MARKS, *"body center details div hgroup hr html legend summary".split()}
 _NOT_TEXT = {*"audio button canvas datalist noscript object select svg template video".split()}
 
 # The open elements that a start tag ends. Every block also ends a paragraph.
@@ -93,16 +115,18 @@ class Forest:
         self.parent: list[int] = []
         self.end: list[int] = []
         self.marks: list[int] = []
+        self.tokens: list[int] = []
         self.inline_tags: list[int] = []
         self.link_chars: list[int] = []
         self.is_labelled: list[bool] = []
         # For each run, the number of its block and its pieces of text. Inline furniture splits a block into runs.
         self.runs: dict[int, tuple[int, list[str]]] = {}
 
-    def add_node(self, parent: int, marks: int, is_labelled: bool) -> int:
+    def add_node(self, parent: int, marks: int, is_labelled: bool, tokens: int = 0) -> int:
         self.parent.append(parent)
         self.end.append(len(self.parent))
         self.marks.append(marks)
+        self.tokens.append(tokens)
         self.inline_tags.append(0)
         self.link_chars.append(0)
         self.is_labelled.append(is_labelled)
@@ -144,13 +168,14 @@ class _Reader:
         if tag in VOID_TAGS or tag in _NOT_TEXT and attributes.endswith("/"):
             self._forest.inline_tags[node] += 1
             return
-        marks, is_hidden, label = _read_attributes(attributes) if attributes else (0, False, None)
+        marks, tokens, is_hidden, label = _read_attributes(tag, attributes) if attributes else (0, 0, False, None)
         hidden = hidden or is_hidden or tag in _NOT_TEXT
         if tag in ("html", "body") or self._places["pre"] or self._places["code"]:
             marks = 0
-        if not hidden and (is_block or marks >> Mark.NAMED_FURNITURE):
+        if not hidden and (is_block or marks & _BOILERPLATE_NAMES):
             is_labelled = self._forest.is_labelled[node] if label is None else label == "1"
-            node, self._run = self._forest.add_node(node, marks | _TAG_MARKS.get(tag, 0), is_labelled), None
+            marks |= 1 << Mark.LINK if tag == "a" else _TAG_MARKS.get(tag, 0)
+            node, self._run = self._forest.add_node(node, marks, is_labelled, tokens), None
         else:
             self._forest.inline_tags[node] += 1
         self._places[tag].append(len(self._open))
@@ -195,13 +220,33 @@ class _Reader:
         self._blocks += 1
 
 
-def _read_attributes(source: str) -> tuple[int, bool, str | None]:
-    """An element's marks, whether it is hidden, and its training label."""
+def _read_attributes(tag: str, source: str) -> tuple[int, int, bool, str | None]:
+    """An element's marks, its hashed name tokens, whether it is hidden, and its training label."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    marks = 0
-    for name in " ".join(values.get(naming, "") for naming in ("class", "id", "itemprop", "role")).split():
-        words = set(map(str.lower, _NAME_WORD.findall(name)))
-        for word in () if words & _STATE_WORDS else words:
-            marks |= _NAME_MARKS.get(word, 0)
+    if _TAG_MARKS.get(tag, 0) & (1 << Mark.HEADLINE | 1 << Mark.HEADING):
+        # A heading's id only repeats its text.
+        values.pop("id", None)
+    marks = tokens = 0
+    for naming in ("class", "id", "itemprop", "role"):
+        for name in values.get(naming, "").split():
+            words = {part for word in _NAME_WORD.findall(name) for part in _unglued(word.lower())}
+            marks |= _name_marks(words, Mark.HINT_IN_ID if naming == "id" else Mark.HINT_IN_CLASS)
+            for word in words:
+                tokens |= 1 << crc32(word.encode()) % TOKEN_BITS
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
-    return marks, hidden, values.get(LABEL_ATTRIBUTE)
+    return marks, tokens, hidden, values.get(LABEL_ATTRIBUTE)
+
+
+def _unglued(word: str) -> tuple[str, ...]:
+    """The two known words that one such as "adslot" is made of, or else the word."""
+    halves = ((word[:cut], word[cut:]) for cut in range(2, min(len(word), 16)))
+    return (word,) if word in _KNOWN_WORDS else next(filter(_KNOWN_WORDS.issuperset, halves), (word,))
+
+
+def _name_marks(words: set[str], hint: Mark) -> int:
+    marks = 0
+    for word in () if words & _STATE_WORDS else words:
+        marks |= _NAME_MARKS.get(word, 0)
+    if words <= _KNOWN_WORDS:
+        return marks
+    return marks & ~_BOILERPLATE_NAMES | 1 << (hint if marks & _BOILERPLATE_NAMES else Mark.NAMED_OTHER)

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 import numpy as np
 
 from airledger.llm.batches import owners_of
-from airledger.llm.extraction.dom import Forest, Mark
+from airledger.llm.extraction.dom import TOKEN_BITS, Forest, Mark
 
-_BOILERPLATE = (Mark.FURNITURE, Mark.NAMED_FURNITURE, Mark.NAMED_COMMENTS, Mark.FORM)
+_BOILERPLATE = (Mark.FURNITURE, Mark.NAMED_FURNITURE, Mark.NAMED_COMMENTS, Mark.FORM, Mark.HINT_IN_CLASS)
 _NEVER_WRAPPERS = (Mark.FURNITURE, Mark.NAMED_COMMENTS)
 _HEADERS = (Mark.HEADER, Mark.NAMED_HEADER)
 _CONTENT = (Mark.ARTICLE, Mark.MAIN, Mark.NAMED_CONTENT)
@@ -22,6 +22,7 @@ class Nodes:
             forest.add_page(html or "")
         self.runs = {run: (block, "".join(pieces)) for run, (block, pieces) in forest.runs.items()}
         self.parent, self.end, self._marks = np.array(forest.parent), np.array(forest.end), np.array(forest.marks)
+        self._tokens = np.array(forest.tokens)
         self.number = np.arange(len(self.parent))
         self.roots = np.array(forest.roots)
         self.page = owners_of(np.append(self.roots, len(self.parent)))
@@ -68,7 +69,9 @@ class Nodes:
         rows = [self.is_run, self.depth, boilerplate, plain_share, plain_share[parent], plain_share[parent[element]]]
         rows += [measure[nodes] for measure in density for nodes in (self.number, parent[element])]
         rows += [self._marked(mark)[element] for mark in Mark if mark != Mark.RUN]
+        rows += [self._tokens[element] >> bit & 1 for bit in range(TOKEN_BITS)]
         rows += [self.above(self._marked(mark)) for mark in Mark if mark >= Mark.LIST]
+        rows += [self._levels_from(core)[1] - self.above(self._marked(Mark.LIST, Mark.SECTION, Mark.RUN))]
         rows += [has_headline, has_content, *(self.below(self._marked(mark))[root] for mark in _CONTENT)]
         for anchor in (core, headline):
             rows += [*self._levels_from(anchor), np.sign(self.number - anchor), plain_share[anchor]]

@@ -2,6 +2,7 @@
 
 A site marks its parts with semantic tags, with class names, or not at all, and no site is consistent. Articles run
 from one line to many paragraphs, and comments or notices may be longer, so that length alone teaches nothing.
+Nor do names alone: some sites use words that no list has, and parts of an article may be called "market-share".
 """
 
 from collections.abc import Callable
@@ -14,6 +15,9 @@ _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 # How often a site uses a semantic tag where it could, and how often a telling name.
 _HABITS = [(1, 0.4), (0.9, 0.9), (0.5, 0.6), (0, 0.95), (0, 0), (0, 0)]
 
+# Words for boilerplate that also turn up in the names of an article's own parts.
+_MISLEADING = "advertising comments cookies discussion legal menu popup related search share social".split()
+
 
 def layout_pages(count: int, seed: int = 0) -> list[str]:
     generator = Random(seed)
@@ -25,6 +29,7 @@ class _Site:
         self._random = generator
         self._uses_tags, self._uses_names = generator.choice(_HABITS)
         self._paragraph_words = generator.choice([2, 8, 25, 45, 45, 80])
+        self._has_slugs, self._own_names = self._chance(0.35), generator.choice([0, 0, 0.3, 1])
         self._busyness = generator.uniform(0.4, 1.5)
 
     def page(self) -> str:
@@ -63,7 +68,8 @@ class _Site:
         return f"<a>{self._words(words)}</a>"
 
     def _prose(self, typical: int) -> str:
-        inline = [self._link(2), f"<b>{self._words(2)}</b>"]
+        link = f'<a class="{self._random.choice(_MISLEADING)}">{self._words(2)}</a> {self._words(5)}'
+        inline = [link if self._chance(0.25) else self._link(2), f"<b>{self._words(2)}</b>"]
         return " ".join([self._words(typical), *(part for part in inline if self._chance(0.2))])
 
     def _lines(self, typical: int, most: int = 2) -> str:
@@ -75,11 +81,28 @@ class _Site:
         tag = self._random.choice(["h2", "h3", "h3", "div"])
         return f"<{tag}>{self._words(2)}</{tag}>" if self._chance(0.55) else ""
 
+    def _unknown_word(self) -> str:
+        return "q" + "".join(self._random.choices("aeiouklmnrst", k=5))
+
+    def _name(self, names: str, is_telling: bool) -> str:
+        """One of these names, perhaps with a word of the site's own; or just such a word, or none."""
+        if not is_telling:
+            return self._unknown_word() if self._chance(self._own_names) else ""
+        name = self._random.choice(names.split())
+        return f"{self._unknown_word()}-{name}" if self._chance(self._own_names / 3) else name
+
+    def _slug(self, words: int = 2) -> str:
+        """An id made of the words of a heading, whatever they are."""
+        first = self._random.choice(_MISLEADING) if self._chance(0.6) else self._unknown_word()
+        slug = "-".join([first, self._unknown_word()][:words])
+        return f' id="{slug}"' if self._has_slugs else ""
+
     def _part(self, tag: str, names: str, inner: str, label: str = "") -> str:
         """An element that says what it is by its tag, by one of its names, by both or by neither."""
         tag = tag if self._chance(self._uses_tags) else "div"
         named = self._chance(0.97 if self._uses_names and tag in ("div", "section") else self._uses_names)
-        return f'<{tag} class="{self._random.choice(names.split()) if named else ""}"{label}>{inner}</{tag}>'
+        naming = "id" if self._chance(0.2) else "class"
+        return f'<{tag} {naming}="{self._name(names, named)}"{label}>{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.35):
@@ -107,10 +130,10 @@ class _Site:
 
         length = self._random.choice([0, 1, 1, 2, 3, 4, 6, 9, 16])
         blocks = [paragraph(), *(paragraph() if self._chance(0.8) else self._extra() for _ in range(length))]
-        if self._chance(0.25):
+        if self._chance(0.45 if self._has_slugs else 0.2):
             tag, step = self._random.choice(["section", "div"]), self._random.randint(1, 3)
             sections = (self._title() + "".join(blocks[at : at + step]) for at in range(0, len(blocks), step))
-            blocks = [f"<{tag}>{section}</{tag}>" for section in sections]
+            blocks = [f"<{tag}{self._slug()}>{section}</{tag}>" for section in sections]
         if self._chance(0.45):
             for part in (self._advert, self._advert, self._links, self._notice, self._form, self._sidebar):
                 if self._chance(0.25 if self._uses_names or part in (self._links, self._form) else 0):
@@ -132,8 +155,9 @@ class _Site:
             return "<tr>" + self._repeated(2, 3, lambda: f"<td>{self._words(2)}</td>")
 
         return self._random.choice([
-            f"<h2>{self._words(4)}</h2>",
-            f"<h2>{self._words(4)}</h2>",
+            f"<h2{self._slug(1)}>{self._words(4)}</h2>",
+            f"<h2{self._slug()}>{self._words(4)}</h2>",
+            "<ul>" + self._repeated(2, 6, lambda: f"<li>{self._link(5)}") + "</ul>",
             "<ul>" + self._repeated(2, 5, lambda: f"<li>{self._prose(8)}") + "</ul>",
             f"<blockquote>{self._lines(20)}</blockquote>",
             f"<pre>{self._words(20)}</pre>",
@@ -166,12 +190,12 @@ class _Site:
 
     def _advert(self) -> str:
         inner = self._lines(14, 1) if self._chance(0.7 if self._uses_names else 0.3) else self._link(8)
-        return f'<div class="{"ad" if self._uses_names else ""}"{_NOT_MAIN}>{inner}</div>'
+        return f'<div class="{self._name("ad adbox", self._uses_names > 0)}"{_NOT_MAIN}>{inner}</div>'
 
     def _notice(self) -> str:
         tag = "p" if self._chance(0.2) else "div"
         inner = self._prose(25) if tag == "p" else self._lines(30) + self._some(0.5, self._link)
-        return f'<{tag} class="{"notice" if self._uses_names else ""}"{_NOT_MAIN}>{inner}</{tag}>'
+        return f'<{tag} class="{self._name("notice", self._uses_names > 0)}"{_NOT_MAIN}>{inner}</{tag}>'
 
     def _form(self) -> str:
         return f"<form{_NOT_MAIN}>{self._title()}{self._lines(10)}<input><input></form>"

@@ -98,3 +98,8 @@ def test_reading_back_gives_the_digests_of_what_went_in(spark, small_dir):
     chat, turns = ChatFormat(), with_clashes(frame(spark, TURNS, rows), "part", "length", "turns")
     audit = audit_conversations(format_conversations(turns, chat, part_turns=3), chat).drop("formatted_chars")
     assert sorted(tuples(audit), key=str) == sorted(expected, key=str)
+
+
+def test_an_empty_table_has_no_conversations(spark):
+    turns = frame(spark, "conv_id bigint, turn int, role string, text string", [])
+    assert audit_conversations(format_conversations(turns, ChatFormat()), ChatFormat()).isEmpty()

@@ -8,8 +8,8 @@ import pytest
 import corpus_pipeline
 from airledger.llm.queries import read_table
 from airledger.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, edited, prose, rows_of, with_clashes, write_corpus
-from tests.support import bag, tuples
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose, rows_of, with_clashes, write_corpus
+from tests.support import bag, frame, tuples
 
 CLEAN, TOXIC, SPOILED, COPIES = range(150), range(150, 200), range(200, 215), range(215, 235)
 
@@ -47,5 +47,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     assert bag(corpus_pipeline.run(spark, folder), "doc_id", "ids") == bag(encoded, "doc_id", "ids")
 
 
+@pytest.mark.parametrize(
+    "stage, keeps_empty",
+    [(stage, name not in ("quality_rules", "source_mixing")) for name, stage in corpus_pipeline.STAGES],
+)
+def test_each_stage_by_itself_takes_null_empty_and_very_long_texts(spark, folder, stage, keeps_empty):
+    docs = frame(spark, DOCUMENTS, rows_of([None, "", " \n", prose(random.Random(23), 60_000)], [None]))
+    kept = sorted(at for (at,) in tuples(materialize(stage(spark, docs, folder)), "doc_id"))
+    assert kept == ([0, 1, 2, 3] if keeps_empty else [3])
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()

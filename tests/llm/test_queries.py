@@ -1,13 +1,15 @@
 """The corpus queries against plain SQL, on sample and on odd tables, and on tables without rows."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 
 from airledger.llm import queries
 from airledger.plain_sql import plain_sql
 from tests.llm.corpus import ODD_TEXTS, corpus_duck, rows_of, write_corpus
-from tests.support import bag, sql_bag
+from tests.support import bag, read_table, sql_bag, tuples
 
 
 @pytest.fixture(scope="module")
@@ -41,12 +43,39 @@ def test_query_equals_its_plain_sql(spark, request, tables, query, statement):
     assert bag(query(spark, folder), *columns) == sql_bag(connection, statement)
 
 
+def test_base_quality_counts_equal_counting_in_python(spark, odd_dir):
+    expected = []
+    for doc_id, text, *_ in read_table(odd_dir, "documents"):
+        words = re.findall(r"[^ \t-\r]+", text or "")
+        lines = [line for line in (text or "").split("\n") if line.strip(" \t\v\f\r")]
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        counts = Counter(windows)
+        repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+        sizes = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or ""))
+        failed = len(words) < 10 or 5 * repeated > len(words)
+        expected.append((doc_id, *sizes, len(lines) - len(set(lines)), repeated, failed))
+    assert sorted(row[:7] for row in tuples(queries.quality_verdicts(spark, odd_dir))) == expected
+
+
+def test_shards_equal_sorting_all_rows_by_fractional_rank(spark, odd_dir):
+    draws = ("source", "xxhash64(0, doc_id)", "pmod(xxhash64(0, source), 1048576)", "doc_id")
+    rows, fractions = tuples(queries.read_table(spark, odd_dir, "documents").selectExpr(*draws)), {}
+    for source, draw, phase, doc_id in rows:
+        own = sorted(other[1] for other in rows if other[0] == source)
+        fractions[doc_id] = (own.index(draw) + phase / 2**20) / len(own)
+    shards = [place * 8 // len(rows) for place in range(len(rows))]
+    in_order = enumerate(zip(sorted(fractions, key=fractions.get), shards))
+    expected = [(doc_id, shard, place - shards.index(shard)) for place, (doc_id, shard) in in_order]
+    assert sorted(tuples(queries.shard_manifest(spark, odd_dir), "doc_id", "shard", "slot")) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
         queries.near_duplicate_groups,
         queries.token_round_trip,
         queries.quality_verdicts,
+        queries.quality_ablations,
         queries.nearest_vectors,
         queries.license_labels,
         queries.page_main_texts,
