@@ -1,6 +1,6 @@
 """Greedy set cover for many problems at once, each of any size."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.operators.dedup import keep_first
 from airledger.operators.joins import join_on
 from airledger.operators.ranking import with_position
-from airledger.sources.scratch import materialize
+from airledger.sources.scratch import materialize, scratch_folder
 
 
 def greedy_cover(members: DataFrame) -> DataFrame:
@@ -17,21 +17,24 @@ def greedy_cover(members: DataFrame) -> DataFrame:
     Returns each pick's ``pick_no``, the items that it ``gained`` and those ``remaining`` after it.
 
     Gains only fall, so an owner that outranks every rival for each of its items can't lose one before its turn.
-    A pass picks all such owners of all problems at once and writes one table: its picks, and the rows still
-    uncovered. Sorting the picks by gain afterwards restores the order in which they would have been made one by one.
+    A pass picks all such owners of all problems at once. It appends the items that they cover to a table, and takes
+    just those off the other owners' gains, so the members are written and counted only once. Sorting the picks by
+    gain afterwards restores the order in which they would have been made one by one.
     """
-    owner, item = ["problem", "owner"], ["problem", "item"]
-    uncovered, picks = materialize(members.select("problem", "owner", "item").distinct()), []
-    while not picks or not uncovered.isEmpty():
-        ranks = uncovered.groupBy(*owner).agg((-F.count("*")).alias("rank"))
+    spark, owner, item = members.sparkSession, ["problem", "owner"], ["problem", "item"]
+    uncovered = members = materialize(members.select("problem", "owner", "item").distinct())
+    ranks, folder = materialize(members.groupBy(*owner).agg((-F.count("*")).alias("rank"))), scratch_folder(spark)
+    for step in count():
         favourites = keep_first(join_on(uncovered, ranks, owner), item, ["rank", "owner"])
-        picked = favourites.groupBy(*owner, "rank").agg(F.count("*").alias("gained")).where("gained = -rank")
-        covered = join_on(favourites, picked, [*owner, "rank"], "left_semi")
-        left = join_on(uncovered, covered, item, "left_anti")
-        written = materialize(left.unionByName(picked.drop("rank"), allowMissingColumns=True))
-        picks.append(written.where("gained IS NOT NULL").drop("item"))
-        uncovered = written.where("gained IS NULL").drop("gained")
-    return _in_pick_order(materialize(reduce(DataFrame.union, picks)))
+        picked = favourites.groupBy(*owner, "rank").count().where("count = -rank")
+        taken = join_on(favourites, picked, [*owner, "rank"], "left_semi").withColumn("step", F.lit(step))
+        taken.write.mode("append").partitionBy("step").parquet(folder)
+        covered = spark.read.schema(taken.schema).parquet(folder)
+        lost = join_on(members, covered.where(f"step = {step}").select(*item), item, "left_semi")
+        ranks = ranks.union(lost.select(*owner, F.lit(1))).groupBy(*owner).agg(F.sum("rank").alias("rank"))
+        if (ranks := materialize(ranks.where("rank < 0"))).isEmpty():
+            return _in_pick_order(materialize(covered.groupBy(*owner).agg(F.count("*").alias("gained"))))
+        uncovered = join_on(members, covered.select(*item), item, "left_anti")
 
 
 def _in_pick_order(picks: DataFrame) -> DataFrame:

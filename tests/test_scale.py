@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from airledger.operators import similar_sets
+from airledger.operators import set_cover, similar_sets
 from airledger.operators.bloom import might_match
 from airledger.operators.joins import join_on, tiled_join
 from airledger.operators.lookups import current_answers, look_up, look_up_outcomes, parse_responses
@@ -205,6 +205,19 @@ def test_the_pairs_of_mirrors_cost_no_more_than_listing_them(spark, joined_rows)
     assert sum(joined_rows) < 3 * 2000 * 2000 / 2
 
 
+def test_a_cover_writes_its_members_once_and_then_only_the_owners(spark, monkeypatch):
+    def counted(rows):
+        written.append((table := materialize(rows)).count())
+        return table
+
+    written = []
+    monkeypatch.setattr(set_cover, "materialize", counted)
+    items = "explode(sequence(100 * id, 100 * id + 199)) AS item"
+    picks = set_cover.greedy_cover(spark.range(5).selectExpr("0 AS problem", "id AS owner", items))
+    assert sorted(tuples(picks, "owner")) == [(0,), (2,), (4,)]
+    assert written[0] == 1000 and max(written[1:]) <= 5
+
+
 def test_tasks_that_die_halfway_through_a_write_leave_no_trace(spark, store):
     def die_once(batches):
         for batch in batches:
