@@ -23,12 +23,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% of their five-word shingles, and a repeated row once."""
+    """Keep the least id of each group linked by 80% of their five-word shingles, and a repeated row once.
+
+    A null, empty or wordless text links with nothing, so it stays. A long text is compared whole.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or drop documents until the sources weigh 5, 2 and 1 in turn. ``n_chars`` follows the text."""
+    """Repeat, cut or drop documents until the sources weigh 5, 2 and 1 in turn. ``n_chars`` follows the text.
+
+    A null, empty or wordless text has nothing to give, so it goes. A long text may fill any number of blocks.
+    """
     mixed = SourceMix(docs).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
