@@ -38,8 +38,8 @@ from airledger.llm.lockstep import A_ENDS, B_ENDS, CUT, Links, merge_in_step
 BROADCAST_PAIRS = 4_000_000
 
 _ALIGNMENT = ("steps", "a_ids", "b_ids")
-_BYTES_AT_ONCE = 2 << 20
-_LINKS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 20
+_LINKS_AT_ONCE = 1 << 18
 
 
 class _Side:

@@ -10,8 +10,8 @@ import os
 import re
 from abc import ABC, abstractmethod
 from array import array
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +25,12 @@ from airledger.llm.batches import binary_array, edges_of, list_array, text_bytes
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
-# The ids of at most so many stretches of at most so many bytes are remembered, in about 100 MB.
-_MEMORY_STRETCHES = 690_000
+# By default the ids of so many stretches of at most so many bytes are remembered, in about 100 MB.
+MEMORY_STRETCHES = 690_000
 _MEMORY_BYTES = 32
 
+_CALL_STRETCHES = 512
+
 # Byte-level vocabularies write a visible byte as that character, and the other bytes as characters from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
@@ -59,9 +61,9 @@ def after_a_space(texts: pa.Array) -> pa.Array:
 class Encoder(ABC):
     """A tokenizer that carries its vocabulary to the executors. As a broadcast, it keeps its memory between tasks."""
 
-    def __init__(self, cuts: dict[str, np.ndarray]):
+    def __init__(self, cuts: dict[str, np.ndarray], memory_stretches: int):
         """A text may be cut before any character of a key in ``cuts``, where its table has the two bytes before."""
-        self._cuts, self._memory = cuts, {}
+        self._cuts, self._capacity, self._memory = cuts, memory_stretches, {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens. A null text is empty."""
@@ -82,30 +84,34 @@ class Encoder(ABC):
         """The bytes that each id stands for."""
 
     @abstractmethod
-    def _run_library(self, stretch: bytes) -> list[int]: ...
+    def _run_library(self, stretches: list[bytes]) -> Iterable[list[int]]: ...
 
     def _recall(self, stretches: np.ndarray) -> list[bytes]:
         """The packed ids of each stretch. A full memory keeps its older part, as common words come up early."""
-        if len(self._memory) >= _MEMORY_STRETCHES:
-            for stretch in list(islice(reversed(self._memory), _MEMORY_STRETCHES // 16)):
-                del self._memory[stretch]
-        packed = list(map(self._memory.get, stretches))
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            stretch = stretches[place]
-            packed[place] = array("i", self._run_library(stretch)).tobytes()
-            if len(stretch) <= _MEMORY_BYTES and len(self._memory) < _MEMORY_STRETCHES:
-                self._memory[stretch] = packed[place]
+        memory = self._memory
+        if len(memory) >= self._capacity:
+            for _ in range(self._capacity // 16):
+                memory.popitem()
+        packed = list(map(memory.get, stretches))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for first in range(0, len(unknown), _CALL_STRETCHES):
+            places = unknown[first : first + _CALL_STRETCHES]
+            new = stretches[places].tolist()
+            for place, stretch, ids in zip(places, new, self._run_library(new), strict=True):
+                packed[place] = array("i", ids).tobytes()
+                if len(stretch) <= _MEMORY_BYTES and len(memory) < self._capacity:
+                    memory[stretch] = packed[place]
         return packed
 
 
 class ByteLevelEncoder(Encoder):
     """A byte-level ``tokenizer.json``. With ``specials_as_text``, their strings in a text aren't special tokens."""
 
-    def __init__(self, path: str | Path, specials_as_text: bool = False):
+    def __init__(self, path: str | Path, specials_as_text: bool = False, memory_stretches: int = MEMORY_STRETCHES):
         self._definition, self._specials_as_text = Path(path).read_text(encoding="utf-8"), specials_as_text
         self._is_standard = _has_standard_words(json.loads(self._definition))
         cuts = {" \n": ~_endings(_WHITE_SPACE), _PUNCTUATION: _endings(_LETTERS)}
-        super().__init__(cuts if self._is_standard else {})
+        super().__init__(cuts if self._is_standard else {}, memory_stretches)
 
     def __getstate__(self) -> dict:
         # A pickled tokenizer would lose how it treats special tokens.
@@ -130,7 +136,10 @@ class ByteLevelEncoder(Encoder):
     def _model(self) -> Model:
         return self._tokenizer.model
 
-    def _run_library(self, stretch: bytes) -> list[int]:
+    def _run_library(self, stretches: list[bytes]) -> Iterable[list[int]]:
+        return map(self._encode_stretch, stretches)
+
+    def _encode_stretch(self, stretch: bytes) -> list[int]:
         text = stretch.decode(errors="replace")
         # Finding words takes the library twice as long as encoding them, so a plain word goes straight to its model.
         if self._is_standard and _PLAIN_WORD.fullmatch(text):
@@ -141,13 +150,13 @@ class ByteLevelEncoder(Encoder):
 class SentencePieceEncoder(Encoder):
     """A SentencePiece model file."""
 
-    def __init__(self, path: str | Path):
+    def __init__(self, path: str | Path, memory_stretches: int = MEMORY_STRETCHES):
         self._processor = SentencePieceProcessor(model_proto=Path(path).read_bytes())
         self._pieces = [self._processor.id_to_piece(number) for number in range(self._processor.vocab_size())]
         probe = f"a  b{_WHITE_SPACE} "
         keeps_spaces = self._processor.normalize(probe) == f" {probe}".replace(" ", _PIECE_SPACE)
         is_standard = keeps_spaces and not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._pieces)
-        super().__init__({" ": ~_endings(_WHITE_SPACE + _PIECE_SPACE)} if is_standard else {})
+        super().__init__({" ": ~_endings(_WHITE_SPACE + _PIECE_SPACE)} if is_standard else {}, memory_stretches)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return super().encode(after_a_space(texts))
@@ -159,11 +168,11 @@ class SentencePieceEncoder(Encoder):
 
         return pa.array([spelling(*entry) for entry in enumerate(self._pieces)], pa.large_binary())
 
-    def _run_library(self, stretch: bytes) -> list[int]:
+    def _run_library(self, stretches: list[bytes]) -> Iterable[list[int]]:
         """Every stretch starts with a space, which the library adds by itself to all but an empty text."""
-        if stretch == b" ":
-            return [self._processor.piece_to_id(_PIECE_SPACE)]
-        return self._processor.encode(stretch[1:].decode(errors="replace"))
+        encoded = self._processor.encode([own[1:].decode(errors="replace") for own in stretches], num_threads=1)
+        space = [self._processor.piece_to_id(_PIECE_SPACE)]
+        return (space if stretch == b" " else ids for stretch, ids in zip(stretches, encoded, strict=True))
 
 
 def _endings(characters: str) -> np.ndarray:

@@ -11,6 +11,7 @@ from airledger.llm.alignment import align_tokens, count_pairs, groups_digest, we
 from airledger.llm.bpe import BytePairCodec, encode
 from airledger.llm.encoders import (
     BYTE_LEVEL_FILE,
+    MEMORY_STRETCHES,
     SENTENCEPIECE_FILE,
     ByteLevelEncoder,
     SentencePieceEncoder,
@@ -153,8 +154,9 @@ def infill_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
-    a = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir), specials_as_text=True)
-    b = SentencePieceEncoder(tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir))
+    each = MEMORY_STRETCHES // 2
+    a = ByteLevelEncoder(tokenizer_file(BYTE_LEVEL_FILE, tokenizer_dir), specials_as_text=True, memory_stretches=each)
+    b = SentencePieceEncoder(tokenizer_file(SENTENCEPIECE_FILE, tokenizer_dir), memory_stretches=each)
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     aligned = materialize(align_tokens(docs, a, b).drop("text"))
     pairs = materialize(count_pairs(aligned))

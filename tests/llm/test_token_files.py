@@ -14,7 +14,6 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from airledger.errors import WriteConflictError
-from airledger.llm import encoders
 from airledger.llm.batches import slices
 from airledger.llm.encoders import (
     BYTE_LEVEL_FILE,
@@ -60,10 +59,9 @@ def test_a_block_is_packed_at_its_percentile_and_patched():
     assert len(pack_blocks(np.full(128, 2**32 - 1, np.uint32))[0]) == 7
 
 
-def test_encoding_by_stretches_equals_the_library_on_whole_texts(monkeypatch, tmp_path):
-    monkeypatch.setattr(encoders, "_MEMORY_STRETCHES", 1000)
+def test_encoding_by_stretches_equals_the_library_on_whole_texts(tmp_path):
     in_context = [f"{own} a{own}, {own}b {own}.\n{own}  {own}\n" for own in map(chr, range(0x3001))]
-    texts, encoder = [*ODD_TEXTS, *jumbled_texts(3000), *in_context], ByteLevelEncoder(PATH)
+    texts, encoder = [*ODD_TEXTS, *jumbled_texts(3000), *in_context], ByteLevelEncoder(PATH, memory_stretches=1000)
     found = [ids for own in slices(pa.array(texts), 5000) for ids in encoder.encode(own).to_pylist()]
     assert found == library_ids(texts)
     assert encoder.encode(pa.array([None, ""], pa.string())).to_pylist() == [[], []]
