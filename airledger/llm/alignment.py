@@ -32,7 +32,7 @@ from airledger.llm.batches import (
 )
 from airledger.llm.encoders import Encoder, after_a_space
 from airledger.llm.frames import append_fields, split_heaviest
-from airledger.llm.lockstep import A_ENDS, B_ENDS, CUT, Links, merge_in_step
+from airledger.llm.lockstep import A_ENDS, B_ENDS, CUT, Links, merge_in_step, unpack_ids
 
 # At most so many id pairs, the commonest, are broadcast. All others are joined, which changes no result.
 BROADCAST_PAIRS = 4_000_000
@@ -58,6 +58,10 @@ class _Side:
     def ends(self, ids: pa.ListArray) -> np.ndarray:
         return np.cumsum(self._lengths[ids.flatten().to_numpy()])
 
+    def packed(self, ids: pa.ListArray) -> pa.Array:
+        narrow = "<u2" if len(self._lengths) <= 2**16 else "<u4"
+        return binary_array(ids.flatten().to_numpy().astype(narrow), _edges(ids))
+
     def _spelled(self, ids: pa.ListArray) -> pa.Array:
         data, token_edges = text_bytes(self._spellings.take(ids.flatten()))
         return binary_array(data, token_edges[_edges(ids)])
@@ -68,12 +72,15 @@ def _edges(ids: pa.ListArray) -> np.ndarray:
 
 
 def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
-    """Add both tokenizations of a space and the whole ``text``, ``a_ids`` and ``b_ids``, and their alignment.
+    """Add both tokenizations of a space and the whole ``text``, and their alignment.
+
+    The new columns are the counts ``n_a``, ``n_b`` and ``n_groups``, the ``steps``, a byte per link, and ``a_ids`` and
+    ``b_ids``. Those are packed, as arrays take several times the memory to read back. ``token_ids``, ``links`` and
+    ``groups`` spell them out.
 
-    That is ``n_groups`` and the ``steps``, a byte per link, which ``links`` and ``groups`` spell out. A text gets no
-    tokens if it is null or empty, or if either tokenizer doesn't spell it exactly, since bytes can't align it then.
-    Repeated rows stay, other columns pass through unless they have one of the four names, and an empty table stays
-    empty. Nothing is shuffled.
+    A text gets no tokens if it is null or empty, or if either tokenizer doesn't spell it exactly, since bytes can't
+    align it then. Repeated rows stay, other columns pass through unless they have one of the six names, and an empty
+    table stays empty. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast((_Side(a), _Side(b)))
 
@@ -84,9 +91,16 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
         a_ids, b_ids = (pc.if_else(is_usable, ids, pa.scalar([], ids.type)) for ids in (a_ids, b_ids))
         steps = merge_in_step(sides[0].ends(a_ids), sides[1].ends(b_ids), _edges(a_ids), _edges(b_ids))
         codes, link_edges = text_bytes(steps)
-        return struct_array(a_ids=a_ids, b_ids=b_ids, steps=steps, n_groups=np.diff(edges_of(codes == CUT)[link_edges]))
+        return struct_array(
+            n_a=a_ids.value_lengths(),
+            n_b=b_ids.value_lengths(),
+            n_groups=np.diff(edges_of(codes == CUT)[link_edges]),
+            steps=steps,
+            a_ids=sides[0].packed(a_ids),
+            b_ids=sides[1].packed(b_ids),
+        )
 
-    result = "struct<a_ids: array<int>, b_ids: array<int>, steps: binary, n_groups: bigint>"
+    result = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, steps: binary, a_ids: binary, b_ids: binary>"
     return append_fields(docs, map_slices(align, result, F.col("text"), _BYTES_AT_ONCE))
 
 
@@ -103,6 +117,17 @@ def _per_alignment(function: Callable[[Links], pa.Array], result_ddl: str) -> Co
     return apply(F.struct(*_ALIGNMENT))
 
 
+def token_ids(side: str) -> Column:
+    """An aligned row's ids of side ``a`` or ``b``, as an array."""
+
+    def unpack(rows: pa.StructArray) -> pa.Array:
+        packed, counts = rows.flatten()
+        edges = edges_of(counts.to_numpy())
+        return list_array(unpack_ids(packed, edges[-1]), edges)
+
+    return map_slices(unpack, "array<int>", F.struct(f"{side}_ids", f"n_{side}"))
+
+
 def links() -> Column:
     """An aligned row's links in order: the places of both tokens from 0, and the number of their ``group``."""
 

@@ -41,6 +41,12 @@ def merge_in_step(
     return binary_array(slots[used], np.searchsorted(used, a_edges + b_edges))
 
 
+def unpack_ids(packed: pa.Array, count: int) -> np.ndarray:
+    """The ``count`` little-endian integers, all of one width, that these binary values hold together."""
+    data = text_bytes(packed)[0]
+    return data.view(f"<u{len(data) // count}") if count else data
+
+
 class Links(NamedTuple):
     """All links of some aligned documents, in order: the ids of both tokens, the steps, and the documents' edges."""
 
@@ -50,12 +56,12 @@ class Links(NamedTuple):
     edges: np.ndarray
 
     @classmethod
-    def of(cls, steps: pa.Array, a_ids: pa.ListArray, b_ids: pa.ListArray) -> "Links":
+    def of(cls, steps: pa.Array, a_ids: pa.Array, b_ids: pa.Array) -> "Links":
         steps, edges = text_bytes(steps)
 
-        def under_pointer(ids: pa.ListArray, side: int) -> np.ndarray:
+        def under_pointer(packed: pa.Array, side: int) -> np.ndarray:
             moves = (steps & side) != 0
-            return ids.flatten().to_numpy()[np.cumsum(moves, dtype=np.int32) - moves]
+            return unpack_ids(packed, np.count_nonzero(moves))[np.cumsum(moves, dtype=np.int32) - moves]
 
         return cls(under_pointer(a_ids, A_ENDS), under_pointer(b_ids, B_ENDS), steps, edges)
 

@@ -161,6 +161,5 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     aligned = materialize(align_tokens(docs, a, b).drop("text"))
     pairs = materialize(count_pairs(aligned))
     return weigh_links(aligned.withColumn("groups_sha256", groups_digest()), pairs).selectExpr(
-        *("doc_id", "bigint(size(a_ids)) AS n_a", "bigint(size(b_ids)) AS n_b", "n_groups"),
-        *("bigint(length(steps)) AS n_links", "n_best", "count_sum", "groups_sha256"),
+        "doc_id", "n_a", "n_b", "n_groups", "bigint(length(steps)) AS n_links", "n_best", "count_sum", "groups_sha256"
     )

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from airledger.llm.alignment import align_tokens, count_pairs, groups, links, weigh_links
+from airledger.llm.alignment import align_tokens, count_pairs, groups, links, token_ids, weigh_links
 from airledger.llm.batches import edges_of
 from airledger.llm.encoders import (
     BYTE_LEVEL_FILE,
@@ -97,8 +97,9 @@ def aligned(spark):
 
 
 def test_steps_spell_out_the_links_and_the_groups(aligned):
-    for text, found, text_of_groups in tuples(aligned.select("text", links(), groups())):
-        *_, own, grouped = by_bytes(text)
+    for text, found, text_of_groups, *ids in tuples(aligned.select("text", links(), groups(), *map(token_ids, "ab"))):
+        *expected_ids, own, grouped = by_bytes(text)
+        assert list(map(list, ids)) == expected_ids
         group_of = [number for number, (a_ids, _) in enumerate(grouped) for _ in a_ids]
         assert list(found) == [{"a": a, "b": b, "group": group_of[a]} for a, b in own]
         assert text_of_groups == written(grouped)
