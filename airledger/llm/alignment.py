@@ -31,7 +31,7 @@ from airledger.llm.batches import (
     text_bytes,
 )
 from airledger.llm.encoders import Encoder, after_a_space
-from airledger.llm.frames import append_fields, split_heaviest
+from airledger.llm.frames import append_fields, broadcast_with_code, split_heaviest
 from airledger.llm.lockstep import A_ENDS, B_ENDS, CUT, Links, merge_in_step, unpack_ids
 
 # At most so many id pairs, the commonest, are broadcast. All others are joined, which changes no result.
@@ -82,7 +82,7 @@ def align_tokens(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
     align it then. Repeated rows stay, other columns pass through unless they have one of the six names, and an empty
     table stays empty. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((_Side(a), _Side(b)))
+    shared = broadcast_with_code(docs.sparkSession, (_Side(a), _Side(b)))
 
     def align(texts: pa.Array) -> pa.Array:
         sides, spaced = shared.value, after_a_space(texts)

@@ -11,14 +11,12 @@ import re
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterable
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
-from tokenizers.models import Model
 
 from airledger.llm.batches import binary_array, edges_of, list_array, text_bytes
 
@@ -110,12 +108,13 @@ class ByteLevelEncoder(Encoder):
     def __init__(self, path: str | Path, specials_as_text: bool = False, memory_stretches: int = MEMORY_STRETCHES):
         self._definition, self._specials_as_text = Path(path).read_text(encoding="utf-8"), specials_as_text
         self._is_standard = _has_standard_words(json.loads(self._definition))
+        self._tokenizer = self._model = None
         cuts = {" \n": ~_endings(_WHITE_SPACE), _PUNCTUATION: _endings(_LETTERS)}
         super().__init__(cuts if self._is_standard else {}, memory_stretches)
 
     def __getstate__(self) -> dict:
         # A pickled tokenizer would lose how it treats special tokens.
-        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_model")}
+        return vars(self) | {"_tokenizer": None, "_model": None}
 
     def spellings(self) -> pa.Array:
         definition, to_bytes = json.loads(self._definition), {ord(own): byte for byte, own in enumerate(_ALPHABET)}
@@ -124,19 +123,13 @@ class ByteLevelEncoder(Encoder):
         spelled |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = self._specials_as_text
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _model(self) -> Model:
-        return self._tokenizer.model
-
     def _run_library(self, stretches: list[bytes]) -> Iterable[list[int]]:
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.encode_special_tokens = self._specials_as_text
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+            self._model = self._tokenizer.model
         return map(self._encode_stretch, stretches)
 
     def _encode_stretch(self, stretch: bytes) -> list[int]:

@@ -1,8 +1,10 @@
 """DataFrame helpers that keep an operator's own columns apart from whatever columns its input has."""
 
+import pickle
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -53,3 +55,13 @@ def split_heaviest(rows: DataFrame, weight: str, size: int) -> tuple[DataFrame,
         if (size := size - count) < 0:
             return rows.where(step > own_step), rows.where(step <= own_step)
     return rows, None
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package. A plain broadcast would only name its class, which executors may lack."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from airledger.errors import WriteConflictError
 from airledger.llm.batches import binary_array, edges_of, list_array, row_slices
 from airledger.llm.encoders import Encoder
+from airledger.llm.frames import broadcast_with_code
 from airledger.llm.patched_blocks import BLOCK_IDS, PERCENTILE, pack_blocks, unpack_blocks
 from airledger.operators.joins import deal_out
 from airledger.sources.files import Files
@@ -131,7 +132,7 @@ def write_token_files(
     files = Files(spark)
     if files.exists(f"{folder}/{_MANIFEST}/_SUCCESS"):
         raise WriteConflictError(f"{folder} already holds token files")
-    url, shared = files.url(folder), encoder and spark.sparkContext.broadcast(encoder)
+    url, shared = files.url(folder), encoder and broadcast_with_code(spark, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, number = None, 0
