@@ -1,5 +1,7 @@
 """Running NumPy code over Arrow batches of text within a fixed amount of memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,6 +16,9 @@ from pyspark.sql.types import DataType
 
 SLICE_LENGTH = 4 << 20
 
+# For work that takes dozens of bytes of memory for each byte of text.
+SHORT_SLICE = 1 << 20
+
 _SPACE = ord(" ")
 
 
@@ -41,11 +46,19 @@ def map_slices(
         for batch in batches:
             for values in slices(batch, slice_length):
                 yield function(values).cast(arrow_type)
+            release_memory()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return apply.asNondeterministic()(column)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Otherwise a reused worker stays as large as its largest task made it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(values: pa.Array, slice_length: int = SLICE_LENGTH) -> Iterator[pa.Array]:
     """Consecutive runs of whole values, each of which exceeds ``slice_length`` by less than its last value.
 

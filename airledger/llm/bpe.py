@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airledger.llm.batches import binary_array, edges_of, list_array, map_slices, struct_array, text_bytes
+from airledger.llm.batches import (
+    SHORT_SLICE,
+    binary_array,
+    edges_of,
+    list_array,
+    map_slices,
+    struct_array,
+    text_bytes,
+)
 from airledger.llm.frames import append_fields
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -117,12 +125,17 @@ class BytePairCodec:
         """The ids of each distinct stretch. Those of earlier calls are remembered, up to a fixed number of bytes."""
         if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        new = stretches.filter(pc.invert(pc.is_in(stretches, self._known)))
+        # Looking the remembered ones up among these builds a far smaller hash table than the other way round.
+        met = pc.index_in(self._known, stretches).fill_null(-1).to_numpy()
+        places = np.full(len(stretches), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = stretches.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
         words, word_counts = self._words(new.to_pylist())
         ids, id_edges = self._encode_words(words)
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, list_array(ids, id_edges[edges_of(word_counts)])])
-        return self._known_ids.take(pc.index_in(stretches, self._known))
+        return self._known_ids.take(places)
 
     def _words(self, stretches: list[bytes]) -> tuple[list[str], list[int]]:
         """The words of all stretches in the vocabulary's alphabet, and how many each stretch has."""
@@ -196,7 +209,7 @@ def encode(docs: DataFrame, codec: BytePairCodec, with_decoded: bool = False) ->
         return struct_array(ids=ids, decoded=codec.decode(ids)) if with_decoded else struct_array(ids=ids)
 
     fields = "ids: array<int>, decoded: string" if with_decoded else "ids: array<int>"
-    return append_fields(docs, map_slices(encode_slice, f"struct<{fields}>", F.col("text")))
+    return append_fields(docs, map_slices(encode_slice, f"struct<{fields}>", F.col("text"), SHORT_SLICE))
 
 
 def decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -15,7 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import AT_PUNCTUATION, list_array, map_slices, owners_of, split_words, struct_array
+from airledger.llm.batches import (
+    AT_PUNCTUATION,
+    SHORT_SLICE,
+    list_array,
+    map_slices,
+    owners_of,
+    split_words,
+    struct_array,
+)
 from airledger.llm.frames import split_heaviest, text_or_empty
 from airledger.llm.kneser_ney import sum_ratios, word_grams, word_ratios
 from airledger.operators.joins import join_on
@@ -114,7 +122,7 @@ def _weigh_in_place(shared: Broadcast, order: int, rates: Sequence[float], fold:
         )
 
     result = "struct<length: bigint, sums: array<double>, others: array<struct<word: binary, times: bigint>>>"
-    return map_slices(weigh, result, F.struct(readable_text().alias("text"), fold.alias("fold")))
+    return map_slices(weigh, result, F.struct(readable_text().alias("text"), fold.alias("fold")), SHORT_SLICE)
 
 
 def _sum_by_text(words: DataFrame, ratio: Column, rates: Sequence[float]) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import edges_of, owners_of, places_in, sorted_distinct, text_bytes
+from airledger.llm.batches import edges_of, owners_of, places_in, release_memory, sorted_distinct, text_bytes
 
 ORDER = 7
 
@@ -81,6 +81,7 @@ def likelihood_ratios(
             entries, *measures = _estimate(longest, columns, smoothing, trigrams)
             own = [np.full(len(entries), number, np.int32), entries, *(own.astype(np.float32) for own in measures)]
             tables.append(pa.table(own, ["smoothing", "entry", "weight", *names]))
+        release_memory()
         return pa.concat_tables(tables)
 
     group = F.pmod(F.xxhash64(F.shiftright("gram", 8) % 2**24), F.lit(counts.count() // _GROUP_GRAMS + 1))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import slices
+from airledger.llm.batches import release_memory, slices
 from airledger.llm.evidence import bags_of, readable_text, text_key, with_evidence
 from airledger.llm.frames import hash_sample
 from airledger.llm.kneser_ney import Smoothing, likelihood_ratios, word_grams
@@ -121,6 +121,7 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Arr
             chosen = pc.and_(pc.equal(batch["fold"], fold), pc.equal(batch["toxic"], toxic))
             for texts in slices(batch["text"].filter(chosen)):
                 yield fold, toxic, texts
+        release_memory()
 
 
 def _count_grams(examples: DataFrame) -> DataFrame:
