@@ -12,6 +12,7 @@ from airledger.functions.keys import SEARCH_URL, lookup_key, search_url
 from airledger.operators.lookups import live_answers, look_up
 from airledger.plans.delta import deltas, in_schedule_order
 from airledger.plans.links import BACKFILL, LINKS, first_unlinked, insert_links, inserted_versions, start_link_table
+from airledger.plans.outcomes import link_stored_outcomes
 from airledger.plans.resolve import require_days, resolve, resolve_dates
 from airledger.schemas import LINK, DayAndGroup
 from airledger.session import run_together
@@ -45,6 +46,7 @@ def store_submissions(store: Store, delta: DataFrame, responses: DataFrame, runs
 @scratch_scope()
 def merge_submissions(store: Store) -> None:
     """Insert the submitted pairs that the link table lacks. Runs that were merged before are left alone."""
+    link_stored_outcomes(store)
     stored = store[SUBMISSIONS].partitions()
     if pending := sorted(stored.keys() - inserted_versions(store, BACKFILL)):
         new = first_unlinked(store[SUBMISSIONS].read(pending), store[LINKS].read(in_buckets=True), ["run_date", "grp"])

@@ -17,7 +17,8 @@ from airledger.operators.aliases import Aliases
 from airledger.plans.delta import DELTAS, stored_deltas, window_of
 from airledger.plans.ingest import RAW_SNAPSHOTS, Scrapes
 from airledger.plans.links import start_link_table
-from airledger.plans.publish import DEFAULT_RUN_TIME, OUTCOMES, publish_runs, run_counts, unlinked_runs, unlogged_runs
+from airledger.plans.outcomes import OUTCOMES, unlinked_runs
+from airledger.plans.publish import DEFAULT_RUN_TIME, publish_runs, run_counts, unlogged_runs
 from airledger.plans.resolve import replace_snapshots, resolved_partitions
 from airledger.schemas import DayAndGroup
 from airledger.session import run_together

@@ -22,24 +22,19 @@ from airledger.functions.messages import audit_message, format_stamp
 from airledger.operators.joins import join_on
 from airledger.operators.lookups import look_up_outcomes
 from airledger.plans.delta import delta_of_day
-from airledger.plans.links import DAILY, LINKS, first_unlinked, insert_links, inserted_versions, start_link_table
+from airledger.plans.links import DAILY, LINKS, first_unlinked, start_link_table
+from airledger.plans.outcomes import OUTCOMES, link_stored_outcomes
 from airledger.schemas import LINK, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS, AuditLog
 from airledger.sources.inputs import Inputs
 from airledger.sources.scratch import materialize, scratch_scope
-from airledger.sources.store import Store, TableSpec, in_partitions
+from airledger.sources.store import Store, in_partitions
 
 log = logging.getLogger(__name__)
 
 DEFAULT_RUN_TIME = time(6)
 
-OUTCOME_SCHEMA = (
-    "run_date date, grp string, row_no bigint, pos int, lookup_key string, channel string, home string, away string,"
-    " fixture_id string, status string, error_code string"
-)
-OUTCOMES = TableSpec("outcomes", f"{OUTCOME_SCHEMA}, is_new boolean", ("run_date", "grp"))
-
 
 class Published(NamedTuple):
     outcomes: DataFrame
@@ -104,12 +99,6 @@ def _revise_outcomes(store: Store, outcomes: DataFrame, runs: Sequence[DayAndGro
     table.replace(marked.withColumn("is_new", is_new), {*map(tuple, changed.collect()), *table.missing(runs)})
 
 
-def unlinked_runs(store: Store) -> list[DayAndGroup]:
-    """The published runs whose added pairs aren't in the link table yet."""
-    linked = inserted_versions(store, DAILY)
-    return [run for run, written in store[OUTCOMES].partitions().items() if written.version > linked.get(run, 0)]
-
-
 def unlogged_runs(store: Store, status: str) -> dict[int, list[DayAndGroup]]:
     """The published runs that one audit log lacks, by the version of the outcomes table that added them."""
     versions = {run: written.version for run, written in store[OUTCOMES].partitions().items()}
@@ -122,17 +111,13 @@ def unlogged_runs(store: Store, status: str) -> dict[int, list[DayAndGroup]]:
 
 
 def _record_outcomes(store: Store, run_time: time) -> None:
-    def add_links() -> None:
-        if runs := unlinked_runs(store):
-            version = max(written.version for written in store[OUTCOMES].partitions().values())
-            insert_links(store, DAILY, store[OUTCOMES].read(runs).where("status = 'added' AND is_new"), runs, version)
-
     def append_messages(status: str) -> None:
         for version, runs in unlogged_runs(store, status).items():
             new = store[OUTCOMES].read(runs).where(f"status = '{status}' AND is_new")
             AuditLog(store, status).append(with_audit_messages(new, run_time), {day for day, _ in runs}, version)
 
-    run_together(store.spark, add_links, *(partial(append_messages, status) for status in HEADERS))
+    appends = (partial(append_messages, status) for status in HEADERS)
+    run_together(store.spark, partial(link_stored_outcomes, store), *appends)
 
 
 def run_counts(delta: DataFrame, outcomes: DataFrame, runs: Sequence[DayAndGroup]) -> DataFrame:

@@ -13,6 +13,7 @@ from airledger.operators.joins import join_on
 from airledger.operators.lookups import current_answers
 from airledger.plans.delta import WINDOW_DAYS
 from airledger.plans.links import LINKS, NO_RUN, REPLAY, first_unlinked, insert_links, start_link_table, without_run
+from airledger.plans.outcomes import link_stored_outcomes
 from airledger.schemas import LINK
 from airledger.session import run_together
 from airledger.sources.archive import archived_broadcasts
@@ -87,6 +88,7 @@ def replay_failures(
         store[REPLAYED].replace(retry(traced, responses, links))
 
     run_together(store.spark, store_outcomes, lambda: start_link_table(store, links))
+    link_stored_outcomes(store)
     recovered = store[REPLAYED].read().where("status = 'recovered'").select(*LINK, "failed_on")
     new = without_run(first_unlinked(recovered, store[LINKS].read(in_buckets=True), ["failed_on"]))
     insert_links(store, REPLAY, new, [NO_RUN], store[REPLAYED].partitions()[WHOLE_TABLE].version)

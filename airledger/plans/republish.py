@@ -18,26 +18,17 @@ from airledger.operators.joins import join_on
 from airledger.plans.alias_edits import edited_aliases
 from airledger.plans.delta import DELTAS, run_delta, stored_deltas, window_of
 from airledger.plans.ingest import Scrapes
-from airledger.plans.links import LINKS, REPUBLISH, insert_links, inserted_versions, start_link_table
-from airledger.plans.publish import (
-    DEFAULT_RUN_TIME,
-    OUTCOME_SCHEMA,
-    OUTCOMES,
-    publish,
-    publish_runs,
-    with_audit_messages,
-)
+from airledger.plans.links import LINKS, start_link_table
+from airledger.plans.outcomes import OUTCOMES, REVISIONS, link_stored_outcomes, newest_revision
+from airledger.plans.publish import DEFAULT_RUN_TIME, publish, publish_runs, with_audit_messages
 from airledger.plans.resolve import replace_snapshots
 from airledger.schemas import BROADCAST, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.audit_log import HEADERS, AuditLog
 from airledger.sources.inputs import Inputs, group_names
 from airledger.sources.scratch import materialize, scratch_scope
-from airledger.sources.store import Store, TableSpec, in_partitions
+from airledger.sources.store import Store, in_partitions
 
-REVISIONS = TableSpec(
-    "revised_outcomes", f"{OUTCOME_SCHEMA}, newly_in_delta boolean, revision int", ("run_date", "grp", "revision")
-)
 _JOB = "revision"
 
 
@@ -65,7 +56,7 @@ def revise_runs(
     outcomes = join_on(publish(delta, responses, store[LINKS].read(in_buckets=True)), arrivals, row, "left")
     outcomes = materialize(outcomes.fillna({"newly_in_delta": False}))
 
-    revision = 1 + max((number for _, _, number in table.partitions()), default=0)
+    revision = 1 + newest_revision(store)[0]
     changed = [(*run, revision) for run in _runs_with_news(store, outcomes, runs)]
     table.replace(outcomes.withColumn("revision", F.lit(revision)), changed)
     _record_revisions(store, run_time)
@@ -84,22 +75,15 @@ def _runs_with_news(store: Store, outcomes: DataFrame, runs: Sequence[DayAndGrou
 
 def _record_revisions(store: Store, run_time: time) -> None:
     """Insert the links and append the messages of the newest revision. All before it were recorded when it began."""
-    stored = store[REVISIONS].partitions()
-    if not stored:
-        return
-    revision = max(number for _, _, number in stored)
-    runs = [(day, grp) for day, grp, number in stored if number == revision]
+    revision, runs = newest_revision(store)
     outcomes = store[REVISIONS].read((*run, revision) for run in runs)
 
-    def add_links() -> None:
-        if revision not in inserted_versions(store, REPUBLISH).values():
-            insert_links(store, REPUBLISH, outcomes.where("status = 'added'"), runs, revision)
-
     def append_messages(status: str) -> None:
         messages = with_audit_messages(outcomes.where(F.col("status") == status), run_time)
         AuditLog(store, status, _JOB).append(messages, {day for day, _ in runs}, revision)
 
-    run_together(store.spark, add_links, *(partial(append_messages, status) for status in HEADERS))
+    appends = [partial(append_messages, status) for status in HEADERS] if runs else []
+    run_together(store.spark, partial(link_stored_outcomes, store), *appends)
 
 
 @scratch_scope()

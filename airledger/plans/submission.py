@@ -24,9 +24,9 @@ from airledger.plans.backfill import backfill_links
 from airledger.plans.daily import daily_run
 from airledger.plans.ingest import Scrapes
 from airledger.plans.links import DAILY, REPUBLISH, Run, changes_since
+from airledger.plans.outcomes import REVISIONS
 from airledger.plans.publish import publish_day
 from airledger.plans.replay import replay_error_log
-from airledger.plans.republish import REVISIONS
 from airledger.schemas import LINK
 from airledger.sources.inputs import Inputs, group_names
 from airledger.sources.scratch import scratch_scope

@@ -11,7 +11,7 @@ from airledger.plans.daily import completed_stages, daily_run
 from airledger.plans.delta import DELTAS
 from airledger.plans.ingest import RAW_SNAPSHOTS
 from airledger.plans.links import LINKS
-from airledger.plans.publish import OUTCOMES
+from airledger.plans.outcomes import OUTCOMES
 from airledger.plans.resolve import BAD_DATES, SNAPSHOTS
 from airledger.sources.alias_folders import write_alias_folders
 from airledger.sources.audit_log import HEADERS, AuditLog

@@ -8,12 +8,17 @@ import pytest
 
 from airledger.cli import main
 from airledger.plain_sql import plain_sql
+from airledger.plans.backfill import backfill_links
+from airledger.plans.daily import daily_run
 from airledger.plans.links import BACKFILL, DAILY, INITIAL, LINKS, NO_RUN, REPLAY, changes_since
+from airledger.plans.publish import publish_links
+from airledger.plans.replay import replay_error_log
 from airledger.plans.republish import republish_day_after_edits
 from airledger.plans.submission import (
     BATCHES,
     cursor,
     fetch_batch,
+    hand_over,
     hand_over_new_links,
     link_submission_batches,
     pending_batches,
@@ -114,6 +119,29 @@ def test_an_ingested_day_is_published_again_into_further_batches(spark, store, f
     assert bag(added, "fixture_id") == bag(store[BATCHES].read(), "fixture_id")
 
 
+@pytest.mark.parametrize("other_job, its_own", [(backfill_links, []), (replay_error_log, [(REPLAY, "s")])])
+def test_another_job_leaves_a_stopped_run_its_links(spark, store, folder, monkeypatch, other_job, its_own):
+    with stop_before(monkeypatch, "/links/index/000000002"), pytest.raises(Stopped):
+        publish_links(spark, folder, store.root)
+    other_job(spark, folder, store.root)
+    hand_over(store)
+    publish_links(spark, folder, store.root)
+    hand_over(store)
+    assert bag(store[BATCHES].read(), "job", "fixture_id") == Counter([(DAILY, own) for own in "zyrx"] + its_own)
+
+
+def test_a_daily_run_leaves_a_stopped_revision_its_links(spark, store, folder, monkeypatch):
+    edit = (1, NOON, "team", NORTH, "add", "Ants II", "Ash Ants")
+    unknown = listing(2, teams="Ants II - Herons")
+    write_inputs(folder, raw_listings=[unknown], alias_edits=[edit], team_aliases=[(NORTH, "Bees", "Bog Bees")])
+    with stop_before(monkeypatch, "/links/index/000000003"), pytest.raises(Stopped):
+        republish_day_after_edits(spark, folder, store.root)
+    daily_run(spark, folder, store.root)
+    republish_day_after_edits(spark, folder, store.root, run_date=december(15))
+    hand_over(store)
+    assert bag(store[BATCHES].read(), "fixture_id") == Counter((own,) for own in "zyrxnb")
+
+
 def batches_in_plain_sql(folder):
     """The replay's and the backfill's batches, and then those of publishing each pending day by itself."""
     connection, listings = duck(folder), sorted(pending_listings(folder), key=lambda row: row[:2])

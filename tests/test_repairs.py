@@ -9,9 +9,9 @@ from airledger.cli import main
 from airledger.errors import UnknownBatchError
 from airledger.plans.late_pages import reingest_late_pages
 from airledger.plans.links import LINKS
-from airledger.plans.publish import OUTCOMES
+from airledger.plans.outcomes import OUTCOMES, REVISIONS
 from airledger.plans.replay import replay_error_log
-from airledger.plans.republish import REVISIONS, republish_day_after_edits
+from airledger.plans.republish import republish_day_after_edits
 from airledger.plans.resolve import SNAPSHOTS
 from airledger.plans.submission import ACKNOWLEDGED, acknowledge, fetch_batch, link_submission_batches, pending_batches
 from airledger.reports.yields import channel_scrape_yield
