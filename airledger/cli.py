@@ -14,6 +14,7 @@ from airledger.errors import AirledgerError, MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR
 from airledger.operators.aliases import Aliases
 from airledger.plans.daily import completed_stages, daily_run
+from airledger.plans.deliveries import STATES, backlog, reconcile
 from airledger.plans.folders import delta_from_folders
 from airledger.plans.links import BACKFILL, DAILY, NO_RUN, REPLAY, Run
 from airledger.plans.page_folder import ingest_page_folder
@@ -113,6 +114,15 @@ def _acknowledge(args: argparse.Namespace) -> None:
     acknowledge(Store(build_session(), args.store), _named_run(args), args.batch, args.job)
 
 
+def _reconcile(args: argparse.Namespace) -> None:
+    spark, series = build_session(), ["run_date", "grp", "job"]
+    links = reconcile(Store(spark, args.store), Inputs(spark, args.input)["broadcast_links"])
+    if args.state:
+        _emit(links.where(links.state == args.state).orderBy(*series, "batch_no", "item_no"), args)
+    else:
+        _emit(backlog(links).orderBy(*series), args)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -215,6 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     submitted.add_argument("batch", type=int, nargs="+")
     submitted.set_defaults(handle=_acknowledge)
 
+    settle = commands.add_parser("reconcile", parents=[showing], help="hold the batches against a new export of links")
+    settle.add_argument("input", help="folder of input tables with the new broadcast_links")
+    settle.add_argument("store")
+    settle.add_argument("--state", choices=STATES, help="list the links in this state instead of the backlog")
+    settle.set_defaults(handle=_reconcile)
+
     commands.add_parser("list", help="list the queries").set_defaults(handle=_list)
 
     query = commands.add_parser("query", parents=[showing], help="run one query")

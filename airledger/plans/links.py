@@ -91,7 +91,7 @@ def inserted_versions(store: Store, job: str) -> dict[Run, int]:
 
 
 def changes_since(store: Store, version: int) -> Changes:
-    """What jobs have added since the table had this version; 0 gives all but the links that it started with."""
+    """What jobs have added since the table had this version; 0 gives all but the links taken from exports."""
     index = store[LINKS].partitions()
     new = [partition for partition, written in index.items() if written.version > version and partition[0] != INITIAL]
     latest = max((written.version for written in index.values()), default=0)

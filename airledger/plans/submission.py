@@ -29,27 +29,27 @@ from airledger.plans.publish import publish_day
 from airledger.plans.replay import replay_error_log
 from airledger.schemas import LINK
 from airledger.sources.inputs import Inputs, group_names
-from airledger.sources.scratch import scratch_scope
+from airledger.sources.scratch import materialize, scratch_scope
 from airledger.sources.store import Store, TableSpec
 
 BATCH_SIZE = 25
 
 # Each job, run date and group has a series of batches. Republishing a day continues the series of its daily run.
-_SERIES = ("job", "run_date", "grp")
+SERIES = ("job", "run_date", "grp")
 _CONTINUES = {REPUBLISH: DAILY}
 
-_BATCH = (*_SERIES, "batch_no")
-_BATCH_SCHEMA = "job string, run_date date, grp string, batch_no bigint"
+BATCH = (*SERIES, "batch_no")
+BATCH_SCHEMA = "job string, run_date date, grp string, batch_no bigint"
 BATCHES = TableSpec(
     "submission_batches",
-    f"links_version int, {_BATCH_SCHEMA}, item_no int, batch_links int, fixture_id string, channel string,"
+    f"links_version int, {BATCH_SCHEMA}, item_no int, batch_links int, fixture_id string, channel string,"
     " edit_url string",
-    ("links_version", *_SERIES),
+    ("links_version", *SERIES),
 )
 MANIFEST = TableSpec(
-    "submission_manifest", f"links_version int, {_BATCH_SCHEMA}, batch_links int", BATCHES.partition_by
+    "submission_manifest", f"links_version int, {BATCH_SCHEMA}, batch_links int", BATCHES.partition_by
 )
-ACKNOWLEDGED = TableSpec("acknowledged_batches", _BATCH_SCHEMA, _SERIES)
+ACKNOWLEDGED = TableSpec("acknowledged_batches", BATCH_SCHEMA, SERIES)
 
 
 def cursor(store: Store) -> int:
@@ -79,15 +79,15 @@ def _cut(links: DataFrame, earlier: DataFrame, batch_size: int) -> DataFrame:
     """Number the links' batches on from the ``earlier`` ones. Links without a place in a delta go by their names."""
     links = links.withColumnsRenamed({"added_on": "run_date", "added_by": "grp"})
     links = links.withColumn("is_sequel", F.col("job").isin(*_CONTINUES)).replace(_CONTINUES, subset="job")
-    numbered = with_position(links, _SERIES, ["is_sequel", "insert_no", "row_no", "pos", *LINK], "place")
-    starts = earlier.groupBy(*_SERIES).agg(F.expr("max(batch_no) + 1 AS first_batch"))
+    numbered = with_position(links, SERIES, ["is_sequel", "insert_no", "row_no", "pos", *LINK], "place")
+    starts = earlier.groupBy(*SERIES).agg(F.expr("max(batch_no) + 1 AS first_batch"))
     return (
-        join_on(numbered, starts, _SERIES, "left")
+        join_on(numbered, starts, SERIES, "left")
         .withColumn("batch_no", F.expr(f"coalesce(first_batch, 0) + place DIV {batch_size}"))
         .select(
-            *_BATCH,
+            *BATCH,
             F.expr(f"int(place % {batch_size}) AS item_no"),
-            F.count("*").over(Window.partitionBy(*_BATCH)).cast("int").alias("batch_links"),
+            F.count("*").over(Window.partitionBy(*BATCH)).cast("int").alias("batch_links"),
             *LINK,
         )
     )
@@ -100,12 +100,12 @@ def _complete_manifest(store: Store) -> None:
 
 def _of_series(store: Store, spec: TableSpec, series: Collection[tuple]) -> DataFrame:
     table = store[spec]
-    return table.read(own for own in table.partitions() if own[-len(_SERIES) :] in series).drop("links_version")
+    return table.read(own for own in table.partitions() if own[-len(SERIES) :] in series).drop("links_version")
 
 
 def pending_batches(store: Store) -> DataFrame:
     """The batches that haven't been acknowledged, with their numbers of links, in the order to submit them."""
-    pending = join_on(store[MANIFEST].read(), store[ACKNOWLEDGED].read(), _BATCH, "left_anti")
+    pending = join_on(store[MANIFEST].read(), store[ACKNOWLEDGED].read(), BATCH, "left_anti")
     return pending.drop("links_version").orderBy("run_date", "grp", "job", "batch_no")
 
 
@@ -135,10 +135,18 @@ def acknowledge(store: Store, run: Run, batch_numbers: Iterable[int], job: str =
     numbers, series = set(batch_numbers), (job, *run)
     _require_batches(store, series, numbers)
     if new := numbers - _listed(store, ACKNOWLEDGED, series, numbers):
-        batches = _of_series(store, MANIFEST, [series]).where(F.col("batch_no").isin(list(new))).select(*_BATCH)
+        batches = _of_series(store, MANIFEST, [series]).where(F.col("batch_no").isin(list(new))).select(*BATCH)
         store[ACKNOWLEDGED].replace(store[ACKNOWLEDGED].read([series]).union(batches), [series])
 
 
+@scratch_scope()
+def acknowledge_all(store: Store, batches: DataFrame) -> None:
+    """Record in one step that these batches of any series were submitted. Those that aren't pending are ignored."""
+    new = materialize(join_on(pending_batches(store).select(*BATCH), batches.select(*BATCH), BATCH, "left_semi"))
+    series = set(map(tuple, new.select(*SERIES).distinct().collect()))
+    store[ACKNOWLEDGED].replace(store[ACKNOWLEDGED].read(series).union(new), series)
+
+
 def link_submission_batches(
     spark: SparkSession,
     data_dir: str,
@@ -178,4 +186,4 @@ def hand_over_new_links(
     for job in (backfill_links, daily_run):
         job(spark, data_dir, store.root, year=year)
         hand_over(store, batch_size)
-    return store[BATCHES].read().select(*_BATCH, "item_no", *LINK)
+    return store[BATCHES].read().select(*BATCH, "item_no", *LINK)
