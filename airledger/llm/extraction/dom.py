@@ -5,6 +5,7 @@ Any string is a page: end tags may be missing or stray, and reading takes linear
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from enum import IntEnum
 from html import unescape
 from zlib import crc32
@@ -73,6 +74,12 @@ _SHAPE_WORDS = """
 _KNOWN_WORDS = {*_NAME_MARKS, *_SHAPE_WORDS.split()}
 _BOILERPLATE_NAMES = 1 << Mark.NAMED_FURNITURE | 1 << Mark.NAMED_COMMENTS
 
+# Words for boilerplate that are also ordinary headings. After a section with a slug, such an id is only a hint.
+_TOPICS = {*"advertising consent cookies discussion feedback legal navigation responses search sharing".split()}
+
+# The attributes whose values name an element. Where classes are generated, only the later ones mean anything.
+_NAMING = ("class", "id", "itemprop", "role", "aria-label", "data-component", "data-module", "data-testid")
+
 # Every word of a name, known or not, also sets one of so many bits, from which a site's own names can be learned.
 TOKEN_BITS = 24
 
@@ -102,6 +109,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*+(?:=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A name such as "has-sidebar" or "nav-open" tells what an element contains, not what it is.
 _STATE_WORDS = {"closed", "enabled", "has", "no", "open", "with", "without"}
+_ADVERT_SETTING = re.compile(r"data-ad(?:-?(?:client|format|id|name|position|size|slot|unit))?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits, and eight are already too many for a character.
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -151,6 +159,7 @@ class _Reader:
         # Each open element: its tag, its nearest node, the place here of its nearest block, and if it's hidden.
         self._open = [("", forest.roots[-1], 0, False)]
         self._places: dict[str, list[int]] = defaultdict(list, {"": [0]})
+        self._holds_slugs: set[int] = set()
         self._run: int | None = None
         self._blocks = 0
 
@@ -168,7 +177,10 @@ class _Reader:
         if tag in VOID_TAGS or tag in _NOT_TEXT and attributes.endswith("/"):
             self._forest.inline_tags[node] += 1
             return
-        marks, tokens, is_hidden, label = _read_attributes(tag, attributes) if attributes else (0, 0, False, None)
+        follows_slug = tag == "section" and node in self._holds_slugs
+        marks, tokens, is_hidden, label = _read_attributes(tag, attributes, follows_slug)
+        if tag == "section" and marks & (1 << Mark.NAMED_OTHER | 1 << Mark.HINT_IN_ID):
+            self._holds_slugs.add(node)
         hidden = hidden or is_hidden or tag in _NOT_TEXT
         if tag in ("html", "body") or self._places["pre"] or self._places["code"]:
             marks = 0
@@ -220,23 +232,36 @@ class _Reader:
         self._blocks += 1
 
 
-def _read_attributes(tag: str, source: str) -> tuple[int, int, bool, str | None]:
+def _read_attributes(tag: str, source: str, follows_slug: bool) -> tuple[int, int, bool, str | None]:
     """An element's marks, its hashed name tokens, whether it is hidden, and its training label."""
+    if not source:
+        return 0, 0, False, None
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     if _TAG_MARKS.get(tag, 0) & (1 << Mark.HEADLINE | 1 << Mark.HEADING):
         # A heading's id only repeats its text.
         values.pop("id", None)
     marks = tokens = 0
-    for naming in ("class", "id", "itemprop", "role"):
-        for name in values.get(naming, "").split():
-            words = {part for word in _NAME_WORD.findall(name) for part in _unglued(word.lower())}
-            marks |= _name_marks(words, Mark.HINT_IN_ID if naming == "id" else Mark.HINT_IN_CLASS)
-            for word in words:
-                tokens |= 1 << crc32(word.encode()) % TOKEN_BITS
+    for naming, name in _names(values):
+        words = {part for word in _NAME_WORD.findall(name) for part in _unglued(word.lower())}
+        if naming == "id" and follows_slug and name.lower() in _TOPICS:
+            marks |= 1 << Mark.HINT_IN_ID
+        else:
+            marks |= _name_marks(words, Mark.HINT_IN_ID if naming in ("id", "aria-label") else Mark.HINT_IN_CLASS)
+        for word in words:
+            tokens |= 1 << crc32(word.encode()) % TOKEN_BITS
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     return marks, tokens, hidden, values.get(LABEL_ATTRIBUTE)
 
 
+def _names(values: dict[str, str]) -> Iterator[tuple[str, str]]:
+    """Each of an element's names with its attribute. An advert's slot is also known by its ``data-ad`` settings."""
+    for attribute, value in values.items():
+        if attribute in _NAMING:
+            yield from ((attribute, name) for name in ([value] if attribute == "aria-label" else value.split()))
+        elif _ADVERT_SETTING.fullmatch(attribute):
+            yield attribute, "ad"
+
+
 def _unglued(word: str) -> tuple[str, ...]:
     """The two known words that one such as "adslot" is made of, or else the word."""
     halves = ((word[:cut], word[cut:]) for cut in range(2, min(len(word), 16)))
