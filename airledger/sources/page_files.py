@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.charsets import decoded
+from airledger.operators.joins import deal_out
 from airledger.sources.csv_files import percent_decode
 from airledger.sources.files import Files, without_globs
 from airledger.sources.landing import day_folders
@@ -45,7 +46,8 @@ class PageFolder:
     def read(self, days: Iterable[date]) -> DataFrame:
         """These days' pages as ``page_id``, ``snapshot_date``, ``channel``, ``html`` and the detected ``encoding``.
 
-        Files with other names are ignored.
+        Files with other names are ignored. Spark reads only a few small files per task, too few to be worth a call
+        into Python, so their bytes are dealt out to the session's shuffle partitions before they are decoded.
         """
         folders = [without_globs(self._folders[day]) for day in sorted(self._folders.keys() & days)]
         reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.html")
@@ -57,5 +59,6 @@ class PageFolder:
             channel.alias("channel"),
             "content",
         )
-        pages = files.where("page_id IS NOT NULL").withColumn("content", decoded(F.col("content")))
+        pages = deal_out(files.where("page_id IS NOT NULL"), "snapshot_date", "channel", "page_id")
+        pages = pages.withColumn("content", decoded(F.col("content")))
         return pages.select("page_id", "snapshot_date", "channel", "content.*")
