@@ -10,6 +10,9 @@ from airledger.operators.joins import join_on
 from airledger.operators.ranking import with_position
 from airledger.sources.scratch import materialize, scratch_folder
 
+# Fewer members than this cost a pass less than writing them again would.
+_WORTH_SHRINKING = 2000
+
 
 def greedy_cover(members: DataFrame) -> DataFrame:
     """Within each ``problem``, keep picking the ``owner`` that has the most uncovered ``item``s, the smallest on a tie.
@@ -18,12 +21,14 @@ def greedy_cover(members: DataFrame) -> DataFrame:
 
     Gains only fall, so an owner that outranks every rival for each of its items can't lose one before its turn.
     A pass picks all such owners of all problems at once. It appends the items that they cover to a table, and takes
-    just those off the other owners' gains, so the members are written and counted only once. Sorting the picks by
-    gain afterwards restores the order in which they would have been made one by one.
+    just those off the other owners' gains. Whenever half of the members are covered, the rest are written down, so
+    that later passes cost only what is left. Sorting the picks by gain afterwards restores the order in which they
+    would have been made one by one.
     """
-    spark, owner, item = members.sparkSession, ["problem", "owner"], ["problem", "item"]
-    uncovered = members = materialize(members.select("problem", "owner", "item").distinct())
+    spark, owner, item = members.sparkSession, ["problem", "owner"], ["item"]
+    uncovered = members = materialize(_with_numbered_items(members))
     ranks, folder = materialize(members.groupBy(*owner).agg((-F.count("*")).alias("rank"))), scratch_folder(spark)
+    held, first_step = members.count(), 0
     for step in count():
         favourites = keep_first(join_on(uncovered, ranks, owner), item, ["rank", "owner"])
         picked = favourites.groupBy(*owner, "rank").count().where("count = -rank")
@@ -32,9 +37,19 @@ def greedy_cover(members: DataFrame) -> DataFrame:
         covered = spark.read.schema(taken.schema).parquet(folder)
         lost = join_on(members, covered.where(f"step = {step}").select(*item), item, "left_semi")
         ranks = ranks.union(lost.select(*owner, F.lit(1))).groupBy(*owner).agg(F.sum("rank").alias("rank"))
-        if (ranks := materialize(ranks.where("rank < 0"))).isEmpty():
+        ranks = materialize(ranks.where("rank < 0"))
+        if not (left := ranks.agg(-F.sum("rank")).collect()[0][0]):
             return _in_pick_order(materialize(covered.groupBy(*owner).agg(F.count("*").alias("gained"))))
-        uncovered = join_on(members, covered.select(*item), item, "left_anti")
+        uncovered = join_on(members, covered.where(f"step >= {first_step}").select(*item), item, "left_anti")
+        if held >= max(2 * left, _WORTH_SHRINKING):
+            uncovered = members = materialize(uncovered)
+            held, first_step = left, step + 1
+
+
+def _with_numbered_items(members: DataFrame) -> DataFrame:
+    """The distinct members, with a number that is unique over all problems in place of each item, however wide."""
+    items = members.groupBy("item", "problem").agg(F.collect_set(F.struct("owner")).alias("owners"))
+    return items.withColumn("item", F.monotonically_increasing_id()).select("problem", F.inline("owners"), "item")
 
 
 def _in_pick_order(picks: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from airledger.sources.store import Store, TableSpec, in_partitions
 
 REJECT_REASONS = ("missing_date", "bad_date", "no_separator", "unknown_channel", "unknown_home", "unknown_away")
 
+_NAMES = tuple(column for column in SNAPSHOT_KEY if column != "snapshot_date")
 _LISTING_ID = "grp string, seq bigint, snapshot_date date"
 _RAW_TEXT = "date_text string, time_text string, channel string, comp string, teams string"
 SNAPSHOTS = TableSpec("snapshots", SNAPSHOT_SCHEMA, ("snapshot_date", "grp"))
@@ -85,8 +86,15 @@ def resolve(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR, fre
 
 
 def resolve_dates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:
-    """``resolve`` without ``seq``, ``time_text`` and ``sport``, which lets the aggregate hash instead of sort."""
-    return candidates(listings, aliases, year).groupBy(*SNAPSHOT_KEY).agg(F.min("air_date").alias("air_date"))
+    """``resolve`` without ``seq``, ``time_text`` and ``sport``. To read only some days, filter the listings first.
+
+    A fixture's names are shuffled once per channel, with its dates, which the calendar bounds. All days of a
+    broadcast then lie in one task, so grouping the result by broadcast needs no further shuffle.
+    """
+    dates = F.sort_array(F.collect_set(F.struct("snapshot_date", "air_date"))).alias("dates")
+    earliest = "inline(filter(dates, (own, at) -> at = 0 OR NOT own.snapshot_date <=> dates[at - 1].snapshot_date))"
+    fixtures = candidates(listings, aliases, year).groupBy(*reversed(_NAMES)).agg(dates)
+    return fixtures.selectExpr(*_NAMES, earliest).select(*SNAPSHOT_KEY, "air_date")
 
 
 def schedule_order() -> list[Column | str]:

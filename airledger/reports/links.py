@@ -152,8 +152,9 @@ def recurring_errors(entries: DataFrame) -> DataFrame:
     return teams.where("error_days >= 2").join(top_codes, "team")
 
 
-def _snapshots(inputs: Inputs, year: int) -> DataFrame:
-    return resolve_dates(inputs.listings(), inputs.aliases(), year)
+def _snapshots(inputs: Inputs, year: int, days: list[date] | None = None) -> DataFrame:
+    listings = inputs.listings().where(F.col("snapshot_date").isin(days)) if days else inputs.listings()
+    return resolve_dates(listings, inputs.aliases(), year)
 
 
 def stale_links(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -167,7 +168,8 @@ def missing_links(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
     """Standing broadcasts without a link. The delta will never offer them again, so each has an address to fix it."""
     inputs = Inputs(spark, data_dir)
     today = latest_day(inputs["raw_listings"])
-    return links_never_retried(_snapshots(inputs, year), inputs["lookup_responses"], inputs["broadcast_links"], today)
+    snapshots = _snapshots(inputs, year, window_of([today]))
+    return links_never_retried(snapshots, inputs["lookup_responses"], inputs["broadcast_links"], today)
 
 
 def recover_failed_lookups(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -179,7 +181,8 @@ def recover_failed_lookups(spark: SparkSession, data_dir: str, year: int = DEFAU
 def lookup_retry_queue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The fixture searches to make again, because the delta asks only once and some answers fail or go stale."""
     inputs = Inputs(spark, data_dir)
-    return searches_to_retry(_snapshots(inputs, year), inputs["lookup_responses"], latest_day(inputs["raw_listings"]))
+    today = latest_day(inputs["raw_listings"])
+    return searches_to_retry(_snapshots(inputs, year, [today]), inputs["lookup_responses"], today)
 
 
 def coverage_rollup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
