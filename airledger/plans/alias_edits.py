@@ -6,6 +6,7 @@ older addition that arrives late can't bring an alias back, and the order of bat
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -69,9 +70,16 @@ def _existing(state: DataFrame) -> DataFrame:
     return state.where("edit_op = 'add'").drop("edit_op")
 
 
+def _written_apart(rows: DataFrame) -> Aliases:
+    """Write each kind as a table of its own. Spark goes by file size, so many teams would make all three look large."""
+    aliases = Aliases.from_rows(materialize(rows))
+    tables = aliases.channels, aliases.comps, aliases.teams
+    return Aliases(*run_together(rows.sparkSession, *(partial(materialize, table) for table in tables)))
+
+
 def edited_aliases(aliases: Aliases, edits: DataFrame) -> Aliases:
     """The aliases as they would be after the edits, without touching a store."""
-    return Aliases.from_rows(materialize(_existing(_deciding(_as_additions(aliases).unionByName(valid_edits(edits))))))
+    return _written_apart(_existing(_deciding(_as_additions(aliases).unionByName(valid_edits(edits)))))
 
 
 def start_alias_tables(store: Store, aliases: Aliases) -> None:
@@ -104,7 +112,7 @@ def aliases_over_time(aliases: Aliases, edits: DataFrame) -> Aliases:
     )
     daily = keep_last(changes, ["valid_from", *ALIAS], _EDIT_ORDER)
     next_change = F.lead("valid_from").over(Window.partitionBy(*ALIAS).orderBy("valid_from"))
-    return Aliases.from_rows(materialize(_existing(daily.withColumn("valid_until", next_change))))
+    return _written_apart(_existing(daily.withColumn("valid_until", next_change)))
 
 
 def rerun_days(
@@ -119,24 +127,31 @@ def edit_impact(listings: DataFrame, before: Aliases, after: Aliases, year: int
     """The broadcasts that are in a different number of snapshots under two sets of aliases.
 
     The listings are resolved only once, against both sets together: each target carries which of them have it.
+    A broadcast can differ only if one of its targets gains or loses an alias, so no other is counted.
     """
     both = before.rows().selectExpr("*", "true AS is_old").union(after.rows().selectExpr("*", "false"))
-    tagged = materialize(
+    tagged = _written_apart(
         both.where("kind = 'comp' OR target_name IS NOT NULL")
         .groupBy(*ALIAS)
         .agg(F.expr("bool_or(is_old) AS old"), F.expr("bool_or(NOT is_old) AS new"))
-        .withColumn("target_name", F.expr("struct(target_name AS name, old, new)"))
+        .withColumn("is_edited", F.expr("bool_or(old != new) OVER (PARTITION BY kind, grp, target_name)"))
+        .withColumn("target_name", F.expr("struct(target_name AS name, old, new, is_edited)"))
     )
     targets = ("channel", "comp", "home", "away")
 
-    def kept_date(version: str) -> Column:
-        has_all_targets = " AND ".join(f"{target}.{version}" for target in targets)
-        return F.expr(f"min(air_date) FILTER (WHERE {has_all_targets}) AS {version}")
+    def has_all_targets(version: str) -> Column:
+        return F.expr(" AND ".join(f"{target}.{version}" for target in targets)).alias(version)
 
+    # The calendar bounds a fixture's readings, and gathering them first lets one shuffle serve all three groupings.
+    reading = F.struct("snapshot_date", "air_date", has_all_targets("old"), has_all_targets("new"))
     return (
-        candidates(listings, Aliases.from_rows(tagged), year)
-        .groupBy("grp", "snapshot_date", *(F.col(target)["name"].alias(target) for target in targets))
-        .agg(kept_date("old"), kept_date("new"))
+        candidates(listings, tagged, year)
+        .where(" OR ".join(f"{target}.is_edited" for target in targets))
+        .groupBy(*(F.col(target)["name"].alias(target) for target in reversed(targets)), "grp")
+        .agg(F.collect_set(reading).alias("readings"))
+        .select("grp", *targets, F.inline("readings"))
+        .groupBy("grp", "snapshot_date", *targets)
+        .agg(*(F.expr(f"min(air_date) FILTER (WHERE {version}) AS {version}") for version in ("old", "new")))
         .selectExpr(
             "*", "stack(2, old, true, new <=> old, nullif(new, old), false, true) AS (air_date, is_old, is_new)"
         )

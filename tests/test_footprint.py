@@ -105,3 +105,8 @@ def test_a_long_page_is_read_without_holding_its_items():
     finally:
         tracemalloc.stop()
     assert right == 3000 and peak < 3 * len(page)
+
+
+def test_the_impact_of_edits_shuffles_only_edited_broadcasts_and_those_once(run):
+    rows, plans = run("alias_edit_impact")
+    assert rows == 1 and not any(keys & {"snapshot_date", "air_date"} for keys in shuffle_keys(plans))
