@@ -3,11 +3,14 @@
 Nulls in a key compare equal throughout.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DAYS_TOGETHER = 16
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least ``order`` columns; nulls are least and the other columns break ties."""
@@ -19,6 +22,24 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _keep_extreme(rows, keys, order, F.max)
 
 
+def keep_first_per_day(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], day: str, days: Collection[date | None]
+) -> DataFrame:
+    """``keep_first`` by ``keys`` and the column ``day``, for just these ``days``.
+
+    A key that recurs day after day is shuffled only once for a run of days, with a place for each day's row.
+    """
+    known = sorted(set(days) - {None})
+    rows = rows.where(F.col(day).isin(known) | (F.isnull(day) & F.lit(None in days)))
+    if None in days or (places := min(len(known), _DAYS_TOGETHER)) < 2:
+        return keep_first(rows, [day, *keys], order)
+    number = F.datediff(day, F.lit(known[0]))
+    row = F.struct(*order, *(column for column in rows.columns if column not in keys and column not in order))
+    firsts = F.array(*(F.min(F.when(number % places == place, row)) for place in range(places)))
+    kept = rows.groupBy(*reversed(keys), F.floor(number / places)).agg(firsts.alias("kept"))
+    return kept.select(*keys, F.inline("kept")).where(F.isnotnull(day)).select(*rows.columns)
+
+
 def _keep_extreme(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:

@@ -54,7 +54,8 @@ def export_missing_days(
     def export_resolved() -> None:
         wanted = set(product(days, groups))
         if missing := sorted(wanted.difference(with_resolved_file(spark, root, wanted))):
-            snapshots = resolve(listings, aliases, year).where(in_partitions(("snapshot_date", "grp"), missing))
+            snapshots = resolve(listings, aliases, year, days={day for day, _ in missing})
+            snapshots = snapshots.where(in_partitions(("snapshot_date", "grp"), missing))
             write_resolved_csv(snapshots, root, missing, schedule_order())
 
     run_together(spark, export_raw, export_resolved)

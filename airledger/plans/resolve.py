@@ -3,7 +3,7 @@
 All groups and days go through a single plan: four alias joins and one aggregate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import product
 
@@ -14,7 +14,7 @@ from airledger.errors import BadDateError, MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR, air_date, air_time, date_status
 from airledger.functions.free_dates import free_air_date
 from airledger.operators.aliases import Aliases, route, route_to_targets, translate, usable
-from airledger.operators.dedup import keep_first
+from airledger.operators.dedup import keep_first, keep_first_per_day
 from airledger.operators.joins import join_on
 from airledger.operators.projection import compute_once
 from airledger.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA, DayAndGroup
@@ -72,17 +72,27 @@ def candidates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR,
     return rows.drop("date_text", "teams", "home_name", "away_name")
 
 
-def deduplicate(rows: DataFrame) -> DataFrame:
+def deduplicate(rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """One row per fixture and channel in each snapshot: the earliest date, then the first scraped.
 
     That hides replays, and also the later games of a series until the earlier ones have left the guide.
+    Naming the ``days`` that are wanted lets a broadcast's names be shuffled once for many of them.
     """
-    return keep_first(rows.select(*SNAPSHOT_COLUMNS), SNAPSHOT_KEY, ["air_date", "seq"])
+    rows, order = rows.select(*SNAPSHOT_COLUMNS), ["air_date", "seq"]
+    if days is None:
+        return keep_first(rows, SNAPSHOT_KEY, order)
+    return keep_first_per_day(rows, _NAMES, order, "snapshot_date", days)
 
 
-def resolve(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR, free_form: bool = False) -> DataFrame:
-    """The snapshots of all groups for the days in ``listings``."""
-    return deduplicate(candidates(listings, aliases, year, free_form))
+def resolve(
+    listings: DataFrame,
+    aliases: Aliases,
+    year: int = DEFAULT_YEAR,
+    free_form: bool = False,
+    days: Collection[date] | None = None,
+) -> DataFrame:
+    """The snapshots of all groups for these ``days``, by default for all those in ``listings``."""
+    return deduplicate(candidates(listings, aliases, year, free_form), days)
 
 
 def resolve_dates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import WriteConflictError
+from airledger.operators.joins import deal_out
 from airledger.sources.files import Files, TemporaryFolder, without_globs
 
 # Spark's defaults trim values and escape quotes with a backslash; these give plain RFC 4180 files.
@@ -21,7 +22,7 @@ _READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": T
 _RECORDS_PER_PART = 100_000
 
 # A staged part's name has the number of its task and its number within that task.
-_PART = r"part-(\d+)-[^/]*c(\d+)\.csv$"
+_PART = r"part-(\d+)-[^/]*c(\d+)\.csv(?:\.gz)?$"
 
 # Whole lines of about 64 kB together, less the last line end, which the text writer puts back.
 _LINES = r"(?s)(.{0,65536}[^\n]*+)\n"
@@ -55,7 +56,9 @@ def write_csv_files(
         raise WriteConflictError(f"{root} already holds {', '.join(sorted(taken))}")
 
     staging = TemporaryFolder(spark, root, "_staging")
-    _stage_parts(rows.withColumn("file_key", file_key), f"{staging.path}/parts", list(paths), fields, order)
+    # Parts that have to be copied anyway are compressed, so that the plain text is written only once.
+    codec = "none" if files.can_splice(staging.path) else "gzip"
+    _stage_parts(rows.withColumn("file_key", file_key), f"{staging.path}/parts", list(paths), fields, order, codec)
     folders = {path: f"file={int(hashlib.sha1(key.encode()).hexdigest()[:15], 16)}" for key, path in paths.items()}
     staged = _join_parts(spark, staging.path, list(folders.values()))
 
@@ -68,7 +71,7 @@ def write_csv_files(
 
 
 def _stage_parts(
-    rows: DataFrame, folder: str, keys: list[str], fields: Mapping[str, str], order: Sequence[Column | str]
+    rows: DataFrame, folder: str, keys: list[str], fields: Mapping[str, str], order: Sequence[Column | str], codec: str
 ) -> None:
     """Write each file as numbered parts. Its header is a row that sorts first, so only the first part has one."""
     headers = rows.sparkSession.createDataFrame(pa.table({"file_key": pa.array(keys, pa.string())}))
@@ -80,7 +83,8 @@ def _stage_parts(
         for name, column in fields.items()
     )
     lines = rows.orderBy("file", "is_record", *(order or fields.values())).select("file", *cells)
-    lines.write.partitionBy("file").options(maxRecordsPerFile=_RECORDS_PER_PART, **_WRITE_OPTIONS).csv(folder)
+    writer = lines.write.partitionBy("file").options(maxRecordsPerFile=_RECORDS_PER_PART, **_WRITE_OPTIONS)
+    writer.csv(folder, compression=codec)
 
 
 def _join_parts(spark: SparkSession, staging: str, folders: list[str]) -> dict[str, str]:
@@ -94,16 +98,19 @@ def _join_parts(spark: SparkSession, staging: str, folders: list[str]) -> dict[s
         names = files.names(f"{staging}/parts/{folder}")
         names.sort(key=lambda name: tuple(map(int, re.match(_PART, name).groups())))
         parts = [f"{staging}/parts/{folder}/{name}" for name in names]
-        if whole := parts[0] if len(parts) == 1 else files.splice(parts):
+        whole = parts[0] if len(parts) == 1 else files.splice(parts)
+        if whole and not whole.endswith(".gz"):
             joined[folder] = whole
     if left := [folder for folder in folders if folder not in joined]:
-        reader = spark.read.format("binaryFile").option("basePath", f"{staging}/parts")
-        blocks = reader.load([without_globs(f"{staging}/parts/{folder}") for folder in left]).select(
+        reader = spark.read.option("basePath", f"{staging}/parts")
+        texts = reader.text([without_globs(f"{staging}/parts/{folder}") for folder in left], wholetext=True)
+        numbers = (F.regexp_extract("_metadata.file_name", _PART, group).cast("int") for group in (1, 2))
+        blocks = texts.select(
             "file",
-            F.array(*(F.regexp_extract("path", _PART, group).cast("int") for group in (1, 2))).alias("part"),
-            F.posexplode(F.regexp_extract_all(F.col("content").cast("string"), F.lit(_LINES))).alias("block", "text"),
+            F.array(*numbers).alias("part"),
+            F.posexplode(F.regexp_extract_all("value", F.lit(_LINES))).alias("block", "text"),
         )
-        in_order = blocks.repartition(len(left), "file").sortWithinPartitions("file", "part", "block")
+        in_order = deal_out(blocks, "file").sortWithinPartitions("file", "part", "block")
         in_order.select("file", "text").write.partitionBy("file").text(f"{staging}/joined")
         for folder in left:
             (name,) = files.names(f"{staging}/joined/{folder}")

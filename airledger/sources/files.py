@@ -93,13 +93,17 @@ class Files:
         if system.exists(location) or not system.rename(self._path(source), location):
             raise WriteConflictError(f"Can't create {target}: it exists already")
 
+    def can_splice(self, folder: str) -> bool:
+        system, location = self.locate(folder)
+        is_capable = system.hasPathCapability(location, "fs.capability.paths.concat")
+        return is_capable and not system.getFileStatus(location).isEncrypted()
+
     def splice(self, parts: Sequence[str]) -> str | None:
         """Hand the blocks of a folder's files to a new one and return that, if the file system can, as HDFS does."""
+        if not self.can_splice(parts[0].rpartition("/")[0]):
+            return None
         whole = f"{parts[0]}.whole"
         system, target = self.locate(whole)
-        is_capable = system.hasPathCapability(target, "fs.capability.paths.concat")
-        if not is_capable or system.getFileStatus(target.getParent()).isEncrypted():
-            return None
         sources = self._gateway.new_array(self._path, len(parts))
         for place, part in enumerate(parts):
             sources[place] = self._path(part)

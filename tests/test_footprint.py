@@ -110,3 +110,29 @@ def test_a_long_page_is_read_without_holding_its_items():
 def test_the_impact_of_edits_shuffles_only_edited_broadcasts_and_those_once(run):
     rows, plans = run("alias_edit_impact")
     assert rows == 1 and not any(keys & {"snapshot_date", "air_date"} for keys in shuffle_keys(plans))
+
+
+def test_csv_parts_that_are_copied_afterwards_are_staged_compressed(spark, tmp_path, monkeypatch):
+    def measured(spark, staging, folders):
+        staged.extend(part.stat().st_size for part in Path(staging).glob("parts/*/part-*"))
+        return join_parts(spark, staging, folders)
+
+    staged, join_parts = [], csv_files._join_parts
+    monkeypatch.setattr(csv_files, "_join_parts", measured)
+    write_raw_csv(frame(spark, "raw_listings", [listing(seq) for seq in range(2000)]), str(tmp_path))
+    text = (tmp_path / "scraped_2025_12_15.csv").read_text()
+    assert text.count("\n") == 2001 and 0 < sum(staged) < len(text) / 4
+
+
+@pytest.mark.parametrize("wanted", [[], [3], [0, 2, 3, 9], range(40), [None, 1, 2]])
+def test_keeping_the_first_per_day_equals_grouping_by_the_day(spark, wanted):
+    def day(number):
+        return None if number is None else december(1) + timedelta(number)
+
+    rng, days = random.Random(7), [day(number) for number in wanted]
+    choices = ["a", None], [None, *map(day, range(45))], [None, 1, 2]
+    draws = [tuple(map(rng.choice, choices)) for _ in range(400)]
+    rows, schema = [(*draw, at) for at, draw in enumerate(draws)], "name string, day date, turn int, id int"
+    kept = dedup.keep_first_per_day(frame(spark, schema, rows), ["name"], ["turn"], "day", days)
+    of_days = frame(spark, schema, [row for row in rows if row[1] in days])
+    assert bag(kept) == bag(dedup.keep_first(of_days, ["name", "day"], ["turn"]))
