@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.dates import DEFAULT_YEAR, start_time, whole_minutes
-from airledger.operators.joins import join_on
+from airledger.operators.joins import deal_out, join_on
+from airledger.operators.projection import compute_once
 from airledger.operators.ranking import top_rows
 from airledger.operators.set_cover import greedy_cover
 from airledger.plans.resolve import resolve, resolve_dates
 from airledger.schemas import BROADCAST, FIXTURE
-from airledger.sources.inputs import Inputs, latest_day
-from airledger.sources.scratch import materialize
+from airledger.sources.inputs import Inputs, latest_day, scrape_days
 
 TOP_FIXTURES = 5
 
 # Two fixtures on one channel clash if they start less than this many minutes apart.
 CLASH_MINUTES = 60
 
+# A channel's schedule is searched for clashes in stretches of so many times that gap.
+_STRETCH_GAPS = 6
+
 
 def fixture_guide(snapshot: DataFrame) -> DataFrame:
     """One row per fixture, over all groups, with every channel that shows it and the range of its start times."""
@@ -53,37 +56,41 @@ def slot_clashes(snapshots: DataFrame, within_minutes: int = CLASH_MINUTES) -> D
 
     A streaming channel carries countless slots at once, so they are counted per minute and never paired. The
     clashes in a minute are all its slots, less those with the same home or away team, plus those with both.
+
+    One shuffle serves all four counts. It deals each day's schedule of a channel out in stretches of a few hours,
+    each with copies of the slots just beyond its ends.
     """
-    feed = ["snapshot_date", "channel"]
+    feed, reach, length = ["snapshot_date", "channel"], within_minutes - 1, _STRETCH_GAPS * within_minutes
     air_at = start_time(F.col("air_date"), F.col("time_text"))
-    slots = snapshots.select(*feed, "home", "away", air_at.alias("air_at")).distinct()
-    slots = materialize(
-        slots.withColumn("minute", whole_minutes(F.col("snapshot_date").cast("timestamp_ntz"), F.col("air_at")))
+    stretches = F.sequence(*(F.floor((F.col("minute") + shift) / length) for shift in (-reach, reach)))
+    slots = (
+        compute_once(snapshots, air_at=air_at)
+        .select(*feed, "home", "away", "air_at")
+        .withColumn("minute", whole_minutes(F.col("snapshot_date").cast("timestamp_ntz"), F.col("air_at")))
+        .withColumn("stretch", F.explode_outer(stretches))
     )
 
-    def with_neighbours(counts: DataFrame, sides: list[str], name: str) -> DataFrame:
-        # The window has one row per minute, however many slots there are.
-        nearby = (
-            Window.partitionBy(*sides, *feed)
-            .orderBy("minute")
-            .rangeBetween(1 - within_minutes, within_minutes - 1)
-        )
-        total = F.sum("slots").over(nearby)
-        by_minute = F.map_from_entries(F.collect_list(F.struct("minute", "slots")).over(nearby))
+    def with_neighbours(rows: DataFrame, sides: list[str], name: str) -> DataFrame:
+        in_time = Window.partitionBy(*reversed(feed), "stretch", *sides).orderBy("minute")
+        nearby, is_first = in_time.rangeBetween(-reach, reach), F.row_number().over(in_time) == F.rank().over(in_time)
+        rows = rows.withColumns({"slots": F.count("*").over(in_time.rangeBetween(0, 0)), "is_first": is_first})
+        # The map has one entry per minute, however many slots there are.
+        entries = F.collect_list(F.when(F.col("is_first"), F.struct("minute", "slots"))).over(nearby)
+        total, by_minute = F.count("*").over(nearby), F.map_from_entries(entries)
         summary = F.struct(total.alias("total"), "slots", F.when(total > F.col("slots"), by_minute).alias("by_minute"))
-        return counts.withColumn(name, summary).drop("slots")
+        return rows.withColumn(name, summary).drop("slots", "is_first")
 
-    rows = with_neighbours(slots.withColumn("slots", F.lit(1)), ["home", "away"], "same_both")
-    for name, sides in {"same_home": ["home"], "same_away": ["away"], "everything": []}.items():
-        key = [*sides, *feed, "minute"]
-        rows = join_on(rows, with_neighbours(slots.groupBy(*key).agg(F.count("*").alias("slots")), sides, name), key)
+    rows = deal_out(slots, *feed, "stretch").distinct()
+    shared = {"same_both": ["home", "away"], "same_home": ["home"], "same_away": ["away"], "everything": []}
+    for name, sides in shared.items():
+        rows = with_neighbours(rows, sides, name)
 
     def rivals(count: str) -> str:
         return f"everything.{count} - nvl(same_home.{count}, 0) - nvl(same_away.{count}, 0) + nvl(same_both.{count}, 0)"
 
     other_minutes = f"filter(map_keys(everything.by_minute), at -> at != minute AND {rivals('by_minute[at]')} > 0)"
     nearest = f"IF({rivals('slots')} > 0, 0, array_min(transform({other_minutes}, at -> abs(at - minute))))"
-    clashes = rows.selectExpr(
+    clashes = rows.where(f"stretch <=> floor(minute / {length})").selectExpr(
         *feed, "home", "away", "air_at", f"{rivals('total')} AS clashes", f"int({nearest}) AS nearest_minutes"
     )
     return clashes.where("clashes > 0")
@@ -114,7 +121,7 @@ def top_fixtures_by_reach(spark: SparkSession, data_dir: str, year: int = DEFAUL
 def channel_slot_clashes(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Different fixtures that start almost together on one channel: a sign of merged feeds or wrong aliases."""
     inputs = Inputs(spark, data_dir)
-    return slot_clashes(resolve(inputs.listings(), inputs.aliases(), year))
+    return slot_clashes(resolve(inputs.listings(), inputs.aliases(), year, days=scrape_days(inputs["raw_listings"])))
 
 
 def competition_channel_cover(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -132,6 +132,20 @@ def test_a_batch_of_pages_is_handed_back_in_short_runs():
     assert max(len(run.flatten()) for run in runs[1:]) < 4200
 
 
+def test_clashes_take_one_shuffle_and_reach_across_its_stretches(spark):
+    rng = random.Random(5)
+    slots = {(rng.choice("ABC"), rng.choice("XYZ"), rng.randrange(2880)) for _ in range(120)}
+    slots |= {("D", "W", 359), ("E", "V", 418), ("F", "U", 419), ("D", "W", 1440), ("E", "V", 1381)}
+    rows = [sighting(15, h, 20 + at // 1440, f"{at // 60 % 24:02}:{at % 60:02}", away=a) for h, a, at in slots]
+    clashes = slot_clashes(frame(spark, SNAPSHOT_SCHEMA, rows + rows[:20]))
+    assert len(shuffle_keys(plan(clashes))) == 1
+    assert bag(clashes, "home", "away", "clashes", "nearest_minutes") == Counter(
+        (home, away, len(gaps), min(gaps))
+        for home, away, at in slots
+        if (gaps := [abs(at - other) for h, a, other in slots if h != home and a != away and abs(at - other) < 60])
+    )
+
+
 @pytest.mark.parametrize("wanted", [[], [3], [0, 2, 3, 9], range(40), [None, 1, 2]])
 def test_keeping_the_first_per_day_equals_grouping_by_the_day(spark, wanted):
     def day(number):
