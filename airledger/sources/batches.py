@@ -28,12 +28,14 @@ class BatchTable:
         self._table, self._combine = table, combine
         self._has_days = len(table.partition_by) > 1
 
-    def append(self, rows: DataFrame, batch_id: int, days: Collection[date | None] = (None,)) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int, days: Collection[date | None] = (None,), has_full_tasks: bool = False
+    ) -> None:
         """Store one batch. A table that is looked up by day needs the ``days`` that the rows may have."""
         if batch_id % COMPACT_EVERY == 0:
             self.compact(before=batch_id)
         partitions = [self._partition(day, batch_id) for day in days]
-        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)), partitions)
+        self._table.replace(rows.withColumn("batch_id", F.lit(batch_id)), partitions, has_full_tasks=has_full_tasks)
 
     def compact(self, before: int) -> None:
         """Rewrite each day's batches with an id under ``before`` as one. A day that has only one is left alone."""

@@ -36,6 +36,9 @@ Partition = Hashable
 # The only partition of a table that has no partition columns.
 WHOLE_TABLE = ()
 
+# A full task can write into so many folders before its files become too small.
+_FOLDERS_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -130,12 +133,14 @@ class Table:
         order: Sequence[Column | str] = (),
         is_clustered: bool = False,
         instead_of: Iterable[Partition] = (),
+        has_full_tasks: bool = False,
     ) -> None:
         """Replace these partitions by their share of ``rows``, in one step. Those without rows become empty.
 
         With an ``order``, a partition's rows are sorted by it across all of its files. ``is_clustered`` says that
         each task's rows lie in few partitions already, which saves a shuffle. The partitions ``instead_of`` which
-        these are written leave the table in the same step.
+        these are written leave the table in the same step. ``has_full_tasks`` says that the rows come straight from
+        a scan or a shuffle, whose tasks Spark has sized; they are shuffled again only if there are many folders.
         """
         partitions = list(dict.fromkeys(partitions))
         if not partitions:
@@ -147,7 +152,8 @@ class Table:
         if self._bucket_by:
             self._buckets().write(rows, self._write_folder(write), self.partition_by[:1])
         else:
-            rows = self._arrange(rows, order, is_clustered or len(folders) == 1)
+            are_few = len(folders) <= (_FOLDERS_PER_TASK if has_full_tasks else 1)
+            rows = self._arrange(rows, order, is_clustered or are_few)
             rows.write.partitionBy(*self.partition_by[:1]).parquet(self._write_folder(write))
 
         filled = {"", *self._files.names(self._write_folder(write))}

@@ -16,7 +16,6 @@ from airledger.schemas import INPUT_TABLES, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.batches import BatchTable, batch_spec
 from airledger.sources.inputs import Inputs, group_names, scrape_days, spread
-from airledger.sources.scratch import materialize
 from airledger.sources.store import Store
 from airledger.streaming.listings import LIVE_DELTAS, merge_into_snapshots, refresh_deltas
 from airledger.streaming.runner import start
@@ -52,23 +51,23 @@ def follow_alias_edits(
     listing_log, edit_log = BatchTable(store[LANDED_LISTINGS]), BatchTable(store[LANDED_EDITS])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        arrived = spread(batch.where("seq IS NOT NULL").select(*listings.columns))
+        arrived = batch.where("seq IS NOT NULL").select(*listings.columns)
         edited = batch.where("seq IS NULL").select(*edits.columns).distinct()
-        days = scrape_days(batch.where("seq IS NOT NULL"))
+        days = scrape_days(arrived)
         run_together(
             store.spark,
-            lambda: listing_log.append(arrived, batch_id, days),
+            lambda: listing_log.append(arrived, batch_id, days, has_full_tasks=True),
             lambda: edit_log.append(edited.join(edit_log.before(batch_id), "edit_id", "left_anti"), batch_id),
         )
         in_force = aliases_over_time(aliases, edit_log.read())
         # A late removal can undo the founding of a group, whose stored snapshots must then be emptied.
         groups = {*group_names(in_force), *(grp for _, grp in store[SNAPSHOTS].partitions())}
         if outdated := outdated_snapshots(edit_log.of(batch_id), listing_log.days(), groups):
-            history = spread(listing_log.read({day for day, _ in outdated}))
-            store[SNAPSHOTS].replace(resolve(history, in_force, year), outdated)
+            redone = {day for day, _ in outdated}
+            snapshots = resolve(spread(listing_log.read(redone)), in_force, year, days=redone)
+            store[SNAPSHOTS].replace(snapshots, outdated, has_full_tasks=True)
         landed = set(product(days, groups))
-        merged = merge_into_snapshots(store, arrived, in_force, landed - outdated, year)
+        merged = merge_into_snapshots(store, spread(listing_log.of(batch_id)), in_force, landed - outdated, year)
         refresh_deltas(store, merged | outdated, landed)
 
     return start(listings.unionByName(edits, allowMissingColumns=True), store, "alias_refresh", revise, every)

@@ -41,7 +41,8 @@ def merge_into_snapshots(
     if touched != landed:
         arrived = materialize(arrived.where(in_partitions(SNAPSHOTS.partition_by, landed)))
         touched.update(map(tuple, arrived.select(*SNAPSHOTS.partition_by).distinct().collect()))
-    snapshots.replace(deduplicate(arrived.unionByName(snapshots.read(touched))), touched)
+    merged = deduplicate(arrived.unionByName(snapshots.read(touched)), {day for day, _ in touched})
+    snapshots.replace(merged, touched, has_full_tasks=True)
     return touched
 
 
@@ -51,7 +52,7 @@ def refresh_deltas(store: Store, touched: set[DayAndGroup], landed: set[DayAndGr
     readers = {(day + timedelta(ahead), grp) for day, grp in touched for ahead in range(WINDOW_DAYS)}
     runs = readers.intersection(snapshots.partitions()).union(store[LIVE_DELTAS].missing(landed))
     windows = snapshots.read({(day, grp) for run_date, grp in runs for day in window_of([run_date])})
-    store[LIVE_DELTAS].replace(deltas(windows, sorted({run_date for run_date, _ in runs})), runs)
+    store[LIVE_DELTAS].replace(deltas(windows, sorted({run_date for run_date, _ in runs})), runs, has_full_tasks=True)
 
 
 def keep_deltas_current(

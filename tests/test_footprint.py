@@ -146,6 +146,13 @@ def test_clashes_take_one_shuffle_and_reach_across_its_stretches(spark):
     )
 
 
+def test_streamed_listings_and_edits_are_stored_without_a_shuffle_of_their_own(run):
+    rows, plans = run("stream_alias_refresh")
+    assert rows == 2 and "REBALANCE" not in plans
+    # The one day that the edit doesn't outdate is merged by itself.
+    assert sum({"snapshot_date", "home"} <= keys for keys in shuffle_keys(plans)) == 1
+
+
 @pytest.mark.parametrize("wanted", [[], [3], [0, 2, 3, 9], range(40), [None, 1, 2]])
 def test_keeping_the_first_per_day_equals_grouping_by_the_day(spark, wanted):
     def day(number):
