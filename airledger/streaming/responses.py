@@ -11,7 +11,7 @@ from airledger.functions.dates import DEFAULT_YEAR
 from airledger.functions.keys import lookup_key
 from airledger.operators.aliases import Aliases
 from airledger.operators.dedup import keep_first
-from airledger.operators.joins import join_on
+from airledger.operators.joins import deal_out, join_on
 from airledger.operators.lookups import BAD_JSON, MISSING_KEY, NOT_FOUND, parse_responses
 from airledger.plans.backfill import all_deltas
 from airledger.plans.catalogue import parse_and_quarantine
@@ -77,13 +77,16 @@ def new_links(store: Store, links: DataFrame) -> DataFrame:
     return absent_links(_offered_links(store).read(), links)
 
 
-def _answered(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def _answered(requests: DataFrame, responses: DataFrame, how: str = "inner") -> DataFrame:
     """Requests with the responses to their key from less than a day before or after.
 
     The day is part of the join key, so a key that is asked for all year doesn't pair January with June.
     """
-    nearby = responses.selectExpr("explode(array(day - 1, day, day + 1)) AS day", *_RESPONSE)
-    return requests.join(nearby, ["lookup_key", "day"]).where("abs(fetched_at - landed_at) < INTERVAL 24 HOURS")
+    nearby = responses.selectExpr(
+        "explode(array(day - 1, day, day + 1)) AS near_day", "lookup_key AS answered_key", "response_id", "fetched_at"
+    )
+    answers = F.expr("lookup_key = answered_key AND day = near_day AND abs(fetched_at - landed_at) < INTERVAL 24 HOURS")
+    return requests.join(nearby, answers, how).drop("near_day", "answered_key")
 
 
 def _with_neighbours(days: list[date]) -> set[date]:
@@ -113,21 +116,25 @@ def match_requests(
     match_log = BatchTable(store[MATCHES])
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch.distinct().withColumn("day", F.to_date(F.coalesce("landed_at", "fetched_at"))))
+        batch = batch.withColumn("day", F.to_date(F.coalesce("landed_at", "fetched_at")))
+        # The keys are most of the bytes. Side by side, equal ones compress in every later shuffle and file.
+        batch = materialize(deal_out(batch, "lookup_key").distinct().sortWithinPartitions("lookup_key", "day", "seq"))
         days = _with_neighbours(distinct_values(batch, "day"))
         old_requests, old_responses = request_log.before(batch_id, days), response_log.before(batch_id, days)
         requests = batch.where("seq IS NOT NULL").select("day", *_REQUEST)
         answers = batch.where("seq IS NULL").select("day", *_RESPONSE).join(old_responses, "response_id", "left_anti")
-        matches = _answered(requests, old_responses.unionByName(answers)).unionByName(_answered(old_requests, answers))
+        paired = materialize(_answered(requests, old_responses.unionByName(answers), "left"))
+        matches = paired.where("fetched_at IS NOT NULL").unionByName(_answered(old_requests, answers))
         run_together(
             store.spark,
-            lambda: request_log.append(requests, batch_id, days),
-            lambda: response_log.append(answers, batch_id, days),
-            lambda: match_log.append(matches, batch_id, days),
+            lambda: request_log.append(requests, batch_id, days, has_full_tasks=True),
+            lambda: response_log.append(answers, batch_id, days, has_full_tasks=True),
+            lambda: match_log.append(matches, batch_id, days, has_full_tasks=True),
         )
-        still_open = store[UNANSWERED].read(days).unionByName(requests).distinct()
-        answered = match_log.of(batch_id, days).select("seq", "lookup_key").distinct()
-        store[UNANSWERED].replace(still_open.join(answered, ["seq", "lookup_key"], "left_anti"), days)
+        waiting = store[UNANSWERED].read(days).join(match_log.of(batch_id, days), ["seq", "lookup_key"], "left_anti")
+        waiting = waiting.join(requests, requests.columns, "left_anti")
+        unanswered = paired.where("fetched_at IS NULL").select(*requests.columns)
+        store[UNANSWERED].replace(unanswered.unionByName(waiting), days, has_full_tasks=True)
 
     return start(events, store, "lookup_matches", match, every)
 

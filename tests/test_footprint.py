@@ -153,6 +153,11 @@ def test_streamed_listings_and_edits_are_stored_without_a_shuffle_of_their_own(r
     assert sum({"snapshot_date", "home"} <= keys for keys in shuffle_keys(plans)) == 1
 
 
+def test_requests_and_matches_are_stored_without_a_shuffle_of_their_own(run):
+    rows, plans = run("stream_lookup_matches")
+    assert rows == 4 and "REBALANCE" not in plans
+
+
 @pytest.mark.parametrize("wanted", [[], [3], [0, 2, 3, 9], range(40), [None, 1, 2]])
 def test_keeping_the_first_per_day_equals_grouping_by_the_day(spark, wanted):
     def day(number):
