@@ -20,7 +20,7 @@ from airledger.operators.projection import compute_once
 from airledger.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA, DayAndGroup
 from airledger.session import run_together
 from airledger.sources.inputs import Inputs, group_names, scrape_days
-from airledger.sources.scratch import scratch_folder
+from airledger.sources.scratch import materialize, scratch_folder
 from airledger.sources.snapshot_csv import read_resolved_csv, write_resolved_csv
 from airledger.sources.store import Store, TableSpec, in_partitions
 
@@ -195,9 +195,10 @@ def replace_snapshots(
     written = unreadable.dropna(subset=["date_text", "time_text"])
     if strict and (found := written.where(in_partitions(BAD_DATES.partition_by, partitions)).first()):
         raise BadDateError(f"Listing {found.seq} of {found.grp} airs {found.date_text!r} {found.time_text!r}")
+    snapshots = resolve(listings, aliases, year, free_form, {day for day, _ in partitions})
     run_together(
         store.spark,
-        lambda: store[SNAPSHOTS].replace(resolve(listings, aliases, year, free_form), partitions),
+        lambda: store[SNAPSHOTS].replace(snapshots, partitions, has_full_tasks=True),
         lambda: store[BAD_DATES].replace(unreadable, partitions),
     )
 
@@ -267,7 +268,8 @@ def resolve_free_form_dates(
     store_snapshots(store, inputs.listings(), inputs.aliases(), days, groups, year, free_form=True)
     listings = inputs.listings().where(F.col("snapshot_date").isin({day for day, _ in store[SNAPSHOTS].partitions()}))
     unusual = listings.where(date_status(F.col("date_text"), F.col("time_text"), year) == "bad")
-    marked = store[SNAPSHOTS].read().join(unusual.selectExpr("seq", "true AS free_form"), "seq", "left")
+    # Written down, so that Spark sees how few they are before it starts to shuffle the snapshots.
+    marked = store[SNAPSHOTS].read().join(materialize(unusual.selectExpr("seq", "true AS free_form")), "seq", "left")
     return marked.selectExpr(*SNAPSHOT_COLUMNS, "free_form IS NOT NULL AS free_form")
 
 

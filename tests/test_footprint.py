@@ -158,6 +158,11 @@ def test_requests_and_matches_are_stored_without_a_shuffle_of_their_own(run):
     assert rows == 4 and "REBALANCE" not in plans
 
 
+def test_freely_read_snapshots_shuffle_a_broadcast_once_for_all_its_days(run):
+    rows, plans = run("resolve_free_form_dates")
+    assert rows == 4 and not shuffles_day_by_day(plans)
+
+
 @pytest.mark.parametrize("wanted", [[], [3], [0, 2, 3, 9], range(40), [None, 1, 2]])
 def test_keeping_the_first_per_day_equals_grouping_by_the_day(spark, wanted):
     def day(number):
