@@ -278,8 +278,10 @@ def resolved_snapshot_round_trip(
 ) -> DataFrame:
     """Export every group's snapshots as dated CSV files and return what a reader of those files gets."""
     inputs, root = Inputs(spark, data_dir), output_dir or scratch_folder(spark)
-    partitions = list(product(scrape_days(inputs["raw_listings"]), group_names(inputs.aliases())))
-    write_resolved_csv(resolve(inputs.listings(), inputs.aliases(), year), root, partitions, schedule_order())
+    days = scrape_days(inputs["raw_listings"])
+    partitions = list(product(days, group_names(inputs.aliases())))
+    snapshots = resolve(inputs.listings(), inputs.aliases(), year, days=days)
+    write_resolved_csv(snapshots, root, partitions, schedule_order())
     return read_resolved_csv(spark, root, partitions, strict=True)
 
 

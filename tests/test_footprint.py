@@ -175,3 +175,14 @@ def test_keeping_the_first_per_day_equals_grouping_by_the_day(spark, wanted):
     kept = dedup.keep_first_per_day(frame(spark, schema, rows), ["name"], ["turn"], "day", days)
     of_days = frame(spark, schema, [row for row in rows if row[1] in days])
     assert bag(kept) == bag(dedup.keep_first(of_days, ["name", "day"], ["turn"]))
+
+
+def test_exported_snapshots_shuffle_a_broadcast_once_for_all_its_days(run, monkeypatch):
+    exported, write = [], DataFrameWriter.csv
+
+    def recorded(writer, *arguments, **options):
+        exported.append(short_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", recorded)
+    assert run("resolved_snapshot_round_trip")[0] == 4 and not shuffles_day_by_day(*exported)
