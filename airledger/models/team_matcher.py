@@ -15,7 +15,7 @@ from airledger.functions.names import fold_name
 from airledger.models.scoring import fit_score, share_true
 from airledger.operators.aliases import usable
 from airledger.operators.dedup import keep_first
-from airledger.operators.joins import join_on, tiled_join
+from airledger.operators.joins import deal_out, join_on, tiled_join
 from airledger.operators.ranking import with_position
 from airledger.reports.teams import all_unmatched_names
 from airledger.session import run_together
@@ -51,10 +51,32 @@ def _words(name: str) -> Column:
     return F.regexp_extract_all(fold_name(F.col(name)), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _signatures(terms: str) -> str:
-    """Each term as it is and with each letter left out; two terms one typing error apart share one of these."""
-    variants = "transform(sequence(0, length(t)), i -> xxhash64(grp, concat(left(t, i), substr(t, i + 2))))"
-    return f"explode(array_distinct(flatten(transform({terms}, t -> {variants})))) AS signature"
+def _terms(rows: DataFrame, key: str, terms: str) -> DataFrame:
+    listed = rows.selectExpr(key, "grp", f"explode(array_distinct({terms})) AS term")
+    return listed.withColumn("term_id", F.xxhash64("grp", "term"))
+
+
+def _near_terms(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each asked ``term_id`` with the ``near_id`` of every offered term with which it shares a signature.
+
+    A term's signatures are the term as it is and with each letter left out; two terms one typing error apart share
+    one. Each distinct term is signed once, so no signature has more terms than there are ways to add a letter to it.
+    """
+    term = ["grp", "term", "term_id"]
+    uses = asked.select(*term, F.lit(True).alias("asks")).union(offered.select(*term, F.lit(False)))
+    terms = uses.groupBy(*term).agg(F.expr("bool_or(asks) AS is_asked"), F.expr("bool_or(NOT asks) AS is_offered"))
+    variants = "transform(sequence(0, length(term)), i -> xxhash64(grp, concat(left(term, i), substr(term, i + 2))))"
+    signed = terms.selectExpr("term_id", "is_asked", "is_offered", f"explode(array_distinct({variants})) AS signature")
+    return (
+        deal_out(signed, "signature")
+        .groupBy("signature")
+        .agg(*(F.expr(f"collect_list(IF(is_{side}, term_id, NULL)) AS {side}") for side in ("asked", "offered")))
+        .withColumn("term_id", F.explode("asked"))
+        .withColumn("near_id", F.explode("offered"))
+        .where("term_id != near_id OR term_id = signature")
+        .select("term_id", "near_id")
+        .distinct()
+    )
 
 
 def _spellings(aliases: DataFrame) -> DataFrame:
@@ -82,10 +104,12 @@ def _questions(names: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def _compare(questions: DataFrame, spellings: DataFrame) -> DataFrame:
     """The features of each question against each team that has a spelling with a signature in common."""
-    whole_and_words = _signatures("array_append(words, concat_ws('', words))")
-    asked = spread(questions.where("size(words) > 0").select("id", "grp", "words")).selectExpr("id", whole_and_words)
-    offered = spellings.selectExpr("spelling_id", _signatures("array(anchor, concat_ws('', spelling_words))"))
-    pairs = tiled_join(asked, offered, ["signature"]).select("id", "spelling_id").distinct()
+    worded = spread(questions.where("size(words) > 0").select("id", "grp", "words"))
+    asked = _terms(worded, "id", "array_append(words, concat_ws('', words))")
+    offered = _terms(spellings, "spelling_id", "array(anchor, concat_ws('', spelling_words))")
+    users = offered.selectExpr("spelling_id", "term_id AS near_id")
+    reachable = materialize(join_on(users, _near_terms(asked, offered), ["near_id"]).drop("near_id"))
+    pairs = tiled_join(asked.select("id", "term_id"), reachable, ["term_id"]).select("id", "spelling_id").distinct()
     return (
         pairs.join(questions, "id")
         .join(spellings, ["spelling_id", "grp"])

@@ -186,3 +186,16 @@ def test_exported_snapshots_shuffle_a_broadcast_once_for_all_its_days(run, monke
 
     monkeypatch.setattr(DataFrameWriter, "csv", recorded)
     assert run("resolved_snapshot_round_trip")[0] == 4 and not shuffles_day_by_day(*exported)
+
+
+def test_terms_that_share_a_signature_are_paired_once_however_often_they_are_used(spark):
+    def signatures(term):
+        return {term[:at] + term[at + 1 :] for at in range(len(term) + 1)}
+
+    rng = random.Random(3)
+    sides = [["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(80)] for _ in range(2)]
+    tables = (frame(spark, "grp string, word string", [(NORTH, word) for word in side]) for side in sides)
+    asked, offered = (team_matcher._terms(table, "word", "array(word)") for table in tables)
+    words = dict(tuples(asked.union(offered), "term_id", "word"))
+    found = sorted((words[a], words[b]) for a, b in tuples(team_matcher._near_terms(asked, offered)))
+    assert found == sorted({(a, b) for a in sides[0] for b in sides[1] if signatures(a) & signatures(b)})
