@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins. An edge is a ``node`` and an ``other`` of any one sortable type.
 
 Every pass ends in a written table, which keeps plans short and lets a job survive the loss of an executor.
-Neighbours are only ever aggregated, never collected, so a node may have any degree.
+Neighbours are only ever aggregated, never collected, so a node may have any degree. The search for distances
+asks for merge joins: its many tables each look small enough to broadcast, and together would fill one machine.
 """
 
 from functools import partial
@@ -81,7 +82,7 @@ def _write_both(first: DataFrame, second: DataFrame) -> list[DataFrame]:
 
 
 def _handed_on(paths: DataFrame, reached: DataFrame) -> DataFrame:
-    return join_on(paths, reached.withColumnRenamed("node", "end"), ["end"]).selectExpr(
+    return join_on(paths, reached.withColumnRenamed("node", "end").hint("merge"), ["end"]).selectExpr(
         "node", "label", "length + hops AS hops"
     )
 
@@ -92,5 +93,5 @@ def _doubled(paths: DataFrame) -> DataFrame:
     def few(rows: DataFrame) -> DataFrame:
         return top_rows(rows, ["node"], [F.xxhash64("end", "length"), "end"], _SHORTCUTS, "place").drop("place")
 
-    joined = join_on(few(paths), few(paths).selectExpr("node AS end", "end AS beyond"), ["end"])
+    joined = join_on(few(paths), few(paths).selectExpr("node AS end", "end AS beyond").hint("merge"), ["end"])
     return few(joined.selectExpr("node", "beyond AS end", "2 * length AS length").where("node != end").distinct())

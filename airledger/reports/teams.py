@@ -105,15 +105,16 @@ def groups_by_opponents(listings: DataFrame, team_aliases: DataFrame) -> DataFra
     teams = opponents.selectExpr("explode(array(node, other)) AS node").distinct()
     knows = F.expr("node.name = source_name") & accepts_sport(F.col("grp"), F.col("node.sport"))
     teams = materialize(
-        teams.join(usable(team_aliases), knows, "left")
+        teams.join(usable(team_aliases).hint("merge"), knows, "left")
         .groupBy("node")
         .agg(F.min("grp").alias("label"))
     )
     unknown = teams.where("label IS NULL").select("node")
 
-    edges = both_ways(opponents).join(unknown, "node", "left_semi")
+    edges = both_ways(opponents).join(unknown.hint("merge"), "node", "left_semi")
     reached = distances_to_seeds(edges, teams.where("label IS NOT NULL"), nearest_only=True)
-    return unknown.join(reached, "node", "left").selectExpr("node.sport", "node.name", "label AS grp", "hops")
+    found = unknown.join(reached.hint("merge"), "node", "left")
+    return found.selectExpr("node.sport", "node.name", "label AS grp", "hops")
 
 
 def all_unmatched_names(inputs: Inputs) -> DataFrame:

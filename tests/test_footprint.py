@@ -199,3 +199,8 @@ def test_terms_that_share_a_signature_are_paired_once_however_often_they_are_use
     words = dict(tuples(asked.union(offered), "term_id", "word"))
     found = sorted((words[a], words[b]) for a, b in tuples(team_matcher._near_terms(asked, offered)))
     assert found == sorted({(a, b) for a in sides[0] for b in sides[1] if signatures(a) & signatures(b)})
+
+
+def test_inferring_groups_broadcasts_no_table(run):
+    rows, plans = run("infer_team_groups")
+    assert rows == 1 and "BroadcastExchange" not in plans
