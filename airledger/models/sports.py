@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.names import sides
 from airledger.models.scoring import DECIMALS, share_true
-from airledger.operators.joins import join_on
+from airledger.operators.joins import deal_out, join_on
 from airledger.sources.inputs import Inputs, latest_day
 from airledger.sources.scratch import materialize
 
@@ -54,9 +54,11 @@ def predict_sports(labelled: DataFrame, listings: DataFrame) -> DataFrame:
         .transform(join_on, labels.select("label", (F.col("examples") / total).alias("prior")), ["label"])
         .withColumn("lift", F.expr("CAST(log1p(seen / prior) AS decimal(12, 6))"))
     )
+    # The join multiplies each clue by its labels, so its tasks, which were sized by its input, don't hold the sums.
     predictions = (
         _clues(listings.select(*_INPUTS).distinct())
         .join(evidence, "clue")
+        .transform(deal_out, *_INPUTS)
         .groupBy(*_INPUTS, "label")
         .agg(F.max("prior").alias("prior"), F.expr("max(prior) * exp(sum(lift)) AS weight"))
         .groupBy(*_INPUTS)

@@ -204,3 +204,8 @@ def test_terms_that_share_a_signature_are_paired_once_however_often_they_are_use
 def test_inferring_groups_broadcasts_no_table(run):
     rows, plans = run("infer_team_groups")
     assert rows == 1 and "BroadcastExchange" not in plans
+
+
+def test_the_evidence_for_a_sport_is_dealt_out_once_before_it_is_added_up(run):
+    rows, plans = run("classify_missing_sport")
+    assert rows == 2 and re.search(r"hashpartitioning\(comp#\d+, teams#\d+, channel#\d+, \d+\), REPARTITION", plans)
