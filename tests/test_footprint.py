@@ -209,3 +209,8 @@ def test_inferring_groups_broadcasts_no_table(run):
 def test_the_evidence_for_a_sport_is_dealt_out_once_before_it_is_added_up(run):
     rows, plans = run("classify_missing_sport")
     assert rows == 2 and re.search(r"hashpartitioning\(comp#\d+, teams#\d+, channel#\d+, \d+\), REPARTITION", plans)
+
+
+def test_rerunning_a_day_shuffles_only_that_day_by_itself(run):
+    rows, plans = run("rerun_day_after_edits")
+    assert rows == 5 and sum({"snapshot_date", "home"} <= keys for keys in shuffle_keys(plans)) == 1
