@@ -42,7 +42,9 @@ def score_broadcasts(snapshots: DataFrame, day: date) -> DataFrame:
             "has_flickered": (F.datediff(seen_on, F.min(seen_on).over(history)) >= days_listed).cast("int"),
         }
     ).where((F.col("air_date") > seen_on) & (seen_on <= day))
-    examples = materialize(examples.withColumn("label", F.when(seen_on < day, F.col("withdrawn"))))
+    # Only the rows that are returned need to say which fixture they are, so the others go through the joins without.
+    fixture = {name: F.when(seen_on == day, F.col(name)) for name in ("grp", "air_date", "home", "away")}
+    examples = materialize(examples.withColumns({**fixture, "label": F.when(seen_on < day, F.col("withdrawn"))}))
 
     rate, scrape = base_rate(examples), ["channel", "snapshot_date"]
     losses = examples.groupBy(*scrape).agg(F.expr("avg(int(label)) AS lost"))

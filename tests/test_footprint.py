@@ -214,3 +214,9 @@ def test_the_evidence_for_a_sport_is_dealt_out_once_before_it_is_added_up(run):
 def test_rerunning_a_day_shuffles_only_that_day_by_itself(run):
     rows, plans = run("rerun_day_after_edits")
     assert rows == 5 and sum({"snapshot_date", "home"} <= keys for keys in shuffle_keys(plans)) == 1
+
+
+def test_only_the_scored_day_carries_its_teams_through_the_joins(spark, folder, monkeypatch):
+    tables = written_by(withdrawals, monkeypatch)
+    assert tuples(withdrawals.predict_withdrawals(spark, folder), "home") == [("Bay Otters",)]
+    assert [tuples(table.where("home IS NOT NULL"), "snapshot_date") for table in tables] == [[(december(17),)]] * 2
