@@ -131,9 +131,11 @@ def diagnose(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) ->
         return join_on(rows, names.groupBy(*names.columns).agg(F.count("*").alias(into)), names.columns, "left")
 
     rows = count_targets(route(listings, aliases.comps), aliases.comps.distinct(), "comp", into="comps")
+    # The teams are the likeliest to need a shuffle, so they come last, when no other text has to be carried along.
+    rows = compute_once(rows, status=date_status(F.col("date_text"), F.col("time_text"), year))
+    rows = count_targets(rows, usable(aliases.channels), "channel", into="channels")
     rows = count_targets(rows, usable(aliases.teams), "home_name", into="homes")
     rows = count_targets(rows, usable(aliases.teams), "away_name", into="aways")
-    rows = count_targets(rows, usable(aliases.channels), "channel", into="channels")
     reason = """
         CASE
             WHEN status != 'ok' THEN concat(status, '_date')
@@ -144,8 +146,7 @@ def diagnose(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR) ->
         END
     """
     return (
-        compute_once(rows, status=date_status(F.col("date_text"), F.col("time_text"), year))
-        .withColumn("reason", F.expr(reason))
+        rows.withColumn("reason", F.expr(reason))
         .withColumn("fan_out", F.expr("IF(reason IS NULL, channels * comps * homes * aways, 0)"))
         .drop("status", "channels", "comps", "homes", "aways")
     )

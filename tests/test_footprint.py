@@ -220,3 +220,10 @@ def test_only_the_scored_day_carries_its_teams_through_the_joins(spark, folder,
     tables = written_by(withdrawals, monkeypatch)
     assert tuples(withdrawals.predict_withdrawals(spark, folder), "home") == [("Bay Otters",)]
     assert [tuples(table.where("home IS NOT NULL"), "snapshot_date") for table in tables] == [[(december(17),)]] * 2
+
+
+def test_diagnosing_carries_no_heading_through_the_team_joins(spark, folder):
+    inputs = Inputs(spark, folder)
+    with settings(spark, NO_BROADCASTS):
+        steps = plan(diagnose(inputs["raw_listings"], inputs.aliases()).select("reason"))
+    assert "date_text" not in steps[: re.search(r"Exchange hashpartitioning\(.*home_name", steps).start()]
