@@ -227,3 +227,8 @@ def test_diagnosing_carries_no_heading_through_the_team_joins(spark, folder):
     with settings(spark, NO_BROADCASTS):
         steps = plan(diagnose(inputs["raw_listings"], inputs.aliases()).select("reason"))
     assert "date_text" not in steps[: re.search(r"Exchange hashpartitioning\(.*home_name", steps).start()]
+
+
+def test_streamed_deltas_are_stored_without_a_shuffle_of_their_own(run):
+    rows, plans = run("stream_daily_delta")
+    assert rows == 1 and "REBALANCE" not in plans and not shuffles_day_by_day(plans)
