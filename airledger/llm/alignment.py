@@ -24,6 +24,7 @@ from airledger.llm.batches import (
     map_slices,
     owners_of,
     places_in,
+    release_memory,
     row_slices,
     slices,
     sorted_distinct,
@@ -112,7 +113,9 @@ def _per_alignment(function: Callable[[Links], pa.Array], result_ddl: str) -> Co
     @F.arrow_udf(result_type)
     def apply(rows: pa.Array) -> pa.Array:
         results = (function(Links.of(*own.flatten())) for own in slices(rows, _LINKS_AT_ONCE))
-        return pa.concat_arrays([result.cast(arrow_type) for result in results])
+        results = pa.concat_arrays([result.cast(arrow_type) for result in results])
+        release_memory()
+        return results
 
     return apply(F.struct(*_ALIGNMENT))
 

@@ -81,6 +81,7 @@ def row_slices(
         for values in slices(batch[column], slice_length):
             yield batch.slice(first, len(values))
             first += len(values)
+        release_memory()
 
 
 def edges_of(lengths: Iterable[int]) -> np.ndarray:

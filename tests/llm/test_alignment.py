@@ -5,12 +5,14 @@ from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from airledger.llm import batches
 from airledger.llm.alignment import align_tokens, count_pairs, groups, links, token_ids, weigh_links
 from airledger.llm.batches import edges_of
 from airledger.llm.encoders import (
@@ -112,3 +114,11 @@ def test_joined_pairs_weigh_like_broadcast_ones(aligned, broadcast_pairs):
     expected = Counter((text, *weight, "mine") for text, weight in zip(texts, weights(texts)))
     assert bag(weighed, "text", "n_best", "count_sum", "pair") == expected
     assert weighed.columns == [*aligned.columns, "count_sum"]
+
+
+def test_a_worker_gives_its_memory_back_after_each_batch_of_rows(monkeypatch):
+    events = []
+    monkeypatch.setattr(batches, "release_memory", lambda: events.append("released"))
+    for rows in batches.row_slices([pa.record_batch({"steps": [b"123", b"3"]})] * 2, "steps", 3):
+        events.append(len(rows))
+    assert events == [1, 1, "released"] * 2
