@@ -13,7 +13,7 @@ from airledger.functions.markup import MIN_TOKENS, page_items
 from airledger.functions.names import split_comp_prefix
 from airledger.operators.joins import join_on
 from airledger.operators.ranking import with_position
-from airledger.session import run_together
+from airledger.session import run_together, use_small_batches
 from airledger.sources.inputs import Inputs, scrape_days
 from airledger.sources.landing import LandedTable
 from airledger.sources.page_files import PageFolder
@@ -35,6 +35,7 @@ def extract_items(pages: DataFrame, repair: bool = False) -> DataFrame:
 
     An unclosed element ends with its parent, or with ``repair`` where the HTML standard implies its end tag.
     """
+    use_small_batches(pages.sparkSession)
     kept = [column for column in pages.columns if column != "html"]
     items = pages.select(*kept, page_items(F.col("html"), repair).alias("items"))
     return items.selectExpr(*kept, "posexplode(items) AS (item_no, item)").select(*kept, "item_no", "item.*")

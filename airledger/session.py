@@ -9,6 +9,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DUPLICATE_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+PYTHON_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_SMALL_BATCH_BYTES = 2 * 2**20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,6 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send bulky rows to Python 2 MiB at a time, unless it has a limit of its own.
+
+    By default Spark sends up to 10,000 rows or 64 MiB, and a worker still holds one batch while it receives the next.
+    The limit is read when a plan runs, so it stays set.
+    """
+    if spark.conf.get(PYTHON_BATCH_BYTES, None) is None:
+        spark.conf.set(PYTHON_BATCH_BYTES, _SMALL_BATCH_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results. All end before a failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
