@@ -11,6 +11,7 @@ from airledger.functions.markup import page_items, page_records
 from airledger.models.scoring import DECIMALS
 from airledger.operators.joins import join_on
 from airledger.plans.ingest import LISTING_FIELDS, items_to_listings
+from airledger.session import use_small_batches
 from airledger.sources.inputs import Inputs
 from airledger.sources.scratch import materialize
 
@@ -60,6 +61,7 @@ def name_columns(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def salvage(pages: DataFrame) -> DataFrame:
     """The listings of the pages that have no items, each with the ``confidence`` in its least certain field."""
+    use_small_batches(pages.sparkSession)
     page = ["page_id", "snapshot_date", "channel"]
     parsed = pages.withColumn("items", page_items(F.col("html")))
     parsed = materialize(

@@ -10,6 +10,7 @@ from airledger.functions.dates import calendar_span, each_day, snapshot_label
 from airledger.functions.markup import MIN_TOKENS, page_items
 from airledger.operators.joins import join_on
 from airledger.plans.delta import WINDOW_DAYS
+from airledger.session import use_small_batches
 from airledger.sources.archive import accepted_files, archived_broadcasts
 from airledger.sources.inputs import Inputs, latest_day, scrape_days
 from airledger.sources.scratch import materialize
@@ -25,6 +26,7 @@ def page_health(pages: DataFrame) -> DataFrame:
 
     Pages are compared by their SHA-256, so the markup itself is never shuffled.
     """
+    use_small_batches(pages.sparkSession)
     facts = materialize(
         pages.withColumn("items", page_items(F.col("html")))
         .withColumn("whole_items", F.expr(f"filter(items, item -> size(item.tokens) >= {MIN_TOKENS})"))

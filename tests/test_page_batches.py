@@ -49,3 +49,12 @@ def test_a_session_keeps_its_own_batch_limit(spark):
     with settings(spark, {PYTHON_BATCH_BYTES: "12345678"}):
         use_small_batches(spark)
         assert spark.conf.get(PYTHON_BATCH_BYTES) == "12345678"
+
+
+@pytest.mark.parametrize("name", ["ingest_guide_pages", "extract_listing_items", "page_health_report"])
+def test_every_page_is_read_in_small_batches(spark, bulky_pages, page_count, name):
+    assert sorted(tuples(QUERIES[name](spark, bulky_pages), "page_id")) == [(page,) for page in range(page_count)]
+
+
+def test_salvaging_reads_pages_in_small_batches(spark, bulky_pages):
+    assert QUERIES["salvage_changed_layouts"](spark, bulky_pages).isEmpty()
