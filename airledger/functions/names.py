@@ -29,6 +29,10 @@ def sides(teams: Column) -> dict[str, Column]:
     return {"home_name": home, "away_name": away}
 
 
+def has_two_sides(teams: Column) -> Column:
+    return teams.contains(SEPARATOR) | teams.contains(ALTERNATIVE_SEPARATOR)
+
+
 def split_comp_prefix(title: Column, trim: bool = False) -> tuple[Column, Column]:
     """``Cup: Final: A - B`` as competition and teams: before the first colon and after the last.
 

@@ -47,8 +47,13 @@ _FEATURES = {
 }
 
 
-def _words(name: str) -> Column:
-    return F.regexp_extract_all(fold_name(F.col(name)), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _plain(name: str) -> Column:
+    """The name's folded words, joined by spaces, which takes less room in a shuffle than an array."""
+    return F.concat_ws(" ", F.regexp_extract_all(fold_name(F.col(name)), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+def _words(plain: str) -> str:
+    return f"array_remove(split({plain}, ' '), '')"
 
 
 def _terms(rows: DataFrame, key: str, terms: str) -> DataFrame:
@@ -80,42 +85,61 @@ def _near_terms(asked: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _spellings(aliases: DataFrame) -> DataFrame:
-    """Each team's own name and listed spellings, with the ``anchor``: the word that fewest teams of the group use."""
+    """Each team's own name and listed spellings, the latter with the id of the question that they are hidden from."""
     own_names = aliases.selectExpr("grp", "string(NULL) AS source_name", "target_name").distinct()
     spellings = aliases.unionByName(own_names).withColumn("spelling", F.coalesce("source_name", "target_name"))
-    spellings = spellings.withColumns({"spelling_words": _words("spelling"), "target_words": _words("target_name")})
-    words = materialize(spellings.drop("spelling")).withColumn("anchor", F.explode("spelling_words"))
+    return spellings.select(
+        F.xxhash64("grp", "source_name", "target_name").alias("spelling_id"),
+        F.expr("nvl2(source_name, xxhash64(grp, source_name, 'hidden'), NULL) AS hidden_from"),
+        "grp",
+        "target_name",
+        _plain("spelling").alias("spelling_text"),
+        _plain("target_name").alias("target_text"),
+    )
+
+
+def _anchors(spellings: DataFrame) -> DataFrame:
+    """The ``anchor`` of each spelling that has words: the one that fewest teams of the group use."""
+    words = spellings.selectExpr("spelling_id", "grp", "target_name", f"explode({_words('spelling_text')}) AS anchor")
     usage = words.groupBy("grp", "anchor").agg(F.count_distinct("target_name").alias("teams"))
-    ranked = join_on(words, usage, ["grp", "anchor"]).withColumn("brevity", -F.length("anchor"))
-    anchored = keep_first(ranked, ["grp", "source_name", "target_name"], ["teams", "brevity", "anchor"])
-    return anchored.drop("teams", "brevity").withColumn("spelling_id", F.xxhash64("grp", "source_name", "target_name"))
+    ranked = join_on(words.drop("target_name"), usage, ["grp", "anchor"]).withColumn("brevity", -F.length("anchor"))
+    return keep_first(ranked, ["spelling_id"], ["teams", "brevity", "anchor"]).drop("teams", "brevity")
 
 
 def _questions(names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The names to match (``task`` is ``unknown``) and the two exercises made of each listed spelling."""
+    """The names to match (``task`` is ``unknown``) and two exercises per listed spelling, with ``answers``."""
     cut = "int(pmod(xxhash64(name), greatest(length(name), 1)))"
     exercises = f"stack(2, 'hidden', name, 'mistyped', concat(left(name, {cut}), substr(name, {cut} + 2)))"
-    listed = aliases.selectExpr("grp", "source_name AS name").distinct().selectExpr("*", exercises)
-    questions = names.selectExpr("grp", "name", "'unknown' AS task", "name AS text").union(listed)
-    return questions.select(
-        "grp", "name", "task", _words("text").alias("words"), F.xxhash64("grp", "name", "task").alias("id")
-    )
+    listed = aliases.groupBy("grp", F.col("source_name").alias("name")).agg(F.collect_list("target_name"))
+    unknown = names.selectExpr("grp", "name", "NULL AS answers", "'unknown' AS task", "name AS text")
+    questions = unknown.union(listed.selectExpr("*", exercises))
+    return questions.withColumns({"text": _plain("text"), "id": F.xxhash64("grp", "name", "task")})
 
 
 def _compare(questions: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The features of each question against each team that has a spelling with a signature in common."""
-    worded = spread(questions.where("size(words) > 0").select("id", "grp", "words"))
-    asked = _terms(worded, "id", "array_append(words, concat_ws('', words))")
-    offered = _terms(spellings, "spelling_id", "array(anchor, concat_ws('', spelling_words))")
+    """The ``label`` and features of each question against each team that has a spelling with a signature in common.
+
+    Pairs are found by their ids alone. They meet their question last, in the shuffle that also serves the aggregate.
+    """
+    anchors = materialize(_anchors(spellings))
+    worded = spread(questions.where("text != ''").select("id", "grp", "text"))
+    asked = _terms(worded, "id", f"array_append({_words('text')}, replace(text, ' '))")
+    # The whole text of a spelling with one word is its anchor.
+    phrases = spellings.where(F.col("spelling_text").contains(" "))
+    offered = _terms(anchors, "spelling_id", "array(anchor)")
+    offered = offered.union(_terms(phrases, "spelling_id", "array(replace(spelling_text, ' '))"))
     users = offered.selectExpr("spelling_id", "term_id AS near_id")
     reachable = materialize(join_on(users, _near_terms(asked, offered), ["near_id"]).drop("near_id"))
     pairs = tiled_join(asked.select("id", "term_id"), reachable, ["term_id"]).select("id", "spelling_id").distinct()
     return (
-        pairs.join(questions, "id")
-        .join(spellings, ["spelling_id", "grp"])
-        .where("NOT (task = 'hidden' AND source_name <=> name)")
-        .groupBy("grp", "name", "task", "target_name")
+        pairs.join(spellings.drop("grp"), "spelling_id")
+        .join(anchors.drop("grp"), "spelling_id")
+        .where("NOT id <=> hidden_from")
+        .join(questions, "id")
+        .withColumns({f"{side}words": F.expr(_words(f"{side}text")) for side in ("", "spelling_", "target_")})
+        .groupBy("id", "grp", "name", "task", "target_name", F.expr("array_contains(answers, target_name) AS label"))
         .agg(*(F.expr(f"max({formula}) AS {feature}") for feature, formula in _FEATURES.items()))
+        .drop("id")
     )
 
 
@@ -125,12 +149,7 @@ def match_teams(names: DataFrame, team_aliases: DataFrame) -> DataFrame:
     spellings, questions = run_together(
         names.sparkSession, lambda: materialize(_spellings(aliases)), lambda: materialize(_questions(names, aliases))
     )
-    answers = aliases.selectExpr("grp", "source_name AS name", "target_name", "true AS listed")
-    compared = materialize(
-        _compare(questions, spellings)
-        .join(answers, ["grp", "name", "target_name"], "left")
-        .withColumn("label", F.expr("IF(task = 'unknown', NULL, listed IS NOT NULL)"))
-    )
+    compared = materialize(_compare(questions, spellings))
     score = fit_score(compared, list(_FEATURES), rising=True)
     plausible = compared.withColumn("score", score).where(f"task = 'unknown' AND score >= {MIN_SCORE}")
     # Teams that share a spelling score alike; the one whose own name is closest wins.

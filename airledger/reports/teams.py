@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.names import accepts_sport, sides
+from airledger.functions.names import accepts_sport, has_two_sides, sides
 from airledger.operators.aliases import route, usable
 from airledger.operators.graphs import both_ways, connected_components, distances_to_seeds
 from airledger.operators.joins import join_on
@@ -25,16 +25,17 @@ def unmatched_names(routed: DataFrame, team_aliases: DataFrame) -> DataFrame:
     return (
         routed.where("away_name IS NOT NULL")
         .selectExpr("grp", "channel", "snapshot_date", "explode(array_distinct(array(home_name, away_name))) AS name")
-        .transform(join_on, defined, ["grp", "name"], "left")
-        .where("targets IS NULL OR targets = 0")
         .groupBy("grp", "name")
         .agg(
             F.count("*").alias("listings"),
             F.count_distinct("channel").alias("channels"),
             F.min("snapshot_date").alias("first_seen"),
             F.max("snapshot_date").alias("last_seen"),
-            F.expr("bool_or(targets IS NOT NULL) AS blank_alias"),
         )
+        .transform(join_on, defined, ["grp", "name"], "left")
+        .where("targets IS NULL OR targets = 0")
+        .withColumn("blank_alias", F.isnotnull("targets"))
+        .drop("targets")
     )
 
 
@@ -118,7 +119,8 @@ def groups_by_opponents(listings: DataFrame, team_aliases: DataFrame) -> DataFra
 
 
 def all_unmatched_names(inputs: Inputs) -> DataFrame:
-    return unmatched_names(route(inputs.listings(), inputs["comp_aliases"]), inputs["team_aliases"])
+    matches = inputs.listings().where(has_two_sides(F.col("teams")))
+    return unmatched_names(route(matches, inputs["comp_aliases"]), inputs["team_aliases"])
 
 
 def unmatched_team_names(spark: SparkSession, data_dir: str) -> DataFrame:

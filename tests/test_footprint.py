@@ -232,3 +232,17 @@ def test_diagnosing_carries_no_heading_through_the_team_joins(spark, folder):
 def test_streamed_deltas_are_stored_without_a_shuffle_of_their_own(run):
     rows, plans = run("stream_daily_delta")
     assert rows == 1 and "REBALANCE" not in plans and not shuffles_day_by_day(plans)
+
+
+def test_compared_names_are_not_shuffled_again_to_be_grouped_or_labelled(spark, run):
+    with settings(spark, NO_BROADCASTS):
+        rows, plans = run("learn_team_matcher")
+    assert rows == 1 and not any({"name", "target_name"} <= keys for keys in shuffle_keys(plans))
+
+
+def test_names_are_counted_before_they_are_looked_up(spark, folder):
+    with settings(spark, NO_BROADCASTS):
+        names = team_matcher.all_unmatched_names(Inputs(spark, folder))
+        steps = plan(names)
+    assert "Aggregate" not in steps[: steps.index("LeftOuter")]
+    assert tuples(names) == [(NORTH, "Kites", 4, 1, december(15), december(18), False)]
