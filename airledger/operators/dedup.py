@@ -28,16 +28,23 @@ def keep_first_per_day(
     """``keep_first`` by ``keys`` and the column ``day``, for just these ``days``.
 
     A key that recurs day after day is shuffled only once for a run of days, with a place for each day's row.
+    The place tells the day, so the rows don't carry it.
     """
     known = sorted(set(days) - {None})
     rows = rows.where(F.col(day).isin(known) | (F.isnull(day) & F.lit(None in days)))
     if None in days or (places := min(len(known), _DAYS_TOGETHER)) < 2:
         return keep_first(rows, [day, *keys], order)
     number = F.datediff(day, F.lit(known[0]))
-    row = F.struct(*order, *(column for column in rows.columns if column not in keys and column not in order))
+    row = F.struct(*order, *(column for column in rows.columns if column not in {*keys, *order, day}))
     firsts = F.array(*(F.min(F.when(number % places == place, row)) for place in range(places)))
-    kept = rows.groupBy(*reversed(keys), F.floor(number / places)).agg(firsts.alias("kept"))
-    return kept.select(*keys, F.inline("kept")).where(F.isnotnull(day)).select(*rows.columns)
+    kept = rows.groupBy(*reversed(keys), (number - number % places).alias("run_start")).agg(firsts.alias("kept"))
+    return (
+        kept.selectExpr(*keys, "run_start", "posexplode(kept) AS (place, own)")
+        .where("own IS NOT NULL")
+        .select("*", "own.*")
+        .withColumn(day, F.date_add(F.lit(known[0]), F.expr("run_start + place")))
+        .select(*rows.columns)
+    )
 
 
 def _keep_extreme(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from airledger.errors import BadDateError, MissingSnapshotError
 from airledger.functions.dates import DEFAULT_YEAR, air_date, air_time, date_status
 from airledger.functions.free_dates import free_air_date
+from airledger.functions.names import has_two_sides
 from airledger.operators.aliases import Aliases, route, route_to_targets, translate, usable
 from airledger.operators.dedup import keep_first, keep_first_per_day
 from airledger.operators.joins import join_on
@@ -29,7 +30,7 @@ REJECT_REASONS = ("missing_date", "bad_date", "no_separator", "unknown_channel",
 _NAMES = tuple(column for column in SNAPSHOT_KEY if column != "snapshot_date")
 _LISTING_ID = "grp string, seq bigint, snapshot_date date"
 _RAW_TEXT = "date_text string, time_text string, channel string, comp string, teams string"
-SNAPSHOTS = TableSpec("snapshots", SNAPSHOT_SCHEMA, ("snapshot_date", "grp"))
+SNAPSHOTS = TableSpec("snapshots", SNAPSHOT_SCHEMA, ("snapshot_date", "grp"), compression="zstd")
 BAD_DATES = TableSpec("bad_dates", f"{_LISTING_ID}, {_RAW_TEXT}", ("snapshot_date", "grp"))
 REJECTS = TableSpec("rejects", f"{_LISTING_ID}, reason string, {_RAW_TEXT}", ("snapshot_date", "reason"))
 
@@ -65,10 +66,12 @@ def candidates(listings: DataFrame, aliases: Aliases, year: int = DEFAULT_YEAR,
     ``listings`` that resolving doesn't replace are carried along.
     """
     teams = usable(aliases.teams)
-    rows = route_to_targets(listings, aliases.comps).drop("comp").withColumnRenamed("target_name", "comp")
-    rows = translate(dated(rows, year, free_form), teams, "home_name", into="home")
-    rows = translate(rows, teams, "away_name", into="away")
+    # The first shuffle is the largest, so headings are read and titles without two sides are dropped before it.
+    rows = dated(listings.where(has_two_sides(F.col("teams"))), year, free_form)
+    rows = route_to_targets(rows, aliases.comps).drop("comp").withColumnRenamed("target_name", "comp")
     rows = translate(rows, usable(aliases.channels), "channel", into="channel")
+    rows = translate(rows, teams, "home_name", into="home")
+    rows = translate(rows, teams, "away_name", into="away")
     return rows.drop("date_text", "teams", "home_name", "away_name")
 
 

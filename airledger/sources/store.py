@@ -42,12 +42,16 @@ _FOLDERS_PER_TASK = 32
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table's name, columns and partitioning. The first partition column must be fit for a path."""
+    """A stored table's name, columns and partitioning. The first partition column must be fit for a path.
+
+    Unless it is bucketed, a bulky table can name a Parquet ``compression`` to use in place of the session's.
+    """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
+    compression: str | None = None
 
 
 class Written(NamedTuple):
@@ -90,6 +94,7 @@ class Table:
         self.partition_by = spec.partition_by
         self.schema = StructType.fromDDL(spec.schema)
         self._bucket_by = spec.bucket_by
+        self._options = {"compression": spec.compression} if spec.compression else {}
         self._files = Files(spark)
 
     def partitions(self) -> dict[Partition, Written]:
@@ -154,7 +159,7 @@ class Table:
         else:
             are_few = len(folders) <= (_FOLDERS_PER_TASK if has_full_tasks else 1)
             rows = self._arrange(rows, order, is_clustered or are_few)
-            rows.write.partitionBy(*self.partition_by[:1]).parquet(self._write_folder(write))
+            rows.write.options(**self._options).partitionBy(*self.partition_by[:1]).parquet(self._write_folder(write))
 
         filled = {"", *self._files.names(self._write_folder(write))}
         for partition in instead_of:

@@ -246,3 +246,16 @@ def test_names_are_counted_before_they_are_looked_up(spark, folder):
         steps = plan(names)
     assert "Aggregate" not in steps[: steps.index("LeftOuter")]
     assert tuples(names) == [(NORTH, "Kites", 4, 1, december(15), december(18), False)]
+
+
+def test_resolving_shuffles_no_heading_and_no_title_without_sides(spark, folder):
+    inputs = Inputs(spark, folder)
+    with settings(spark, NO_BROADCASTS):
+        steps = plan(resolve(inputs["raw_listings"], inputs.aliases(), days=[december(15), december(16)]))
+    first_shuffle = re.search(r"Exchange hashpartitioning\(comp#", steps).start()
+    assert "date_text" not in steps[:first_shuffle] and "Contains(teams" in steps[first_shuffle:]
+
+
+def test_a_rerun_stores_its_snapshots_tightly_compressed(spark, folder, tmp_path):
+    files = QUERIES["rerun_day_after_edits"](spark, folder, str(tmp_path / "store")).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
