@@ -45,15 +45,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
     Besides cutting the lineage, this gives the planner the table's true size to check against its broadcast
-    threshold, and lets every later reader scan only the columns it needs.
+    threshold, and lets every later reader scan only the columns it needs. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**options).mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -68,7 +68,7 @@ def follow_alias_edits(
             store[SNAPSHOTS].replace(snapshots, outdated, has_full_tasks=True)
         landed = set(product(days, groups))
         merged = merge_into_snapshots(store, spread(listing_log.of(batch_id)), in_force, landed - outdated, year)
-        refresh_deltas(store, merged | outdated, landed)
+        refresh_deltas(store, merged.partitions | outdated, landed, merged)
 
     return start(listings.unionByName(edits, allowMissingColumns=True), store, "alias_refresh", revise, every)
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,10 @@ from airledger.streaming.runner import start
 
 SILENT_HOURS = 36
 
-LIVE_DELTAS = TableSpec("live_deltas", f"run_date date, {SNAPSHOT_SCHEMA}", ("run_date", "grp"))
+# Spark gives a task only so many files, so short ones keep it from reading more rows than it can sort in memory.
+_ROWS_PER_FILE = 50_000
+
+LIVE_DELTAS = TableSpec("live_deltas", f"run_date date, {SNAPSHOT_SCHEMA}", ("run_date", "grp"), compression="zstd")
 ANNOUNCEMENTS = batch_spec("announcements", f"air_week date, {BROADCAST_SCHEMA}, seq bigint", "air_week")
 ACTIVITY = TableSpec("channel_activity", "channel string, first_at timestamp_ntz, last_at timestamp_ntz")
 SILENCES = TableSpec(
@@ -31,9 +35,16 @@ SILENCES = TableSpec(
 )
 
 
+class Merged(NamedTuple):
+    """The snapshots that a batch wrote, and their rows, which last as long as the enclosing ``scratch_scope``."""
+
+    partitions: set[DayAndGroup]
+    rows: DataFrame
+
+
 def merge_into_snapshots(
     store: Store, listings: DataFrame, aliases: Aliases, landed: set[DayAndGroup], year: int = DEFAULT_YEAR
-) -> set[DayAndGroup]:
+) -> Merged:
     """Merge listings into the ``landed`` snapshots and return those written: new ones, and those that got rows."""
     snapshots = store[SNAPSHOTS]
     touched = set(snapshots.missing(landed))
@@ -41,17 +52,25 @@ def merge_into_snapshots(
     if touched != landed:
         arrived = materialize(arrived.where(in_partitions(SNAPSHOTS.partition_by, landed)))
         touched.update(map(tuple, arrived.select(*SNAPSHOTS.partition_by).distinct().collect()))
-    merged = deduplicate(arrived.unionByName(snapshots.read(touched)), {day for day, _ in touched})
+    days = {day for day, _ in touched}
+    merged = deduplicate(arrived.unionByName(snapshots.read(touched)), days)
+    if len(days) < WINDOW_DAYS:
+        snapshots.replace(merged, touched, has_full_tasks=True)
+        return Merged(touched, snapshots.read(touched))
+    # The store puts a broadcast's days in different folders. Here they stay side by side, and compress in a shuffle.
+    merged = merged.where(in_partitions(SNAPSHOTS.partition_by, touched))
+    merged = materialize(merged, compression=SNAPSHOTS.compression, maxRecordsPerFile=_ROWS_PER_FILE)
     snapshots.replace(merged, touched, has_full_tasks=True)
-    return touched
+    return Merged(touched, merged)
 
 
-def refresh_deltas(store: Store, touched: set[DayAndGroup], landed: set[DayAndGroup]) -> None:
+def refresh_deltas(store: Store, touched: set[DayAndGroup], landed: set[DayAndGroup], merged: Merged) -> None:
     """Compute the deltas that read a ``touched`` snapshot, and those of the ``landed`` ones that have none yet."""
     snapshots = store[SNAPSHOTS]
     readers = {(day + timedelta(ahead), grp) for day, grp in touched for ahead in range(WINDOW_DAYS)}
     runs = readers.intersection(snapshots.partitions()).union(store[LIVE_DELTAS].missing(landed))
-    windows = snapshots.read({(day, grp) for run_date, grp in runs for day in window_of([run_date])})
+    needed = {(day, grp) for run_date, grp in runs for day in window_of([run_date])}
+    windows = merged.rows.unionByName(snapshots.read(needed - merged.partitions))
     store[LIVE_DELTAS].replace(deltas(windows, sorted({run_date for run_date, _ in runs})), runs, has_full_tasks=True)
 
 
@@ -74,7 +93,8 @@ def keep_deltas_current(
     def revise(batch: DataFrame, _: int) -> None:
         current = aliases() if callable(aliases) else aliases
         landed = set(product(*run_together(store.spark, lambda: scrape_days(batch), lambda: group_names(current))))
-        refresh_deltas(store, merge_into_snapshots(store, spread(batch), current, landed, year), landed)
+        merged = merge_into_snapshots(store, spread(batch), current, landed, year)
+        refresh_deltas(store, merged.partitions, landed, merged)
 
     return start(listings, store, "daily_delta", revise, every)
 

@@ -22,6 +22,7 @@ from airledger.sources import csv_files
 from airledger.sources.inputs import Inputs
 from airledger.sources.scratch import materialize
 from airledger.sources.snapshot_csv import write_raw_csv
+from airledger.streaming import listings as listing_streams
 from tests.brute_force import greedy_picks
 from tests.support import NORTH, alias_tables, bag, december, frame, listing, settings, sighting, tuples, write_inputs
 
@@ -259,3 +260,17 @@ def test_resolving_shuffles_no_heading_and_no_title_without_sides(spark, folder)
 def test_a_rerun_stores_its_snapshots_tightly_compressed(spark, folder, tmp_path):
     files = QUERIES["rerun_day_after_edits"](spark, folder, str(tmp_path / "store")).inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_a_batch_of_many_days_reads_only_the_other_days_from_the_store(spark, folder, tmp_path, monkeypatch):
+    def recorded(snapshots, run_dates):
+        days_read.append(set(re.findall(r"snapshot_date=2025-12-(\d+)", " ".join(snapshots.inputFiles()))))
+        return deltas(snapshots, run_dates)
+
+    days_read, deltas, store = [], listing_streams.deltas, str(tmp_path / "store")
+    monkeypatch.setattr(listing_streams, "deltas", recorded)
+    QUERIES["stream_daily_delta"](spark, folder, store)
+    write_inputs(folder, raw_listings=[listing(100 + day, day, "19 December") for day in (10, 13, 16)])
+    streamed = QUERIES["stream_daily_delta"](spark, folder, store)
+    assert days_read == [set(), {"15", "17", "18"}]
+    assert bag(streamed) == bag(QUERIES["backfill_deltas"](spark, folder), *streamed.columns)
